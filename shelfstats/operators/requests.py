@@ -1,0 +1,172 @@
+"""The requests that tell the record service and the graph store about a cycle."""
+
+from dataclasses import dataclass
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfstats.frames import no_rows, stack, union_all
+from shelfstats.functions.lists import join_codes
+from shelfstats.functions.rdf import DEFAULT_NAMESPACE, clear_statement, delete_statement, upsert_statement
+from shelfstats.operators.changes import changed_records, deleted_keys
+from shelfstats.operators.ordering import numbered
+from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, PUBLISHED_VALUES, REQUESTS
+
+# The one reply that means success, by kind of request.
+OK_STATUS = {NOTIFY: 202, DELETE: 200, CLEAR: 200, LOAD: 200}
+LOAD_BATCH_SIZE = 1_000
+
+
+@dataclass(frozen=True)
+class PublishOptions:
+    """Where a cycle's changes go. ``initial_import`` reloads the whole graph once and mutes notifications."""
+
+    services_url: str | None = None
+    graph_url: str | None = None
+    send_updates: bool = False
+    initial_import: bool = False
+    namespace: str = DEFAULT_NAMESPACE
+    batch_size: int = LOAD_BATCH_SIZE
+
+    def __post_init__(self) -> None:
+        if self.initial_import and not self.graph_url:
+            raise ValueError("An initial import needs a graph target")
+
+    @property
+    def kinds(self) -> tuple[str, ...]:
+        """The kinds of request that these options send, in sending order."""
+        enabled = {
+            NOTIFY: self.send_updates and self.services_url and not self.initial_import,
+            DELETE: self.graph_url,
+            CLEAR: self.initial_import,
+            LOAD: self.initial_import,
+        }
+        return tuple(kind for kind, is_on in enabled.items() if is_on)
+
+
+def _notification_fields() -> dict[str, Column]:
+    return {
+        "recordId": F.col("biblionumber").cast("string"),
+        "homeBranches": join_codes("branches"),
+        "availableBranches": join_codes("availability"),
+        "numItems": F.col("items_total").cast("string"),
+    }
+
+
+def change_notifications(records: DataFrame) -> DataFrame:
+    """The four form fields that announce each record to the service. Checkouts are never published."""
+    return records.select(*(value.alias(name) for name, value in _notification_fields().items()))
+
+
+def render_graph_upserts(records: DataFrame, namespace: str) -> DataFrame:
+    """One SPARQL ``statement`` per record, which replaces the values of its publications."""
+    return records.select("biblionumber", upsert_statement(namespace).alias("statement"))
+
+
+def render_graph_deletes(titles: DataFrame, namespace: str) -> DataFrame:
+    """One SPARQL ``statement`` per title, which removes the values of its publications."""
+    return titles.select("biblionumber", delete_statement(namespace).alias("statement"))
+
+
+def batch_statements(records: DataFrame, statement: Column, size: int = LOAD_BATCH_SIZE) -> DataFrame:
+    """Each record's ``statement``, concatenated in id order into batches of ``size``, numbered from 1."""
+    return _batches(numbered(records, [], ["biblionumber"], "position"), statement, size)
+
+
+def _batches(records: DataFrame, statement: Column, size: int) -> DataFrame:
+    """Batches by ``position``. A statement is ten times as long as its record, so it is made after the shuffle."""
+    placed = records.withColumn("batch_no", F.expr(f"(position - 1) div {size:d} + 1")).repartition("batch_no")
+    in_order = F.sort_array(F.collect_list(F.struct("biblionumber", statement.alias("statement"))))
+    return placed.groupBy("batch_no").agg(
+        F.count("*").alias("n_titles"),
+        F.min("biblionumber").alias("first_id"),
+        F.max("biblionumber").alias("last_id"),
+        F.array_join(in_order["statement"], "").alias("body"),
+    )
+
+
+def _addressed(rows: DataFrame, kind: str, form: dict[str, Column], options: PublishOptions) -> DataFrame:
+    """Complete rows that say which titles they cover into requests."""
+    target, url = ("services", options.services_url) if kind == NOTIFY else ("graph", options.graph_url)
+    known = rows.withColumns(
+        {
+            "request_kind": F.lit(kind),
+            "target": F.lit(target),
+            "url": F.lit(url).cast("string"),
+            "ok_status": F.lit(OK_STATUS[kind]),
+            "form": F.map_from_arrays(F.lit(list(form)), F.array(*form.values())),
+        }
+    )
+    return known.to(REQUESTS)
+
+
+def _one_title_each(titles: DataFrame) -> DataFrame:
+    title = F.col("biblionumber")
+    return titles.withColumns({"n_titles": F.lit(1), "first_id": title, "last_id": title})
+
+
+def notify_requests(records: DataFrame, options: PublishOptions) -> DataFrame:
+    """One request to the service per record."""
+    return _addressed(_one_title_each(records), NOTIFY, _notification_fields(), options)
+
+
+def delete_requests(titles: DataFrame, options: PublishOptions) -> DataFrame:
+    """One request to the graph store per removed title. The service never hears of deletions."""
+    return _addressed(_one_title_each(titles), DELETE, {"update": delete_statement(options.namespace)}, options)
+
+
+def import_requests(deleted: DataFrame, records: DataFrame, options: PublishOptions) -> DataFrame:
+    """The full graph load, numbered in sending order: the deletes, one clear, then batches of all records."""
+    titles = stack({DELETE: deleted, LOAD: records}, "request_kind")
+    titles = titles.select("request_kind", "biblionumber", *PUBLISHED_VALUES)
+    titles = numbered(titles, ["request_kind"], ["biblionumber"], "position")
+    deletes = titles.where(F.col("request_kind") == DELETE).withColumnRenamed("position", "request_no")
+    clear = deletes.agg((F.count("*") + 1).alias("request_no"))
+    loads = _batches(
+        titles.where(F.col("request_kind") == LOAD), upsert_statement(options.namespace), options.batch_size
+    ).withColumn("request_no", clear.scalar() + F.col("batch_no"))
+    clear_form = {"update": clear_statement(options.namespace)}
+    return union_all(
+        [
+            delete_requests(deletes, options),
+            _addressed(clear.withColumn("n_titles", F.lit(0)), CLEAR, clear_form, options),
+            _addressed(loads, LOAD, {"update": F.col("body")}, options),
+        ]
+    )
+
+
+def route_changes(feed: DataFrame, records: DataFrame, options: PublishOptions) -> DataFrame:
+    """The requests for one cycle, given its feed and the records as it left them."""
+    if options.initial_import:
+        return import_requests(deleted_keys(feed), records, options)
+    requests = [no_rows(feed.sparkSession, REQUESTS)]
+    if NOTIFY in options.kinds:
+        requests.append(notify_requests(changed_records(feed), options))
+    if DELETE in options.kinds:
+        requests.append(delete_requests(deleted_keys(feed), options))
+    return union_all(requests)
+
+
+def routing_table(stats: DataFrame, batch_size: int = LOAD_BATCH_SIZE) -> DataFrame:
+    """From a cycle's ``change_stats``, how many requests of each kind it sends under each of the 16 settings."""
+    sizes = {
+        NOTIFY: F.col("n_new") + F.col("n_updated"),
+        DELETE: F.col("n_deleted"),
+        CLEAR: F.lit(1).cast("bigint"),
+        LOAD: F.ceil(F.col("n_total") / batch_size),
+    }
+
+    def setting(send_updates: bool, initial_import: bool, has_services: bool, has_graph: bool) -> list[bool]:
+        services, graph = "services" if has_services else None, "graph" if has_graph else None
+        try:
+            accepted, kinds = True, PublishOptions(services, graph, send_updates, initial_import).kinds
+        except ValueError:
+            accepted, kinds = False, ()
+        return [send_updates, initial_import, has_services, has_graph, accepted, *(k in kinds for k in sizes)]
+
+    switches = ["send_updates", "initial_import", "has_services", "has_graph", "accepted"]
+    rows = [setting(*choice) for choice in product((False, True), repeat=4)]
+    settings = F.stack(F.lit(len(rows)), *(F.lit(flag) for row in rows for flag in row))
+    counts = (F.when(F.col(kind), size).otherwise(0).alias(f"n_{kind}") for kind, size in sizes.items())
+    return stats.select("*", settings.alias(*switches, *sizes)).select(*switches, *counts)

@@ -1,0 +1,34 @@
+"""Working folders in the cluster's shared checkpoint directory, which outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfstats-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A shared path that nothing has used yet."""
+    return f"{_shared_root(spark)}/shelfstats/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared table, and read that back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors. It also gives later steps column
+    pruning and the true size of the data, on which the choice of join depends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
