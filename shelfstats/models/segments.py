@@ -36,7 +36,8 @@ def _centres(weighted: DataFrame, k: int) -> list[Point]:
     """Centres that each attract a point: ``k`` of them, unless there are fewer distinct points."""
     if weighted.isEmpty():
         return []
-    learner = KMeans(k=k, weightCol="count", maxIter=100, tol=0.005, seed=1)
+    # The default block solver fails if there are fewer than k points.
+    learner = KMeans(k=k, weightCol="count", solver="row", maxIter=100, tol=0.005, seed=1)
     centres = learner.fit(weighted.withColumn("features", array_to_vector(F.array(*RECORD_VALUES)))).clusterCenters()
     # K-means may leave a cluster empty. The point that is served worst then founds a new one.
     while True:

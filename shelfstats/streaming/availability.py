@@ -34,6 +34,9 @@ class Availability(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the changed copies, then recompute the titles that they have left or joined."""
+        if self._copies.latest().covers(batch_id):
+            # A replayed batch has been stored already, but Spark saves its state only as the batch is read.
+            batch.write.format("noop").mode("append").save()
         changes = self._copies.merge(batch, batch_id)
         after = self._copies.latest()
         titles = touched_titles(self._copies.read(self._copies.version(after.number - 1)), changes)
