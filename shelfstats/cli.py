@@ -16,36 +16,27 @@ from shelfstats.functions.rdf import DEFAULT_NAMESPACE
 from shelfstats.functions.times import as_utc
 from shelfstats.jobs.backups import export_records, read_lines, restore_records
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, report_store
-from shelfstats.jobs.service import Service
+from shelfstats.jobs.service import Service, Source, database_source, folder_source
 from shelfstats.operators.documents import record_document
 from shelfstats.operators.requests import PublishOptions
 from shelfstats.plans.registry import QUERIES
-from shelfstats.schemas import CIRCULATION_TABLES, Circulation
 from shelfstats.session import build_session
 from shelfstats.sources.database import Database
-from shelfstats.sources.extracts import land_extract
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import TableFolder
 from shelfstats.sources.transport import http_transport
-from shelfstats.sources.workspace import new_folder
 
 
 class UsageError(Exception):
     """The arguments are well formed, but do not go together."""
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Callable[[datetime], Circulation]:
+def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if not args.source.startswith("jdbc:"):
-        tables = TableFolder(spark, args.source)
-        return lambda _: Circulation(**{name: tables.checked(name) for name in CIRCULATION_TABLES})
-    database = Database(spark, args.source, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {})
-
-    def extract(as_of: datetime) -> Circulation:
-        landed = land_extract(spark, database.read, new_folder(spark, "extract"), as_of, verify=args.verify)
-        return landed.circulation(spark)
-
-    return extract
+        return folder_source(TableFolder(spark, args.source))
+    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+    return database_source(Database(spark, args.source, options), verify=args.verify)
 
 
 def _run(args: argparse.Namespace) -> int:

@@ -4,6 +4,8 @@ Each remembers the last store commit that it has applied. After a stop it catche
 it twice changes nothing.
 """
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 
 from shelfstats.frames import stack
@@ -15,6 +17,8 @@ from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.versioned import VersionedTable
 
+_COMMITS_PER_STEP = 50
+
 
 def sync_graph(store: RecordStore, graph: GraphStore) -> None:
     """Apply each outstanding cycle's changes to the publications, in order. Unchanged titles take no part."""
@@ -24,10 +28,9 @@ def sync_graph(store: RecordStore, graph: GraphStore) -> None:
 
 
 def update_history(store: RecordStore, path: str) -> DataFrame:
-    """Bring the table of all record versions at ``path`` up to date in one commit, and return it."""
+    """Bring the table of all record versions at ``path`` up to date, and return it."""
     history = VersionedTable(store.spark, path, RECORD_HISTORY, key=["biblionumber", "version_no"])
-    commits = list(store.commits_after(history.latest().mark, with_snapshot=True))
-    if commits:
+    for commits in batched(store.commits_after(history.latest().mark, with_snapshot=True), _COMMITS_PER_STEP):
         feeds = stack({commit.number: store.feed(commit) for commit in commits}, "commit_no")
         known = history.read().join(feeds, "biblionumber", "left_semi")
         history.upsert(extend_history(newest(known, ["biblionumber"], ["version_no"]), feeds), commits[-1].number)

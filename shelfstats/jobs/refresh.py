@@ -7,14 +7,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from shelfstats.functions.times import to_micros
-from shelfstats.operators.changes import change_feed, cycle_stats, diff_snapshots
-from shelfstats.operators.copy_log import apply_copy_changes, net_changes, touched_titles
-from shelfstats.operators.skew import lookup_join
+from shelfstats.operators.changes import change_feed, diff_snapshots
+from shelfstats.operators.copy_log import apply_copy_changes, net_changes, of_titles, touched_titles
 from shelfstats.operators.summary import title_summary
 from shelfstats.schemas import Circulation
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.versioned import Version
-from shelfstats.sources.workspace import materialize
+from shelfstats.sources.workspace import temporary_table
 
 DEFAULT_PAUSE = timedelta(minutes=15)
 
@@ -32,8 +31,8 @@ def stage_cycle(store: RecordStore, onto: Version, source: Circulation, as_of: d
     return store.stage(onto, change_feed(diff, as_of), as_of)
 
 
-def run_cycle(store: RecordStore, source: Circulation, as_of: datetime) -> DataFrame | None:
-    """Run and commit one whole cycle, and return its ``cycle_stats``.
+def run_cycle(store: RecordStore, source: Circulation, as_of: datetime) -> dict[str, int] | None:
+    """Run and commit one whole cycle, and return how many records are new, updated, deleted and unchanged.
 
     A cycle that is not newer than the stored one is skipped and gives None, so a replay is harmless. One that
     fails leaves the store as it was.
@@ -42,15 +41,13 @@ def run_cycle(store: RecordStore, source: Circulation, as_of: datetime) -> DataF
     if before.covers(to_micros(as_of)):
         log.info("Skipping the cycle of %s: the store is already at %s", as_of, store.cycle_time())
         return None
-    feed = store.commit(stage_cycle(store, before, source, as_of))
-    stats = cycle_stats(store.records(before), feed, as_of)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Stored the cycle of %s: %s", as_of, stats.drop("cycle_time").first().asDict())
-    return stats
+    counts = store.commit(stage_cycle(store, before, source, as_of))
+    log.info("Stored the cycle of %s: %s", as_of, counts)
+    return counts
 
 
-def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame) -> DataFrame:
-    """Update only the records that a log of copy changes touches, and return the feed.
+def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame) -> dict[str, int]:
+    """Update only the records that a log of copy changes touches, and return the same counts as a cycle.
 
     ``source`` is what the store was last computed from. The cycle time stays as it is, since moving it would
     age the loans of every title.
@@ -58,10 +55,11 @@ def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame
     before, as_of = store.latest(), store.cycle_time()
     if as_of is None:
         raise ValueError(f"The store at {store.path} needs a full cycle first")
-    changes = materialize(net_changes(copy_log))
-    titles = touched_titles(source.copies, changes)
-    after = apply_copy_changes(source.copies, changes)
-    copies = materialize(lookup_join(after, titles, "biblionumber", "left_semi"))
-    stored = store.records(before).join(titles, "biblionumber", "left_semi")
-    diff = diff_snapshots(stored, title_summary(replace(source, copies=copies), as_of))
-    return store.commit(store.stage(before, change_feed(diff, as_of)))
+    with (
+        temporary_table(net_changes(copy_log)) as changes,
+        temporary_table(touched_titles(source.copies, changes)) as titles,
+        temporary_table(of_titles(apply_copy_changes(source.copies, changes), titles)) as copies,
+    ):
+        touched = replace(source, copies=copies, biblioitems=of_titles(source.biblioitems, titles))
+        diff = diff_snapshots(of_titles(store.records(before), titles), title_summary(touched, as_of))
+        return store.commit(store.stage(before, change_feed(diff, as_of)))

@@ -2,26 +2,53 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from shelfstats.jobs.publishing import DEFAULT_PACE, Pace, deliver, queue_requests
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, run_cycle
 from shelfstats.operators.requests import PublishOptions
-from shelfstats.schemas import Circulation
+from shelfstats.schemas import CIRCULATION_TABLES, Circulation
+from shelfstats.sources.database import Database
+from shelfstats.sources.extracts import land_extract
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
+from shelfstats.sources.tables import TableFolder
 from shelfstats.sources.transport import Transport
+from shelfstats.sources.workspace import temporary_folder
+
+Source = Callable[[datetime], AbstractContextManager[Circulation]]
 
 log = logging.getLogger(__name__)
 
 
+def folder_source(tables: TableFolder) -> Source:
+    """Read a folder of Parquet tables in place, after checking their schemas."""
+    return lambda _: nullcontext(Circulation(**{name: tables.checked(name) for name in CIRCULATION_TABLES}))
+
+
+def database_source(database: Database, *, verify: bool = True) -> Source:
+    """Land an extract of a database for each cycle, and discard it afterwards."""
+
+    @contextmanager
+    def extract(as_of: datetime) -> Iterator[Circulation]:
+        spark = database.spark
+        with temporary_folder(spark, "extract") as path:
+            yield land_extract(spark, database.read, path, as_of, verify=verify).circulation(spark)
+
+    return extract
+
+
 @dataclass(frozen=True)
 class Service:
-    """Keeps a store and its subscribers current. ``source`` gives the circulation tables for a cycle time."""
+    """Keeps a store and its subscribers current.
+
+    ``source`` takes a cycle time and provides the circulation tables for as long as that cycle needs them.
+    """
 
-    source: Callable[[datetime], Circulation]
+    source: Source
     store: RecordStore
     outbox: Outbox
     options: PublishOptions
@@ -30,7 +57,8 @@ class Service:
 
     def run_once(self, as_of: datetime) -> None:
         """Store one cycle, then send its requests and any that an earlier run left unsent."""
-        run_cycle(self.store, self.source(as_of), as_of)
+        with self.source(as_of) as tables:
+            run_cycle(self.store, tables, as_of)
         queue_requests(self.store, self.outbox, self.options)
         deliver(self.outbox, self.transport, self.pace)
 

@@ -71,6 +71,8 @@ def predict_idle_copies(loans: DataFrame, copies: DataFrame, cut: datetime, path
     learner.fit(with_prior(examples.where("is_training"), len(_FEATURES))).save(f"{path}/model")
 
     scored = LogisticRegressionModel.load(f"{path}/model").transform(examples.where(~F.col("is_training")))
-    report(loans.sparkSession, path, {"area_under_roc": BinaryClassificationEvaluator().evaluate(scored)})
     idle_score = vector_to_array(F.col("probability"))[1].alias("idle_score")
+    # The evaluator sorts all distinct scores, so it gets them in ten thousand steps.
+    area = BinaryClassificationEvaluator().evaluate(scored.withColumn("rawPrediction", F.rint(idle_score * 10_000)))
+    report(loans.sparkSession, path, {"area_under_roc": area})
     return scored.select("itemnumber", "biblionumber", "went_idle", idle_score)

@@ -85,20 +85,6 @@ def change_stats(diff: DataFrame) -> DataFrame:
     return diff.agg(*counts, F.count("new").alias("n_total"))
 
 
-def cycle_stats(stored: DataFrame, feed: DataFrame, as_of: datetime) -> DataFrame:
-    """``cycle_time`` and the ``change_stats`` of a finished cycle, from the records before it and its feed."""
-    kinds = feed.select("change_type").union(stored.select(F.lit("stored")))
-    new, updated, deleted, before = (F.count_if(is_change(kind)) for kind in (NEW, UPDATED, DELETED, "stored"))
-    return kinds.agg(
-        F.lit(as_utc(as_of)).alias("cycle_time"),
-        new.alias("n_new"),
-        updated.alias("n_updated"),
-        deleted.alias("n_deleted"),
-        (before - updated - deleted).alias("n_unchanged"),
-        (before + new - deleted).alias("n_total"),
-    )
-
-
 def change_causes(diff: DataFrame) -> DataFrame:
     """The updated titles, counted by the set of fields that changed.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfstats.functions.copies import is_on_shelf
 from shelfstats.operators.holdings import shelf_items
 from shelfstats.operators.ordering import newest, running_totals, with_previous
+from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import COPIES, DELETED, UPDATED
 
 
@@ -31,6 +32,11 @@ def touched_titles(copies: DataFrame, changes: DataFrame) -> DataFrame:
     return former.unionByName(changes.select("biblionumber")).distinct()
 
 
+def of_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """The rows that belong to one of some distinct titles."""
+    return lookup_join(rows, titles, "biblionumber", "left_semi")
+
+
 def _shelf_moves(copies: DataFrame, log: DataFrame) -> DataFrame:
     """A ``delta`` of +1 or -1 whenever a copy joins or leaves a title's home shelf."""
     shelf = F.when(~_is_delete() & is_on_shelf(), F.col("biblionumber"))

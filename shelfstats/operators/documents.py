@@ -77,7 +77,8 @@ def parse_documents(lines: DataFrame) -> DataFrame:
         valid &= kind(name).isin("VOID", "BIGINT")
     for name in RECORD_LISTS:
         valid &= kind(name).isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>")
-        valid &= F.forall(or_empty(value(name)), lambda code: code.isNotNull())
+        # A null element does not show in the kind, but it would sort first.
+        valid &= (F.size(or_empty(value(name))) == 0) | F.get(F.sort_array(value(name)), 0).isNotNull()
 
     record = F.struct(
         value("biblionumber").alias("biblionumber"),

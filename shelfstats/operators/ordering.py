@@ -33,7 +33,7 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame,
     """
     ranges = rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
     one_per_task = ranges.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-    return one_per_task, Window.partitionBy(SLICE, *by).orderBy(*order)
+    return one_per_task, Window.partitionBy(*by, SLICE).orderBy(*order)
 
 
 def so_far(window: WindowSpec) -> WindowSpec:

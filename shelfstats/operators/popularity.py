@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.times import as_utc, month_end, months_before
 from shelfstats.operators.holdings import item_counts
-from shelfstats.operators.loans import dated_loans, issued_by, issued_within, loans_with_title, recent_loans
+from shelfstats.operators.loans import dated_loans, issued_by, issued_within, recent_loans
 from shelfstats.operators.ordering import SLICE, carried_in, running_totals, sliced, so_far
 from shelfstats.operators.skew import lookup_join
+from shelfstats.sources.workspace import materialize
 
 
 def popularity_ranks(copies: DataFrame, counts: DataFrame) -> DataFrame:
@@ -21,11 +22,10 @@ def popularity_ranks(copies: DataFrame, counts: DataFrame) -> DataFrame:
     titles = copies.select("biblionumber").distinct().join(counts, "biblionumber", "left").fillna(0)
     order = [F.desc("checkouts_6m"), F.desc("checkouts_1m"), "biblionumber"]
     placed = running_totals(titles, [], order, {"place": F.lit(1), "loans_so_far": F.col("checkouts_6m")})
-    ranks = placed.groupBy("checkouts_6m").agg(F.min("place").alias("popularity_rank"))
-    all_loans = placed.agg(F.sum("checkouts_6m")).scalar()
-    return lookup_join(placed, ranks, "checkouts_6m").select(
-        *titles.columns, "popularity_rank", "place", F.try_divide("loans_so_far", all_loans).alias("running_share")
-    )
+    tied = placed.groupBy("checkouts_6m")
+    ranks = materialize(tied.agg(F.min("place").alias("popularity_rank"), F.sum("checkouts_6m").alias("loans")))
+    running_share = F.try_divide("loans_so_far", ranks.agg(F.sum("loans")).scalar()).alias("running_share")
+    return lookup_join(placed, ranks, "checkouts_6m").select(*titles.columns, "popularity_rank", "place", running_share)
 
 
 def top_available_by_branch(records: DataFrame, places: int = 10) -> DataFrame:
@@ -93,24 +93,27 @@ def _loan_spans(loans: DataFrame) -> DataFrame:
 def peak_loans(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """The most loans of each title that were ever out at once, and the first time at which that happened.
 
-    Issues and returns at one instant cancel out. A title's timeline is swept in slices, each of which
-    reports its net change and its own peak; adding the loans carried into a slice makes that peak absolute.
+    At one instant, returns come before issues. A title's timeline is swept in slices, each of which reports
+    its net change and its own peak; adding the loans carried into a slice makes that peak absolute.
     """
-    events = F.stack(F.lit(2), "issuedate", F.lit(1), "returndate", F.lit(-1)).alias("at", "delta")
-    steps = (
-        loans_with_title(_loan_spans(loans), copies)
-        .select("biblionumber", events)
+    titles = copies.select("itemnumber", "biblionumber")
+    events = (
+        lookup_join(_loan_spans(loans), titles, "itemnumber", keys_like=loans)
+        .select(
+            "biblionumber",
+            F.stack(F.lit(2), "issuedate", F.lit(1), "returndate", F.lit(-1)).alias("at", "delta"),
+            F.hash("issue_id", "itemnumber", "issuedate").alias("tie"),
+        )
         .where(F.col("at").isNotNull())
-        .groupBy("biblionumber", F.unix_micros("at").alias("at"))
-        .agg(F.sum("delta").alias("delta"), F.count_if(F.col("delta") > 0).alias("n_loans"))
     )
-    parts, window = sliced(steps, ["biblionumber"], ["at"])
-    highest = F.max(F.struct("out", (-F.col("at")).alias("earliness"))).alias("top")
+    parts, window = sliced(events, ["biblionumber"], ["at", "delta", "tie"])
+    highest = F.max(F.struct("out", "earliness")).alias("top")
     per_slice = (
-        parts.withColumn("out", F.sum("delta").over(so_far(window)))
-        .groupBy(SLICE, "biblionumber")
-        .agg(F.sum("delta").alias("delta"), F.sum("n_loans").alias("n_loans"), highest)
-        .withColumns({"out": F.col("top.out") + carried_in("delta", ["biblionumber"]), "at": -F.col("top.earliness")})
+        parts.withColumns({"out": F.sum("delta").over(so_far(window)), "earliness": -F.unix_micros("at")})
+        .groupBy("biblionumber", SLICE)
+        .agg(F.sum("delta").alias("net"), F.count_if(F.col("delta") > 0).alias("n_loans"), highest)
+        .select("*", "top.*")
+        .withColumn("out", F.col("out") + carried_in("net", ["biblionumber"]))
     )
     peaks = per_slice.groupBy("biblionumber").agg(F.sum("n_loans").alias("n_loans"), highest)
     return peaks.join(item_counts(copies), "biblionumber").select(

@@ -122,7 +122,7 @@ def import_requests(deleted: DataFrame, records: DataFrame, options: PublishOpti
     titles = titles.select("request_kind", "biblionumber", *PUBLISHED_VALUES)
     titles = numbered(titles, ["request_kind"], ["biblionumber"], "position")
     deletes = titles.where(F.col("request_kind") == DELETE).withColumnRenamed("position", "request_no")
-    clear = deletes.agg((F.count("*") + 1).alias("request_no"))
+    clear = deleted.agg((F.count("*") + 1).alias("request_no"))
     loads = _batches(
         titles.where(F.col("request_kind") == LOAD), upsert_statement(options.namespace), options.batch_size
     ).withColumn("request_no", clear.scalar() + F.col("batch_no"))

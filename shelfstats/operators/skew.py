@@ -2,7 +2,7 @@
 
 One copy stands in for all uncatalogued material and one periodical has a copy per issue, so any key may be
 hot. Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not the
-case when one side has just been aggregated by the key, nor in a stateful stream. This join does not need it.
+case when one side has just been aggregated by the key. This join does not depend on it.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+# Hot keys are cut into this many parts per partition, so that hashing spreads the parts evenly.
+_SALTS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1_000
 _PROBE_BYTES = 16 << 20
+_UNKNOWN_BYTES = 1 << 62
+# The most stored input per partition for which a lookup side is hashed, which cannot spill, and not sorted.
+_HASHABLE_BYTES = 8 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,12 +34,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all input of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= limit
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -45,35 +44,41 @@ def lookup_join(
 ) -> DataFrame:
     """``facts.join(lookup, on, how)``, where ``facts`` may be skewed and ``lookup`` has few rows per key.
 
-    A lookup side that is checked to be small is broadcast. Otherwise the rows of each hot key are spread over
-    all partitions, and only the lookup rows of those keys are repeated to meet them. Finding the hot keys
-    takes a pass over the keys of ``facts``, or of ``keys_like``, a cheaper table with the same hot keys.
+    A lookup side whose whole input is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise
+    the rows of each hot key are spread over all partitions, and only the lookup rows of those keys are
+    repeated to meet them. Finding the hot keys takes a pass over the keys of ``facts``, or of ``keys_like``,
+    a cheaper table with the same hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
-    keys = [on] if isinstance(on, str) else list(on)
-    if is_small(lookup):
+    spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
+    small = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    lookup_bytes = input_bytes(lookup)
+    if lookup_bytes <= small:
         return facts.join(F.broadcast(lookup), keys, how)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hot = [] if is_small(facts) else _hot_values(facts if keys_like is None else keys_like, key_hash)
-    if not hot:
+    if input_bytes(facts) <= small:
         return facts.join(lookup, keys, how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
-    salts = F.when(is_hot, 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
-    # A retried task must give each row the same salt again. The partition id parts rows that are equal.
-    spread = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    partitions = shuffle_partitions(spark)
+    key_hash, parts = f"xxhash64({', '.join(f'`{key}`' for key in keys)})", _SALTS_PER_PARTITION * partitions
+    if hot := _hot_values(facts if keys_like is None else keys_like, key_hash, share=1 / parts):
+        salts = F.when(F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"), parts).otherwise(1)
+        # A retried task must give each row the same salt again. The partition id parts rows that are equal.
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys.append(_SALT)
+    if lookup_bytes <= _HASHABLE_BYTES * partitions:
+        lookup = lookup.hint("shuffle_hash")
+    return facts.join(lookup, keys, how).drop(_SALT)
 
 
-def _hot_values(facts: DataFrame, expression: str) -> list[int]:
-    """The values that would each fill a quarter of an even partition, judged from a sketch of bounded size.
+def _hot_values(rows: DataFrame, expression: str, share: float) -> list[int]:
+    """The values that seem to have more than ``share`` of the rows, judged from a sketch of bounded size.
 
     The answer affects only the balance of a join, never its rows.
     """
-    fraction = min(1.0, max(_PROBE_BYTES / max(input_bytes(facts), 1), 1e-5))
-    probe = facts.selectExpr(f"{expression} AS value").sample(fraction, seed=0)
+    size = input_bytes(rows)
+    fraction = 0.01 if size >= _UNKNOWN_BYTES else _PROBE_BYTES / max(size, _PROBE_BYTES)
+    probe = rows.selectExpr(f"{expression} AS value").sample(fraction, seed=0)
     total, leaders = probe.selectExpr("count(*)", f"approx_top_k(value, {_MAX_HOT_KEYS}, 100000)").first()
-    limit = max(total / (4 * shuffle_partitions(facts.sparkSession)), 1)
-    return [value for value, count in leaders if count > limit]
+    return [value for value, count in leaders if count > max(share * total, 1)]

@@ -10,7 +10,8 @@ failures(table_name, check_name, n_failed) AS (
     UNION ALL SELECT 'reserves', 'unknown_copy', count(itemnumber) FROM reserves ANTI JOIN copies USING (itemnumber)
     UNION ALL SELECT 'branchtransfers', 'unknown_copy', count(itemnumber)
         FROM branchtransfers ANTI JOIN copies USING (itemnumber)
-    UNION ALL SELECT 'branchtransfers', 'arrived_before_sent', count(*) FROM branchtransfers WHERE datearrived < datesent
+    UNION ALL SELECT 'branchtransfers', 'arrived_before_sent', count(*)
+        FROM branchtransfers WHERE datearrived < datesent
     UNION ALL SELECT 'issues', 'unknown_copy', count(itemnumber) FROM loans WHERE is_current AND stray
     UNION ALL SELECT 'issues', 'null_copy', count(*) - count(itemnumber) FROM issues
     UNION ALL SELECT 'issues', 'null_date', count(*) - count(issuedate) FROM issues

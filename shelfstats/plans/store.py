@@ -65,8 +65,12 @@ def first_refresh(
     store = RecordStore(spark, f"{output_folder(spark, output, 'refresh')}/store")
     if store.latest().number:
         raise FileExistsError(f"There is a store at {store.path} already")
-    source = TableFolder(spark, folder).circulation()
-    return union_all([run_cycle(store, source, as_of), run_cycle(store, source, as_of + DEFAULT_PAUSE)])
+    source, reports = TableFolder(spark, folder).circulation(), []
+    for cycle_time in (as_of, as_of + DEFAULT_PAUSE):
+        run_cycle(store, source, cycle_time)
+        stored_time = F.lit(store.cycle_time()).alias("cycle_time")
+        reports.append(store.change_counts(store.latest()).select(stored_time, "*"))
+    return union_all(reports)
 
 
 def refresh_cycle(
@@ -114,5 +118,5 @@ def incremental_refresh(
     source = tables.circulation()
     store = RecordStore(spark, f"{output_folder(spark, output, 'refresh')}/store")
     run_cycle(store, source, as_of)
-    feed = refresh_touched(store, source, tables["copy_changes"])
-    return feed.select("biblionumber", "change_type", *RECORD_VALUES)
+    refresh_touched(store, source, tables["copy_changes"])
+    return store.feed().select("biblionumber", "change_type", *RECORD_VALUES)

@@ -14,7 +14,7 @@ class GraphStore:
     """The set of triples at ``path``. Files are sorted by predicate, which nearly every reader filters on."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, TRIPLES, key=["predicate", "subject", "object_type", "object"])
+        self._table = VersionedTable(spark, path, TRIPLES, key=TRIPLES.names, sort_by=["predicate"])
 
     def is_loaded(self) -> bool:
         """Whether a graph, even an empty one, has been written."""

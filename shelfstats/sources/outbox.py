@@ -24,7 +24,7 @@ class Outbox:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._table = VersionedTable(spark, f"{path}/requests", REQUESTS, key=["request_kind", "first_id"])
+        self._table = VersionedTable(spark, f"{path}/requests", REQUESTS, sort_by=["request_kind", "first_id"])
 
     def queued_up_to(self) -> int | None:
         """The number of the last store commit whose requests have been queued."""

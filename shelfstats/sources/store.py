@@ -1,6 +1,7 @@
 """The record store: the latest record of each title, the last cycle time, and a feed of every change."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.lists import filled_record_lists
 from shelfstats.functions.times import from_micros, to_micros
-from shelfstats.schemas import NEW, RECORDS
+from shelfstats.schemas import DELETED, NEW, RECORDS, UPDATED
 from shelfstats.sources.versioned import Version, VersionedTable
 
 
@@ -56,9 +57,29 @@ class RecordStore:
         """Write the changes to version ``onto``, unseen by readers. Without a time, the old one stays."""
         return self._table.stage_merge(onto, feed, to_micros(cycle_time) if cycle_time else None)
 
-    def commit(self, staged: Version) -> DataFrame:
-        """Make staged changes visible, and return their feed. Fails if the store has moved on meanwhile."""
-        return self.feed(self._table.commit(staged))
+    def commit(self, staged: Version) -> dict[str, int]:
+        """Make staged changes visible, and return their ``change_counts``, which are saved with them.
+
+        Fails if the store has moved on meanwhile.
+        """
+        counts = self.change_counts(staged).first().asDict()
+        self._table.commit(replace(staged, notes=counts))
+        return counts
+
+    def change_counts(self, version: Version) -> DataFrame:
+        """One row: how many records a commit added, updated, deleted and left, and how many there then are."""
+        before = self.records(self._table.version(version.number - 1)).select(F.lit("before"))
+        new, updated, deleted, stored = (
+            F.count_if(F.col("change_type") == kind) for kind in (NEW, UPDATED, DELETED, "before")
+        )
+        kinds = self.feed(version).select("change_type").union(before)
+        return kinds.agg(
+            new.alias("n_new"),
+            updated.alias("n_updated"),
+            deleted.alias("n_deleted"),
+            (stored - updated - deleted).alias("n_unchanged"),
+            (stored + new - deleted).alias("n_total"),
+        )
 
     def feed(self, version: Version | None = None) -> DataFrame:
         """What a commit, by default the last, changed. In a snapshot every record is new."""

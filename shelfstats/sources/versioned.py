@@ -45,13 +45,15 @@ class VersionedTable:
     """A table that is appended to, or merged into by ``key``, or replaced.
 
     Every write takes an optional ``mark``, a rising number such as a stream's batch id. A write whose mark
-    has been reached is skipped, which makes it safe to repeat a job after a stop.
+    has been reached is skipped, which makes it safe to repeat a job after a stop. Each file is sorted by
+    ``sort_by``, or else by the key, so that a filter on those columns skips most of it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
     def version(self, number: int) -> Version:
@@ -138,11 +140,10 @@ class VersionedTable:
         return f"{self.path}/commits/{number:012d}.json"
 
     def _write(self, rows: DataFrame, schema: StructType) -> str:
-        """Write a new folder, each file in key order so that a search for one key skips most of it."""
         folder = f"data/{uuid.uuid4().hex}"
         rows = rows.select(schema.names).to(schema)
-        if self.key:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.key)
+        if order := self.sort_by or self.key:
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         return folder
 

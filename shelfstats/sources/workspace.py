@@ -1,10 +1,17 @@
-"""Working folders in the cluster's shared checkpoint directory, which outlive any executor."""
+"""Working folders in the cluster's shared checkpoint directory, which outlive any executor.
+
+The intermediate folders that this module makes are the only thing that the library ever removes.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstats.sources.files import locate
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,13 +29,37 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/shelfstats/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed at the end of the block."""
+    path = new_folder(spark, purpose)
+    system, own_folder = locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(own_folder, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared table, and read that back.
+    """Compute ``rows`` once into a shared table that lasts until the application ends, and read that back.
 
     Like a checkpoint this cuts the lineage and survives lost executors. It also gives later steps column
     pruning and the true size of the data, on which the choice of join depends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = new_folder(rows.sparkSession, "step")
+    table = _written(rows, path)
+    system, own_folder = locate(rows.sparkSession, path)
+    system.deleteOnExit(own_folder)
+    return table
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, for jobs that run again and again in one application."""
+    with temporary_folder(rows.sparkSession, "step") as path:
+        yield _written(rows, path)

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shelfstats.operators.changes import diff_snapshots, is_change
-from shelfstats.operators.copy_log import net_changes, touched_titles
+from shelfstats.operators.copy_log import net_changes, of_titles, touched_titles
 from shelfstats.operators.holdings import title_stock
-from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import BIGINT, CODES, COPIES, PUBLISHED_VALUES, UNCHANGED, Stock, columns
+from shelfstats.sources.workspace import temporary_table
 from shelfstats.streaming.job import StreamJob
 
 _TITLES = columns(biblionumber=BIGINT, items_total=BIGINT, branches=CODES, availability=CODES)
@@ -38,12 +38,13 @@ class Availability(StreamJob):
             # A replayed batch has been stored already, but Spark saves its state only as the batch is read.
             batch.write.format("noop").mode("append").save()
         changes = self._copies.merge(batch, batch_id)
-        after = self._copies.latest()
-        titles = touched_titles(self._copies.read(self._copies.version(after.number - 1)), changes)
-        copies = lookup_join(self._copies.read(after), titles, "biblionumber", "left_semi")
-        stored = self._titles.read().join(titles, "biblionumber", "left_semi")
-        diff = diff_snapshots(stored, title_stock(replace(self._stock, copies=copies)), PUBLISHED_VALUES)
-        self._titles.merge(diff.where(~is_change(UNCHANGED)).select("biblionumber", "new.*", "change_type"), batch_id)
+        before = self._copies.read(self._copies.version(self._copies.latest().number - 1))
+        with temporary_table(touched_titles(before, changes)) as titles:
+            copies, entries = of_titles(self._copies.read(), titles), of_titles(self._stock.biblioitems, titles)
+            fresh = title_stock(replace(self._stock, copies=copies, biblioitems=entries))
+            diff = diff_snapshots(of_titles(self._titles.read(), titles), fresh, PUBLISHED_VALUES)
+            feed = diff.where(~is_change(UNCHANGED)).select("biblionumber", "new.*", "change_type")
+            self._titles.merge(feed, batch_id)
 
     def result(self) -> DataFrame:
         """``items_total``, ``branches`` and ``availability`` of every title that has a copy."""

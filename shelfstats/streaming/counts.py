@@ -9,7 +9,8 @@ from shelfstats.functions.times import utc_date
 from shelfstats.operators.loans import dated_loans, issued_within, loans_with_branch, recent_loans
 from shelfstats.operators.lookups import lookup_traffic, route_requests
 from shelfstats.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, columns
-from shelfstats.streaming.job import StreamJob, accumulate, first_sightings
+from shelfstats.streaming.job import StreamJob
+from shelfstats.streaming.state import accumulate, first_sightings, keep_newer
 
 
 class CheckoutCounts(StreamJob):
@@ -19,7 +20,7 @@ class CheckoutCounts(StreamJob):
         super().__init__(copies.sparkSession, path)
         self._copies = copies
         self._as_of = as_of
-        loans = columns(issue_id=BIGINT, biblionumber=BIGINT, issuedate=TIMESTAMP, former_date=TIMESTAMP)
+        loans = columns(issue_id=BIGINT, biblionumber=BIGINT, issuedate=TIMESTAMP, former=columns(issuedate=TIMESTAMP))
         counts = columns(biblionumber=BIGINT, checkouts_1m=BIGINT, checkouts_6m=BIGINT, last_issued=TIMESTAMP)
         self._loans = self.table("loans", loans, ["issue_id", "biblionumber"])
         self._counts = self.table("counts", counts, ["biblionumber"])
@@ -30,15 +31,11 @@ class CheckoutCounts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count the new loans, and those that a later date has moved into the last month."""
-        key, former = list(self._loans.key), F.col("former_date")
-        known = self._loans.read().select(*key, F.col("issuedate").alias("former_date"))
-        arrived = dated_loans(batch, self._copies).join(known, key, "left")
-        news = self._loans.upsert(arrived.where(former.isNull() | (F.col("issuedate") > former)), batch_id)
-
-        was_in_month = issued_within(self._as_of, 1, "former_date").eqNullSafe(True)
+        news = keep_newer(self._loans, dated_loans(batch, self._copies), batch_id, ["issuedate"])
+        was_in_month = issued_within(self._as_of, 1, "former.issuedate").eqNullSafe(True)
         increments = news.groupBy("biblionumber").agg(
             F.count_if(issued_within(self._as_of, 1) & ~was_in_month).alias("checkouts_1m"),
-            F.count_if(former.isNull()).alias("checkouts_6m"),
+            F.count_if(F.col("former").isNull()).alias("checkouts_6m"),
             F.max("issuedate").alias("last_issued"),
         )
         combine = {"checkouts_1m": F.sum, "checkouts_6m": F.sum, "last_issued": F.max}
@@ -69,7 +66,7 @@ class BranchDailyLoans(StreamJob):
         ids = F.stack(F.lit(2), F.lit(False), "issue_id", F.lit(True), "biblionumber").alias("is_title", "id")
         facts = loans_with_branch(batch, self._copies).select(utc_date("issuedate").alias("loan_date"), "branch", ids)
         increments = (
-            first_sightings(self._seen, facts, batch_id, day="loan_date")
+            first_sightings(self._seen, facts, batch_id)
             .groupBy("branch", "loan_date")
             .agg(F.count_if(~F.col("is_title")).alias("n_loans"), F.count_if("is_title").alias("n_titles"))
         )
@@ -97,7 +94,7 @@ class LookupTraffic(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the requests that had not been seen to their periods."""
-        requests = first_sightings(self._seen, batch, batch_id, day="day")
+        requests = first_sightings(self._seen, batch, batch_id)
         accumulate(self._periods, lookup_traffic(requests, self._records), batch_id, {"n_requests": F.sum})
 
     def result(self) -> DataFrame:

@@ -1,10 +1,9 @@
-"""What the streaming jobs have in common: starting and draining, and three ways to fold a batch into a table."""
+"""What the streaming jobs have in common: their folder, and how they are started and drained."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -50,34 +49,3 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType, key: Sequence[str]) -> VersionedTable:
         """One of the job's own tables."""
         return VersionedTable(self.spark, f"{self.path}/{name}", schema, key)
-
-
-def first_sightings(seen: VersionedTable, rows: DataFrame, batch_id: int, day: str | None = None) -> DataFrame:
-    """Add to ``seen`` those distinct rows whose key it lacks, and return them.
-
-    Without a watermark, ``dropDuplicates`` would keep every key for ever on the executors. A table grows on
-    shared storage instead, and if its key starts with the date ``day``, only the batch's days are read.
-    """
-    version = seen.latest()
-    known = seen.read(version)
-    if day and version.number:
-        known = known.where(F.col(day).isin(rows.agg(F.collect_set(day)).first()[0]))
-    return seen.append(rows.select(seen.schema.names).distinct().join(known, list(seen.key), "left_anti"), batch_id)
-
-
-def accumulate(
-    totals: VersionedTable, increments: DataFrame, batch_id: int, combine: Mapping[str, Callable[[str], Column]]
-) -> None:
-    """Fold one row of increments per key into ``totals``. ``combine`` has the aggregate of each column."""
-    key = list(totals.key)
-    both = totals.read().join(increments, key, "left_semi").unionByName(increments)
-    totals.upsert(both.groupBy(*key).agg(*(fold(name).alias(name) for name, fold in combine.items())), batch_id)
-
-
-def keep_newer(table: VersionedTable, candidates: DataFrame, batch_id: int, order: Sequence[str]) -> DataFrame:
-    """Store those candidates, one per key, that come later in ``order`` than the stored row, and return them."""
-    key, position = list(table.key), F.struct(*order)
-    # The semi join lets a small batch be broadcast, so that the table is scanned but not shuffled.
-    rivals = table.read().join(candidates, key, "left_semi").select(*key, position.alias("rival"))
-    winners = candidates.join(rivals, key, "left").where(F.col("rival").isNull() | (position > F.col("rival")))
-    return table.upsert(winners, batch_id)

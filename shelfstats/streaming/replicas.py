@@ -10,7 +10,9 @@ from shelfstats.operators.graph import matched_records, publication_patch
 from shelfstats.operators.ordering import newest
 from shelfstats.schemas import BIGINT, CODES, RECORD_LINES, RECORDS, STRING, TIMESTAMP, columns
 from shelfstats.sources.graph_store import GraphStore
-from shelfstats.streaming.job import StreamJob, keep_newer
+from shelfstats.sources.workspace import temporary_table
+from shelfstats.streaming.job import StreamJob
+from shelfstats.streaming.state import keep_newer
 
 
 class RecordReplica(StreamJob):
@@ -27,12 +29,9 @@ class RecordReplica(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Set the bad lines aside, and store the documents that are newer than the replica's."""
-        parsed = batch.persist()
-        try:
+        with temporary_table(batch) as parsed:
             self._bad_lines.append(parsed.where(~F.col("valid")), batch_id)
             keep_newer(self._records, newest_documents(parsed), batch_id, VERSION_ORDER)
-        finally:
-            parsed.unpersist()
 
     def result(self) -> DataFrame:
         """The records, each with the ``line_id`` that it came from."""

@@ -124,7 +124,8 @@ class OddRows:
         home = self.mostly(self.code(), None, share=0.95)
         flags = [self.mostly(0, 1, -1, 2, None, share=0.92) for _ in range(3)]
         onloan, deleted_on = self.mostly(None, date(2017, 4, 9)), self.mostly(None, NOW, share=0.95)
-        return itemnumber, self.title(), home, self.mostly(home, self.code(), None, share=0.9), *flags, onloan, deleted_on
+        title, holder = self.title(), self.mostly(home, self.code(), None, share=0.9)
+        return itemnumber, title, home, holder, *flags, onloan, deleted_on
 
     def loan(self):
         return self.random.randrange(3_000), self.mostly(self.item(), None, share=0.95), self.instant()
@@ -136,7 +137,10 @@ class OddRows:
         return [copy for copy in map(self.copy, range(1, 400)) if copy[1] not in (5, 6, 7)]
 
     def reserves(self):
-        return [(n, self.mostly(None, self.item(), share=0.6), self.mostly(self.title(), None, 999)) for n in range(150)]
+        return [
+            (number, self.mostly(None, self.item(), share=0.6), self.mostly(self.title(), None, 999))
+            for number in range(150)
+        ]
 
     def branchtransfers(self):
         return self.with_repeats([(self.item(), self.mostly(NOW, None, share=0.6), self.instant()) for _ in range(150)])

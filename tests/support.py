@@ -29,7 +29,8 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Sequence[tuple])
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by Spark, with timestamps in UTC."""
     chosen = result.select(*columns or result.columns)
-    return [tuple(row.values()) for row in chosen.coalesce(1).sortWithinPartitions(*chosen.columns).toArrow().to_pylist()]
+    in_order = chosen.repartition(1).sortWithinPartitions(*chosen.columns)
+    return [tuple(row.values()) for row in in_order.toArrow().to_pylist()]
 
 
 def oracle(folder: str, sql: str) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import json
 import time
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pytest
@@ -51,10 +52,11 @@ def test_queries_can_be_listed_run_and_saved(spark, tmp_path, capsys):
     tables = write_tables(tmp_path / "tables", ROWS)
     assert main(["list"]) == 0
     assert "checkouts_1m" in capsys.readouterr().out
-    assert main(["query", "checkouts_1m", "--tables", tables, "--as-of", "2017-05-01", "--save", f"{tmp_path}/out"]) == 0
+    settings = ["--tables", tables, "--as-of", "2017-05-01"]
+    assert main(["query", "checkouts_1m", *settings, "--save", f"{tmp_path}/out"]) == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(2, 1)]
     with pytest.raises(SystemExit):
-        main(["query", "item_counts", "--tables", tables, "--as-of", "2017-05-01"])
+        main(["query", "item_counts", *settings])
 
 
 def test_the_service_outlives_a_failed_cycle(spark, tmp_path, monkeypatch):
@@ -63,7 +65,7 @@ def test_the_service_outlives_a_failed_cycle(spark, tmp_path, monkeypatch):
     def source(as_of):
         if not pauses:
             raise SourceError("the database is down")
-        return circulation(spark)
+        return nullcontext(circulation(spark))
 
     def pause(seconds):
         if seconds != 900:

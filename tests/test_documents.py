@@ -6,7 +6,6 @@ import pytest
 
 from shelfstats.functions.lists import filled_record_lists
 from shelfstats.jobs.backups import export_records, import_records, read_lines, restore_records
-from shelfstats.operators.documents import parse_documents
 from shelfstats.schemas import RECORD_LINES, RECORDS
 from shelfstats.sources.tables import SourceError
 from tests.odd_tables import BAD_LINES

@@ -26,8 +26,9 @@ def without_title(title):
 
 def test_a_cycle_commits_records_feed_and_time_and_reports_them(spark, store, caplog):
     caplog.set_level("INFO", "shelfstats")
-    stats = run_cycle(store, circulation(spark), NOW)
-    assert rows_of(stats) == [(NOW, 1, 2, 1, 2, 5)]
+    counts = {"n_new": 1, "n_updated": 2, "n_deleted": 1, "n_unchanged": 2, "n_total": 5}
+    assert run_cycle(store, circulation(spark), NOW) == counts
+    assert store.latest().notes == counts
     assert "'n_updated': 2" in caplog.text
     assert rows_of(store.records().drop("updated")) == SUMMARY
     feed = rows_of(store.feed(), "biblionumber", "change_type")
@@ -52,7 +53,8 @@ def test_a_cycle_that_is_not_newer_is_skipped(spark, store, as_of):
 
 
 def test_an_empty_source_empties_the_store(spark, store):
-    assert rows_of(run_cycle(store, circulation(spark, copies=[]), NOW)) == [(NOW, 0, 0, 5, 0, 0)]
+    counts = run_cycle(store, circulation(spark, copies=[]), NOW)
+    assert counts == {"n_new": 0, "n_updated": 0, "n_deleted": 5, "n_unchanged": 0, "n_total": 0}
     assert store.records().isEmpty()
 
 
@@ -76,7 +78,8 @@ def test_a_moved_copy_takes_its_loans_along(spark, tmp_path):
     with pytest.raises(ValueError, match="full cycle first"):
         refresh_touched(store, source, log)
     run_cycle(store, source, NOW)
-    feed = refresh_touched(store, source, log).drop("updated")
+    refresh_touched(store, source, log)
+    feed = store.feed().drop("updated")
     assert rows_of(feed) == [(4, 2, 0, 0, [], [], "updated"), (8, 1, 0, 1, ["west"], [], "new")]
     assert rows_of(store.records(), "biblionumber", "items_total") == [(1, 7), (2, 4), (3, 1), (4, 2), (5, 1), (8, 1)]
     assert store.cycle_time() == NOW

@@ -28,7 +28,8 @@ def test_merges_act_like_updates_of_a_dictionary_across_compactions(spark, table
     monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
     chance, model, states = random.Random(0), {}, []
     for step in range(8):
-        changes = [(key, f"v{step}", chance.choice(["new", "updated", "deleted"])) for key in chance.sample(range(8), 4)]
+        keys = chance.sample(range(8), 4)
+        changes = [(key, f"v{step}", chance.choice(["new", "updated", "deleted"])) for key in keys]
         table.merge(frame(spark, CHANGES, changes))
         model |= {key: None if kind == "deleted" else value for key, value, kind in changes}
         states.append(sorted((key, value) for key, value in model.items() if value))
