@@ -1,67 +1,116 @@
 """Keep holdings, availability and popularity of library titles current, and query them."""
 
-import argparse
 import inspect
 import json
 import logging
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.functions.rdf import DEFAULT_NAMESPACE
 from shelfstats.functions.times import as_utc
 from shelfstats.jobs.backups import export_records, read_lines, restore_records
+from shelfstats.jobs.publishing import deliver, requeue_failures
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, report_store
-from shelfstats.jobs.service import Service, Source, database_source, folder_source
+from shelfstats.jobs.service import Service, Subscribers, database_source, folder_source
 from shelfstats.operators.documents import record_document
 from shelfstats.operators.requests import PublishOptions
 from shelfstats.plans.registry import QUERIES
 from shelfstats.session import build_session
 from shelfstats.sources.database import Database
+from shelfstats.sources.extracts import land_extract
+from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
-from shelfstats.sources.tables import TableFolder
+from shelfstats.sources.tables import SourceError, TableFolder
 from shelfstats.sources.transport import http_transport
+from shelfstats.streaming.refresh import RefreshStream, announcements
 
 
 class UsageError(Exception):
     """The arguments are well formed, but do not go together."""
 
 
-def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
+def _database(args: Namespace) -> Database | None:
     if not args.source.startswith("jdbc:"):
-        return folder_source(TableFolder(spark, args.source))
+        return None
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return database_source(Database(spark, args.source, options), verify=args.verify)
+    return Database(build_session(), args.source, options)
 
 
-def _run(args: argparse.Namespace) -> int:
+def _store(args: Namespace, *, must_exist: bool = False) -> RecordStore:
+    store = RecordStore(build_session(), args.store)
+    if must_exist and not store.latest().number:
+        raise UsageError(f"There is no store at {args.store}")
+    return store
+
+
+def _outbox(args: Namespace) -> Outbox:
+    return Outbox(build_session(), args.outbox or f"{args.store}/outbox")
+
+
+def _subscribers(args: Namespace) -> Subscribers:
     try:
         options = PublishOptions(args.services, args.graph, args.send_updates, args.initial_import, args.namespace)
     except ValueError as refusal:
         raise UsageError(refusal) from refusal
-    spark = build_session()
-    store, outbox = RecordStore(spark, args.store), Outbox(spark, args.outbox or f"{args.store}/outbox")
-    service = Service(_source(spark, args), store, outbox, options, http_transport())
+    graph = GraphStore(build_session(), args.graph_table) if args.graph_table else None
+    return Subscribers(_outbox(args), options, http_transport(), graph=graph, history_path=args.history)
+
+
+def _run(args: Namespace) -> None:
+    """Refresh the store from the source and publish the changes, again and again."""
+    subscribers, store, database = _subscribers(args), _store(args), _database(args)
+    if database:
+        source = database_source(database, verify=args.verify)
+    else:
+        source = folder_source(TableFolder(store.spark, args.source))
+    service = Service(source, store, subscribers)
     report_store(store)
     if args.once or args.as_of:
         service.run_once(args.as_of or datetime.now(UTC))
     else:
         service.run_forever(args.pause)
-    return 0
 
 
-def _stats(args: argparse.Namespace) -> int:
-    RecordStore(build_session(), args.store).stats().show()
-    return 0
+def _land(args: Namespace) -> None:
+    """Copy the source into a new folder as one complete extract."""
+    spark, database = build_session(), _database(args)
+    read_table = database.read if database else TableFolder(spark, args.source).checked
+    verify = args.verify and database is not None
+    extract = land_extract(spark, read_table, args.folder, args.as_of or datetime.now(UTC), verify=verify)
+    if args.announcements:
+        extract.announce(spark, args.announcements)
 
 
-def _lookup(args: argparse.Namespace) -> int:
-    records = RecordStore(build_session(), args.store).records().where(F.col("biblionumber").isin(args.ids))
+def _follow(args: Namespace) -> None:
+    """Run and publish a cycle for each extract that is announced."""
+    subscribers, store = _subscribers(args), _store(args)
+    report_store(store)
+    job = RefreshStream(store, f"{args.store}/stream", subscribers)
+    job.start(announcements(store.spark, args.announcements), None if args.once else "10 seconds").awaitTermination()
+
+
+def _retry(args: Namespace) -> None:
+    """Send again, with their present values, the titles whose last request failed."""
+    records, outbox = _store(args, must_exist=True).records(), _outbox(args)
+    options = PublishOptions(args.services, args.graph, send_updates=True, namespace=args.namespace)
+    print(f"Retrying {requeue_failures(outbox.attempts(args.mailings), records, outbox, options).count()} titles")
+    deliver(outbox, http_transport())
+
+
+def _stats(args: Namespace) -> None:
+    """Show the store's last cycle time and record count."""
+    _store(args).stats().show()
+
+
+def _lookup(args: Namespace) -> int:
+    """Print the records of some titles as JSON."""
+    records = _store(args, must_exist=True).records().where(F.col("biblionumber").isin(args.ids))
     documents = dict(records.select("biblionumber", record_document()).collect())
     for title in args.ids:
         if title in documents:
@@ -71,95 +120,121 @@ def _lookup(args: argparse.Namespace) -> int:
     return 0 if documents.keys() == set(args.ids) else 1
 
 
-def _export(args: argparse.Namespace) -> int:
-    export_records(RecordStore(build_session(), args.store).records(), args.folder)
-    return 0
+def _export(args: Namespace) -> None:
+    """Write all records to a new folder as gzipped JSON."""
+    export_records(_store(args, must_exist=True).records(), args.folder)
 
 
-def _restore(args: argparse.Namespace) -> int:
-    spark = build_session()
-    restored = restore_records(RecordStore(spark, args.store), read_lines(spark, args.folder))
-    print(f"Restored {restored.count()} records")
-    return 0
+def _restore(args: Namespace) -> None:
+    """Merge a folder of JSON records into the store."""
+    store = _store(args)
+    print(f"Restored {restore_records(store, read_lines(store.spark, args.folder)).count()} records")
 
 
-def _list(_: argparse.Namespace) -> int:
+def _list(_: Namespace) -> None:
+    """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:27}{inspect.getdoc(query).splitlines()[0]}")
-    return 0
 
 
-def _query(args: argparse.Namespace) -> int:
+def _query(args: Namespace) -> None:
+    """Run a ready-made query and show its first rows."""
     query = QUERIES[args.name]
     settings = {name: getattr(args, name) for name in ("as_of", "output") if getattr(args, name)}
-    if unknown := settings.keys() - inspect.signature(query).parameters.keys():
+    parameters = inspect.signature(query).parameters
+    if unknown := settings.keys() - parameters.keys():
         raise UsageError(f"{args.name} has no setting {', '.join(sorted(unknown))}")
+    if "as_of" in parameters:
+        settings.setdefault("as_of", datetime.now(UTC))
     result = query(build_session(), args.tables, **settings)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(truncate=60)
-    return 0
 
 
-def _instant(text: str) -> datetime:
+def instant(text: str) -> datetime:
+    """An ISO 8601 time; UTC unless it names a zone."""
     return as_utc(datetime.fromisoformat(text))
 
 
-def _minutes(text: str) -> timedelta:
+def minutes(text: str) -> timedelta:
+    """A pause that is not negative."""
     if float(text) < 0:
         raise ValueError(text)
     return timedelta(minutes=float(text))
 
 
-def _title_id(text: str) -> int:
+def title_id(text: str) -> int:
+    """An integer that fits 64 bits."""
     if int(text).bit_length() > 63:
         raise ValueError(text)
     return int(text)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _store_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--store", required=True, metavar="FOLDER", help="the record store")
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
+    parser.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and the like")
+    parser.add_argument(
+        "--no-verify", dest="verify", action="store_false", help="accept a database that changes while it is read"
+    )
+    parser.add_argument("--as-of", type=instant, metavar="TIME", help="take a single cycle, with this time")
+
+
+def _target_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--services", metavar="URL", help="endpoint that takes notifications")
+    parser.add_argument("--graph", metavar="URL", help="SPARQL update endpoint")
+    parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the graph's predicates")
+    parser.add_argument("--outbox", metavar="FOLDER", help="requests and replies (default: under the store)")
+
+
+def _cycle_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--send-updates", action="store_true", help="notify the service of changed titles")
+    parser.add_argument("--initial-import", action="store_true", help="load all records into the graph, once")
+    parser.add_argument("--graph-table", metavar="FOLDER", help="also keep this stored graph current")
+    parser.add_argument("--history", metavar="FOLDER", help="also keep every version of each record here")
+    parser.add_argument("--once", action="store_true", help="do what is due now, then stop")
+
+
+def build_parser() -> ArgumentParser:
     """The command line. Each command leaves its function in ``handler``."""
-    parser = argparse.ArgumentParser(prog="shelfstats", description=__doc__)
+    parser = ArgumentParser(prog="shelfstats", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable, purpose: str, *, has_store: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=purpose, description=purpose)
+    def command(name: str, handler: Callable, *option_groups: Callable) -> ArgumentParser:
+        sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
-        if has_store:
-            sub.add_argument("--store", required=True, help="folder of the record store")
+        for add_options in option_groups:
+            add_options(sub)
         return sub
 
-    run = command("run", _run, "refresh the store from the source and publish the changes, again and again")
-    run.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
-    run.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with user, password and the like")
-    run.add_argument(
-        "--no-verify", dest="verify", action="store_false", help="accept a database that changes while it is read"
-    )
-    run.add_argument("--outbox", help="folder for requests and replies (default: outbox under the store)")
-    run.add_argument("--services", metavar="URL", help="endpoint that takes notifications")
-    run.add_argument("--graph", metavar="URL", help="SPARQL update endpoint")
-    run.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the graph's predicates")
-    run.add_argument("--send-updates", action="store_true", help="notify the service of changed titles")
-    run.add_argument("--initial-import", action="store_true", help="load all records into the graph, once")
-    run.add_argument(
-        "--pause", type=_minutes, default=DEFAULT_PAUSE, metavar="MINUTES", help="between cycles (default: 15)"
-    )
-    run.add_argument("--once", action="store_true", help="run one cycle and stop")
-    run.add_argument("--as-of", type=_instant, metavar="TIME", help="run one cycle with this time and stop")
+    run = command("run", _run, _source_options, _store_options, _target_options, _cycle_options)
+    run.add_argument("--pause", type=minutes, default=DEFAULT_PAUSE, help="minutes between cycles (default: 15)")
+
+    land = command("land", _land, _source_options)
+    land.add_argument("folder")
+    land.add_argument("--announcements", metavar="FOLDER", help="announce the extract here")
+    follow = command("follow", _follow, _store_options, _target_options, _cycle_options)
+    follow.add_argument("--announcements", required=True, metavar="FOLDER", help="where extracts are announced")
+
+    retry = command("retry", _retry, _store_options, _target_options)
+    retry.add_argument("--mailings", type=int, default=100, help="how many to look back (default: 100)")
 
-    command("stats", _stats, "show the store's record count and last cycle time")
-    lookup = command("lookup", _lookup, "print the records of some titles as JSON")
-    lookup.add_argument("ids", nargs="+", type=_title_id, metavar="ID")
-    command("export", _export, "write all records to a new folder as gzipped JSON").add_argument("folder")
-    command("restore", _restore, "merge a folder of JSON records into the store").add_argument("folder")
+    command("stats", _stats, _store_options)
+    command("lookup", _lookup, _store_options).add_argument("ids", nargs="+", type=title_id, metavar="ID")
+    command("export", _export, _store_options).add_argument("folder")
+    command("restore", _restore, _store_options).add_argument("folder")
 
-    command("list", _list, "list the ready-made queries", has_store=False)
-    query = command("query", _query, "run a ready-made query and show its first rows", has_store=False)
+    command("list", _list)
+    query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--tables", required=True, help="folder of Parquet tables")
-    query.add_argument("--as-of", type=_instant, metavar="TIME", help="cycle time of the tables")
-    query.add_argument("--output", help="folder for the stores, files or models that the query writes")
+    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of Parquet tables")
+    query.add_argument("--as-of", type=instant, metavar="TIME", help="cycle time of the tables (default: now)")
+    query.add_argument("--output", metavar="FOLDER", help="for the stores, files or models that the query writes")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
     return parser
 
@@ -171,6 +246,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfstats").setLevel(logging.INFO)
     try:
-        return args.handler(args)
+        return args.handler(args) or 0
     except UsageError as problem:
         parser.error(str(problem))
+    except SourceError as problem:
+        print(problem, file=sys.stderr)
+        return 1

@@ -8,7 +8,7 @@ from shelfstats.schemas import BOOLEAN, NEW, RECORD_LINES, RECORDS, UPDATED, col
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError
 from shelfstats.sources.versioned import VersionedTable
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 
 def export_records(records: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shelfstats.frames import stack
 from shelfstats.operators.changes import extend_history
-from shelfstats.operators.graph import publication_patch, publications_in_feed
+from shelfstats.operators.graph import publications_in_feed
 from shelfstats.operators.ordering import newest
 from shelfstats.schemas import RECORD_HISTORY
 from shelfstats.sources.graph_store import GraphStore
@@ -22,9 +22,10 @@ _COMMITS_PER_STEP = 50
 
 def sync_graph(store: RecordStore, graph: GraphStore) -> None:
     """Apply each outstanding cycle's changes to the publications, in order. Unchanged titles take no part."""
+    if not graph.is_loaded():
+        raise ValueError("Load the catalogue graph before applying cycles to it")
     for commit in store.commits_after(graph.applied()):
-        triples = graph.triples()
-        graph.patch(publication_patch(triples, publications_in_feed(triples, store.feed(commit))), commit.number)
+        graph.update(publications_in_feed(graph.links(), store.feed(commit)), commit.number)
 
 
 def update_history(store: RecordStore, path: str) -> DataFrame:

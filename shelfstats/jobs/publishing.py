@@ -17,7 +17,7 @@ from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY
 from shelfstats.sources.outbox import Mailing, Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.transport import Transport, send
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -47,10 +47,11 @@ def queue_requests(store: RecordStore, outbox: Outbox, options: PublishOptions)
 
 
 def requeue_failures(attempts: DataFrame, records: DataFrame, outbox: Outbox, options: PublishOptions) -> DataFrame:
-    """Queue each ``undelivered`` title again, with its present values, and return those titles."""
-    due = materialize(undelivered(attempts, records))
-    notifications = notify_requests(due.where(F.col("request_kind") == NOTIFY), options)
-    outbox.put(notifications.unionByName(delete_requests(due.where(F.col("request_kind") == DELETE), options)))
+    """Queue each ``undelivered`` title whose target is set again, with its present values, and return those."""
+    kind = F.col("request_kind")
+    due = materialize(undelivered(attempts, records).where(kind.isin(*options.kinds)))
+    notifications = notify_requests(due.where(kind == NOTIFY), options)
+    outbox.put(notifications.unionByName(delete_requests(due.where(kind == DELETE), options)))
     return due
 
 

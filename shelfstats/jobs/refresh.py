@@ -13,7 +13,7 @@ from shelfstats.operators.summary import title_summary
 from shelfstats.schemas import Circulation
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.versioned import Version
-from shelfstats.sources.workspace import temporary_table
+from shelfstats.workspace import temporary_table
 
 DEFAULT_PAUSE = timedelta(minutes=15)
 

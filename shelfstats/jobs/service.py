@@ -7,17 +7,19 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
+from shelfstats.jobs.followers import sync_graph, update_history
 from shelfstats.jobs.publishing import DEFAULT_PACE, Pace, deliver, queue_requests
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, run_cycle
 from shelfstats.operators.requests import PublishOptions
 from shelfstats.schemas import CIRCULATION_TABLES, Circulation
 from shelfstats.sources.database import Database
 from shelfstats.sources.extracts import land_extract
+from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import TableFolder
 from shelfstats.sources.transport import Transport
-from shelfstats.sources.workspace import temporary_folder
+from shelfstats.workspace import temporary_folder
 
 Source = Callable[[datetime], AbstractContextManager[Circulation]]
 
@@ -41,6 +43,27 @@ def database_source(database: Database, *, verify: bool = True) -> Source:
     return extract
 
 
+@dataclass(frozen=True)
+class Subscribers:
+    """Everything that follows a store: the endpoints behind an outbox, and optionally a graph and a history."""
+
+    outbox: Outbox
+    options: PublishOptions
+    transport: Transport
+    pace: Pace = DEFAULT_PACE
+    graph: GraphStore | None = None
+    history_path: str | None = None
+
+    def catch_up(self, store: RecordStore) -> None:
+        """Pass on every commit that has not been passed on, including any that a stopped run left behind."""
+        queue_requests(store, self.outbox, self.options)
+        deliver(self.outbox, self.transport, self.pace)
+        if self.graph:
+            sync_graph(store, self.graph)
+        if self.history_path:
+            update_history(store, self.history_path)
+
+
 @dataclass(frozen=True)
 class Service:
     """Keeps a store and its subscribers current.
@@ -50,17 +73,13 @@ class Service:
 
     source: Source
     store: RecordStore
-    outbox: Outbox
-    options: PublishOptions
-    transport: Transport
-    pace: Pace = DEFAULT_PACE
+    subscribers: Subscribers
 
     def run_once(self, as_of: datetime) -> None:
-        """Store one cycle, then send its requests and any that an earlier run left unsent."""
+        """Store one cycle, then publish it."""
         with self.source(as_of) as tables:
             run_cycle(self.store, tables, as_of)
-        queue_requests(self.store, self.outbox, self.options)
-        deliver(self.outbox, self.transport, self.pace)
+        self.subscribers.catch_up(self.store)
 
     def run_forever(self, pause: timedelta = DEFAULT_PAUSE) -> None:
         """Run a cycle after every pause. One that fails is logged and given up, and the next starts afresh."""

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.sources import files
+from shelfstats import files
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from shelfstats.functions.times import months_before
 from shelfstats.models.common import log_vector, report, with_prior
 from shelfstats.operators.holdings import item_counts
 from shelfstats.operators.loans import dated_loans, issued_by, issued_within, recent_loans
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 _LOOKBACK_MONTHS = (1, 2, 3, 6, 12)
 

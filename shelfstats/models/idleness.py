@@ -12,7 +12,7 @@ from shelfstats.functions.times import as_utc, days_between, months_before
 from shelfstats.models.common import log_vector, report, with_prior
 from shelfstats.operators.loans import issued_by, issued_within
 from shelfstats.operators.skew import lookup_join
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 _IDLE_MONTHS = 6
 _LOOKBACK_MONTHS = (3, 6, 12)

@@ -13,7 +13,7 @@ from shelfstats.models.common import report
 from shelfstats.operators.branches import shared_titles
 from shelfstats.operators.loans import issued_by, loans_with_branch
 from shelfstats.schemas import BIGINT, CODES, DOUBLE, INT, STRING, columns
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 _SUGGESTIONS = columns(biblionumber=BIGINT, place=INT, branch=STRING, score=DOUBLE)
 # A branch's affinities are blended with general popularity as if it had lent this many average titles more.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.schemas import RECORD_COUNTS, RECORD_LISTS, RECORD_VALUES
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 Point = Sequence[float]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.operators.holdings import branch_stock
 from shelfstats.schemas import BIGINT, CODES, STRING, Stock, columns
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 _SHARED = columns(branch_a=STRING, branch_b=STRING, shared_titles=BIGINT)
 

@@ -8,7 +8,7 @@ from shelfstats.functions.rdf import BELONGS_TO, is_link
 from shelfstats.operators.connectivity import component_roots, transitive_closure
 from shelfstats.operators.graph import matched_records
 from shelfstats.operators.skew import lookup_join
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 
 def publication_groups(triples: DataFrame) -> DataFrame:

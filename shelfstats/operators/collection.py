@@ -12,7 +12,7 @@ from shelfstats.operators.loans import checkouts, loans_with_branch, recent_loan
 from shelfstats.operators.ordering import numbered
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import Stock
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 
 def unmet_demand(stock: Stock, loans: DataFrame, as_of: datetime) -> DataFrame:

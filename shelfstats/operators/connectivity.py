@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.operators.skew import lookup_join
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

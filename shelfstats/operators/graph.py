@@ -13,8 +13,8 @@ from shelfstats.functions.rdf import LIST_PREDICATES, NUM_ITEMS, RECORD_ID, is_l
 from shelfstats.operators.changes import is_change
 from shelfstats.operators.ordering import newest
 from shelfstats.operators.skew import lookup_join
-from shelfstats.schemas import ADD, DELETED, PUBLISHED_VALUES, RECORD_VALUES, REMOVE, TRIPLES
-from shelfstats.sources.workspace import materialize
+from shelfstats.schemas import DELETED, PUBLISHED_VALUES, RECORD_VALUES, TRIPLES
+from shelfstats.workspace import materialize
 
 
 def title_links(triples: DataFrame) -> DataFrame:
@@ -67,14 +67,16 @@ def graph_clear(triples: DataFrame) -> DataFrame:
     return triples.where(~is_managed()).distinct()
 
 
-def graph_retract(triples: DataFrame, titles: DataFrame) -> DataFrame:
-    """The graph without the managed triples of the subjects that match one of ``titles``.
+def without_values(triples: DataFrame, publications: DataFrame) -> DataFrame:
+    """The triples, less the managed ones of some distinct subjects. The long catalogue texts bypass the join."""
+    kept = lookup_join(triples.where(is_managed()), publications.select("subject"), "subject", "left_anti")
+    return triples.where(~is_managed()).unionByName(kept)
 
-    Only managed triples pass through the join; the long catalogue texts are shuffled once, to drop repeats.
-    """
+
+def graph_retract(triples: DataFrame, titles: DataFrame) -> DataFrame:
+    """The graph without the managed triples of the subjects that match one of ``titles``."""
     subjects = matched_records(triples, titles.select("biblionumber")).select("subject").distinct()
-    kept = lookup_join(triples.where(is_managed()), subjects, "subject", "left_anti")
-    return triples.where(~is_managed()).unionByName(kept).distinct()
+    return without_values(triples, subjects).distinct()
 
 
 def graph_upsert(triples: DataFrame, records: DataFrame) -> DataFrame:
@@ -87,28 +89,18 @@ def graph_rebuild(triples: DataFrame, records: DataFrame) -> DataFrame:
     return graph_clear(triples).unionByName(record_triples(triples, records))
 
 
-def _patch(present: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The triples on exactly one side, each with the ``patch_action`` that turns present into wanted."""
-    sides = present.withColumn("wanted", F.lit(False)).unionByName(wanted.withColumn("wanted", F.lit(True)))
+def graph_drift(triples: DataFrame, records: DataFrame) -> DataFrame:
+    """The smallest patch that turns the graph into ``graph_rebuild``: triples to ``add`` and to ``remove``."""
+    sides = stack({"remove": triples.where(is_managed()), "add": record_triples(triples, records)}, "patch_action")
+    wanted = F.col("patch_action") == "add"
     return (
         sides.groupBy(*TRIPLES.names)
-        .agg(F.bool_and("wanted").alias("missing"), F.bool_and(~F.col("wanted")).alias("stale"))
+        .agg(F.bool_and(wanted).alias("missing"), F.bool_and(~wanted).alias("stale"))
         .where(F.col("missing") | F.col("stale"))
-        .select(*TRIPLES.names, F.when(F.col("missing"), ADD).otherwise(REMOVE).alias("patch_action"))
+        .select(*TRIPLES.names, F.when(F.col("missing"), "add").otherwise("remove").alias("patch_action"))
     )
 
 
-def graph_drift(triples: DataFrame, records: DataFrame) -> DataFrame:
-    """The smallest patch that turns the graph into ``graph_rebuild``."""
-    return _patch(triples.where(is_managed()), record_triples(triples, records))
-
-
-def publication_patch(triples: DataFrame, publications: DataFrame) -> DataFrame:
-    """The smallest patch that gives some subjects, one row each, their published values."""
-    present = lookup_join(triples.where(is_managed()), publications.select("subject"), "subject", "left_semi")
-    return _patch(present, value_triples(publications))
-
-
 def publications_in_feed(triples: DataFrame, feed: DataFrame) -> DataFrame:
     """The values that one cycle's feed leaves on each subject it touches. Deletes come last, so they win."""
     matches = matched_records(triples, feed.select("biblionumber", *PUBLISHED_VALUES, "change_type"))

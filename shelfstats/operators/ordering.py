@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfstats.operators.skew import shuffle_partitions
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 SLICE = "_slice"
 Order = Sequence[Column | str]

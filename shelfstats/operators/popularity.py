@@ -10,7 +10,7 @@ from shelfstats.operators.holdings import item_counts
 from shelfstats.operators.loans import dated_loans, issued_by, issued_within, recent_loans
 from shelfstats.operators.ordering import SLICE, carried_in, running_totals, sliced, so_far
 from shelfstats.operators.skew import lookup_join
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 
 
 def popularity_ranks(copies: DataFrame, counts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfstats.operators.summary import title_summary
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import TableFolder
-from shelfstats.sources.workspace import new_folder
+from shelfstats.workspace import new_folder
 
 # When the circulation tables were extracted, and when the cycle ran that left ``stored_records``.
 CYCLE_TIME = datetime(2017, 3, 31, 12, tzinfo=UTC)

@@ -49,6 +49,7 @@ RECORD_HISTORY = columns(
 )
 RECORD_LINES = columns(line_id=BIGINT, json_text=STRING)
 TRIPLES = columns(subject=STRING, predicate=STRING, object=STRING, object_type=STRING)
+PUBLICATIONS = columns(subject=STRING, items_total=BIGINT, branches=CODES, availability=CODES)
 LOOKUP_REQUESTS = columns(request_id=BIGINT, requested_at=TIMESTAMP, http_method=STRING, url_path=STRING)
 DELIVERY_LOG = columns(
     attempt_id=BIGINT,
@@ -90,8 +91,6 @@ PUBLISHED_VALUES = ("items_total", *RECORD_LISTS)
 
 # Values of a ``change_type`` column.
 NEW, UPDATED, DELETED, UNCHANGED = "new", "updated", "deleted", "unchanged"
-# Values of a ``patch_action`` column.
-ADD, REMOVE = "add", "remove"
 # Values of a ``request_kind`` column, in the order in which a cycle sends them.
 NOTIFY, DELETE, CLEAR, LOAD = "notify", "delete", "clear", "load"
 

@@ -1,42 +1,56 @@
-"""The catalogue graph as a table that is patched or replaced, all or nothing."""
-
-from dataclasses import replace
+"""The catalogue graph as a table that is updated or replaced, all or nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfstats.functions.rdf import is_managed
-from shelfstats.schemas import ADD, DELETED, NEW, TRIPLES
-from shelfstats.sources.versioned import VersionedTable
+from shelfstats.functions.rdf import is_link
+from shelfstats.operators.graph import value_triples, without_values
+from shelfstats.schemas import PUBLICATIONS, TRIPLES
+from shelfstats.sources.versioned import Version, VersionedTable
 
 
 class GraphStore:
-    """The set of triples at ``path``. Files are sorted by predicate, which nearly every reader filters on."""
+    """The set of triples at ``path``.
+
+    An update commits one row of values per publication and leaves the loaded triples untouched, so its cost
+    follows the size of the change and not that of the graph. Reading turns those rows into triples.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, TRIPLES, key=TRIPLES.names, sort_by=["predicate"])
+        self._spark = spark
+        self._path = path
+        self._loaded = VersionedTable(spark, f"{path}/triples", TRIPLES, sort_by=["predicate"])
 
     def is_loaded(self) -> bool:
         """Whether a graph, even an empty one, has been written."""
-        return self._table.latest().number > 0
+        return self._loaded.latest().number > 0
 
     def applied(self) -> int | None:
-        """The mark of the last patch."""
-        return self._table.latest().mark
+        """The mark of the last update."""
+        load = self._loaded.latest()
+        mark = self._updates_of(load).latest().mark
+        return load.notes.get("applied") if mark is None else mark
 
     def triples(self) -> DataFrame:
-        """The whole graph. Patches touch managed triples only, so the catalogue texts bypass their join."""
-        version = self._table.latest()
-        if not version.change_folders:
-            return self._table.read(version)
-        unpatched = self._table.read(replace(version, change_folders=()))
-        return unpatched.where(~is_managed()).unionByName(self._table.read(version).where(is_managed()))
+        """The whole graph."""
+        load = self._loaded.latest()
+        loaded, updates = self._loaded.read(load), self._updates_of(load)
+        if not updates.latest().number:
+            return loaded
+        publications = updates.read()
+        return without_values(loaded, publications).unionByName(value_triples(publications))
+
+    def links(self) -> DataFrame:
+        """The triples that link publications to titles, which no update changes."""
+        return self._loaded.read().where(is_link())
 
     def replace(self, triples: DataFrame) -> DataFrame:
-        """Make these distinct triples the graph, and return it as read back."""
-        return self._table.replace(triples)
+        """Make these distinct triples the whole graph, and return it as read back."""
+        return self._loaded.replace(triples, applied=self.applied())
+
+    def update(self, publications: DataFrame, mark: int | None = None) -> None:
+        """Replace the managed triples of some subjects, one row of values each, unless ``mark`` is reached."""
+        self._updates_of(self._loaded.latest()).upsert(publications, mark)
 
-    def patch(self, patch: DataFrame, mark: int | None = None) -> None:
-        """Add and remove managed triples by their ``patch_action``, unless ``mark`` has been reached."""
-        change_type = F.when(F.col("patch_action") == ADD, NEW).otherwise(DELETED)
-        self._table.merge(patch.withColumn("change_type", change_type), mark)
+    def _updates_of(self, load: Version) -> VersionedTable:
+        """Each load has its own updates, so the commit that replaces the graph also ends them."""
+        return VersionedTable(self._spark, f"{self._path}/updates/{load.number}", PUBLICATIONS, key=["subject"])

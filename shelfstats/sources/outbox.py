@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfstats import files
+from shelfstats.frames import stack
 from shelfstats.schemas import REPLIES, REQUESTS
-from shelfstats.sources import files
 from shelfstats.sources.versioned import VersionedTable
 
 
@@ -41,19 +43,30 @@ class Outbox:
     def mailing(self, number: int | None = None) -> Mailing:
         """A mailing, by default the newest."""
         version = self._table.latest() if number is None else self._table.version(number)
-        log = VersionedTable(self._spark, self._log_folder(version.number), REPLIES)
-        return Mailing(version.number, self._table.read(version), log)
+        return Mailing(version.number, self._table.read(version), self._log(version.number))
+
+    def attempts(self, mailings: int) -> DataFrame:
+        """The replies to the last so many mailings as a delivery log, for finding failures and outages."""
+        newest = self._table.latest().number
+        logs = {number: self._log(number).read() for number in range(max(newest - mailings + 1, 0), newest + 1)}
+        return stack(logs, "mailing").select(
+            F.xxhash64("mailing", "request_kind", "first_id").alias("attempt_id"),
+            "sent_at",
+            "request_kind",
+            F.col("first_id").alias("biblionumber"),
+            "http_status",
+        )
 
     def open_mailings(self) -> list[Mailing]:
         """The mailings that have not been worked through, oldest first. They are closed in order."""
         newest = closed = self._table.latest().number
-        while closed and not files.exists(self._spark, f"{self._log_folder(closed)}/closed.json"):
+        while closed and not files.exists(self._spark, f"{self._log(closed).path}/closed.json"):
             closed -= 1
         return [self.mailing(number) for number in range(closed + 1, newest + 1)]
 
     def close(self, mailing: Mailing) -> None:
         """Record that nothing more is to be sent from this mailing."""
-        files.publish_json(self._spark, f"{self._log_folder(mailing.number)}/closed.json", {})
+        files.publish_json(self._spark, f"{mailing.log.path}/closed.json", {})
 
-    def _log_folder(self, number: int) -> str:
-        return f"{self._path}/replies/{number:012d}"
+    def _log(self, number: int) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._path}/replies/{number:012d}", REPLIES)

@@ -6,8 +6,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfstats import files
 from shelfstats.schemas import CIRCULATION_TABLES, TABLES, Circulation, Stock
-from shelfstats.sources import files
 
 DEFAULT_BATCH_BYTES = 64 << 30
 

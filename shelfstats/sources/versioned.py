@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfstats import files
 from shelfstats.frames import no_rows, stack, union_all
 from shelfstats.schemas import DELETED, STRING, UPDATED, columns
-from shelfstats.sources import files
 
 MAX_FOLDERS = 16
 

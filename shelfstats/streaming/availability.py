@@ -8,8 +8,8 @@ from shelfstats.operators.changes import diff_snapshots, is_change
 from shelfstats.operators.copy_log import net_changes, of_titles, touched_titles
 from shelfstats.operators.holdings import title_stock
 from shelfstats.schemas import BIGINT, CODES, COPIES, PUBLISHED_VALUES, UNCHANGED, Stock, columns
-from shelfstats.sources.workspace import temporary_table
 from shelfstats.streaming.job import StreamJob
+from shelfstats.workspace import temporary_table
 
 _TITLES = columns(biblionumber=BIGINT, items_total=BIGINT, branches=CODES, availability=CODES)
 

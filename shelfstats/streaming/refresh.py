@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.jobs.refresh import run_cycle
+from shelfstats.jobs.service import Subscribers
 from shelfstats.sources.extracts import MANIFEST, Extract
 from shelfstats.sources.store import RecordStore
 from shelfstats.streaming.job import StreamJob
@@ -20,15 +21,18 @@ class RefreshStream(StreamJob):
     without any new input: only a complete extract says what the store should hold.
     """
 
-    def __init__(self, store: RecordStore, path: str) -> None:
+    def __init__(self, store: RecordStore, path: str, subscribers: Subscribers | None = None) -> None:
         super().__init__(store.spark, path)
         self.store = store
+        self.subscribers = subscribers
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Run the cycles of a batch, which has one short row for each."""
         extracts = [Extract.from_manifest(row.asDict()) for row in batch.collect()]
         for extract in sorted(extracts, key=lambda extract: extract.cycle_time):
             run_cycle(self.store, extract.circulation(self.spark), extract.cycle_time)
+            if self.subscribers:
+                self.subscribers.catch_up(self.store)
 
     def result(self) -> DataFrame:
         """The stored records."""

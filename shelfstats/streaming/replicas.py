@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from shelfstats.jobs.backups import sort_out
 from shelfstats.operators.deliveries import ATTEMPT_ORDER, accepted_updates
 from shelfstats.operators.documents import VERSION_ORDER, newest_documents
-from shelfstats.operators.graph import matched_records, publication_patch
+from shelfstats.operators.graph import matched_records
 from shelfstats.operators.ordering import newest
-from shelfstats.schemas import BIGINT, CODES, RECORD_LINES, RECORDS, STRING, TIMESTAMP, columns
+from shelfstats.schemas import BIGINT, PUBLICATIONS, RECORD_LINES, RECORDS, TIMESTAMP, columns
 from shelfstats.sources.graph_store import GraphStore
-from shelfstats.sources.workspace import temporary_table
 from shelfstats.streaming.job import StreamJob
 from shelfstats.streaming.state import keep_newer
+from shelfstats.workspace import temporary_table
 
 
 class RecordReplica(StreamJob):
@@ -49,14 +49,7 @@ class GraphReplica(StreamJob):
         super().__init__(triples.sparkSession, path)
         self._opening = triples
         self._graph = GraphStore(self.spark, f"{path}/graph")
-        updates = columns(
-            subject=STRING,
-            sent_at=TIMESTAMP,
-            attempt_id=BIGINT,
-            items_total=BIGINT,
-            branches=CODES,
-            availability=CODES,
-        )
+        updates = columns(PUBLICATIONS, sent_at=TIMESTAMP, attempt_id=BIGINT)
         self._last_updates = self.table("last_updates", updates, ["subject"])
 
     def set_up(self) -> None:
@@ -70,11 +63,9 @@ class GraphReplica(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Patch the publications for which the batch has a newer update than any before."""
-        triples = self._graph.triples()
         per_title = newest(batch, ["biblionumber"], ATTEMPT_ORDER)
-        per_subject = newest(matched_records(triples, per_title), ["subject"], ATTEMPT_ORDER)
-        news = keep_newer(self._last_updates, per_subject, batch_id, ATTEMPT_ORDER)
-        self._graph.patch(publication_patch(triples, news), batch_id)
+        per_subject = newest(matched_records(self._graph.links(), per_title), ["subject"], ATTEMPT_ORDER)
+        self._graph.update(keep_newer(self._last_updates, per_subject, batch_id, ATTEMPT_ORDER), batch_id)
 
     def result(self) -> DataFrame:
         """The whole graph."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.schemas import DATE
 from shelfstats.sources.versioned import VersionedTable
-from shelfstats.sources.workspace import temporary_table
+from shelfstats.workspace import temporary_table
 
 
 @contextmanager

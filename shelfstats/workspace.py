@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.sources.files import locate
+from shelfstats.files import locate
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -8,15 +8,18 @@ from datetime import timedelta
 import pytest
 
 from shelfstats.cli import build_parser, main
-from shelfstats.jobs.service import Service
+from shelfstats.jobs.service import Service, Subscribers
 from shelfstats.operators.requests import PublishOptions
+from shelfstats.schemas import RECORD_HISTORY, TRIPLES
+from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError
 from shelfstats.sources.transport import http_transport
+from shelfstats.sources.versioned import VersionedTable
 from tests.odd_tables import write_tables
-from tests.small_library import ROWS, SUMMARY, circulation
-from tests.support import rows_of
+from tests.small_library import GRAPH, NOW, ROWS, SUMMARY, circulation
+from tests.support import frame, rows_of
 
 
 def test_by_default_nothing_is_published_and_cycles_are_15_minutes_apart():
@@ -48,6 +51,26 @@ def test_a_store_can_be_built_inspected_exported_and_restored(spark, tmp_path, c
     assert rows_of(RecordStore(spark, f"{tmp_path}/copy").records().drop("updated")) == SUMMARY
 
 
+def test_a_landed_extract_is_followed_into_the_store_the_graph_and_the_history(spark, tmp_path):
+    tables, graph = write_tables(tmp_path / "tables", ROWS), GraphStore(spark, f"{tmp_path}/graph")
+    graph.replace(frame(spark, TRIPLES, GRAPH))
+    announced = ["--announcements", f"{tmp_path}/announcements"]
+    followers = ["--graph-table", f"{tmp_path}/graph", "--history", f"{tmp_path}/history"]
+    assert main(["land", "--source", tables, "--as-of", NOW.isoformat(), f"{tmp_path}/extract", *announced]) == 0
+    assert main(["follow", "--store", f"{tmp_path}/store", "--once", *announced, *followers]) == 0
+    assert rows_of(RecordStore(spark, f"{tmp_path}/store").records().drop("updated")) == SUMMARY
+    assert ("p1", "hasNumItems", "7", "integer") in rows_of(graph.triples())
+    assert VersionedTable(spark, f"{tmp_path}/history", RECORD_HISTORY).latest().number == 1
+
+
+def test_a_missing_source_or_store_is_reported_plainly(spark, tmp_path, capsys):
+    assert main(["run", "--source", str(tmp_path), "--store", f"{tmp_path}/store", "--once"]) == 1
+    assert "Table biblioitems is missing" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["export", "--store", f"{tmp_path}/store", f"{tmp_path}/backup"])
+    assert "There is no store" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_run_and_saved(spark, tmp_path, capsys):
     tables = write_tables(tmp_path / "tables", ROWS)
     assert main(["list"]) == 0
@@ -78,5 +101,5 @@ def test_the_service_outlives_a_failed_cycle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(time, "sleep", pause)
     store, outbox = RecordStore(spark, f"{tmp_path}/store"), Outbox(spark, f"{tmp_path}/outbox")
     with pytest.raises(KeyboardInterrupt):
-        Service(source, store, outbox, PublishOptions(), http_transport()).run_forever()
+        Service(source, store, Subscribers(outbox, PublishOptions(), http_transport())).run_forever()
     assert store.records().count() == len(SUMMARY)

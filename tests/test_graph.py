@@ -6,7 +6,7 @@ from shelfstats.operators import graph
 from shelfstats.schemas import RECORDS, TRIPLES
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.tables import TableFolder
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 from tests.small_library import GRAPH, NOW, SUMMARY
 from tests.support import frame, rows_of
 
@@ -47,9 +47,20 @@ def test_an_upsert_can_be_repeated(spark, odd_folder):
     assert rows_of(graph.graph_upsert(once, tables["stored_records"])) == rows_of(once)
 
 
-def test_patching_the_drift_gives_the_rebuilt_graph(spark, odd_folder, tmp_path):
-    tables, store = TableFolder(spark, odd_folder), GraphStore(spark, str(tmp_path))
-    triples, records = store.replace(tables["triples"].distinct()), tables["stored_records"]
-    store.patch(graph.graph_drift(triples, records))
-    assert rows_of(store.triples()) == rows_of(graph.graph_rebuild(triples, records))
-    assert graph.graph_drift(store.triples(), records).isEmpty()
+def test_patching_the_drift_gives_the_rebuilt_graph(spark, odd_folder):
+    tables = TableFolder(spark, odd_folder)
+    triples, records = tables["triples"], tables["stored_records"]
+    drift = materialize(graph.graph_drift(triples, records))
+    add, remove = (drift.where(drift.patch_action == action).drop("patch_action") for action in ("add", "remove"))
+    patched = materialize(triples.subtract(remove).unionByName(add))
+    assert rows_of(patched) == rows_of(graph.graph_rebuild(triples, records))
+    assert graph.graph_drift(patched, records).isEmpty()
+
+
+def test_a_stored_graph_shows_its_updates_until_it_is_replaced(spark, triples, records, tmp_path):
+    store = GraphStore(spark, str(tmp_path))
+    store.replace(triples.distinct())
+    store.update(graph.publication_records(store.links(), records), mark=7)
+    assert rows_of(store.triples()) == rows_of(graph.graph_upsert(triples, records))
+    store.replace(graph.graph_clear(store.triples()))
+    assert (rows_of(store.triples()), store.applied()) == (sorted(UNMANAGED), 7)

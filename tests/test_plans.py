@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shelfstats.plans.registry import QUERIES
-from shelfstats.sources.workspace import materialize, new_folder
+from shelfstats.workspace import materialize, new_folder
 
 
 @pytest.fixture

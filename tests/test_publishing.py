@@ -10,7 +10,7 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstats.jobs.publishing import Pace, deliver, queue_requests
+from shelfstats.jobs.publishing import Pace, deliver, queue_requests, requeue_failures
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.operators.requests import PublishOptions, batch_statements, route_changes
 from shelfstats.sources.outbox import Outbox
@@ -121,6 +121,18 @@ def test_failures_are_logged_and_hold_up_nothing_else(store, outbox, tmp_path):
     assert endpoint.received() == ["notify", "notify", "notify", "delete"]
 
 
+def test_failed_requests_are_retried_until_they_get_through(store, outbox, tmp_path):
+    def retry():
+        return rows_of(requeue_failures(outbox.attempts(10), store.records(), outbox, UPDATES), *due)
+
+    due = ["request_kind", "biblionumber", "n_failures"]
+    queue_requests(store, outbox, UPDATES)
+    deliver(outbox, Endpoint(tmp_path, {"recordId=1": None, "update=": 503}).transport())
+    assert retry() == [("delete", 9, 1), ("notify", 1, 1)]
+    deliver(outbox, Endpoint(tmp_path, {"update=": 503}).transport())
+    assert retry() == [("delete", 9, 2)]
+
+
 @pytest.mark.parametrize(
     ("replies", "sent"),
     [

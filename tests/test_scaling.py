@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfstats.operators import connectivity
 from shelfstats.operators.ordering import SLICE, newest, running_totals, sliced, with_previous
 from shelfstats.operators.skew import lookup_join
-from shelfstats.sources.workspace import materialize
+from shelfstats.workspace import materialize
 from tests.support import frame, rows_of
 
 
