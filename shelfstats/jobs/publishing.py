@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.operators.deliveries import undelivered
 from shelfstats.operators.requests import PublishOptions, delete_requests, notify_requests, route_changes
-from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY
+from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUEST_KINDS
 from shelfstats.sources.outbox import Mailing, Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.transport import Transport, send
@@ -38,12 +38,13 @@ def queue_requests(store: RecordStore, outbox: Outbox, options: PublishOptions)
     """Queue one mailing for each committed cycle that has none yet.
 
     Requests are derived from the store's feed, so none can leave before its cycle is safe. An initial import
-    is queued once per outbox; the cycles after it are published as usual.
+    is queued once per outbox. It loads the newest records, and so stands in for all cycles before it.
     """
-    for commit in store.commits_after(outbox.queued_up_to()):
-        routing = replace(options, initial_import=options.initial_import and not outbox.has_import())
-        requests = route_changes(store.feed(commit), store.records(commit), routing)
-        outbox.put(requests, commit.number, is_import=routing.initial_import)
+    is_import = options.initial_import and not outbox.has_import()
+    done = outbox.queued_up_to() or 0
+    for commit in store.commits_after(max(done, store.latest().number - 1) if is_import else done):
+        requests = route_changes(store.feed(commit), store.records(commit), replace(options, initial_import=is_import))
+        outbox.put(requests, commit.number, is_import=is_import)
 
 
 def requeue_failures(attempts: DataFrame, records: DataFrame, outbox: Outbox, options: PublishOptions) -> DataFrame:
@@ -61,35 +62,38 @@ def deliver(outbox: Outbox, transport: Transport, pace: Pace = DEFAULT_PACE) ->
     A failed notification or delete does not hold up the others. A failed clear or load ends its import.
     """
     for mailing in outbox.open_mailings():
-        identity = F.struct("request_kind", "first_id").alias("identity")
-        answered = mailing.log.read().select(identity)
-        unsent = mailing.requests.select("*", identity).join(answered, "identity", "left_anti")
+        unsent = mailing.unanswered()
         per_kind = unsent.groupBy("request_kind").agg(F.count("*"), F.min("request_no")).collect()
-        backlog = {kind: (count, first_no) for kind, count, first_no in per_kind}
-        for kind in (kind for kind in (NOTIFY, DELETE, CLEAR, LOAD) if kind in backlog):
-            requests, (count, first_no) = unsent.where(F.col("request_kind") == kind), backlog[kind]
+        for kind, count, first_no in sorted(per_kind, key=lambda row: REQUEST_KINDS.index(row.request_kind)):
+            log.info("Mailing %d has %d %s requests to send", mailing.number, count, kind)
+            requests = unsent.where(F.col("request_kind") == kind)
             if kind in (NOTIFY, DELETE):
                 _send_in_parallel(mailing, requests, count, transport, pace)
-            else:
-                _send_in_order(mailing, requests, range(first_no, first_no + count), transport, pace)
+            elif not _send_in_order(mailing, requests, range(first_no, first_no + count), transport, pace):
+                log.error("The import in mailing %d has failed; see %s", mailing.number, mailing.log.path)
+                break
         outbox.close(mailing)
 
 
 def _send_in_parallel(mailing: Mailing, requests: DataFrame, count: int, transport: Transport, pace: Pace) -> None:
+    """Send all requests, dealt out by a hash into waves of about the same size."""
     waves = math.ceil(count / pace.requests_per_wave)
     for number in range(waves):
         wave = requests.where(F.pmod(F.xxhash64("first_id"), F.lit(waves)) == number)
         mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
 
 
-def _send_in_order(mailing: Mailing, requests: DataFrame, numbers: range, transport: Transport, pace: Pace) -> None:
-    """One wave at a time on one connection, because a publication with two ids ends up with the later's values."""
-    stopper = F.col("request_kind").isin(CLEAR, LOAD) & ~F.col("delivered")
+def _send_in_order(mailing: Mailing, requests: DataFrame, numbers: range, transport: Transport, pace: Pace) -> bool:
+    """Send until a clear or load has failed, and say whether none has.
+
+    There is one connection, because a publication with two ids must end up with the values of the later one.
+    """
+    failure = F.col("request_kind").isin(CLEAR, LOAD) & ~F.col("delivered")
     replies = mailing.log.read()
     for start in numbers[:: pace.loads_per_wave]:
-        if not replies.where(stopper).isEmpty():
-            log.error("A request of the import in mailing %d failed; not sending the rest", mailing.number)
-            return
+        if not replies.where(failure).isEmpty():
+            return False
         wave = requests.where(F.col("request_no").between(start, start + pace.loads_per_wave - 1))
         in_order = wave.repartition(1).sortWithinPartitions("request_no")
         replies = mailing.log.append(send(in_order, transport, stop_on_failure=True))
+    return replies.where(failure).isEmpty()

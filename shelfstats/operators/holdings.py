@@ -71,18 +71,23 @@ def home_branches(copies: DataFrame) -> DataFrame:
     return holding_items(copies).groupBy("biblionumber").agg(sorted_codes("homebranch").alias("branches"))
 
 
+def _judged(copies: DataFrame) -> DataFrame:
+    """The copies with their flags boiled down to ``held`` and ``on_shelf``, so that less is shuffled."""
+    verdicts = is_held().alias("held"), is_on_shelf().alias("on_shelf")
+    return require_titles(copies).select("itemnumber", "biblionumber", "homebranch", *verdicts)
+
+
 def _holding_totals() -> list[Column]:
-    held = is_held()
     return [
         F.count("*").alias("items_total"),
-        F.count_if(held).alias("held_copies"),
-        sorted_codes(F.when(held, F.col("homebranch"))).alias("branches"),
+        F.count_if("held").alias("held_copies"),
+        sorted_codes(F.when(F.col("held"), F.col("homebranch"))).alias("branches"),
     ]
 
 
 def title_holdings(copies: DataFrame) -> DataFrame:
     """``items_total``, ``held_copies`` and ``branches`` of every title with a copy."""
-    return require_titles(copies).groupBy("biblionumber").agg(*_holding_totals())
+    return _judged(copies).groupBy("biblionumber").agg(*_holding_totals())
 
 
 def available_branches(stock: Stock) -> DataFrame:
@@ -99,7 +104,7 @@ def available_branches(stock: Stock) -> DataFrame:
     )
 
 
-def _with_claims(stock: Stock) -> DataFrame:
+def _with_claims(copies: DataFrame, stock: Stock) -> DataFrame:
     """The copies with ``reserved`` and ``in_transit``, each true or null."""
     holds = _named_copies(stock.reserves).withColumn("reserved", F.lit(True))
     moves = _named_copies(open_transfers(stock.branchtransfers)).withColumn("in_transit", F.lit(True))
@@ -108,11 +113,11 @@ def _with_claims(stock: Stock) -> DataFrame:
         .groupBy("itemnumber")
         .agg(F.max("reserved").alias("reserved"), F.max("in_transit").alias("in_transit"))
     )
-    return require_titles(stock.copies).join(claims, "itemnumber", "left")
+    return copies.join(claims, "itemnumber", "left")
 
 
 def _is_free() -> Column:
-    return is_on_shelf() & F.col("reserved").isNull() & F.col("in_transit").isNull()
+    return F.col("on_shelf") & F.col("reserved").isNull() & F.col("in_transit").isNull()
 
 
 def _liveness(stock: Stock) -> DataFrame:
@@ -122,7 +127,7 @@ def _liveness(stock: Stock) -> DataFrame:
 def title_stock(stock: Stock) -> DataFrame:
     """``title_holdings`` and ``available_branches`` of every title with a copy, from one scan of the copies."""
     free, live = _is_free(), F.col("live")
-    totals = _with_claims(stock).groupBy("biblionumber")
+    totals = _with_claims(_judged(stock.copies), stock).groupBy("biblionumber")
     return (
         totals.agg(
             *_holding_totals(),
@@ -143,12 +148,12 @@ def title_stock(stock: Stock) -> DataFrame:
 def branch_stock(stock: Stock) -> DataFrame:
     """``n_copies``, ``held_copies`` and ``available_copies`` per title and non-null home ``branch``."""
     return (
-        _with_claims(stock)
+        _with_claims(_judged(stock.copies), stock)
         .where(F.col("homebranch").isNotNull())
         .groupBy("biblionumber", F.col("homebranch").alias("branch"))
         .agg(
             F.count("*").alias("n_copies"),
-            F.count_if(is_held()).alias("held_copies"),
+            F.count_if("held").alias("held_copies"),
             F.count_if(_is_free()).alias("available_copies"),
         )
         .join(_liveness(stock), "biblionumber", "left")
@@ -165,7 +170,7 @@ def copy_status(stock: Stock) -> DataFrame:
         "in_transit": F.col("in_transit").isNull(),
     }
     blockers = names_where({name: ~passed.eqNullSafe(True) for name, passed in tests.items()})
-    return lookup_join(_with_claims(stock), _liveness(stock), "biblionumber", "left").select(
+    return lookup_join(_with_claims(stock.copies, stock), _liveness(stock), "biblionumber", "left").select(
         *stock.copies.columns,
         is_held().eqNullSafe(True).alias("held"),
         (F.size(blockers) == 0).alias("available"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.times import days_between, utc_month
 from shelfstats.operators.loans import loans_with_branch
-from shelfstats.operators.skew import shuffle_partitions
 from shelfstats.schemas import BIGINT, BINARY, STRING, columns
 
 TITLE_SKETCHES = columns(branch=STRING, period=STRING, sketch=BINARY)
@@ -19,6 +18,8 @@ _LOG_REGISTERS = 13
 # Quantiles are off by at most a 2,000th of the rows.
 _QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
+# The sketches of a million tasks reach any one task a few thousand at a time.
+_MERGE_GROUPS = 512
 # With 13 bits per id and 5 of them set, about 0.8% of unknown ids pass the filter.
 _BITS_PER_ID = 13
 _PROBES = 5
@@ -55,7 +56,7 @@ def hot_ids(ids: DataFrame, share: float = 0.001) -> DataFrame:
     sketch of fixed size, and the sketches are merged in two levels.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
-    group = F.pmod(F.spark_partition_id(), F.lit(shuffle_partitions(ids.sparkSession)))
+    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
     partial = ids.withColumn("group", group).groupBy("group")
     partial = partial.agg(
         F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(biblionumber, {tracked})").alias("sketch")

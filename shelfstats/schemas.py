@@ -92,7 +92,7 @@ PUBLISHED_VALUES = ("items_total", *RECORD_LISTS)
 # Values of a ``change_type`` column.
 NEW, UPDATED, DELETED, UNCHANGED = "new", "updated", "deleted", "unchanged"
 # Values of a ``request_kind`` column, in the order in which a cycle sends them.
-NOTIFY, DELETE, CLEAR, LOAD = "notify", "delete", "clear", "load"
+REQUEST_KINDS = NOTIFY, DELETE, CLEAR, LOAD = "notify", "delete", "clear", "load"
 
 CIRCULATION_TABLES = {
     "biblioitems": BIBLIOITEMS,

@@ -19,6 +19,12 @@ class Mailing:
     requests: DataFrame
     log: VersionedTable
 
+    def unanswered(self) -> DataFrame:
+        """The requests that have no logged reply at this moment."""
+        identity = F.struct("request_kind", "first_id").alias("identity")
+        answered = self.log.read().select(identity)
+        return self.requests.select("*", identity).join(answered, "identity", "left_anti").drop("identity")
+
 
 class Outbox:
     """The numbered mailings at ``path``. Each has its own log, so sending never rereads older ones."""

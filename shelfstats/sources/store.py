@@ -68,12 +68,10 @@ class RecordStore:
 
     def change_counts(self, version: Version) -> DataFrame:
         """One row: how many records a commit added, updated, deleted and left, and how many there then are."""
-        before = self.records(self._table.version(version.number - 1)).select(F.lit("before"))
-        new, updated, deleted, stored = (
-            F.count_if(F.col("change_type") == kind) for kind in (NEW, UPDATED, DELETED, "before")
-        )
-        kinds = self.feed(version).select("change_type").union(before)
-        return kinds.agg(
+        before = self._table.version(version.number - 1)
+        stored = before.notes["n_total"] if before.notes else self.records(before).count()
+        new, updated, deleted = (F.count_if(F.col("change_type") == kind) for kind in (NEW, UPDATED, DELETED))
+        return self.feed(version).agg(
             new.alias("n_new"),
             updated.alias("n_updated"),
             deleted.alias("n_deleted"),

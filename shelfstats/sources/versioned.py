@@ -18,7 +18,8 @@ from shelfstats import files
 from shelfstats.frames import no_rows, stack, union_all
 from shelfstats.schemas import DELETED, STRING, UPDATED, columns
 
-MAX_FOLDERS = 16
+# So many folders of one generation are combined into one, before reading them all begins to hurt.
+MAX_FOLDERS = 12
 
 
 @dataclass(frozen=True)
@@ -77,12 +78,14 @@ class VersionedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         version = version or self.latest()
-        rows = self._scan(version.row_folders, self.schema)
-        if not version.change_folders:
-            return rows
-        changes = self._net_changes(version.change_folders)
-        upserts = changes.where(F.col("change_type") != DELETED).drop("change_type")
-        return rows.join(changes, list(self.key), "left_anti").unionByName(upserts).select(self.schema.names)
+        rows, pending = self._scan(version.row_folders, self.schema), list(version.change_folders)
+        if pending and not version.row_folders:
+            # The merge that first filled the table is as large as the table, so it is not aggregated again.
+            rows = _surviving(self._scan([pending.pop(0)], self._change_schema))
+        if pending:
+            changes = self._net_changes(pending)
+            rows = rows.join(changes, list(self.key), "left_anti").unionByName(_surviving(changes))
+        return rows.select(self.schema.names)
 
     def changes(self, version: Version) -> DataFrame:
         """The rows that the merge behind ``version`` wrote, with their ``change_type``."""
@@ -102,8 +105,7 @@ class VersionedTable:
         if state.change_folders:
             raise ValueError(f"{self.path} is merged into, and earlier changes would hide appended rows")
         if not state.covers(mark):
-            state = self._compacted(state)
-            folders = [*state.row_folders, self._write(rows, self.schema)]
+            folders = [*self._folded(state), self._write(rows, self.schema)]
             state = self.commit(state.successor(mark, row_folders=folders))
         return self._scan(state.row_folders[-1:], self.schema)
 
@@ -123,7 +125,8 @@ class VersionedTable:
 
     def stage_merge(self, onto: Version, changes: DataFrame, mark: int | None = None) -> Version:
         """Write the files of a merge. Readers see nothing of it until the result is committed."""
-        onto = self._compacted(onto)
+        if len(onto.change_folders) >= MAX_FOLDERS:
+            onto = replace(onto, row_folders=[self._rewrite(self.read(onto))], change_folders=[])
         folders = [*onto.change_folders, self._write(changes, self._change_schema)]
         return onto.successor(mark, change_folders=folders)
 
@@ -160,9 +163,18 @@ class VersionedTable:
         by_key = stack(dict(enumerate(scans)), "position").groupBy(*self.key)
         return by_key.agg(F.max_by(values, "position").alias("last")).select(*self.key, "last.*")
 
-    def _compacted(self, version: Version) -> Version:
-        """The same rows in one folder, once they are spread over so many that reading suffers."""
-        if len(version.row_folders) + len(version.change_folders) < MAX_FOLDERS:
-            return version
-        folder = self._write(self.read(version).repartitionByRange(*self.key or self.schema.names), self.schema)
-        return replace(version, row_folders=[folder], change_folders=[])
+    def _folded(self, version: Version) -> list[str]:
+        """The appended folders, combined like the digits of a counter so that a row is seldom rewritten."""
+        folders, count = list(version.row_folders), version.number
+        while count and count % MAX_FOLDERS == 0:
+            folders[-MAX_FOLDERS:] = [self._rewrite(self._scan(folders[-MAX_FOLDERS:], self.schema))]
+            count //= MAX_FOLDERS
+        return folders
+
+    def _rewrite(self, rows: DataFrame) -> str:
+        """Write rows into well-sized files, each with its own range of keys."""
+        return self._write(rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance"), self.schema)
+
+
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("change_type") != DELETED).drop("change_type")

@@ -4,6 +4,7 @@ import io
 import urllib.error
 import urllib.request
 from dataclasses import replace
+from datetime import timedelta
 from urllib.parse import parse_qs
 from urllib.response import addinfourl
 
@@ -16,7 +17,7 @@ from shelfstats.operators.requests import PublishOptions, batch_statements, rout
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.transport import http_transport
 from shelfstats.sources.versioned import VersionedTable
-from tests.small_library import LATER, NOW, circulation, filled_store
+from tests.small_library import LATER, NOW, ROWS, circulation, filled_store
 from tests.support import rows_of
 
 UPDATES = PublishOptions("http://services.test", "http://graph.test", send_updates=True)
@@ -95,14 +96,27 @@ def test_batches_are_full_and_in_id_order(large_scale, count, sizes):
 
 def test_the_import_happens_once_and_missed_cycles_are_queued_later(spark, outbox, tmp_path):
     store = filled_store(spark, tmp_path)
-    for as_of in (NOW, LATER):
-        run_cycle(store, circulation(spark), as_of)
+    run_cycle(store, circulation(spark), NOW)
+    queue_requests(store, outbox, IMPORT)
+    run_cycle(store, circulation(spark), LATER)
+    run_cycle(store, circulation(spark, issues=[]), LATER + timedelta(seconds=1))
     for _ in range(2):
         queue_requests(store, outbox, IMPORT)
-    first, second = outbox.open_mailings()
+    first, second, third = outbox.open_mailings()
     order = ["delete", "clear", "load", "load", "load"]
     assert rows_of(first.requests, "request_no", "request_kind") == list(enumerate(order, 1))
     assert rows_of(second.requests, "request_kind", "first_id") == [("notify", 1)]
+    assert rows_of(third.requests, "request_kind", "first_id") == [("notify", 2)]
+
+
+def test_an_import_from_a_store_with_a_past_loads_its_newest_records(spark, outbox, tmp_path):
+    store = filled_store(spark, tmp_path)
+    run_cycle(store, circulation(spark), NOW)
+    run_cycle(store, circulation(spark, copies=ROWS["copies"][:-1]), LATER)
+    queue_requests(store, outbox, IMPORT)
+    (mailing,) = outbox.open_mailings()
+    expected = [("clear", None, None), ("delete", 5, 5), ("load", 1, 2), ("load", 3, 4)]
+    assert rows_of(mailing.requests, "request_kind", "first_id", "last_id") == expected
 
 
 def test_failures_are_logged_and_hold_up_nothing_else(store, outbox, tmp_path):

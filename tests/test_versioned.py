@@ -35,15 +35,15 @@ def test_merges_act_like_updates_of_a_dictionary_across_compactions(spark, table
         states.append(sorted((key, value) for key, value in model.items() if value))
     versions = list(table.versions_after(None))
     assert [rows_of(table.read(version)) for version in versions] == states
-    assert all(len(version.row_folders) + len(version.change_folders) <= 3 for version in versions)
+    assert [len(version.change_folders) for version in versions] == [1, 2, 3, 1, 2, 3, 1, 2]
 
 
 def test_appends_keep_every_row_across_compactions(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
-    for step in range(6):
+    for step in range(10):
         assert rows_of(table.append(frame(spark, SCHEMA, [(step // 2, "a")]))) == [(step // 2, "a")]
-    assert rows_of(table.read()) == [(step // 2, "a") for step in range(6)]
-    assert len(table.latest().row_folders) <= 3
+    assert rows_of(table.read()) == [(step // 2, "a") for step in range(10)]
+    assert [len(version.row_folders) for version in table.versions_after(None)] == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2]
 
 
 @pytest.mark.parametrize("write", [VersionedTable.replace, VersionedTable.append, VersionedTable.upsert])
