@@ -18,7 +18,7 @@ from shelfstats.jobs.publishing import deliver, requeue_failures
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, report_store
 from shelfstats.jobs.service import Service, Subscribers, database_source, folder_source
 from shelfstats.operators.documents import record_document
-from shelfstats.operators.requests import PublishOptions
+from shelfstats.operators.outbound import PublishOptions
 from shelfstats.plans.registry import QUERIES
 from shelfstats.session import build_session
 from shelfstats.sources.database import Database

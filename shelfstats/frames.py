@@ -18,6 +18,6 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def stack(tables: Mapping[str, DataFrame] | Mapping[int, DataFrame], label: str) -> DataFrame:
+def labelled_union(tables: Mapping[str, DataFrame] | Mapping[int, DataFrame], label: str) -> DataFrame:
     """``union_all``, with each table's key in the column ``label``."""
     return union_all(table.withColumn(label, F.lit(key)) for key, table in tables.items())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.operators.documents import newer_than_stored, newest_documents, parse_documents, record_document
+from shelfstats.operators.skew import spread_out
 from shelfstats.schemas import BOOLEAN, NEW, RECORD_LINES, RECORDS, UPDATED, columns
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError
@@ -28,7 +29,8 @@ def import_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def sort_out(lines: DataFrame) -> DataFrame:
     """Parse lines into rows of an ``import_table``. Only a bad line keeps its text."""
-    return parse_documents(lines).withColumn("json_text", F.when(~F.col("valid"), F.col("json_text")))
+    parsed = parse_documents(spread_out(lines, "line_id"))
+    return parsed.withColumn("json_text", F.when(~F.col("valid"), F.col("json_text")))
 
 
 def import_records(lines: DataFrame, path: str, *, strict: bool = False) -> DataFrame:
@@ -48,7 +50,7 @@ def restore_records(store: RecordStore, lines: DataFrame) -> DataFrame:
     No record is removed, and the cycle time stays as it is.
     """
     before = store.latest()
-    winners = materialize(newer_than_stored(newest_documents(parse_documents(lines)), store.records(before)))
+    winners = materialize(newer_than_stored(newest_documents(sort_out(lines)), store.records(before)))
     change_type = F.when(F.col("is_stored"), UPDATED).otherwise(NEW)
     store.commit(store.stage(before, winners.withColumn("change_type", change_type)))
     return winners

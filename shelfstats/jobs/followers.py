@@ -8,7 +8,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from shelfstats.frames import stack
+from shelfstats.frames import labelled_union
 from shelfstats.operators.changes import extend_history
 from shelfstats.operators.graph import publications_in_feed
 from shelfstats.operators.ordering import newest
@@ -32,7 +32,7 @@ def update_history(store: RecordStore, path: str) -> DataFrame:
     """Bring the table of all record versions at ``path`` up to date, and return it."""
     history = VersionedTable(store.spark, path, RECORD_HISTORY, key=["biblionumber", "version_no"])
     for commits in batched(store.commits_after(history.latest().mark, with_snapshot=True), _COMMITS_PER_STEP):
-        feeds = stack({commit.number: store.feed(commit) for commit in commits}, "commit_no")
+        feeds = labelled_union({commit.number: store.feed(commit) for commit in commits}, "commit_no")
         known = history.read().join(feeds, "biblionumber", "left_semi")
         history.upsert(extend_history(newest(known, ["biblionumber"], ["version_no"]), feeds), commits[-1].number)
     return history.read()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.operators.deliveries import undelivered
-from shelfstats.operators.requests import PublishOptions, delete_requests, notify_requests, route_changes
+from shelfstats.operators.outbound import PublishOptions, delete_requests, notify_requests, route_changes
 from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUEST_KINDS
 from shelfstats.sources.outbox import Mailing, Outbox
 from shelfstats.sources.store import RecordStore
@@ -80,7 +80,9 @@ def _send_in_parallel(mailing: Mailing, requests: DataFrame, count: int, transpo
     waves = math.ceil(count / pace.requests_per_wave)
     for number in range(waves):
         wave = requests.where(F.pmod(F.xxhash64("first_id"), F.lit(waves)) == number)
-        mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
+        replies = mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
+        if failures := replies.where(~F.col("delivered")).count():
+            log.warning("%d requests of mailing %d have failed; see %s", failures, mailing.number, mailing.log.path)
 
 
 def _send_in_order(mailing: Mailing, requests: DataFrame, numbers: range, transport: Transport, pace: Pace) -> bool:

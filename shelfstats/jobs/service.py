@@ -10,7 +10,7 @@ from datetime import UTC, datetime, timedelta
 from shelfstats.jobs.followers import sync_graph, update_history
 from shelfstats.jobs.publishing import DEFAULT_PACE, Pace, deliver, queue_requests
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, run_cycle
-from shelfstats.operators.requests import PublishOptions
+from shelfstats.operators.outbound import PublishOptions
 from shelfstats.schemas import CIRCULATION_TABLES, Circulation
 from shelfstats.sources.database import Database
 from shelfstats.sources.extracts import land_extract

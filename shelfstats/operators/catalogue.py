@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstats.frames import union_all
 from shelfstats.functions.lists import or_empty, sorted_codes
 from shelfstats.functions.rdf import BELONGS_TO, is_link
 from shelfstats.operators.connectivity import component_roots, transitive_closure
 from shelfstats.operators.graph import matched_records
+from shelfstats.operators.ordering import newest
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
 
+HUB_TITLES = 100
+
 
 def publication_groups(triples: DataFrame) -> DataFrame:
     """Each linked subject with its group: all subjects that share a record id with it, directly or not.
@@ -47,21 +51,44 @@ def _memberships(triples: DataFrame) -> DataFrame:
     return under.union(nodes).distinct().withColumnRenamed("upper", "node")
 
 
+def _added_up(parts: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the sums of the counts and the union of the ``availability`` lists."""
+    # A part's counts are taken from the row of its first branch only, so one aggregation serves all columns.
+    is_first = F.zeroifnull("position") == 0
+    sums = (F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("n_titles", "items_total", "checkouts_6m"))
+    return (
+        parts.select("*", F.posexplode_outer("availability").alias("position", "branch"))
+        .groupBy(key)
+        .agg(*sums, sorted_codes("branch").alias("availability"))
+    )
+
+
+def _node_parts(members: DataFrame, titles: DataFrame) -> DataFrame:
+    """Rows per ``node`` that add up to its distinct titles; as a rule, one row for each of those.
+
+    A *hub* is a subject with very many titles, which must not be repeated for each node above it. A node takes
+    the totals of its largest hub as one row, and lists only the titles which that hub lacks.
+    """
+    hubs = materialize(titles.groupBy("subject").count().where(F.col("count") > HUB_TITLES))
+    if hubs.isEmpty():
+        return lookup_join(members, titles, "subject").drop("subject").distinct()
+
+    hub_titles = materialize(lookup_join(titles, hubs, "subject", "left_semi").distinct())
+    hub_members = lookup_join(members, hubs, "subject")
+    largest = materialize(newest(hub_members, ["node"], ["count", "subject"]).drop("count"))
+    lesser = hub_members.drop("count").join(largest, ["subject", "node"], "left_anti")
+
+    of_others = lookup_join(members, lookup_join(titles, hubs, "subject", "left_anti"), "subject")
+    listed = of_others.unionByName(lookup_join(hub_titles, lesser, "subject")).drop("subject").distinct()
+    beside_hub = lookup_join(materialize(listed), largest, "node", "left")
+    lacking = lookup_join(beside_hub, hub_titles, ["subject", "biblionumber"], "left_anti")
+    return union_all([lacking, lookup_join(largest, _added_up(hub_titles, "subject"), "subject")])
+
+
 def series_rollup(triples: DataFrame, records: DataFrame) -> DataFrame:
     """For each work and series, the totals over all titles under it. A title counts once, by whatever paths."""
     members = materialize(_memberships(triples))
-    values = matched_records(triples, records.select("biblionumber", "items_total", "checkouts_6m", "availability"))
-    titles = lookup_join(values, members, "subject").drop("subject").distinct()
-    # A title's counts are taken from the row of its first branch only, so one aggregation serves all columns.
-    first = F.zeroifnull("position") == 0
-    totals = (
-        titles.select("*", F.posexplode_outer("availability").alias("position", "branch"))
-        .groupBy("node")
-        .agg(
-            F.count_if(first).alias("n_titles"),
-            *(F.sum(F.when(first, F.col(name))).alias(name) for name in ("items_total", "checkouts_6m")),
-            sorted_codes("branch").alias("availability"),
-        )
-    )
+    values = records.select("biblionumber", F.lit(1).alias("n_titles"), "items_total", "checkouts_6m", "availability")
+    totals = _added_up(_node_parts(members, matched_records(triples, values)), "node")
     sizes = members.groupBy("node").agg(F.count("*").alias("n_members"))
     return sizes.join(totals, "node", "left").fillna(0).withColumn("availability", or_empty("availability"))

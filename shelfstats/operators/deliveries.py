@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.lists import split_codes
 from shelfstats.operators.ordering import running_totals
-from shelfstats.operators.requests import OK_STATUS
+from shelfstats.operators.outbound import OK_STATUS
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import DELETE, NOTIFY
 

@@ -7,7 +7,7 @@ string that is exactly the title's id. Updates run in id order, so of several ti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.frames import stack
+from shelfstats.frames import labelled_union
 from shelfstats.functions.lists import filled_record_lists, or_empty
 from shelfstats.functions.rdf import LIST_PREDICATES, NUM_ITEMS, RECORD_ID, is_link, is_managed, named_title
 from shelfstats.operators.changes import is_change
@@ -91,8 +91,8 @@ def graph_rebuild(triples: DataFrame, records: DataFrame) -> DataFrame:
 
 def graph_drift(triples: DataFrame, records: DataFrame) -> DataFrame:
     """The smallest patch that turns the graph into ``graph_rebuild``: triples to ``add`` and to ``remove``."""
-    sides = stack({"remove": triples.where(is_managed()), "add": record_triples(triples, records)}, "patch_action")
-    wanted = F.col("patch_action") == "add"
+    sides = labelled_union({"present": triples.where(is_managed()), "wanted": record_triples(triples, records)}, "side")
+    wanted = F.col("side") == "wanted"
     return (
         sides.groupBy(*TRIPLES.names)
         .agg(F.bool_and(wanted).alias("missing"), F.bool_and(~wanted).alias("stale"))
@@ -167,4 +167,4 @@ def graph_link_audit(triples: DataFrame, records: DataFrame) -> DataFrame:
         "no_publication": unmatched(titles, "record_id"),
         "orphan_values": unmatched(triples.where(is_managed()).select("subject").distinct(), "subject"),
     }
-    return stack(findings, "finding").select("finding", "subject", "record_id")
+    return labelled_union(findings, "finding").select("finding", "subject", "record_id")

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.frames import no_rows, stack, union_all
+from shelfstats.frames import labelled_union, no_rows, union_all
 from shelfstats.functions.lists import join_codes
 from shelfstats.functions.rdf import DEFAULT_NAMESPACE, clear_statement, delete_statement, upsert_statement
 from shelfstats.operators.changes import changed_records, deleted_keys
@@ -118,7 +118,7 @@ def delete_requests(titles: DataFrame, options: PublishOptions) -> DataFrame:
 
 def import_requests(deleted: DataFrame, records: DataFrame, options: PublishOptions) -> DataFrame:
     """The full graph load, numbered in sending order: the deletes, one clear, then batches of all records."""
-    titles = stack({DELETE: deleted, LOAD: records}, "request_kind")
+    titles = labelled_union({DELETE: deleted, LOAD: records}, "request_kind")
     titles = titles.select("request_kind", "biblionumber", *PUBLISHED_VALUES)
     titles = numbered(titles, ["request_kind"], ["biblionumber"], "position")
     deletes = titles.where(F.col("request_kind") == DELETE).withColumnRenamed("position", "request_no")
@@ -157,16 +157,22 @@ def routing_table(stats: DataFrame, batch_size: int = LOAD_BATCH_SIZE) -> DataFr
         LOAD: F.ceil(F.col("n_total") / batch_size),
     }
 
-    def setting(send_updates: bool, initial_import: bool, has_services: bool, has_graph: bool) -> list[bool]:
-        services, graph = "services" if has_services else None, "graph" if has_graph else None
+    def setting(switches: dict[str, bool]) -> Column:
         try:
-            accepted, kinds = True, PublishOptions(services, graph, send_updates, initial_import).kinds
+            kinds = PublishOptions(
+                services_url="services" if switches["has_services"] else None,
+                graph_url="graph" if switches["has_graph"] else None,
+                send_updates=switches["send_updates"],
+                initial_import=switches["initial_import"],
+            ).kinds
         except ValueError:
-            accepted, kinds = False, ()
-        return [send_updates, initial_import, has_services, has_graph, accepted, *(k in kinds for k in sizes)]
-
-    switches = ["send_updates", "initial_import", "has_services", "has_graph", "accepted"]
-    rows = [setting(*choice) for choice in product((False, True), repeat=4)]
-    settings = F.stack(F.lit(len(rows)), *(F.lit(flag) for row in rows for flag in row))
-    counts = (F.when(F.col(kind), size).otherwise(0).alias(f"n_{kind}") for kind, size in sizes.items())
-    return stats.select("*", settings.alias(*switches, *sizes)).select(*switches, *counts)
+            kinds = None
+        return F.struct(
+            *(F.lit(is_on).alias(name) for name, is_on in switches.items()),
+            F.lit(kinds is not None).alias("accepted"),
+            *((size if kind in (kinds or ()) else F.lit(0)).alias(f"n_{kind}") for kind, size in sizes.items()),
+        )
+
+    names = ("send_updates", "initial_import", "has_services", "has_graph")
+    settings = (setting(dict(zip(names, choice, strict=True))) for choice in product((False, True), repeat=len(names)))
+    return stats.select(F.inline(F.array(*settings)))

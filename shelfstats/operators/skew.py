@@ -1,8 +1,8 @@
-"""A join that stays balanced when a few keys hold much of the data.
+"""Keeping tasks balanced, above all in joins where a few keys hold much of the data.
 
 One copy stands in for all uncatalogued material and one periodical has a copy per issue, so any key may be
 hot. Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which is not the
-case when one side has just been aggregated by the key. This join does not depend on it.
+case when one side has just been aggregated by the key. ``lookup_join`` does not depend on it.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,13 @@ _PROBE_BYTES = 16 << 20
 _UNKNOWN_BYTES = 1 << 62
 # The most stored input per partition for which a lookup side is hashed, which cannot spill, and not sorted.
 _HASHABLE_BYTES = 8 << 20
+_SPLITTABLE_BYTES = 256 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -34,6 +36,15 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def spread_out(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, dealt over all partitions if their input is too small for Spark to split it that far.
+
+    This is for work that costs far more per row than a shuffle does. Large inputs are left as they are.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(partitions, key) if input_bytes(rows) < _SPLITTABLE_BYTES else rows
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

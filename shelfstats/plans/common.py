@@ -8,7 +8,7 @@ from shelfstats.jobs.publishing import queue_requests
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.operators.changes import diff_snapshots
 from shelfstats.operators.loans import loan_rows
-from shelfstats.operators.requests import PublishOptions
+from shelfstats.operators.outbound import PublishOptions
 from shelfstats.operators.summary import title_summary
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
@@ -47,9 +47,15 @@ def opened_store(tables: TableFolder, output: str) -> RecordStore:
     return store
 
 
+def refreshed_store(tables: TableFolder, as_of: datetime, output: str) -> RecordStore:
+    """The ``opened_store`` after a cycle on the folder's circulation tables."""
+    store = opened_store(tables, output)
+    run_cycle(store, tables.circulation(), as_of)
+    return store
+
+
 def queued_cycle(tables: TableFolder, as_of: datetime, options: PublishOptions, output: str) -> DataFrame:
     """Run a cycle on the store under ``output``, and return the requests that it puts into the outbox there."""
-    store, outbox = opened_store(tables, output), Outbox(tables.spark, f"{output}/outbox")
-    run_cycle(store, tables.circulation(), as_of)
-    queue_requests(store, outbox, options)
+    outbox = Outbox(tables.spark, f"{output}/outbox")
+    queue_requests(refreshed_store(tables, as_of, output), outbox, options)
     return outbox.mailing().requests

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from shelfstats.functions.rdf import DEFAULT_BASE, DEFAULT_NAMESPACE
 from shelfstats.jobs.exports import write_turtle
 from shelfstats.jobs.followers import sync_graph
-from shelfstats.jobs.refresh import run_cycle
 from shelfstats.operators import catalogue, graph
 from shelfstats.operators.changes import departed_titles
-from shelfstats.plans.common import CYCLE_TIME, opened_store, output_folder
+from shelfstats.plans.common import CYCLE_TIME, output_folder, refreshed_store
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.tables import TableFolder
 
@@ -63,11 +62,10 @@ def graph_sync_cycle(
 ) -> DataFrame:
     """The graph after running a cycle and applying only that cycle's changes to the publications."""
     tables, path = TableFolder(spark, folder), output_folder(spark, output, "graph")
-    store, target = opened_store(tables, path), GraphStore(spark, f"{path}/graph")
-    run_cycle(store, tables.circulation(), as_of)
+    target = GraphStore(spark, f"{path}/graph")
     if not target.is_loaded():
         target.replace(tables["triples"].distinct())
-    sync_graph(store, target)
+    sync_graph(refreshed_store(tables, as_of, path), target)
     return target.triples()
 
 

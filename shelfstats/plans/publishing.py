@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.rdf import DEFAULT_NAMESPACE, upsert_statement
 from shelfstats.jobs.publishing import requeue_failures
-from shelfstats.operators import deliveries, requests
+from shelfstats.operators import deliveries, outbound
 from shelfstats.plans import changes
 from shelfstats.plans.common import BOTH_TARGETS, CYCLE_TIME, output_folder, queued_cycle
 from shelfstats.sources.outbox import Outbox
@@ -41,27 +41,27 @@ def initial_import(
 
 def route_changes(spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME) -> DataFrame:
     """How many requests of each kind a cycle sends, under every setting of the publishing options."""
-    return requests.routing_table(changes.change_stats(spark, folder, as_of=as_of))
+    return outbound.routing_table(changes.change_stats(spark, folder, as_of=as_of))
 
 
 def change_notifications(spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME) -> DataFrame:
     """The form fields of the notifications that a cycle would send."""
-    return requests.change_notifications(changes.changed_records(spark, folder, as_of=as_of))
+    return outbound.change_notifications(changes.changed_records(spark, folder, as_of=as_of))
 
 
 def render_graph_upserts(spark: SparkSession, folder: str, *, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """A SPARQL update for each stored record."""
-    return requests.render_graph_upserts(TableFolder(spark, folder)["stored_records"], namespace)
+    return outbound.render_graph_upserts(TableFolder(spark, folder)["stored_records"], namespace)
 
 
 def render_graph_deletes(spark: SparkSession, folder: str, *, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """A SPARQL delete for each stored title that has no copy left."""
-    return requests.render_graph_deletes(changes.deleted_keys(spark, folder), namespace)
+    return outbound.render_graph_deletes(changes.deleted_keys(spark, folder), namespace)
 
 
 def batch_statements(spark: SparkSession, folder: str, *, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """The SPARQL updates of all stored records, in id order and in batches of a thousand."""
-    return requests.batch_statements(TableFolder(spark, folder)["stored_records"], upsert_statement(namespace))
+    return outbound.batch_statements(TableFolder(spark, folder)["stored_records"], upsert_statement(namespace))
 
 
 def redeliver_failed(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.frames import stack, union_all
+from shelfstats.frames import labelled_union, union_all
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, refresh_touched, report_store, run_cycle, stage_cycle
 from shelfstats.operators.audits import column_profile
 from shelfstats.operators.copy_log import net_changes
-from shelfstats.plans.common import CYCLE_TIME, opened_store, output_folder
+from shelfstats.plans.common import CYCLE_TIME, opened_store, output_folder, refreshed_store
 from shelfstats.schemas import CIRCULATION_TABLES, COPIES, RECORD_VALUES, UNCHANGED
 from shelfstats.sources.extracts import land_extract, open_extract
 from shelfstats.sources.store import RecordStore
@@ -23,7 +23,7 @@ def scan_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Check the schemas of the six circulation tables, and count their rows."""
     tables = TableFolder(spark, folder)
     counts = {name: tables.checked(name).agg(F.count("*").alias("n_rows")) for name in CIRCULATION_TABLES}
-    return stack(counts, "table_name").select("table_name", "n_rows")
+    return labelled_union(counts, "table_name").select("table_name", "n_rows")
 
 
 def land_sources(
@@ -54,7 +54,7 @@ def snapshot_stats(
     store = RecordStore(spark, path)
     created = store.stats()
     store.write_snapshot(TableFolder(spark, folder)["stored_records"], as_of)
-    stages = stack({"created": created, "written": RecordStore(spark, path).stats()}, "stage")
+    stages = labelled_union({"created": created, "written": RecordStore(spark, path).stats()}, "stage")
     return stages.select("stage", "last_updated", "num_records")
 
 
@@ -77,10 +77,12 @@ def refresh_cycle(
     spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None
 ) -> DataFrame:
     """The store after one whole cycle: summarise, compare, and commit what changed."""
-    tables = TableFolder(spark, folder)
-    store = opened_store(tables, output_folder(spark, output, "refresh"))
-    run_cycle(store, tables.circulation(), as_of)
-    return store.records()
+    return refreshed_store(TableFolder(spark, folder), as_of, output_folder(spark, output, "refresh")).records()
+
+
+def refresh(spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None) -> DataFrame:
+    """The change feed that one whole cycle commits: its new and updated records, and its deleted ids."""
+    return refreshed_store(TableFolder(spark, folder), as_of, output_folder(spark, output, "refresh")).feed()
 
 
 def resume_after_stop(

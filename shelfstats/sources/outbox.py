@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats import files
-from shelfstats.frames import stack
+from shelfstats.frames import labelled_union
 from shelfstats.schemas import REPLIES, REQUESTS
 from shelfstats.sources.versioned import VersionedTable
 
@@ -55,7 +55,7 @@ class Outbox:
         """The replies to the last so many mailings as a delivery log, for finding failures and outages."""
         newest = self._table.latest().number
         logs = {number: self._log(number).read() for number in range(max(newest - mailings + 1, 0), newest + 1)}
-        return stack(logs, "mailing").select(
+        return labelled_union(logs, "mailing").select(
             F.xxhash64("mailing", "request_kind", "first_id").alias("attempt_id"),
             "sent_at",
             "request_kind",

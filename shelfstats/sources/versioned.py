@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstats import files
-from shelfstats.frames import no_rows, stack, union_all
+from shelfstats.frames import labelled_union, no_rows, union_all
 from shelfstats.schemas import DELETED, STRING, UPDATED, columns
 
 # So many folders of one generation are combined into one, before reading them all begins to hurt.
@@ -160,7 +160,7 @@ class VersionedTable:
         if len(scans) == 1:
             return scans[0]
         values = F.struct(*(name for name in self._change_schema.names if name not in self.key))
-        by_key = stack(dict(enumerate(scans)), "position").groupBy(*self.key)
+        by_key = labelled_union(dict(enumerate(scans)), "position").groupBy(*self.key)
         return by_key.agg(F.max_by(values, "position").alias("last")).select(*self.key, "last.*")
 
     def _folded(self, version: Version) -> list[str]:

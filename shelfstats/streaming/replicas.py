@@ -23,13 +23,9 @@ class RecordReplica(StreamJob):
         self._records = self.table("records", columns(RECORDS, line_id=BIGINT), ["biblionumber"])
         self._bad_lines = self.table("quarantine", RECORD_LINES, ["line_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Parse and validate each line."""
-        return sort_out(stream)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Set the bad lines aside, and store the documents that are newer than the replica's."""
-        with temporary_table(batch) as parsed:
+        with temporary_table(sort_out(batch)) as parsed:
             self._bad_lines.append(parsed.where(~F.col("valid")), batch_id)
             keep_newer(self._records, newest_documents(parsed), batch_id, VERSION_ORDER)
 

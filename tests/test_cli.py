@@ -9,7 +9,7 @@ import pytest
 
 from shelfstats.cli import build_parser, main
 from shelfstats.jobs.service import Service, Subscribers
-from shelfstats.operators.requests import PublishOptions
+from shelfstats.operators.outbound import PublishOptions
 from shelfstats.schemas import RECORD_HISTORY, TRIPLES
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.outbox import Outbox

@@ -1,5 +1,6 @@
 """Landing extracts from Parquet folders and from a database."""
 
+import os
 import uuid
 
 import pyarrow as pa
@@ -36,6 +37,11 @@ def test_a_landed_extract_can_be_reopened_but_not_landed_over(spark, source, tmp
     assert rows_of(title_summary(landed.circulation(spark), landed.cycle_time)) == SUMMARY
 
 
+def test_a_manifest_names_absolute_locations(spark, source, tmp_path):
+    extract = land_extract(spark, source.checked, os.path.relpath(tmp_path / "extract"), NOW)
+    assert extract.locations["copies"] == f"file:{tmp_path}/extract/copies.parquet"
+
+
 def test_a_missing_table_is_refused(spark, tmp_path):
     assert_refused(spark, TableFolder(spark, str(tmp_path)).checked, tmp_path, "is missing")
 

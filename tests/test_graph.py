@@ -2,13 +2,14 @@
 
 import pytest
 
-from shelfstats.operators import graph
+from shelfstats.operators import catalogue, graph
+from shelfstats.plans.sql import load_sql
 from shelfstats.schemas import RECORDS, TRIPLES
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.tables import TableFolder
 from shelfstats.workspace import materialize
 from tests.small_library import GRAPH, NOW, SUMMARY
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, oracle, rows_of
 
 STALE = {("p9", "hasNumItems", "2", "integer"), ("px", "hasHomeBranch", "stale", "string")}
 UNMANAGED = {triple for triple in GRAPH if triple[1] in ("recordId", "title")}
@@ -64,3 +65,20 @@ def test_a_stored_graph_shows_its_updates_until_it_is_replaced(spark, triples, r
     assert rows_of(store.triples()) == rows_of(graph.graph_upsert(triples, records))
     store.replace(graph.graph_clear(store.triples()))
     assert (rows_of(store.triples()), store.applied()) == (sorted(UNMANAGED), 7)
+
+
+def test_a_rollup_is_the_same_when_subjects_are_treated_as_hubs(large_scale, odd_folder, monkeypatch):
+    monkeypatch.setattr(catalogue, "HUB_TITLES", 2)
+    tables = TableFolder(large_scale, odd_folder)
+    rollup = catalogue.series_rollup(tables["triples"], tables["stored_records"])
+    assert_same_rows(rollup.toArrow(), oracle(odd_folder, load_sql("series_rollup")))
+
+
+def test_a_subject_with_many_titles_and_many_parents_is_not_multiplied_out(spark):
+    size = 50_000
+    numbers = spark.range(size)
+    links = numbers.selectExpr("'hub'", "'recordId'", "string(id)", "'string'")
+    parents = numbers.selectExpr("'hub'", "'belongsTo'", "concat('series/', id)", "'iri'")
+    records = numbers.selectExpr("id biblionumber", "2L items_total", "1L checkouts_6m", "array('east') availability")
+    rollup = catalogue.series_rollup(links.union(parents).toDF(*TRIPLES.names), records).drop("node")
+    assert rows_of(rollup.groupBy(*rollup.columns).count()) == [(2, size, 2 * size, size, ["east"], size)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.jobs.publishing import Pace, deliver, queue_requests, requeue_failures
 from shelfstats.jobs.refresh import run_cycle
-from shelfstats.operators.requests import PublishOptions, batch_statements, route_changes
+from shelfstats.operators.outbound import PublishOptions, batch_statements, route_changes
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.transport import http_transport
 from shelfstats.sources.versioned import VersionedTable
