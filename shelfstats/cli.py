@@ -108,6 +108,12 @@ def _stats(args: Namespace) -> None:
     _store(args).stats().show()
 
 
+def _expired(args: Namespace) -> None:
+    """List the store's folders that its latest commits no longer need. Nothing is removed."""
+    for folder in _store(args, must_exist=True).expired_folders(max(args.keep, 1)):
+        print(folder)
+
+
 def _lookup(args: Namespace) -> int:
     """Print the records of some titles as JSON."""
     records = _store(args, must_exist=True).records().where(F.col("biblionumber").isin(args.ids))
@@ -225,6 +231,8 @@ def build_parser() -> ArgumentParser:
     retry.add_argument("--mailings", type=int, default=100, help="how many to look back (default: 100)")
 
     command("stats", _stats, _store_options)
+    expired = command("expired", _expired, _store_options)
+    expired.add_argument("--keep", type=int, default=1_000, help="commits to keep readable (default: 1000)")
     command("lookup", _lookup, _store_options).add_argument("ids", nargs="+", type=title_id, metavar="ID")
     command("export", _export, _store_options).add_argument("folder")
     command("restore", _restore, _store_options).add_argument("folder")

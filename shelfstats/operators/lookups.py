@@ -66,12 +66,10 @@ def lookup_traffic(routed: DataFrame, records: DataFrame) -> DataFrame:
     Requests are counted per quarter first, so that only those counts are repeated for the four periods.
     """
     quarter = F.window("requested_at", "15 minutes")["start"].alias("quarter")
-    per_id = routed.groupBy(quarter, "routed", "biblionumber").agg(F.count("*").alias("n_requests"))
-    total = F.sum("n_requests").alias("n_requests")
-    per_quarter = with_status(per_id, records.select("biblionumber")).groupBy("quarter", "status").agg(total)
+    per_quarter = with_status(routed, records.select("biblionumber")).groupBy(quarter, "status").count()
     return (
         per_quarter.groupBy(F.window("quarter", "1 hour", "15 minutes"), "status")
-        .agg(total)
+        .agg(F.sum("count").alias("n_requests"))
         .select(
             F.col("window.start").alias("period_start"),
             F.col("window.end").alias("period_end"),

@@ -5,14 +5,16 @@ hot. Adaptive execution splits a skewed join only if both sides come straight fr
 case when one side has just been aggregated by the key. ``lookup_join`` does not depend on it.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
-# Hot keys are cut into this many parts per partition, so that hashing spreads the parts evenly.
-_SALTS_PER_PARTITION = 4
+# A key is hot if it fills a quarter of an even partition. It is cut into parts of which 16 would fill one, small
+# enough for hashing to spread them evenly. That also bounds the lookup rows that are repeated.
+_PARTS_PER_PARTITION = 16
 _MAX_HOT_KEYS = 1_000
 _PROBE_BYTES = 16 << 20
 _UNKNOWN_BYTES = 1 << 62
@@ -71,9 +73,8 @@ def lookup_join(
         return facts.join(lookup, keys, how)
 
     partitions = shuffle_partitions(spark)
-    key_hash, parts = f"xxhash64({', '.join(f'`{key}`' for key in keys)})", _SALTS_PER_PARTITION * partitions
-    if hot := _hot_values(facts if keys_like is None else keys_like, key_hash, share=1 / parts):
-        salts = F.when(F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"), parts).otherwise(1)
+    salts = _salts_per_key(facts if keys_like is None else keys_like, keys, partitions)
+    if salts is not None:
         # A retried task must give each row the same salt again. The partition id parts rows that are equal.
         facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -83,13 +84,20 @@ def lookup_join(
     return facts.join(lookup, keys, how).drop(_SALT)
 
 
-def _hot_values(rows: DataFrame, expression: str, share: float) -> list[int]:
-    """The values that seem to have more than ``share`` of the rows, judged from a sketch of bounded size.
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
+    """Into how many parts to cut a row's key, in proportion to its share of ``rows``; None if no key is hot.
 
-    The answer affects only the balance of a join, never its rows.
+    The shares come from a sketch of a sample. They affect only the balance of a join, never its rows.
     """
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     size = input_bytes(rows)
     fraction = 0.01 if size >= _UNKNOWN_BYTES else _PROBE_BYTES / max(size, _PROBE_BYTES)
-    probe = rows.selectExpr(f"{expression} AS value").sample(fraction, seed=0)
+    probe = rows.selectExpr(f"{key_hash} AS value").sample(fraction, seed=0)
     total, leaders = probe.selectExpr("count(*)", f"approx_top_k(value, {_MAX_HOT_KEYS}, 100000)").first()
-    return [value for value, count in leaders if count > max(share * total, 1)]
+
+    even = total / partitions
+    hot = {f"{value}L": math.ceil(n / even * _PARTS_PER_PARTITION) for value, n in leaders if n > max(even / 4, 1)}
+    if not hot:
+        return None
+    entries = ", ".join(f"{value}, {parts}" for value, parts in hot.items())
+    return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), map({entries})[{key_hash}], 1)")

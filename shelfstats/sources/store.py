@@ -92,3 +92,7 @@ class RecordStore:
         The opening snapshot is left out unless asked for: its records are no news to anyone downstream.
         """
         return (v for v in self._table.versions_after(number) if with_snapshot or v.change_folders)
+
+    def expired_folders(self, keep: int) -> list[str]:
+        """The folders that are no longer needed once every follower is within ``keep`` commits of the newest."""
+        return self._table.expired_folders(keep)

@@ -75,6 +75,14 @@ class VersionedTable:
         """The commits that follow ``number``, oldest first."""
         return map(self.version, range((number or 0) + 1, self.latest().number + 1))
 
+    def expired_folders(self, keep: int) -> list[str]:
+        """The data folders that only commits before the last ``keep`` need, for a retention job to remove."""
+        if keep < 1:
+            raise ValueError("The newest commit must be kept")
+        needs = [{*version.row_folders, *version.change_folders} for version in self.versions_after(None)]
+        expired = set().union(*needs[:-keep]).difference(*needs[-keep:])
+        return [path for folder in sorted(expired) if files.exists(self.spark, path := f"{self.path}/{folder}")]
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         version = version or self.latest()

@@ -1,11 +1,14 @@
 """Records as JSON documents. The corrupted lines are made up for these tests."""
 
 import gzip
+import json
+import random
 
 import pytest
 
 from shelfstats.functions.lists import filled_record_lists
 from shelfstats.jobs.backups import export_records, import_records, read_lines, restore_records
+from shelfstats.operators.documents import parse_documents
 from shelfstats.schemas import RECORD_LINES, RECORDS
 from shelfstats.sources.tables import SourceError
 from tests.odd_tables import BAD_LINES
@@ -41,6 +44,47 @@ def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     assert rows_of(imported.where("valid"), *RECORDS.names) == [(0, None, 0, 0, 0, [], [])]
 
 
+def parsed_by_python(text):
+    """The id, copy count and branches of a valid document, else None."""
+
+    def is_integer(value, low=-(2**63), high=2**63):
+        return type(value) is int and low <= value < high
+
+    def is_code_list(value):
+        return isinstance(value, list) and all(isinstance(code, str) for code in value)
+
+    try:
+        fields = json.loads(text, parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(fields, dict) or not is_integer(fields.get("Biblionumber"), 0, 2**32):
+        return None
+    count, codes = fields.get("ItemsTotal"), fields.get("Branches")
+    if (count is None or is_integer(count)) and (codes is None or is_code_list(codes)):
+        return fields["Biblionumber"], count or 0, codes or []
+    return None
+
+
+def test_mangled_documents_are_judged_as_a_strict_parser_judges_them(spark):
+    chance = random.Random(0)
+    scraps = ["0", "-0", "7", "100.0", "0.001", "1e400", "9" * 39, "true", "null", '"a"', '"\\u00e5"', "{}", "[]"]
+
+    def value():
+        pair = f"[{chance.choice(scraps)},{chance.choice(scraps)}]"
+        return chance.choice([chance.choice(scraps), pair, f'{{"x":{pair}}}'])
+
+    def mangled():
+        title, count, codes = (usual if chance.random() < 0.7 else value() for usual in ("12", "3", '["a","b"]'))
+        text = f'{{"Biblionumber":{title},"Note":{value()},"ItemsTotal":{count},"Branches":{codes}}}'
+        at = chance.randrange(len(text) + 3)
+        return text[:at] + chance.choice(["", "", *' \t\x0c,:"\\[]{}-+.e0/']) + text[at + chance.randrange(2) :]
+
+    texts = [mangled() for _ in range(5_000)]
+    parsed = parse_documents(lines(spark, texts)).where("valid")
+    expected = [(number, *record) for number, record in enumerate(map(parsed_by_python, texts)) if record]
+    assert rows_of(parsed, "line_id", "biblionumber", "items_total", "branches") == expected
+
+
 def test_a_strict_import_writes_nothing_if_a_line_is_bad(spark, tmp_path):
     with pytest.raises(SourceError, match="Line 1 "):
         import_records(lines(spark, ['{"Biblionumber":1}', "{"]), str(tmp_path), strict=True)

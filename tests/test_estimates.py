@@ -17,6 +17,8 @@ from shelfstats.schemas import RECORDS
 from tests.odd_tables import NOW, write_tables
 from tests.support import frame, oracle, rows_of
 
+# The sample tables have more rows than this. The odd ones have fewer, and are random: there is nothing to learn.
+ENOUGH_TO_LEARN = 1_000
 BRANCH_LOANS = """
     SELECT *, homebranch AS branch FROM {{loan_rows}} JOIN copies USING (itemnumber)
     WHERE issuedate IS NOT NULL AND homebranch IS NOT NULL
@@ -37,7 +39,7 @@ def exact(folder, sql):
     return oracle(folder, expand_sql(sql)).to_pandas()
 
 
-def side_by_side(result, truth, key):
+def beside_truth(result, truth, key):
     """The result beside the exact figures, which must cover the same keys."""
     both = result.toPandas().merge(truth, on=key, how="outer", validate="one_to_one", indicator=True)
     assert (both["_merge"] == "both").all()
@@ -61,7 +63,7 @@ def test_distinct_titles_are_close(spark, folder):
                   FROM ({BRANCH_LOANS}))
             GROUP BY ALL""",
     )
-    both = side_by_side(estimates.approx_titles_borrowed(spark, folder), truth, ["branch", "period"])
+    both = beside_truth(estimates.approx_titles_borrowed(spark, folder), truth, ["branch", "period"])
     assert ((both.n_titles - both.truth).abs() <= np.maximum(0.05 * both.truth, 2)).all()
 
 
@@ -71,7 +73,7 @@ def test_loan_length_quantiles_are_within_half_a_percent_of_rank(spark, folder):
         f"""SELECT branch, list((epoch_us(returndate) - epoch_us(issuedate)) / 86400e6) AS days
             FROM (SELECT DISTINCT * FROM ({BRANCH_LOANS}) WHERE returndate >= issuedate) GROUP BY ALL""",
     )
-    for row in side_by_side(estimates.approx_loan_lengths(spark, folder), truth, "branch").itertuples():
+    for row in beside_truth(estimates.approx_loan_lengths(spark, folder), truth, "branch").itertuples():
         assert row.n_loans == len(row.days)
         for share, estimate in [(0.5, row.p50_days), (0.9, row.p90_days), (0.99, row.p99_days)]:
             assert (row.days < estimate).mean() <= share + 0.005
@@ -113,39 +115,39 @@ def test_the_id_filter_is_small_and_never_misses(large_scale, tmp_path, stored):
 
 def test_the_filter_answers_each_requested_id_once(spark, folder):
     truth = exact(folder, "SELECT DISTINCT biblionumber, status FROM {{lookup_records}} WHERE biblionumber NOTNULL")
-    both = side_by_side(estimates.approx_record_filter(spark, folder), truth, "biblionumber")
+    both = beside_truth(estimates.approx_record_filter(spark, folder), truth, "biblionumber")
     unknown = both.maybe_stored[both.status != "found"]
     assert both.maybe_stored[both.status == "found"].all()
     assert unknown.sum() <= 0.02 * len(unknown) + 5
 
 
-def test_the_forecast_beats_repeating_last_month(spark, sample, tmp_path):
+def test_the_forecast_beats_repeating_last_month(spark, folder, tmp_path):
     truth = exact(
-        sample,
+        folder,
         """SELECT biblionumber,
                   count(*) FILTER (issuedate > '2017-01-28 12:00:00Z' AND issuedate <= '2017-02-28 12:00:00Z') AS past,
                   count(*) FILTER (issuedate > '2017-02-28 12:00:00Z' AND issuedate <= '2017-03-31 12:00:00Z') AS came
            FROM {{item_counts}} LEFT JOIN {{loan_ledger}} USING (biblionumber) GROUP BY ALL""",
     )
-    both = side_by_side(estimates.forecast_checkouts(spark, sample, output=str(tmp_path)), truth, "biblionumber")
+    both = beside_truth(estimates.forecast_checkouts(spark, folder, output=str(tmp_path)), truth, "biblionumber")
     assert both.last_month.equals(both.past) and both.actual.equals(both.came)
     assert (both.forecast >= 0).all()
     model, baseline = (np.sqrt(np.mean((np.log1p(n) - np.log1p(both.came)) ** 2)) for n in (both.forecast, both.past))
-    assert model <= 0.95 * baseline
+    assert len(both) < ENOUGH_TO_LEARN or model <= 0.95 * baseline
     assert metrics(tmp_path) == pytest.approx({"model_error": model, "baseline_error": baseline})
 
 
-def test_idle_scores_rank_idle_copies_first(spark, sample, tmp_path):
+def test_idle_scores_rank_idle_copies_first(spark, folder, tmp_path):
     truth = exact(
-        sample,
+        folder,
         """SELECT itemnumber, biblionumber, max(issuedate) <= '2016-09-30 12:00:00Z' AS idle
            FROM {{loans_with_title}} GROUP BY ALL HAVING min(issuedate) <= '2016-09-30 12:00:00Z'""",
     )
-    result = estimates.predict_idle_copies(spark, sample, output=str(tmp_path))
-    both = side_by_side(result, truth, ["itemnumber", "biblionumber"])
+    result = estimates.predict_idle_copies(spark, folder, output=str(tmp_path))
+    both = beside_truth(result, truth, ["itemnumber", "biblionumber"])
     assert both.went_idle.equals(both.idle) and both.idle_score.between(0, 1).all()
     area = (both.idle_score.rank()[both.idle].mean() - (both.idle.sum() + 1) / 2) / (~both.idle).sum()
-    assert area >= 0.72
+    assert len(both) < ENOUGH_TO_LEARN or area >= 0.72
     assert metrics(tmp_path) == pytest.approx({"area_under_roc": area}, abs=0.001)
 
 
@@ -196,7 +198,7 @@ def test_clusters_are_tight_and_saved(spark, sample, tmp_path):
         """SELECT biblionumber, [items_total, checkouts_1m, checkouts_6m, len(branches), len(availability)] AS sizes
            FROM {{write_snapshot}}""",
     )
-    both = side_by_side(estimates.cluster_titles(spark, sample, output=str(tmp_path)), truth, "biblionumber")
+    both = beside_truth(estimates.cluster_titles(spark, sample, output=str(tmp_path)), truth, "biblionumber")
     points, labels = np.log1p(np.stack(both.sizes).clip(0)), both.cluster_id.to_numpy()
     means = np.stack([points[labels == cluster].mean(axis=0) for cluster in range(8)])
     assert ((points - means[labels]) ** 2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfstats.operators import connectivity
+from shelfstats.operators import connectivity, skew
 from shelfstats.operators.ordering import SLICE, newest, running_totals, sliced, with_previous
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
@@ -37,6 +37,14 @@ def test_a_salted_join_spreads_hot_and_null_keys(large_scale):
     assert largest_share(lookup_join(facts, lookup, "key", "left"), F.spark_partition_id()) < 0.3
 
 
+def test_hundreds_of_hot_keys_repeat_few_lookup_rows(spark):
+    facts = spark.range(100_000).select(F.floor(F.sqrt("id")).alias("key"))
+    salts = skew._salts_per_key(facts, ["key"], partitions=2_000)
+    parts = dict(rows_of(facts.distinct().select("key", salts.alias("parts"))))
+    assert parts[0] == 1 and parts[300] > 2 * parts[100] > 2
+    assert sum(parts.values()) <= 16 * 2_000 + len(parts)
+
+
 def test_a_join_that_cannot_be_salted_is_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         lookup_join(spark.range(1), spark.range(1), "id", "full")

@@ -76,6 +76,15 @@ def test_a_merged_table_refuses_appends(spark, table):
         table.append(frame(spark, SCHEMA, [(1, "b")]))
 
 
+def test_only_folders_that_no_kept_commit_reads_have_expired(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, "old")]))
+    table.replace(frame(spark, SCHEMA, [(1, "new")]))
+    table.upsert(frame(spark, SCHEMA, [(2, "new")]))
+    (first_folder,) = table.version(1).row_folders
+    assert table.expired_folders(keep=1) == [f"{table.path}/{first_folder}"]
+    assert table.expired_folders(keep=3) == []
+
+
 def test_the_newest_of_many_commits_is_found(table):
     for number in range(1, 21):
         table.commit(table.latest().successor(mark=None))
