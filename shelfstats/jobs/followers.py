@@ -33,6 +33,6 @@ def update_history(store: RecordStore, path: str) -> DataFrame:
     history = VersionedTable(store.spark, path, RECORD_HISTORY, key=["biblionumber", "version_no"])
     for commits in batched(store.commits_after(history.latest().mark, with_snapshot=True), _COMMITS_PER_STEP):
         feeds = labelled_union({commit.number: store.feed(commit) for commit in commits}, "commit_no")
-        known = history.read().join(feeds, "biblionumber", "left_semi")
+        known = history.read(among=feeds.select("biblionumber").distinct())
         history.upsert(extend_history(newest(known, ["biblionumber"], ["version_no"]), feeds), commits[-1].number)
     return history.read()

@@ -24,10 +24,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Pace:
-    """How hard to press the endpoints. Replies are logged after each wave, so a stop repeats one at most."""
+    """How hard to press the endpoints. Replies are logged after each wave, so a stop repeats one at most.
+
+    Loads use one connection, because a publication with two ids must end up with the values of the later one.
+    If ``graph_link_audit`` finds no such publication, ``load_connections`` can be raised.
+    """
 
     connections: int = 8
     requests_per_wave: int = 1_000_000
+    load_connections: int = 1
     loads_per_wave: int = 100
 
 
@@ -86,16 +91,13 @@ def _send_in_parallel(mailing: Mailing, requests: DataFrame, count: int, transpo
 
 
 def _send_in_order(mailing: Mailing, requests: DataFrame, numbers: range, transport: Transport, pace: Pace) -> bool:
-    """Send until a clear or load has failed, and say whether none has.
-
-    There is one connection, because a publication with two ids must end up with the values of the later one.
-    """
+    """Send waves of consecutive requests until a clear or load has failed, and say whether none has."""
     failure = F.col("request_kind").isin(CLEAR, LOAD) & ~F.col("delivered")
     replies = mailing.log.read()
     for start in numbers[:: pace.loads_per_wave]:
         if not replies.where(failure).isEmpty():
             return False
         wave = requests.where(F.col("request_no").between(start, start + pace.loads_per_wave - 1))
-        in_order = wave.repartition(1).sortWithinPartitions("request_no")
+        in_order = wave.repartition(pace.load_connections, "request_no").sortWithinPartitions("request_no")
         replies = mailing.log.append(send(in_order, transport, stop_on_failure=True))
     return replies.where(failure).isEmpty()

@@ -61,5 +61,5 @@ def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame
         temporary_table(of_titles(apply_copy_changes(source.copies, changes), titles)) as copies,
     ):
         touched = replace(source, copies=copies, biblioitems=of_titles(source.biblioitems, titles))
-        diff = diff_snapshots(of_titles(store.records(before), titles), title_summary(touched, as_of))
+        diff = diff_snapshots(store.records(before, among=titles), title_summary(touched, as_of))
         return store.commit(store.stage(before, change_feed(diff, as_of)))

@@ -20,6 +20,7 @@ _PROBE_BYTES = 16 << 20
 _UNKNOWN_BYTES = 1 << 62
 # The most stored input per partition for which a lookup side is hashed, which cannot spill, and not sorted.
 _HASHABLE_BYTES = 8 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 _SPLITTABLE_BYTES = 256 << 20
 
 
@@ -39,12 +40,13 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def spread_out(rows: DataFrame, key: str) -> DataFrame:
-    """The rows, dealt over all partitions if their input is too small for Spark to split it that far.
+    """The rows, dealt out to the cores if their input is too small for Spark to split it that far.
 
     This is for work that costs far more per row than a shuffle does. Large inputs are left as they are.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(partitions, key) if input_bytes(rows) < _SPLITTABLE_BYTES else rows
+    size = input_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, key) if tasks > 1 and size < _SPLITTABLE_BYTES else rows
 
 
 def lookup_join(
@@ -57,10 +59,10 @@ def lookup_join(
 ) -> DataFrame:
     """``facts.join(lookup, on, how)``, where ``facts`` may be skewed and ``lookup`` has few rows per key.
 
-    A lookup side whose whole input is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise
-    the rows of each hot key are spread over all partitions, and only the lookup rows of those keys are
-    repeated to meet them. Finding the hot keys takes a pass over the keys of ``facts``, or of ``keys_like``,
-    a cheaper table with the same hot keys.
+    A lookup side whose whole input is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. If the
+    facts are that small, their keys are broadcast to narrow the lookup side. Otherwise the rows of each hot key
+    are spread over the partitions, and only the lookup rows of those keys are repeated to meet them. Finding
+    the hot keys takes a pass over the keys of ``facts``, or of ``keys_like``, a cheaper table with the same ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
@@ -70,7 +72,7 @@ def lookup_join(
     if lookup_bytes <= small:
         return facts.join(F.broadcast(lookup), keys, how)
     if input_bytes(facts) <= small:
-        return facts.join(lookup, keys, how)
+        return facts.join(lookup.join(F.broadcast(facts.select(keys)), keys, "left_semi"), keys, how)
 
     partitions = shuffle_partitions(spark)
     salts = _salts_per_key(facts if keys_like is None else keys_like, keys, partitions)

@@ -29,9 +29,9 @@ class RecordStore:
         """The last complete commit."""
         return self._table.latest()
 
-    def records(self, version: Version | None = None) -> DataFrame:
-        """Every record, now or as of an earlier commit. Lists are never null."""
-        return self._table.read(version)
+    def records(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
+        """Every record, or those ``among`` some distinct ids, now or as of a commit. Lists are never null."""
+        return self._table.read(version, among=among)
 
     def cycle_time(self) -> datetime | None:
         """The time of the last stored cycle, whether or not it changed a record."""

@@ -5,9 +5,10 @@ raises if there was no reply.
 """
 
 import time
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from http.client import HTTPConnection, HTTPSConnection
+from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,18 +19,33 @@ from shelfstats.schemas import REPLIES
 
 Transport = Callable[[str, str], int]
 
+_HEADERS = {"Content-Type": "application/x-www-form-urlencoded"}
+
 
 def http_transport(timeout_seconds: float = 60) -> Transport:
-    """The transport for real endpoints."""
+    """The transport for real endpoints. Each task keeps its connection open from one request to the next."""
+    idle: dict[str, HTTPConnection] = {}
 
-    def post(url: str, body: str) -> int:
-        headers = {"Content-Type": "application/x-www-form-urlencoded"}
-        request = urllib.request.Request(url, body.encode(), headers, method="POST")
+    def exchange(connection: HTTPConnection, url: str, body: str) -> int:
+        address = urlsplit(url)
         try:
-            with urllib.request.urlopen(request, timeout=timeout_seconds) as reply:
-                return reply.status
-        except urllib.error.HTTPError as refusal:
-            return refusal.code
+            connection.request("POST", urlunsplit(("", "", address.path or "/", address.query, "")), body, _HEADERS)
+            reply = connection.getresponse()
+            reply.read()
+        except Exception:
+            connection.close()
+            raise
+        idle[url] = connection
+        return reply.status
+
+    def post(url: str, body: str) -> int:
+        if url in idle:
+            # The endpoint may have closed the connection while it was idle.
+            with suppress(ConnectionError):
+                return exchange(idle.pop(url), url, body)
+        address = urlsplit(url)
+        connect = HTTPSConnection if address.scheme == "https" else HTTPConnection
+        return exchange(connect(address.netloc, timeout=timeout_seconds), url, body)
 
     return post
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfstats import files
 from shelfstats.frames import labelled_union, no_rows, union_all
+from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import DELETED, STRING, UPDATED, columns
 
 # So many folders of one generation are combined into one, before reading them all begins to hurt.
@@ -83,16 +84,25 @@ class VersionedTable:
         expired = set().union(*needs[:-keep]).difference(*needs[-keep:])
         return [path for folder in sorted(expired) if files.exists(self.spark, path := f"{self.path}/{folder}")]
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
+    def read(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, by default the newest.
+
+        ``among`` has distinct values of some columns, and selects the rows with those values. It is applied
+        before the changes are, so that a few rows can be fetched without shuffling the table.
+        """
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if among is None else lookup_join(rows, among, among.columns, "left_semi")
+
         version = version or self.latest()
-        rows, pending = self._scan(version.row_folders, self.schema), list(version.change_folders)
+        base, pending = self._scan(version.row_folders, self.schema), list(version.change_folders)
         if pending and not version.row_folders:
             # The merge that first filled the table is as large as the table, so it is not aggregated again.
-            rows = _surviving(self._scan([pending.pop(0)], self._change_schema))
+            base = _surviving(self._scan([pending.pop(0)], self._change_schema))
+        rows = chosen(base)
         if pending:
             changes = self._net_changes(pending)
-            rows = rows.join(changes, list(self.key), "left_anti").unionByName(_surviving(changes))
+            rows = rows.join(changes, list(self.key), "left_anti").unionByName(chosen(_surviving(changes)))
         return rows.select(self.schema.names)
 
     def changes(self, version: Version) -> DataFrame:

@@ -38,11 +38,12 @@ class Availability(StreamJob):
             # A replayed batch has been stored already, but Spark saves its state only as the batch is read.
             batch.write.format("noop").mode("append").save()
         changes = self._copies.merge(batch, batch_id)
-        before = self._copies.read(self._copies.version(self._copies.latest().number - 1))
+        previous = self._copies.version(self._copies.latest().number - 1)
+        before = self._copies.read(previous, among=changes.select("itemnumber"))
         with temporary_table(touched_titles(before, changes)) as titles:
-            copies, entries = of_titles(self._copies.read(), titles), of_titles(self._stock.biblioitems, titles)
+            copies, entries = self._copies.read(among=titles), of_titles(self._stock.biblioitems, titles)
             fresh = title_stock(replace(self._stock, copies=copies, biblioitems=entries))
-            diff = diff_snapshots(of_titles(self._titles.read(), titles), fresh, PUBLISHED_VALUES)
+            diff = diff_snapshots(self._titles.read(among=titles), fresh, PUBLISHED_VALUES)
             feed = diff.where(~is_change(UNCHANGED)).select("biblionumber", "new.*", "change_type")
             self._titles.merge(feed, batch_id)
 

@@ -19,18 +19,18 @@ from shelfstats.workspace import temporary_table
 def beside_stored(table: VersionedTable, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
     """``rows``, which have distinct keys, and the rows of ``table`` with those keys.
 
-    Once ``rows`` are written Spark knows their size. If they are few it broadcasts them, and the table is
+    Once ``rows`` are written their size is known. If they are few they are broadcast, and the table is
     scanned but not shuffled. If the key starts with a date, only the batch's days are scanned.
     """
     version, key = table.latest(), list(table.key)
-    stored = table.read(version)
     if not version.number:
-        yield rows, stored
+        yield rows, table.read(version)
         return
     with temporary_table(rows) as written:
+        stored = table.read(version, among=written.select(key))
         if table.schema[key[0]].dataType == DATE:
             stored = stored.where(F.col(key[0]).isin(written.agg(F.collect_set(key[0])).first()[0]))
-        yield written, stored.join(written, key, "left_semi")
+        yield written, stored
 
 
 def first_sightings(seen: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:

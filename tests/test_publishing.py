@@ -1,12 +1,10 @@
 """Routing, batching and delivery. Transports are stand-ins that write to a file; nothing touches a network."""
 
 import io
-import urllib.error
-import urllib.request
+import socket
 from dataclasses import replace
 from datetime import timedelta
 from urllib.parse import parse_qs
-from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,14 +185,33 @@ def test_after_a_stop_only_unanswered_requests_are_sent(
     assert not outbox.open_mailings()
 
 
-@pytest.mark.parametrize("status", [202, 503])
-def test_the_http_transport_posts_a_form_and_returns_any_status(monkeypatch, status):
-    def urlopen(request, timeout):
-        assert (request.get_method(), request.data, timeout) == ("POST", b"a=1", 5)
-        assert request.get_header("Content-type") == "application/x-www-form-urlencoded"
-        if status >= 400:
-            raise urllib.error.HTTPError(request.full_url, status, "refused", {}, io.BytesIO())
-        return addinfourl(io.BytesIO(), {}, request.full_url, status)
+class ScriptedSocket:
+    """Stands in for a connection: keeps what is sent, gives the made-up replies in turn, then hangs up."""
 
-    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_transport(timeout_seconds=5)("http://services.test", "a=1") == status
+    def __init__(self, *statuses):
+        self.sent = b""
+        self.replies = [f"HTTP/1.1 {status} X\r\nContent-Length: 2\r\n\r\nok".encode() for status in statuses]
+
+    def sendall(self, data):
+        self.sent += data
+
+    def makefile(self, mode):
+        return io.BytesIO(self.replies.pop(0) if self.replies else b"")
+
+    def setsockopt(self, *option):
+        pass
+
+    def close(self):
+        pass
+
+
+def test_the_http_transport_reuses_its_connection_and_reconnects_once(monkeypatch):
+    first, second = ScriptedSocket(202, 503), ScriptedSocket(200)
+    sockets = iter([first, second, ScriptedSocket()])
+    monkeypatch.setattr(socket, "create_connection", lambda *address: next(sockets))
+    post = http_transport()
+    assert [post("http://services.test/a?b=c", f"n={n}") for n in range(3)] == [202, 503, 200]
+    assert first.sent.startswith(b"POST /a?b=c HTTP/1.1\r\nHost: services.test\r\n")
+    assert second.sent.endswith(b"Content-Type: application/x-www-form-urlencoded\r\n\r\nn=2")
+    with pytest.raises(ConnectionError):
+        post("http://services.test/a?b=c", "n=3")

@@ -31,6 +31,12 @@ def test_a_salted_join_equals_a_plain_one(large_scale, how):
     assert rows_of(lookup_join(facts, lookup, "key", how)) == rows_of(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_facts_narrow_a_large_lookup_side(spark, how):
+    facts, lookup = skewed(spark, 30), spark.range(10, 3_000_000).select(F.col("id").alias("key"))
+    assert rows_of(lookup_join(facts, lookup, "key", how)) == rows_of(facts.join(lookup.where("key < 30"), "key", how))
+
+
 def test_a_salted_join_spreads_hot_and_null_keys(large_scale):
     facts, lookup = skewed(large_scale), large_scale.range(1_000).select(F.col("id").alias("key"))
     assert largest_share(facts.join(lookup, "key", "left"), F.spark_partition_id()) > 0.4

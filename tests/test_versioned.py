@@ -38,6 +38,13 @@ def test_merges_act_like_updates_of_a_dictionary_across_compactions(spark, table
     assert [len(version.change_folders) for version in versions] == [1, 2, 3, 1, 2, 3, 1, 2]
 
 
+def test_rows_are_chosen_by_their_present_values(large_scale, tmp_path):
+    table = VersionedTable(large_scale, str(tmp_path), SCHEMA, key=["id"])
+    table.replace(frame(large_scale, SCHEMA, [(1, "a"), (2, "a"), (3, "b"), (4, "a"), (5, "b")]))
+    table.merge(frame(large_scale, CHANGES, [(2, "b", "updated"), (3, "a", "updated"), (4, "a", "deleted")]))
+    assert rows_of(table.read(among=frame(large_scale, "value string", [("a",)]))) == [(1, "a"), (3, "a")]
+
+
 def test_appends_keep_every_row_across_compactions(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
     for step in range(10):
