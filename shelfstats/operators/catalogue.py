@@ -24,11 +24,10 @@ def publication_groups(triples: DataFrame) -> DataFrame:
     anchors = links.groupBy("subject").agg(F.min("object").alias("node"))
     roots = component_roots(lookup_join(links, anchors, "subject").select("object", "node"))
 
-    ids = links.select(F.col("object").alias("node")).distinct()
-    members = anchors.unionByName(ids, allowMissingColumns=True)
-    members = materialize(
-        lookup_join(members, roots, "node", "left").select("subject", F.coalesce("root", "node").alias("root"))
-    )
+    # A group's members are its subjects and, as rows without a subject, its ids.
+    ids = links.select(F.col("object").alias("node"))
+    rooted = lookup_join(union_all([anchors, ids.distinct()]), roots, "node", "left", keys_like=ids)
+    members = materialize(rooted.select("subject", F.coalesce("root", "node").alias("root")))
     groups = members.groupBy("root").agg(
         F.min("subject").alias("group_id"),
         F.count("subject").alias("n_publications"),

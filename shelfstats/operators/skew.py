@@ -18,8 +18,6 @@ _PARTS_PER_PARTITION = 16
 _MAX_HOT_KEYS = 1_000
 _PROBE_BYTES = 16 << 20
 _UNKNOWN_BYTES = 1 << 62
-# The most stored input per partition for which a lookup side is hashed, which cannot spill, and not sorted.
-_HASHABLE_BYTES = 8 << 20
 _BYTES_WORTH_A_TASK = 128 << 10
 _SPLITTABLE_BYTES = 256 << 20
 
@@ -68,21 +66,17 @@ def lookup_join(
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
     small = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    lookup_bytes = input_bytes(lookup)
-    if lookup_bytes <= small:
+    if input_bytes(lookup) <= small:
         return facts.join(F.broadcast(lookup), keys, how)
     if input_bytes(facts) <= small:
         return facts.join(lookup.join(F.broadcast(facts.select(keys)), keys, "left_semi"), keys, how)
 
-    partitions = shuffle_partitions(spark)
-    salts = _salts_per_key(facts if keys_like is None else keys_like, keys, partitions)
+    salts = _salts_per_key(facts if keys_like is None else keys_like, keys, shuffle_partitions(spark))
     if salts is not None:
         # A retried task must give each row the same salt again. The partition id parts rows that are equal.
         facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
-    if lookup_bytes <= _HASHABLE_BYTES * partitions:
-        lookup = lookup.hint("shuffle_hash")
     return facts.join(lookup, keys, how).drop(_SALT)
 
 
