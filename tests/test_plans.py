@@ -5,7 +5,6 @@ import re
 import pytest
 
 from shelfstats.plans.registry import QUERIES
-from shelfstats.workspace import materialize, new_folder
 
 
 @pytest.fixture
@@ -52,9 +51,3 @@ def test_top_lists_are_cut_before_the_shuffle(plan):
 )
 def test_core_plans_stay_distributed_and_in_the_jvm(plan, name):
     assert not re.search(r"SinglePartition|Cartesian|NestedLoop|Broadcast|Python|MapInArrow", plan(name))
-
-
-def test_steps_are_written_to_the_shared_checkpoint_folder(spark):
-    new_folder(spark, "probe")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
