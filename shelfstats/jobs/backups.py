@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.operators.documents import newer_than_stored, newest_documents, parse_documents, record_document
-from shelfstats.operators.skew import spread_out
 from shelfstats.schemas import BOOLEAN, NEW, RECORD_LINES, RECORDS, UPDATED, columns
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError
@@ -29,7 +28,7 @@ def import_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def sort_out(lines: DataFrame) -> DataFrame:
     """Parse lines into rows of an ``import_table``. Only a bad line keeps its text."""
-    parsed = parse_documents(spread_out(lines, "line_id"))
+    parsed = parse_documents(lines)
     return parsed.withColumn("json_text", F.when(~F.col("valid"), F.col("json_text")))
 
 

@@ -6,20 +6,24 @@ case when one side has just been aggregated by the key. ``lookup_join`` does not
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstats.workspace import materialize
+
 _SALT = "_salt"
-# A key is hot if it fills a quarter of an even partition. It is cut into parts of which 16 would fill one, small
-# enough for hashing to spread them evenly. That also bounds the lookup rows that are repeated.
+# A key is hot if it fills a quarter of an even partition, so there are at most four per partition. It is cut into
+# parts of which about 16 would fill one, small enough for hashing to spread them evenly.
+_HOT_KEYS_PER_PARTITION = 4
 _PARTS_PER_PARTITION = 16
-_MAX_HOT_KEYS = 1_000
-_PROBE_BYTES = 16 << 20
+_SAMPLE_BYTES = 16 << 20
+_SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _UNKNOWN_BYTES = 1 << 62
-_BYTES_WORTH_A_TASK = 128 << 10
-_SPLITTABLE_BYTES = 256 << 20
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,23 +32,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().analyzed()
+
+
+def _nodes(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _is_scan(step: JavaObject) -> bool:
+    inputs = _nodes(step.children())
+    return not inputs or (step.nodeName() in _ROW_BY_ROW_STEPS and all(map(_is_scan, inputs)))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads; huge where Spark does not know it.
 
     Spark's own estimate multiplies the sides of each join, which says nothing about joins on unique keys.
     """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in _nodes(_plan(rows).collectLeaves()))
 
 
-def spread_out(rows: DataFrame, key: str) -> DataFrame:
-    """The rows, dealt out to the cores if their input is too small for Spark to split it that far.
-
-    This is for work that costs far more per row than a shuffle does. Large inputs are left as they are.
-    """
-    size = input_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, key) if tasks > 1 and size < _SPLITTABLE_BYTES else rows
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: as they are if they come straight from tables, else written."""
+    return rows if _is_scan(_plan(rows)) else materialize(rows)
 
 
 def lookup_join(
@@ -59,8 +70,10 @@ def lookup_join(
 
     A lookup side whose whole input is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. If the
     facts are that small, their keys are broadcast to narrow the lookup side. Otherwise the rows of each hot key
-    are spread over the partitions, and only the lookup rows of those keys are repeated to meet them. Finding
-    the hot keys takes a pass over the keys of ``facts``, or of ``keys_like``, a cheaper table with the same ones.
+    are spread over the partitions, and only the lookup rows of those keys are repeated to meet them.
+
+    Finding the hot keys takes a pass over the keys of ``keys_like``, a stored table with about the same ones.
+    Without it the facts serve, and are made ``rereadable`` so that no join or aggregation runs twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
@@ -71,7 +84,9 @@ def lookup_join(
     if input_bytes(facts) <= small:
         return facts.join(lookup.join(F.broadcast(facts.select(keys)), keys, "left_semi"), keys, how)
 
-    salts = _salts_per_key(facts if keys_like is None else keys_like, keys, shuffle_partitions(spark))
+    if keys_like is None:
+        facts = keys_like = rereadable(facts)
+    salts = _salts_per_key(keys_like, keys, shuffle_partitions(spark))
     if salts is not None:
         # A retried task must give each row the same salt again. The partition id parts rows that are equal.
         facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
@@ -83,17 +98,18 @@ def lookup_join(
 def _salts_per_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
     """Into how many parts to cut a row's key, in proportion to its share of ``rows``; None if no key is hot.
 
-    The shares come from a sketch of a sample. They affect only the balance of a join, never its rows.
+    The shares are counted in a sample. They affect only the balance of a join, never its rows.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    size = input_bytes(rows)
-    fraction = 0.01 if size >= _UNKNOWN_BYTES else _PROBE_BYTES / max(size, _PROBE_BYTES)
-    probe = rows.selectExpr(f"{key_hash} AS value").sample(fraction, seed=0)
-    total, leaders = probe.selectExpr("count(*)", f"approx_top_k(value, {_MAX_HOT_KEYS}, 100000)").first()
-
-    even = total / partitions
-    hot = {f"{value}L": math.ceil(n / even * _PARTS_PER_PARTITION) for value, n in leaders if n > max(even / 4, 1)}
-    if not hot:
-        return None
-    entries = ", ".join(f"{value}, {parts}" for value, parts in hot.items())
-    return F.expr(f"IF({key_hash} IN ({', '.join(hot)}), map({entries})[{key_hash}], 1)")
+    size, wanted = input_bytes(rows), max(_SAMPLE_BYTES, _SAMPLE_BYTES_PER_PARTITION * partitions)
+    fraction = 0.01 if size >= _UNKNOWN_BYTES else wanted / max(size, wanted)
+    counts = rows.selectExpr(f"{key_hash} AS value").sample(fraction, seed=0).groupBy("value").count()
+    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    hot = counts.where((F.col("count") > 1) & (filled > 1 / _HOT_KEYS_PER_PARTITION)).select("value", filled)
+
+    # Rounding the parts to powers of two leaves a few sets to look a key up in, however many keys are hot.
+    by_parts = defaultdict(list)
+    for value, share in hot.collect():
+        by_parts[2 ** round(math.log2(share * _PARTS_PER_PARTITION))].append(f"{value}L")
+    cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {parts}" for parts, values in by_parts.items())
+    return F.expr(f"CASE {cases} ELSE 1 END") if cases else None
