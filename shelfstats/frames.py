@@ -1,11 +1,12 @@
 """Small helpers for building and combining DataFrames."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -13,6 +14,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A few rows as a constant of the plan. Unlike with ``createDataFrame``, reading them runs no Python."""
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
+def once(value: Column) -> Column:
+    """The value behind a generator, so that later filters and lambdas read it and do not compute it again."""
+    return F.explode(F.array(value))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstats.frames import once
 from shelfstats.functions.lists import or_empty
 from shelfstats.functions.times import parse_rfc3339
 from shelfstats.operators.ordering import newest
@@ -32,11 +33,6 @@ def record_document() -> Column:
     )
 
 
-def _once(value: Column) -> Column:
-    """The value behind a generator, so that a later filter reads it and does not compute it again."""
-    return F.explode(F.array(value))
-
-
 def _typed_fields(lines: DataFrame) -> DataFrame:
     """Parse each line once, into one struct per record column: the JSON ``kind`` and the loosely cast ``value``.
 
@@ -53,7 +49,7 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
         return F.struct(kind.alias("kind"), F.try_variant_get("parsed", path, sql_type).alias("value"))
 
     whole = (F.try_variant_get("parsed", "$[1]", "bigint") == seal).alias("whole")
-    parsed = lines.select("line_id", "json_text", _once(sealed).alias("parsed"))
+    parsed = lines.select("line_id", "json_text", once(sealed).alias("parsed"))
     return parsed.select("line_id", "json_text", whole, *(field(name).alias(name) for name in FIELD_NAMES))
 
 
@@ -89,7 +85,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     return (
         _typed_fields(lines)
         .withColumn("instant", updated)
-        .select("line_id", "json_text", _once(F.when(valid, record)).alias("record"))
+        .select("line_id", "json_text", once(F.when(valid, record)).alias("record"))
         .select("line_id", "json_text", F.col("record").isNotNull().alias("valid"), "record.*")
     )
 
