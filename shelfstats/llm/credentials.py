@@ -2,12 +2,13 @@
 
 A credential has an identifier, a secret and an endpoint. Some parts are unmistakable and always reported. A *weak*
 one, such as a user name, a URL or a short password, is reported only if an interval join finds its complement
-close by in the same paragraph: a secret for an identifier or endpoint, and either of those for a secret.
+close by in the same paragraph: a secret for an identifier or endpoint, and either of those for a secret. A weak
+match that lies within an unmistakable one of its own side is no part of its own.
 
-A span is a whole match, in code points, with the end excluded. Spans of different kinds may overlap, and those
-with the same start are in the order of ``KINDS``. A null or empty text has none, and redaction leaves it as it is.
-Long texts, repeated rows, empty tables and other columns are treated as the package describes. Everything runs in
-the JVM.
+A span covers a value without the name that it is assigned to, in code points, with the end excluded. Spans of
+different kinds may overlap, and those with the same start are in the order of ``KINDS``. A null or empty text has
+none, and redaction leaves it as it is. Long texts, repeated rows, empty tables and other columns are treated as the
+package describes. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -27,9 +28,10 @@ REDACTED = "[REDACTED]"
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of part. Its matches are leftmost and do not overlap, and count only if ``requires`` is found in them.
+    """A kind of part. The matches of its pattern are leftmost, do not overlap, and end in a group, the value.
 
-    Every match has one of the characters in ``marks``, if any are given, so texts without them are not searched.
+    A match counts only if ``requires`` is found in its value. Every match has one of the characters in ``marks``, if
+    any are given, so texts without them are not searched.
     """
 
     name: str
@@ -42,45 +44,30 @@ class Kind:
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
-_VALUE = "[A-Za-z0-9+/_.=-]"
+_ACCOUNT_NAMES = "(?:user|account)(?:_?name|_?id)?|login|(?:client|app|key)_?id"
+_PASSCODE_NAMES = f"{_SECRET_NAMES}|passphrase|pass|pwd|pin|auth|key"
+_UNQUOTED = r"""[^\s"',;]+"""
 _WORD_START = "(?<![A-Za-z0-9])"
-_SCHEME = f"{_WORD_START}[A-Za-z][A-Za-z0-9+]{{1,15}}+://"
+_SCHEME = "[A-Za-z][A-Za-z0-9+]{1,15}+://"
+_ADDRESS = rf"""{_SCHEME}[^\s"'<>]+|\d{{1,3}}(?:\.\d{{1,3}}){{3}}:\d{{2,5}}"""
 _OPAQUE = "[A-Za-z0-9+/_-]"
 _BOTH_CASES_AND_DIGIT = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 
 BASE_KINDS = (
-    Kind("assign", SECRET, f"(?i)(?:{_SECRET_NAMES}){_IS}{_VALUE}+", requires=f"^\\w+{_IS}{_VALUE}{{6}}", marks=":="),
-    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}+"),
-    Kind("hex", SECRET, "[0-9a-f]{24,}+"),
+    Kind("assign", SECRET, f"(?i)(?:{_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", requires=".{6}", marks=":="),
+    Kind("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,}+)"),
+    Kind("hex", SECRET, "([0-9a-f]{24,}+)"),
 )
 KINDS = (
     *BASE_KINDS,
-    Kind("url_login", SECRET, rf"""{_SCHEME}[^\s:/@]++:[^\s/@]++@[^\s/"'<>]++""", marks="@"),
-    Kind(
-        "account",
-        IDENTIFIER,
-        f"(?i){_WORD_START}(?:(?:user|account)(?:_?name|_?id)?|login|(?:client|app|key)_?id){_IS}[A-Za-z0-9@+_.-]+",
-        weak=True,
-        marks=":=",
-    ),
-    Kind(
-        "passcode",
-        SECRET,
-        rf"""(?i){_WORD_START}(?:{_SECRET_NAMES}|passphrase|pass|pwd|pin|auth|key){_IS}[^\s"',;]+""",
-        weak=True,
-        marks=":=",
-    ),
-    Kind("opaque", SECRET, f"(?<!{_OPAQUE}){_OPAQUE}{{24,}}+=*+", weak=True, requires=_BOTH_CASES_AND_DIGIT),
-    Kind(
-        "endpoint",
-        ENDPOINT,
-        rf"""{_SCHEME}[^\s"'<>]+|{_WORD_START}(?:(?i:host(?:name)?|server|endpoint){_IS}[^\s"',;]+"""
-        r"|\d{1,3}(?:\.\d{1,3}){3}:\d{2,5})",
-        weak=True,
-        marks=":=",
-    ),
+    Kind("url_login", SECRET, rf"""{_WORD_START}({_SCHEME}[^\s:/@]++:[^\s/@]++@[^\s/"'<>]++)""", marks="@"),
+    Kind("account", IDENTIFIER, f"(?i){_WORD_START}(?:{_ACCOUNT_NAMES}){_IS}({_UNQUOTED})", weak=True, marks=":="),
+    Kind("passcode", SECRET, f"(?i){_WORD_START}(?:{_PASSCODE_NAMES}){_IS}({_UNQUOTED})", weak=True, marks=":="),
+    Kind("opaque", SECRET, f"(?<!{_OPAQUE})({_OPAQUE}{{24,}}+=*+)", weak=True, requires=_BOTH_CASES_AND_DIGIT),
+    Kind("host", ENDPOINT, f"(?i){_WORD_START}(?:host(?:name)?|server){_IS}({_UNQUOTED})", weak=True, marks=":="),
+    Kind("address", ENDPOINT, f"{_WORD_START}({_ADDRESS})", weak=True, marks=":"),
 )
-_BLANK_LINE = Kind("blank_line", None, r"\n[\x20\t\r]*+\n")
+_BLANK_LINE = Kind("blank_line", None, r"(\n[\x20\t\r]*+\n)")
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -93,23 +80,23 @@ def _matches(kind: Kind) -> Column:
 
 
 def _strides(rank: int, kind: Kind) -> Column:
-    """For each match of a kind, its length and the ``stride`` from the end of the previous one to its own end.
+    """For each match of a kind, its value's length and the ``stride`` from the previous match's end to its own.
 
     Spark returns the texts of matches but not their places. Splitting by the same pattern gives the gaps.
     """
-    matches = F.col(kind.name)
+    matches, values = F.col(kind.name), F.regexp_extract_all("text", F.lit(kind.pattern), 1)
     gaps = F.slice(F.split("text", kind.pattern), 1, F.size(matches))
 
-    def describe(pair: Column, number: Column) -> Column:
+    def describe(found: Column, number: Column) -> Column:
         return F.struct(
             F.lit(rank).alias("rank"),
             number.alias("number"),
-            F.length(pair["match"]).alias("length"),
-            (F.length(pair["gap"]) + F.length(pair["match"])).alias("stride"),
-            pair["match"].rlike(kind.requires).alias("counts"),
+            F.length(found["value"]).alias("length"),
+            (F.length(found["gap"]) + F.length(found["match"])).alias("stride"),
+            found["value"].rlike(kind.requires).alias("counts"),
         )
 
-    described = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), describe)
+    described = F.transform(F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value")), describe)
     return F.when(F.array_size(matches) > 0, described).otherwise(F.array())
 
 
