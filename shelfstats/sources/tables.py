@@ -1,13 +1,17 @@
 """Input tables in a folder, as batches or as streams. Table ``name`` is the file or folder ``name.parquet``."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfstats import files
 from shelfstats.schemas import CIRCULATION_TABLES, TABLES, Circulation, Stock
+from shelfstats.session import side_by_side
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
@@ -27,9 +31,33 @@ def check_schema(name: str, actual: StructType) -> None:
             raise SourceError(f"{name}.{field.name} is {found[field.name]}, not {wanted}")
 
 
+def read_checked(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """The declared columns of table ``name``. Fails if it is missing, unfinished or misshapen.
+
+    Imposing the declared schema instead would read a missing column as nulls and a folder without files as an
+    empty table, and a cycle would commit either as the truth.
+    """
+    if not files.exists(spark, location):
+        raise SourceError(f"Table {name} is missing: there is nothing at {location}")
+    if not files.is_file(spark, location) and files.exists(spark, f"{location}/_temporary"):
+        raise SourceError(f"Table {name} is unfinished: a write to {location} has not ended")
+    try:
+        table = spark.read.parquet(location)
+    except AnalysisException as failure:
+        raise SourceError(f"Table {name} has no readable data files at {location}") from failure
+    check_schema(name, table.schema)
+    return table.selectExpr(*TABLES[name].names)
+
+
+def read_all_checked(spark: SparkSession, locations: Mapping[str, str]) -> dict[str, DataFrame]:
+    """``read_checked`` for several tables at once, by name."""
+    reads = (partial(read_checked, spark, name, location) for name, location in locations.items())
+    return dict(zip(locations, side_by_side(spark, *reads), strict=True))
+
+
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder of Parquet tables, read under their declared schemas."""
+    """A folder of Parquet tables, each checked against its declared schema when it is read."""
 
     spark: SparkSession
     path: str
@@ -38,23 +66,19 @@ class TableFolder:
         """Where table ``name`` lies."""
         return f"{self.path}/{name}.parquet"
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.location(name))
+    def checked(self, name: str) -> DataFrame:
+        """Table ``name``, as ``read_checked`` gives it. ``tables[name]`` is short for this."""
+        return read_checked(self.spark, name, self.location(name))
+
+    __getitem__ = checked
 
     def stock(self) -> Stock:
         """The four tables that decide holdings and availability."""
-        return Stock(**{field.name: self[field.name] for field in fields(Stock)})
+        return Stock(**read_all_checked(self.spark, {field.name: self.location(field.name) for field in fields(Stock)}))
 
     def circulation(self) -> Circulation:
         """The six tables that a cycle reads."""
-        return Circulation(**{name: self[name] for name in CIRCULATION_TABLES})
-
-    def checked(self, name: str) -> DataFrame:
-        """The table, after a look at its own schema: a declared one reads a missing column as nulls."""
-        if not files.exists(self.spark, self.location(name)):
-            raise SourceError(f"Table {name} is missing from {self.path}")
-        check_schema(name, self.spark.read.parquet(self.location(name)).schema)
-        return self[name]
+        return Circulation(**read_all_checked(self.spark, {name: self.location(name) for name in CIRCULATION_TABLES}))
 
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The table's present and future files as a stream, in batches of about ``batch_bytes`` at most."""
