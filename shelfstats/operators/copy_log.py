@@ -9,15 +9,18 @@ from shelfstats.operators.ordering import newest, running_totals, with_previous
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import COPIES, DELETED, UPDATED
 
+CHANGE_ORDER = ("changed_at", "change_id")
 
-def _is_delete() -> Column:
+
+def is_delete() -> Column:
+    """The change removes its copy."""
     return F.col("change_kind") == "delete"
 
 
 def net_changes(log: DataFrame) -> DataFrame:
-    """The last change of each copy, as its row with a ``change_type``. Works on a batch or a stream."""
-    last = newest(log, ["itemnumber"], ["changed_at", "change_id"])
-    return last.select(*COPIES.names, F.when(_is_delete(), DELETED).otherwise(UPDATED).alias("change_type"))
+    """The last change of each copy, as its row with a ``change_type``."""
+    last = newest(log, ["itemnumber"], CHANGE_ORDER)
+    return last.select(*COPIES.names, F.when(is_delete(), DELETED).otherwise(UPDATED).alias("change_type"))
 
 
 def apply_copy_changes(copies: DataFrame, changes: DataFrame) -> DataFrame:
@@ -27,19 +30,19 @@ def apply_copy_changes(copies: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def touched_titles(copies: DataFrame, changes: DataFrame) -> DataFrame:
-    """The titles that a changed copy belonged to in ``copies``, or belongs to after its net change."""
+    """The titles that a changed copy belonged to in ``copies``, or belongs to after one of its changes."""
     former = copies.join(changes, "itemnumber", "left_semi").select("biblionumber")
     return former.unionByName(changes.select("biblionumber")).distinct()
 
 
-def of_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
+def of_titles(rows: DataFrame, titles: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
     """The rows that belong to one of some distinct titles."""
-    return lookup_join(rows, titles, "biblionumber", "left_semi")
+    return lookup_join(rows, titles, "biblionumber", "left_semi", keys_like=keys_like)
 
 
 def _shelf_moves(copies: DataFrame, log: DataFrame) -> DataFrame:
     """A ``delta`` of +1 or -1 whenever a copy joins or leaves a title's home shelf."""
-    shelf = F.when(~_is_delete() & is_on_shelf(), F.col("biblionumber"))
+    shelf = F.when(~is_delete() & is_on_shelf(), F.col("biblionumber"))
     states = log.groupBy("itemnumber", "changed_at").agg(F.max_by(shelf, "change_id").alias("shelf"))
     before = shelf_items(copies).join(log.select("itemnumber").distinct(), "itemnumber", "left_semi")
     # The state before the log has no time, and so sorts first.
@@ -67,5 +70,5 @@ def shelf_gaps(copies: DataFrame, log: DataFrame) -> DataFrame:
     levels = running_totals(steps, ["biblionumber"], ["changed_at"], {"on_shelf": F.col("delta")})
     emptied, refilled = F.col("on_shelf") == 0, F.col("on_shelf") == F.col("delta")
     turns = levels.where(F.col("changed_at").isNotNull() & (emptied | refilled))
-    paired = with_previous(turns, ["biblionumber"], [F.desc("changed_at")], "changed_at", "gap_end")
+    paired = with_previous(turns, ["biblionumber"], [-F.unix_micros("changed_at")], "changed_at", "gap_end")
     return paired.where(emptied).select("biblionumber", F.col("changed_at").alias("gap_start"), "gap_end")

@@ -10,6 +10,7 @@ from shelfstats.operators.ordering import running_totals
 from shelfstats.operators.outbound import OK_STATUS
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import DELETE, NOTIFY
+from shelfstats.workspace import materialize
 
 ATTEMPT_ORDER = ("sent_at", "attempt_id")
 
@@ -55,8 +56,9 @@ def undelivered(log: DataFrame, records: DataFrame) -> DataFrame:
     pair, position = ["request_kind", "biblionumber"], F.struct(*ATTEMPT_ORDER)
     attempts = _attempts(log)
     last_success = attempts.where("succeeded").groupBy(*pair).agg(F.max(position).alias("last_success"))
+    failures = attempts.where(~F.col("succeeded"))
     pending = (
-        lookup_join(attempts.where(~F.col("succeeded")).distinct(), last_success, pair, "left")
+        lookup_join(failures.distinct(), last_success, pair, "left", keys_like=failures)
         .where(F.col("last_success").isNull() | (position > F.col("last_success")))
         .groupBy(*pair)
         .agg(F.count("*").alias("n_failures"), F.min("sent_at").alias("failing_since"))
@@ -75,7 +77,7 @@ def delivery_outages(log: DataFrame, min_failures: int = 3) -> DataFrame:
     """
     success, failed = F.col("succeeded").cast("int"), ~F.col("succeeded")
     counted = running_totals(_attempts(log).distinct(), ["request_kind"], ATTEMPT_ORDER, {"successes": success})
-    attempts = counted.withColumn("run", F.col("successes") - success)
+    attempts = materialize(counted.withColumn("run", F.col("successes") - success))
     outages = (
         attempts.where(failed)
         .groupBy("request_kind", "run")

@@ -36,7 +36,8 @@ def publication_records(triples: DataFrame, records: DataFrame) -> DataFrame:
 def match_publications(triples: DataFrame, titles: DataFrame) -> DataFrame:
     """The managed triples that the graph shows for each title; one row of nulls where a subject has none."""
     matches = matched_records(triples, titles.select("biblionumber")).distinct()
-    shown = lookup_join(matches, triples.where(is_managed()).distinct(), "subject", "left")
+    managed = triples.where(is_managed()).distinct()
+    shown = lookup_join(matches, managed, "subject", "left", keys_like=title_links(triples))
     return shown.select("subject", "biblionumber", "predicate", "object", "object_type")
 
 
@@ -81,7 +82,8 @@ def graph_retract(triples: DataFrame, titles: DataFrame) -> DataFrame:
 
 def graph_upsert(triples: DataFrame, records: DataFrame) -> DataFrame:
     """The graph with new managed triples for every subject that matches a record."""
-    return graph_retract(triples, records).unionByName(record_triples(triples, records))
+    publications = materialize(publication_records(triples, records.select("biblionumber", *PUBLISHED_VALUES)))
+    return without_values(triples, publications).distinct().unionByName(value_triples(publications))
 
 
 def graph_rebuild(triples: DataFrame, records: DataFrame) -> DataFrame:

@@ -104,16 +104,19 @@ def available_branches(stock: Stock) -> DataFrame:
     )
 
 
-def _with_claims(copies: DataFrame, stock: Stock) -> DataFrame:
-    """The copies with ``reserved`` and ``in_transit``, each true or null."""
+def claims(stock: Stock) -> DataFrame:
+    """Each copy that a hold or an open transfer names, with ``reserved`` and ``in_transit``, each true or null."""
     holds = _named_copies(stock.reserves).withColumn("reserved", F.lit(True))
     moves = _named_copies(open_transfers(stock.branchtransfers)).withColumn("in_transit", F.lit(True))
-    claims = (
+    return (
         holds.unionByName(moves, allowMissingColumns=True)
         .groupBy("itemnumber")
         .agg(F.max("reserved").alias("reserved"), F.max("in_transit").alias("in_transit"))
     )
-    return copies.join(claims, "itemnumber", "left")
+
+
+def _with_claims(copies: DataFrame, stock: Stock) -> DataFrame:
+    return copies.join(claims(stock), "itemnumber", "left")
 
 
 def _is_free() -> Column:
@@ -170,7 +173,8 @@ def copy_status(stock: Stock) -> DataFrame:
         "in_transit": F.col("in_transit").isNull(),
     }
     blockers = names_where({name: ~passed.eqNullSafe(True) for name, passed in tests.items()})
-    return lookup_join(_with_claims(stock.copies, stock), _liveness(stock), "biblionumber", "left").select(
+    claimed = _with_claims(stock.copies, stock)
+    return lookup_join(claimed, _liveness(stock), "biblionumber", "left", keys_like=stock.copies).select(
         *stock.copies.columns,
         is_held().eqNullSafe(True).alias("held"),
         (F.size(blockers) == 0).alias("available"),

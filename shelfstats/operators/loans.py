@@ -58,6 +58,18 @@ def dated_loans(loans: DataFrame, copies: DataFrame) -> DataFrame:
     return titled.groupBy("issue_id", "biblionumber").agg(F.max("issuedate").alias("issuedate"))
 
 
+def loan_spans(loans: DataFrame) -> DataFrame:
+    """Each loan that lasted some time, from its ``issuedate`` to its ``returndate``, or null if still out."""
+    returned = F.col("returndate")
+    return (
+        loans.where(F.col("itemnumber").isNotNull() & F.col("issuedate").isNotNull())
+        .groupBy("issue_id", "itemnumber", "issuedate")
+        .agg(F.max("returndate").alias("returndate"), F.max("is_current").alias("is_current"))
+        .where((returned > F.col("issuedate")) | (returned.isNull() & F.col("is_current")))
+        .drop("is_current")
+    )
+
+
 def union_loans(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """The distinct pairs of ``issue_id`` and ``biblionumber``."""
     titled = loans_with_title(loans.select("issue_id", "itemnumber"), copies)

@@ -36,7 +36,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return route_requests(requests).select("request_id", "requested_at", "routed", "biblionumber").distinct()
 
 
-def with_status(routed: DataFrame, records: DataFrame) -> DataFrame:
+def with_status(routed: DataFrame, records: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
     """Add the ``status`` of each routed request, and all columns of the record that it finds."""
     status = (
         F.when(~F.col("routed"), "no_route")
@@ -44,7 +44,8 @@ def with_status(routed: DataFrame, records: DataFrame) -> DataFrame:
         .when(F.col("is_stored"), "found")
         .otherwise("not_found")
     )
-    answered = lookup_join(routed, records.withColumn("is_stored", F.lit(True)), "biblionumber", "left")
+    stored = records.withColumn("is_stored", F.lit(True))
+    answered = lookup_join(routed, stored, "biblionumber", "left", keys_like=keys_like)
     return answered.withColumn("status", status).drop("is_stored")
 
 
@@ -54,8 +55,8 @@ def _http_status(status: Column) -> Column:
 
 def lookup_records(requests: DataFrame, records: DataFrame) -> DataFrame:
     """One row per ``request_id`` with its status and, if found, the record. No request can fail the job."""
-    routed = route_requests(requests).select("request_id", "routed", "biblionumber").distinct()
-    answered = with_status(routed, records.withColumns(filled_record_lists()))
+    routed = route_requests(requests).select("request_id", "routed", "biblionumber")
+    answered = with_status(routed.distinct(), records.withColumns(filled_record_lists()), keys_like=routed)
     http_status = _http_status(F.col("status")).alias("http_status")
     return answered.select("request_id", "status", http_status, *RECORDS.names)
 

@@ -4,7 +4,7 @@ A window sends each group to one task, and a window without groups the whole tab
 *slices*, contiguous ranges of the sort order that each fit a task. A window runs within each slice, and one
 summary row per slice carries its result over to the next.
 
-``order`` must tell all rows of a group apart.
+``order`` is ascending, with nulls first, and must tell all rows of a group apart.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,10 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfstats.operators.skew import shuffle_partitions
-from shelfstats.workspace import materialize
+from shelfstats.frames import once
+from shelfstats.operators.skew import rereadable, shuffle_partitions
 
 SLICE = "_slice"
+_SAMPLE_PER_SLICE = 100
 Order = Sequence[Column | str]
 
 
@@ -26,13 +27,35 @@ def newest(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return last.select(*by, "_last.*").select(rows.columns)
 
 
-def sliced(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec]:
-    """The rows with their ``SLICE`` number, and the window over one group's part of one slice.
+def _slice_bounds(keys: DataFrame, n_slices: int) -> Column:
+    """A sorted array of the values of ``key`` at which slices 1 and up begin, from a sample of fixed size per slice."""
+    chance = _SAMPLE_PER_SLICE * n_slices / F.greatest(keys.agg(F.count("*")).scalar(), F.lit(1))
+    sample = keys.where(F.rand(0) < chance).agg(F.sort_array(F.collect_list("key")).alias("keys"))
 
-    The ranges are drawn anew whenever the result is planned, so use it once or materialize it.
-    """
-    ranges = rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
-    one_per_task = ranges.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+    def first_key(number: Column) -> Column:
+        return F.get("keys", (number / n_slices * F.size("keys")).cast("int"))
+
+    bounds = sample.select(once(F.col("keys")).alias("keys"))
+    bounds = bounds.select(F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(n_slices)), first_key)).alias("keys"))
+    return keys.sparkSession.createDataFrame(bounds.toArrow(), bounds.schema.toNullable()).scalar()
+
+
+def sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The rows with their ``SLICE`` number, found by a binary search. Nothing is shuffled yet."""
+    rows, n_slices = rereadable(rows), shuffle_partitions(rows.sparkSession)
+    parts = (F.col(part) if isinstance(part, str) else part for part in (*by, *order))
+    key = F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
+    bounds = _slice_bounds(rows.select(key.alias("key")), n_slices)
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for power in reversed(range((n_slices - 1).bit_length())):
+        lies_beyond = F.get(bounds, F.col(SLICE) + (2**power - 1)) <= key
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(lies_beyond, 2**power).otherwise(0))
+    return rows
+
+
+def slice_window(parts: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec]:
+    """``sliced`` rows after their one shuffle, a slice to a task, and the window over one group's part of a slice."""
+    one_per_task = parts.repartitionById(shuffle_partitions(parts.sparkSession), SLICE)
     return one_per_task, Window.partitionBy(*by, SLICE).orderBy(*order)
 
 
@@ -50,11 +73,10 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Order, totals: Map
     """Add, under each name in ``totals``, the sum of its non-null value over the group up to this row."""
     if not by:
         return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, totals).drop("_all")
-    parts, window = sliced(rows, by, order)
-    local = materialize(
-        parts.withColumns({f"_local_{name}": F.sum(value).over(so_far(window)) for name, value in totals.items()})
-    )
-    per_slice = local.groupBy(SLICE, *by).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    parts = sliced(rows, by, order)
+    dealt, window = slice_window(parts, by, order)
+    local = dealt.withColumns({f"_local_{name}": F.sum(value).over(so_far(window)) for name, value in totals.items()})
+    per_slice = parts.groupBy(SLICE, *by).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
     # Only the first group of a slice can have begun earlier, so at most one row per slice is broadcast.
     carries = (
         per_slice.select(
@@ -77,7 +99,7 @@ def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> Dat
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
     """Add the ``value`` of the group's previous row as column ``name``; null for its first row."""
-    parts, window = sliced(rows, by, order)
+    parts, window = slice_window(sliced(rows, by, order), by, order)
     inside = parts.withColumns(
         {
             name: F.lag(value).over(window),

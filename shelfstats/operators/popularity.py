@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.times import as_utc, month_end, months_before
 from shelfstats.operators.holdings import item_counts
-from shelfstats.operators.loans import dated_loans, issued_by, issued_within, recent_loans
-from shelfstats.operators.ordering import SLICE, carried_in, running_totals, sliced, so_far
+from shelfstats.operators.loans import dated_loans, issued_by, issued_within, loan_spans, recent_loans
+from shelfstats.operators.ordering import SLICE, carried_in, running_totals, slice_window, sliced, so_far
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
 
@@ -20,8 +20,9 @@ def popularity_ranks(copies: DataFrame, counts: DataFrame) -> DataFrame:
     month, then by id. ``running_share`` is the part of all loans that the places up to this one account for.
     """
     titles = copies.select("biblionumber").distinct().join(counts, "biblionumber", "left").fillna(0)
-    order = [F.desc("checkouts_6m"), F.desc("checkouts_1m"), "biblionumber"]
-    placed = running_totals(titles, [], order, {"place": F.lit(1), "loans_so_far": F.col("checkouts_6m")})
+    order = [-F.col("checkouts_6m"), -F.col("checkouts_1m"), "biblionumber"]
+    totals = {"place": F.lit(1), "loans_so_far": F.col("checkouts_6m")}
+    placed = materialize(running_totals(titles, [], order, totals))
     tied = placed.groupBy("checkouts_6m")
     ranks = materialize(tied.agg(F.min("place").alias("popularity_rank"), F.sum("checkouts_6m").alias("loans")))
     running_share = F.try_divide("loans_so_far", ranks.agg(F.sum("loans")).scalar()).alias("running_share")
@@ -78,35 +79,19 @@ def popularity_backfill(loans: DataFrame, copies: DataFrame, as_of: datetime, mo
     )
 
 
-def _loan_spans(loans: DataFrame) -> DataFrame:
-    """Each loan that lasted some time, from its ``issuedate`` to its ``returndate``, or null if still out."""
-    returned = F.col("returndate")
-    return (
-        loans.where(F.col("itemnumber").isNotNull() & F.col("issuedate").isNotNull())
-        .groupBy("issue_id", "itemnumber", "issuedate")
-        .agg(F.max("returndate").alias("returndate"), F.max("is_current").alias("is_current"))
-        .where((returned > F.col("issuedate")) | (returned.isNull() & F.col("is_current")))
-        .drop("is_current")
-    )
-
-
 def peak_loans(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """The most loans of each title that were ever out at once, and the first time at which that happened.
 
     At one instant, returns come before issues. A title's timeline is swept in slices, each of which reports
     its net change and its own peak; adding the loans carried into a slice makes that peak absolute.
     """
-    titles = copies.select("itemnumber", "biblionumber")
-    events = (
-        lookup_join(_loan_spans(loans), titles, "itemnumber", keys_like=loans)
-        .select(
-            "biblionumber",
-            F.stack(F.lit(2), "issuedate", F.lit(1), "returndate", F.lit(-1)).alias("at", "delta"),
-            F.hash("issue_id", "itemnumber", "issuedate").alias("tie"),
-        )
-        .where(F.col("at").isNotNull())
-    )
-    parts, window = sliced(events, ["biblionumber"], ["at", "delta", "tie"])
+    titled = lookup_join(loan_spans(loans), copies.select("itemnumber", "biblionumber"), "itemnumber", keys_like=loans)
+    tie = F.hash("issue_id", "itemnumber", "issuedate").alias("tie")
+    spans = materialize(titled.select("biblionumber", "issuedate", "returndate", tie))
+    both_ends = F.stack(F.lit(2), "issuedate", F.lit(1), "returndate", F.lit(-1)).alias("at", "delta")
+    events = spans.select("biblionumber", both_ends, "tie").dropna()
+    title, order = ["biblionumber"], ["at", "delta", "tie"]
+    parts, window = slice_window(sliced(events, title, order), title, order)
     highest = F.max(F.struct("out", "earliness")).alias("top")
     per_slice = (
         parts.withColumns({"out": F.sum("delta").over(so_far(window)), "earliness": -F.unix_micros("at")})

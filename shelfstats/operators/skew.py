@@ -17,13 +17,13 @@ from shelfstats.workspace import materialize
 
 _SALT = "_salt"
 # A key is hot if it fills a quarter of an even partition, so there are at most four per partition. It is cut into
-# parts of which about 16 would fill one, small enough for hashing to spread them evenly.
+# parts of which 8 to 16 would fill one, small enough for hashing to spread them evenly.
 _HOT_KEYS_PER_PARTITION = 4
 _PARTS_PER_PARTITION = 16
 _SAMPLE_BYTES = 16 << 20
 _SAMPLE_BYTES_PER_PARTITION = 64 << 10
 _UNKNOWN_BYTES = 1 << 62
-_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias"}
+_ROW_BY_ROW_STEPS = {"Project", "Filter", "Generate", "Union", "SubqueryAlias", "LocalLimit", "GlobalLimit"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -73,7 +73,7 @@ def lookup_join(
     are spread over the partitions, and only the lookup rows of those keys are repeated to meet them.
 
     Finding the hot keys takes a pass over the keys of ``keys_like``, a stored table with about the same ones.
-    Without it the facts serve, and are made ``rereadable`` so that no join or aggregation runs twice.
+    Failing that the facts serve, and are made ``rereadable`` so that no join or aggregation runs twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
@@ -84,7 +84,7 @@ def lookup_join(
     if input_bytes(facts) <= small:
         return facts.join(lookup.join(F.broadcast(facts.select(keys)), keys, "left_semi"), keys, how)
 
-    if keys_like is None:
+    if keys_like is None or not _is_scan(_plan(keys_like)):
         facts = keys_like = rereadable(facts)
     salts = _salts_per_key(keys_like, keys, shuffle_partitions(spark))
     if salts is not None:
@@ -107,9 +107,9 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Col
     filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
     hot = counts.where((F.col("count") > 1) & (filled > 1 / _HOT_KEYS_PER_PARTITION)).select("value", filled)
 
-    # Rounding the parts to powers of two leaves a few sets to look a key up in, however many keys are hot.
+    # Cutting the parts down to powers of two leaves a few sets to look a key up in, however many keys are hot.
     by_parts = defaultdict(list)
     for value, share in hot.collect():
-        by_parts[2 ** round(math.log2(share * _PARTS_PER_PARTITION))].append(f"{value}L")
+        by_parts[2 ** math.floor(math.log2(share * _PARTS_PER_PARTITION))].append(f"{value}L")
     cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {parts}" for parts, values in by_parts.items())
     return F.expr(f"CASE {cases} ELSE 1 END") if cases else None

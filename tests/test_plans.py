@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from shelfstats.operators import skew
 from shelfstats.plans.registry import QUERIES
 
 
@@ -41,6 +42,30 @@ def test_only_a_small_lookup_side_is_broadcast(plan, spark):
     assert "Broadcast" not in plan("checkout_counts")
 
 
+@pytest.mark.parametrize(
+    "name", ["lookup_records", "match_publications", "onloan_mismatches", "stuck_transfers", "rebalance_copies"]
+)
+def test_the_search_for_hot_keys_repeats_no_join_or_aggregation(large_scale, odd_folder, monkeypatch, capsys, name):
+    search = skew._salts_per_key
+    monkeypatch.setattr(skew, "_salts_per_key", lambda rows, *rest: rows.explain() or search(rows, *rest))
+    QUERIES[name](large_scale, odd_folder)
+    searched = capsys.readouterr().out
+    assert "Scan" in searched and not re.search("Exchange|Join|Aggregate", searched)
+
+
+def test_an_upsert_matches_publications_once(large_scale, odd_folder, monkeypatch, capsys):
+    writer = type(large_scale.range(0)).write
+    monkeypatch.setattr(type(large_scale.range(0)), "write", property(lambda rows: rows.explain() or writer.fget(rows)))
+    QUERIES["graph_upsert"](large_scale, odd_folder)
+    assert len(re.findall(r"Filter .*predicate#\d+ = recordId", capsys.readouterr().out)) == 1
+
+
+def test_the_events_of_all_loans_are_shuffled_once_before_their_window(large_scale, odd_folder, capsys):
+    QUERIES["peak_loans"](large_scale, odd_folder).explain()
+    below_window = capsys.readouterr().out.rpartition("Window [")[2].partition("FileScan")[0]
+    assert "Generate stack" in below_window and below_window.count("Exchange") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit\n.*\n.*row_number\(\), 10, Partial", plan("top_available_by_branch"))
     assert "TakeOrderedAndProject" in plan("trending_titles")

@@ -57,13 +57,13 @@ def test_a_join_that_cannot_be_salted_is_refused(spark):
 
 
 def test_a_hot_group_is_cut_into_slices(large_scale):
-    parts, _ = sliced(skewed(large_scale), ["key"], ["id"])
+    parts = sliced(skewed(large_scale), ["key"], ["id"])
     assert largest_share(parts, F.col(SLICE)) < 0.3
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_running_totals_equal_a_plain_window(large_scale, by):
-    rows, order = skewed(large_scale), [F.desc("amount"), "id"]
+    rows, order = skewed(large_scale), [-F.col("amount"), "id"]
     window = Window.partitionBy(*by).orderBy(*order)
     expected = rows.withColumns({"place": F.row_number().over(window), "total": F.sum("amount").over(window)})
     assert rows_of(running_totals(rows, by, order, {"place": F.lit(1), "total": F.col("amount")})) == rows_of(expected)
