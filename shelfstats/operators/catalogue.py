@@ -1,18 +1,18 @@
 """How the publications in the catalogue graph hang together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.frames import union_all
-from shelfstats.functions.lists import or_empty, sorted_codes
+from shelfstats.functions.lists import sorted_codes
 from shelfstats.functions.rdf import BELONGS_TO, is_link
-from shelfstats.operators.connectivity import component_roots, transitive_closure
-from shelfstats.operators.graph import matched_records
-from shelfstats.operators.ordering import newest
+from shelfstats.operators.connectivity import component_roots
+from shelfstats.operators.graph import title_links
+from shelfstats.operators.hierarchy import totals_below
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
 
-HUB_TITLES = 100
+_COUNTS = ("n_members", "n_titles", "items_total", "checkouts_6m")
 
 
 def publication_groups(triples: DataFrame) -> DataFrame:
@@ -36,25 +36,11 @@ def publication_groups(triples: DataFrame) -> DataFrame:
     return lookup_join(members.where(F.col("subject").isNotNull()), groups, "root").drop("root")
 
 
-def _memberships(triples: DataFrame) -> DataFrame:
-    """Each distinct ``node`` and ``subject`` that lies under it at any depth, or is that node.
-
-    Publications are leaves and far outnumber works and series, so they are attached after the closure.
-    """
-    placed = triples.where((F.col("predicate") == BELONGS_TO) & (F.col("object_type") == "iri"))
-    edges = placed.select(F.col("subject").alias("lower"), F.col("object").alias("upper"))
-    nodes = edges.select(F.col("upper").alias("lower"), "upper").distinct()
-    above = transitive_closure(lookup_join(edges, nodes.select("lower"), "lower", "left_semi")).unionByName(nodes)
-    children = placed.select("subject", F.col("object").alias("lower"))
-    under = lookup_join(children, above, "lower").select("subject", "upper")
-    return under.union(nodes).distinct().withColumnRenamed("upper", "node")
-
-
 def _added_up(parts: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the sums of the counts and the union of the ``availability`` lists."""
     # A part's counts are taken from the row of its first branch only, so one aggregation serves all columns.
     is_first = F.zeroifnull("position") == 0
-    sums = (F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("n_titles", "items_total", "checkouts_6m"))
+    sums = (F.sum(F.when(is_first, F.col(name))).alias(name) for name in _COUNTS)
     return (
         parts.select("*", F.posexplode_outer("availability").alias("position", "branch"))
         .groupBy(key)
@@ -62,32 +48,23 @@ def _added_up(parts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _node_parts(members: DataFrame, titles: DataFrame) -> DataFrame:
-    """Rows per ``node`` that add up to its distinct titles; as a rule, one row for each of those.
+def series_rollup(triples: DataFrame, records: DataFrame) -> DataFrame:
+    """For each work and series, the totals over all titles under it. A title counts once, by whatever paths.
 
-    A *hub* is a subject with very many titles, which must not be repeated for each node above it. A node takes
-    the totals of its largest hub as one row, and lists only the titles which that hub lacks.
+    Titles are vertices of the hierarchy too, below the subjects that match them. A letter tells the kinds apart.
     """
-    hubs = materialize(titles.groupBy("subject").count().where(F.col("count") > HUB_TITLES))
-    if hubs.isEmpty():
-        return lookup_join(members, titles, "subject").drop("subject").distinct()
-
-    hub_titles = materialize(lookup_join(titles, hubs, "subject", "left_semi").distinct())
-    hub_members = lookup_join(members, hubs, "subject")
-    largest = materialize(newest(hub_members, ["node"], ["count", "subject"]).drop("count"))
-    lesser = hub_members.drop("count").join(largest, ["subject", "node"], "left_anti")
-
-    of_others = lookup_join(members, lookup_join(titles, hubs, "subject", "left_anti"), "subject")
-    listed = of_others.unionByName(lookup_join(hub_titles, lesser, "subject")).drop("subject").distinct()
-    beside_hub = lookup_join(materialize(listed), largest, "node", "left")
-    lacking = lookup_join(beside_hub, hub_titles, ["subject", "biblionumber"], "left_anti")
-    return union_all([lacking, lookup_join(largest, _added_up(hub_titles, "subject"), "subject")])
 
+    def subject(name: str) -> Column:
+        return F.concat(F.lit("s"), name)
 
-def series_rollup(triples: DataFrame, records: DataFrame) -> DataFrame:
-    """For each work and series, the totals over all titles under it. A title counts once, by whatever paths."""
-    members = materialize(_memberships(triples))
-    values = records.select("biblionumber", F.lit(1).alias("n_titles"), "items_total", "checkouts_6m", "availability")
-    totals = _added_up(_node_parts(members, matched_records(triples, values)), "node")
-    sizes = members.groupBy("node").agg(F.count("*").alias("n_members"))
-    return sizes.join(totals, "node", "left").fillna(0).withColumn("availability", or_empty("availability"))
+    title = F.concat(F.lit("t"), F.col("biblionumber").cast("string"))
+    placed = triples.where((F.col("predicate") == BELONGS_TO) & (F.col("object_type") == "iri"))
+    matches = title_links(triples).select(title, subject("subject"))
+    edges = placed.select(subject("subject"), subject("object")).union(matches)
+    members = placed.select(F.explode(F.array(subject("subject"), subject("object"))).alias("vertex")).distinct()
+    titles = records.select(title.alias("vertex"), "items_total", "checkouts_6m", "availability")
+    weights = union_all([members.withColumn("n_members", F.lit(1)), titles.withColumn("n_titles", F.lit(1))])
+
+    nodes = placed.select(F.col("object").alias("node")).distinct().withColumn("vertex", subject("node"))
+    totals = totals_below(edges.toDF("lower", "upper"), weights, _added_up)
+    return nodes.join(totals, "vertex").drop("vertex").fillna(0)

@@ -1,13 +1,16 @@
 """Graph maintenance on a hand-made graph, and its laws on an odd one."""
 
+import random
+
 import pytest
 
-from shelfstats.operators import catalogue, graph
+from shelfstats.operators import catalogue, connectivity, graph, hierarchy, skew
 from shelfstats.plans.sql import load_sql
 from shelfstats.schemas import RECORDS, TRIPLES
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.tables import TableFolder
 from shelfstats.workspace import materialize
+from tests.odd_tables import write_tables
 from tests.small_library import GRAPH, NOW, SUMMARY
 from tests.support import assert_same_rows, frame, oracle, rows_of
 
@@ -67,11 +70,32 @@ def test_a_stored_graph_shows_its_updates_until_it_is_replaced(spark, triples, r
     assert (rows_of(store.triples()), store.applied()) == (sorted(UNMANAGED), 7)
 
 
-def test_a_rollup_is_the_same_when_subjects_are_treated_as_hubs(large_scale, odd_folder, monkeypatch):
-    monkeypatch.setattr(catalogue, "HUB_TITLES", 2)
-    tables = TableFolder(large_scale, odd_folder)
+def test_a_rollup_over_loops_diamonds_and_shared_titles_counts_each_once(spark, tmp_path):
+    chance = random.Random(0)
+    n_parents = chance.choices([0, 1, 2], [1, 4, 1], k=400)
+    edges = [(n, n // 25 * 25 + chance.randrange(25)) for n, count in enumerate(n_parents) for _ in range(count)]
+    edges += [(500 + n, 500 + (n + 1) % 8) for n in range(8)] + [(3, 500), (600, 600)]
+    graph_rows = [(f"v{lower}", "belongsTo", f"v{upper}", "iri") for lower, upper in edges]
+    graph_rows += [(f"v{chance.randrange(420)}", "recordId", str(chance.randrange(200)), "string") for _ in range(300)]
+    stored = [(title, NOW, title, 0, 1, None, chance.choice([None, [f"b{title % 30}", "a"]])) for title in range(180)]
+    tables = TableFolder(spark, write_tables(tmp_path, {"triples": graph_rows, "stored_records": stored}))
     rollup = catalogue.series_rollup(tables["triples"], tables["stored_records"])
-    assert_same_rows(rollup.toArrow(), oracle(odd_folder, load_sql("series_rollup")))
+    assert_same_rows(rollup.toArrow(), oracle(tables.path, load_sql("series_rollup")))
+
+
+def test_a_deep_chain_is_rolled_up_without_listing_its_pairs(spark, monkeypatch):
+    depth, written = 20_000, []
+    for module in (hierarchy, connectivity, skew):
+        monkeypatch.setattr(module, "materialize", lambda rows: written.append(table := materialize(rows)) or table)
+    numbers = spark.range(depth, numPartitions=1)
+    chain = numbers.selectExpr("string(id)", "'belongsTo'", "string(id + 1)", "'iri'")
+    # The title of the lowest level is linked half-way up as well.
+    links = numbers.selectExpr("string(id)", "'recordId'", f"string(IF(id = {depth // 2}, 0, id))", "'string'")
+    records = numbers.selectExpr("id biblionumber", "2L items_total", "1L checkouts_6m", "array('east') availability")
+    rollup = catalogue.series_rollup(chain.union(links).toDF(*TRIPLES.names), records)
+    expected = [(str(n), n + 1, min(n + 1, depth) - (n >= depth // 2)) for n in range(1, depth + 1)]
+    assert rows_of(rollup, "node", "n_members", "n_titles") == sorted(expected)
+    assert len(written) < 80 and max(table.count() for table in written) <= 2 * depth + 1
 
 
 def test_a_subject_with_many_titles_and_many_parents_is_not_multiplied_out(spark):
