@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.operators.documents import newer_than_stored, newest_documents, parse_documents, record_document
+from shelfstats.operators.ordering import numbered
 from shelfstats.schemas import BOOLEAN, NEW, RECORD_LINES, RECORDS, UPDATED, columns
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError
@@ -17,8 +18,10 @@ def export_records(records: DataFrame, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of an export as ``json_text``. Files have no arrival order, so ``line_id`` is a hash."""
-    return spark.read.text(path).select(F.xxhash64("value").alias("line_id"), F.col("value").alias("json_text"))
+    """The lines of a folder as ``json_text``, with ``line_id`` counting through the files in order of name."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    lines = materialize(spark.read.text(path).select(F.col("value").alias("json_text"), place.alias("place")))
+    return numbered(lines, [], ["place"], "line_id").select(RECORD_LINES.names)
 
 
 def import_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,5 +1,8 @@
 """Records as JSON documents in the record service's wire format, and back."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +36,42 @@ def record_document() -> Column:
     )
 
 
+def _within_parser_limits(text: Column) -> Column:
+    """The text; or, if it may be too much for Spark's JSON parser, a document with only its record fields.
+
+    That parser gives up at 1,000 digits, 1,000 levels of nesting or a name of 50,000 characters, even in a field
+    that is ignored. Only the rare lines that come near such sizes are handed to Python.
+    """
+    names = list(FIELD_NAMES.values())
+
+    def number(digits: str) -> int | float:
+        """All that matters of a number that cannot be a 64-bit integer is that it is none."""
+        return int(digits) if len(digits) <= 20 and digits.lstrip("-").isdigit() else 0.5
+
+    def trimmed(line: str) -> str | None:
+        try:
+            fields = json.loads(line, parse_int=number, parse_float=number, parse_constant=int)
+            return json.dumps({name: fields.get(name) for name in names}) if isinstance(fields, dict) else None
+        except (ValueError, RecursionError):
+            return None
+
+    @F.arrow_udf("string")
+    def trim(lines: pa.Array) -> pa.Array:
+        return pa.array([line and trimmed(line) for line in lines.to_numpy(zero_copy_only=False)], pa.string())
+
+    size = F.octet_length(text)
+    is_extreme = (size > 45_000) | (F.regexp_count(text, F.lit(r"[\[{]")) > 900) | text.rlike("(?<![0-9])[0-9]{300}")
+    return F.coalesce(trim(F.when((size > 900) & is_extreme, text)), text)
+
+
 def _typed_fields(lines: DataFrame) -> DataFrame:
     """Parse each line once, into one struct per record column: the JSON ``kind`` and the loosely cast ``value``.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     element of an array whose second is the text's own hash; anything in between displaces that seal.
     """
-    seal = F.xxhash64("json_text")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(","), seal.cast("string"), F.lit("]")))
+    seal, text = F.xxhash64("json_text"), _within_parser_limits(F.col("json_text"))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
     def field(name: str) -> Column:
         path = f"$[0].{FIELD_NAMES[name]}"

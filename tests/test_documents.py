@@ -85,6 +85,23 @@ def test_mangled_documents_are_judged_as_a_strict_parser_judges_them(spark):
     assert rows_of(parsed, "line_id", "biblionumber", "items_total", "branches") == expected
 
 
+def test_the_size_of_an_ignored_field_does_not_matter(spark):
+    others = ['"n":' + "9" * 1_200, '"n":0.' + "9" * 9_000, '"d":' + "[" * 1_100 + "]" * 1_100, f'"{"x" * 60_000}":1']
+    good = [f'{{"Biblionumber":7,{other},"Branches":["å"],"Updated":"2017-03-31T12:00:00Z"}}' for other in others]
+    bad = [good[0][:-1], good[0] + "1", good[1].replace('"n"', '"ItemsTotal"'), good[2].replace(":7", ":7.0")]
+    parsed = rows_of(parse_documents(lines(spark, good + bad)), "line_id", "biblionumber", "updated", "branches")
+    assert [row[1:] for row in parsed] == [(7, NOW, ["å"])] * len(good) + [(None, None, None)] * len(bad)
+
+
+def test_of_tied_lines_in_files_the_later_one_wins(large_scale, tmp_path):
+    (tmp_path / "backup").mkdir()
+    for name, titles, counts in [("a.json", 40, (1, 2, 3)), ("b.json", 20, (5, 4))]:
+        texts = (f'{{"Biblionumber":{100 + title},"ItemsTotal":{n}}}\n' for n in counts for title in range(titles))
+        (tmp_path / "backup" / name).write_text("".join(texts))
+    restored = restore_records(filled_store(large_scale, tmp_path), read_lines(large_scale, f"{tmp_path}/backup"))
+    assert rows_of(restored, "biblionumber", "items_total") == [(100 + n, 4 if n < 20 else 3) for n in range(40)]
+
+
 def test_a_strict_import_writes_nothing_if_a_line_is_bad(spark, tmp_path):
     with pytest.raises(SourceError, match="Line 1 "):
         import_records(lines(spark, ['{"Biblionumber":1}', "{"]), str(tmp_path), strict=True)
