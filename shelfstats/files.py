@@ -35,6 +35,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    system, location = locate(spark, path)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a small JSON file."""
     system, location = locate(spark, path)

@@ -16,9 +16,6 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 timestamps carry no statistics, so date filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Every cycle and every stream batch repeats the same plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down the building of plans.

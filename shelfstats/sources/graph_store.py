@@ -1,10 +1,13 @@
 """The catalogue graph as a table that is updated or replaced, all or nothing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.functions.rdf import is_link
 from shelfstats.operators.graph import value_triples, without_values
 from shelfstats.schemas import PUBLICATIONS, TRIPLES
+from shelfstats.sources.retention import Freed, claim, numbered_below, release
 from shelfstats.sources.versioned import Version, VersionedTable
 
 
@@ -44,12 +47,19 @@ class GraphStore:
         return self._loaded.read().where(is_link())
 
     def replace(self, triples: DataFrame) -> DataFrame:
-        """Make these distinct triples the whole graph, and return it as read back."""
-        return self._loaded.replace(triples, applied=self.applied())
+        """Make these distinct triples the whole graph, and return it as read back, with any further columns."""
+        return replace(self._loaded, schema=triples.schema).replace(triples, applied=self.applied())
 
     def update(self, publications: DataFrame, mark: int | None = None) -> None:
         """Replace the managed triples of some subjects, one row of values each, unless ``mark`` is reached."""
-        self._updates_of(self._loaded.latest()).upsert(publications, mark)
+        updates = self._updates_of(self._loaded.latest())
+        claim(self._spark, updates.path)
+        updates.upsert(publications, mark)
+
+    def expire(self, keep: int) -> Freed:
+        """Give up all but the last ``keep`` loads, and all but the last ``keep`` updates of the newest."""
+        freed = self._loaded.expire(keep) + self._updates_of(self._loaded.latest()).expire(keep)
+        return freed + release(self._spark, numbered_below(self._spark, f"{self._path}/updates", self._loaded.oldest()))
 
     def _updates_of(self, load: Version) -> VersionedTable:
         """Each load has its own updates, so the commit that replaces the graph also ends them."""

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfstats.functions.lists import filled_record_lists
 from shelfstats.functions.times import from_micros, to_micros
-from shelfstats.schemas import DELETED, NEW, RECORDS, UPDATED
+from shelfstats.schemas import COPY_CHANGES, DELETED, NEW, RECORDS, UPDATED
+from shelfstats.sources.retention import Freed, claim, numbered_below, release
 from shelfstats.sources.versioned import Version, VersionedTable
 
 
@@ -29,6 +30,10 @@ class RecordStore:
         """The last complete commit."""
         return self._table.latest()
 
+    def version(self, number: int) -> Version:
+        """An earlier commit, counting from 1. Fails if it has expired."""
+        return self._table.version(number)
+
     def records(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
         """Every record, or those ``among`` some distinct ids, now or as of a commit. Lists are never null."""
         return self._table.read(version, among=among)
@@ -93,6 +98,12 @@ class RecordStore:
         """
         return (v for v in self._table.versions_after(number) if with_snapshot or v.change_folders)
 
-    def expired_folders(self, keep: int) -> list[str]:
-        """The folders that are no longer needed once every follower is within ``keep`` commits of the newest."""
-        return self._table.expired_folders(keep)
+    def copy_changes(self) -> VersionedTable:
+        """The last change of each copy that has been applied since the last whole cycle."""
+        path = f"{self.path}/copy_changes/{self.latest().mark}"
+        return VersionedTable(self.spark, claim(self.spark, path), COPY_CHANGES, key=["itemnumber"])
+
+    def expire(self, keep: int, *, needed_from: int | None = None) -> Freed:
+        """Give up the records and feeds of all commits but the last ``keep`` and those ``needed_from`` a number on."""
+        outdated = numbered_below(self.spark, f"{self.path}/copy_changes", self.latest().mark or 0)
+        return self._table.expire(keep, needed_from=needed_from) + release(self.spark, outdated)

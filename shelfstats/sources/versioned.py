@@ -10,17 +10,23 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstats import files
 from shelfstats.frames import labelled_union, no_rows, union_all
 from shelfstats.operators.skew import lookup_join
-from shelfstats.schemas import DELETED, STRING, UPDATED, columns
+from shelfstats.schemas import BIGINT, DELETED, STRING, UPDATED, columns
+from shelfstats.sources.retention import Freed, claim, numbered_below, release
 
 # So many folders of one generation are combined into one, before reading them all begins to hurt.
 MAX_FOLDERS = 12
+_BUCKET = "key_bucket"
+
+
+class ExpiredCommit(LookupError):
+    """A commit has been given up, and can no longer be read."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,7 @@ class Version:
     change_folders: Sequence[str] = ()
     mark: int | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
+    buckets: int = 0
 
     def covers(self, mark: int | None) -> bool:
         """Whether the work that ``mark`` stands for is already part of this state."""
@@ -48,7 +55,8 @@ class VersionedTable:
 
     Every write takes an optional ``mark``, a rising number such as a stream's batch id. A write whose mark
     has been reached is skipped, which makes it safe to repeat a job after a stop. Each file is sorted by
-    ``sort_by``, or else by the key, so that a filter on those columns skips most of it.
+    ``sort_by``, or else by the key, so that a filter on those columns skips most of it. With ``buckets``,
+    rows lie in so many folders by a hash of the first key column; the first write fixes their number.
     """
 
     spark: SparkSession
@@ -57,52 +65,79 @@ class VersionedTable:
     key: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    buckets: int = 0
+
+    def oldest(self) -> int:
+        """The number of the first commit that has not expired."""
+        names = files.names_in(self.spark, f"{self.path}/oldest")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=1)
 
     def version(self, number: int) -> Version:
         """The state after commit ``number``."""
-        return Version(**files.read_json(self.spark, self._commit_file(number))) if number else Version()
+        if 0 < number < self.oldest():
+            raise ExpiredCommit(f"Commit {number} of {self.path} has expired")
+        return self._state(number)
 
     def latest(self) -> Version:
-        """The newest state. Commits are numbered without gaps, so a search finds it without a listing."""
-        number, stride = 0, 1
+        """The newest state. Commits are numbered without gaps, so a search finds it without listing them."""
+        number, stride = self.oldest() - 1, 1
         while stride:
             if files.exists(self.spark, self._commit_file(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return self.version(number)
+        return self._state(number)
 
     def versions_after(self, number: int | None) -> Iterator[Version]:
-        """The commits that follow ``number``, oldest first."""
-        return map(self.version, range((number or 0) + 1, self.latest().number + 1))
+        """The commits that follow ``number``, or without one all that have not expired, oldest first."""
+        return map(self.version, range(number + 1 if number else self.oldest(), self.latest().number + 1))
 
-    def expired_folders(self, keep: int) -> list[str]:
-        """The data folders that only commits before the last ``keep`` need, for a retention job to remove."""
+    def expire(self, keep: int, *, needed_from: int | None = None) -> Freed:
+        """Give up all commits but the last ``keep`` and those ``needed_from`` some number on, and release their files.
+
+        The commits are marked first, so a stop leaves no half-readable one. Abandoned writes go too: a folder is
+        named after the commit that it is meant for, and once that number is taken, it can never count.
+        """
         if keep < 1:
             raise ValueError("The newest commit must be kept")
-        needs = [{*version.row_folders, *version.change_folders} for version in self.versions_after(None)]
-        expired = set().union(*needs[:-keep]).difference(*needs[-keep:])
-        return [path for folder in sorted(expired) if files.exists(self.spark, path := f"{self.path}/{folder}")]
+        newest = self.latest().number
+        oldest = min(newest - keep + 1, newest if needed_from is None else needed_from)
+        if oldest > self.oldest():
+            files.publish_json(self.spark, claim(self.spark, f"{self.path}/oldest/{oldest:012d}.json"), {})
+        kept = map(self._state, range(self.oldest(), newest + 1))
+        needed = {folder for version in kept for folder in (*version.row_folders, *version.change_folders)}
+        unneeded = [
+            f"{self.path}/data/{name}"
+            for name in files.names_in(self.spark, f"{self.path}/data")
+            if f"data/{name}" not in needed and name.rpartition("-")[0] <= f"{newest:012d}"
+        ]
+        for folder in ("commits", "oldest"):
+            unneeded += numbered_below(self.spark, f"{self.path}/{folder}", self.oldest())
+        return release(self.spark, unneeded)
 
     def read(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
         """The rows of a version, by default the newest.
 
         ``among`` has distinct values of some columns, and selects the rows with those values. It is applied
-        before the changes are, so that a few rows can be fetched without shuffling the table.
+        before the changes are, so that a few rows can be fetched without shuffling the table. Of a table with
+        buckets, only those are read in which the values lie.
         """
+        version = version or self.latest()
+        buckets, pending = self._buckets_of(among, version), list(version.change_folders)
 
-        def chosen(rows: DataFrame) -> DataFrame:
-            return rows if among is None else lookup_join(rows, among, among.columns, "left_semi")
+        def chosen(rows: DataFrame, keys_like: DataFrame) -> DataFrame:
+            return rows if among is None else lookup_join(rows, among, among.columns, "left_semi", keys_like=keys_like)
 
-        version = version or self.latest()
-        base, pending = self._scan(version.row_folders, self.schema), list(version.change_folders)
+        base = self._scan(version.row_folders, self.schema, buckets)
         if pending and not version.row_folders:
             # The merge that first filled the table is as large as the table, so it is not aggregated again.
-            base = _surviving(self._scan([pending.pop(0)], self._change_schema))
-        rows = chosen(base)
+            base = _surviving(self._scan([pending.pop(0)], self._change_schema, buckets))
+        rows = chosen(base, base)
         if pending:
-            changes = self._net_changes(pending)
-            rows = rows.join(changes, list(self.key), "left_anti").unionByName(chosen(_surviving(changes)))
+            scans = [self._scan([folder], self._change_schema, buckets) for folder in pending]
+            changes = self._net_changes(scans)
+            rows = rows.join(changes, list(self.key), "left_anti")
+            rows = rows.unionByName(chosen(_surviving(changes), union_all(scans)))
         return rows.select(self.schema.names)
 
     def changes(self, version: Version) -> DataFrame:
@@ -113,7 +148,7 @@ class VersionedTable:
         """Make ``rows`` the whole table, and return it as read back. ``notes`` stay with later versions."""
         state = self.latest()
         if not state.covers(mark):
-            folders, notes = [self._write(rows, self.schema)], {**state.notes, **notes}
+            folders, notes = [self._write(rows, self.schema, state)], {**state.notes, **notes}
             state = self.commit(state.successor(mark, row_folders=folders, change_folders=[], notes=notes))
         return self.read(state)
 
@@ -123,7 +158,7 @@ class VersionedTable:
         if state.change_folders:
             raise ValueError(f"{self.path} is merged into, and earlier changes would hide appended rows")
         if not state.covers(mark):
-            folders = [*self._folded(state), self._write(rows, self.schema)]
+            folders = [*self._folded(state), self._write(rows, self.schema, state)]
             state = self.commit(state.successor(mark, row_folders=folders))
         return self._scan(state.row_folders[-1:], self.schema)
 
@@ -144,13 +179,13 @@ class VersionedTable:
     def stage_merge(self, onto: Version, changes: DataFrame, mark: int | None = None) -> Version:
         """Write the files of a merge. Readers see nothing of it until the result is committed."""
         if len(onto.change_folders) >= MAX_FOLDERS:
-            onto = replace(onto, row_folders=[self._rewrite(self.read(onto))], change_folders=[])
-        folders = [*onto.change_folders, self._write(changes, self._change_schema)]
+            onto = replace(onto, row_folders=[self._rewrite(self.read(onto), onto)], change_folders=[])
+        folders = [*onto.change_folders, self._write(changes, self._change_schema, onto)]
         return onto.successor(mark, change_folders=folders)
 
     def commit(self, staged: Version) -> Version:
         """Make a staged state the newest. Fails if another commit has come in between."""
-        files.publish_json(self.spark, self._commit_file(staged.number), asdict(staged))
+        files.publish_json(self.spark, claim(self.spark, self._commit_file(staged.number)), asdict(staged))
         return staged
 
     @property
@@ -160,21 +195,40 @@ class VersionedTable:
     def _commit_file(self, number: int) -> str:
         return f"{self.path}/commits/{number:012d}.json"
 
-    def _write(self, rows: DataFrame, schema: StructType) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _state(self, number: int) -> Version:
+        if number:
+            return Version(**files.read_json(self.spark, self._commit_file(number)))
+        return Version(buckets=self.buckets)
+
+    def _bucket(self, version: Version) -> Column:
+        first = self.schema[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), F.lit(version.buckets))
+
+    def _buckets_of(self, among: DataFrame | None, version: Version) -> list[int] | None:
+        if among is None or not version.buckets or self.key[0] not in among.columns:
+            return None
+        return [bucket for (bucket,) in among.select(self._bucket(version)).distinct().collect()]
+
+    def _write(self, rows: DataFrame, schema: StructType, onto: Version) -> str:
+        folder, partitions = f"data/{onto.number + 1:012d}-{uuid.uuid4().hex}", list(self.partition_by)
         rows = rows.select(schema.names).to(schema)
+        if onto.buckets:
+            rows = rows.withColumn(_BUCKET, self._bucket(onto)).hint("rebalance", _BUCKET)
+            partitions.append(_BUCKET)
         if order := self.sort_by or self.key:
-            rows = rows.sortWithinPartitions(*self.partition_by, *order)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
+            rows = rows.sortWithinPartitions(*partitions, *order)
+        rows.write.partitionBy(*partitions).parquet(claim(self.spark, f"{self.path}/{folder}"))
         return folder
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        scans = [self.spark.read.schema(schema).parquet(f"{self.path}/{folder}") for folder in folders]
-        return union_all(scans).select(schema.names) if scans else no_rows(self.spark, schema)
+    def _scan(self, folders: Sequence[str], schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        stored = schema if buckets is None else columns(schema, **{_BUCKET: BIGINT})
+        rows = union_all(self.spark.read.schema(stored).parquet(f"{self.path}/{folder}") for folder in folders)
+        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).select(schema.names)
 
-    def _net_changes(self, folders: Sequence[str]) -> DataFrame:
+    def _net_changes(self, scans: Sequence[DataFrame]) -> DataFrame:
         """The last change of each key."""
-        scans = [self._scan([folder], self._change_schema) for folder in folders]
         if len(scans) == 1:
             return scans[0]
         values = F.struct(*(name for name in self._change_schema.names if name not in self.key))
@@ -185,13 +239,15 @@ class VersionedTable:
         """The appended folders, combined like the digits of a counter so that a row is seldom rewritten."""
         folders, count = list(version.row_folders), version.number
         while count and count % MAX_FOLDERS == 0:
-            folders[-MAX_FOLDERS:] = [self._rewrite(self._scan(folders[-MAX_FOLDERS:], self.schema))]
+            folders[-MAX_FOLDERS:] = [self._rewrite(self._scan(folders[-MAX_FOLDERS:], self.schema), version)]
             count //= MAX_FOLDERS
         return folders
 
-    def _rewrite(self, rows: DataFrame) -> str:
-        """Write rows into well-sized files, each with its own range of keys."""
-        return self._write(rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance"), self.schema)
+    def _rewrite(self, rows: DataFrame, onto: Version) -> str:
+        """Write rows into well-sized files, each with its own bucket or range of keys."""
+        if not onto.buckets:
+            rows = rows.repartitionByRange(*self.key) if self.key else rows.hint("rebalance")
+        return self._write(rows, self.schema, onto)
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

@@ -1,48 +1,84 @@
 """Holdings and availability, kept current between cycles from the change log of the copies."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfstats.frames import no_rows, union_all
 from shelfstats.operators.changes import diff_snapshots, is_change
-from shelfstats.operators.copy_log import net_changes, of_titles, touched_titles
-from shelfstats.operators.holdings import title_stock
-from shelfstats.schemas import BIGINT, CODES, COPIES, PUBLISHED_VALUES, UNCHANGED, Stock, columns
+from shelfstats.operators.copy_log import CHANGE_ORDER, is_delete
+from shelfstats.operators.holdings import claims, title_stock
+from shelfstats.operators.ordering import newest
+from shelfstats.schemas import (
+    BIBLIOITEMS,
+    BIGINT,
+    BRANCHTRANSFERS,
+    CODES,
+    COPIES,
+    COPY_CHANGES,
+    DELETED,
+    PUBLISHED_VALUES,
+    RESERVES,
+    TIMESTAMP,
+    UNCHANGED,
+    UPDATED,
+    Stock,
+    columns,
+)
+from shelfstats.session import side_by_side
 from shelfstats.streaming.job import StreamJob
+from shelfstats.streaming.state import keep_newer
 from shelfstats.workspace import temporary_table
 
 _TITLES = columns(biblionumber=BIGINT, items_total=BIGINT, branches=CODES, availability=CODES)
+_LAST_CHANGES = columns(COPY_CHANGES, former=columns(changed_at=TIMESTAMP, change_id=BIGINT, biblionumber=BIGINT))
+
+
+def _away_if_claimed(copies: DataFrame, claimed: DataFrame) -> DataFrame:
+    """The copies, with those that a hold or a transfer claims at no branch, which keeps them off the shelf."""
+    marked = copies.join(claimed.select("itemnumber", F.lit(True).alias("claimed")), "itemnumber", "left")
+    return marked.withColumn("holdingbranch", F.when(F.col("claimed").isNull(), F.col("holdingbranch")))
 
 
 class Availability(StreamJob):
-    """Each title's copy count and branch lists, starting from ``stock`` and following its copy changes."""
+    """Each title's copy count and branch lists, starting from ``stock`` and following its copy changes.
+
+    All that a batch looks up is kept in buckets, by copy or by title, so it reads only those that it touches.
+    """
 
     def __init__(self, stock: Stock, path: str) -> None:
         super().__init__(stock.copies.sparkSession, path)
         self._stock = stock
-        self._copies = self.table("copies", COPIES, ["itemnumber"])
+        self._last_changes = self.table("last_changes", _LAST_CHANGES, ["itemnumber"])
+        self._claims = self.table("claims", columns(itemnumber=BIGINT), ["itemnumber"])
+        self._entries = self.table("entries", BIBLIOITEMS, ["biblionumber"])
+        self._copies = self.table("copies", COPIES, ["biblionumber", "itemnumber"])
         self._titles = self.table("titles", _TITLES, ["biblionumber"])
 
     def set_up(self) -> None:
-        """Write the opening copies and titles."""
-        self._copies.replace(self._stock.copies, self.BEFORE_FIRST_BATCH)
-        self._titles.replace(title_stock(self._stock), self.BEFORE_FIRST_BATCH)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Spark's state keeps the newest change of each copy, deletes included, so a late one loses to it."""
-        return net_changes(stream)
+        """Write the opening state. A copy's first "change" gives its title and has no time, so any other beats it."""
+        stock, mark = self._stock, self.BEFORE_FIRST_BATCH
+        placed = union_all([stock.copies.select("itemnumber", "biblionumber"), no_rows(self.spark, _LAST_CHANGES)])
+        side_by_side(
+            self.spark,
+            lambda: self._last_changes.replace(placed, mark),
+            lambda: self._claims.replace(claims(stock), mark),
+            lambda: self._entries.replace(stock.biblioitems, mark),
+            lambda: self._copies.replace(_away_if_claimed(stock.copies, claims(stock)), mark),
+            lambda: self._titles.replace(title_stock(stock), mark),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the changed copies, then recompute the titles that they have left or joined."""
-        if self._copies.latest().covers(batch_id):
-            # A replayed batch has been stored already, but Spark saves its state only as the batch is read.
-            batch.write.format("noop").mode("append").save()
-        changes = self._copies.merge(batch, batch_id)
-        previous = self._copies.version(self._copies.latest().number - 1)
-        before = self._copies.read(previous, among=changes.select("itemnumber"))
-        with temporary_table(touched_titles(before, changes)) as titles:
-            copies, entries = self._copies.read(among=titles), of_titles(self._stock.biblioitems, titles)
-            fresh = title_stock(replace(self._stock, copies=copies, biblioitems=entries))
+        """Store the changes that are not outdated, then recompute the titles that their copies have left or joined."""
+        arrived = newest(batch, ["itemnumber"], CHANGE_ORDER)
+        changes = keep_newer(self._last_changes, arrived, batch_id, [*CHANGE_ORDER, "biblionumber"])
+        moved_off = is_delete() | (F.col("former.biblionumber") != F.col("biblionumber"))
+        leaving = changes.where(moved_off).select("former.biblionumber", "itemnumber").dropna()
+        joining = _away_if_claimed(changes.where(~is_delete()), self._claims.read(among=changes.select("itemnumber")))
+        moves = union_all([leaving.withColumn("change_type", F.lit(DELETED)), joining]).fillna(UPDATED, "change_type")
+
+        with temporary_table(self._copies.merge(moves, batch_id).select("biblionumber").distinct()) as titles:
+            unclaimed = no_rows(self.spark, RESERVES), no_rows(self.spark, BRANCHTRANSFERS)
+            fresh = title_stock(Stock(self._entries.read(among=titles), self._copies.read(among=titles), *unclaimed))
             diff = diff_snapshots(self._titles.read(among=titles), fresh, PUBLISHED_VALUES)
             feed = diff.where(~is_change(UNCHANGED)).select("biblionumber", "new.*", "change_type")
             self._titles.merge(feed, batch_id)

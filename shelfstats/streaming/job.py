@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from shelfstats.operators.skew import shuffle_partitions
+from shelfstats.schemas import DATE, TIMESTAMP
+from shelfstats.sources.retention import Freed
 from shelfstats.sources.versioned import VersionedTable
 
+_MAX_BUCKETS = 4_096
+
 
 class StreamJob(ABC):
     """A stream's effect on the tables under ``path``."""
@@ -18,6 +23,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._tables: list[VersionedTable] = []
 
     def set_up(self) -> None:
         """Write what the tables hold before the first batch. This runs at every start."""
@@ -34,11 +40,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result table as of the last batch."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for input at an interval such as ``"15 minutes"``, or without one, stop once it is used up."""
+    def start(self, stream: DataFrame, every: str | None = None, keep: int | None = None) -> StreamingQuery:
+        """Look for input at an interval such as ``"15 minutes"``, or without one, stop once it is used up.
+
+        With ``keep``, only so many commits of each table stay after a batch.
+        """
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            if keep:
+                self.expire(keep)
+
         self.set_up()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(run)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
@@ -46,6 +61,16 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def expire(self, keep: int) -> Freed:
+        """Give up all but the last ``keep`` commits of each of the job's tables."""
+        return sum((table.expire(keep) for table in self._tables), Freed())
+
     def table(self, name: str, schema: StructType, key: Sequence[str]) -> VersionedTable:
-        """One of the job's own tables."""
-        return VersionedTable(self.spark, f"{self.path}/{name}", schema, key)
+        """One of the job's own tables, laid out so that a batch can fetch its keys without reading all of it.
+
+        Rows whose key starts with a time arrive roughly in that order. Others are dealt into buckets.
+        """
+        is_dated = schema[key[0]].dataType in (DATE, TIMESTAMP)
+        buckets = 0 if is_dated else min(shuffle_partitions(self.spark), _MAX_BUCKETS)
+        self._tables.append(VersionedTable(self.spark, f"{self.path}/{name}", schema, key, buckets=buckets))
+        return self._tables[-1]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.jobs.service import Subscribers
 from shelfstats.sources.extracts import MANIFEST, Extract
+from shelfstats.sources.retention import Freed
 from shelfstats.sources.store import RecordStore
 from shelfstats.streaming.job import StreamJob
 
@@ -37,3 +38,7 @@ class RefreshStream(StreamJob):
     def result(self) -> DataFrame:
         """The stored records."""
         return self.store.records()
+
+    def expire(self, keep: int) -> Freed:
+        """Give up the old commits of the store and of all that follows it."""
+        return self.subscribers.expire(self.store, keep) if self.subscribers else self.store.expire(keep)

@@ -10,6 +10,7 @@ from shelfstats.operators.graph import matched_records
 from shelfstats.operators.ordering import newest
 from shelfstats.schemas import BIGINT, PUBLICATIONS, RECORD_LINES, RECORDS, TIMESTAMP, columns
 from shelfstats.sources.graph_store import GraphStore
+from shelfstats.sources.retention import Freed
 from shelfstats.streaming.job import StreamJob
 from shelfstats.streaming.state import keep_newer
 from shelfstats.workspace import temporary_table
@@ -66,3 +67,7 @@ class GraphReplica(StreamJob):
     def result(self) -> DataFrame:
         """The whole graph."""
         return self._graph.triples()
+
+    def expire(self, keep: int) -> Freed:
+        """Give up the old commits of the graph as well."""
+        return super().expire(keep) + self._graph.expire(keep)

@@ -20,7 +20,7 @@ def beside_stored(table: VersionedTable, rows: DataFrame) -> Iterator[tuple[Data
     """``rows``, which have distinct keys, and the rows of ``table`` with those keys.
 
     Once ``rows`` are written their size is known. If they are few they are broadcast, and the table is
-    scanned but not shuffled. If the key starts with a date, only the batch's days are scanned.
+    not shuffled. Only the batch's buckets are scanned, or its days if the key starts with a date.
     """
     version, key = table.latest(), list(table.key)
     if not version.number:

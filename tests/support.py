@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -33,6 +34,15 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in in_order.toArrow().to_pylist()]
 
 
+def spoil_other_buckets(spark: SparkSession, table: Path, key: int, n_buckets: int) -> None:
+    """Overwrite a table's files outside the bucket of one key with made-up bytes, so that reading them fails."""
+    (own,) = spark.sql(f"SELECT pmod(xxhash64({key}L), {n_buckets})").first()
+    others = [file for file in table.glob("data/*/key_bucket=*/*.parquet") if file.parent.name != f"key_bucket={own}"]
+    assert others
+    for file in others:
+        file.write_bytes(b"spoiled")
+
+
 def oracle(folder: str, sql: str) -> pa.Table:
     """What DuckDB returns for ``sql`` over the tables in ``folder``."""
     with duckdb.connect(config={"threads": 2}) as connection:

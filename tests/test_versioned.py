@@ -7,7 +7,7 @@ import pytest
 from shelfstats.schemas import BIGINT, STRING, columns
 from shelfstats.sources import versioned
 from shelfstats.sources.versioned import VersionedTable
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, spoil_other_buckets
 
 SCHEMA = columns(id=BIGINT, value=STRING)
 CHANGES = columns(SCHEMA, change_type=STRING)
@@ -83,13 +83,14 @@ def test_a_merged_table_refuses_appends(spark, table):
         table.append(frame(spark, SCHEMA, [(1, "b")]))
 
 
-def test_only_folders_that_no_kept_commit_reads_have_expired(spark, table):
-    table.replace(frame(spark, SCHEMA, [(1, "old")]))
-    table.replace(frame(spark, SCHEMA, [(1, "new")]))
-    table.upsert(frame(spark, SCHEMA, [(2, "new")]))
-    (first_folder,) = table.version(1).row_folders
-    assert table.expired_folders(keep=1) == [f"{table.path}/{first_folder}"]
-    assert table.expired_folders(keep=3) == []
+def test_a_table_with_buckets_reads_only_those_asked_for(large_scale, tmp_path):
+    first = VersionedTable(large_scale, str(tmp_path), SCHEMA, key=["id"], buckets=4)
+    first.replace(frame(large_scale, SCHEMA, [(number, "a") for number in range(40)]))
+    table = VersionedTable(large_scale, str(tmp_path), SCHEMA, key=["id"], buckets=9)
+    table.merge(frame(large_scale, CHANGES, [(number, "b", "updated") for number in range(20)]))
+    assert rows_of(table.read()) == [(number, "a" if number >= 20 else "b") for number in range(40)]
+    spoil_other_buckets(large_scale, tmp_path, 7, 4)
+    assert rows_of(table.read(among=frame(large_scale, "id int", [(7,)]))) == [(7, "b")]
 
 
 def test_the_newest_of_many_commits_is_found(table):
