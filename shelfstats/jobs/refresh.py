@@ -5,12 +5,14 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfstats.functions.times import to_micros
 from shelfstats.operators.changes import change_feed, diff_snapshots
-from shelfstats.operators.copy_log import apply_copy_changes, net_changes, of_titles, touched_titles
+from shelfstats.operators.copy_log import CHANGE_ORDER, apply_copy_changes, net_changes, of_titles, touched_titles
+from shelfstats.operators.ordering import newest
 from shelfstats.operators.summary import title_summary
-from shelfstats.schemas import Circulation
+from shelfstats.schemas import UPDATED, Circulation
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.versioned import Version
 from shelfstats.workspace import temporary_table
@@ -49,17 +51,25 @@ def run_cycle(store: RecordStore, source: Circulation, as_of: datetime) -> dict[
 def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame) -> dict[str, int]:
     """Update only the records that a log of copy changes touches, and return the same counts as a cycle.
 
-    ``source`` is what the store was last computed from. The cycle time stays as it is, since moving it would
-    age the loans of every title.
+    ``source`` is what the last whole cycle read. The changes since then are kept beside the store, so logs can
+    follow each other in any order, and a call that was stopped can be repeated. The cycle time stays as it is,
+    since moving it would age the loans of every title.
     """
     before, as_of = store.latest(), store.cycle_time()
     if as_of is None:
         raise ValueError(f"The store at {store.path} needs a full cycle first")
-    with (
-        temporary_table(net_changes(copy_log)) as changes,
-        temporary_table(touched_titles(source.copies, changes)) as titles,
-        temporary_table(of_titles(apply_copy_changes(source.copies, changes), titles)) as copies,
-    ):
-        touched = replace(source, copies=copies, biblioitems=of_titles(source.biblioitems, titles))
-        diff = diff_snapshots(store.records(before, among=titles), title_summary(touched, as_of))
-        return store.commit(store.stage(before, change_feed(diff, as_of)))
+    applied = store.copy_changes()
+    with temporary_table(newest(copy_log, ["itemnumber"], CHANGE_ORDER)) as arrived:
+        rivals = arrived.unionByName(applied.read(among=arrived.select("itemnumber")))
+        winners = newest(rivals, ["itemnumber"], CHANGE_ORDER).withColumn("change_type", F.lit(UPDATED))
+        staged = applied.stage_merge(applied.latest(), winners)
+        present = apply_copy_changes(source.copies, net_changes(applied.read(staged)))
+        with (
+            temporary_table(touched_titles(source.copies, rivals)) as titles,
+            temporary_table(of_titles(present, titles, keys_like=source.copies)) as copies,
+        ):
+            touched = replace(source, copies=copies, biblioitems=of_titles(source.biblioitems, titles))
+            diff = diff_snapshots(store.records(before, among=titles), title_summary(touched, as_of))
+            counts = store.commit(store.stage(before, change_feed(diff, as_of)))
+    applied.commit(staged)
+    return counts

@@ -2,15 +2,23 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from shelfstats.jobs.followers import sync_graph, update_history
 from shelfstats.jobs.refresh import refresh_touched, run_cycle, stage_cycle
-from shelfstats.schemas import COPY_CHANGES, RECORDS, TRIPLES
+from shelfstats.operators.summary import title_summary
+from shelfstats.plans.registry import QUERIES
+from shelfstats.schemas import CIRCULATION_TABLES, COPIES, COPY_CHANGES, RECORDS, TRIPLES
+from shelfstats.sources.extracts import Extract
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.store import RecordStore
+from shelfstats.sources.tables import SourceError
+from shelfstats.streaming.refresh import RefreshStream, announcements
+from tests.odd_tables import write_table
 from tests.small_library import EARLIER, GRAPH, LATER, NOW, ROWS, STORED, SUMMARY, circulation, filled_store
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 MOMENT = timedelta(microseconds=1)
 
@@ -67,6 +75,32 @@ def test_failed_and_stopped_cycles_leave_no_trace(spark, store):
     assert (reopened.latest(), rows_of(reopened.records())) == (before, records)
 
 
+@pytest.mark.parametrize(
+    ("file", "spoil", "message"),
+    [
+        ("part.parquet", lambda copies: copies.drop_columns("homebranch"), "no column homebranch"),
+        ("part.parquet", lambda copies: copies.set_column(4, "itemlost", copies[4].cast("string")), "string, not int"),
+        ("_temporary/part.parquet", lambda copies: copies, "unfinished"),
+        ("_SUCCESS", lambda copies: copies, "no readable data files"),
+    ],
+)
+def test_no_cycle_commits_a_broken_source(spark, store, tmp_path, file, spoil, message):
+    locations = {name: tmp_path / f"source/{name}.parquet" for name in CIRCULATION_TABLES}
+    for name in CIRCULATION_TABLES.keys() - {"copies"}:
+        write_table(locations[name], name, ROWS[name])
+    (locations["copies"] / file).parent.mkdir(parents=True)
+    pq.write_table(spoil(arrow_table(COPIES, ROWS["copies"])), locations["copies"] / file)
+
+    before = store.latest()
+    for name in ("refresh_cycle", "publish_changes"):
+        with pytest.raises(SourceError, match=message):
+            QUERIES[name](spark, f"{tmp_path}/source", output=str(tmp_path))
+    Extract(NOW, {name: str(path) for name, path in locations.items()}).announce(spark, f"{tmp_path}/announced")
+    with pytest.raises(StreamingQueryException, match=message):
+        RefreshStream(store, f"{tmp_path}/job").drain(announcements(spark, f"{tmp_path}/announced"))
+    assert store.latest() == before and not (tmp_path / "outbox").exists()
+
+
 def test_a_store_in_use_refuses_a_snapshot(spark, store):
     with pytest.raises(FileExistsError):
         store.write_snapshot(frame(spark, RECORDS, STORED), LATER)
@@ -85,6 +119,24 @@ def test_a_moved_copy_takes_its_loans_along(spark, tmp_path):
     assert store.cycle_time() == NOW
 
 
+def test_successive_logs_give_what_one_full_summary_gives(spark, tmp_path):
+    def copy(number, title):
+        return number, title, "west", "west", 0, 0, 0, None, None
+
+    logs = [
+        [(2, LATER, "update", *copy(101, 2)), (3, LATER, "delete", *copy(301, 3))],
+        [(4, LATER, "update", *copy(101, 8)), (5, LATER, "insert", *copy(601, 1))],
+        [(1, NOW, "update", *copy(301, 3)), (6, LATER, "update", *copy(103, 8))],
+    ]
+    store, source = RecordStore(spark, str(tmp_path)), circulation(spark)
+    run_cycle(store, source, NOW)
+    for log in logs:
+        refresh_touched(RecordStore(spark, store.path), source, frame(spark, COPY_CHANGES, log))
+    final = [row for row in ROWS["copies"] if row[0] not in (101, 103, 301)]
+    final += [copy(101, 8), copy(103, 8), copy(601, 1)]
+    assert rows_of(store.records().drop("updated")) == rows_of(title_summary(circulation(spark, copies=final), NOW))
+
+
 def test_history_is_the_same_whether_it_keeps_up_or_catches_up(spark, store, tmp_path):
     times = [NOW, NOW + MOMENT, NOW + 2 * MOMENT]
     for as_of, copies in zip(times, [ROWS["copies"], without_title(3), ROWS["copies"]], strict=True):
