@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.operators import branches, collection, popularity
+from shelfstats.functions.times import months_before
+from shelfstats.operators import branches, collection, popularity, usage
 from shelfstats.operators.summary import title_summary
 from shelfstats.plans.common import CYCLE_TIME, all_loans
 from shelfstats.sources.tables import TableFolder
@@ -46,3 +47,14 @@ def rebalance_copies(spark: SparkSession, folder: str, *, as_of: datetime = CYCL
     """Copies to move: spare ones, to branches that lent the title lately and have run out."""
     tables = TableFolder(spark, folder)
     return collection.rebalance_copies(tables.stock(), all_loans(tables), as_of)
+
+
+def stock_utilisation(spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, months: int = 6) -> DataFrame:
+    """How much of the last months each branch's copies of a title were out, and how long none of them was in."""
+    tables, start = TableFolder(spark, folder), months_before(as_of, months)
+    return usage.stock_utilisation(tables["copies"], all_loans(tables), tables["branchtransfers"], start, as_of)
+
+
+def hold_queues(spark: SparkSession, folder: str) -> DataFrame:
+    """Each waiting hold with the copy that it would get, from the shelf or on its return."""
+    return usage.hold_queues(TableFolder(spark, folder).stock())
