@@ -11,10 +11,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from shelfstats.functions.rdf import DEFAULT_NAMESPACE
+from shelfstats.functions.rdf import DEFAULT_BASE, DEFAULT_NAMESPACE
 from shelfstats.functions.times import as_utc
 from shelfstats.jobs.backups import export_records, read_lines, restore_records
-from shelfstats.jobs.publishing import deliver, requeue_failures
+from shelfstats.jobs.graph_dumps import load_dump
+from shelfstats.jobs.publishing import deliver, requeue_backlog
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, report_store
 from shelfstats.jobs.service import Service, Subscribers, database_source, folder_source
 from shelfstats.operators.documents import record_document
@@ -39,7 +40,7 @@ def _database(args: Namespace) -> Database | None:
     if not args.source.startswith("jdbc:"):
         return None
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(build_session(), args.source, options)
+    return Database(build_session(), args.source, options, connections_per_table=args.connections)
 
 
 def _store(args: Namespace, *, must_exist: bool = False) -> RecordStore:
@@ -53,23 +54,26 @@ def _outbox(args: Namespace) -> Outbox:
     return Outbox(build_session(), args.outbox or f"{args.store}/outbox")
 
 
-def _subscribers(args: Namespace) -> Subscribers:
+def _publish_options(args: Namespace) -> PublishOptions:
     try:
-        options = PublishOptions(args.services, args.graph, args.send_updates, args.initial_import, args.namespace)
+        return PublishOptions(args.services, args.graph, args.send_updates, args.initial_import, args.namespace)
     except ValueError as refusal:
         raise UsageError(refusal) from refusal
+
+
+def _subscribers(args: Namespace, options: PublishOptions) -> Subscribers:
     graph = GraphStore(build_session(), args.graph_table) if args.graph_table else None
     return Subscribers(_outbox(args), options, http_transport(), graph=graph, history_path=args.history)
 
 
 def _run(args: Namespace) -> None:
     """Refresh the store from the source and publish the changes, again and again."""
-    subscribers, store, database = _subscribers(args), _store(args), _database(args)
+    subscribers, store, database = _subscribers(args, _publish_options(args)), _store(args), _database(args)
     if database:
         source = database_source(database, verify=args.verify)
     else:
         source = folder_source(TableFolder(store.spark, args.source))
-    service = Service(source, store, subscribers)
+    service = Service(source, store, subscribers, args.keep)
     report_store(store)
     if args.once or args.as_of:
         service.run_once(args.as_of or datetime.now(UTC))
@@ -89,17 +93,18 @@ def _land(args: Namespace) -> None:
 
 def _follow(args: Namespace) -> None:
     """Run and publish a cycle for each extract that is announced."""
-    subscribers, store = _subscribers(args), _store(args)
+    subscribers, store = _subscribers(args, _publish_options(args)), _store(args)
     report_store(store)
     job = RefreshStream(store, f"{args.store}/stream", subscribers)
-    job.start(announcements(store.spark, args.announcements), None if args.once else "10 seconds").awaitTermination()
+    every = None if args.once else "10 seconds"
+    job.start(announcements(store.spark, args.announcements), every, args.keep).awaitTermination()
 
 
 def _retry(args: Namespace) -> None:
-    """Send again, with their present values, the titles whose last request failed."""
+    """Send the titles that wait in the backlog now, with their present values and to the targets given."""
     records, outbox = _store(args, must_exist=True).records(), _outbox(args)
     options = PublishOptions(args.services, args.graph, send_updates=True, namespace=args.namespace)
-    print(f"Retrying {requeue_failures(outbox.attempts(args.mailings), records, outbox, options).count()} titles")
+    print(f"Retrying {requeue_backlog(records, outbox, options).count()} titles")
     deliver(outbox, http_transport())
 
 
@@ -108,10 +113,16 @@ def _stats(args: Namespace) -> None:
     _store(args).stats().show()
 
 
-def _expired(args: Namespace) -> None:
-    """List the store's folders that its latest commits no longer need. Nothing is removed."""
-    for folder in _store(args, must_exist=True).expired_folders(max(args.keep, 1)):
-        print(folder)
+def _expire(args: Namespace) -> None:
+    """Give up the old commits of the store and its followers, and list the paths that can now be removed."""
+    for path in _subscribers(args, PublishOptions()).expire(_store(args, must_exist=True), args.keep).left:
+        print(path)
+
+
+def _load_graph(args: Namespace) -> None:
+    """Replace the stored graph by a folder of N-Triples files."""
+    loaded = load_dump(build_session(), args.folder, args.graph_table, args.base, args.namespace)
+    print(f"Loaded {loaded.n_good} lines and set {loaded.n_bad} aside")
 
 
 def _lookup(args: Namespace) -> int:
@@ -146,7 +157,11 @@ def _list(_: Namespace) -> None:
 def _query(args: Namespace) -> None:
     """Run a ready-made query and show its first rows."""
     query = QUERIES[args.name]
-    settings = {name: getattr(args, name) for name in ("as_of", "output") if getattr(args, name)}
+    settings = {name: getattr(args, name) for name in ("as_of", "stored_at", "output") if getattr(args, name)}
+    if args.services or args.graph:
+        settings["targets"] = PublishOptions(args.services, args.graph, send_updates=True, namespace=args.namespace)
+    elif args.namespace != DEFAULT_NAMESPACE:
+        settings["namespace"] = args.namespace
     parameters = inspect.signature(query).parameters
     if unknown := settings.keys() - parameters.keys():
         raise UsageError(f"{args.name} has no setting {', '.join(sorted(unknown))}")
@@ -171,6 +186,13 @@ def minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def count(text: str) -> int:
+    """A whole number above zero."""
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def title_id(text: str) -> int:
     """An integer that fits 64 bits."""
     if int(text).bit_length() > 63:
@@ -185,9 +207,8 @@ def _store_options(parser: ArgumentParser) -> None:
 def _source_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="folder of Parquet tables, or a JDBC URL")
     parser.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON with user, password and the like")
-    parser.add_argument(
-        "--no-verify", dest="verify", action="store_false", help="accept a database that changes while it is read"
-    )
+    parser.add_argument("--connections", type=count, default=4, metavar="N", help="per database table (default: 4)")
+    parser.add_argument("--verify", action="store_true", help="read a database twice, and refuse it if it has changed")
     parser.add_argument("--as-of", type=instant, metavar="TIME", help="take a single cycle, with this time")
 
 
@@ -195,14 +216,23 @@ def _target_options(parser: ArgumentParser) -> None:
     parser.add_argument("--services", metavar="URL", help="endpoint that takes notifications")
     parser.add_argument("--graph", metavar="URL", help="SPARQL update endpoint")
     parser.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the graph's predicates")
+
+
+def _follower_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--graph-table", metavar="FOLDER", help="a stored graph that follows the store")
+    parser.add_argument("--history", metavar="FOLDER", help="a table of every version of each record")
+
+
+def _outbox_options(parser: ArgumentParser) -> None:
     parser.add_argument("--outbox", metavar="FOLDER", help="requests and replies (default: under the store)")
 
 
 def _cycle_options(parser: ArgumentParser) -> None:
+    for add_options in (_store_options, _target_options, _outbox_options, _follower_options):
+        add_options(parser)
     parser.add_argument("--send-updates", action="store_true", help="notify the service of changed titles")
-    parser.add_argument("--initial-import", action="store_true", help="load all records into the graph, once")
-    parser.add_argument("--graph-table", metavar="FOLDER", help="also keep this stored graph current")
-    parser.add_argument("--history", metavar="FOLDER", help="also keep every version of each record here")
+    parser.add_argument("--initial-import", action="store_true", help="load all records into the graph, unless done")
+    parser.add_argument("--keep", type=count, metavar="N", help="commits to keep readable (default: all)")
     parser.add_argument("--once", action="store_true", help="do what is due now, then stop")
 
 
@@ -218,30 +248,36 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    run = command("run", _run, _source_options, _store_options, _target_options, _cycle_options)
+    run = command("run", _run, _source_options, _cycle_options)
     run.add_argument("--pause", type=minutes, default=DEFAULT_PAUSE, help="minutes between cycles (default: 15)")
 
     land = command("land", _land, _source_options)
     land.add_argument("folder")
     land.add_argument("--announcements", metavar="FOLDER", help="announce the extract here")
-    follow = command("follow", _follow, _store_options, _target_options, _cycle_options)
+    follow = command("follow", _follow, _cycle_options)
     follow.add_argument("--announcements", required=True, metavar="FOLDER", help="where extracts are announced")
 
-    retry = command("retry", _retry, _store_options, _target_options)
-    retry.add_argument("--mailings", type=int, default=100, help="how many to look back (default: 100)")
+    command("retry", _retry, _store_options, _target_options, _outbox_options)
+    expire = command("expire", _expire, _store_options, _outbox_options, _follower_options)
+    expire.add_argument("--keep", type=count, required=True, metavar="N", help="commits to keep readable")
+
+    load = command("load-graph", _load_graph)
+    load.add_argument("folder")
+    load.add_argument("--graph-table", required=True, metavar="FOLDER", help="the stored graph")
+    load.add_argument("--base", default=DEFAULT_BASE, help="prefix of the graph's resources")
+    load.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the graph's predicates")
 
     command("stats", _stats, _store_options)
-    expired = command("expired", _expired, _store_options)
-    expired.add_argument("--keep", type=int, default=1_000, help="commits to keep readable (default: 1000)")
     command("lookup", _lookup, _store_options).add_argument("ids", nargs="+", type=title_id, metavar="ID")
     command("export", _export, _store_options).add_argument("folder")
     command("restore", _restore, _store_options).add_argument("folder")
 
     command("list", _list)
-    query = command("query", _query)
+    query = command("query", _query, _target_options)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, metavar="FOLDER", help="folder of Parquet tables")
     query.add_argument("--as-of", type=instant, metavar="TIME", help="cycle time of the tables (default: now)")
+    query.add_argument("--stored-at", type=instant, metavar="TIME", help="cycle time of their stored records")
     query.add_argument("--output", metavar="FOLDER", help="for the stores, files or models that the query writes")
     query.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder instead")
     return parser

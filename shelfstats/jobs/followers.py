@@ -6,7 +6,7 @@ it twice changes nothing.
 
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.frames import labelled_union
 from shelfstats.operators.changes import extend_history
@@ -28,9 +28,14 @@ def sync_graph(store: RecordStore, graph: GraphStore) -> None:
         graph.update(publications_in_feed(graph.links(), store.feed(commit)), commit.number)
 
 
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of all record versions at ``path``."""
+    return VersionedTable(spark, path, RECORD_HISTORY, key=["biblionumber", "version_no"])
+
+
 def update_history(store: RecordStore, path: str) -> DataFrame:
     """Bring the table of all record versions at ``path`` up to date, and return it."""
-    history = VersionedTable(store.spark, path, RECORD_HISTORY, key=["biblionumber", "version_no"])
+    history = history_table(store.spark, path)
     for commits in batched(store.commits_after(history.latest().mark, with_snapshot=True), _COMMITS_PER_STEP):
         feeds = labelled_union({commit.number: store.feed(commit) for commit in commits}, "commit_no")
         known = history.read(among=feeds.select("biblionumber").distinct())

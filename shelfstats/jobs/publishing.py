@@ -6,18 +6,21 @@ since a straggling twin of a task could repeat a request after a later one.
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstats import files
 from shelfstats.operators.deliveries import undelivered
 from shelfstats.operators.outbound import PublishOptions, delete_requests, notify_requests, route_changes
-from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUEST_KINDS
-from shelfstats.sources.outbox import Mailing, Outbox
+from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUEST_KINDS, REQUESTS
+from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.transport import Transport, send
-from shelfstats.workspace import materialize
+from shelfstats.workspace import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -42,62 +45,88 @@ DEFAULT_PACE = Pace()
 def queue_requests(store: RecordStore, outbox: Outbox, options: PublishOptions) -> None:
     """Queue one mailing for each committed cycle that has none yet.
 
-    Requests are derived from the store's feed, so none can leave before its cycle is safe. An initial import
-    is queued once per outbox. It loads the newest records, and so stands in for all cycles before it.
+    Requests are derived from the store's feed, so none can leave before its cycle is safe. An initial import is
+    queued, even without a new cycle, unless one has been delivered whole or is still to be sent. It loads the
+    newest records, and so stands in for all cycles before it.
     """
-    is_import = options.initial_import and not outbox.has_import()
-    done = outbox.queued_up_to() or 0
-    for commit in store.commits_after(max(done, store.latest().number - 1) if is_import else done):
-        requests = route_changes(store.feed(commit), store.records(commit), replace(options, initial_import=is_import))
-        outbox.put(requests, commit.number, is_import=is_import)
+    done, newest = outbox.queued_up_to() or 0, store.latest()
+    if options.initial_import and newest.number and outbox.needs_import():
+        feed = store.feed(newest) if newest.number > done else store.feed(newest).limit(0)
+        outbox.put(route_changes(feed, store.records(newest), options), newest, is_import=True)
+        return
+    usual = replace(options, initial_import=False)
+    for commit in store.commits_after(done):
+        outbox.put(route_changes(store.feed(commit), store.records(commit), usual), commit)
 
 
-def requeue_failures(attempts: DataFrame, records: DataFrame, outbox: Outbox, options: PublishOptions) -> DataFrame:
-    """Queue each ``undelivered`` title whose target is set again, with its present values, and return those."""
+def _queue_again(due: DataFrame, outbox: Outbox, options: PublishOptions) -> DataFrame:
     kind = F.col("request_kind")
-    due = materialize(undelivered(attempts, records).where(kind.isin(*options.kinds)))
+    due = materialize(due.where(kind.isin(*options.kinds)))
     notifications = notify_requests(due.where(kind == NOTIFY), options)
     outbox.put(notifications.unionByName(delete_requests(due.where(kind == DELETE), options)))
     return due
 
 
+def requeue_failures(attempts: DataFrame, records: DataFrame, outbox: Outbox, options: PublishOptions) -> DataFrame:
+    """Queue each ``undelivered`` title whose target is set again, with its present values, and return those."""
+    return _queue_again(undelivered(attempts, records), outbox, options)
+
+
+def requeue_backlog(records: DataFrame, outbox: Outbox, options: PublishOptions) -> DataFrame:
+    """Queue the titles of the backlog afresh, with their present values and the present targets, and return those."""
+    waiting = outbox.backlog().select(F.col("first_id").alias("biblionumber"), "n_failures", "failing_since")
+    present = waiting.join(records.withColumn("request_kind", F.lit(NOTIFY)), "biblionumber", "left")
+    return _queue_again(present.fillna(DELETE, "request_kind"), outbox, options)
+
+
 def deliver(outbox: Outbox, transport: Transport, pace: Pace = DEFAULT_PACE) -> None:
-    """Send every request that has no logged reply: mailing by mailing, and in each kind by kind.
+    """Work through the open mailings. Each tries its own requests and those of the backlog once, kind by kind.
 
     A failed notification or delete does not hold up the others. A failed clear or load ends its import.
     """
     for mailing in outbox.open_mailings():
-        unsent = mailing.unanswered()
-        per_kind = unsent.groupBy("request_kind").agg(F.count("*"), F.min("request_no")).collect()
-        for kind, count, first_no in sorted(per_kind, key=lambda row: REQUEST_KINDS.index(row.request_kind)):
-            log.info("Mailing %d has %d %s requests to send", mailing.number, count, kind)
-            requests = unsent.where(F.col("request_kind") == kind)
-            if kind in (NOTIFY, DELETE):
-                _send_in_parallel(mailing, requests, count, transport, pace)
-            elif not _send_in_order(mailing, requests, range(first_no, first_no + count), transport, pace):
-                log.error("The import in mailing %d has failed; see %s", mailing.number, mailing.log.path)
-                break
-        outbox.close(mailing)
-
-
-def _send_in_parallel(mailing: Mailing, requests: DataFrame, count: int, transport: Transport, pace: Pace) -> None:
-    """Send all requests, dealt out by a hash into waves of about the same size."""
-    waves = math.ceil(count / pace.requests_per_wave)
-    for number in range(waves):
-        wave = requests.where(F.pmod(F.xxhash64("first_id"), F.lit(waves)) == number)
-        replies = mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
-        if failures := replies.where(~F.col("delivered")).count():
-            log.warning("%d requests of mailing %d have failed; see %s", failures, mailing.number, mailing.log.path)
-
-
-def _send_in_order(mailing: Mailing, requests: DataFrame, numbers: range, transport: Transport, pace: Pace) -> bool:
-    """Send waves of consecutive requests until a clear or load has failed, and say whether none has."""
-    failure = F.col("request_kind").isin(CLEAR, LOAD) & ~F.col("delivered")
-    replies = mailing.log.read()
-    for start in numbers[:: pace.loads_per_wave]:
-        if not replies.where(failure).isEmpty():
-            return False
-        wave = requests.where(F.col("request_no").between(start, start + pace.loads_per_wave - 1))
-        in_order = wave.repartition(pace.load_connections, "request_no").sortWithinPartitions("request_no")
-        replies = mailing.log.append(send(in_order, transport, stop_on_failure=True))
-    return replies.where(failure).isEmpty()
+        has_failed = mailing.is_import and _ends_import(mailing.log.read())
+        with _waves(outbox.take_up(mailing), pace) as waves:
+            for kind, wave in waves:
+                if kind in (NOTIFY, DELETE):
+                    replies = mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
+                    if failures := replies.where(~F.col("delivered")).count():
+                        log.warning("%d requests have failed and will wait; see %s", failures, mailing.log.path)
+                elif has_failed:
+                    break
+                else:
+                    in_order = wave.repartition(pace.load_connections, "request_no").sortWithinPartitions("request_no")
+                    has_failed = _ends_import(mailing.log.append(send(in_order, transport, stop_on_failure=True)))
+        if has_failed:
+            log.error("The import has failed, and will run again at the next start; see %s", mailing.log.path)
+        outbox.close(mailing, imported=mailing.is_import and not has_failed)
+
+
+def _ends_import(replies: DataFrame) -> bool:
+    return not replies.where(F.col("request_kind").isin(CLEAR, LOAD) & ~F.col("delivered")).isEmpty()
+
+
+@contextmanager
+def _waves(unsent: DataFrame, pace: Pace) -> Iterator[Iterator[tuple[str, DataFrame]]]:
+    """The kind and the requests of each wave, in sending order. Each is written to its own folder, and reads no other.
+
+    Notifications and deletes are dealt out by a hash, and the numbered requests of an import in runs.
+    """
+    spark, names, wave = unsent.sparkSession, [], F.lit("")
+    per_kind = unsent.groupBy("request_kind").agg(F.count("*"), F.min("request_no")).collect()
+    for kind, count, first_no in sorted(per_kind, key=lambda row: REQUEST_KINDS.index(row.request_kind)):
+        log.info("There are %d %s requests to send", count, kind)
+        if kind in (NOTIFY, DELETE):
+            n_waves = math.ceil(count / pace.requests_per_wave)
+            number = F.pmod(F.xxhash64("first_id"), F.lit(n_waves))
+        else:
+            n_waves = math.ceil(count / pace.loads_per_wave)
+            number = F.floor((F.col("request_no") - first_no) / pace.loads_per_wave)
+        wave = F.when(F.col("request_kind") == kind, F.concat_ws("-", "request_kind", number)).otherwise(wave)
+        names += [(kind, f"wave={kind}-{n}") for n in range(n_waves)]
+
+    with temporary_folder(spark, "waves") as path:
+        if names:
+            unsent.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
+        written = set(files.names_in(spark, path))
+        yield ((kind, spark.read.schema(REQUESTS).parquet(f"{path}/{name}")) for kind, name in names if name in written)

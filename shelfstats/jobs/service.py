@@ -2,22 +2,23 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from shelfstats.jobs.followers import sync_graph, update_history
+from shelfstats.jobs.followers import history_table, sync_graph, update_history
 from shelfstats.jobs.publishing import DEFAULT_PACE, Pace, deliver, queue_requests
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, run_cycle
 from shelfstats.operators.outbound import PublishOptions
-from shelfstats.schemas import CIRCULATION_TABLES, Circulation
+from shelfstats.schemas import Circulation
 from shelfstats.sources.database import Database
 from shelfstats.sources.extracts import land_extract
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.outbox import Outbox
+from shelfstats.sources.retention import Freed
 from shelfstats.sources.store import RecordStore
-from shelfstats.sources.tables import TableFolder
+from shelfstats.sources.tables import SourceError, TableFolder
 from shelfstats.sources.transport import Transport
 from shelfstats.workspace import temporary_folder
 
@@ -28,11 +29,15 @@ log = logging.getLogger(__name__)
 
 def folder_source(tables: TableFolder) -> Source:
     """Read a folder of Parquet tables in place, after checking their schemas."""
-    return lambda _: nullcontext(Circulation(**{name: tables.checked(name) for name in CIRCULATION_TABLES}))
+    return lambda _: nullcontext(tables.circulation())
 
 
-def database_source(database: Database, *, verify: bool = True) -> Source:
-    """Land an extract of a database for each cycle, and discard it afterwards."""
+def database_source(database: Database, *, verify: bool = False) -> Source:
+    """Land an extract of a database for each cycle, and discard it afterwards.
+
+    A live database moves on while it is read, and the next cycle makes up for that. ``verify`` reads everything twice
+    and refuses any difference, which suits only a snapshot or a paused replica.
+    """
 
     @contextmanager
     def extract(as_of: datetime) -> Iterator[Circulation]:
@@ -43,7 +48,7 @@ def database_source(database: Database, *, verify: bool = True) -> Source:
     return extract
 
 
-@dataclass(frozen=True)
+@dataclass
 class Subscribers:
     """Everything that follows a store: the endpoints behind an outbox, and optionally a graph and a history."""
 
@@ -55,18 +60,36 @@ class Subscribers:
     history_path: str | None = None
 
     def catch_up(self, store: RecordStore) -> None:
-        """Pass on every commit that has not been passed on, including any that a stopped run left behind."""
+        """Pass on every commit that has not been passed on, including any that a stopped run left behind.
+
+        An import is tried once for each start, because it mutes the notifications of its cycle.
+        """
         queue_requests(store, self.outbox, self.options)
+        self.options = replace(self.options, initial_import=False)
         deliver(self.outbox, self.transport, self.pace)
         if self.graph:
             sync_graph(store, self.graph)
         if self.history_path:
             update_history(store, self.history_path)
 
+    def expire(self, store: RecordStore, keep: int) -> Freed:
+        """Give up all but the last ``keep`` commits of the store and of each follower. Unpublished changes stay."""
+        freed, passed_on = self.outbox.expire(keep), [self.outbox.queued_up_to()]
+        if self.graph:
+            freed += self.graph.expire(keep)
+            passed_on.append(self.graph.applied())
+        if self.history_path:
+            history = history_table(store.spark, self.history_path)
+            freed += history.expire(keep)
+            passed_on.append(history.latest().mark)
+        freed += store.expire(keep, needed_from=min(number or 0 for number in passed_on) + 1)
+        log.info("Freed %d files of %d bytes, and left %d paths", freed.n_files, freed.n_bytes, len(freed.left))
+        return freed
+
 
 @dataclass(frozen=True)
 class Service:
-    """Keeps a store and its subscribers current.
+    """Keeps a store and its subscribers current, and with ``keep``, only so many commits of each.
 
     ``source`` takes a cycle time and provides the circulation tables for as long as that cycle needs them.
     """
@@ -74,18 +97,31 @@ class Service:
     source: Source
     store: RecordStore
     subscribers: Subscribers
+    keep: int | None = None
 
     def run_once(self, as_of: datetime) -> None:
         """Store one cycle, then publish it."""
         with self.source(as_of) as tables:
             run_cycle(self.store, tables, as_of)
         self.subscribers.catch_up(self.store)
+        if self.keep:
+            self.subscribers.expire(self.store, self.keep)
 
-    def run_forever(self, pause: timedelta = DEFAULT_PAUSE) -> None:
-        """Run a cycle after every pause. One that fails is logged and given up, and the next starts afresh."""
-        while True:
+    def run_cycles(self, cycle_times: Iterable[datetime], tolerated: type[Exception] = SourceError) -> None:
+        """Run a cycle for each time. One with a ``tolerated`` failure is given up, and the next starts afresh."""
+        for as_of in cycle_times:
             try:
-                self.run_once(datetime.now(UTC))
-            except Exception:
-                log.exception("The cycle failed; trying again in %s", pause)
-            time.sleep(pause.total_seconds())
+                self.run_once(as_of)
+            except tolerated as failure:
+                is_unforeseen = not isinstance(failure, SourceError)
+                log.error("Giving up the cycle of %s: %s", as_of, failure, exc_info=is_unforeseen)
+
+    def run_forever(self, pause: timedelta = DEFAULT_PAUSE) -> None:
+        """Run a cycle after every pause, whatever became of the last."""
+
+        def clock() -> Iterator[datetime]:
+            while True:
+                yield datetime.now(UTC)
+                time.sleep(pause.total_seconds())
+
+        self.run_cycles(clock(), Exception)

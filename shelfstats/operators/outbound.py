@@ -54,6 +54,12 @@ def _notification_fields() -> dict[str, Column]:
     }
 
 
+def notification_payload() -> list[Column]:
+    """The copy count and the branch lists in a saved request's ``form``, as text; null unless it is a notification."""
+    fields = {"num_items": "numItems", "home_branches": "homeBranches", "available_branches": "availableBranches"}
+    return [F.col("form")[field].alias(name) for name, field in fields.items()]
+
+
 def change_notifications(records: DataFrame) -> DataFrame:
     """The four form fields that announce each record to the service. Checkouts are never published."""
     return records.select(*(value.alias(name) for name, value in _notification_fields().items()))

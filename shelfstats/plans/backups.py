@@ -1,11 +1,13 @@
 """Queries that move records to and from JSON documents."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.jobs.backups import export_records, import_records, read_lines, restore_records
+from shelfstats.jobs.backups import export_records, import_records, restore_records
 from shelfstats.operators.documents import FIELD_NAMES
-from shelfstats.plans.common import opened_store, output_folder
+from shelfstats.plans.common import STORED_CYCLE_TIME, opened_store, output_folder
 from shelfstats.sources.tables import TableFolder
 
 
@@ -14,7 +16,7 @@ def export_records_json(spark: SparkSession, folder: str, *, output: str | None
     path = output_folder(spark, output, "export")
     export_records(TableFolder(spark, folder)["stored_records"], path)
     title = F.get_json_object("json_text", f"$.{FIELD_NAMES['biblionumber']}").cast("bigint")
-    return read_lines(spark, path).select(title.alias("biblionumber"), "json_text")
+    return spark.read.text(path).toDF("json_text").select(title.alias("biblionumber"), "json_text")
 
 
 def import_records_json(
@@ -25,9 +27,11 @@ def import_records_json(
     return import_records(lines, output_folder(spark, output, "import"), strict=strict).drop("json_text")
 
 
-def restore_store(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def restore_store(
+    spark: SparkSession, folder: str, *, stored_at: datetime = STORED_CYCLE_TIME, output: str | None = None
+) -> DataFrame:
     """The store after merging backup lines into it, with the line that each restored record came from."""
     tables = TableFolder(spark, folder)
-    store = opened_store(tables, output_folder(spark, output, "restore"))
+    store = opened_store(tables, output_folder(spark, output, "restore"), stored_at)
     restored = restore_records(store, tables["record_lines"])
     return store.records().join(restored.select("biblionumber", "line_id"), "biblionumber", "left")

@@ -4,21 +4,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstats.jobs.publishing import queue_requests
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.operators.changes import diff_snapshots
 from shelfstats.operators.loans import loan_rows
 from shelfstats.operators.outbound import PublishOptions
 from shelfstats.operators.summary import title_summary
-from shelfstats.sources.outbox import Outbox
+from shelfstats.session import side_by_side
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import TableFolder
 from shelfstats.workspace import new_folder
 
-# When the circulation tables were extracted, and when the cycle ran that left ``stored_records``.
+# Defaults of ``as_of``, when the circulation tables were extracted; of ``stored_at``, when the cycle ran that left
+# ``stored_records``; and of ``targets``, where requests are addressed to.
 CYCLE_TIME = datetime(2017, 3, 31, 12, tzinfo=UTC)
 STORED_CYCLE_TIME = datetime(2017, 3, 24, 12, tzinfo=UTC)
-
 BOTH_TARGETS = PublishOptions(
     services_url="http://services.example/publication", graph_url="http://graph.example/update", send_updates=True
 )
@@ -39,23 +38,18 @@ def pending_diff(tables: TableFolder, as_of: datetime) -> DataFrame:
     return diff_snapshots(tables["stored_records"], title_summary(tables.circulation(), as_of))
 
 
-def opened_store(tables: TableFolder, output: str) -> RecordStore:
-    """The store under ``output``. If it is new, it is first filled with the folder's stored records."""
+def opened_store(tables: TableFolder, output: str, stored_at: datetime = STORED_CYCLE_TIME) -> RecordStore:
+    """The store under ``output``. A new one is filled with the folder's stored records, as of ``stored_at``."""
     store = RecordStore(tables.spark, f"{output}/store")
     if not store.latest().number:
-        store.write_snapshot(tables["stored_records"], STORED_CYCLE_TIME)
+        store.write_snapshot(tables["stored_records"], stored_at)
     return store
 
 
-def refreshed_store(tables: TableFolder, as_of: datetime, output: str) -> RecordStore:
+def refreshed_store(
+    tables: TableFolder, as_of: datetime, output: str, stored_at: datetime = STORED_CYCLE_TIME
+) -> RecordStore:
     """The ``opened_store`` after a cycle on the folder's circulation tables."""
-    store = opened_store(tables, output)
-    run_cycle(store, tables.circulation(), as_of)
+    store, source = side_by_side(tables.spark, lambda: opened_store(tables, output, stored_at), tables.circulation)
+    run_cycle(store, source, as_of)
     return store
-
-
-def queued_cycle(tables: TableFolder, as_of: datetime, options: PublishOptions, output: str) -> DataFrame:
-    """Run a cycle on the store under ``output``, and return the requests that it puts into the outbox there."""
-    outbox = Outbox(tables.spark, f"{output}/outbox")
-    queue_requests(refreshed_store(tables, as_of, output), outbox, options)
-    return outbox.mailing().requests

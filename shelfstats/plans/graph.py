@@ -10,7 +10,7 @@ from shelfstats.jobs.exports import write_turtle
 from shelfstats.jobs.followers import sync_graph
 from shelfstats.operators import catalogue, graph
 from shelfstats.operators.changes import departed_titles
-from shelfstats.plans.common import CYCLE_TIME, output_folder, refreshed_store
+from shelfstats.plans.common import CYCLE_TIME, STORED_CYCLE_TIME, output_folder, refreshed_store
 from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.tables import TableFolder
 
@@ -58,14 +58,19 @@ def graph_rebuild(spark: SparkSession, folder: str, *, output: str | None = None
 
 
 def graph_sync_cycle(
-    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """The graph after running a cycle and applying only that cycle's changes to the publications."""
     tables, path = TableFolder(spark, folder), output_folder(spark, output, "graph")
     target = GraphStore(spark, f"{path}/graph")
     if not target.is_loaded():
         target.replace(tables["triples"].distinct())
-    sync_graph(refreshed_store(tables, as_of, path), target)
+    sync_graph(refreshed_store(tables, as_of, path, stored_at), target)
     return target.triples()
 
 

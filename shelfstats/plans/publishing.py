@@ -1,40 +1,66 @@
 """Queries on the requests that publish a cycle, and on how past requests fared."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats.functions.rdf import DEFAULT_NAMESPACE, upsert_statement
-from shelfstats.jobs.publishing import requeue_failures
-from shelfstats.operators import deliveries, outbound
+from shelfstats.jobs.publishing import queue_requests, requeue_failures
+from shelfstats.operators import deliveries, freshness, outbound
+from shelfstats.operators.outbound import PublishOptions, notification_payload
 from shelfstats.plans import changes
-from shelfstats.plans.common import BOTH_TARGETS, CYCLE_TIME, output_folder, queued_cycle
+from shelfstats.plans.common import (
+    BOTH_TARGETS,
+    CYCLE_TIME,
+    STORED_CYCLE_TIME,
+    all_loans,
+    output_folder,
+    refreshed_store,
+)
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.tables import TableFolder
 
 
-def _payload() -> list[Column]:
-    fields = {"num_items": "numItems", "home_branches": "homeBranches", "available_branches": "availableBranches"}
-    return [F.col("form")[field].alias(name) for name, field in fields.items()]
+def _queued_cycle(
+    tables: TableFolder, as_of: datetime, stored_at: datetime, options: PublishOptions, path: str
+) -> Outbox:
+    outbox = Outbox(tables.spark, f"{path}/outbox")
+    queue_requests(refreshed_store(tables, as_of, path, stored_at), outbox, options)
+    return outbox
 
 
 def publish_changes(
-    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    targets: PublishOptions = BOTH_TARGETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Run a cycle and queue a notification per new or changed title and a graph delete per removed one."""
-    queued = queued_cycle(TableFolder(spark, folder), as_of, BOTH_TARGETS, output_folder(spark, output, "publish"))
+    tables, path = TableFolder(spark, folder), output_folder(spark, output, "publish")
+    queued = _queued_cycle(tables, as_of, stored_at, targets, path).mailing_of_last_commit().requests
     record_id = F.col("first_id").cast("string").alias("record_id")
-    return queued.select(record_id, "request_kind", "target", "ok_status", *_payload())
+    return queued.select(record_id, "request_kind", "target", "ok_status", *notification_payload())
 
 
 def initial_import(
-    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    targets: PublishOptions = BOTH_TARGETS,
+    output: str | None = None,
 ) -> DataFrame:
     """Run a cycle and queue the full graph load: its deletes, one clear, and batches of all records."""
-    options = replace(BOTH_TARGETS, initial_import=True)
-    queued = queued_cycle(TableFolder(spark, folder), as_of, options, output_folder(spark, output, "publish"))
+    tables, path = TableFolder(spark, folder), output_folder(spark, output, "publish")
+    outbox = _queued_cycle(tables, as_of, stored_at, replace(targets, initial_import=True), path)
+    queued = outbox.mailing(outbox.last_import()).requests
     phase, body = F.col("request_kind").alias("phase"), F.col("form")["update"].alias("body")
     return queued.select("request_no", phase, "n_titles", "first_id", "last_id", body)
 
@@ -64,11 +90,13 @@ def batch_statements(spark: SparkSession, folder: str, *, namespace: str = DEFAU
     return outbound.batch_statements(TableFolder(spark, folder)["stored_records"], upsert_statement(namespace))
 
 
-def redeliver_failed(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def redeliver_failed(
+    spark: SparkSession, folder: str, *, targets: PublishOptions = BOTH_TARGETS, output: str | None = None
+) -> DataFrame:
     """Queue the titles whose last request never got through again, with their stored values."""
     tables, outbox = TableFolder(spark, folder), Outbox(spark, f"{output_folder(spark, output, 'retry')}/outbox")
-    due = requeue_failures(tables["delivery_log"], tables["stored_records"], outbox, BOTH_TARGETS)
-    queued = outbox.mailing().requests.select(F.col("first_id").alias("biblionumber"), *_payload())
+    due = requeue_failures(tables["delivery_log"], tables["stored_records"], outbox, targets)
+    queued = outbox.mailing().requests.select(F.col("first_id").alias("biblionumber"), *notification_payload())
     return due.select("biblionumber", "request_kind", "n_failures", "failing_since").join(queued, "biblionumber")
 
 
@@ -82,3 +110,17 @@ def normalize_branch_lists(spark: SparkSession, folder: str) -> DataFrame:
     lists = {"home_branches": "branches", "available_branches": "availability"}
     attempts = TableFolder(spark, folder)["delivery_log"].select("attempt_id", *lists).distinct()
     return deliveries.normalize_branch_lists(attempts, lists)
+
+
+def polling_tradeoff(
+    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, pauses: Sequence[int] = (5, 15, 60, 1_440)
+) -> DataFrame:
+    """What each cycle would publish from the log of copy changes, and how late, for several pauses in minutes."""
+    tables = TableFolder(spark, folder)
+    return freshness.polling_tradeoff(tables.stock(), tables["copy_changes"], as_of, pauses)
+
+
+def notification_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how long it took from a checkout until the service accepted a notification of that title."""
+    tables = TableFolder(spark, folder)
+    return freshness.notification_lag(all_loans(tables), tables["copies"], tables["delivery_log"])

@@ -9,7 +9,7 @@ from shelfstats.frames import labelled_union, union_all
 from shelfstats.jobs.refresh import DEFAULT_PAUSE, refresh_touched, report_store, run_cycle, stage_cycle
 from shelfstats.operators.audits import column_profile
 from shelfstats.operators.copy_log import net_changes
-from shelfstats.plans.common import CYCLE_TIME, opened_store, output_folder, refreshed_store
+from shelfstats.plans.common import CYCLE_TIME, STORED_CYCLE_TIME, opened_store, output_folder, refreshed_store
 from shelfstats.schemas import CIRCULATION_TABLES, COPIES, RECORD_VALUES, UNCHANGED
 from shelfstats.sources.extracts import land_extract, open_extract
 from shelfstats.sources.store import RecordStore
@@ -35,14 +35,18 @@ def land_sources(
     return column_profile(open_extract(spark, path).tables(spark))
 
 
-def write_snapshot(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def write_snapshot(
+    spark: SparkSession, folder: str, *, stored_at: datetime = STORED_CYCLE_TIME, output: str | None = None
+) -> DataFrame:
     """Load the folder's stored records into a new store."""
-    return opened_store(TableFolder(spark, folder), output_folder(spark, output, "snapshot")).records()
+    return opened_store(TableFolder(spark, folder), output_folder(spark, output, "snapshot"), stored_at).records()
 
 
-def read_snapshot(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+def read_snapshot(
+    spark: SparkSession, folder: str, *, stored_at: datetime = STORED_CYCLE_TIME, output: str | None = None
+) -> DataFrame:
     """Every record of a store, beside the time of the cycle that last confirmed it."""
-    store = opened_store(TableFolder(spark, folder), output_folder(spark, output, "snapshot"))
+    store = opened_store(TableFolder(spark, folder), output_folder(spark, output, "snapshot"), stored_at)
     return store.records().withColumn("cycle_time", F.lit(store.cycle_time()))
 
 
@@ -74,24 +78,43 @@ def first_refresh(
 
 
 def refresh_cycle(
-    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """The store after one whole cycle: summarise, compare, and commit what changed."""
-    return refreshed_store(TableFolder(spark, folder), as_of, output_folder(spark, output, "refresh")).records()
+    path = output_folder(spark, output, "refresh")
+    return refreshed_store(TableFolder(spark, folder), as_of, path, stored_at).records()
 
 
-def refresh(spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None) -> DataFrame:
+def refresh(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    output: str | None = None,
+) -> DataFrame:
     """The change feed that one whole cycle commits: its new and updated records, and its deleted ids."""
-    return refreshed_store(TableFolder(spark, folder), as_of, output_folder(spark, output, "refresh")).feed()
+    path = output_folder(spark, output, "refresh")
+    return refreshed_store(TableFolder(spark, folder), as_of, path, stored_at).feed()
 
 
 def resume_after_stop(
-    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    output: str | None = None,
 ) -> DataFrame:
     """A recovery drill: abandon a cycle before its commit, restart, then run the next cycle twice."""
     tables = TableFolder(spark, folder)
     source = tables.circulation()
-    stopped = opened_store(tables, output_folder(spark, output, "recovery"))
+    stopped = opened_store(tables, output_folder(spark, output, "recovery"), stored_at)
     stage_cycle(stopped, stopped.latest(), source, as_of)
 
     store = RecordStore(spark, stopped.path)

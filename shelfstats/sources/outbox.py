@@ -1,78 +1,147 @@
-"""Outbound requests, saved before they are sent, and the log of their replies."""
+"""Outbound requests, saved before they are sent; the log of their replies; and the backlog of those that failed."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats import files
-from shelfstats.frames import labelled_union
-from shelfstats.schemas import REPLIES, REQUESTS
-from shelfstats.sources.versioned import VersionedTable
+from shelfstats.functions.times import from_micros
+from shelfstats.schemas import BIGINT, DELETE, DELETED, NOTIFY, REPLIES, REQUESTS, TIMESTAMP, UPDATED, columns
+from shelfstats.sources.retention import Freed, claim, numbered_below, release
+from shelfstats.sources.versioned import Version, VersionedTable
+
+BACKLOG = columns(REQUESTS, n_failures=BIGINT, failing_since=TIMESTAMP)
 
 
 @dataclass(frozen=True)
 class Mailing:
-    """Requests that were queued together, usually one cycle's, and the replies to them so far."""
+    """Requests that were queued together, usually one cycle's, and the replies to all that went out with them."""
 
     number: int
+    cycle_time: datetime | None
+    is_import: bool
     requests: DataFrame
     log: VersionedTable
 
-    def unanswered(self) -> DataFrame:
-        """The requests that have no logged reply at this moment."""
-        identity = F.struct("request_kind", "first_id").alias("identity")
-        answered = self.log.read().select(identity)
-        return self.requests.select("*", identity).join(answered, "identity", "left_anti").drop("identity")
+
+def of_single_titles(rows: DataFrame) -> DataFrame:
+    """The notifications and deletes among some requests or replies. Their ``first_id`` is their title."""
+    return rows.where(F.col("request_kind").isin(NOTIFY, DELETE))
 
 
 class Outbox:
-    """The numbered mailings at ``path``. Each has its own log, so sending never rereads older ones."""
+    """The numbered mailings at ``path``, which are worked through in order.
+
+    A notification or delete that fails waits in the backlog, with no limit on age or size. It goes out again with
+    every mailing until it gets through, or until a newer request for its title takes its place. So sending reads
+    one mailing and the backlog, and never the past.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
         self._table = VersionedTable(spark, f"{path}/requests", REQUESTS, sort_by=["request_kind", "first_id"])
+        self._backlog = VersionedTable(spark, f"{path}/backlog", BACKLOG, key=["first_id"])
 
     def queued_up_to(self) -> int | None:
         """The number of the last store commit whose requests have been queued."""
         return self._table.latest().mark
 
-    def has_import(self) -> bool:
-        """Whether the full graph load has ever been queued here."""
-        return self._table.latest().notes.get("has_import", False)
-
-    def put(self, requests: DataFrame, commit_no: int | None = None, *, is_import: bool = False) -> DataFrame:
-        """Save a mailing, unless store commit ``commit_no`` has one already, and return it as read back."""
-        return self._table.replace(requests, commit_no, has_import=is_import or self.has_import())
+    def last_import(self) -> int | None:
+        """The number of the last mailing that held the full graph load."""
+        return self._table.latest().notes.get("last_import")
+
+    def needs_import(self) -> bool:
+        """Whether no full graph load has been delivered whole, and none is still to be sent."""
+        closed = self._last_closed()
+        return (self.last_import() or 0) <= closed and not self._has_imported(closed)
+
+    def put(self, requests: DataFrame, commit: Version | None = None, *, is_import: bool = False) -> DataFrame:
+        """Save a mailing and return it as read back. A store ``commit`` gets one mailing only, but for imports."""
+        before, commit_no = self._table.latest(), commit and commit.number
+        return self._table.replace(
+            requests,
+            None if is_import and before.covers(commit_no) else commit_no,
+            cycle_time=commit and commit.mark,
+            last_import=before.number + 1 if is_import else self.last_import(),
+        )
 
     def mailing(self, number: int | None = None) -> Mailing:
         """A mailing, by default the newest."""
         version = self._table.latest() if number is None else self._table.version(number)
-        return Mailing(version.number, self._table.read(version), self._log(version.number))
-
-    def attempts(self, mailings: int) -> DataFrame:
-        """The replies to the last so many mailings as a delivery log, for finding failures and outages."""
-        newest = self._table.latest().number
-        logs = {number: self._log(number).read() for number in range(max(newest - mailings + 1, 0), newest + 1)}
-        return labelled_union(logs, "mailing").select(
-            F.xxhash64("mailing", "request_kind", "first_id").alias("attempt_id"),
-            "sent_at",
-            "request_kind",
-            F.col("first_id").alias("biblionumber"),
-            "http_status",
-        )
+        micros, is_import = version.notes.get("cycle_time"), version.notes.get("last_import") == version.number
+        cycle_time = None if micros is None else from_micros(micros)
+        log = VersionedTable(self._spark, self._log_folder(version.number), REPLIES)
+        return Mailing(version.number, cycle_time, is_import, self._table.read(version), log)
+
+    def mailing_of_last_commit(self) -> Mailing:
+        """The mailing that the last queued commit gave rise to, whatever retries and imports have followed it."""
+        newest, oldest = self._table.latest(), self._table.oldest()
+        number = newest.number
+        while number > oldest and self._table.version(number - 1).mark == newest.mark:
+            number -= 1
+        return self.mailing(number)
+
+    def mailings(self) -> list[Mailing]:
+        """All mailings that have not expired, oldest first."""
+        return [self.mailing(version.number) for version in self._table.versions_after(None)]
 
     def open_mailings(self) -> list[Mailing]:
-        """The mailings that have not been worked through, oldest first. They are closed in order."""
-        newest = closed = self._table.latest().number
-        while closed and not files.exists(self._spark, f"{self._log(closed).path}/closed.json"):
-            closed -= 1
-        return [self.mailing(number) for number in range(closed + 1, newest + 1)]
-
-    def close(self, mailing: Mailing) -> None:
-        """Record that nothing more is to be sent from this mailing."""
-        files.publish_json(self._spark, f"{mailing.log.path}/closed.json", {})
-
-    def _log(self, number: int) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._path}/replies/{number:012d}", REPLIES)
+        """The mailings that have not been worked through, oldest first."""
+        return [self.mailing(version.number) for version in self._table.versions_after(self._last_closed())]
+
+    def backlog(self) -> DataFrame:
+        """The waiting requests, one per title, with ``n_failures`` in a row and ``failing_since``."""
+        return self._backlog.read()
+
+    def take_up(self, mailing: Mailing) -> DataFrame:
+        """Begin or resume the oldest open mailing: its own and the waiting requests that have no reply in its log."""
+        claim(self._spark, mailing.log.path)
+        waiting = self.backlog().join(of_single_titles(mailing.requests), "first_id", "left_anti")
+        identity = F.struct("request_kind", "first_id").alias("identity")
+        due = mailing.requests.unionByName(waiting.select(REQUESTS.names)).select("*", identity)
+        return due.join(mailing.log.read().select(identity), "identity", "left_anti").drop("identity")
+
+    def close(self, mailing: Mailing, *, imported: bool = False) -> None:
+        """Bring the backlog up to date from a mailing's log, and record that nothing more is to be sent from it."""
+        self._backlog.merge(self._backlog_changes(mailing, imported), mailing.number)
+        content = {"imported": imported or self._has_imported(mailing.number - 1)}
+        files.publish_json(self._spark, f"{mailing.log.path}/closed.json", content)
+
+    def expire(self, keep: int) -> Freed:
+        """Give up all but the last ``keep`` mailings, with their logs. Open ones and waiting requests stay."""
+        freed = self._table.expire(keep, needed_from=self._last_closed()) + self._backlog.expire(1)
+        return freed + release(self._spark, numbered_below(self._spark, f"{self._path}/replies", self._table.oldest()))
+
+    def _backlog_changes(self, mailing: Mailing, imported: bool) -> DataFrame:
+        def side(rows: DataFrame, name: str) -> DataFrame:
+            return rows.withColumn(name, F.struct(*REQUESTS.names)).drop(*set(REQUESTS.names) - {"first_id"})
+
+        # After a whole import the graph is as it should be, and a late delete could only spoil it.
+        is_settled = F.col("delivered") | (F.lit(imported) & (F.col("request_kind") == DELETE))
+        return (
+            of_single_titles(mailing.log.read())
+            .join(side(self.backlog(), "waiting"), "first_id", "left")
+            .where(~is_settled | F.col("waiting").isNotNull())
+            .join(side(of_single_titles(mailing.requests), "new"), "first_id", "left")
+            .select(
+                F.inline(F.array(F.coalesce("new", "waiting"))),
+                (F.zeroifnull("n_failures") + 1).alias("n_failures"),
+                F.coalesce("failing_since", "sent_at").alias("failing_since"),
+                F.when(is_settled, DELETED).otherwise(UPDATED).alias("change_type"),
+            )
+        )
+
+    def _last_closed(self) -> int:
+        number = self._table.latest().number
+        while number and not files.exists(self._spark, f"{self._log_folder(number)}/closed.json"):
+            number -= 1
+        return number
+
+    def _has_imported(self, closed: int) -> bool:
+        return closed > 0 and files.read_json(self._spark, f"{self._log_folder(closed)}/closed.json").get("imported")
+
+    def _log_folder(self, number: int) -> str:
+        return f"{self._path}/replies/{number:012d}"

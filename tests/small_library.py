@@ -1,9 +1,11 @@
 """A made-up library with one row for each rule of the summary, and its results worked out by hand."""
 
 from datetime import date
+from urllib.parse import parse_qs
 
 from pyspark.sql import SparkSession
 
+from shelfstats.operators.outbound import PublishOptions
 from shelfstats.schemas import CIRCULATION_TABLES, RECORDS, Circulation
 from shelfstats.sources.store import RecordStore
 from tests.support import frame, utc
@@ -11,6 +13,7 @@ from tests.support import frame, utc
 EARLIER = utc("2017-03-31 11:45:00")
 NOW = utc("2017-03-31 12:00:00")
 LATER = utc("2017-03-31 12:15:00")
+UPDATES = PublishOptions("http://services.test", "http://graph.test", send_updates=True)
 
 ROWS = {
     "biblioitems": [(1, None), (1, None), (2, None), (3, utc("2017-01-01")), (4, None), (6, None)],
@@ -88,3 +91,32 @@ def filled_store(spark: SparkSession, folder: object) -> RecordStore:
     store = RecordStore(spark, f"{folder}/store")
     store.write_snapshot(frame(spark, RECORDS, STORED), EARLIER)
     return store
+
+
+class Endpoint:
+    """Records every form it is sent. A form that contains a key of ``replies`` gets that reply, None an error."""
+
+    def __init__(self, folder, replies=None):
+        self.file = folder / "received.txt"
+        self.file.touch()
+        self.replies = replies or {}
+
+    def transport(self):
+        file, replies = self.file, self.replies
+
+        def post(url, body):
+            with file.open("a") as received:
+                received.write(f"{body}\n")
+            reply = next((replies[key] for key in replies if key in body), 202 if "services" in url else 200)
+            if reply is None:
+                raise ConnectionError("no route")
+            return reply
+
+        return post
+
+    def received(self):
+        def kind(form):
+            update = form.get("update", [""])[0]
+            return "load" if "INSERT" in update else "delete" if "PREFIX" in update else "clear" if update else "notify"
+
+        return [kind(parse_qs(body)) for body in self.file.read_text().splitlines()]

@@ -25,6 +25,7 @@ from tests.support import frame, rows_of
 def test_by_default_nothing_is_published_and_cycles_are_15_minutes_apart():
     args = build_parser().parse_args(["run", "--source", "tables", "--store", "store"])
     assert (args.send_updates, args.initial_import, args.pause) == (False, False, timedelta(minutes=15))
+    assert (args.verify, args.connections, args.keep) == (False, 4, None)
 
 
 def test_an_import_without_a_graph_is_rejected_before_any_write(tmp_path, capsys):
@@ -38,6 +39,9 @@ def test_a_store_can_be_built_inspected_exported_and_restored(spark, tmp_path, c
     tables, store = write_tables(tmp_path / "tables", ROWS), f"{tmp_path}/store"
     assert main(["run", "--source", tables, "--store", store, "--as-of", "2017-03-31T14:00+02:00"]) == 0
 
+    assert main(["retry", "--store", store]) == main(["expire", "--store", store, "--keep", "1"]) == 0
+    assert "Retrying 0 titles" in capsys.readouterr().out
+
     assert main(["stats", "--store", store]) == 0
     assert "2017-03-31 12:00:00" in capsys.readouterr().out
 

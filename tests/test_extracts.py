@@ -2,11 +2,13 @@
 
 import os
 import uuid
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfstats.jobs.service import database_source
 from shelfstats.operators.summary import title_summary
 from shelfstats.schemas import CIRCULATION_TABLES, RESERVES
 from shelfstats.sources.database import Database
@@ -72,6 +74,16 @@ def test_a_source_that_changes_while_it_is_read_is_refused(spark, source, tmp_pa
     assert_refused(spark, read_table, tmp_path, "reserves changed", verify=True)
 
 
+def test_by_default_a_cycle_accepts_a_database_that_is_being_written_to(spark, source):
+    holds = iter([ROWS["reserves"], []])
+
+    def read_table(name):
+        return frame(spark, RESERVES, next(holds)) if name == "reserves" else source[name]
+
+    with database_source(SimpleNamespace(spark=spark, read=read_table))(NOW) as tables:
+        assert rows_of(title_summary(tables, NOW)) == SUMMARY
+
+
 def test_a_manifest_must_name_all_tables():
     with pytest.raises(SourceError, match="all six tables"):
         Extract.from_manifest({"cycle_time": NOW.isoformat(), "locations": {"copies": "somewhere"}})
@@ -102,3 +114,9 @@ def test_a_database_table_is_read_in_parallel_ranges(database):
 def test_a_database_table_without_a_column_is_refused(spark, database):
     with pytest.raises(SourceError, match="has no column returndate"):
         Database(spark, database.url, table_names={"old_issues": "issues"}).read("old_issues")
+
+
+def test_a_mistyped_database_column_is_refused(spark, database):
+    frame(spark, "BIBLIONUMBER double, DELETED_ON timestamp", [(1.5, NOW)]).write.jdbc(database.url, "mistyped")
+    with pytest.raises(SourceError, match="biblionumber is double, not bigint"):
+        Database(spark, database.url, table_names={"biblioitems": "mistyped"}).read("biblioitems")

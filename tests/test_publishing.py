@@ -4,21 +4,24 @@ import io
 import socket
 from dataclasses import replace
 from datetime import timedelta
-from urllib.parse import parse_qs
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstats.jobs.publishing import Pace, deliver, queue_requests, requeue_failures
+from shelfstats import files
+from shelfstats.jobs import publishing
+from shelfstats.jobs.publishing import Pace, deliver, queue_requests, requeue_backlog
 from shelfstats.jobs.refresh import run_cycle
+from shelfstats.jobs.service import Subscribers
 from shelfstats.operators.outbound import PublishOptions, batch_statements, route_changes
+from shelfstats.plans.publishing import initial_import, publish_changes
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.transport import http_transport
 from shelfstats.sources.versioned import VersionedTable
-from tests.small_library import LATER, NOW, ROWS, circulation, filled_store
+from tests.odd_tables import write_tables
+from tests.small_library import LATER, NOW, ROWS, STORED, UPDATES, Endpoint, circulation, filled_store
 from tests.support import rows_of
 
-UPDATES = PublishOptions("http://services.test", "http://graph.test", send_updates=True)
 IMPORT = replace(UPDATES, initial_import=True, batch_size=2)
 NOTIFICATIONS = [("notify", 1), ("notify", 2), ("notify", 5)]
 
@@ -35,35 +38,6 @@ def outbox(spark, tmp_path):
     return Outbox(spark, f"{tmp_path}/outbox")
 
 
-class Endpoint:
-    """Records every form it is sent. A form that contains a key of ``replies`` gets that reply, None an error."""
-
-    def __init__(self, folder, replies=None):
-        self.file = folder / "received.txt"
-        self.file.touch()
-        self.replies = replies or {}
-
-    def transport(self):
-        file, replies = self.file, self.replies
-
-        def post(url, body):
-            with file.open("a") as received:
-                received.write(f"{body}\n")
-            reply = next((replies[key] for key in replies if key in body), 202 if "services" in url else 200)
-            if reply is None:
-                raise ConnectionError("no route")
-            return reply
-
-        return post
-
-    def received(self):
-        def kind(form):
-            update = form.get("update", [""])[0]
-            return "load" if "INSERT" in update else "delete" if "PREFIX" in update else "clear" if update else "notify"
-
-        return [kind(parse_qs(body)) for body in self.file.read_text().splitlines()]
-
-
 @pytest.mark.parametrize(
     ("options", "expected"),
     [
@@ -135,9 +109,8 @@ def test_failures_are_logged_and_hold_up_nothing_else(store, outbox, tmp_path):
 
 def test_failed_requests_are_retried_until_they_get_through(store, outbox, tmp_path):
     def retry():
-        return rows_of(requeue_failures(outbox.attempts(10), store.records(), outbox, UPDATES), *due)
+        return rows_of(requeue_backlog(store.records(), outbox, UPDATES), "request_kind", "biblionumber", "n_failures")
 
-    due = ["request_kind", "biblionumber", "n_failures"]
     queue_requests(store, outbox, UPDATES)
     deliver(outbox, Endpoint(tmp_path, {"recordId=1": None, "update=": 503}).transport())
     assert retry() == [("delete", 9, 1), ("notify", 1, 1)]
@@ -145,6 +118,61 @@ def test_failed_requests_are_retried_until_they_get_through(store, outbox, tmp_p
     assert retry() == [("delete", 9, 2)]
 
 
+def test_a_failure_is_resent_after_any_number_of_mailings_without_reading_them(spark, store, outbox, tmp_path):
+    queue_requests(store, outbox, UPDATES)
+    deliver(outbox, Endpoint(tmp_path, {"recordId=1": 503}).transport())
+    for number in range(2, 153):
+        outbox._table.commit(outbox._table.latest().successor(None, row_folders=[]))
+        if number < 152:
+            files.publish_json(spark, f"{outbox.mailing().log.path}/closed.json", {})
+    assert all("/backlog/" in file for file in outbox.take_up(outbox.mailing()).inputFiles())
+    deliver(outbox, Endpoint(tmp_path).transport())
+    assert rows_of(outbox.mailing(152).log.read(), "first_id", "delivered") == [(1, True)]
+    assert outbox.backlog().isEmpty()
+
+
+def test_a_new_request_replaces_a_waiting_one_of_either_kind(spark, outbox, tmp_path):
+    store, down = filled_store(spark, tmp_path), Endpoint(tmp_path, {"=": None}).transport()
+    moved = [*ROWS["copies"][:-1], (501, 9, *ROWS["copies"][-1][2:])]
+    for as_of, copies in [(NOW, ROWS["copies"]), (LATER, moved)]:
+        run_cycle(store, circulation(spark, copies=copies), as_of)
+        Subscribers(outbox, UPDATES, down).catch_up(store)
+    waiting = rows_of(outbox.backlog(), "first_id", "request_kind", "n_failures")
+    assert waiting == [(1, "notify", 2), (2, "notify", 2), (5, "delete", 2), (9, "notify", 2)]
+
+
+def test_a_failed_import_runs_again_at_the_next_start_and_a_whole_one_never(store, outbox, tmp_path):
+    refusing = Subscribers(outbox, IMPORT, Endpoint(tmp_path, {"%223%22": 500, "%229%22": 500}).transport())
+    endpoint = Endpoint(tmp_path, {"%229%22": 500})
+    for subscribers in [refusing, refusing, *(Subscribers(outbox, IMPORT, endpoint.transport()) for _ in range(2))]:
+        subscribers.catch_up(store)
+    assert endpoint.received() == ["delete", "clear", "load", "load", "delete", "clear", "load", "load", "load"]
+    assert not outbox.needs_import() and outbox.backlog().isEmpty()
+
+
+def test_an_import_after_a_published_cycle_is_a_mailing_of_its_own(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", ROWS | {"stored_records": STORED})
+    settings = {"output": f"{tmp_path}/output", "targets": UPDATES, "stored_at": NOW - timedelta(hours=1)}
+    published = rows_of(publish_changes(spark, tables, **settings))
+    assert rows_of(initial_import(spark, tables, **settings), "request_no", "phase") == [(1, "clear"), (2, "load")]
+    assert rows_of(publish_changes(spark, tables, **settings)) == published
+    assert rows_of(Outbox(spark, f"{tmp_path}/output/outbox").mailing().requests, "url") == [(UPDATES.graph_url,)] * 2
+
+
+@pytest.mark.parametrize("options", [UPDATES, IMPORT])
+def test_each_wave_reads_only_its_own_requests(spark, store, outbox, tmp_path, monkeypatch, options):
+    sizes, send = [], publishing.send
+
+    def measure_and_send(wave, *arguments, **settings):
+        sizes.append((wave.count(), spark.read.parquet(*wave.inputFiles()).count()))
+        return send(wave, *arguments, **settings)
+
+    monkeypatch.setattr(publishing, "send", measure_and_send)
+    queue_requests(store, outbox, options)
+    deliver(outbox, Endpoint(tmp_path).transport(), Pace(connections=1, requests_per_wave=1, loads_per_wave=2))
+    assert len(sizes) > 2 and all(sent == stored for sent, stored in sizes)
+
+
 @pytest.mark.parametrize(
     ("replies", "sent"),
     [
