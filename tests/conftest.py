@@ -39,7 +39,9 @@ def large_scale(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    """The folder that holds the sample tables at each scale."""
+    """The folder that holds the sample tables at each scale. Without it, only tests on made-up rows run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
