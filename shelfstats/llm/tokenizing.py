@@ -4,10 +4,11 @@ Ids are stored as binary, four bytes each, little-endian, which a loader reads w
 """
 
 import os
+import string
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -19,7 +20,8 @@ ID_BYTES = 4
 _CACHED_WORDS = 1_000_000
 _CACHED_WORD_BYTES = 40
 _CLOSING_MARKS = b".,;:!?"
-_PROBE = "The cat's  hat, it's said:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? end. ".encode()
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = f"The cat's  hat, it's said:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? {_LATIN_LETTERS}. "
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -34,7 +36,8 @@ class Encoder(dict):
     """Encodes texts, remembering the ids of the words that it has met.
 
     Many tokenizers drop white space and part closing punctuation from words, so that a text's ids are those of
-    its words, and a few words make up most of any text. A tokenizer that fails a probe for this gets whole texts.
+    its words, and a few words make up most of any text. They also prepare a word of Latin letters one letter at a
+    time, so that it can go straight to their model. A tokenizer that fails a probe of all this gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -42,11 +45,19 @@ class Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = self._word_by_word(_PROBE) == self._whole(_PROBE)
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
+        self.by_word = self._word_by_word(_PROBE.encode()) == self._whole(_PROBE)
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(_CLOSING_MARKS)
-        ids = self[stem] + self[word[len(stem) :]] if stem != word and stem[-1:].isalpha() else self._whole(word)
+        letters = stem.decode()
+        if not letters or letters.strip(_LATIN_LETTERS):
+            ids = self._whole(word.decode())
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            ids = _packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
         if len(self) >= _CACHED_WORDS:
             self.clear()
         if len(word) <= _CACHED_WORD_BYTES:
@@ -55,13 +66,23 @@ class Encoder(dict):
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text, with no special tokens added."""
-        return self._word_by_word(text) if self.by_word else self._whole(text)
+        return self._word_by_word(text) if self.by_word else self._whole(text.decode())
 
     def _word_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
-    def _whole(self, text: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    def _whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer would hand it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, separator: int = 0) -> DataFrame:
