@@ -13,9 +13,16 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def descend(
-    weights: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+    weights: Sequence[np.ndarray],
+    gradients: Callable[[], Sequence[np.ndarray]],
+    steps: int,
+    rate: float,
+    constrain: Callable[[], None] = lambda: None,
 ) -> None:
-    """Improve the weights in place with Adam (Kingma and Ba, 2015). The rate falls to zero over the second half."""
+    """Improve the weights in place with Adam (Kingma and Ba, 2015), and ``constrain`` them after every step.
+
+    The rate falls to zero over the second half of the steps.
+    """
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
     for step in range(1, steps + 1):
         size = rate * min(1, 2 * (steps - step + 1) / steps) * (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
@@ -23,3 +30,4 @@ def descend(
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SMOOTHING) * (gradient * gradient - square)
             weight -= size * mean / (np.sqrt(square) + 1e-8)
+        constrain()

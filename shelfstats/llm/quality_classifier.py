@@ -6,8 +6,8 @@ negative prevents overfitting (Kiryo et al., 2017). The share, or class prior, i
 from where trusted and unlabelled documents fall under a first scorer (Garg et al., 2021).
 
 A text that is null or has no words scores 0. A score of exactly 0.5 counts as good, and is what every other text
-gets if nothing is trusted. Null and repeated trusted ids are ignored. Long texts, repeated rows, empty tables and
-other columns are treated as the package describes.
+gets if next to nothing is trusted. Null and repeated trusted ids are ignored. Long texts, repeated rows, empty
+tables and other columns are treated as the package describes.
 """
 
 import string
@@ -29,6 +29,8 @@ from shelfstats.workspace import materialize
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, " \t", "\r\n", ".", ",;:", "!?", "#*$%&<>=_~^@\\{}[]", "|")
 _LONGEST_WORD = 30
 _SCORE_BINS = 200
+# With 95% confidence, no share of n rows above any cut errs by more than this over the root of n.
+_CONFIDENCE = 1.36
 _FEATURE_RANGE = 6.0
 
 
@@ -50,6 +52,8 @@ def surface_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.bincount(owners, (lengths == 2) | (lengths == 3), count),
         np.bincount(owners, lengths == _LONGEST_WORD, count),
         np.bincount(owners[1:], repeats, count),
+        np.bincount(owners[2:], (codes[2:] == codes[:-2]) & (owners[2:] == owners[:-2]), count),
+        np.bincount(owners[2:], repeats[1:] & repeats[:-1], count),
         np.bincount(sorted_distinct(owners << 32 | codes) >> 32, minlength=count),
     ]
     shares = np.vstack([per_kind / np.maximum(np.diff(offsets), 1), per_word / np.maximum(n_words, 1)])
@@ -102,10 +106,15 @@ def _fit_separation(trusted: np.ndarray, unlabelled: np.ndarray, steps: int) ->
         pull = sigmoid(-trusted @ weights) @ trusted / len(trusted)
         return [sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled) - pull + _decay(weights, len(trusted))]
 
-    descend([weights], gradients, steps, rate=0.05)
+    descend([weights], gradients, steps, rate=0.05, constrain=lambda: _only_penalise(weights))
     return weights
 
 
+def _only_penalise(weights: np.ndarray) -> None:
+    """Keep a deviation from trusted text from ever raising a score, so that one oddity cannot excuse another."""
+    np.minimum(weights[:-1], 0, out=weights[:-1])
+
+
 def _decay(weights: np.ndarray, n_trusted: int) -> np.ndarray:
     """The gradient of a penalty on all weights but the constant, which fades as the evidence grows."""
     return np.append(weights[:-1], 0) * (1e-3 + 2 / n_trusted)
@@ -133,7 +142,7 @@ def estimate_prior(scores: DataFrame) -> float:
         counts[int(is_trusted), _SCORE_BINS - place] = count
     totals = counts.sum(axis=1, keepdims=True)
     unlabelled, trusted = np.maximum(counts.cumsum(axis=1) / totals, 1e-12)
-    best = np.argmin((unlabelled + (totals**-0.5).sum()) / trusted)
+    best = np.argmin((unlabelled + _CONFIDENCE * (totals**-0.5).sum()) / trusted)
     return float(min(unlabelled[best] / trusted[best], 1))
 
 
@@ -147,19 +156,22 @@ def train_quality_model(
     """
     worded = features.where(F.col("n_words") > 0)
     good = materialize(worded.join(trusted.select(document_id()), "doc_id", "left_semi"))
-    both = labelled_union({False: worded, True: good}, "is_trusted")
+    # The first scorer flatters the trusted documents that it has seen, so half are kept back for the prior.
+    seen = F.col("is_trusted") & (F.hash("doc_id") % 2 == 0)
+    both = labelled_union({False: worded, True: good}, "is_trusted").withColumn("is_seen", seen)
     sample = bounded_sample(both, ["is_trusted"], sample_size).toArrow().sort_by("draw")
-    is_trusted = sample["is_trusted"].to_numpy()
-    if not is_trusted.any():
+    is_trusted, is_seen = sample["is_trusted"].to_numpy(), sample["is_seen"].to_numpy()
+    if not 0 < is_seen.sum() < is_trusted.sum():
         return QualityModel(np.zeros(0), np.zeros(0), np.zeros(1), 0.5)
 
     values = np.stack(sample["features"].to_numpy()).astype(float)
     spread = values[is_trusted].std(axis=0) + 0.1 * values.std(axis=0) + 1e-3
     model = QualityModel(values[is_trusted].mean(axis=0), spread, np.zeros(1), 0.5)
     positives, mixture = model.design(values[is_trusted]), model.design(values[~is_trusted])
-    weights = _fit_separation(positives, mixture, steps)
+    weights = _fit_separation(positives[is_seen[is_trusted]], mixture, steps)
     if prior is None:
-        prior = estimate_prior(both.select("is_trusted", replace(model, weights=weights).score().alias("score")))
+        first_score = replace(model, weights=weights).score().alias("score")
+        prior = estimate_prior(both.where(~F.col("is_seen")).select("is_trusted", first_score))
 
     # The risk is not convex. Descent starts from the first scorer, shifted so that it accepts the prior's share.
     weights[-1] -= np.quantile(mixture @ weights, 1 - prior)
@@ -167,7 +179,7 @@ def train_quality_model(
     def gradients() -> list[np.ndarray]:
         return [risk_gradient(weights, positives, mixture, prior) + _decay(weights, len(positives))]
 
-    descend([weights], gradients, steps, rate=0.02)
+    descend([weights], gradients, steps, rate=0.02, constrain=lambda: _only_penalise(weights))
     return replace(model, weights=weights, prior=prior)
 
 
