@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstats.frames import literal_table
+
+MAX_CLASSES = 1_000
 _HASH_RANGE = 1 << 53
 
 
@@ -40,12 +43,17 @@ def ascii_lower(text: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    """Up to ``limit`` rows of each of a few groups, chosen by a hash of ``doc_id`` and numbered as ``draw``.
+    """Up to ``limit`` rows of each class, chosen by a hash of ``doc_id`` and numbered as ``draw``.
 
-    The groups are counted first, so that hardly more rows than are wanted reach the shuffle.
+    The classes, of which there may be ``MAX_CLASSES``, are counted first, so that hardly more rows than are wanted
+    reach the shuffle.
     """
-    group, lot = F.struct(F.lit(0).alias("all"), *by).alias("group"), F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_RANGE))
-    sizes = rows.groupBy(group).count()
+    group, lot = F.struct(*by).alias("group"), F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_RANGE))
+    counted = rows.groupBy(group).count()
+    found = counted.limit(MAX_CLASSES + 1).collect()
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"{', '.join(by)} has more than {MAX_CLASSES} values, too many to be classes")
+    sizes = literal_table(rows.sparkSession, ((key.asDict(), count) for key, count in found), counted.schema)
     chance = (1.1 * limit + 50) / F.col("count")
     drawn = rows.select("*", group).join(F.broadcast(sizes), "group").where(lot < chance * _HASH_RANGE)
     draw = F.row_number().over(Window.partitionBy("group").orderBy(lot, *rows.columns))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstats.llm.model_files import Model, load_model, save_model
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -55,3 +56,8 @@ def odd_documents(spark: SparkSession, rows: Sequence[tuple] = tuple(ODD_ROWS))
 
 def no_documents(spark: SparkSession) -> DataFrame:
     return frame(spark, DOCUMENTS, [])
+
+
+def reloaded(spark: SparkSession, model: Model, folder: object) -> Model:
+    save_model(spark, model, f"{folder}/model.json")
+    return load_model(spark, f"{folder}/model.json")

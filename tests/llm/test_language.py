@@ -6,7 +6,7 @@ import pytest
 
 from shelfstats.llm.gru import PADDING, ByteGru
 from shelfstats.llm.language import identify_languages, train_language_model
-from tests.llm.support import DOCUMENTS, ODD_IDS, documents, no_documents, odd_documents, prose
+from tests.llm.support import DOCUMENTS, ODD_IDS, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import frame, rows_of
 
 ALPHABETS = {"aa": "aeioubcdf", "bb": "aeioustvz", "cc": "äöüßeiklm"}
@@ -72,3 +72,8 @@ def test_without_examples_everything_is_undetermined(spark):
 def test_a_tie_goes_to_the_first_language(spark, model):
     blind = type(model)(model.languages, ByteGru(*(0 * weights for weights in model.network)))
     assert rows_of(identify_languages(documents(spark, ["text"]), blind), "lang_pred") == [("aa",)]
+
+
+def test_a_saved_model_gives_the_same_probabilities(spark, model, tmp_path):
+    saved, texts = reloaded(spark, model, tmp_path), pa.array([prose(0, 40)])
+    assert saved.languages == model.languages and (saved.probabilities(texts) == model.probabilities(texts)).all()

@@ -6,7 +6,7 @@ import pytest
 from shelfstats.llm.corpus import bounded_sample
 from shelfstats.llm.learning import sigmoid
 from shelfstats.llm.quality_classifier import quality_features, risk_gradient, score_quality, train_quality_model
-from tests.llm.support import ODD_IDS, documents, no_documents, odd_documents, prose
+from tests.llm.support import ODD_IDS, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import rows_of
 
 SPOILERS = [str.upper, lambda text: text.replace(" ", " | "), lambda text: f"{text[:7]} " * 90]
@@ -59,6 +59,8 @@ def test_a_sample_is_bounded_per_group_and_independent_of_partitions(large_scale
     sample = rows_of(bounded_sample(rows, ["kind"], 100), "kind", "draw", "doc_id")
     assert [draw for _, draw, _ in sample] == [*range(1, 8), *range(1, 101), *range(1, 101)]
     assert rows_of(bounded_sample(rows.repartition(3), ["kind"], 100), "kind", "draw", "doc_id") == sample
+    with pytest.raises(ValueError, match="too many to be classes"):
+        bounded_sample(rows, ["doc_id"], 1)
 
 
 def test_odd_rows_are_all_scored(spark, model):
@@ -73,3 +75,7 @@ def test_with_nothing_to_learn_from_every_text_is_on_the_fence(spark, features):
     untaught = train_quality_model(nothing, no_documents(spark))
     assert score_quality(nothing, untaught).isEmpty()
     assert rows_of(score_quality(features, untaught).drop("doc_id").distinct()) == [(0.5, 1)]
+
+
+def test_a_saved_model_gives_the_same_scores(spark, features, model, tmp_path):
+    assert rows_of(score_quality(features, reloaded(spark, model, tmp_path))) == rows_of(score_quality(features, model))

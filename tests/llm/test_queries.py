@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from shelfstats.llm import queries
+from shelfstats.llm.__main__ import main
 from shelfstats.llm.credentials import BASE_KINDS
 from tests.llm.test_credentials import basic_spans
 
@@ -87,3 +88,10 @@ def test_native_queries_run_no_python_in_any_step(spark, data_dir, monkeypatch,
     query(spark, str(data_dir / "sf0.001")).explain()
     plans = capsys.readouterr().out
     assert "documents.parquet" in plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+def test_a_report_can_be_saved_from_the_command_line(spark, data_dir, tmp_path):
+    main(["packed_pieces", "--tables", str(data_dir / "sf0.001"), "--save", f"{tmp_path}/report"])
+    pieces = pd.read_parquet(tmp_path / "report")
+    assert set(pieces.doc_id) == set(pd.read_parquet(data_dir / "sf0.001/documents.parquet").doc_id)
+    assert pieces.groupby("sequence_id").length.sum().max() == queries.SEQUENCE_TOKENS

@@ -9,7 +9,7 @@ import pytest
 
 from shelfstats.llm.crf import marginals
 from shelfstats.llm.toxicity import SampleBound, score_toxicity, train_from_labels, train_from_spans
-from tests.llm.support import LONG, ODD_IDS, documents, no_documents, odd_documents, prose
+from tests.llm.support import LONG, ODD_IDS, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import frame, rows_of
 
 INSULTS = ["wyxq", "jächz", "zwyxhead", "zwyxface", "zwyxling"]
@@ -73,3 +73,9 @@ def test_without_examples_of_both_kinds_nothing_is_toxic(spark, labels):
     untaught = train_from_labels(odd_documents(spark), frame(spark, LABELS, labels))
     scores, spans = untaught.tag(pa.array(["wyxq", ""]))
     assert scores.max() < 1e-6 and spans.to_pylist() == [[], []]
+
+
+def test_a_saved_tagger_gives_the_same_spans(spark, tagger, tmp_path):
+    texts = pa.array(["dear wyxq", "dear friend"])
+    (scores, spans), (saved_scores, saved_spans) = tagger.tag(texts), reloaded(spark, tagger, tmp_path).tag(texts)
+    assert (list(scores), spans) == (list(saved_scores), saved_spans)
