@@ -5,8 +5,13 @@ begins. All but the last return the columns that they were given. The modules of
 treats nulls, empty and long texts, ties, repeated rows and further columns; an empty table stays empty.
 """
 
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstats import files
 from shelfstats.llm.credentials import redact_credentials
 from shelfstats.llm.decontamination import drop_contaminated
 from shelfstats.llm.near_duplicates import drop_near_duplicates
@@ -50,9 +55,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of the folder ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of the folder ``sf_dir``.
+
+    With ``output``, the result of each stage is kept there, and a run that was stopped resumes after the last stage
+    that it finished. Without, the results last until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        work = partial(stage, spark, docs, sf_dir)
+        docs = _kept(spark, f"{output}/{name}", work) if output else materialize(work())
     return docs
+
+
+def _kept(spark: SparkSession, folder: str, work: Callable[[], DataFrame]) -> DataFrame:
+    """The finished result under ``folder``. If there is none, it is written to a new subfolder, and then named."""
+    if not files.exists(spark, f"{folder}/finished.json"):
+        attempt = uuid.uuid4().hex
+        work().write.parquet(f"{folder}/{attempt}")
+        files.publish_json(spark, f"{folder}/finished.json", {"attempt": attempt})
+    return spark.read.parquet(f"{folder}/{files.read_json(spark, f'{folder}/finished.json')['attempt']}")
