@@ -1,6 +1,7 @@
 """All stages together. The password is made up for the test."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -43,3 +44,22 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(no_documents(spark), tmp_path)).isEmpty()
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("doc_id > 3")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        return docs.where("raise_error('stopped') IS NULL" if len(calls) == 2 else "doc_id < 5")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder = folder_with(odd_documents(spark), tmp_path)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{tmp_path}/output")
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{tmp_path}/output"), "doc_id") == [(4,), (4,)]
+    assert calls == ["first", "second", "second"]
