@@ -12,7 +12,8 @@ from shelfstats.schemas import DATE, TIMESTAMP
 from shelfstats.sources.retention import Freed
 from shelfstats.sources.versioned import VersionedTable
 
-_MAX_BUCKETS = 4_096
+# A bucket stands for eight shuffle partitions, about a gigabyte, within these bounds on their number.
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 4_096
 
 
 class StreamJob(ABC):
@@ -71,6 +72,6 @@ class StreamJob(ABC):
         Rows whose key starts with a time arrive roughly in that order. Others are dealt into buckets.
         """
         is_dated = schema[key[0]].dataType in (DATE, TIMESTAMP)
-        buckets = 0 if is_dated else min(shuffle_partitions(self.spark), _MAX_BUCKETS)
+        buckets = 0 if is_dated else min(max(shuffle_partitions(self.spark) // 8, _FEWEST_BUCKETS), _MOST_BUCKETS)
         self._tables.append(VersionedTable(self.spark, f"{self.path}/{name}", schema, key, buckets=buckets))
         return self._tables[-1]
