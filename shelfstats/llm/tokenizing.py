@@ -6,10 +6,11 @@ Ids are stored as binary, four bytes each, little-endian, which a loader reads w
 import os
 import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,11 +18,9 @@ from shelfstats.llm.corpus import document_id, whole_text
 from shelfstats.llm.words import in_slices
 
 ID_BYTES = 4
-_CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 40
-_CLOSING_MARKS = b".,;:!?"
+_BATCH_BYTES = 16 << 20
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = f"The cat's  hat, it's said:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? {_LATIN_LETTERS}. "
+_PROBE = " end".join([f"The cat's  hat:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? {_LATIN_LETTERS}", *string.punctuation])
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -32,48 +31,46 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Encoder(dict):
-    """Encodes texts, remembering the ids of the words that it has met.
+class Encoder:
+    """Encodes batches of texts, and each distinct word of a batch only once.
 
-    Many tokenizers drop white space and part closing punctuation from words, so that a text's ids are those of
+    Many tokenizers drop white space and part trailing punctuation from words, so that a text's ids are those of
     its words, and a few words make up most of any text. They also prepare a word of Latin letters one letter at a
     time, so that it can go straight to their model. A tokenizer that fails a probe of all this gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
-        self.by_word = self._word_by_word(_PROBE.encode()) == self._whole(_PROBE)
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        letters = stem.decode()
-        if not letters or letters.strip(_LATIN_LETTERS):
-            ids = self._whole(word.decode())
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            ids = _packed([token.id for token in self._model.tokenize(letters.translate(self._spelling))])
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, with no special tokens added."""
-        return self._word_by_word(text) if self.by_word else self._whole(text.decode())
-
-    def _word_by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        self.by_word = self._word_by_word(pa.array([probe]))[0].as_py() == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, with no special tokens added."""
+        return self._word_by_word(texts) if self.by_word else _once_each(texts, self._whole)
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, string.punctuation)
+        is_latin = pc.match_substring_regex(stems, f"^[{_LATIN_LETTERS}]+$")
+        letters = pc.if_else(is_latin, stems, "").to_numpy(zero_copy_only=False)
+        prepared = pa.array("\0".join(letters).translate(self._spelling).split("\0"))
+        rests = pc.if_else(is_latin, pc.utf8_ltrim(words.dictionary, _LATIN_LETTERS), words.dictionary)
+        nothing = pa.scalar(b"")
+        ids = pc.binary_join_element_wise(_once_each(prepared, self._direct), _once_each(rests, self._whole), nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), nothing)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _direct(self, prepared: str) -> bytes:
+        return _packed([token.id for token in self._model.tokenize(prepared)] if prepared else [])
+
     def _prepared(self, letter: str) -> str:
         """A letter as the tokenizer would hand it to its model."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -85,25 +82,27 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _once_each(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    ids = [encode(text) for text in distinct.dictionary.to_numpy(zero_copy_only=False)]
+    return pa.array(ids, pa.binary()).take(distinct.indices)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, separator: int = 0) -> DataFrame:
     """Each document's ids and then ``separator``, cut only if longer than ``capacity``, into pieces of that length.
 
     A row has ``doc_id``, its number ``piece``, the ``start`` in its document, its ``length`` and its ``ids``. A
     null or empty text gives the separator alone. ``tokenizer`` is a local file, which is sent to the executors.
     """
-    # A worker process keeps a broadcast value from task to task, and so the encoder that is stored in it.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
-    ending, step = separator.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    ending, step = _packed([separator]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
-        for batch in in_slices(batches):
-            pieces = []
-            texts = batch["text"].cast(pa.large_binary()).to_pylist()
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-                ids = encoder.encode(text) + ending
+        encoder = None
+        for batch in in_slices(batches, _BATCH_BYTES):
+            encoder, pieces = encoder or Encoder(definition.value), []
+            encoded = (ids + ending for ids in encoder.encode(batch["text"]).to_pylist())
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 for number, first in enumerate(range(0, len(ids), step)):
                     piece = ids[first : first + step]
                     pieces.append((doc_id, number, number * capacity, len(piece) // ID_BYTES, piece))

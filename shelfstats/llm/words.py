@@ -10,8 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 2 << 20
-
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
@@ -24,12 +22,12 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``SLICE_BYTES`` of ``text``, or one longer text, which bounds working memory."""
+def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about ``size`` bytes of ``text``, or one longer text, which bounds working memory."""
     for batch in batches:
         if batch.num_rows:
             _, offsets = utf8_bytes(batch["text"])
-            cuts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
 

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from shelfstats.workspace import materialize
 from tests.llm.support import CLASHING, ODD_ROWS, documents, no_documents, odd_documents, prose
 from tests.support import rows_of
 
-SCRAPS = [*"aZ9 \n\x0b\x1c.,!'Σİé́  語😀", "'s", "The", "<|endoftext|>"]
+SCRAPS = [*"aZ9 \n\x0b\x1c.,!$'ßíΣİé́  語😀", "'s", "The", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
@@ -27,12 +28,12 @@ def encoders(request):
     return encoder, Tokenizer.from_str(definition)
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from(SCRAPS)).map("".join))
-def test_remembered_words_give_the_ids_of_the_whole_text(encoders, text):
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=1))
+def test_words_encoded_once_give_the_ids_of_the_whole_texts(encoders, texts):
     encoder, tokenizer = encoders
-    ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
-    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(["skipped", *texts])[1:]).tolist()]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def packed_one_by_one(lengths, capacity):

@@ -8,7 +8,6 @@ import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfstats.llm import words as module
 from shelfstats.llm.words import character_offsets, in_slices, lettered_words, spaced_words
 
 TEXTS = st.lists(st.text("aB9 \n\t\x0b\x1c.'éÉß́ —語😀"), max_size=5)
@@ -34,8 +33,8 @@ def test_lettered_words_know_their_places_in_code_points(texts):
     assert list(zip(*places.tolist(), strict=True)) == [match.span() for found in matches for match in found]
 
 
-def test_slices_are_small_and_lose_no_row(monkeypatch):
-    monkeypatch.setattr(module, "SLICE_BYTES", 10)
+def test_slices_are_small_and_lose_no_row():
     texts = ["abcd", "", "efgh", "ijkl", "m" * 50, "n"]
     batch = pa.record_batch({"text": texts})
-    assert [part["text"].to_pylist() for part in in_slices([batch, batch[:0]])] == [texts[:4], texts[4:5], texts[5:]]
+    slices = [part["text"].to_pylist() for part in in_slices([batch, batch[:0]], 10)]
+    assert slices == [texts[:4], texts[4:5], texts[5:]]
