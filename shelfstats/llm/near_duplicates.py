@@ -6,10 +6,11 @@ Listing the pairs of a bucket would be quadratic in the size of a group of copie
 2. Each bucket's most central member is its pivot. A document takes the most central pivot that looks like it as
    its *home*, and is checked against that one alone. This settles a tight group of any size in linear time.
 3. Documents that are then not known to belong with the bulk of a bucket are compared with all its members, by
-   sketch, in tiles of bounded size. Wherever two look alike, one is sent to visit the other's home.
+   sketch, in tiles of bounded size. Wherever two look alike, one is sent to visit the other's home. A bucket with
+   more such documents than fit a tile is first replaced by those of ``rare_shingles``, which lose no link.
 4. Visitors are checked against the residents of that home on full sets, again in tiles.
 
-No bucket is capped, and every pair that shares a band and passes the sketches is checked or already connected.
+No bucket is capped, and any two near duplicates that share a band and pass the sketches end up connected.
 
 A text that is null or has no words is linked with nothing, and neither is a row without ``doc_id``, whose
 ``component_id`` is null. Rows that share an id are one document, linked through any of their texts. Of a group
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm.corpus import document_id, whole_text
 from shelfstats.llm.odd_sketch import Likeness
+from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from shelfstats.llm.words import in_slices
 from shelfstats.operators.connectivity import component_roots
 from shelfstats.operators.skew import lookup_join, shuffle_partitions
@@ -170,7 +172,32 @@ def _look_alikes(tile: Tile, likeness: Likeness) -> Iterator[tuple[int, np.ndarr
             yield probe, partners
 
 
-def _visits(known: DataFrame, likeness: Likeness) -> DataFrame:
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several families: the largest as ``bulk``, and the grid in which the others meet everyone."""
+    by_bucket = members.groupBy("bucket", "family").count().groupBy("bucket")
+    grids = by_bucket.agg(
+        F.max_by("family", F.struct("count", "family")).alias("bulk"),
+        F.ceil((F.sum("count") - F.max("count")) / TILE_DOCUMENTS).alias("n_rows"),
+        F.ceil(F.sum("count") / TILE_DOCUMENTS).alias("n_columns"),
+    )
+    return materialize(grids.where(F.col("n_rows") > 0))
+
+
+def _unsettled(known: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of the ``_open_buckets``. A grid of several rows is quadratic, and gives way to finer buckets."""
+    details = "doc_id", "family", "home", "home_centrality", "sketch"
+    members = _by_bucket(known, *details)
+    grids, is_crowded = _open_buckets(members), F.col("n_rows") > 1
+    unsettled = lookup_join(members, grids.where(~is_crowded), "bucket")
+    if grids.where(is_crowded).isEmpty():
+        return unsettled
+    crowd = lookup_join(_by_bucket(known, "doc_id"), grids.where(is_crowded), "bucket").select("doc_id").distinct()
+    rehoused = rare_shingle_buckets(texts.join(crowd, "doc_id"), likeness).join(known.select(*details), "doc_id")
+    finer = _by_bucket(materialize(rehoused), *details)
+    return unsettled.unionByName(lookup_join(finer, _open_buckets(finer), "bucket"))
+
+
+def _visits(known: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document with every home, the ``other``, at which it may have a link that is not known yet."""
 
     def propose(tile: Tile) -> set[tuple[int, int]]:
@@ -182,20 +209,8 @@ def _visits(known: DataFrame, likeness: Likeness) -> DataFrame:
             visits.update((guest, homes[probe]) for guest in ids[partners[~hosting]].tolist())
         return visits
 
-    members = _by_bucket(known, "doc_id", "family", "home", "home_centrality", "sketch")
-    grids = (
-        members.groupBy("bucket", "family")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("family", F.struct("count", "family")).alias("bulk"),
-            F.ceil((F.sum("count") - F.max("count")) / TILE_DOCUMENTS).alias("n_rows"),
-            F.ceil(F.sum("count") / TILE_DOCUMENTS).alias("n_columns"),
-        )
-        .where(F.col("n_rows") > 0)
-    )
     roles = F.when(F.col("family") == F.col("bulk"), F.lit([False])).otherwise(F.lit([False, True]))
-    unsettled = lookup_join(members, grids, "bucket").withColumn("probe", F.explode(roles)).drop("bulk")
+    unsettled = _unsettled(known, texts, likeness).withColumn("probe", F.explode(roles)).drop("bulk")
     return _compare_tiles(_in_tiles(unsettled.withColumnRenamed("bucket", "group")), propose).distinct()
 
 
@@ -239,7 +254,7 @@ def _links(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFram
     known = candidates.drop("text").join(at_home, "doc_id", "left")
     known = materialize(known.withColumn("family", F.coalesce("other", "doc_id")).drop("other"))
     texts = candidates.select("doc_id", "sketch", "text")
-    return equal.union(at_home).union(_links_from_visits(_visits(known, likeness), known, texts, likeness))
+    return equal.union(at_home).union(_links_from_visits(_visits(known, texts, likeness), known, texts, likeness))
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:

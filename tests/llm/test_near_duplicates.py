@@ -10,6 +10,7 @@ import pytest
 from shelfstats.llm import near_duplicates
 from shelfstats.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from shelfstats.llm.odd_sketch import Likeness
+from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from tests.llm.support import LONG, ODD_ROWS, PLAIN, documents, edited, no_documents, odd_documents, prose
 from tests.support import rows_of
 
@@ -51,6 +52,19 @@ def test_a_tight_group_takes_one_check_per_document(spark, monkeypatch):
     assert visits[0].isEmpty()
 
 
+def test_rare_shingles_keep_every_linked_pair_together_and_boilerplate_apart(spark):
+    chance, original, boilerplate = random.Random(0), prose(10, 120).split(), prose(11, 100)
+    cloud = [" ".join(original[chance.randrange(20) :]) for _ in range(120)]
+    cloud = [edited(text, chance.sample(range(100), chance.randrange(4))) for text in cloud]
+    texts = cloud + [f"{boilerplate} {prose(20 + n, 30)}" for n in range(500)]
+    buckets = dict(rows_of(rare_shingle_buckets(documents(spark, texts), Likeness())))
+    sets = [shingles(text, 5) for text in cloud]
+    pairs = combinations(range(len(cloud)), 2)
+    linked = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert len(linked) > 500 and all(set(buckets[a]) & set(buckets[b]) for a, b in linked)
+    assert not any(buckets[number] for number in range(len(cloud), len(texts)))
+
+
 def test_sketches_measure_high_similarities_and_pass_every_pair_on_the_threshold():
     likeness, chance = Likeness(), np.random.default_rng(0)
 
