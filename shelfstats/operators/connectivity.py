@@ -20,7 +20,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links), keys_like=links))
     return links
 
 
@@ -44,10 +44,10 @@ def _large_star(links: DataFrame) -> DataFrame:
     return lookup_join(links, above, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours under the least of those."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = lookup_join(links, _least_roots(links), "node")
+    joined = lookup_join(links, _least_roots(links), "node", keys_like=keys_like)
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -16,7 +16,7 @@ from shelfstats.frames import once
 from shelfstats.operators.skew import rereadable, shuffle_partitions
 
 SLICE = "_slice"
-_SAMPLE_PER_SLICE = 100
+_SAMPLE_PER_SLICE, _LARGEST_SAMPLE = 100, 3_000_000
 Order = Sequence[Column | str]
 
 
@@ -28,8 +28,9 @@ def newest(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 
 
 def _slice_bounds(keys: DataFrame, n_slices: int) -> Column:
-    """A sorted array of the values of ``key`` at which slices 1 and up begin, from a sample of fixed size per slice."""
-    chance = _SAMPLE_PER_SLICE * n_slices / F.greatest(keys.agg(F.count("*")).scalar(), F.lit(1))
+    """A sorted array of the values of ``key`` at which slices 1 and up begin, from a sample of bounded size."""
+    wanted = min(_SAMPLE_PER_SLICE * n_slices, _LARGEST_SAMPLE)
+    chance = wanted / F.greatest(keys.agg(F.count("*")).scalar(), F.lit(1))
     sample = keys.where(F.rand(0) < chance).agg(F.sort_array(F.collect_list("key")).alias("keys"))
 
     def first_key(number: Column) -> Column:

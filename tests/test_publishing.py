@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstats import files
 from shelfstats.jobs import publishing
+from shelfstats.jobs.delivery_reports import request_outcomes, title_deliveries
 from shelfstats.jobs.publishing import Pace, deliver, queue_requests, requeue_backlog
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.jobs.service import Subscribers
@@ -139,6 +140,8 @@ def test_a_new_request_replaces_a_waiting_one_of_either_kind(spark, outbox, tmp_
         Subscribers(outbox, UPDATES, down).catch_up(store)
     waiting = rows_of(outbox.backlog(), "first_id", "request_kind", "n_failures")
     assert waiting == [(1, "notify", 2), (2, "notify", 2), (5, "delete", 2), (9, "notify", 2)]
+    report = rows_of(title_deliveries(outbox), "biblionumber", "queued_at", "delivered_at", "n_tries")
+    assert report == [(1, NOW, None, 2), (2, NOW, None, 2), (5, LATER, None, 2), (9, LATER, None, 2)]
 
 
 def test_a_failed_import_runs_again_at_the_next_start_and_a_whole_one_never(store, outbox, tmp_path):
@@ -148,6 +151,8 @@ def test_a_failed_import_runs_again_at_the_next_start_and_a_whole_one_never(stor
         subscribers.catch_up(store)
     assert endpoint.received() == ["delete", "clear", "load", "load", "delete", "clear", "load", "load", "load"]
     assert not outbox.needs_import() and outbox.backlog().isEmpty()
+    outcomes = [outcome for *_, outcome in rows_of(request_outcomes(outbox), "mailing", "request_no", "outcome")]
+    assert outcomes == ["refused", "delivered", "delivered", "refused", "withheld", *["delivered"] * 4]
 
 
 def test_an_import_after_a_published_cycle_is_a_mailing_of_its_own(spark, tmp_path):
