@@ -17,7 +17,7 @@ from shelfstats.workspace import materialize
 
 _SALT = "_salt"
 # A key is hot if it fills a quarter of an even partition, so there are at most four per partition. It is cut into
-# parts of which 8 to 16 would fill one, small enough for hashing to spread them evenly.
+# parts of which about 16 would fill one, small enough for hashing to spread them evenly.
 _HOT_KEYS_PER_PARTITION = 4
 _PARTS_PER_PARTITION = 16
 _SAMPLE_BYTES = 16 << 20
@@ -107,9 +107,10 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Col
     filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
     hot = counts.where((F.col("count") > 1) & (filled > 1 / _HOT_KEYS_PER_PARTITION)).select("value", filled)
 
-    # Cutting the parts down to powers of two leaves a few sets to look a key up in, however many keys are hot.
+    # Cutting the parts down to half powers of two leaves a few sets to look a key up in, however many keys are hot.
     by_parts = defaultdict(list)
     for value, share in hot.collect():
-        by_parts[2 ** math.floor(math.log2(share * _PARTS_PER_PARTITION))].append(f"{value}L")
+        half_powers = math.floor(2 * math.log2(share * _PARTS_PER_PARTITION))
+        by_parts[math.floor(2 ** (half_powers / 2))].append(f"{value}L")
     cases = " ".join(f"WHEN {key_hash} IN ({', '.join(values)}) THEN {parts}" for parts, values in by_parts.items())
     return F.expr(f"CASE {cases} ELSE 1 END") if cases else None

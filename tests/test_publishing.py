@@ -141,7 +141,8 @@ def test_a_new_request_replaces_a_waiting_one_of_either_kind(spark, outbox, tmp_
     waiting = rows_of(outbox.backlog(), "first_id", "request_kind", "n_failures")
     assert waiting == [(1, "notify", 2), (2, "notify", 2), (5, "delete", 2), (9, "notify", 2)]
     report = rows_of(title_deliveries(outbox), "biblionumber", "queued_at", "delivered_at", "n_tries")
-    assert report == [(1, NOW, None, 2), (2, NOW, None, 2), (5, LATER, None, 2), (9, LATER, None, 2)]
+    # Two loans of title 1 have aged out in between, which gave it a new request too.
+    assert report == [(1, LATER, None, 2), (2, NOW, None, 2), (5, LATER, None, 2), (9, LATER, None, 2)]
 
 
 def test_a_failed_import_runs_again_at_the_next_start_and_a_whole_one_never(store, outbox, tmp_path):
