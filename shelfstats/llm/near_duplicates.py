@@ -93,16 +93,21 @@ def _bucket_mates(representatives: DataFrame) -> DataFrame:
 
 
 def _with_homes(mates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add ``home``: the most central pivot that shares a bucket with a document and looks like it, or else itself."""
+    """Add ``home``: the most central pivot that shares a bucket with a document and looks like it, or else itself.
+
+    Pivots that are probably linked with it go first, so that a group keeps its own beside a larger, similar one.
+    """
     rank = F.struct("centrality", "doc_id")
     members = _by_bucket(mates, "doc_id", "centrality", "sketch")
     pivots = members.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "sketch")).alias("pivot"))
     differences = (F.col("sketch")[n].bitwiseXOR(F.col("pivot.sketch")[n]) for n in range(likeness.sketch_bits // 64))
+    is_probable = (F.col("distance") <= likeness.expected_distance) & (F.col("pivot.rank") != rank)
     homes = (
         lookup_join(members, pivots, "bucket")
-        .where(sum(map(F.bit_count, differences)) <= likeness.max_distance)
+        .withColumn("distance", sum(map(F.bit_count, differences)))
+        .where(F.col("distance") <= likeness.max_distance)
         .groupBy("doc_id")
-        .agg(F.max("pivot.rank").alias("best"))
+        .agg(F.max(F.struct(is_probable, "pivot.rank"))["rank"].alias("best"))
     )
     home = F.coalesce("best", rank)
     housed = mates.join(homes, "doc_id", "left")

@@ -48,14 +48,20 @@ class Likeness:
     def _multipliers(self) -> np.ndarray:
         return odd_multipliers(max(self.samples, self.shingle_words), "minhash")
 
+    @cached_property
+    def expected_distance(self) -> float:
+        """In how many bits the sketches of two texts right on the threshold differ on average."""
+        differing_samples = 2 * self.samples * (1 - self.percent / 100)
+        return self.sketch_bits / 2 * (1 - math.exp(-2 * differing_samples / self.sketch_bits))
+
     @cached_property
     def max_distance(self) -> int:
         """The most bits in which the sketches of two linked texts can plausibly differ."""
         bits, apart = self.sketch_bits, 1 - self.percent / 100
-        unflipped = math.exp(-4 * self.samples * apart / bits)
+        unflipped = 1 - 2 * self.expected_distance / bits
         variance = 4 * self.samples * apart * (1 - apart) * unflipped**2
         variance += bits / 4 * (1 - unflipped**2 * (1 + 8 * self.samples * apart / bits))
-        return math.ceil(bits / 2 * (1 - unflipped) + _SAFETY_DEVIATIONS * math.sqrt(variance))
+        return math.ceil(self.expected_distance + _SAFETY_DEVIATIONS * math.sqrt(variance))
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes. Fewer words than a shingle make one shingle."""

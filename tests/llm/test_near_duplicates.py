@@ -52,6 +52,15 @@ def test_a_tight_group_takes_one_check_per_document(spark, monkeypatch):
     assert visits[0].isEmpty()
 
 
+def test_a_tight_group_beside_a_larger_similar_one_is_settled_at_its_own_home(spark, monkeypatch):
+    settled, confirm = [], near_duplicates._links_to_homes
+    monkeypatch.setattr(near_duplicates, "_links_to_homes", lambda *on: settled.append(confirm(*on)) or settled[-1])
+    larger, smaller = prose(10, 500), f"{prose(10, 420)} {prose(11, 80)}"
+    texts = [edited(larger if n < 200 else smaller, [n], f"c{n}_") for n in range(300)]
+    assert rows_of(near_duplicate_groups(documents(spark, texts)), "component_id") == [(0,)] * 200 + [(200,)] * 100
+    assert settled[0].count() >= 298
+
+
 def test_rare_shingles_keep_every_linked_pair_together_and_boilerplate_apart(spark):
     chance, original, boilerplate = random.Random(0), prose(10, 120).split(), prose(11, 100)
     cloud = [" ".join(original[chance.randrange(20) :]) for _ in range(120)]
