@@ -69,7 +69,10 @@ def _bundles_below(edges: DataFrame, jumps: list[DataFrame], forks: DataFrame) -
     entries = lookup_join(edges, forks, "lower").select(F.col("upper").alias("vertex"), "bundle")
     entries = materialize(entries.distinct())
     feeding = lookup_join(entries.toDF("vertex", "lower"), own_bundles.toDF("vertex", "upper"), "vertex")
-    further = lookup_join(transitive_closure(feeding), entries.toDF("vertex", "upper"), "upper")
+    feeds = transitive_closure(feeding)
+    # A title may have a vast number of parents, but nothing lies below it.
+    onward = lookup_join(entries.toDF("vertex", "upper"), feeds.select("upper").distinct(), "upper", "left_semi")
+    further = lookup_join(feeds, onward, "upper")
     entered = materialize(entries.union(further.select("vertex", "lower")).distinct())
     reached = _spread_upwards(entered, jumps, lambda rows: rows.distinct())
     return reached, own_bundles.join(reached, ["vertex", "bundle"], "left_semi")

@@ -62,7 +62,7 @@ class Availability(StreamJob):
             self.spark,
             lambda: self._last_changes.replace(placed, mark),
             lambda: self._claims.replace(claims(stock), mark),
-            lambda: self._entries.replace(stock.biblioitems, mark),
+            lambda: self._entries.replace(stock.biblioitems.where(F.col("deleted_on").isNull()).distinct(), mark),
             lambda: self._copies.replace(_away_if_claimed(stock.copies, claims(stock)), mark),
             lambda: self._titles.replace(title_stock(stock), mark),
         )
