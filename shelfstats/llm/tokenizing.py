@@ -20,7 +20,9 @@ from shelfstats.llm.words import in_slices
 ID_BYTES = 4
 _BATCH_BYTES = 16 << 20
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = " end".join([f"The cat's  hat:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? {_LATIN_LETTERS}", *string.punctuation])
+_PROBE = " end".join(
+    [f"The cat's  hat:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? {_LATIN_LETTERS}", *string.punctuation]
+)
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
