@@ -5,10 +5,10 @@ one, such as a user name, a URL or a short password, is reported only if an inte
 close by in the same paragraph: a secret for an identifier or endpoint, and either of those for a secret. A weak
 match that lies within an unmistakable one of its own side is no part of its own.
 
-A span covers a value without the name that it is assigned to, in code points, with the end excluded. Spans of
-different kinds may overlap, and those with the same start are in the order of ``KINDS``. A null or empty text has
-none, and redaction leaves it as it is. Long texts, repeated rows, empty tables and other columns are treated as the
-package describes. Everything runs in the JVM.
+A span covers a value, in code points, with the end excluded. Its ``match_start`` also takes in the name that the
+value is assigned to, which redaction leaves. Spans of different kinds may overlap, and those with the same start are
+in the order of ``KINDS``. A null or empty text has none, and redaction leaves it as it is. Long texts, repeated rows,
+empty tables and other columns are treated as the package describes. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -68,7 +68,7 @@ KINDS = (
     Kind("address", ENDPOINT, f"{_WORD_START}({_ADDRESS})", weak=True, marks=":"),
 )
 _BLANK_LINE = Kind("blank_line", None, r"(\n[\x20\t\r]*+\n)")
-_SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
+_SPANS = "array<struct<kind:string,start:bigint,end:bigint,match_start:bigint>>"
 
 
 def _matches(kind: Kind) -> Column:
@@ -80,7 +80,7 @@ def _matches(kind: Kind) -> Column:
 
 
 def _strides(rank: int, kind: Kind) -> Column:
-    """For each match of a kind, its value's length and the ``stride`` from the previous match's end to its own.
+    """For each match of a kind, its length, its value's, and the ``stride`` from the last match's end to its own.
 
     Spark returns the texts of matches but not their places. Splitting by the same pattern gives the gaps.
     """
@@ -92,6 +92,7 @@ def _strides(rank: int, kind: Kind) -> Column:
             F.lit(rank).alias("rank"),
             number.alias("number"),
             F.length(found["value"]).alias("length"),
+            F.length(found["match"]).alias("match_length"),
             (F.length(found["gap"]) + F.length(found["match"])).alias("stride"),
             found["value"].rlike(kind.requires).alias("counts"),
         )
@@ -116,7 +117,8 @@ def _parts(docs: DataFrame) -> DataFrame:
 
     # All windows are within one document, and share its one shuffle.
     end = F.sum("stride").over(so_far(Window.partitionBy("key", "rank").orderBy("number")))
-    placed = found.repartition("key").distinct().withColumns({"start": end - F.col("length"), "end": end})
+    places = {"start": end - F.col("length"), "end": end, "match_start": end - F.col("match_length")}
+    placed = found.repartition("key").distinct().withColumns(places)
     in_text = so_far(Window.partitionBy("key").orderBy("start", "rank"))
     in_role = so_far(Window.partitionBy("key", "is_secret").orderBy("start", "rank"))
     return (
@@ -127,7 +129,7 @@ def _parts(docs: DataFrame) -> DataFrame:
         .where(~is_among(_BLANK_LINE))
         .withColumn("certain_up_to", F.max(F.when(~F.col("is_weak"), F.col("end")).otherwise(0)).over(in_role))
         .where(~F.col("is_weak") | (F.col("end") > F.col("certain_up_to")))
-        .select("key", "scope", "rank", "is_weak", "is_secret", "start", "end")
+        .select("key", "scope", "rank", "is_weak", "is_secret", *places)
     )
 
 
@@ -153,11 +155,11 @@ def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
 
 
 def find_credentials(docs: DataFrame, reach: int = DEFAULT_REACH) -> DataFrame:
-    """Per document: ``doc_id`` and its ``spans`` in order, each with a ``kind``, a ``start`` and an ``end``."""
-    names = F.lit([kind.name for kind in KINDS])
-    in_order = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
-    spans = F.transform(in_order, lambda part: F.struct(names[part["rank"]], part["start"], part["end"])).cast(_SPANS)
-    found = _reported_parts(docs, reach).groupBy("key").agg(spans.alias("spans"))
+    """Per document: ``doc_id`` and its ``spans`` in order, with ``kind``, ``start``, ``end`` and ``match_start``."""
+    names, places = F.lit([kind.name for kind in KINDS]), ("start", "end", "match_start")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "rank", "end", "match_start")))
+    spans = F.transform(in_order, lambda part: F.struct(names[part["rank"]], *(part[name] for name in places)))
+    found = _reported_parts(docs, reach).groupBy("key").agg(spans.cast(_SPANS).alias("spans"))
     everyone = docs.select(row_key()).join(found, "key", "left")
     return everyone.select("key.doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 

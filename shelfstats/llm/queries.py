@@ -88,14 +88,18 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The credentials in every document, with counts and a digest of the three basic kinds."""
-    basic = [kind.name for kind in credentials.BASE_KINDS]
+    """The credentials in every document as whole matches, with counts and a digest of the three basic kinds."""
+    basic, kinds = [kind.name for kind in credentials.BASE_KINDS], F.lit([kind.name for kind in credentials.KINDS])
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
 
+    def sortable(span: Column) -> Column:
+        entry = F.concat_ws(":", span["kind"], span["match_start"], span["end"])
+        return F.struct(span["match_start"], F.array_position(kinds, span["kind"]), entry.alias("entry"))
+
     def listed(spans: Column | str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, sortable))["entry"], ",")
 
     return credentials.find_credentials(read_table(spark, folder, "documents")).select(
         "doc_id",

@@ -16,10 +16,10 @@ SCRAPS = [
 ]
 
 
-def basic_spans(text):
+def basic_spans(text, assign_group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     return {
-        *(("assign", *match.span(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) >= 6),
+        *(("assign", *m.span(assign_group)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
         *(("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20),
         *(("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24),
     }
@@ -51,9 +51,9 @@ def all_spans(text, reach):
     return sorted(((p[0].name, *p[1:]) for p in parts if is_reported(*p)), key=lambda span: span[1])
 
 
-def spans_of(docs, *settings):
+def spans_of(docs, *settings, start="start"):
     found = rows_of(find_credentials(docs, *settings))
-    return [[tuple(span.values()) for span in spans] for _, spans in found]
+    return [[(span["kind"], span[start], span["end"]) for span in spans] for _, spans in found]
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,12 @@ def test_spans_equal_those_of_plain_python(large_scale, jumbles):
     assert {kind for spans in found for kind, *_ in spans} == {kind.name for kind in KINDS}
 
 
+def test_a_whole_match_takes_in_the_name_of_its_value(spark, jumbles):
+    found = spans_of(documents(spark, ["é token = hunter22", *jumbles]), start="match_start")
+    basic = [{span for span in spans if span[0] in ("assign", "access", "hex")} for spans in found]
+    assert basic == [{("assign", 2, 18)}, *(basic_spans(text, assign_group=0) for text in jumbles)]
+
+
 def test_weak_parts_count_only_beside_their_complement(spark):
     kinds = {
         "user=anna https://api.example": [],

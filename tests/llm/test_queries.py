@@ -59,7 +59,7 @@ def test_shards_report_sizes_and_checksums(report):
 def test_the_digest_covers_the_basic_spans(report):
     rows, order = report(queries.secret_spans), [kind.name for kind in BASE_KINDS]
     for row in rows.itertuples():
-        spans = sorted(basic_spans(row.text), key=lambda span: (span[1], order.index(span[0])))
+        spans = sorted(basic_spans(row.text, assign_group=0), key=lambda span: (span[1], order.index(span[0])))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
