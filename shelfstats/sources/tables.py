@@ -4,16 +4,27 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfstats import files
 from shelfstats.schemas import CIRCULATION_TABLES, TABLES, Circulation, Stock
 from shelfstats.session import side_by_side
 
 DEFAULT_BATCH_BYTES = 64 << 30
+# What a cycle reads from these tables ends up in the store, so each of their files is checked.
+_COMMITTED_TABLES = (*CIRCULATION_TABLES, "copy_changes")
+# For each type, a value far outside the range of real data.
+_MARKERS = {
+    "bigint": "-9187654321098765432L",
+    "int": "-2109876543",
+    "string": "'\U0010fffd'",
+    "date": "DATE '9876-05-04'",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01Z'",
+}
 
 
 class SourceError(ValueError):
@@ -31,6 +42,23 @@ def check_schema(name: str, actual: StructType) -> None:
             raise SourceError(f"{name}.{field.name} is {found[field.name]}, not {wanted}")
 
 
+def _check_every_file(spark: SparkSession, name: str, folder: str) -> None:
+    """Fail if any file of a table lacks a declared column. Spark takes the schema of a folder from just one.
+
+    Each column gets a marker as its default, and the markers are searched for. The statistics of a sound file rule
+    them out, so the tasks read only its footer.
+    """
+    markers = {field.name: _MARKERS[field.dataType.simpleString()] for field in TABLES[name]}
+    marked = [StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": markers[f.name]}) for f in TABLES[name]]
+    has_marker = " OR ".join(f"{column} = {marker}" for column, marker in markers.items())
+    suspects = spark.read.schema(StructType(marked)).parquet(folder).where(has_marker).select("_metadata.file_path")
+    for (file,) in suspects.distinct().toLocalIterator():
+        try:
+            check_schema(name, spark.read.option("basePath", folder).parquet(unquote(file)).schema)
+        except SourceError as failure:
+            raise SourceError(f"{failure} in {file}") from None
+
+
 def read_checked(spark: SparkSession, name: str, location: str) -> DataFrame:
     """The declared columns of table ``name``. Fails if it is missing, unfinished or misshapen.
 
@@ -39,13 +67,16 @@ def read_checked(spark: SparkSession, name: str, location: str) -> DataFrame:
     """
     if not files.exists(spark, location):
         raise SourceError(f"Table {name} is missing: there is nothing at {location}")
-    if not files.is_file(spark, location) and files.exists(spark, f"{location}/_temporary"):
+    is_folder = not files.is_file(spark, location)
+    if is_folder and files.exists(spark, f"{location}/_temporary"):
         raise SourceError(f"Table {name} is unfinished: a write to {location} has not ended")
     try:
         table = spark.read.parquet(location)
     except AnalysisException as failure:
         raise SourceError(f"Table {name} has no readable data files at {location}") from failure
     check_schema(name, table.schema)
+    if is_folder and name in _COMMITTED_TABLES:
+        _check_every_file(spark, name, location)
     return table.selectExpr(*TABLES[name].names)
 
 
