@@ -1,15 +1,20 @@
 """Steps on tables of documents that several operators share. All of them run in the JVM."""
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.frames import literal_table
+from shelfstats.schemas import BIGINT, columns
 
 MAX_CLASSES = 1_000
 _HASH_RANGE = 1 << 53
+# Rows are numbered in lanes. All cells together are cut into about so many, of at least so many rows.
+_MOST_LANES = 65_536
+_LEAST_LANE_ROWS = 100
 
 
 def whole_text() -> Column:
@@ -32,6 +37,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def row_lot() -> Column:
+    """A ``lot`` for each whole ``row``: a hash of all its values, whatever their types."""
+    return F.xxhash64(F.col("row").cast("string")).alias("lot")
+
+
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those whose ``row_key`` is in ``rejected``."""
     return keyed_rows(docs).join(rejected.select("key"), "key", "left_anti").select("row.*")
@@ -60,13 +70,20 @@ def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     return drawn.select(*rows.columns, draw.alias("draw")).where(F.col("draw") <= limit)
 
 
-def with_position(rows: DataFrame, group: str, lane: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``position`` in its group, gapless from 0: by ``lane``, and within a lane by ``order``.
+def with_position(rows: DataFrame, group: str, cell: str, counts: Mapping[int, int]) -> DataFrame:
+    """Add each row's ``position`` in its group, gapless from 0: by ``cell``, and within that by its ``row_lot``.
 
-    A task numbers one lane, never a whole group. The first position of each lane is broadcast, so the caller
-    must bound the number of lanes. ``rows`` are read twice.
+    ``counts`` has the rows of each cell, in proportion to which it is cut into lanes: ranges of lots. A task numbers
+    one lane, never a whole group or a large cell. The first position of each lane is broadcast, so the caller must
+    bound the number of cells. ``rows`` are read twice.
     """
-    earlier = F.sum("count").over(Window.partitionBy(group).orderBy(lane)) - F.col("count")
-    firsts = rows.groupBy(group, lane).count().select(group, lane, earlier.alias("position"))
-    within = F.row_number().over(Window.partitionBy(group, lane).orderBy(*order)) - 1
-    return rows.join(F.broadcast(firsts), [group, lane]).withColumn("position", F.col("position") + within)
+    lane_rows = max(sum(counts.values()) / _MOST_LANES, _LEAST_LANE_ROWS)
+    widths = ((value, math.ceil(count / lane_rows)) for value, count in counts.items())
+    lanes = literal_table(rows.sparkSession, widths, columns(**{cell: BIGINT}, lanes=BIGINT))
+    part = F.shiftright((F.shiftright("lot", 32) + 2**31) * F.col("lanes"), 32)
+    in_lanes = rows.join(F.broadcast(lanes), cell).withColumn("lane", F.col(cell).cast("bigint") * 2**32 + part)
+
+    earlier = F.sum("count").over(Window.partitionBy(group).orderBy("lane")) - F.col("count")
+    firsts = in_lanes.groupBy(group, "lane").count().select(group, "lane", earlier.alias("position"))
+    within = F.row_number().over(Window.partitionBy(group, "lane").orderBy("lot")) - 1
+    return in_lanes.join(F.broadcast(firsts), [group, "lane"]).withColumn("position", F.col("position") + within)

@@ -5,7 +5,7 @@ smaller ones then go, largest first, into the tightest gap that takes them. Piec
 interchangeable, so the plan is made from the counts per length: its size depends on the capacity alone, and it is
 as good for the whole corpus as if one machine had packed it. Spark then deals the pieces to their places.
 
-Pieces of equal length are placed by ``doc_id`` and ``piece``, so a result does not depend on the partitioning.
+Pieces of equal length are placed by a hash of their row, so a result does not depend on the partitioning.
 Repeated rows and rows without an id are each packed, a null or empty text is one separator, and an empty table
 gives no sequence. ``pack`` passes other columns through, and replaces any ``sequence_id`` or ``offset``.
 """
@@ -20,14 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.frames import literal_table
-from shelfstats.llm.corpus import with_position
+from shelfstats.llm.corpus import row_lot, with_position
 from shelfstats.schemas import BIGINT, columns
 from shelfstats.workspace import materialize
 
-# The pieces of a length are numbered in lanes. All lengths together have about so many, of at least so many rows.
-_MOST_LANES = 65_536
-_LEAST_LANE_ROWS = 100
-
 
 class Run(NamedTuple):
     """``count`` pieces of one length from their position ``first``, ``each`` to a sequence from ``sequence`` on."""
@@ -109,19 +105,11 @@ def plan_runs(counts: Mapping[int, int], capacity: int) -> list[Run]:
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each of some ``token_pieces`` its ``sequence_id`` and its ``offset`` there, both gapless from 0."""
-    spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    counts = dict(pieces.groupBy("length").count().collect())
+    spark, own = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    rows = materialize(own.select("length", F.struct("*").alias("row")).select("*", row_lot()))
+    counts = dict(rows.groupBy("length").count().collect())
     runs = literal_table(spark, plan_runs(counts, capacity), columns(**dict.fromkeys(Run._fields, BIGINT)))
-
-    lane_rows = max(sum(counts.values()) / _MOST_LANES, _LEAST_LANE_ROWS)
-    lanes = ((length, math.ceil(count / lane_rows)) for length, count in counts.items())
-    in_lanes = (
-        pieces.select("length", F.struct("*").alias("row"), F.xxhash64("doc_id", "piece").alias("lot"))
-        .join(F.broadcast(literal_table(spark, lanes, columns(length=BIGINT, lanes=BIGINT))), "length")
-        .withColumn("lane", F.pmod("lot", "lanes"))
-    )
-    numbered = with_position(in_lanes, "length", "lane", ["row.doc_id", "row.piece", F.xxhash64("row")])
+    numbered = with_position(rows, "length", "length", counts)
     turn = F.col("position") - F.col("first")
     return (
         numbered.join(F.broadcast(runs), "length")

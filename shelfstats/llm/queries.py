@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, folder: str, *, n_shards: int = 16, out
     docs = read_table(spark, folder, "documents")
     records = materialize(docs.select(document_id(), sharding.record_size().alias("size"), checksum))
     store = sharding.SlotMapStore(spark, output or new_folder(spark, "slot-map"))
-    slot_map = sharding.rebalance(records, store, n_shards, size=F.col("size"))
+    slot_map = sharding.rebalance(records, store, n_shards, size=F.col("size"), identity=("doc_id", "text_crc32"))
     return sharding.place_records(records, slot_map).select(
         *records.columns,
         F.lit("bytes").alias("law"),

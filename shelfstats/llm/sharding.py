@@ -1,12 +1,13 @@
 """Shards of nearly equal bytes, through fixed virtual slots.
 
-A record's ``doc_id`` hashes to one of thousands of slots, for good. Only the small map from slots to shards ever
-changes, so rebalancing moves whole slots, and no more of them than it has to. Every version of the map is kept,
-and data that was written under an old one stays addressable.
-
-A record's size is the UTF-8 bytes of its text plus one, so a null or empty text has size 1. Rows that repeat an
-id, or have none, share a slot and are each placed. Ties go to the lowest slot and shard. An empty table still gets
-a complete map. Other columns pass through, and any ``virtual_slot``, ``shard`` or ``position`` is replaced.
+A record's *identity*, by default its ``doc_id`` and ``text``, hashes to one of thousands of slots, for good. Only the
+small map from slots to shards ever changes, so rebalancing moves whole slots, and no more of them than it has to.
+Every version of the map is kept, and data that was written under an old one stays addressable.
+
+A record's size is the UTF-8 bytes of its text plus one, so a null or empty text has size 1. Copies of a text are
+spread over the slots, and so are rows that share an id or have none. Rows of one identity share a slot, and are each
+placed. Ties go to the lowest slot and shard. An empty table still gets a complete map. Other columns pass through,
+and any ``virtual_slot``, ``shard`` or ``position`` is replaced.
 """
 
 import heapq
@@ -18,19 +19,21 @@ from pyspark.sql import functions as F
 
 from shelfstats import files
 from shelfstats.frames import literal_table
-from shelfstats.llm.corpus import document_id, with_position
+from shelfstats.llm.corpus import row_lot, with_position
 from shelfstats.schemas import INT, columns
 
 DEFAULT_SLOTS = 4_096
+DEFAULT_IDENTITY = ("doc_id", "text")
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: ``shards[slot]`` is the shard of each virtual slot."""
+    """One version of the map: ``shards[slot]`` is the shard of each slot that the ``identity`` columns hash to."""
 
     version: int
     n_shards: int
     shards: list[int]
+    identity: list[str]
 
     def moved_since(self, earlier: "SlotMap") -> list[int]:
         """The slots whose records lie in another shard than under an earlier map."""
@@ -39,7 +42,7 @@ class SlotMap:
 
 @dataclass(frozen=True)
 class SlotMapStore:
-    """All versions of a map, as numbered files in the folder ``path``. The number of slots is fixed by the first."""
+    """All versions of a map, as numbered files in the folder ``path``. The first fixes slots and identity."""
 
     spark: SparkSession
     path: str
@@ -68,8 +71,10 @@ def record_size() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("bigint") + 1
 
 
-def _virtual_slot(n_slots: int) -> Column:
-    return F.pmod(F.xxhash64(document_id()), F.lit(n_slots)).cast("int").alias("virtual_slot")
+def _virtual_slot(identity: Sequence[str], n_slots: int) -> Column:
+    """Values are hashed as text, so that a record keeps its slot if a column's type is widened."""
+    values = (F.col(name).cast("string") for name in identity)
+    return F.pmod(F.xxhash64(*values), F.lit(n_slots)).cast("int").alias("virtual_slot")
 
 
 def balanced_shards(sizes: Sequence[int], n_shards: int, before: Sequence[int] | None, tolerance: float) -> list[int]:
@@ -107,6 +112,7 @@ def rebalance(
     n_shards: int,
     *,
     size: Column | None = None,
+    identity: Sequence[str] = DEFAULT_IDENTITY,
     n_slots: int = DEFAULT_SLOTS,
     tolerance: float = 0.02,
 ) -> SlotMap:
@@ -116,45 +122,44 @@ def rebalance(
     """
     before = store.latest()
     sizes = [0] * (len(before.shards) if before else n_slots)
+    identity = before.identity if before else list(identity)
     if not 0 < n_shards <= len(sizes):
         raise ValueError(f"There can be 1 to {len(sizes)} shards, not {n_shards}")
-    per_slot = records.select(_virtual_slot(len(sizes)), (record_size() if size is None else size).alias("size"))
-    for slot, total in per_slot.groupBy("virtual_slot").agg(F.zeroifnull(F.sum("size"))).collect():
+    by_slot = records.groupBy(_virtual_slot(identity, len(sizes)))
+    for slot, total in by_slot.agg(F.zeroifnull(F.sum(record_size() if size is None else size))).collect():
         sizes[slot] = total
 
     shards = balanced_shards(sizes, n_shards, before and before.shards, tolerance)
     if before and (before.n_shards, before.shards) == (n_shards, shards):
         return before
-    edited = SlotMap(before.version + 1 if before else 1, n_shards, shards)
+    edited = SlotMap(before.version + 1 if before else 1, n_shards, shards, identity)
     store.save(edited)
     return edited
 
 
 def _routed(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Each whole ``row`` with its ``virtual_slot`` and ``shard``."""
+    """Each whole ``row`` with its ``virtual_slot``, ``shard`` and ``lot``."""
     routes = literal_table(records.sparkSession, enumerate(slot_map.shards), columns(virtual_slot=INT, shard=INT))
     own = records.drop("virtual_slot", "shard", "position")
-    rows = own.select(F.struct("*").alias("row"), _virtual_slot(len(slot_map.shards)))
-    return rows.join(F.broadcast(routes), "virtual_slot")
-
-
-def _order_in_slot() -> list[Column]:
-    return [F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string"))]
+    rows = own.select(F.struct("*").alias("row"), _virtual_slot(slot_map.identity, len(slot_map.shards)))
+    return rows.select("*", row_lot()).join(F.broadcast(routes), "virtual_slot")
 
 
 def place_records(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add each record's ``virtual_slot``, its ``shard``, and its ``position`` there: from 0, by slot and id."""
-    placed = with_position(_routed(records, slot_map), "shard", "virtual_slot", _order_in_slot())
+    """Add each record's ``virtual_slot``, its ``shard``, and its ``position`` there: from 0, by slot and a hash."""
+    routed = _routed(records, slot_map)
+    placed = with_position(routed, "shard", "virtual_slot", dict(routed.groupBy("virtual_slot").count().collect()))
     return placed.select("row.*", "virtual_slot", "shard", "position")
 
 
 def write_shards(records: DataFrame, slot_map: SlotMap, path: str, slots: Sequence[int] | None = None) -> None:
     """Write the records to the new folder ``path``, with one subfolder per shard that many tasks fill.
 
-    After rebalancing, ``slots`` can name the ones that have moved, so that only their records are written.
+    Each task takes an even range of rows, however large a slot is. Read by name, the files of a shard are in the order
+    of ``place_records``. After rebalancing, ``slots`` can name those that have moved, so that only they are written.
     """
-    routed = _routed(records, slot_map)
+    routed, order = _routed(records, slot_map), ("shard", "virtual_slot", "lot")
     if slots is not None:
         routed = routed.where(F.col("virtual_slot").isin(list(slots)))
-    ordered = routed.repartition("virtual_slot").sortWithinPartitions("shard", "virtual_slot", *_order_in_slot())
+    ordered = routed.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.select("row.*", "virtual_slot", "shard").write.partitionBy("shard").parquet(path)

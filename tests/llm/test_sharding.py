@@ -1,9 +1,11 @@
 """Balanced shards, and the versions of their map."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shelfstats.llm.sharding import SlotMapStore, balanced_shards, place_records, rebalance, write_shards
 from tests.llm.support import ODD_IDS, documents, no_documents, odd_documents
@@ -52,6 +54,35 @@ def test_shards_have_equal_bytes_and_gapless_positions_despite_many_copies(large
     assert (len(sizes), sum(map(len, by_shard.values()))) == (7, 3_000) and max(sizes) - min(sizes) < 10
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_an_id_with_a_third_of_the_rows_is_spread_over_the_shards(spark, store, hot_id):
+    docs = documents(spark, [f"text {n:04d}" for n in range(3_000)])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") % 3 == 0, hot_id).otherwise(F.col("doc_id")))
+    sizes = rows_of(place_records(docs, rebalance(docs, store, 10)).groupBy("shard").count(), "count")
+    assert sizes == [(300,)] * 10
+
+
+def test_a_large_slot_is_shared_by_tasks_and_written_in_order(large_scale, store, tmp_path):
+    docs = documents(large_scale, ["text"] * 6_000).withColumn("tags", F.create_map(F.lit("kind"), "text"))
+    slot_map = rebalance(docs, store, 1, n_slots=1)
+    placed = place_records(docs, slot_map)
+    tasks = Counter(task for task, _ in rows_of(placed.select(F.spark_partition_id().alias("task"), "position")))
+    assert max(tasks.values()) < 2_400
+
+    write_shards(docs, slot_map, f"{tmp_path}/shards")
+    parts = [pq.read_table(file)["doc_id"].to_pylist() for file in sorted(tmp_path.glob("shards/*/*.parquet"))]
+    assert max(map(len, parts)) < 2_000
+    assert list(enumerate(doc_id for part in parts for doc_id in part)) == rows_of(placed, "position", "doc_id")
+
+
+def test_records_known_by_id_alone_keep_their_slots_when_edited(spark, store):
+    docs = documents(spark, ["text"] * 100)
+    revised = docs.select(F.col("doc_id").cast("int"), F.lit("edit").alias("text"))
+    first, later = rebalance(docs, store, 2, identity=["doc_id"]), rebalance(revised, store, 2)
+    slots = [rows_of(place_records(*on), "doc_id", "virtual_slot") for on in ((docs, first), (revised, later))]
+    assert first == later and slots[0] == slots[1]
+
+
 def test_old_versions_stay_and_only_moved_slots_are_rewritten(spark, store, tmp_path):
     docs = documents(spark, ["text"] * 500)
     first = rebalance(docs, store, 3, n_slots=64)
