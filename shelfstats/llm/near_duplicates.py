@@ -2,7 +2,7 @@
 
 Listing the pairs of a bucket would be quadratic in the size of a group of copies, so links are found in steps:
 
-1. Documents with equal sets are linked to one representative, which alone goes on.
+1. Documents with equal sets are linked to one representative, which alone goes on, under a number: its ``node``.
 2. Each bucket's most central member is its pivot. A document takes the most central pivot that looks like it as
    its *home*, and is checked against that one alone. This settles a tight group of any size in linear time.
 3. Documents that are then not known to belong with the bulk of a bucket are compared with all its members, by
@@ -13,8 +13,8 @@ Listing the pairs of a bucket would be quadratic in the size of a group of copie
 No bucket is capped, and any two near duplicates that share a band and pass the sketches end up connected.
 
 A text that is null or has no words is linked with nothing, and neither is a row without ``doc_id``, whose
-``component_id`` is null. Rows that share an id are one document, linked through any of their texts. Of a group
-the least id is kept. Long texts, empty tables and other columns are treated as the package describes.
+``component_id`` is null. Rows that share an id, however many, are one document, linked through any of their texts.
+Of a group the least id is kept. Long texts, empty tables and other columns are treated as the package describes.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstats.llm.corpus import document_id, whole_text
+from shelfstats.llm.corpus import document_id, row_key, whole_text
 from shelfstats.llm.odd_sketch import Likeness
 from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from shelfstats.llm.words import in_slices
@@ -40,7 +40,7 @@ DEFAULT_LIKENESS = Likeness()
 TILE_DOCUMENTS = 1_024
 TILE_SHINGLES = 500_000
 
-_LINKS = "doc_id bigint, other bigint"
+_LINKS = "node bigint, other bigint"
 Tile = dict[str, np.ndarray]
 
 
@@ -49,7 +49,7 @@ def _lists(matrix: np.ndarray) -> pa.Array:
 
 
 def sketch_documents(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
-    """Per document: ``n_shingles``, a 128-bit ``fingerprint`` of its set, its band ``buckets`` and its ``sketch``."""
+    """Per row ``key``: ``n_shingles``, a 128-bit ``fingerprint`` of its set, its band ``buckets`` and ``sketch``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -57,7 +57,7 @@ def sketch_documents(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) ->
             samples = likeness.minhashes(sets)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    "key": batch["key"],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "fingerprint": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
                     "buckets": _lists(likeness.band_keys(samples)),
@@ -65,8 +65,11 @@ def sketch_documents(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) ->
                 }
             )
 
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, buckets array<bigint>, sketch array<bigint>"
-    return docs.select(document_id(), whole_text()).mapInArrow(sketch, schema)
+    return docs.select(row_key(), whole_text()).mapInArrow(
+        sketch,
+        "key struct<doc_id:bigint,text_hash:bigint>, n_shingles bigint, fingerprint binary, "
+        "buckets array<bigint>, sketch array<bigint>",
+    )
 
 
 def _by_bucket(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -74,21 +77,22 @@ def _by_bucket(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def _representatives(sketches: DataFrame) -> DataFrame:
-    """One row per distinct set, under the least ``doc_id`` that has it, and how many ``copies`` do."""
+    """One row per distinct set: its ``node``, the least ``key`` that has it, and how many ``copies`` do."""
     same_for_all = (F.any_value(name).alias(name) for name in ("n_shingles", "buckets", "sketch"))
-    by_set = sketches.groupBy("fingerprint")
-    return by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *same_for_all)
+    sets = sketches.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies"), *same_for_all)
+    # The numbers are written before anything uses them, so a retried task cannot change their meaning.
+    return materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _bucket_mates(representatives: DataFrame) -> DataFrame:
     """The documents that share a bucket, with only those ``buckets``, whose sizes add up to their ``centrality``."""
-    members = _by_bucket(representatives, "doc_id")
+    members = _by_bucket(representatives, "node")
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
     return (
         lookup_join(members, shared, "bucket")
-        .groupBy("doc_id")
+        .groupBy("node")
         .agg(F.sum("count").alias("centrality"), F.collect_set("bucket").alias("buckets"))
-        .join(representatives.select("doc_id", "n_shingles", "sketch"), "doc_id")
+        .join(representatives.select("node", "key", "n_shingles", "sketch"), "node")
     )
 
 
@@ -97,8 +101,8 @@ def _with_homes(mates: DataFrame, likeness: Likeness) -> DataFrame:
 
     Pivots that are probably linked with it go first, so that a group keeps its own beside a larger, similar one.
     """
-    rank = F.struct("centrality", "doc_id")
-    members = _by_bucket(mates, "doc_id", "centrality", "sketch")
+    rank = F.struct("centrality", "node")
+    members = _by_bucket(mates, "node", "centrality", "sketch")
     pivots = members.groupBy("bucket").agg(F.max(F.struct(rank.alias("rank"), "sketch")).alias("pivot"))
     differences = (F.col("sketch")[n].bitwiseXOR(F.col("pivot.sketch")[n]) for n in range(likeness.sketch_bits // 64))
     is_probable = (F.col("distance") <= likeness.expected_distance) & (F.col("pivot.rank") != rank)
@@ -106,12 +110,12 @@ def _with_homes(mates: DataFrame, likeness: Likeness) -> DataFrame:
         lookup_join(members, pivots, "bucket")
         .withColumn("distance", sum(map(F.bit_count, differences)))
         .where(F.col("distance") <= likeness.max_distance)
-        .groupBy("doc_id")
+        .groupBy("node")
         .agg(F.max(F.struct(is_probable, "pivot.rank"))["rank"].alias("best"))
     )
     home = F.coalesce("best", rank)
-    housed = mates.join(homes, "doc_id", "left")
-    return housed.withColumns({"home": home["doc_id"], "home_centrality": home["centrality"]}).drop("best")
+    housed = mates.join(homes, "node", "left")
+    return housed.withColumns({"home": home["node"], "home_centrality": home["centrality"]}).drop("best")
 
 
 def _links_to_homes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
@@ -123,10 +127,10 @@ def _links_to_homes(candidates: DataFrame, likeness: Likeness) -> DataFrame:
             theirs = likeness.shingle_sets(homes.dictionary)
             pairs = zip(likeness.shingle_sets(batch["text"]), homes.indices.to_numpy(), strict=True)
             linked = np.concatenate([likeness.are_linked(own, [theirs[home]]) for own, home in pairs])
-            yield batch.select(["doc_id", "other"]).filter(linked)
+            yield batch.select(["node", "other"]).filter(linked)
 
-    guests = candidates.where(F.col("doc_id") != F.col("home")).select("doc_id", F.col("home").alias("other"), "text")
-    hosts = candidates.select(F.col("doc_id").alias("other"), F.col("text").alias("home_text"))
+    guests = candidates.where(F.col("node") != F.col("home")).select("node", F.col("home").alias("other"), "text")
+    hosts = candidates.select(F.col("node").alias("other"), F.col("text").alias("home_text"))
     return lookup_join(guests, hosts, "other").mapInArrow(confirm, _LINKS)
 
 
@@ -135,7 +139,7 @@ def _in_tiles(rows: DataFrame) -> DataFrame:
 
     Rows that are a ``probe`` are dealt to the grid's ``n_rows``, and the others to its ``n_columns``.
     """
-    is_probe, lot = F.col("probe"), F.xxhash64("doc_id")
+    is_probe, lot = F.col("probe"), F.xxhash64("node")
     across = F.explode(F.sequence(F.lit(0), F.when(is_probe, F.col("n_columns")).otherwise(F.col("n_rows")) - 1))
     row = F.when(is_probe, F.pmod(lot, "n_rows")).otherwise(F.col("tile"))
     column = F.when(is_probe, F.col("tile")).otherwise(F.pmod(lot, "n_columns"))
@@ -144,7 +148,7 @@ def _in_tiles(rows: DataFrame) -> DataFrame:
 
 
 def _compare_tiles(rows: DataFrame, compare: Callable[[Tile], Iterable[tuple[int, int]]]) -> DataFrame:
-    """The pairs of ``doc_id`` and ``other`` that ``compare`` finds in the columns of each tile.
+    """The pairs of ``node`` and ``other`` that ``compare`` finds in the columns of each tile.
 
     Most tiles have a handful of rows, so they are cut from a sorted stream and not sent to Python one by one.
     """
@@ -156,7 +160,7 @@ def _compare_tiles(rows: DataFrame, compare: Callable[[Tile], Iterable[tuple[int
         for _, members in groupby((row for values in columns for row in zip(*values, strict=True)), tile_of):
             tile = {name: _array(values) for name, values in zip(names, zip(*members, strict=True), strict=True)}
             if pairs := list(compare(tile)):
-                yield pa.record_batch(list(np.array(pairs, np.int64).T.copy()), names=["doc_id", "other"])
+                yield pa.record_batch(list(np.array(pairs, np.int64).T.copy()), names=["node", "other"])
 
     # A tile's cost is out of all proportion to its bytes, so adaptive execution must not merge the partitions.
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "group", "tile")
@@ -190,14 +194,14 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
 def _unsettled(known: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The members of the ``_open_buckets``. A grid of several rows is quadratic, and gives way to finer buckets."""
-    details = "doc_id", "family", "home", "home_centrality", "sketch"
+    details = "node", "family", "home", "home_centrality", "sketch"
     members = _by_bucket(known, *details)
     grids, is_crowded = _open_buckets(members), F.col("n_rows") > 1
     unsettled = lookup_join(members, grids.where(~is_crowded), "bucket")
     if grids.where(is_crowded).isEmpty():
         return unsettled
-    crowd = lookup_join(_by_bucket(known, "doc_id"), grids.where(is_crowded), "bucket").select("doc_id").distinct()
-    rehoused = rare_shingle_buckets(texts.join(crowd, "doc_id"), likeness).join(known.select(*details), "doc_id")
+    crowd = lookup_join(_by_bucket(known, "node"), grids.where(is_crowded), "bucket").select("node").distinct()
+    rehoused = rare_shingle_buckets(texts.join(crowd, "node"), likeness).join(known.select(*details), "node")
     finer = _by_bucket(materialize(rehoused), *details)
     return unsettled.unionByName(lookup_join(finer, _open_buckets(finer), "bucket"))
 
@@ -206,7 +210,7 @@ def _visits(known: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     """Each document with every home, the ``other``, at which it may have a link that is not known yet."""
 
     def propose(tile: Tile) -> set[tuple[int, int]]:
-        ids, homes, standing, visits = tile["doc_id"], tile["home"], tile["home_centrality"], set()
+        ids, homes, standing, visits = tile["node"], tile["home"], tile["home_centrality"], set()
         for probe, partners in _look_alikes(tile, likeness):
             # A pair meets at the more central of its two homes, so a document has few homes to visit.
             hosting = standing[partners] >= standing[probe]
@@ -231,8 +235,8 @@ def _links_from_visits(visits: DataFrame, known: DataFrame, texts: DataFrame, li
                 family[np.isin(family, joined)] = joined[0]
                 yield from ((other, joined[0]) for other in joined[1:])
 
-    visitors = visits.withColumnRenamed("other", "group").join(known.select("doc_id", "family", "n_shingles"), "doc_id")
-    residents = known.select("doc_id", F.col("home").alias("group"), "family", "n_shingles")
+    visitors = visits.withColumnRenamed("other", "group").join(known.select("node", "family", "n_shingles"), "node")
+    residents = known.select("node", F.col("home").alias("group"), "family", "n_shingles")
     both = materialize(visitors.withColumn("probe", F.lit(True)).union(residents.withColumn("probe", F.lit(False))))
     load = F.greatest(F.col("n_shingles") / TILE_SHINGLES, F.lit(1 / TILE_DOCUMENTS))
     load = F.least(load, F.lit(1.0)).cast("decimal(10,9)")
@@ -241,32 +245,39 @@ def _links_from_visits(visits: DataFrame, known: DataFrame, texts: DataFrame, li
         F.ceil(F.sum(F.when(~F.col("probe"), load))).cast("bigint").alias("n_columns"),
     )
     tiles = _in_tiles(lookup_join(both.drop("n_shingles"), grids.dropna(), "group"))
-    return _compare_tiles(tiles.join(texts, "doc_id"), confirm)
-
+    return _compare_tiles(tiles.join(texts, "node"), confirm)
 
-def _links(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs of ``doc_id`` and ``other`` that connect exactly the documents of each group."""
-    sketches = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    distinct = materialize(_representatives(sketches))
-    originals = distinct.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("other"))
-    equal = lookup_join(sketches.select("fingerprint", "doc_id"), originals, "fingerprint").drop("fingerprint")
 
-    housed = _with_homes(materialize(_bucket_mates(distinct)), likeness)
-    worded = docs.select(document_id(), whole_text()).where(F.col("text").rlike(r"\S"))
-    candidates = materialize(housed.join(worded, "doc_id").distinct())
-    at_home = materialize(_links_to_homes(candidates, likeness).distinct())
+def _links_between_sets(docs: DataFrame, representatives: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of document ids that connect exactly the representatives of each group."""
+    housed = _with_homes(materialize(_bucket_mates(representatives)), likeness)
+    with_texts = housed.join(docs.select(row_key(), whole_text()), "key")
+    candidates = materialize(with_texts.withColumn("doc_id", F.col("key.doc_id")).drop("key").distinct())
+    at_home = materialize(_links_to_homes(candidates, likeness))
     # Documents of one family are known to be connected.
-    known = candidates.drop("text").join(at_home, "doc_id", "left")
-    known = materialize(known.withColumn("family", F.coalesce("other", "doc_id")).drop("other"))
-    texts = candidates.select("doc_id", "sketch", "text")
-    return equal.union(at_home).union(_links_from_visits(_visits(known, texts, likeness), known, texts, likeness))
+    known = candidates.drop("text").join(at_home, "node", "left")
+    known = materialize(known.withColumn("family", F.coalesce("other", "node")).drop("other"))
+    texts = candidates.select("node", "sketch", "text")
+    links = materialize(at_home.union(_links_from_visits(_visits(known, texts, likeness), known, texts, likeness)))
+    with_other = lookup_join(links, known.select("node", "doc_id").toDF("other", "other_id"), "other")
+    with_both = lookup_join(with_other, known.select("node", "doc_id"), "node", keys_like=links)
+    return with_both.select("doc_id", "other_id")
+
+
+def _grouped_rows(docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each row's ``key``, ``doc_id`` and ``n_shingles``, and as ``root`` any lesser id that leads its group."""
+    sketches = materialize(sketch_documents(docs, likeness)).withColumn("doc_id", F.col("key.doc_id"))
+    linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    distinct = _representatives(linkable)
+    originals = distinct.where(F.col("copies") > 1).select("fingerprint", F.col("key.doc_id").alias("other_id"))
+    equal = lookup_join(linkable.select("fingerprint", "doc_id"), originals, "fingerprint").drop("fingerprint")
+    roots = component_roots(equal.union(_links_between_sets(docs, distinct, likeness))).toDF("doc_id", "root")
+    return lookup_join(sketches.select("key", "doc_id", "n_shingles"), roots, "doc_id", "left")
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id``, the least id of its group, and ``kept`` if that is its own."""
-    sketches = materialize(sketch_documents(docs, likeness))
-    roots = component_roots(_links(docs, sketches, likeness)).withColumnRenamed("node", "doc_id")
-    return sketches.join(roots, "doc_id", "left").select(
+    return _grouped_rows(docs, likeness).select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.col("root").isNull().alias("kept")
     )
 

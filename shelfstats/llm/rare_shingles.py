@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.frames import once
-from shelfstats.llm.corpus import row_key
 from shelfstats.llm.odd_sketch import Likeness
 from shelfstats.llm.words import in_slices
 from shelfstats.operators.skew import lookup_join
@@ -21,16 +20,15 @@ from shelfstats.workspace import materialize
 
 
 def rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """``doc_id`` and ``buckets``, such that any two of the ``texts`` that are linked have a bucket in common."""
+    """The ``buckets`` of each ``node``, such that any two of the ``texts`` that are linked have one in common."""
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             sets = [shingles.view(np.int64) for shingles in likeness.shingle_sets(batch["text"])]
-            yield pa.record_batch({"key": batch["key"], "shingles": sets})
+            yield pa.record_batch({"node": batch["node"], "shingles": sets})
 
-    schema = "key struct<doc_id:bigint,text_hash:bigint>, shingles array<bigint>"
-    sets = materialize(texts.select(row_key(), "text").mapInArrow(list_shingles, schema))
-    uses = sets.withColumn("size", F.size("shingles")).select("key", "size", F.explode("shingles").alias("shingle"))
+    sets = materialize(texts.select("node", "text").mapInArrow(list_shingles, "node bigint, shingles array<bigint>"))
+    uses = sets.withColumn("size", F.size("shingles")).select("node", "size", F.explode("shingles").alias("shingle"))
     common = uses.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("size").alias("least_size"))
     rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "least_size")))
 
@@ -41,8 +39,8 @@ def rare_shingle_buckets(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     return (
         lookup_join(uses, materialize(common.where(F.col("frequency") > 1)), "shingle")
-        .groupBy("key", "size")
+        .groupBy("node", "size")
         .agg(rarest_first.alias("shared"))
         .withColumn("shared", once(F.col("shared")))
-        .select("key.doc_id", F.filter("shared", can_be_first_shared)["shingle"].alias("buckets"))
+        .select("node", F.filter("shared", can_be_first_shared)["shingle"].alias("buckets"))
     )

@@ -12,7 +12,7 @@ from shelfstats.llm.near_duplicates import drop_near_duplicates, near_duplicate_
 from shelfstats.llm.odd_sketch import Likeness
 from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from tests.llm.support import LONG, ODD_ROWS, PLAIN, documents, edited, no_documents, odd_documents, prose
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 
 def shingles(text, size):
@@ -61,12 +61,22 @@ def test_a_tight_group_beside_a_larger_similar_one_is_settled_at_its_own_home(sp
     assert settled[0].count() >= 298
 
 
+def test_an_id_with_many_texts_costs_one_candidate_for_each_and_links_through_all(large_scale, monkeypatch):
+    candidates, confirm = [], near_duplicates._links_to_homes
+    monkeypatch.setattr(near_duplicates, "_links_to_homes", lambda *on: candidates.append(on[0]) or confirm(*on))
+    texts = [prose(10 + n, 150) for n in range(200)]
+    rows = [(500, text) for text in texts] + [(n, edited(text, [75])) for n, text in enumerate(texts)] + [(501, PLAIN)]
+    found = near_duplicate_groups(frame(large_scale, "doc_id bigint, text string", rows))
+    assert rows_of(found, "component_id") == [(0,)] * 400 + [(501,)]
+    assert candidates[0].count() == 400
+
+
 def test_rare_shingles_keep_every_linked_pair_together_and_boilerplate_apart(spark):
     chance, original, boilerplate = random.Random(0), prose(10, 120).split(), prose(11, 100)
     cloud = [" ".join(original[chance.randrange(20) :]) for _ in range(120)]
     cloud = [edited(text, chance.sample(range(100), chance.randrange(4))) for text in cloud]
     texts = cloud + [f"{boilerplate} {prose(20 + n, 30)}" for n in range(500)]
-    buckets = dict(rows_of(rare_shingle_buckets(documents(spark, texts), Likeness())))
+    buckets = dict(rows_of(rare_shingle_buckets(documents(spark, texts).toDF("node", "text"), Likeness())))
     sets = [shingles(text, 5) for text in cloud]
     pairs = combinations(range(len(cloud)), 2)
     linked = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
