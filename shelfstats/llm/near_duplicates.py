@@ -24,14 +24,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.llm.corpus import document_id, row_key, whole_text
+from shelfstats.llm.corpus import keyed_rows, row_key, row_lot, whole_text
 from shelfstats.llm.odd_sketch import Likeness
 from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from shelfstats.llm.words import in_slices
 from shelfstats.operators.connectivity import component_roots
+from shelfstats.operators.ordering import newest
 from shelfstats.operators.skew import lookup_join, shuffle_partitions
 from shelfstats.workspace import materialize
 
@@ -283,9 +284,16 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
-    """One row of each group, with all its columns. Of rows without an id, one stays for each distinct text."""
-    dropped = near_duplicate_groups(docs, likeness).where(~F.col("kept")).select("doc_id")
-    rows = docs.select(document_id(), F.struct("*").alias("row")).join(dropped, "doc_id", "left_anti")
-    nameless = F.when(F.col("doc_id").isNull(), F.xxhash64("row.text"))
-    repeats = Window.partitionBy("doc_id", nameless).orderBy(F.xxhash64(F.col("row").cast("string")))
-    return rows.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1).select("row.*")
+    """One row of each group, with all its columns. Of rows without an id, one stays for each distinct text.
+
+    Most rows only pass a join with the ids that are dropped or repeated. Just the repeated ones are grouped.
+    """
+    doc_id = F.col("key.doc_id")
+    identity = F.struct(doc_id, F.when(doc_id.isNull(), F.col("key.text_hash")).alias("text_hash")).alias("identity")
+    verdicts = _grouped_rows(docs, likeness).groupBy(identity, F.col("root").isNull().alias("kept")).count()
+    affected = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    rows, repeated = keyed_rows(docs).select(identity, "row"), affected.where("kept")
+    kept = rows.join(affected, "identity", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(newest(rows.join(repeated, "identity", "left_semi"), ["identity"], [row_lot()]))
+    return kept.select("row.*")
