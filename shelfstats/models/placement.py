@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.models.common import report
-from shelfstats.operators.branches import shared_titles
+from shelfstats.operators.branches import branch_matrix, shared_titles
 from shelfstats.operators.loans import issued_by, loans_with_branch
 from shelfstats.schemas import BIGINT, CODES, DOUBLE, INT, STRING, columns
 from shelfstats.workspace import materialize
@@ -36,7 +36,7 @@ def _lenders(loans: DataFrame, copies: DataFrame, cut: datetime) -> DataFrame:
 
 def _affinities(model: DataFrame) -> tuple[list[str], np.ndarray]:
     """The branches, most titles first, and the chance that a row's title is also lent by a column's branch."""
-    cells = model.collect()
+    cells = branch_matrix(model)
     sizes = {cell.branch_a: cell.titles_a for cell in cells}
     branches = sorted(sizes, key=lambda branch: (-sizes[branch], branch))
     index = {branch: position for position, branch in enumerate(branches)}

@@ -5,16 +5,25 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfstats.operators.holdings import branch_stock
 from shelfstats.schemas import BIGINT, CODES, STRING, Stock, columns
 from shelfstats.workspace import materialize
 
+MAX_BRANCHES = 2_000
 _SHARED = columns(branch_a=STRING, branch_b=STRING, shared_titles=BIGINT)
 
 
+def branch_matrix(cells: DataFrame) -> list[Row]:
+    """Collect at most one row per pair of branches. Fails if there are more than ``MAX_BRANCHES`` could give."""
+    rows = cells.limit(MAX_BRANCHES**2 + 1).collect()
+    if len(rows) > MAX_BRANCHES**2:
+        raise ValueError(f"There are more than {MAX_BRANCHES} branch codes, too many to compare in pairs")
+    return rows
+
+
 def branch_holdings(stock: Stock) -> DataFrame:
     """Per home branch, the copies and titles that it holds and can lend, and the titles that only it holds."""
     holds = F.col("held_copies") > 0
@@ -104,7 +113,7 @@ def _improved(offers: DataFrame, guess: Sequence[str]) -> list[str]:
     What is collected is one number per place and branch.
     """
     cells = offers.select(_first_offer(guess).alias("first"), "codes", "count")
-    cells = cells.withColumn("branch", F.explode("codes")).groupBy("first", "branch").sum("count").collect()
+    cells = branch_matrix(cells.withColumn("branch", F.explode("codes")).groupBy("first", "branch").sum("count"))
     # gains[branch][k]: its titles that none of the first k guessed branches offers.
     branches = sorted({branch for _, branch, _ in cells})
     gains = {branch: np.zeros(len(branches), np.int64) for branch in branches}

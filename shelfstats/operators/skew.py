@@ -89,12 +89,17 @@ def lookup_join(
     salts = _salts_per_key(keys_like, keys, shuffle_partitions(spark))
     if salts is not None:
         # A retried task must give each row the same salt again. The partition id parts rows that are equal.
-        facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *_hashable(facts)), salts))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
     return facts.join(lookup, keys, how).drop(_SALT)
 
 
+def _hashable(rows: DataFrame) -> list[Column]:
+    """All columns, as text where they hold maps or variants, which Spark does not hash."""
+    return [F.col(n).cast("string") if "map<" in kind or "variant" in kind else F.col(n) for n, kind in rows.dtypes]
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str], partitions: int) -> Column | None:
     """Into how many parts to cut a row's key, in proportion to its share of ``rows``; None if no key is hot.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfstats.operators import connectivity, skew
+from shelfstats.operators import branches, connectivity, skew
 from shelfstats.operators.ordering import SLICE, newest, running_totals, sliced, with_previous
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
@@ -43,6 +43,11 @@ def test_a_salted_join_spreads_hot_and_null_keys(large_scale):
     assert largest_share(lookup_join(facts, lookup, "key", "left"), F.spark_partition_id()) < 0.3
 
 
+def test_a_salted_join_carries_maps_along(large_scale):
+    facts = skewed(large_scale).withColumn("tags", F.struct(F.create_map("id", "amount")))
+    assert lookup_join(facts, large_scale.range(7, 8).toDF("key"), "key").count() == facts.where("key = 7").count()
+
+
 def test_hundreds_of_hot_keys_repeat_few_lookup_rows(spark):
     facts = spark.range(100_000).select(F.floor(F.sqrt("id")).alias("key"))
     salts = skew._salts_per_key(facts, ["key"], partitions=2_000)
@@ -81,6 +86,13 @@ def test_null_is_oldest_but_can_still_win(spark):
     assert rows_of(newest(rows, ["key"], ["at", "tie"])) == [(1, 5, 2), (2, None, 4)]
 
 
+def test_too_many_branches_are_refused_and_not_collected(spark, monkeypatch):
+    monkeypatch.setattr(branches, "MAX_BRANCHES", 3)
+    records = spark.range(10).select(F.array(F.col("id").cast("string")).alias("availability"))
+    with pytest.raises(ValueError, match="more than 3 branch codes"):
+        branches.branch_cover(records)
+
+
 def reachable(edges):
     reach = set(edges)
     while more := {(a, d) for a, b in reach for c, d in edges if b == c} - reach:
