@@ -54,6 +54,7 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the
     assert [host for host, (kept, _) in verdicts.items() if not kept] == ["spam.example"]
     assert verdicts["tiny"][1] < 0.25 < 0.6 < verdicts["spam.example"][1] < 0.8
     assert verdicts[None] == (True, None)
+    assert rows_of(drop_low_quality(docs), "doc_id") == rows_of(apply_quality_rules(docs).where("kept"), "doc_id")
 
 
 def test_the_prior_is_recovered_from_hosts_of_all_sizes(spark):
