@@ -11,6 +11,7 @@ in the order of ``KINDS``. A null or empty text has none, and redaction leaves i
 empty tables and other columns are treated as the package describes. Everything runs in the JVM.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,8 +31,8 @@ REDACTED = "[REDACTED]"
 class Kind:
     """A kind of part. The matches of its pattern are leftmost, do not overlap, and end in a group, the value.
 
-    A match counts only if ``requires`` is found in its value. Every match has one of the characters in ``marks``, if
-    any are given, so texts without them are not searched.
+    A match counts only if ``requires`` is found in its value. Every match contains one of the ``marks``, if any
+    are given, so texts without them are not searched.
     """
 
     name: str
@@ -39,7 +40,7 @@ class Kind:
     pattern: str
     weak: bool = False
     requires: str = ""
-    marks: str = ""
+    marks: Sequence[str] = ()
 
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
@@ -52,6 +53,13 @@ _SCHEME = "[A-Za-z][A-Za-z0-9+]{1,15}+://"
 _ADDRESS = rf"""{_SCHEME}[^\s"'<>]+|\d{{1,3}}(?:\.\d{{1,3}}){{3}}:\d{{2,5}}"""
 _OPAQUE = "[A-Za-z0-9+/_-]"
 _BOTH_CASES_AND_DIGIT = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
+_KEY_BEGIN, _KEY_END = (f"-----{edge} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for edge in ("BEGIN", "END"))
+# A key that was cut off ends with its last long line.
+_PRIVATE_KEY = rf"{_KEY_BEGIN}(?:[A-Za-z0-9+/=\s\\]++{_KEY_END}|(?:\s++[A-Za-z0-9+/=]{{24,}}+)++)"
+_AUTHORIZATION = f"(?i)authorization{_IS}(?:bearer|basic) ++([A-Za-z0-9+/_.=~-]{{12,}}+)"
+# How the access tokens of well-known services begin.
+_TOKEN_PREFIXES = ("AIza", "gho_", "ghp_", "ghs_", "github_pat_", "glpat-", "rk_live_", "sk_live_", "xoxb-", "xoxp-")
+_SERVICE_TOKEN = rf"{_WORD_START}((?:{'|'.join(_TOKEN_PREFIXES)})[\w-]{{20,}}+)"
 
 BASE_KINDS = (
     Kind("assign", SECRET, f"(?i)(?:{_SECRET_NAMES}){_IS}([A-Za-z0-9+/_.=-]+)", requires=".{6}", marks=":="),
@@ -61,6 +69,10 @@ BASE_KINDS = (
 KINDS = (
     *BASE_KINDS,
     Kind("url_login", SECRET, rf"""{_WORD_START}({_SCHEME}[^\s:/@]++:[^\s/@]++@[^\s/"'<>]++)""", marks="@"),
+    Kind("private_key", SECRET, f"({_PRIVATE_KEY})", marks=("-----BEGIN",)),
+    Kind("authorization", SECRET, _AUTHORIZATION, marks=":="),
+    Kind("web_token", SECRET, r"(?<![\w-])(eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,}+)", marks=(".eyJ",)),
+    Kind("service_token", SECRET, _SERVICE_TOKEN, marks=_TOKEN_PREFIXES),
     Kind("account", IDENTIFIER, f"(?i){_WORD_START}(?:{_ACCOUNT_NAMES}){_IS}({_UNQUOTED})", weak=True, marks=":="),
     Kind("passcode", SECRET, f"(?i){_WORD_START}(?:{_PASSCODE_NAMES}){_IS}({_UNQUOTED})", weak=True, marks=":="),
     Kind("opaque", SECRET, f"(?<!{_OPAQUE})({_OPAQUE}{{24,}}+=*+)", weak=True, requires=_BOTH_CASES_AND_DIGIT),

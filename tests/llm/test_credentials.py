@@ -10,7 +10,10 @@ from tests.llm.support import ODD_ROWS, documents, no_documents, odd_documents
 from tests.support import rows_of
 
 ACCESS, OPAQUE, HEX = "AKIA" + "MADEUP00" * 2, "MadeUp0/" * 5, "0123abcd" * 3
+KEY_BEGIN, KEY_END = "-----BEGIN MADE UP PRIVATE KEY-----", "-----END MADE UP PRIVATE KEY-----"
+WEB_TOKEN, SERVICE_TOKEN = "eyJmadeup.eyJmadeup." + "madeup" * 3, "ghp_" + "madeup" * 4
 SCRAPS = [
+    *(f"{KEY_BEGIN}\n{OPAQUE}\n{KEY_END}", "Authorization: Bearer ", WEB_TOKEN, SERVICE_TOKEN),
     *("token", "API_Key", "paſsword", "user", "pwd", "host", "=", "=", ": ", '"', " ", " ", "😀é", "\n", "\n \n"),
     *("abc", "hunter22", ACCESS, ACCESS[:-1], OPAQUE, HEX, HEX[1:], "https://api.example/v1", "db://u:p@h", "-" * 30),
 ]
@@ -101,6 +104,21 @@ def test_redaction_removes_exactly_the_spans(large_scale, jumbles):
     assert rows_of(redact_credentials(documents(large_scale, jumbles), 25)) == [*enumerate(map(redacted, jumbles))]
 
 
+def test_keys_and_tokens_of_a_known_form_need_no_complement(spark):
+    cleaned = {
+        f"See\n{KEY_BEGIN}\n{OPAQUE}\nabc=\n{KEY_END}\nabove": "See\n*\nabove",
+        f'"{KEY_BEGIN}\\n{OPAQUE}\\n{KEY_END}"': '"*"',
+        KEY_BEGIN + f"\n{OPAQUE}" * 5_000 + "\nand it breaks off": "*\nand it breaks off",
+        f"It begins with {KEY_BEGIN} and so on": f"It begins with {KEY_BEGIN} and so on",
+        "Authorization: Bearer made.up.value": "Authorization: Bearer *",
+        "Authorization: basic rights": "Authorization: basic rights",
+        f"({WEB_TOKEN})": "(*)",
+        f"user=anna with {SERVICE_TOKEN}.": "user=* with *.",
+        "a ghp_ token": "a ghp_ token",
+    }
+    assert rows_of(redact_credentials(documents(spark, list(cleaned)), marker="*")) == [*enumerate(cleaned.values())]
+
+
 def test_a_long_dump_of_credentials_is_handled_whole(spark):
     dump = documents(spark, ["é user=anna pwd=abc\n" * 10_000])
     assert rows_of(redact_credentials(dump, marker="*")) == [(0, "é user=* pwd=*\n" * 10_000)]
