@@ -53,12 +53,12 @@ def ascii_lower(text: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    """Up to ``limit`` rows of each class, chosen by a hash of ``doc_id`` and numbered as ``draw``.
+    """Up to ``limit`` distinct rows of each class, chosen by a hash of all their values and numbered as ``draw``.
 
     The classes, of which there may be ``MAX_CLASSES``, are counted first, so that hardly more rows than are wanted
-    reach the shuffle.
+    reach the shuffle. That holds however many rows share an id, have none, or are equal.
     """
-    group, lot = F.struct(*by).alias("group"), F.pmod(F.xxhash64("doc_id"), F.lit(_HASH_RANGE))
+    group, lot = F.struct(*by).alias("group"), F.pmod(F.xxhash64(*rows.columns), F.lit(_HASH_RANGE))
     counted = rows.groupBy(group).count()
     found = counted.limit(MAX_CLASSES + 1).collect()
     if len(found) > MAX_CLASSES:
@@ -67,7 +67,7 @@ def bounded_sample(rows: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     chance = (1.1 * limit + 50) / F.col("count")
     drawn = rows.select("*", group).join(F.broadcast(sizes), "group").where(lot < chance * _HASH_RANGE)
     draw = F.row_number().over(Window.partitionBy("group").orderBy(lot, *rows.columns))
-    return drawn.select(*rows.columns, draw.alias("draw")).where(F.col("draw") <= limit)
+    return drawn.distinct().select(*rows.columns, draw.alias("draw")).where(F.col("draw") <= limit)
 
 
 def with_position(rows: DataFrame, group: str, cell: str, counts: Mapping[int, int]) -> DataFrame:

@@ -8,8 +8,9 @@ marginals of a document's spans, or without a span its highest one, add up to ev
 raise, and a logistic curve fitted to the labelled documents turns that into the score.
 
 A score of exactly 0.5 counts as toxic. A text that is null or has no words scores 0, and with no toxic word to learn
-from, every text scores next to 0. Null labels teach nothing, and of repeated ones the highest counts. Long texts,
-repeated rows, empty tables and other columns are treated as the package describes.
+from, every text scores next to 0. Null labels teach nothing, and of repeated ones the highest counts. Of texts that
+share a labelled id, the last in byte order is learned from. Long texts, repeated rows, empty tables and other columns
+are treated as the package describes.
 """
 
 from collections.abc import Iterator
@@ -185,11 +186,12 @@ def tags_from_documents(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
-    """A bounded sample of distinct ``labels``, with their texts. Only the drawn labels are broadcast."""
+    """A bounded sample of distinct ``labels``, with one text each. Only the drawn labels are broadcast."""
     drawn = F.broadcast(bounded_sample(labels, ["toxic"], bound.documents))
     texts = docs.select(document_id(), whole_text()).where(F.octet_length("text") <= bound.text_bytes)
-    total = F.sum(F.octet_length("text")).over(so_far(Window.partitionBy("toxic").orderBy("draw", "text")))
-    fitting = texts.join(drawn, "doc_id").withColumn("total", total).where(F.col("total") <= bound.text_bytes)
+    labelled = texts.join(drawn, "doc_id").groupBy(*drawn.columns).agg(F.max("text").alias("text"))
+    total = F.sum(F.octet_length("text")).over(so_far(Window.partitionBy("toxic").orderBy("draw")))
+    fitting = labelled.withColumn("total", total).where(F.col("total") <= bound.text_bytes)
     return fitting.withColumn("lot", F.xxhash64("text", "doc_id")).toArrow().sort_by("lot")
 
 
