@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from shelfstats.llm.corpus import bounded_sample, document_id, whole_text
 from shelfstats.llm.gru import PADDING, ByteGru
 from shelfstats.llm.learning import descend
-from shelfstats.llm.words import in_slices, utf8_bytes
+from shelfstats.llm.words import character_offsets, in_slices, utf8_bytes
 
 UNDETERMINED = "und"
 # The network starts afresh after so many bytes, so the windows of even a single long text run side by side.
 WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_STEP = 64
+_SPANS = "array<struct<start:bigint,end:bigint,lang:string,score:double>>"
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,35 @@ class LanguageModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text: each language's probability, averaged over all its bytes. Zeros for an empty text."""
         windows, totals = _Windows.of(texts), np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(windows.owners), _WINDOWS_AT_ONCE):
+        np.add.at(totals, windows.owners, self._votes(windows))
+        return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+
+    def spans(self, texts: pa.Array) -> pa.Array:
+        """For each text, its runs of windows in one language. A window is judged together with its neighbours."""
+        windows = _Windows.of(texts)
+        owners, votes = windows.owners, self._votes(windows)
+        smoothed, in_same_text = votes.copy(), (owners[1:] == owners[:-1])[:, None]
+        smoothed[1:] += votes[:-1] * in_same_text
+        smoothed[:-1] += votes[1:] * in_same_text
+        best = smoothed.argmax(axis=1)
+
+        run = owners * len(self.languages) + best
+        firsts, lasts = np.flatnonzero(np.diff(run, prepend=-1)), np.flatnonzero(np.diff(run, append=-1))
+        places = windows.starts[firsts], np.minimum(windows.starts + WINDOW_BYTES, windows.text_ends)[lasts]
+        starts, ends = character_offsets(texts, owners[firsts], np.stack(places))
+        scores = np.add.reduceat(votes[np.arange(len(best)), best], firsts) / np.add.reduceat(votes.sum(axis=1), firsts)
+        languages = pa.array(self.languages).take(best[firsts])
+        spans = pa.StructArray.from_arrays([starts, ends, languages, scores], ["start", "end", "lang", "score"])
+        return pa.ListArray.from_arrays(np.searchsorted(owners[firsts], range(len(texts) + 1)).astype(np.int32), spans)
+
+    def _votes(self, windows: _Windows) -> np.ndarray:
+        """One row per window: each language's probability, summed over its bytes."""
+        votes = np.zeros((len(windows.owners), len(self.languages)))
+        for first in range(0, len(votes), _WINDOWS_AT_ONCE):
             chosen = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = windows.matrix(chosen)
-            per_byte = self.network.probabilities(symbols) * (symbols != PADDING)[:, None]
-            np.add.at(totals, windows.owners[chosen], per_byte.sum(axis=0).T)
-        return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
+            votes[chosen] = (self.network.probabilities(symbols) * (symbols != PADDING)[:, None]).sum(axis=0).T
+        return votes
 
 
 def _has_letter() -> Column:
@@ -117,3 +141,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     marked = texts.withColumn("has_letter", _has_letter())
     return marked.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
+
+
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per document: ``doc_id`` and the ``spans`` into which its changes of language cut it. An ``und`` one has none.
+
+    A span has its ``lang`` and ``score``, and ``start`` and ``end`` in code points, with the end excluded. A change
+    is placed to about ``WINDOW_BYTES``, so a single foreign word makes none.
+    """
+    texts = docs.select(document_id(), whole_text())
+    if not model.languages:
+        return texts.select("doc_id", F.array().cast(_SPANS).alias("spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": model.spans(batch["text"])})
+
+    lettered = texts.withColumn("text", F.when(_has_letter(), F.col("text")).otherwise(""))
+    return lettered.mapInArrow(cut, f"doc_id bigint, spans {_SPANS}")

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from shelfstats.llm.gru import PADDING, ByteGru
-from shelfstats.llm.language import identify_languages, train_language_model
+from shelfstats.llm.language import WINDOW_BYTES, identify_languages, language_spans, train_language_model
 from tests.llm.support import DOCUMENTS, ODD_IDS, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import frame, rows_of
 
@@ -55,6 +55,25 @@ def test_every_byte_of_a_text_counts_and_no_byte_of_its_neighbours(model):
     assert model.probabilities(pa.array(["äöü", mixed, ""]))[1] == pytest.approx(alone, abs=1e-6)
 
 
+def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
+    parts = [prose(n, 80, ALPHABETS[lang]) + " " for n, lang in enumerate(["cc", "aa", "bb"])]
+    loanword = f"{parts[1]}äöüß {parts[1]}"
+    (_, mixed), (_, plain) = rows_of(language_spans(documents(spark, ["".join(parts), loanword]), model))
+    ends = [span["end"] for span in mixed]
+    assert [span["lang"] for span in mixed] == ["cc", "aa", "bb"] and all(0.8 < span["score"] <= 1 for span in mixed)
+    assert [span["start"] for span in mixed] == [0, *ends[:-1]] and ends[-1] == sum(map(len, parts))
+    assert ends == pytest.approx(np.cumsum([len(part) for part in parts]), abs=WINDOW_BYTES)
+    assert [(span["lang"], span["start"], span["end"]) for span in plain] == [("aa", 0, len(loanword))]
+
+
+def test_texts_without_a_language_have_no_spans(spark, model):
+    found = rows_of(language_spans(odd_documents(spark), model))
+    assert [(doc_id, not spans) for doc_id, spans in found] == [(doc_id, doc_id in (1, 2, 3)) for doc_id in ODD_IDS]
+    assert rows_of(language_spans(documents(spark, ["12"]), model)) == [(0, [])]
+    assert rows_of(language_spans(documents(spark, ["text"]), type(model)((), model.network))) == [(0, [])]
+    assert language_spans(no_documents(spark), model).isEmpty()
+
+
 def test_odd_rows_are_all_answered(spark, model):
     found = rows_of(identify_languages(odd_documents(spark), model))
     assert [doc_id for doc_id, *_ in found] == ODD_IDS
