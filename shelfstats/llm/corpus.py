@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.frames import literal_table
+from shelfstats.llm.key_filter import sift
 from shelfstats.schemas import BIGINT, columns
+from shelfstats.workspace import materialize
 
 MAX_CLASSES = 1_000
 _HASH_RANGE = 1 << 53
@@ -44,7 +46,9 @@ def row_lot() -> Column:
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, except those whose ``row_key`` is in ``rejected``."""
-    return keyed_rows(docs).join(rejected.select("key"), "key", "left_anti").select("row.*")
+    keys = materialize(rejected.select("key").distinct())
+    clear, suspects = sift(keyed_rows(docs), keys, "key")
+    return clear.union(suspects.join(keys, "key", "left_anti")).select("row.*")
 
 
 def ascii_lower(text: Column) -> Column:

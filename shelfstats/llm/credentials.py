@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.frames import once
 from shelfstats.llm.corpus import keyed_rows, row_key, whole_text
+from shelfstats.llm.key_filter import sift
 from shelfstats.operators.ordering import so_far
 from shelfstats.workspace import materialize
 
@@ -189,7 +190,9 @@ def _harmless_stretches(parts: DataFrame) -> DataFrame:
 def redact_credentials(docs: DataFrame, reach: int = DEFAULT_REACH, marker: str = REDACTED) -> DataFrame:
     """The documents, with ``marker`` in place of each run of spans in ``text``, and any ``n_chars`` to match."""
     text, is_affected = F.col("row.text"), F.col("kept").isNotNull()
-    rows = keyed_rows(docs).join(_harmless_stretches(_reported_parts(docs, reach)), "key", "left")
+    stretches = materialize(_harmless_stretches(_reported_parts(docs, reach)))
+    clear, suspects = sift(keyed_rows(docs), stretches, "key")
+    rows = suspects.join(stretches, "key", "left")
     # With four bytes to every character, a stretch is cut out without counting from the start of the text.
     rows = rows.withColumn("wide", once(F.when(is_affected, F.encode(F.make_valid_utf8(text), "UTF-32"))))
 
@@ -205,4 +208,4 @@ def redact_credentials(docs: DataFrame, reach: int = DEFAULT_REACH, marker: str
     if "n_chars" in docs.columns:
         redacted = redacted.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
     chosen = F.when(is_affected, redacted).otherwise(F.col("row"))
-    return rows.withColumn("clean", once(clean)).select(F.inline(F.array(chosen)))
+    return rows.withColumn("clean", once(clean)).select(F.inline(F.array(chosen))).union(clear.select("row.*"))

@@ -185,4 +185,4 @@ def flag_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that overlap no item, with all their columns."""
-    return without_rows(docs, materialize(_agreements(docs, items).select("key").distinct()))
+    return without_rows(docs, _agreements(docs, items))

@@ -1,0 +1,48 @@
+"""Keeping the texts that a join cannot affect out of its shuffle.
+
+Verdicts usually concern a small part of a corpus, but too many documents to broadcast. A Bloom filter of their keys
+takes two bytes for each, and 64 MB at most. It is cut into blocks, the rows of a table, and all bits of a key lie in
+one block, so a broadcast join finds them. Everything runs in the JVM.
+"""
+
+import math
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfstats.workspace import materialize
+
+# A block is one of Spark's bitmaps, whose places have so many bits.
+_PLACE_BITS = 15
+_BLOCK_BITS = 1 << _PLACE_BITS
+_MAX_BLOCKS = 16_384
+_PROBES = 4
+# With the wanted bits per key, one in 400 other rows passes the filter. With the fewest, over half do.
+_WANTED_BITS, _FEWEST_BITS = 16, 2
+
+
+def _is_set(place: Column) -> Column:
+    byte = F.substring("bitmap", F.shiftright(place, 3).cast("int") + 1, 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), place.bitwiseAND(7).cast("int")) == 1
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``on`` is surely not among the ``keys``, and the others, which a join must decide.
+
+    No row is shuffled, but each of the two parts reads ``rows``. ``keys`` should be a written table, with ``on`` of
+    the same type. If they are too many for the filter to be of use, over 268 million, all rows are left to the join.
+    """
+    n_keys = keys.count()
+    if n_keys * _FEWEST_BITS > _MAX_BLOCKS * _BLOCK_BITS:
+        return rows.limit(0), rows
+    n_blocks = min(math.ceil(max(n_keys, 1) * _WANTED_BITS / _BLOCK_BITS), _MAX_BLOCKS)
+    hashes = F.pmod(F.hash(on), F.lit(n_blocks)).alias("block"), F.xxhash64(on).alias("hash")
+    places = [F.shiftright("hash", probe * _PLACE_BITS).bitwiseAND(_BLOCK_BITS - 1) for probe in range(_PROBES)]
+
+    marks = keys.select(*hashes).select("block", F.explode(F.array(*places)).alias("place"))
+    blocks = materialize(marks.groupBy("block").agg(F.bitmap_construct_agg("place").alias("bitmap")))
+    probed = rows.select(F.struct("*").alias("row"), *hashes).join(F.broadcast(blocks), "block", "left")
+    passes = F.coalesce(reduce(and_, map(_is_set, places)), F.lit(False))
+    return probed.where(~passes).select("row.*"), probed.where(passes).select("row.*")

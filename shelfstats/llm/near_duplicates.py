@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.corpus import keyed_rows, row_key, row_lot, whole_text
+from shelfstats.llm.key_filter import sift
 from shelfstats.llm.odd_sketch import Likeness
 from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from shelfstats.llm.words import in_slices
@@ -251,8 +252,9 @@ def _links_from_visits(visits: DataFrame, known: DataFrame, texts: DataFrame, li
 
 def _links_between_sets(docs: DataFrame, representatives: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of document ids that connect exactly the representatives of each group."""
-    housed = _with_homes(materialize(_bucket_mates(representatives)), likeness)
-    with_texts = housed.join(docs.select(row_key(), whole_text()), "key")
+    mates = materialize(_bucket_mates(representatives))
+    _, needed = sift(docs.select(row_key(), whole_text()), mates, "key")
+    with_texts = _with_homes(mates, likeness).join(needed, "key")
     candidates = materialize(with_texts.withColumn("doc_id", F.col("key.doc_id")).drop("key").distinct())
     at_home = materialize(_links_to_homes(candidates, likeness))
     # Documents of one family are known to be connected.
@@ -286,14 +288,14 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = DEFAULT_LIKENESS) -> DataFrame:
     """One row of each group, with all its columns. Of rows without an id, one stays for each distinct text.
 
-    Most rows only pass a join with the ids that are dropped or repeated. Just the repeated ones are grouped.
+    Hardly any rows are shuffled but those whose id is dropped or repeated. Just the repeated ones are grouped.
     """
     doc_id = F.col("key.doc_id")
     identity = F.struct(doc_id, F.when(doc_id.isNull(), F.col("key.text_hash")).alias("text_hash")).alias("identity")
     verdicts = _grouped_rows(docs, likeness).groupBy(identity, F.col("root").isNull().alias("kept")).count()
     affected = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
-    rows, repeated = keyed_rows(docs).select(identity, "row"), affected.where("kept")
-    kept = rows.join(affected, "identity", "left_anti")
+    clear, suspects = sift(keyed_rows(docs).select(identity, "row"), affected, "identity")
+    kept, repeated = clear.union(suspects.join(affected, "identity", "left_anti")), affected.where("kept")
     if not repeated.isEmpty():
-        kept = kept.union(newest(rows.join(repeated, "identity", "left_semi"), ["identity"], [row_lot()]))
+        kept = kept.union(newest(suspects.join(repeated, "identity", "left_semi"), ["identity"], [row_lot()]))
     return kept.select("row.*")

@@ -1,0 +1,38 @@
+"""The filter that keeps unaffected rows out of a join."""
+
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfstats.llm import key_filter
+from shelfstats.llm.key_filter import sift
+from tests.support import rows_of
+
+
+def numbered(spark, count):
+    return spark.range(count).select(F.struct(F.nullifzero("id").alias("doc_id")).alias("key"), "id")
+
+
+@pytest.mark.parametrize("blocks", [5, 1, 0], ids=["roomy", "crowded", "useless"])
+def test_every_row_is_in_one_part_and_no_key_is_cleared(large_scale, monkeypatch, blocks):
+    monkeypatch.setattr(key_filter, "_MAX_BLOCKS", blocks)
+    rows = numbered(large_scale, 50_000)
+    clear, suspects = ([n for (n,) in rows_of(part, "id")] for part in sift(rows, rows.where("id % 5 = 0"), "key"))
+    assert sorted(clear + suspects) == list(range(50_000))
+    assert all(n % 5 for n in clear)
+    strays = 40_000 * (1 - math.exp(-4 * 10_000 / max(32_768 * blocks, 1))) ** 4
+    assert len(suspects) - 10_000 == pytest.approx(strays, abs=4 * math.sqrt(strays))
+
+
+def test_without_keys_all_rows_are_clear_and_keep_their_columns(large_scale):
+    rows = numbered(large_scale, 20).withColumns({name: F.lit(name) for name in ("row", "block", "hash", "bitmap")})
+    clear, suspects = sift(rows, rows.limit(0), "key")
+    assert rows_of(clear) == rows_of(rows) and suspects.isEmpty()
+
+
+def test_sifting_shuffles_no_row(large_scale, capsys):
+    rows = numbered(large_scale, 20)
+    for part in sift(rows, rows.limit(3), "key"):
+        part.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
