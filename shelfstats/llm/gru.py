@@ -30,7 +30,7 @@ class ByteGru(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """For windows of shape (time, window), each position's class probabilities as (time, class, window)."""
-        return self._read_out(np.stack([state for *_, state in self._steps(windows)]))
+        return self._read_out(self._states(windows))
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteGru":
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
@@ -58,13 +58,37 @@ class ByteGru(NamedTuple):
     def _steps(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Each step's new state, after the values that its gradient needs."""
         state = np.zeros((2, windows.shape[1], self.inputs.shape[2]), self.inputs.dtype)
-        for symbols in np.stack([windows, windows[::-1] + _SYMBOLS], axis=1):
+        for symbols in _both_ways(windows):
             before, given, carried = state, self.inputs.take(symbols, axis=1), state @ self.recurrent
             gates = sigmoid(given[:2] + carried[:2])
             candidate = np.tanh(given[2] + gates[1] * carried[2])
             state = before + gates[0] * (candidate - before)
             yield symbols, before, carried, gates, candidate, state
 
+    def _states(self, windows: np.ndarray) -> np.ndarray:
+        """The states of ``_steps`` alone, computed in place, since scoring a corpus spends most of its time here.
+
+        A gate is half of ``tanh(x / 2) + 1``, and all halves but one are folded into the weights.
+        """
+        inputs, recurrent = np.concatenate([self.inputs[:2] / 2, self.inputs[2:]]), self.recurrent / 2
+        states = np.zeros((len(windows) + 1, 2, windows.shape[1], inputs.shape[2]), inputs.dtype)
+        given, carried = np.empty((2, 3, *states[0].shape), inputs.dtype)
+        gates, (update, reset, change) = given[:2], given
+        for symbols, before, state in zip(_both_ways(windows), states[:-1], states[1:], strict=True):
+            inputs.take(symbols, axis=1, out=given, mode="clip")
+            np.matmul(before, recurrent, out=carried)
+            gates += carried[:2]
+            np.tanh(gates, out=gates)
+            gates += 1
+            reset *= carried[2]
+            change += reset
+            np.tanh(change, out=change)
+            change -= before
+            change *= update
+            change *= 0.5
+            np.add(before, change, out=state)
+        return states[1:]
+
     def _read_out(self, states: np.ndarray) -> np.ndarray:
         votes = self.outputs @ states.swapaxes(2, 3)
         logits = votes[:, 0] + votes[::-1, 1] + self.bias
@@ -72,6 +96,11 @@ class ByteGru(NamedTuple):
         return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _both_ways(windows: np.ndarray) -> np.ndarray:
+    """The rows of ``inputs`` that each step reads, as (time, direction, window)."""
+    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1)
+
+
 def _add_rows(table: np.ndarray, symbols: np.ndarray, values: np.ndarray) -> None:
     """``table[:, symbols] += values``, counting repeated symbols. Flat indices take NumPy's fast path."""
     cells = np.arange(table.size).reshape(table.shape).take(symbols, axis=1)
