@@ -41,6 +41,13 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a new name on the same file system. An existing file is never replaced."""
+    (system, old), (_, new) = locate(spark, path), locate(spark, new_path)
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"{new_path} has already been written")
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     """The content of a small JSON file."""
     system, location = locate(spark, path)
@@ -52,13 +59,17 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
 
 
 def publish_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
-    """Create a small JSON file that readers see whole or not at all. An existing file is never replaced."""
-    system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    """``publish_text`` for a JSON file."""
+    publish_text(spark, path, json.dumps(content))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    system, location = locate(spark, draft)
+    stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} has already been written")
+    rename(spark, draft, path)

@@ -16,7 +16,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a constant of the plan. Unlike with ``createDataFrame``, reading them runs no Python."""
-    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 

@@ -41,17 +41,24 @@ def _slice_bounds(keys: DataFrame, n_slices: int) -> Column:
     return keys.sparkSession.createDataFrame(bounds.toArrow(), bounds.schema.toNullable()).scalar()
 
 
+def with_place(rows: DataFrame, name: str, key: Column, bounds: Column, n_bounds: int) -> DataFrame:
+    """Add, as column ``name``, how many of a sorted array of up to ``n_bounds`` values are at most the row's key.
+
+    It is a binary search in generated code, which takes the place of a range join.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(n_bounds.bit_length())):
+        lies_beyond = F.get(bounds, F.col(name) + (2**power - 1)) <= key
+        rows = rows.withColumn(name, F.col(name) + F.when(lies_beyond, 2**power).otherwise(0))
+    return rows
+
+
 def sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The rows with their ``SLICE`` number, found by a binary search. Nothing is shuffled yet."""
     rows, n_slices = rereadable(rows), shuffle_partitions(rows.sparkSession)
     parts = (F.col(part) if isinstance(part, str) else part for part in (*by, *order))
     key = F.struct(*(part.alias(f"part{number}") for number, part in enumerate(parts)))
-    bounds = _slice_bounds(rows.select(key.alias("key")), n_slices)
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for power in reversed(range((n_slices - 1).bit_length())):
-        lies_beyond = F.get(bounds, F.col(SLICE) + (2**power - 1)) <= key
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(lies_beyond, 2**power).otherwise(0))
-    return rows
+    return with_place(rows, SLICE, key, _slice_bounds(rows.select(key.alias("key")), n_slices), n_slices - 1)
 
 
 def slice_window(parts: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order, or raises the first failure once all have ended.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [outcome.result() for outcome in running]

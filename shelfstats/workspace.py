@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.files import locate
 
+_step_scope: ContextVar[ExitStack | None] = ContextVar("step_scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -43,11 +46,14 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared table that lasts until the application ends, and read that back.
+    """Compute ``rows`` once into a shared table, and read that back.
 
     Like a checkpoint this cuts the lineage and survives lost executors. It also gives later steps column
-    pruning and the true size of the data, on which the choice of join depends.
+    pruning and the true size of the data, on which the choice of join depends. The table lasts as long as the
+    innermost block of ``temporary_steps``, or else until the application ends.
     """
+    if scope := _step_scope.get():
+        return scope.enter_context(temporary_table(rows))
     path = new_folder(rows.sparkSession, "step")
     table = _written(rows, path)
     system, own_folder = locate(rows.sparkSession, path)
@@ -60,3 +66,11 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, for jobs that run again and again in one application."""
     with temporary_folder(rows.sparkSession, "step") as path:
         yield _written(rows, path)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """A block at whose end every table that ``materialize`` made in it is removed. Write its results inside it."""
+    with ExitStack() as scope:
+        scope.callback(_step_scope.reset, _step_scope.set(scope))
+        yield

@@ -34,6 +34,32 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in in_order.toArrow().to_pylist()]
 
 
+def _steps(plan) -> list:
+    """All steps of a physical plan, including those inside its adaptive stages."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _steps(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _steps(plan.plan())
+    children = plan.children()
+    return [plan, *(step for number in range(children.size()) for step in _steps(children.apply(number)))]
+
+
+def _metric_total(result: DataFrame, kind: str, metric: str) -> int:
+    result.collect()
+    steps = _steps(result._jdf.queryExecution().executedPlan())
+    return sum(step.metrics().apply(metric).value() for step in steps if step.nodeName().startswith(kind))
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """How many bytes all shuffles write while ``result`` is computed."""
+    return _metric_total(result, "Exchange", "shuffleBytesWritten")
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows are decoded from Parquet files while ``result`` is computed."""
+    return _metric_total(result, "Scan parquet", "numOutputRows")
+
+
 def spoil_other_buckets(spark: SparkSession, table: Path, key: int, n_buckets: int) -> None:
     """Overwrite a table's files outside the bucket of one key with made-up bytes, so that reading them fails."""
     (own,) = spark.sql(f"SELECT pmod(xxhash64({key}L), {n_buckets})").first()

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from shelfstats import files
-from shelfstats.workspace import materialize, new_folder, temporary_table
+from shelfstats.session import side_by_side
+from shelfstats.workspace import materialize, new_folder, temporary_steps, temporary_table
 
 
 def cluster_session(settings):
@@ -32,3 +33,18 @@ def test_a_temporary_table_is_removed_even_after_a_failure_and_takes_nothing_wit
         raise InterruptedError
     assert written and not any(files.exists(spark, file) for file in written)
     assert lasting.count() == 3
+
+
+def test_a_block_frees_its_own_steps_in_all_its_threads_and_no_others(spark):
+    def is_stored(table):
+        return all(files.exists(spark, file) for file in table.inputFiles())
+
+    before = materialize(spark.range(3))
+    with temporary_steps():
+        outer = materialize(before)
+        with temporary_steps():
+            (inner,) = side_by_side(spark, lambda: materialize(outer))
+            assert is_stored(inner)
+        assert is_stored(outer) and not is_stored(inner)
+    after = materialize(before)
+    assert is_stored(before) and is_stored(after) and not is_stored(outer)
