@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.frames import literal_table
-from shelfstats.llm.key_filter import sift
+from shelfstats.operators.key_filter import sift
 from shelfstats.schemas import BIGINT, columns
 from shelfstats.workspace import materialize
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.frames import once
 from shelfstats.llm.corpus import keyed_rows, row_key, whole_text
-from shelfstats.llm.key_filter import sift
+from shelfstats.operators.key_filter import sift
 from shelfstats.operators.ordering import so_far
 from shelfstats.workspace import materialize
 

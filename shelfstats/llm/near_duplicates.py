@@ -28,12 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.llm.corpus import keyed_rows, row_key, row_lot, whole_text
-from shelfstats.llm.key_filter import sift
 from shelfstats.llm.odd_sketch import Likeness
 from shelfstats.llm.rare_shingles import rare_shingle_buckets
 from shelfstats.llm.words import in_slices
 from shelfstats.operators.connectivity import component_roots
 from shelfstats.operators.ordering import newest
+from shelfstats.operators.key_filter import sift
 from shelfstats.operators.skew import lookup_join, shuffle_partitions
 from shelfstats.workspace import materialize
 
