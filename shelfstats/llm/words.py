@@ -12,6 +12,7 @@ import xxhash
 
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_NOT_ASCII_SEPARATOR = _ASCII_ALPHANUMERIC | (np.arange(256) >= 0x80)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +82,13 @@ def spaced_words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(spellings), *places)
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The runs of ASCII letters and digits and of anything beyond ASCII, with A to Z in lower case."""
+    data, offsets = utf8_bytes(texts)
+    spellings, *places = _runs(data, offsets, _NOT_ASCII_SEPARATOR[data])
+    return Words(pc.ascii_lower(spellings), *places)
+
+
 def lettered_words(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits of any script, in lower case. Punctuation parts words."""
     data, offsets = utf8_bytes(texts)
