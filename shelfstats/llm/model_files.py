@@ -11,9 +11,11 @@ from shelfstats import files
 from shelfstats.llm.gru import ByteGru
 from shelfstats.llm.language import LanguageModel
 from shelfstats.llm.quality_classifier import QualityModel
+from shelfstats.llm.resampling import Importance
 from shelfstats.llm.toxicity import SpanTagger
+from shelfstats.llm.whitening import Whitening
 
-Model = LanguageModel | QualityModel | SpanTagger
+Model = LanguageModel | QualityModel | SpanTagger | Importance | Whitening
 
 
 def _plain(value: Any) -> Any:
@@ -38,4 +40,8 @@ def load_model(spark: SparkSession, path: str) -> Model:
         case {"SpanTagger": {"features": features, **arrays}}:
             known = pa.array(features, pa.large_string())
             return SpanTagger(known, **{name: np.array(values) for name, values in arrays.items()})
+        case {"Importance": {"max_words": max_words, "gains": gains}}:
+            return Importance(max_words, np.array(gains))
+        case {"Whitening": {"count": count, "total_variance": total, **arrays}}:
+            return Whitening(count, total_variance=total, **{name: np.array(values) for name, values in arrays.items()})
     raise ValueError(f"{path} holds no model")
