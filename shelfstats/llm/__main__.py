@@ -17,6 +17,9 @@ REPORTS = (
     queries.license_labels,
     queries.benchmark_contamination,
     queries.toxicity_scores,
+    queries.archived_pages,
+    queries.whitened_embeddings,
+    queries.importance_draws,
 )
 
 

@@ -1,4 +1,4 @@
-"""Each operator on the whole ``documents`` table of a folder, with a flat report per document or piece.
+"""Each operator on a whole table of a folder, with a flat report per document, piece, page or vector.
 
 The three that learn hold a fixed fold of the documents out of training, so that their accuracy can be measured.
 """
@@ -6,7 +6,9 @@ The three that learn hold a fixed fold of the documents out of training, so that
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.llm import credentials, quality_classifier, sharding, toxicity
+from shelfstats.llm import credentials, quality_classifier, resampling, sharding, toxicity, whitening
+from shelfstats.llm.archives import read_archives, write_archives
+from shelfstats.llm.capture_index import capture_histories
 from shelfstats.llm.corpus import document_id
 from shelfstats.llm.decontamination import flag_contamination
 from shelfstats.llm.language import identify_languages, train_language_model
@@ -135,3 +137,49 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     offsets = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
     scored = toxicity.score_toxicity(docs, tagger)
     return scored.select("doc_id", held_out, "score", "predicted", F.array_join(offsets, ",").alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Every one of the ``pages`` as it is read back from the archives written to ``output``, and its place in their index."""
+    archives = output or new_folder(spark, "archives")
+    # The table does not say when its pages were fetched.
+    write_archives(read_table(spark, folder, "pages"), archives, captured_at=F.lit(None))
+    recorded = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    return capture_histories(read_archives(spark, archives)).select(*recorded, "url_key", "position", "capture_no")
+
+
+def _squared_deviation(model: whitening.Whitening) -> Column:
+    """The squared distance of the whole numbers ``x`` from their mean, times the count squared; null beyond 64 bits."""
+
+    def square(entry: Column, total: Column) -> Column:
+        difference = F.try_subtract(F.try_multiply(entry, F.lit(model.count)), total)
+        return F.try_multiply(difference, difference)
+
+    sums = F.lit([int(total) if abs(total) < 2**53 else None for total in model.sums]).cast("array<bigint>")
+    return F.aggregate(F.zip_with("x", sums, square), F.lit(0).cast("bigint"), F.try_add)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, *, n_components: int = 4) -> DataFrame:
+    """All ``embeddings``, rounded down to steps of 1/256, on each leading component of the distinct ones."""
+    embeddings = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
+    steps = F.transform("embedding", lambda entry: F.floor(256 * entry.cast("double")))
+    rows = materialize(embeddings.select("vec_id", steps.alias("x")))
+    vectors = whitening.fit_list(rows, "x")
+    model = whitening.fit_whitening(vectors, n_components)
+    projected = whitening.whiten(rows, model, "x").select("vec_id", "whitened", _squared_deviation(model).alias("deviation"))
+    return projected.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained().tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
+def importance_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document's words resemble the ``benchmark`` table, and the ranks of the tenth that is drawn."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    importance = resampling.fit_importance(docs, target, resampling.Features(max_words=1, n_buckets=10_000))
+    return resampling.draw_documents(docs, importance, percent=10, min_words=20, seed=2024)
