@@ -20,6 +20,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
 
 
+def literal_numbers(values: Iterable[int | None]) -> Column:
+    """An array of 64-bit integers as a constant, which unlike ``lit`` does not call the JVM once for each."""
+    texts = [str(value) for value in values]
+    return F.slice(F.split(F.lit(",".join(texts)), ","), 1, len(texts)).try_cast("array<bigint>")
+
+
 def once(value: Column) -> Column:
     """The value behind a generator, so that later filters and lambdas read it and do not compute it again."""
     return F.explode(F.array(value))

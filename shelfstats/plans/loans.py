@@ -1,12 +1,15 @@
 """Queries on loans and the popularity of titles."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstats.jobs.exports import write_ledger
+from shelfstats.jobs.refresh import DEFAULT_PAUSE
 from shelfstats.operators import loans, popularity
+from shelfstats.operators.ageing import Timetable
 from shelfstats.plans.common import CYCLE_TIME, all_loans, output_folder
+from shelfstats.sources.schedule import ExpirySchedule
 from shelfstats.sources.tables import TableFolder
 
 
@@ -69,6 +72,20 @@ def popularity_backfill(spark: SparkSession, folder: str, *, as_of: datetime = C
     return popularity.popularity_backfill(all_loans(tables), tables["copies"], as_of)
 
 
+def checkout_expiry_schedule(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    pause: timedelta = DEFAULT_PAUSE,
+    output: str | None = None,
+) -> DataFrame:
+    """The coming cycles at which each title's checkouts change as its loans grow old, with the new counts."""
+    tables, schedule = TableFolder(spark, folder), ExpirySchedule(spark, output_folder(spark, output, "schedule"))
+    schedule.plan(all_loans(tables), tables["copies"], Timetable(as_of, pause))
+    return schedule.rows().drop("cycle_no")
+
+
 def peak_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The most loans of each title that were ever out at once."""
     tables = TableFolder(spark, folder)

@@ -51,6 +51,10 @@ RECORD_LINES = columns(line_id=BIGINT, json_text=STRING)
 TRIPLES = columns(subject=STRING, predicate=STRING, object=STRING, object_type=STRING)
 PUBLICATIONS = columns(subject=STRING, items_total=BIGINT, branches=CODES, availability=CODES)
 LOOKUP_REQUESTS = columns(request_id=BIGINT, requested_at=TIMESTAMP, http_method=STRING, url_path=STRING)
+SERVED_REPLIES = columns(request_id=BIGINT, cycle_time=TIMESTAMP, biblionumber=BIGINT, http_status=INT, body=STRING)
+EXPIRY_SCHEDULE = columns(
+    biblionumber=BIGINT, cycle_no=BIGINT, cycle_time=TIMESTAMP, checkouts_1m=BIGINT, checkouts_6m=BIGINT
+)
 DELIVERY_LOG = columns(
     attempt_id=BIGINT,
     sent_at=TIMESTAMP,
@@ -62,10 +66,13 @@ DELIVERY_LOG = columns(
     http_status=INT,
 )
 
-# An outbound request covers the titles from ``first_id`` to ``last_id``. Only those of an import are numbered.
+# An outbound request covers the titles from ``first_id`` to ``last_id``. Only those of an import are numbered,
+# and only its loads have a ``lane`` and a ``batch_no`` in that.
 REQUESTS = columns(
     request_kind=STRING,
     request_no=BIGINT,
+    lane=INT,
+    batch_no=BIGINT,
     n_titles=BIGINT,
     first_id=BIGINT,
     last_id=BIGINT,
@@ -91,6 +98,7 @@ PUBLISHED_VALUES = ("items_total", *RECORD_LISTS)
 
 # Values of a ``change_type`` column.
 NEW, UPDATED, DELETED, UNCHANGED = "new", "updated", "deleted", "unchanged"
+CHANGE_COUNTS = ("n_new", "n_updated", "n_deleted", "n_unchanged")
 # Values of a ``request_kind`` column, in the order in which a cycle sends them.
 REQUEST_KINDS = NOTIFY, DELETE, CLEAR, LOAD = "notify", "delete", "clear", "load"
 
