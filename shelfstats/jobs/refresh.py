@@ -1,4 +1,4 @@
-"""Bringing the record store up to date, in full or from a log of copy changes."""
+"""Bringing the record store up to date, in full, or from a log of copy changes and a schedule of expiring loans."""
 
 import logging
 from dataclasses import replace
@@ -7,9 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.functions.times import to_micros
+from shelfstats.functions.times import as_utc, from_micros, to_micros
+from shelfstats.operators.ageing import WINDOWS, Timetable
 from shelfstats.operators.changes import change_feed, diff_snapshots
 from shelfstats.operators.copy_log import CHANGE_ORDER, apply_copy_changes, net_changes, of_titles, touched_titles
+from shelfstats.operators.loans import loan_rows
 from shelfstats.operators.ordering import newest
 from shelfstats.operators.summary import title_summary
 from shelfstats.schemas import UPDATED, Circulation
@@ -24,26 +26,26 @@ log = logging.getLogger(__name__)
 
 def report_store(store: RecordStore) -> None:
     """Log the size and age of the store, as is done at start-up."""
-    log.info("%s holds %d records; last cycle: %s", store.path, store.records().count(), store.cycle_time())
+    log.info("%s holds %d records; last cycle: %s", store.path, store.size(), store.cycle_time())
 
 
-def stage_cycle(store: RecordStore, onto: Version, source: Circulation, as_of: datetime) -> Version:
+def stage_cycle(store: RecordStore, onto: Version, source: Circulation, as_of: datetime, **notes: object) -> Version:
     """Summarise the source, compare it with a version of the store and write the changes, uncommitted."""
     diff = diff_snapshots(store.records(onto), title_summary(source, as_of))
-    return store.stage(onto, change_feed(diff, as_of), as_of)
+    return store.stage(onto, change_feed(diff, as_of), as_of, **notes)
 
 
-def run_cycle(store: RecordStore, source: Circulation, as_of: datetime) -> dict[str, int] | None:
+def run_cycle(store: RecordStore, source: Circulation, as_of: datetime, **notes: object) -> dict[str, int] | None:
     """Run and commit one whole cycle, and return how many records are new, updated, deleted and unchanged.
 
     A cycle that is not newer than the stored one is skipped and gives None, so a replay is harmless. One that
-    fails leaves the store as it was.
+    fails leaves the store as it was. ``notes`` are saved with the commit.
     """
     before = store.latest()
     if before.covers(to_micros(as_of)):
         log.info("Skipping the cycle of %s: the store is already at %s", as_of, store.cycle_time())
         return None
-    counts = store.commit(stage_cycle(store, before, source, as_of))
+    counts = store.commit(stage_cycle(store, before, source, as_of, **notes))
     log.info("Stored the cycle of %s: %s", as_of, counts)
     return counts
 
@@ -53,7 +55,7 @@ def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame
 
     ``source`` is what the last whole cycle read. The changes since then are kept beside the store, so logs can
     follow each other in any order, and a call that was stopped can be repeated. The cycle time stays as it is,
-    since moving it would age the loans of every title.
+    since moving it would age the loans of every title. If the store has a schedule, that is revised too.
     """
     before, as_of = store.latest(), store.cycle_time()
     if as_of is None:
@@ -68,8 +70,50 @@ def refresh_touched(store: RecordStore, source: Circulation, copy_log: DataFrame
             temporary_table(touched_titles(source.copies, rivals)) as titles,
             temporary_table(of_titles(present, titles, keys_like=source.copies)) as copies,
         ):
+            if (schedule := store.schedule()).timetable():
+                schedule.revise(titles, loan_rows(source.issues, source.old_issues), copies)
             touched = replace(source, copies=copies, biblioitems=of_titles(source.biblioitems, titles))
             diff = diff_snapshots(store.records(before, among=titles), title_summary(touched, as_of))
             counts = store.commit(store.stage(before, change_feed(diff, as_of)))
     applied.commit(staged)
     return counts
+
+
+def age_checkouts(store: RecordStore, until: datetime) -> dict[str, int] | None:
+    """Move the store on to the last cycle of its schedule by ``until``, and return the same counts as a cycle.
+
+    No loan is read, and only the records that are due. A time that the store has reached gives None.
+    """
+    before, schedule = store.latest(), store.schedule()
+    if not (timetable := schedule.timetable()):
+        raise ValueError(f"The store at {store.path} has no schedule for its last whole cycle")
+    as_of = timetable.start + timetable.last_by(until) * timetable.pause
+    if before.covers(to_micros(as_of)):
+        return None
+    with temporary_table(newest(schedule.due(store.cycle_time(), as_of), ["biblionumber"], ["cycle_no"])) as due:
+        stored = store.records(before, among=due.select("biblionumber"))
+        diff = diff_snapshots(stored, stored.drop(*WINDOWS).join(due, "biblionumber"))
+        return store.commit(store.stage(before, change_feed(diff, as_of), as_of, extracted_at=store.extracted_at()))
+
+
+def advance(
+    store: RecordStore,
+    source: Circulation,
+    until: datetime,
+    copy_log: DataFrame | None = None,
+    pause: timedelta = DEFAULT_PAUSE,
+) -> None:
+    """An incremental cycle: apply the copy changes up to a time, and let the loans age until then.
+
+    ``source`` is what the last whole cycle read. The first call after that cycle plans the schedule, with one cycle per
+    ``pause``. The records end up with the values that a whole cycle would give them, as long as no new loan is issued.
+    """
+    if store.extracted_at() is None:
+        raise ValueError(f"The store at {store.path} needs a full cycle first")
+    if copy_log is not None:
+        refresh_touched(store, source, copy_log.where(F.col("changed_at") <= F.lit(as_utc(until))))
+    if not (schedule := store.schedule()).timetable():
+        copies = apply_copy_changes(source.copies, net_changes(store.copy_changes().read()))
+        timetable = Timetable(from_micros(store.extracted_at()), pause)
+        schedule.plan(loan_rows(source.issues, source.old_issues), copies, timetable)
+    log.info("Aged the loans until %s: %s", until, age_checkouts(store, until))

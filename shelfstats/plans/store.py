@@ -1,16 +1,25 @@
 """Queries that land extracts and run cycles on a record store."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.frames import labelled_union, union_all
-from shelfstats.jobs.refresh import DEFAULT_PAUSE, refresh_touched, report_store, run_cycle, stage_cycle
+from shelfstats.frames import labelled_union, literal_table
+from shelfstats.jobs.refresh import DEFAULT_PAUSE, advance, refresh_touched, report_store, run_cycle, stage_cycle
 from shelfstats.operators.audits import column_profile
 from shelfstats.operators.copy_log import net_changes
 from shelfstats.plans.common import CYCLE_TIME, STORED_CYCLE_TIME, opened_store, output_folder, refreshed_store
-from shelfstats.schemas import CIRCULATION_TABLES, COPIES, RECORD_VALUES, UNCHANGED
+from shelfstats.schemas import (
+    BIGINT,
+    CHANGE_COUNTS,
+    CIRCULATION_TABLES,
+    COPIES,
+    RECORD_VALUES,
+    TIMESTAMP,
+    UNCHANGED,
+    columns,
+)
 from shelfstats.sources.extracts import land_extract, open_extract
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import TableFolder
@@ -69,12 +78,11 @@ def first_refresh(
     store = RecordStore(spark, f"{output_folder(spark, output, 'refresh')}/store")
     if store.latest().number:
         raise FileExistsError(f"There is a store at {store.path} already")
-    source, reports = TableFolder(spark, folder).circulation(), []
+    source, counts, reports = TableFolder(spark, folder).circulation(), (*CHANGE_COUNTS, "n_total"), []
     for cycle_time in (as_of, as_of + DEFAULT_PAUSE):
         run_cycle(store, source, cycle_time)
-        stored_time = F.lit(store.cycle_time()).alias("cycle_time")
-        reports.append(store.change_counts(store.latest()).select(stored_time, "*"))
-    return union_all(reports)
+        reports.append((store.cycle_time(), *map(store.latest().notes.get, counts)))
+    return literal_table(spark, reports, columns(cycle_time=TIMESTAMP, **dict.fromkeys(counts, BIGINT)))
 
 
 def refresh_cycle(
@@ -145,3 +153,15 @@ def incremental_refresh(
     run_cycle(store, source, as_of)
     refresh_touched(store, source, tables["copy_changes"])
     return store.feed().select("biblionumber", "change_type", *RECORD_VALUES)
+
+
+def incremental_cycle(
+    spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME, days: int = 3, output: str | None = None
+) -> DataFrame:
+    """The record values some days after a whole cycle, from the log of copy changes and the expiry schedule."""
+    tables = TableFolder(spark, folder)
+    source = tables.circulation()
+    store = RecordStore(spark, f"{output_folder(spark, output, 'refresh')}/store")
+    run_cycle(store, source, as_of)
+    advance(store, source, as_of + timedelta(days=days), tables["copy_changes"])
+    return store.records().drop("updated")

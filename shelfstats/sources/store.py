@@ -1,16 +1,20 @@
 """The record store: the latest record of each title, the last cycle time, and a feed of every change."""
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstats.frames import literal_table
 from shelfstats.functions.lists import filled_record_lists
 from shelfstats.functions.times import from_micros, to_micros
-from shelfstats.schemas import COPY_CHANGES, DELETED, NEW, RECORDS, UPDATED
+from shelfstats.schemas import BIGINT, COPY_CHANGES, DELETED, NEW, RECORDS, TIMESTAMP, UPDATED, columns
+from shelfstats.sources.bucketed import BucketedTable
 from shelfstats.sources.retention import Freed, claim, numbered_below, release
+from shelfstats.sources.schedule import ExpirySchedule
 from shelfstats.sources.versioned import Version, VersionedTable
 
 
@@ -18,13 +22,14 @@ class RecordStore:
     """The store at ``path``. A path that has never been written to is an empty store.
 
     A commit writes only the records that changed. Those same files are the change feed, so the records, the
-    feed and the cycle time become visible together or not at all.
+    feed and the cycle time become visible together or not at all. All files lie in buckets by title, so a cycle
+    compares them with a fresh summary where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._table = VersionedTable(spark, path, RECORDS, key=["biblionumber"])
+        self._table = BucketedTable(spark, path, RECORDS, key=["biblionumber"])
 
     def latest(self) -> Version:
         """The last complete commit."""
@@ -34,10 +39,38 @@ class RecordStore:
         """An earlier commit, counting from 1. Fails if it has expired."""
         return self._table.version(number)
 
+    def version_at(self, micros: int) -> Version:
+        """The newest commit whose cycle time is at or before an instant, or else the oldest that is kept."""
+
+        def is_too_new(number: int) -> bool:
+            mark = self.version(number).mark
+            return mark is not None and mark > micros
+
+        newest, oldest = self.latest(), self._table.oldest()
+        n_later = bisect_right(range(oldest + 1, newest.number + 1), False, key=is_too_new)
+        return self.version(oldest + n_later) if newest.number else newest
+
     def records(self, version: Version | None = None, *, among: DataFrame | None = None) -> DataFrame:
         """Every record, or those ``among`` some distinct ids, now or as of a commit. Lists are never null."""
         return self._table.read(version, among=among)
 
+    def find(self, titles: Sequence[int], version: Version | None = None) -> DataFrame:
+        """The records of a few titles. Only their buckets are opened, and only row groups that hold one are read."""
+        return self.records(version).where(F.col("biblionumber").isin(list(titles)))
+
+    def size(self, version: Version | None = None) -> int:
+        """The number of records, now or as of a commit. Writes count what they write, so this takes no Spark job."""
+        version = version or self.latest()
+        if "n_total" in version.notes or not version.number:
+            return version.notes.get("n_total", 0)
+        snapshot = self._table.written_counts(version)
+        return snapshot[NEW] if snapshot else self.records(version).count()
+
+    def extracted_at(self) -> int | None:
+        """The time of the last cycle that read the whole source, in microseconds."""
+        newest = self.latest()
+        return newest.notes.get("extracted_at", newest.mark)
+
     def cycle_time(self) -> datetime | None:
         """The time of the last stored cycle, whether or not it changed a record."""
         mark = self.latest().mark
@@ -46,11 +79,8 @@ class RecordStore:
     def stats(self) -> DataFrame:
         """One row: ``last_updated``, the cycle time cut to whole seconds, and ``num_records``."""
         version = self.latest()
-        seconds = None if version.mark is None else version.mark // 1_000_000
-        return self.records(version).agg(
-            F.timestamp_seconds(F.lit(seconds).cast("bigint")).alias("last_updated"),
-            F.count("*").alias("num_records"),
-        )
+        row = None if version.mark is None else from_micros(version.mark).replace(microsecond=0), self.size(version)
+        return literal_table(self.spark, [row], columns(last_updated=TIMESTAMP, num_records=BIGINT))
 
     def write_snapshot(self, records: DataFrame, cycle_time: datetime) -> None:
         """Fill a new store with records that were made elsewhere, keeping their ``updated`` times."""
@@ -58,32 +88,29 @@ class RecordStore:
             raise FileExistsError(f"The store at {self.path} is in use; restore records into it instead")
         self._table.replace(records.withColumns(filled_record_lists()), to_micros(cycle_time))
 
-    def stage(self, onto: Version, feed: DataFrame, cycle_time: datetime | None = None) -> Version:
-        """Write the changes to version ``onto``, unseen by readers. Without a time, the old one stays."""
-        return self._table.stage_merge(onto, feed, to_micros(cycle_time) if cycle_time else None)
+    def stage(self, onto: Version, feed: DataFrame, cycle_time: datetime | None = None, **notes: object) -> Version:
+        """Write the changes to version ``onto``, unseen by readers, with ``notes`` on their cycle.
+
+        Without a time, the old cycle's time and notes stay.
+        """
+        staged = self._table.stage_merge(onto, feed, to_micros(cycle_time) if cycle_time else None)
+        return replace(staged, notes=notes) if cycle_time else staged
 
     def commit(self, staged: Version) -> dict[str, int]:
-        """Make staged changes visible, and return their ``change_counts``, which are saved with them.
+        """Make staged changes visible. Fails if the store has moved on meanwhile.
 
-        Fails if the store has moved on meanwhile.
+        Returns how many records they add, update, delete and leave, and how many there then are. Those counts are
+        saved in the commit's notes.
         """
-        counts = self.change_counts(staged).first().asDict()
-        self._table.commit(replace(staged, notes=counts))
+        written, stored = self._table.written_counts(staged), self.size(self.version(staged.number - 1))
+        counts = {
+            **{f"n_{kind}": written[kind] for kind in (NEW, UPDATED, DELETED)},
+            "n_unchanged": stored - written[UPDATED] - written[DELETED],
+            "n_total": stored + written[NEW] - written[DELETED],
+        }
+        self._table.commit(replace(staged, notes={**staged.notes, **counts}))
         return counts
 
-    def change_counts(self, version: Version) -> DataFrame:
-        """One row: how many records a commit added, updated, deleted and left, and how many there then are."""
-        before = self._table.version(version.number - 1)
-        stored = before.notes["n_total"] if before.notes else self.records(before).count()
-        new, updated, deleted = (F.count_if(F.col("change_type") == kind) for kind in (NEW, UPDATED, DELETED))
-        return self.feed(version).agg(
-            new.alias("n_new"),
-            updated.alias("n_updated"),
-            deleted.alias("n_deleted"),
-            (stored - updated - deleted).alias("n_unchanged"),
-            (stored + new - deleted).alias("n_total"),
-        )
-
     def feed(self, version: Version | None = None) -> DataFrame:
         """What a commit, by default the last, changed. In a snapshot every record is new."""
         version = version or self.latest()
@@ -100,10 +127,16 @@ class RecordStore:
 
     def copy_changes(self) -> VersionedTable:
         """The last change of each copy that has been applied since the last whole cycle."""
-        path = f"{self.path}/copy_changes/{self.latest().mark}"
+        path = f"{self.path}/copy_changes/{self.extracted_at()}"
         return VersionedTable(self.spark, claim(self.spark, path), COPY_CHANGES, key=["itemnumber"])
 
+    def schedule(self) -> ExpirySchedule:
+        """When the loans that the last whole cycle read will expire, if that has been planned."""
+        return ExpirySchedule(self.spark, f"{self.path}/schedules/{self.extracted_at()}")
+
     def expire(self, keep: int, *, needed_from: int | None = None) -> Freed:
         """Give up the records and feeds of all commits but the last ``keep`` and those ``needed_from`` a number on."""
-        outdated = numbered_below(self.spark, f"{self.path}/copy_changes", self.latest().mark or 0)
-        return self._table.expire(keep, needed_from=needed_from) + release(self.spark, outdated)
+        freed = self._table.expire(keep, needed_from=needed_from) + self.schedule().expire(1)
+        for folder in ("copy_changes", "schedules"):
+            freed += release(self.spark, numbered_below(self.spark, f"{self.path}/{folder}", self.extracted_at() or 0))
+        return freed

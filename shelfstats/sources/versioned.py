@@ -209,8 +209,11 @@ class VersionedTable:
             return None
         return [bucket for (bucket,) in among.select(self._bucket(version)).distinct().collect()]
 
+    def _new_folder(self, onto: Version) -> str:
+        return f"data/{onto.number + 1:012d}-{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, schema: StructType, onto: Version) -> str:
-        folder, partitions = f"data/{onto.number + 1:012d}-{uuid.uuid4().hex}", list(self.partition_by)
+        folder, partitions = self._new_folder(onto), list(self.partition_by)
         rows = rows.select(schema.names).to(schema)
         if onto.buckets:
             rows = rows.withColumn(_BUCKET, self._bucket(onto)).hint("rebalance", _BUCKET)
