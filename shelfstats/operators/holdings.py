@@ -8,10 +8,12 @@ from shelfstats.functions.lists import names_where, or_empty, sorted_codes
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import Stock
 
+NULL_TITLE = "copies has a row with a null biblionumber"
+
 
 def require_titles(copies: DataFrame) -> DataFrame:
     """The copies, with a check that fails the job on one without a title. It rides on the scan."""
-    failure = F.raise_error(F.lit("copies has a row with a null biblionumber"))
+    failure = F.raise_error(F.lit(NULL_TITLE))
     return copies.withColumn("biblionumber", F.coalesce("biblionumber", failure))
 
 

@@ -1,44 +1,112 @@
 """The refresh cycle, driven by the arrival of complete extracts."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import math
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.jobs.service import Subscribers
+from shelfstats.schemas import STRING, columns
 from shelfstats.sources.extracts import MANIFEST, Extract
+from shelfstats.sources.journal import ABANDONED, COMMITTED, MALFORMED, SKIPPED, Announcement, Journal
 from shelfstats.sources.retention import Freed
 from shelfstats.sources.store import RecordStore
+from shelfstats.sources.tables import SourceError
 from shelfstats.streaming.job import StreamJob
 
+# A manifest names six tables. A longer file is something else, and only so much of it is set aside.
+MAX_ANNOUNCEMENT_LENGTH = 100_000
+
+log = logging.getLogger(__name__)
+
+
+def announcements(spark: SparkSession, folder: str, per_batch: int | None = None) -> DataFrame:
+    """The files that are dropped into ``folder``, as a stream of ``name``, ``text`` and parsed ``manifest``.
+
+    What cannot be parsed lands in the manifest's ``corrupt_record``. Spark takes no notice of a file without content.
+    """
+    reader = spark.readStream.schema(columns(value=STRING)).option("maxFileAge", "36500d")
+    if per_batch:
+        reader = reader.option("maxFilesPerTrigger", per_batch)
+    text = F.substring(F.make_valid_utf8("value"), 1, MAX_ANNOUNCEMENT_LENGTH)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_record"}
+    return reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("name"),
+        text.alias("text"),
+        F.from_json(text, columns(MANIFEST, corrupt_record=STRING), options).alias("manifest"),
+    )
+
+
+def _read(row: Row) -> tuple[Announcement, Extract | SourceError]:
+    """An announcement with its extract, or with what is wrong with it."""
+    try:
+        if row.manifest is None or row.manifest.corrupt_record is not None:
+            raise SourceError("The text is not a manifest in JSON")
+        extract = Extract.from_manifest(row.manifest.asDict())
+    except SourceError as failure:
+        return Announcement(row.name, row.text, None), failure
+    return Announcement(row.name, row.text, extract.cycle_time), extract
+
 
-def announcements(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifests that ``Extract.announce`` drops into ``folder``, as a stream."""
-    return spark.readStream.schema(MANIFEST).json(folder, mode="FAILFAST")
+def _turn(announcement: Announcement) -> tuple:
+    stem, time = announcement.name.partition(".")[0], announcement.cycle_time
+    return int(stem) if stem.isdecimal() else math.inf, time.timestamp() if time else -math.inf, announcement.name
 
 
 class RefreshStream(StreamJob):
-    """Runs one cycle per announced extract, in time order, and skips any that the store has passed.
+    """Runs one cycle per announced extract, and records in its ``journal`` what became of each.
 
     The stream carries announcements and not source rows, because absence means deletion and loans age out
     without any new input: only a complete extract says what the store should hold.
+
+    Announcements that arrive together are handled in time order, unless their sender has numbered them. One that
+    the store has passed is skipped. One that is unreadable, or whose extract is broken, is set aside, and the stream
+    goes on; once repaired, it can be announced again. Any other failure stops the stream, which resumes at that cycle.
     """
 
     def __init__(self, store: RecordStore, path: str, subscribers: Subscribers | None = None) -> None:
         super().__init__(store.spark, path)
         self.store = store
         self.subscribers = subscribers
+        self.journal = Journal(store.spark, f"{path}/journal")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Run the cycles of a batch, which has one short row for each."""
-        extracts = [Extract.from_manifest(row.asDict()) for row in batch.collect()]
-        for extract in sorted(extracts, key=lambda extract: extract.cycle_time):
-            run_cycle(self.store, extract.circulation(self.spark), extract.cycle_time)
-            if self.subscribers:
-                self.subscribers.catch_up(self.store)
+        """Handle those announcements of a batch, one short row each, that the journal does not have yet."""
+        rows = batch.collect()
+        handled = self.journal.handled([row.name for row in rows])
+        waiting = [_read(row) for row in rows if row.name not in handled]
+        for announcement, extract in sorted(waiting, key=lambda pair: _turn(pair[0])):
+            if isinstance(extract, SourceError):
+                self._set_aside(announcement, MALFORMED, extract)
+            else:
+                self._handle(announcement, extract)
 
     def result(self) -> DataFrame:
         """The stored records."""
         return self.store.records()
 
     def expire(self, keep: int) -> Freed:
-        """Give up the old commits of the store and of all that follows it."""
-        return self.subscribers.expire(self.store, keep) if self.subscribers else self.store.expire(keep)
+        """Give up the old commits of the journal, of the store and of all that follows it."""
+        freed = self.subscribers.expire(self.store, keep) if self.subscribers else self.store.expire(keep)
+        return freed + self.journal.expire(keep)
+
+    def _handle(self, announcement: Announcement, extract: Extract) -> None:
+        stored_time = self.store.cycle_time()
+        if stored_time is None or extract.cycle_time > stored_time:
+            try:
+                with extract.reading(self.spark) as source:
+                    run_cycle(self.store, source, extract.cycle_time, announced_by=announcement.name)
+            except SourceError as failure:
+                self._set_aside(announcement, ABANDONED, failure)
+                return
+        if self.subscribers:
+            self.subscribers.catch_up(self.store)
+        # The commit names its announcement, so a stop just after it does not make that look skipped.
+        is_own_cycle = self.store.latest().notes.get("announced_by") == announcement.name
+        self.journal.record(announcement, COMMITTED if is_own_cycle else SKIPPED, self.store)
+
+    def _set_aside(self, announcement: Announcement, outcome: str, failure: SourceError) -> None:
+        log.error("Setting %s aside as %s: %s", announcement.name, outcome, failure)
+        self.journal.record(announcement, outcome, self.store, str(failure))

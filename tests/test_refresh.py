@@ -4,7 +4,6 @@ from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shelfstats.jobs.followers import sync_graph, update_history
 from shelfstats.jobs.refresh import refresh_touched, run_cycle, stage_cycle
@@ -96,8 +95,10 @@ def test_no_cycle_commits_a_broken_source(spark, store, tmp_path, file, spoil, m
         with pytest.raises(SourceError, match=message):
             QUERIES[name](spark, f"{tmp_path}/source", output=str(tmp_path))
     Extract(NOW, {name: str(path) for name, path in locations.items()}).announce(spark, f"{tmp_path}/announced")
-    with pytest.raises(StreamingQueryException, match=message):
-        RefreshStream(store, f"{tmp_path}/job").drain(announcements(spark, f"{tmp_path}/announced"))
+    job = RefreshStream(store, f"{tmp_path}/job")
+    job.drain(announcements(spark, f"{tmp_path}/announced"))
+    ((outcome, reason),) = rows_of(job.journal.dead_letters(), "outcome", "reason")
+    assert outcome == "abandoned" and message in reason
     assert store.latest() == before and not (tmp_path / "outbox").exists()
 
 
