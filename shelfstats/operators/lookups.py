@@ -1,17 +1,22 @@
 """Requests to the record service, answered in bulk."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.functions.lists import filled_record_lists, or_empty
 from shelfstats.functions.text import is_integer_text
 from shelfstats.functions.times import utc_date
 from shelfstats.operators.changes import is_change
+from shelfstats.operators.documents import record_document
+from shelfstats.operators.ordering import so_far
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import DELETED, NEW, RECORDS, UPDATED
 
 # The service's reply to each outcome of a request.
 HTTP_STATUS = {"found": 200, "invalid": 400, "not_found": 404, "no_route": 404}
+ERROR_BODIES = {400: "record ID must be an integer\n", 404: "not found\n"}
 
 
 def route_requests(requests: DataFrame) -> DataFrame:
@@ -36,7 +41,9 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return route_requests(requests).select("request_id", "requested_at", "routed", "biblionumber").distinct()
 
 
-def with_status(routed: DataFrame, records: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
+def with_status(
+    routed: DataFrame, records: DataFrame, on: Sequence[str] = ("biblionumber",), *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add the ``status`` of each routed request, and all columns of the record that it finds."""
     status = (
         F.when(~F.col("routed"), "no_route")
@@ -45,19 +52,40 @@ def with_status(routed: DataFrame, records: DataFrame, *, keys_like: DataFrame |
         .otherwise("not_found")
     )
     stored = records.withColumn("is_stored", F.lit(True))
-    answered = lookup_join(routed, stored, "biblionumber", "left", keys_like=keys_like)
+    answered = lookup_join(routed, stored, on, "left", keys_like=keys_like)
     return answered.withColumn("status", status).drop("is_stored")
 
 
-def _http_status(status: Column) -> Column:
-    return F.create_map(*(F.lit(part) for entry in HTTP_STATUS.items() for part in entry))[status]
+def _entry_of(table: Mapping, key: Column) -> Column:
+    return F.create_map(*(F.lit(part) for entry in table.items() for part in entry))[key]
+
+
+def documents_as_of(wanted: DataFrame, versions: DataFrame) -> DataFrame:
+    """For each distinct title and ``commit_no`` at which it was stored, the record as it then was, as JSON in ``body``.
+
+    ``versions`` are rows of feeds, with their ``commit_no``. Each is rendered once, and a title has at most one row per
+    commit on either side, which bounds the window.
+    """
+    state = F.struct(F.when(~is_change(DELETED), record_document()).alias("body")).alias("state")
+    events = versions.select("biblionumber", "commit_no", state).unionByName(wanted, allowMissingColumns=True)
+    is_wanted = F.col("state").isNull()
+    in_order = so_far(Window.partitionBy("biblionumber").orderBy("commit_no", is_wanted))
+    current = events.withColumn("body", F.last("state", ignorenulls=True).over(in_order)["body"])
+    return current.where(is_wanted & F.col("body").isNotNull()).drop("state")
+
+
+def with_reply(routed: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the ``http_status`` and ``body`` that each routed request gets from the documents of its ``commit_no``."""
+    http_status = _entry_of(HTTP_STATUS, F.col("status"))
+    reply = {"http_status": http_status, "body": F.coalesce("body", _entry_of(ERROR_BODIES, http_status))}
+    return with_status(routed, documents, ["biblionumber", "commit_no"]).withColumns(reply)
 
 
 def lookup_records(requests: DataFrame, records: DataFrame) -> DataFrame:
     """One row per ``request_id`` with its status and, if found, the record. No request can fail the job."""
     routed = route_requests(requests).select("request_id", "routed", "biblionumber")
     answered = with_status(routed.distinct(), records.withColumns(filled_record_lists()), keys_like=routed)
-    http_status = _http_status(F.col("status")).alias("http_status")
+    http_status = _entry_of(HTTP_STATUS, F.col("status")).alias("http_status")
     return answered.select("request_id", "status", http_status, *RECORDS.names)
 
 

@@ -1,12 +1,15 @@
 """Queries on the requests to the record service."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstats.jobs.refresh import run_cycle
 from shelfstats.operators import lookups
-from shelfstats.plans.common import CYCLE_TIME, pending_diff
+from shelfstats.plans.common import CYCLE_TIME, STORED_CYCLE_TIME, opened_store, output_folder, pending_diff
 from shelfstats.sources.tables import TableFolder
+from shelfstats.streaming.serving import RecordService
 
 
 def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,6 +18,22 @@ def lookup_records(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.lookup_records(tables["lookup_requests"], tables["stored_records"])
 
 
+def serve_records(
+    spark: SparkSession,
+    folder: str,
+    *,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    cycle_days: Sequence[int] = (3, 6),
+    output: str | None = None,
+) -> DataFrame:
+    """The reply to each of a stream of requests, from the store as it was then; cycles follow after so many days."""
+    tables, path = TableFolder(spark, folder), output_folder(spark, output, "serving")
+    store, source = opened_store(tables, path, stored_at), tables.circulation()
+    for days in cycle_days:
+        run_cycle(store, source, stored_at + timedelta(days=days))
+    return RecordService(store, path).drain(tables.stream("lookup_requests"))
+
+
 def stale_lookups(spark: SparkSession, folder: str, *, as_of: datetime = CYCLE_TIME) -> DataFrame:
     """Per day, how many requests the stored records answer differently from a fresh summary."""
     tables = TableFolder(spark, folder)
