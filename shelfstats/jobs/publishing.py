@@ -6,21 +6,30 @@ since a straggling twin of a task could repeat a request after a later one.
 
 import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats import files
 from shelfstats.operators.deliveries import undelivered
+from shelfstats.operators.lanes import with_lane
 from shelfstats.operators.outbound import PublishOptions, delete_requests, notify_requests, route_changes
-from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUEST_KINDS, REQUESTS
-from shelfstats.sources.outbox import Outbox
+from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUESTS
+from shelfstats.session import side_by_side
+from shelfstats.sources.outbox import Mailing, Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.transport import Transport, send
-from shelfstats.workspace import materialize, temporary_folder
+from shelfstats.workspace import materialize, temporary_folder, temporary_steps, temporary_table
+
+# The waves of each kind of request and lane, in sending order. All but loads are in lane 0.
+Waves = dict[tuple[str, int], Iterator[DataFrame]]
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +38,8 @@ log = logging.getLogger(__name__)
 class Pace:
     """How hard to press the endpoints. Replies are logged after each wave, so a stop repeats one at most.
 
-    Loads use one connection, because a publication with two ids must end up with the values of the later one.
-    If ``graph_link_audit`` finds no such publication, ``load_connections`` can be raised.
+    Each lane of loads uses one connection, because a publication with two ids must end up with the values of the
+    later one. If ``graph_link_audit`` finds no such publication, ``load_connections`` can be raised.
     """
 
     connections: int = 8
@@ -42,20 +51,32 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
-def queue_requests(store: RecordStore, outbox: Outbox, options: PublishOptions) -> None:
+def queue_import(store: RecordStore, outbox: Outbox, options: PublishOptions, links: DataFrame | None) -> DataFrame:
+    """Queue the full graph load, and return its records. Over several lanes, those have a ``group_id`` and a ``lane``."""
+    newest = store.latest()
+    feed, records = store.feed(newest), store.records(newest)
+    if options.lanes > 1:
+        if links is None:
+            raise ValueError("An import in lanes needs the graph, to see which titles share a publication")
+        records = materialize(with_lane(links, records, options.lanes))
+    news = feed if newest.number > (outbox.queued_up_to() or 0) else feed.limit(0)
+    outbox.put(route_changes(news, records, replace(options, initial_import=True)), newest, is_import=True)
+    return records
+
+
+def queue_requests(store: RecordStore, outbox: Outbox, options: PublishOptions, links: DataFrame | None = None) -> None:
     """Queue one mailing for each committed cycle that has none yet.
 
     Requests are derived from the store's feed, so none can leave before its cycle is safe. An initial import is
     queued, even without a new cycle, unless one has been delivered whole or is still to be sent. It loads the
-    newest records, and so stands in for all cycles before it.
+    newest records, and so stands in for all cycles before it. Over several lanes it needs the graph's ``links``.
     """
-    done, newest = outbox.queued_up_to() or 0, store.latest()
-    if options.initial_import and newest.number and outbox.needs_import():
-        feed = store.feed(newest) if newest.number > done else store.feed(newest).limit(0)
-        outbox.put(route_changes(feed, store.records(newest), options), newest, is_import=True)
+    if options.initial_import and store.latest().number and outbox.needs_import():
+        with temporary_steps():
+            queue_import(store, outbox, options, links)
         return
     usual = replace(options, initial_import=False)
-    for commit in store.commits_after(done):
+    for commit in store.commits_after(outbox.queued_up_to() or 0):
         outbox.put(route_changes(store.feed(commit), store.records(commit), usual), commit)
 
 
@@ -82,51 +103,67 @@ def requeue_backlog(records: DataFrame, outbox: Outbox, options: PublishOptions)
 def deliver(outbox: Outbox, transport: Transport, pace: Pace = DEFAULT_PACE) -> None:
     """Work through the open mailings. Each tries its own requests and those of the backlog once, kind by kind.
 
-    A failed notification or delete does not hold up the others. A failed clear or load ends its import.
+    A failed notification or delete does not hold up the others. A failed clear withholds all loads, and a failed load
+    the rest of its lane; either leaves the import unfinished.
     """
     for mailing in outbox.open_mailings():
-        has_failed = mailing.is_import and _ends_import(mailing.log.read())
         with _waves(outbox.take_up(mailing), pace) as waves:
-            for kind, wave in waves:
-                if kind in (NOTIFY, DELETE):
-                    replies = mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
-                    if failures := replies.where(~F.col("delivered")).count():
-                        log.warning("%d requests have failed and will wait; see %s", failures, mailing.log.path)
-                elif has_failed:
-                    break
-                else:
-                    in_order = wave.repartition(pace.load_connections, "request_no").sortWithinPartitions("request_no")
-                    has_failed = _ends_import(mailing.log.append(send(in_order, transport, stop_on_failure=True)))
-        if has_failed:
+            for wave in chain(waves.get((NOTIFY, 0), ()), waves.get((DELETE, 0), ())):
+                replies = mailing.log.append(send(wave.repartition(pace.connections, "first_id"), transport))
+                if failures := replies.where(~F.col("delivered")).count():
+                    log.warning("%d requests have failed and will wait; see %s", failures, mailing.log.path)
+            imported = mailing.is_import and _send_import(mailing, waves, transport, pace)
+        if mailing.is_import and not imported:
             log.error("The import has failed, and will run again at the next start; see %s", mailing.log.path)
-        outbox.close(mailing, imported=mailing.is_import and not has_failed)
+        outbox.close(mailing, imported=imported)
 
 
-def _ends_import(replies: DataFrame) -> bool:
-    return not replies.where(F.col("request_kind").isin(CLEAR, LOAD) & ~F.col("delivered")).isEmpty()
+def _send_import(mailing: Mailing, waves: Waves, transport: Transport, pace: Pace) -> bool:
+    """Send the clear, then all lanes at once, and say whether everything has got through, now or before a stop.
+
+    Each lane runs its waves as jobs of its own, so a slow one holds up no other. They take turns only to log replies.
+    """
+    failed = mailing.log.read().where(~F.col("delivered"))
+    lanes = mailing.requests.select("request_kind", "first_id", "lane")
+    refused = failed.join(lanes, ["request_kind", "first_id"], "left").select("request_kind", F.zeroifnull("lane"))
+    stopped, logging_turn = set(refused.where(F.col("request_kind").isin(CLEAR, LOAD)).distinct().collect()), Lock()
+
+    def gets_through(lane: tuple[str, int]) -> bool:
+        if lane in stopped:
+            return False
+        for wave in waves.get(lane, ()):
+            in_order = wave.repartition(pace.load_connections, "request_no").sortWithinPartitions("request_no")
+            with temporary_table(send(in_order, transport, stop_on_failure=True)) as replies:
+                with logging_turn:
+                    mailing.log.append(replies)
+                if not replies.where(~F.col("delivered")).isEmpty():
+                    return False
+        return True
+
+    loads = [partial(gets_through, (kind, lane)) for kind, lane in waves if kind == LOAD]
+    return gets_through((CLEAR, 0)) and all(side_by_side(mailing.log.spark, *loads)) and not stopped
 
 
 @contextmanager
-def _waves(unsent: DataFrame, pace: Pace) -> Iterator[Iterator[tuple[str, DataFrame]]]:
-    """The kind and the requests of each wave, in sending order. Each is written to its own folder, and reads no other.
+def _waves(unsent: DataFrame, pace: Pace) -> Iterator[Waves]:
+    """The requests in waves. Each is written to its own folder, and reads no other.
 
-    Notifications and deletes are dealt out by a hash, and the numbered requests of an import in runs.
+    Notifications and deletes are dealt out by a hash, and the batches of a lane in runs.
     """
-    spark, names, wave = unsent.sparkSession, [], F.lit("")
-    per_kind = unsent.groupBy("request_kind").agg(F.count("*"), F.min("request_no")).collect()
-    for kind, count, first_no in sorted(per_kind, key=lambda row: REQUEST_KINDS.index(row.request_kind)):
+    spark, counts = unsent.sparkSession, dict(unsent.groupBy("request_kind").count().collect())
+    number = F.floor((F.coalesce("batch_no", "request_no") - 1) / pace.loads_per_wave)
+    for kind, count in counts.items():
         log.info("There are %d %s requests to send", count, kind)
         if kind in (NOTIFY, DELETE):
-            n_waves = math.ceil(count / pace.requests_per_wave)
-            number = F.pmod(F.xxhash64("first_id"), F.lit(n_waves))
-        else:
-            n_waves = math.ceil(count / pace.loads_per_wave)
-            number = F.floor((F.col("request_no") - first_no) / pace.loads_per_wave)
-        wave = F.when(F.col("request_kind") == kind, F.concat_ws("-", "request_kind", number)).otherwise(wave)
-        names += [(kind, f"wave={kind}-{n}") for n in range(n_waves)]
+            dealt = F.pmod(F.xxhash64("first_id"), F.lit(math.ceil(count / pace.requests_per_wave)))
+            number = F.when(F.col("request_kind") == kind, dealt).otherwise(number)
+    wave = F.format_string("%s-%d-%012d", "request_kind", F.zeroifnull("lane"), number)
 
     with temporary_folder(spark, "waves") as path:
-        if names:
+        if counts:
             unsent.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
-        written = set(files.names_in(spark, path))
-        yield ((kind, spark.read.schema(REQUESTS).parquet(f"{path}/{name}")) for kind, name in names if name in written)
+        folders = defaultdict(list)
+        for name in sorted(name for name in files.names_in(spark, path) if name.startswith("wave=")):
+            kind, lane, _ = name.removeprefix("wave=").split("-")
+            folders[kind, int(lane)].append(f"{path}/{name}")
+        yield {lane: (spark.read.schema(REQUESTS).parquet(folder) for folder in own) for lane, own in folders.items()}

@@ -20,7 +20,10 @@ LOAD_BATCH_SIZE = 1_000
 
 @dataclass(frozen=True)
 class PublishOptions:
-    """Where a cycle's changes go. ``initial_import`` reloads the whole graph once and mutes notifications."""
+    """Where a cycle's changes go.
+
+    ``initial_import`` reloads the whole graph once, over so many independent ``lanes``, and mutes notifications.
+    """
 
     services_url: str | None = None
     graph_url: str | None = None
@@ -28,10 +31,13 @@ class PublishOptions:
     initial_import: bool = False
     namespace: str = DEFAULT_NAMESPACE
     batch_size: int = LOAD_BATCH_SIZE
+    lanes: int = 1
 
     def __post_init__(self) -> None:
         if self.initial_import and not self.graph_url:
             raise ValueError("An initial import needs a graph target")
+        if self.lanes < 1:
+            raise ValueError("An import needs at least one lane")
 
     @property
     def kinds(self) -> tuple[str, ...]:
@@ -80,11 +86,11 @@ def batch_statements(records: DataFrame, statement: Column, size: int = LOAD_BAT
     return _batches(numbered(records, [], ["biblionumber"], "position"), statement, size)
 
 
-def _batches(records: DataFrame, statement: Column, size: int) -> DataFrame:
+def _batches(records: DataFrame, statement: Column, size: int, *by: str) -> DataFrame:
     """Batches by ``position``. A statement is ten times as long as its record, so it is made after the shuffle."""
-    placed = records.withColumn("batch_no", F.expr(f"(position - 1) div {size:d} + 1")).repartition("batch_no")
+    placed = records.withColumn("batch_no", F.expr(f"(position - 1) div {size:d} + 1")).repartition(*by, "batch_no")
     in_order = F.sort_array(F.collect_list(F.struct("biblionumber", statement.alias("statement"))))
-    return placed.groupBy("batch_no").agg(
+    return placed.groupBy(*by, "batch_no").agg(
         F.count("*").alias("n_titles"),
         F.min("biblionumber").alias("first_id"),
         F.max("biblionumber").alias("last_id"),
@@ -123,15 +129,19 @@ def delete_requests(titles: DataFrame, options: PublishOptions) -> DataFrame:
 
 
 def import_requests(deleted: DataFrame, records: DataFrame, options: PublishOptions) -> DataFrame:
-    """The full graph load, numbered in sending order: the deletes, one clear, then batches of all records."""
-    titles = labelled_union({DELETE: deleted, LOAD: records}, "request_kind")
-    titles = titles.select("request_kind", "biblionumber", *PUBLISHED_VALUES)
-    titles = numbered(titles, ["request_kind"], ["biblionumber"], "position")
+    """The full graph load, numbered in sending order: the deletes, one clear, then batches of all records.
+
+    For several lanes, each record needs its ``lane``. Every lane has batches of its own, and they are numbered in turn.
+    """
+    laned = records if options.lanes > 1 else records.withColumn("lane", F.lit(0))
+    titles = labelled_union({DELETE: deleted, LOAD: laned}, "request_kind")
+    titles = titles.select("request_kind", "lane", "biblionumber", *PUBLISHED_VALUES)
+    titles = numbered(titles, ["request_kind", "lane"], ["biblionumber"], "position")
     deletes = titles.where(F.col("request_kind") == DELETE).withColumnRenamed("position", "request_no")
     clear = deleted.agg((F.count("*") + 1).alias("request_no"))
     loads = _batches(
-        titles.where(F.col("request_kind") == LOAD), upsert_statement(options.namespace), options.batch_size
-    ).withColumn("request_no", clear.scalar() + F.col("batch_no"))
+        titles.where(F.col("request_kind") == LOAD), upsert_statement(options.namespace), options.batch_size, "lane"
+    ).withColumn("request_no", clear.scalar() + (F.col("batch_no") - 1) * options.lanes + F.col("lane") + 1)
     clear_form = {"update": clear_statement(options.namespace)}
     return union_all(
         [
