@@ -1,6 +1,8 @@
 """Records as JSON documents in the record service's wire format, and back."""
 
 import json
+import re
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,7 @@ from shelfstats.frames import once
 from shelfstats.functions.lists import or_empty
 from shelfstats.functions.times import parse_rfc3339
 from shelfstats.operators.ordering import newest
-from shelfstats.schemas import RECORD_COUNTS, RECORD_LISTS, RECORDS
+from shelfstats.schemas import RECORD_COUNTS, RECORD_LINES, RECORD_LISTS, RECORDS
 
 # The name of each record column in a document, in document order.
 FIELD_NAMES = {
@@ -25,6 +27,10 @@ FIELD_NAMES = {
 MAX_TITLE_ID = 2**32 - 1
 VERSION_ORDER = ("updated", "line_id")
 
+_STRING_OR_BRACKET = r'(?s)"(?:[^"\\]|\\.)*+"?|(?P<opening>[\[{])|(?P<closing>[\]}])'
+# Well within the depth to which Python's parser can recurse.
+_LEVELS_AT_ONCE = 200
+
 
 def record_document() -> Column:
     """A record as one line of JSON. Every field is present, and an empty list is written as null."""
@@ -36,32 +42,61 @@ def record_document() -> Column:
     )
 
 
-def _within_parser_limits(text: Column) -> Column:
-    """The text; or, if it may be too much for Spark's JSON parser, a document with only its record fields.
+def _is_extreme(text: Column) -> Column:
+    """Whether a line may be too much for Spark's JSON parser.
 
-    That parser gives up at 1,000 digits, 1,000 levels of nesting or a name of 50,000 characters, even in a field
-    that is ignored. Only the rare lines that come near such sizes are handed to Python.
+    That gives up at 1,000 digits, 1,000 levels of nesting or a name of 50,000 characters, even in an ignored field.
     """
+    size = F.octet_length(text)
+    is_near = (size > 45_000) | (F.regexp_count(text, F.lit(r"[\[{]")) > 900) | text.rlike("(?<![0-9])[0-9]{300}")
+    return text.isNotNull() & (size > 900) & is_near
+
+
+def _record_fields_only(text: Column) -> Column:
+    """The same document without the fields that are ignored, by way of Python; null if it is not a JSON object."""
     names = list(FIELD_NAMES.values())
 
     def number(digits: str) -> int | float:
         """All that matters of a number that cannot be a 64-bit integer is that it is none."""
         return int(digits) if len(digits) <= 20 and digits.lstrip("-").isdigit() else 0.5
 
+    parse = partial(json.loads, parse_int=number, parse_float=number, parse_constant=int)
+
+    def shallow(line: str) -> str:
+        """The line with its deep values parsed on their own, innermost first, and replaced by empty objects."""
+        levels, depth, done = [[]], 0, 0
+        for token in re.finditer(_STRING_OR_BRACKET, line):
+            depth += bool(token["opening"])
+            is_cut = depth > 0 and depth % _LEVELS_AT_ONCE == 0
+            if is_cut and token["opening"]:
+                levels[-1] += line[done : token.start()], "{}"
+                levels.append([])
+                done = token.start()
+            elif is_cut and token["closing"]:
+                parse("".join([*levels.pop(), line[done : token.end()]]))
+                done = token.end()
+            depth -= bool(token["closing"])
+        return "" if depth else "".join([*levels[0], line[done:]])
+
     def trimmed(line: str) -> str | None:
         try:
-            fields = json.loads(line, parse_int=number, parse_float=number, parse_constant=int)
-            return json.dumps({name: fields.get(name) for name in names}) if isinstance(fields, dict) else None
-        except (ValueError, RecursionError):
+            fields = parse(shallow(line))
+        except ValueError:
             return None
+        return json.dumps({name: fields.get(name) for name in names}) if isinstance(fields, dict) else None
 
     @F.arrow_udf("string")
     def trim(lines: pa.Array) -> pa.Array:
-        return pa.array([line and trimmed(line) for line in lines.to_numpy(zero_copy_only=False)], pa.string())
+        return pa.array(map(trimmed, lines.to_pylist()), pa.string())
 
-    size = F.octet_length(text)
-    is_extreme = (size > 45_000) | (F.regexp_count(text, F.lit(r"[\[{]")) > 900) | text.rlike("(?<![0-9])[0-9]{300}")
-    return F.coalesce(trim(F.when((size > 900) & is_extreme, text)), text)
+    return trim(text)
+
+
+def _within_parser_limits(lines: DataFrame) -> DataFrame:
+    """Each line with a ``document`` that means the same and that Spark can parse. Only extreme ones leave the JVM."""
+    lines, text = lines.select(RECORD_LINES.names), F.col("json_text")
+    ordinary = lines.where(~_is_extreme(text)).withColumn("document", text)
+    return ordinary.union(lines.where(_is_extreme(text)).withColumn("document", _record_fields_only(text)))
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
@@ -70,8 +105,8 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     element of an array whose second is the text's own hash; anything in between displaces that seal.
     """
-    seal, text = F.xxhash64("json_text"), _within_parser_limits(F.col("json_text"))
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    seal = F.xxhash64("json_text")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "document", F.lit(","), seal.cast("string"), F.lit("]")))
 
     def field(name: str) -> Column:
         path = f"$[0].{FIELD_NAMES[name]}"
@@ -80,7 +115,7 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
         return F.struct(kind.alias("kind"), F.try_variant_get("parsed", path, sql_type).alias("value"))
 
     whole = (F.try_variant_get("parsed", "$[1]", "bigint") == seal).alias("whole")
-    parsed = lines.select("line_id", "json_text", once(sealed).alias("parsed"))
+    parsed = _within_parser_limits(lines).select("line_id", "json_text", once(sealed).alias("parsed"))
     return parsed.select("line_id", "json_text", whole, *(field(name).alias(name) for name in FIELD_NAMES))
 
 

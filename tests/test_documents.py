@@ -93,6 +93,24 @@ def test_the_size_of_an_ignored_field_does_not_matter(spark):
     assert [row[1:] for row in parsed] == [(7, NOW, ["å"])] * len(good) + [(None, None, None)] * len(bad)
 
 
+@pytest.mark.parametrize("depth", [999, 1_000, 30_000, 250_000])
+def test_an_ignored_field_is_checked_at_any_depth(spark, depth):
+    def document(innermost, closing="}]", name="Note"):
+        nested = '[{"]\\"[":' * (depth // 2) + innermost + closing * (depth // 2)
+        return f'{{"{name}":{"[" * (depth % 2)}{nested}{"]" * (depth % 2)},"Biblionumber":7}}'
+
+    bad = [document("01"), document("[1"), document("1]"), document("1", "]}"), document("1", name="Branches")]
+    parsed = parse_documents(lines(spark, [document("1"), *bad, f"]{document('1')}["]))
+    assert rows_of(parsed.where("valid"), "line_id", "biblionumber") == [(0, 7)]
+
+
+def test_only_extreme_lines_pass_through_python(spark, odd_folder, capsys):
+    parse_documents(spark.read.parquet(f"{odd_folder}/record_lines.parquet")).explain()
+    steps = capsys.readouterr().out.splitlines()
+    (place,) = (number for number, step in enumerate(steps) if "ArrowEvalPython" in step)
+    assert "Filter" in steps[place + 1] and "> 900" in steps[place + 1] and "<= 900" not in steps[place + 1]
+
+
 def test_of_tied_lines_in_files_the_later_one_wins(large_scale, tmp_path):
     (tmp_path / "backup").mkdir()
     for name, titles, counts in [("a.json", 40, (1, 2, 3)), ("b.json", 20, (5, 4))]:
