@@ -7,15 +7,19 @@ string that is exactly the title's id. Updates run in id order, so of several ti
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.frames import labelled_union
+from shelfstats.frames import labelled_union, union_all
 from shelfstats.functions.lists import filled_record_lists, or_empty
 from shelfstats.functions.rdf import LIST_PREDICATES, NUM_ITEMS, RECORD_ID, is_link, is_managed, named_title
 from shelfstats.operators.changes import is_change
+from shelfstats.operators.key_filter import distinct_rows
 from shelfstats.operators.ordering import newest
 from shelfstats.operators.skew import lookup_join
 from shelfstats.schemas import DELETED, PUBLISHED_VALUES, RECORD_VALUES, TRIPLES
 from shelfstats.workspace import materialize
 
+# From this size on, an object is cheaper to read again than to shuffle.
+LONG_OBJECT_BYTES = 256
+
 
 def title_links(triples: DataFrame) -> DataFrame:
     """``subject`` and ``biblionumber`` of every triple that matches a subject to a title id."""
@@ -63,27 +67,36 @@ def record_triples(triples: DataFrame, records: DataFrame) -> DataFrame:
     return value_triples(publication_records(triples, records.select("biblionumber", *PUBLISHED_VALUES)))
 
 
+def distinct_triples(triples: DataFrame) -> DataFrame:
+    """The triples as a set. Long texts are most of a graph's bytes, and are shuffled only where they repeat."""
+    return distinct_rows(triples, F.octet_length("object") >= LONG_OBJECT_BYTES)
+
+
 def graph_clear(triples: DataFrame) -> DataFrame:
     """The graph without any managed triple, on linked and unlinked subjects alike."""
-    return triples.where(~is_managed()).distinct()
+    return distinct_triples(triples.where(~is_managed()))
+
+
+def _values_of_others(triples: DataFrame, publications: DataFrame) -> DataFrame:
+    return lookup_join(triples.where(is_managed()), publications.select("subject"), "subject", "left_anti")
 
 
 def without_values(triples: DataFrame, publications: DataFrame) -> DataFrame:
     """The triples, less the managed ones of some distinct subjects. The long catalogue texts bypass the join."""
-    kept = lookup_join(triples.where(is_managed()), publications.select("subject"), "subject", "left_anti")
-    return triples.where(~is_managed()).unionByName(kept)
+    return triples.where(~is_managed()).unionByName(_values_of_others(triples, publications))
 
 
 def graph_retract(triples: DataFrame, titles: DataFrame) -> DataFrame:
     """The graph without the managed triples of the subjects that match one of ``titles``."""
     subjects = matched_records(triples, titles.select("biblionumber")).select("subject").distinct()
-    return without_values(triples, subjects).distinct()
+    return graph_clear(triples).unionByName(_values_of_others(triples, subjects).distinct())
 
 
 def graph_upsert(triples: DataFrame, records: DataFrame) -> DataFrame:
     """The graph with new managed triples for every subject that matches a record."""
     publications = materialize(publication_records(triples, records.select("biblionumber", *PUBLISHED_VALUES)))
-    return without_values(triples, publications).distinct().unionByName(value_triples(publications))
+    kept = _values_of_others(triples, publications).distinct()
+    return union_all([graph_clear(triples), kept, value_triples(publications)])
 
 
 def graph_rebuild(triples: DataFrame, records: DataFrame) -> DataFrame:

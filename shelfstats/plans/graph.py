@@ -69,7 +69,7 @@ def graph_sync_cycle(
     tables, path = TableFolder(spark, folder), output_folder(spark, output, "graph")
     target = GraphStore(spark, f"{path}/graph")
     if not target.is_loaded():
-        target.replace(tables["triples"].distinct())
+        target.replace(graph.distinct_triples(tables["triples"]))
     sync_graph(refreshed_store(tables, as_of, path, stored_at), target)
     return target.triples()
 

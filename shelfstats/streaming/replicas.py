@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfstats.jobs.backups import sort_out
 from shelfstats.operators.deliveries import ATTEMPT_ORDER, accepted_updates
 from shelfstats.operators.documents import VERSION_ORDER, newest_documents
-from shelfstats.operators.graph import matched_records
+from shelfstats.operators.graph import distinct_triples, matched_records
 from shelfstats.operators.ordering import newest
 from shelfstats.schemas import BIGINT, PUBLICATIONS, RECORD_LINES, RECORDS, TIMESTAMP, columns
 from shelfstats.sources.graph_store import GraphStore
@@ -52,7 +52,7 @@ class GraphReplica(StreamJob):
     def set_up(self) -> None:
         """Write the opening graph."""
         if not self._graph.is_loaded():
-            self._graph.replace(self._opening.distinct())
+            self._graph.replace(distinct_triples(self._opening))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Only the attempts that the endpoint accepted have any effect."""
