@@ -3,6 +3,8 @@
 Each step is written to shared storage, which keeps plans short and survives lost executors.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,13 +53,16 @@ def _small_star(links: DataFrame, keys_like: DataFrame) -> DataFrame:
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def transitive_closure(edges: DataFrame) -> DataFrame:
+def transitive_closure(edges: DataFrame, too_long: float = math.inf) -> DataFrame | None:
     """Each distinct ``lower`` and ``upper`` that a chain of such edges connects. Loops are allowed.
 
     A step extends only the longest shortest paths, by all known ones, and so doubles the length covered.
+    The search gives up, with None, once it has found a shortest path that is ``too_long``.
     """
     paths, covered = materialize(edges.select("lower", "upper", F.lit(1).alias("length")).distinct()), 1
     while not (longest := paths.where(F.col("length") == covered)).isEmpty():
+        if covered >= too_long:
+            return None
         onward = paths.withColumnRenamed("lower", "via")
         extended = lookup_join(longest.select("lower", F.col("upper").alias("via")), onward, "via")
         extended = extended.select("lower", "upper", (F.col("length") + covered).alias("length"))

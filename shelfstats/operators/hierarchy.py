@@ -7,6 +7,7 @@ forks are listed under their ancestors, and those with the same parents as one *
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,19 @@ from shelfstats.workspace import materialize
 
 AddUp = Callable[[DataFrame, str], DataFrame]
 
+# While every chain of bundles is shorter than this, listing all their pairs is the quicker way.
+_SHORT_CHAIN = 8
+# Stands for the bundle of every root that has no parent.
+_OUTSIDE = "outside"
+
+
+class _Bundles(NamedTuple):
+    """The ``jumps`` within trees, each parent ``vertex`` with its ``own`` root's ``bundle``, and where bundles enter."""
+
+    jumps: list[DataFrame]
+    own: DataFrame
+    entries: DataFrame
+
 
 def _moved(rows: DataFrame, jump: DataFrame, column: str = "vertex", how: str = "inner") -> DataFrame:
     """The rows with the vertex in ``column`` replaced by the end of its jump. A left join keeps those without one."""
@@ -58,24 +72,45 @@ def _spread_upwards(rows: DataFrame, jumps: list[DataFrame], merge: Callable[[Da
     return rows
 
 
-def _bundles_below(edges: DataFrame, jumps: list[DataFrame], forks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``vertex`` with every ``bundle`` that reaches it; and the vertices that the root of their own tree does."""
+def _bundled(edges: DataFrame, jumps: list[DataFrame], forks: DataFrame) -> _Bundles:
     tops = materialize(edges.select(F.col("upper").alias("vertex"), F.col("upper").alias("lower")).distinct())
     for jump in reversed(jumps):
         tops = _moved(tops, jump, "lower", "left")
-    own_bundles = materialize(lookup_join(tops, forks, "lower").select("vertex", "bundle"))
+    entries = lookup_join(edges, forks, "lower").select(F.col("upper").alias("vertex"), "bundle").distinct()
+    return _Bundles(jumps, materialize(lookup_join(tops, forks, "lower").select("vertex", "bundle")), materialize(entries))
+
+
+def _feeding(bundles: _Bundles, how: str = "inner") -> DataFrame:
+    """Each bundle, as ``lower``, with the bundle of the root of every tree that it enters."""
+    return lookup_join(bundles.entries.toDF("vertex", "lower"), bundles.own.toDF("vertex", "upper"), "vertex", how)
+
 
-    # A bundle enters trees at its parents, and through their roots, wherever the bundles of those roots enter.
-    entries = lookup_join(edges, forks, "lower").select(F.col("upper").alias("vertex"), "bundle")
-    entries = materialize(entries.distinct())
-    feeding = lookup_join(entries.toDF("vertex", "lower"), own_bundles.toDF("vertex", "upper"), "vertex")
-    feeds = transitive_closure(feeding)
+def _reached(bundles: _Bundles, feeds: DataFrame) -> DataFrame:
+    """Each ``vertex`` with every ``bundle`` that enters its tree below it, or that ``feeds`` one which does."""
     # A title may have a vast number of parents, but nothing lies below it.
-    onward = lookup_join(entries.toDF("vertex", "upper"), feeds.select("upper").distinct(), "upper", "left_semi")
-    further = lookup_join(feeds, onward, "upper")
-    entered = materialize(entries.union(further.select("vertex", "lower")).distinct())
-    reached = _spread_upwards(entered, jumps, lambda rows: rows.distinct())
-    return reached, own_bundles.join(reached, ["vertex", "bundle"], "left_semi")
+    onward = lookup_join(bundles.entries.toDF("vertex", "upper"), feeds.select("upper").distinct(), "upper", "left_semi")
+    further = lookup_join(feeds, onward, "upper").select("vertex", "lower")
+    entered = materialize(bundles.entries.union(further).distinct())
+    return _spread_upwards(entered, bundles.jumps, lambda rows: rows.distinct())
+
+
+def _bundles_below(bundles: _Bundles) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The bundles that each vertex is to add up; the one that holds its own tree; and the jumps between bundles.
+
+    Where bundles feed each other in long chains, they are treated like vertices. One that feeds a single other hands
+    its total on along those jumps, and only the forks among them are listed under all that they reach.
+    """
+    if (feeds := transitive_closure(_feeding(bundles), _SHORT_CHAIN)) is not None:
+        return _reached(bundles, feeds), bundles.own, []
+    lower, upper = F.col("lower"), F.coalesce("upper", F.lit(_OUTSIDE))
+    # A bundle that feeds itself is a loop, and a second outlet makes it a fork.
+    outlets = F.when(upper == lower, F.array(lower, F.lit(_OUTSIDE))).otherwise(F.array(upper))
+    edges = materialize(_feeding(bundles, "left").select(lower, F.explode(outlets).alias("upper")).distinct())
+    jumps, forks = _forest(edges)
+    outer = _bundled(edges, jumps, forks.withColumn("bundle", lower))
+    feeds = _reached(outer, transitive_closure(_feeding(outer))).toDF("upper", "lower")
+    own = lookup_join(bundles.own, outer.own.toDF("bundle", "root"), "bundle").select("vertex", F.col("root").alias("bundle"))
+    return _reached(bundles, feeds), own, jumps
 
 
 def totals_below(edges: DataFrame, weights: DataFrame, add_up: AddUp) -> DataFrame:
@@ -84,14 +119,24 @@ def totals_below(edges: DataFrame, weights: DataFrame, add_up: AddUp) -> DataFra
     ``edges`` lead from ``lower`` to ``upper``, and ``weights`` has one row for each ``vertex``. ``add_up`` takes rows
     of weights and the name of a key, and returns their sums per key in the same columns.
     """
+
+    def sums(rows: DataFrame) -> DataFrame:
+        return add_up(rows, "vertex")
+
     edges, weights = materialize(edges.where(F.col("lower") != F.col("upper")).distinct()), materialize(weights)
     jumps, forks = _forest(edges)
-    in_tree, (reached, on_loops) = side_by_side(
+    in_tree, (reached, own, bundle_jumps) = side_by_side(
         edges.sparkSession,
-        lambda: _spread_upwards(weights, jumps, lambda rows: add_up(rows, "vertex")),
-        lambda: _bundles_below(edges, jumps, forks),
+        lambda: _spread_upwards(weights, jumps, sums),
+        lambda: _bundles_below(_bundled(edges, jumps, forks)),
     )
-    per_bundle = add_up(in_tree.join(forks.withColumnRenamed("lower", "vertex"), "vertex"), "bundle")
+    of_forks = add_up(in_tree.join(forks.withColumnRenamed("lower", "vertex"), "vertex"), "bundle")
+    per_bundle = _spread_upwards(of_forks.withColumnRenamed("bundle", "vertex"), bundle_jumps, sums)
     # A vertex that its own root reaches gets its whole tree that way, and so not its own part of it again.
-    parts = [in_tree.join(on_loops, "vertex", "left_anti"), lookup_join(reached, per_bundle, "bundle")]
-    return add_up(union_all(parts), "vertex")
+    on_loops = own.join(reached, ["vertex", "bundle"], "left_semi").select("vertex")
+    if bundle_jumps:
+        handed_on = bundle_jumps[0].select(F.col("lower").alias("bundle"))
+        included = lookup_join(reached.join(on_loops, "vertex"), handed_on, "bundle", "left_semi")
+        reached = reached.join(included, ["vertex", "bundle"], "left_anti")
+    from_below = lookup_join(reached, per_bundle.withColumnRenamed("vertex", "bundle"), "bundle")
+    return sums(union_all([in_tree.join(on_loops, "vertex", "left_anti"), from_below]))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfstats.operators import catalogue, connectivity, graph, hierarchy, skew
 from shelfstats.plans.sql import load_sql
@@ -12,7 +13,7 @@ from shelfstats.sources.tables import TableFolder
 from shelfstats.workspace import materialize
 from tests.odd_tables import write_tables
 from tests.small_library import GRAPH, NOW, SUMMARY
-from tests.support import assert_same_rows, frame, oracle, rows_of
+from tests.support import assert_same_rows, frame, oracle, rows_of, shuffled_bytes
 
 STALE = {("p9", "hasNumItems", "2", "integer"), ("px", "hasHomeBranch", "stale", "string")}
 UNMANAGED = {triple for triple in GRAPH if triple[1] in ("recordId", "title")}
@@ -70,7 +71,18 @@ def test_a_stored_graph_shows_its_updates_until_it_is_replaced(spark, triples, r
     assert (rows_of(store.triples()), store.applied()) == (sorted(UNMANAGED), 7)
 
 
-def test_a_rollup_over_loops_diamonds_and_shared_titles_counts_each_once(spark, tmp_path):
+def test_long_texts_are_shuffled_only_where_they_repeat(large_scale):
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(f" {part}")), 512) for part in range(20)))
+    summaries = large_scale.range(2_000).select(F.col("id").cast("string"), F.lit("summary"), text, F.lit("string"))
+    triples = materialize(frame(large_scale, TRIPLES, GRAPH * 2).union(summaries).union(summaries.limit(20)))
+    cleared = graph.graph_clear(triples)
+    assert rows_of(cleared) == sorted(UNMANAGED | set(rows_of(summaries.toDF(*TRIPLES.names))))
+    assert shuffled_bytes(cleared) < 0.05 * shuffled_bytes(triples.distinct())
+
+
+@pytest.mark.parametrize("short_chain", [1, 64], ids=["bundles in trees", "bundles listed"])
+def test_a_rollup_over_loops_diamonds_and_shared_titles_counts_each_once(spark, tmp_path, monkeypatch, short_chain):
+    monkeypatch.setattr(hierarchy, "_SHORT_CHAIN", short_chain)
     chance = random.Random(0)
     n_parents = chance.choices([0, 1, 2], [1, 4, 1], k=400)
     edges = [(n, n // 25 * 25 + chance.randrange(25)) for n, count in enumerate(n_parents) for _ in range(count)]
@@ -98,6 +110,17 @@ def test_a_deep_chain_is_rolled_up_without_listing_its_pairs(spark, monkeypatch)
     assert len(written) < 80 and max(table.count() for table in written) <= 2 * depth + 1
 
 
+def test_a_ladder_whose_every_step_has_two_parents_is_rolled_up_without_listing_its_pairs(spark, monkeypatch):
+    depth, written = 2_000, []
+    for module in (hierarchy, connectivity, skew):
+        monkeypatch.setattr(module, "materialize", lambda rows: written.append(table := materialize(rows)) or table)
+    rungs = spark.range(4 * depth, numPartitions=1)
+    ladder = rungs.selectExpr("string(id div 2)", "'belongsTo'", "string(id div 4 * 2 + 2 + id % 2)", "'iri'")
+    rollup = catalogue.series_rollup(ladder.toDF(*TRIPLES.names), frame(spark, RECORDS, []))
+    assert rows_of(rollup, "node", "n_members") == sorted((str(n), n // 2 * 2 + 1) for n in range(2, 2 * depth + 2))
+    assert max(table.count() for table in written) <= 8 * depth
+
+
 def test_a_subject_with_many_titles_and_many_parents_is_not_multiplied_out(spark):
     size = 50_000
     numbers = spark.range(size)
