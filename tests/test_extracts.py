@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections import Counter
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -111,6 +112,28 @@ def test_a_database_table_is_read_in_parallel_ranges(database):
     assert database.read("copies").rdd.getNumPartitions() == database.connections_per_table
 
 
+@pytest.mark.parametrize(
+    ("ids", "largest"),
+    [
+        ([*range(1_000), 2**62], 160),
+        ([*range(-(2**63) + 1, -(2**63) + 300), *range(500), *(2**power for power in range(10, 63)), None], 135),
+        ([*range(400), *[77] * 200], 240),
+        ([5, 5, None], 3),
+        ([], 0),
+    ],
+    ids=["an outlier", "clusters", "a hot id", "one id", "no rows"],
+)
+def test_sparse_ids_are_read_in_even_shares(spark, database, ids, largest):
+    name, rows = f"transfers_{uuid.uuid4().hex}", [(number, None, None) for number in ids]
+    transfers = frame(spark, "ITEMNUMBER bigint, DATEARRIVED timestamp, DATESENT timestamp", rows)
+    transfers.coalesce(1).write.jdbc(database.url, name)
+    sparse = Database(spark, database.url, table_names={"branchtransfers": name}, connections_per_table=8)
+    read = sparse.read("branchtransfers").selectExpr("itemnumber", "spark_partition_id()").collect()
+    assert Counter(number for number, _ in read) == Counter(ids)
+    shares = Counter(task for _, task in read)
+    assert max(shares.values(), default=0) <= largest and len(shares) <= 8
+
+
 def test_a_database_table_without_a_column_is_refused(spark, database):
     with pytest.raises(SourceError, match="has no column returndate"):
         Database(spark, database.url, table_names={"old_issues": "issues"}).read("old_issues")
