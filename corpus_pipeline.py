@@ -7,9 +7,11 @@ treats nulls, empty and long texts, ties, repeated rows and further columns; an
 
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstats import files
 from shelfstats.llm.credentials import redact_credentials
@@ -18,7 +20,7 @@ from shelfstats.llm.near_duplicates import drop_near_duplicates
 from shelfstats.llm.packing import pack
 from shelfstats.llm.quality_rules import drop_low_quality
 from shelfstats.llm.queries import SEQUENCE_TOKENS, checked_pieces, read_table
-from shelfstats.workspace import materialize
+from shelfstats.workspace import lasting_folder, temporary_folder, temporary_steps
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,19 +61,43 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the ``documents`` table of the folder ``sf_dir``.
 
     With ``output``, the result of each stage is kept there, and a run that was stopped resumes after the last stage
-    that it finished. Without, the results last until the application ends.
+    that it finished, provided that its input files are still the same. Without, only the last result stays, until the
+    application ends. A stage's intermediate tables, some of which hold unredacted text, go as soon as it has finished.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        work = partial(stage, spark, docs, sf_dir)
-        docs = _kept(spark, f"{output}/{name}", work) if output else materialize(work())
+    with ExitStack() as earlier_results:
+        docs, inputs = read_table(spark, sf_dir, "documents"), output and _inputs(spark, sf_dir)
+        for number, (name, stage) in enumerate(STAGES, 1):
+            work = partial(stage, spark, docs, sf_dir)
+            if output:
+                docs = _kept(spark, f"{output}/{name}", work, inputs)
+            elif number < len(STAGES):
+                docs = _written(spark, earlier_results.enter_context(temporary_folder(spark, name)), work)
+            else:
+                docs = _written(spark, lasting_folder(spark, name), work)
     return docs
 
 
-def _kept(spark: SparkSession, folder: str, work: Callable[[], DataFrame]) -> DataFrame:
+def _written(spark: SparkSession, path: str, work: Callable[[], DataFrame]) -> DataFrame:
+    with temporary_steps():
+        work().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _inputs(spark: SparkSession, sf_dir: str) -> dict[str, list]:
+    """For each input table, by its path: the number of its files, and a checksum of their names, sizes and times."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    summary = F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    paths = (files.absolute(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    return {path: list(listing.load(path).agg(*summary).first()) for path in paths}
+
+
+def _kept(spark: SparkSession, folder: str, work: Callable[[], DataFrame], inputs: dict[str, list]) -> DataFrame:
     """The finished result under ``folder``. If there is none, it is written to a new subfolder, and then named."""
     if not files.exists(spark, f"{folder}/finished.json"):
         attempt = uuid.uuid4().hex
-        work().write.parquet(f"{folder}/{attempt}")
-        files.publish_json(spark, f"{folder}/finished.json", {"attempt": attempt})
-    return spark.read.parquet(f"{folder}/{files.read_json(spark, f'{folder}/finished.json')['attempt']}")
+        _written(spark, f"{folder}/{attempt}", work)
+        files.publish_json(spark, f"{folder}/finished.json", {"attempt": attempt, "inputs": inputs})
+    finished = files.read_json(spark, f"{folder}/finished.json")
+    if finished.get("inputs") != inputs:
+        raise ValueError(f"{folder} was made from other input files; give this run an output folder of its own")
+    return spark.read.parquet(f"{folder}/{finished['attempt']}")

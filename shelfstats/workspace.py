@@ -40,6 +40,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(own_folder, True)
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing has used yet, inside a ``new_folder`` that is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    system, own_folder = locate(spark, path)
+    system.mkdirs(own_folder)
+    system.deleteOnExit(own_folder)
+    return f"{path}/rows"
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -54,11 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if scope := _step_scope.get():
         return scope.enter_context(temporary_table(rows))
-    path = new_folder(rows.sparkSession, "step")
-    table = _written(rows, path)
-    system, own_folder = locate(rows.sparkSession, path)
-    system.deleteOnExit(own_folder)
-    return table
+    return _written(rows, lasting_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
