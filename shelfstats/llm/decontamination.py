@@ -1,12 +1,12 @@
 """Finding test items in training text, even where single words have been replaced.
 
 A document *overlaps* an item if, laid side by side, they agree in 13 of some 18 consecutive words. An item of fewer
-words must agree in four fifths of them, and in 8 at least, so a shorter one is never found. Words are runs of
-letters and digits, in lower case, so spacing and punctuation do not matter.
+words must agree in four fifths of them, and in 8 at least; one of under 8 words must be quoted whole. Words are runs of
+letters and digits, in lower case, so spacing and punctuation do not matter. Each Chinese or Japanese character is one.
 
-A spaced seed hashes the words under a fixed mask and ignores the others (Ma, Tromp and Li, 2002). The ``MASKS`` are
-chosen so that every overlap has a seed in common. Seeds are joined, and the words around each hit are compared. A
-Bloom filter of the items' seeds keeps nearly all seeds of the documents out of that join.
+Every overlap has a spaced seed in common. Seeds are joined, and the words around each hit are compared. A Bloom filter
+of the items' seeds keeps nearly all seeds of the documents out of that join, and the ``item_index`` keeps wording that
+many items share from multiplying its rows.
 
 Null and empty texts overlap nothing, on either side. An item with a null ``item_id`` counts like any other, and a
 repeated one once. Of items that agree in equally many words the least id is named. Long texts, repeated rows, empty
@@ -14,175 +14,149 @@ tables and other columns are treated as the package describes.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.frames import once
+from shelfstats.frames import once, union_all
+from shelfstats.llm import seeds as spaced
 from shelfstats.llm.corpus import row_key, whole_text, without_rows
-from shelfstats.llm.words import in_slices, lettered_words, odd_multipliers
+from shelfstats.llm.item_index import LEVELS, ItemIndex, index_items
+from shelfstats.llm.words import in_slices
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
 
-WINDOW_WORDS, AGREEING_WORDS, FEWEST_WORDS = 18, 13, 8
-MASKS = ("11111", "111011", "1101011", "10100111")
-# A document's hits are checked in passages of so many words, so a row stays small however long the text is.
-PASSAGE_WORDS = 64
 
-_FILTER_PROBES = 6
-_FILTER_BITS_PER_SEED = 64
-_MAX_FILTER_BITS = 1 << 29
-
-
-def needed_agreement(n_words: Column) -> Column:
-    """In how many words a document must agree with an item of this length."""
-    return F.least(F.greatest(F.ceil(4 * n_words / 5), F.lit(FEWEST_WORDS)), F.lit(AGREEING_WORDS)).cast("int")
-
-
-def _spaced_seeds(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each mask, its length and the seed that starts at every word."""
-    padded = np.concatenate([hashes, np.zeros(max(map(len, MASKS)), np.uint64)])
-    weighted = [padded * weight for weight in odd_multipliers(max(mask.count("1") for mask in MASKS), "seed word")]
-    for mask, tag in zip(MASKS, odd_multipliers(len(MASKS), "seed mask"), strict=True):
-        seeds = np.full(len(hashes), tag)
-        for words, place in zip(weighted, (place for place, bit in enumerate(mask) if bit == "1"), strict=False):
-            seeds += words[place : place + len(hashes)]
-        yield len(mask), seeds.view(np.int64)
-
-
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of every ``seed``, as bytes. It has 64 MB at most; beyond that it only lets more seeds pass."""
-    n_bits = min(1 << (max(seeds.count(), 1) * _FILTER_BITS_PER_SEED).bit_length(), _MAX_FILTER_BITS)
-    low, high = F.col("seed").bitwiseAND(n_bits - 1), F.shiftright("seed", 32)
-    bits = seeds.select(F.explode(F.array(*(low + probe * high for probe in range(_FILTER_PROBES)))).alias("bit"))
-    by_word = bits.groupBy(F.shiftright(F.col("bit").bitwiseAND(n_bits - 1), 6).alias("word"))
-    filled = by_word.agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits")).toArrow()
-    words = np.zeros(n_bits // 64, "<i8")
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint8)
-
-
-def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    """The places of the seeds that a ``_seed_filter`` may hold. Each probe sees only what the last one let pass."""
-
-    def is_set(bits: np.ndarray) -> np.ndarray:
-        return (bloom[(bits >> 3) & (len(bloom) - 1)] >> (bits.astype(np.uint8) & 7) & 1).view(bool)
-
-    places = np.flatnonzero(is_set(seeds))
-    for probe in range(1, _FILTER_PROBES):
-        places = places[is_set(seeds[places] + probe * (seeds[places] >> 32))]
-    return places
-
-
-def _passages(texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
-    """The passages in which a seed starts that passes the filter, if one is given.
-
-    A row has the text's ``key`` and ``n_words``, the ``seeds`` and their ``places``, and the hashed ``words`` from
-    number ``first`` on. Those reach a window beyond the passage on both sides.
-    """
-
-    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
-        words = lettered_words(batch["text"])
-        hashes, offsets, hits = words.hashes(), words.offsets, []
-        for span, seeds in _spaced_seeds(hashes):
-            places = _passing(seeds, bloom.value) if bloom else np.arange(len(seeds))
-            owners = np.searchsorted(offsets, places, "right") - 1
-            ends_in_text = places + span <= offsets[owners + 1]
-            hits.append(np.stack([owners, places - offsets[owners], seeds[places]])[:, ends_in_text])
-        hits = np.hstack(hits)
-        owners, places, seeds = hits[:, np.lexsort(hits[1::-1])]
-        starts = np.flatnonzero(np.diff(owners << 32 | places // PASSAGE_WORDS, prepend=-1))
-        for low, high in pairwise([*starts, len(owners)]):
-            own = hashes[offsets[owners[low]] : offsets[owners[low] + 1]].view(np.int64)
-            start = places[low] - places[low] % PASSAGE_WORDS
-            first, end = max(start - WINDOW_WORDS, 0), start + PASSAGE_WORDS + WINDOW_WORDS
-            yield owners[low], len(own), first, own[first:end], seeds[low:high], places[low:high]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _suspects(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    """The passages, with their document's ``key``, in which a seed starts that the index may hold."""
+    masks, wanted = index.masks or spaced.MASKS, index.wanted
+    reaches = spaced.REACHES if len(index.levels) > 1 else ()
+
+    def hits_in(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        hits = []
+        for mask in masks:
+            seeds = spaced.seeds_under(mask, words)
+            hits.append((kept := spaced.passing(seeds, wanted.value), seeds[kept]))
+        places, plain = map(np.concatenate, zip(*hits, strict=True))
+        for reach in reaches:
+            seeds = spaced.extended(plain, words.take(places + reach, mode="clip"), reach)
+            kept = spaced.passing(seeds, wanted.value)
+            hits.append((places[kept], seeds[kept]))
+        return hits
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            if rows := list(cut(batch)):
+            words, offsets = spaced.coded_words(batch["text"])
+            if rows := list(spaced.passages(words, offsets, hits_in(words))):
                 owners, *values = map(pa.array, zip(*rows, strict=True))
-                names = ["key", "n_words", "first", "words", "seeds", "places"]
-                yield pa.record_batch([batch["key"].take(owners), *values], names=names)
-
-    return texts.select(row_key(), whole_text()).mapInArrow(
-        run,
-        "key struct<doc_id:bigint,text_hash:bigint>, n_words bigint, first bigint, "
-        "words array<bigint>, seeds array<bigint>, places array<bigint>",
-    )
+                yield pa.record_batch([batch["key"].take(owners), *values], ["key", "first", "words", "seeds", "places"])
 
+    schema = f"key struct<doc_id:bigint,text_hash:bigint>, {spaced.PASSAGE_COLUMNS}"
+    return materialize(docs.select(row_key(), whole_text()).mapInArrow(search, schema).dropDuplicates(["key", "first"]))
 
-def _seeds_of(passages: DataFrame, side: str) -> DataFrame:
-    """One row per ``seed``, with its passage as column ``side`` and its word number as ``side``_place."""
-    hits = F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias(f"{side}_place"))
-    return passages.select(F.struct("key", "first").alias(side), F.inline(hits))
 
+def _alignments(suspects: DataFrame, tests: DataFrame) -> DataFrame:
+    """The pairs of passages to verify: those with a seed in common, and the ``shift`` that lays them side by side."""
 
-def _words_of(passages: DataFrame, side: str, *also: Column) -> DataFrame:
-    return passages.select(F.struct("key", "first").alias(side), F.col("words").alias(f"{side}_words"), *also)
+    def seeds_of(passages: DataFrame, place: str, *also: Column | str) -> DataFrame:
+        return passages.select(*also, F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias(place))))
 
+    offered = seeds_of(tests, "test_place", "node", F.col("first").alias("test_first"))
+    hits = lookup_join(seeds_of(suspects, "place", "key", "first"), offered, "seed")
+    shift = (F.col("test_place") - F.col("place")).alias("shift")
+    return hits.select("key", "first", "node", "test_first", shift).distinct()
 
-def _agreements(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """For each overlap, the ``key`` of the document, that of the ``item``, and the document's ``agreeing`` words."""
-    tests = materialize(_passages(items.select(F.col("item_id").alias("doc_id"), "text").distinct()))
-    test_seeds = _seeds_of(tests, "test")
-    bloom = docs.sparkSession.sparkContext.broadcast(_seed_filter(test_seeds))
-    suspects = materialize(_passages(docs, bloom).dropDuplicates(["key", "first"]))
 
-    hits = lookup_join(_seeds_of(suspects, "training"), test_seeds, "seed")
-    aligned = hits.select("training", "test", (F.col("test_place") - F.col("training_place")).alias("shift")).distinct()
-    item_words = _words_of(tests, "test", needed_agreement(F.col("n_words")).alias("needed"))
-    pairs = lookup_join(aligned, item_words, "test").join(_words_of(suspects, "training"), "training")
+def _agreements(suspects: DataFrame, tests: DataFrame) -> DataFrame:
+    """For each overlap that the passages show: the document's ``key``, the ``node``, and the ``agreeing`` words."""
+    test_words = tests.select("node", "needed", F.col("first").alias("test_first"), F.col("words").alias("test_words"))
+    pairs = lookup_join(_alignments(suspects, tests), test_words, ["node", "test_first"])
+    pairs = pairs.join(suspects.select("key", "first", "words"), ["key", "first"])
 
     def place_if_equal(word: Column, index: Column) -> Column:
-        place = F.col("training.first") + index
-        return F.when(word == F.get("test_words", (place + F.col("shift") - F.col("test.first")).cast("int")), place)
+        place = F.col("first") + index
+        return F.when(word == F.get("test_words", (place + F.col("shift") - F.col("test_first")).cast("int")), place)
 
     def window_if_full(place: Column, index: Column) -> Column:
-        is_full = F.get("equal", index + F.col("needed") - 1) - place < WINDOW_WORDS
-        return F.when(is_full, F.slice("equal", index + 1, F.col("needed")))
+        needed = F.col("needed").cast("int")
+        is_full = F.get("equal", index + needed - 1) - place < spaced.WINDOW_WORDS
+        return F.when(is_full, F.slice("equal", index + 1, needed))
 
-    equal = F.array_compact(F.transform("training_words", place_if_equal))
+    equal = F.array_compact(F.transform("words", place_if_equal))
     agreeing = F.array_distinct(F.flatten(F.array_compact(F.transform("equal", window_if_full))))
-    return (
-        pairs.withColumn("equal", once(equal))
-        .select("training.key", F.col("test.key").alias("item"), once(agreeing).alias("agreeing"))
-        .where(F.size("agreeing") > 0)
-    )
+    found = pairs.withColumn("equal", once(equal)).select("key", "node", once(agreeing).alias("agreeing"))
+    return found.where(F.size("agreeing") > 0)
 
 
-def _overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
-    words = _agreements(docs, items).select("key", "item", F.explode("agreeing").alias("word"))
-    return words.groupBy("key", "item").agg(
-        F.min("word").alias("first_word"),
-        F.max("word").alias("last_word"),
-        F.size(F.collect_set("word")).cast("bigint").alias("agreeing_words"),
-    )
+def _joined(lists: str) -> Column:
+    """Aggregate: the distinct elements of all lists."""
+    return F.array_distinct(F.flatten(F.collect_list(lists))).alias(lists)
+
+
+def _overlapped_nodes(docs: DataFrame, index: ItemIndex) -> DataFrame:
+    """``_agreements`` with one row per document and node. Words that agree with its template may be only in that row."""
+    found = _agreements(_suspects(docs, index), union_all(index.levels))
+    words = found.select("key", "node", F.explode("agreeing").alias("word"))
+    return materialize(words.groupBy("key", "node").agg(F.collect_set("word").alias("agreeing")))
 
 
-def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per distinct document and item (``item_id``, ``text``) that overlap.
+def find_overlaps(docs: DataFrame, items: DataFrame, min_words: int = 1) -> DataFrame:
+    """One row per distinct document and item (``item_id``, ``text``) that overlap, so a class gives one per member.
 
     ``agreeing_words`` counts the words of the document that take part, from ``first_word`` to ``last_word``.
     """
-    ids = F.col("key.doc_id"), F.col("item.doc_id").alias("item_id")
-    return _overlaps(docs, items).select(*ids, "first_word", "last_word", "agreeing_words")
+    index = index_items(items, min_words)
+    members = index.members.select("item", F.explode("lineage").alias("node"))
+    pairs = lookup_join(_overlapped_nodes(docs, index), members, "node").groupBy("key", "item").agg(_joined("agreeing"))
+    return pairs.select(
+        "key.doc_id",
+        F.col("item.doc_id").alias("item_id"),
+        F.array_min("agreeing").alias("first_word"),
+        F.array_max("agreeing").alias("last_word"),
+        F.size("agreeing").cast("bigint").alias("agreeing_words"),
+    )
+
 
+def flag_contamination(docs: DataFrame, items: DataFrame, min_words: int = 1) -> DataFrame:
+    """Per document: whether it is ``contaminated``, by ``n_items``, and the ``item_id`` that agrees most.
 
-def flag_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by ``n_items``, and the ``item_id`` that agrees most."""
-    worst = F.min(F.struct(-F.col("agreeing_words"), "item.doc_id"))["doc_id"].alias("item_id")
-    found = _overlaps(docs, items).groupBy("key")
-    found = found.agg(F.count("*").alias("n_items"), F.max("agreeing_words").alias("agreeing_words"), worst)
-    everyone = docs.select(row_key()).join(found, "key", "left").fillna(0, ["n_items", "agreeing_words"])
+    ``item_words`` is that item's length, by which a trivial one can be discounted; ``min_words`` leaves those out from
+    the start. A class of items is counted without listing its members.
+    """
+    index = index_items(items, min_words)
+    found = _overlapped_nodes(docs, index)
+    by_node = index.members.select("*", F.posexplode("lineage").alias("level", "node")).groupBy("node")
+    classes = by_node.agg(
+        F.count("*").alias("n_members"),
+        F.min(F.struct(F.col("item.doc_id").alias("item_id"), F.col("n_words").alias("item_words"))).alias("least"),
+        F.first(F.slice("lineage", F.col("level") + 1, LEVELS)).alias("lineage"),
+    )
+    chains = lookup_join(found.select("key", "node"), classes, "node").withColumn("via", F.explode("lineage"))
+    inherited = chains.join(found.withColumnRenamed("node", "via"), ["key", "via"])
+    per_node = inherited.groupBy("key", "node", "n_members", "least").agg(_joined("agreeing"), F.count("*").alias("n_found"))
+
+    # Whatever overlaps a template overlaps all its members, so only the topmost node of a lineage counts.
+    n_agreeing = F.size("agreeing").cast("bigint")
+    per_document = per_node.groupBy("key").agg(
+        F.sum(F.when(F.col("n_found") == 1, F.col("n_members"))).alias("n_items"),
+        F.max(n_agreeing).alias("agreeing_words"),
+        F.min(F.struct(-n_agreeing, "least"))["least"].alias("worst"),
+    )
+    everyone = docs.select(row_key()).join(per_document, "key", "left").fillna(0, ["n_items", "agreeing_words"])
     contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return everyone.select("key.doc_id", contaminated, "n_items", "agreeing_words", "item_id")
+    return everyone.select("key.doc_id", contaminated, "n_items", "agreeing_words", "worst.*")
+
 
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_words: int = 1) -> DataFrame:
+    """The documents that overlap no item, with all their columns.
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that overlap no item, with all their columns."""
-    return without_rows(docs, _agreements(docs, items))
+    The widest classes are tried first, and a document that overlaps one is compared with nothing else.
+    """
+    index = index_items(items, min_words)
+    suspects, found = _suspects(docs, index), []
+    for tests in reversed(index.levels):
+        found.append(materialize(_agreements(suspects, tests).select("key").distinct()))
+        suspects = suspects.join(found[-1], "key", "left_anti")
+    return without_rows(docs, union_all(found))

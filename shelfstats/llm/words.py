@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# The code points of Chinese and Japanese, which are written without spaces.
+IDEOGRAPHS = (0x3000, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)
+
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _NOT_ASCII_SEPARATOR = _ASCII_ALPHANUMERIC | (np.arange(256) >= 0x80)
@@ -89,8 +92,11 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(spellings), *places)
 
 
-def lettered_words(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case. Punctuation parts words."""
+def lettered_words(texts: pa.Array, *, split_ideographs: bool = False) -> Words:
+    """The runs of letters, marks and digits of any script, in lower case. Punctuation parts words.
+
+    With ``split_ideographs``, each of the ``IDEOGRAPHS`` is a word of its own.
+    """
     data, offsets = utf8_bytes(texts)
     inside, beyond_ascii = _ASCII_ALPHANUMERIC[data], np.flatnonzero(data >= 0x80)
     rare = data[beyond_ascii]
@@ -98,15 +104,19 @@ def lettered_words(texts: pa.Array) -> Words:
     characters, which = np.unique(code_points, return_inverse=True)
     is_letter = np.array([unicodedata.category(chr(character))[0] in "LMN" for character in characters], bool)
     inside[beyond_ascii] = is_letter[which][np.cumsum(rare >= 0xC0) - 1]
-    spellings, *places = _runs(data, offsets, inside)
+    edges = []
+    for low, high in IDEOGRAPHS if split_ideographs else ():
+        starts = beyond_ascii[rare >= 0xC0][(code_points >= low) & (code_points <= high)]
+        edges += starts, starts + len(chr(low).encode())
+    spellings, *places = _runs(data, offsets, inside, *edges)
     return Words(pc.utf8_lower(spellings), *places)
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple:
-    """The fields of ``Words`` for the runs of bytes that are ``inside`` a word."""
+def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, *edges: np.ndarray) -> tuple:
+    """The fields of ``Words`` for the runs of bytes that are ``inside`` a word, which are also cut at the ``edges``."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = inside[1:] != inside[:-1]
-    is_cut[offsets] = True
+    is_cut[np.concatenate([offsets, *edges])] = True
     cuts = np.flatnonzero(is_cut)
     runs = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     chosen = np.flatnonzero(inside[cuts[:-1]])
