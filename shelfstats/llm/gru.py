@@ -1,6 +1,7 @@
-"""A bidirectional gated recurrent network that labels every byte of a window (Cho et al., 2014).
+"""A bidirectional gated recurrent network that labels every byte of a text (Cho et al., 2014).
 
-Windows are the columns of a matrix, so one step in time advances all of them, in both directions, at once.
+Texts are cut into windows, the columns of a matrix, so one step in time advances all of them, in both directions, at
+once. Each window is entered with a given state per direction, by default zero. Padding leaves the state as it is.
 """
 
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from shelfstats.llm.learning import sigmoid
 
 PADDING = 256
 _SYMBOLS = 257
+_SHUT_GATE = -1e4
 
 
 class ByteGru(NamedTuple):
@@ -28,13 +30,17 @@ class ByteGru(NamedTuple):
         shapes = (3, 2 * _SYMBOLS, units), (3, 2, units, units), (2, classes, units), (classes, 1)
         return cls(*(chance.normal(0, units**-0.5, shape).astype(np.float32) for shape in shapes))
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
+    def probabilities(self, windows: np.ndarray, entries: np.ndarray | int = 0) -> np.ndarray:
         """For windows of shape (time, window), each position's class probabilities as (time, class, window)."""
-        return self._read_out(self._states(windows))
+        return self._read_out(self._states(windows, windows, entries))
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> "ByteGru":
+    def exits(self, forward: np.ndarray, backward: np.ndarray, entries: np.ndarray | int = 0) -> np.ndarray:
+        """The states, as (direction, window, unit), after reading some windows forward and as many backward."""
+        return self._states(forward, backward, entries)[-1]
+
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, entries: np.ndarray | int = 0) -> "ByteGru":
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
-        steps = list(self._steps(windows))
+        steps = list(self._steps(windows, entries))
         states = np.stack([state for *_, state in steps])
         errors, is_byte = self._read_out(states), windows != PADDING
         errors[:, labels, np.arange(len(labels))] -= 1
@@ -55,26 +61,35 @@ class ByteGru(NamedTuple):
             d_state = d_state * (1 - update) + (d_sums @ self.recurrent.swapaxes(2, 3)).sum(axis=0)
         return ByteGru(d_inputs, d_recurrent, (by_direction @ states).sum(axis=0), errors.sum(axis=(0, 2))[:, None])
 
-    def _steps(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _gated_inputs(self) -> np.ndarray:
+        """The input weights, with the update gate shut for padding."""
+        inputs = self.inputs.copy()
+        inputs[0, PADDING::_SYMBOLS] = _SHUT_GATE
+        return inputs
+
+    def _steps(self, windows: np.ndarray, entries: np.ndarray | int) -> Iterator[tuple[np.ndarray, ...]]:
         """Each step's new state, after the values that its gradient needs."""
-        state = np.zeros((2, windows.shape[1], self.inputs.shape[2]), self.inputs.dtype)
-        for symbols in _both_ways(windows):
-            before, given, carried = state, self.inputs.take(symbols, axis=1), state @ self.recurrent
+        inputs = self._gated_inputs()
+        state = np.zeros((2, windows.shape[1], inputs.shape[2]), inputs.dtype) + entries
+        for symbols in _both_ways(windows, windows):
+            before, given, carried = state, inputs.take(symbols, axis=1), state @ self.recurrent
             gates = sigmoid(given[:2] + carried[:2])
             candidate = np.tanh(given[2] + gates[1] * carried[2])
             state = before + gates[0] * (candidate - before)
             yield symbols, before, carried, gates, candidate, state
 
-    def _states(self, windows: np.ndarray) -> np.ndarray:
+    def _states(self, forward: np.ndarray, backward: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
         """The states of ``_steps`` alone, computed in place, since scoring a corpus spends most of its time here.
 
         A gate is half of ``tanh(x / 2) + 1``, and all halves but one are folded into the weights.
         """
-        inputs, recurrent = np.concatenate([self.inputs[:2] / 2, self.inputs[2:]]), self.recurrent / 2
-        states = np.zeros((len(windows) + 1, 2, windows.shape[1], inputs.shape[2]), inputs.dtype)
+        inputs, recurrent = self._gated_inputs(), self.recurrent / 2
+        inputs[:2] /= 2
+        states = np.empty((len(forward) + 1, 2, forward.shape[1], inputs.shape[2]), inputs.dtype)
+        states[0] = entries
         given, carried = np.empty((2, 3, *states[0].shape), inputs.dtype)
         gates, (update, reset, change) = given[:2], given
-        for symbols, before, state in zip(_both_ways(windows), states[:-1], states[1:], strict=True):
+        for symbols, before, state in zip(_both_ways(forward, backward), states[:-1], states[1:], strict=True):
             inputs.take(symbols, axis=1, out=given, mode="clip")
             np.matmul(before, recurrent, out=carried)
             gates += carried[:2]
@@ -96,9 +111,9 @@ class ByteGru(NamedTuple):
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _both_ways(windows: np.ndarray) -> np.ndarray:
+def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """The rows of ``inputs`` that each step reads, as (time, direction, window)."""
-    return np.stack([windows, windows[::-1] + _SYMBOLS], axis=1)
+    return np.stack([forward, backward[::-1] + _SYMBOLS], axis=1)
 
 
 def _add_rows(table: np.ndarray, symbols: np.ndarray, values: np.ndarray) -> None:

@@ -10,19 +10,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstats.llm.corpus import bounded_sample, document_id, whole_text
 from shelfstats.llm.gru import PADDING, ByteGru
 from shelfstats.llm.learning import descend
 from shelfstats.llm.words import character_offsets, in_slices, utf8_bytes
+from shelfstats.operators.ordering import so_far
 
 UNDETERMINED = "und"
-# The network starts afresh after so many bytes, so the windows of even a single long text run side by side.
+# Texts are processed in windows of so many bytes, and the state is carried from each to the next.
 WINDOW_BYTES = 64
 _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_STEP = 64
+# States that differ by less than this, a few roundings in single precision, are the same.
+_SAME_STATE = 2e-6
 _SPANS = "array<struct<start:bigint,end:bigint,lang:string,score:double>>"
 
 
@@ -79,13 +82,35 @@ class LanguageModel:
         spans = pa.StructArray.from_arrays([starts, ends, languages, scores], ["start", "end", "lang", "score"])
         return pa.ListArray.from_arrays(np.searchsorted(owners[firsts], range(len(texts) + 1)).astype(np.int32), spans)
 
+    def _entries(self, windows: _Windows) -> np.ndarray:
+        """The state with which a run over each whole text enters each of its windows, from either side.
+
+        Hundreds of runners start at evenly spaced windows, so that even a single long text is read side by side. One
+        that starts in mid-text has to guess its state. The runner behind it therefore goes on past that start, and
+        corrects the states until they agree with its own, which they do once the network has forgotten the guess.
+        """
+        count, in_same_text = len(windows.owners), np.diff(windows.owners) == 0
+        goes_on = np.pad([in_same_text, in_same_text[::-1]], [(0, 0), (0, 1)])
+        entries = np.zeros((2, count + 1, self.network.inputs.shape[2]), np.float32)
+        runners, is_read = np.arange(0, count, count // _WINDOWS_AT_ONCE + 1), np.zeros(count + 1, bool)
+        while len(runners):
+            exits = self.network.exits(windows.matrix(runners), windows.matrix(count - 1 - runners), entries[:, runners])
+            exits *= goes_on[:, runners, None]
+            is_read[runners] = True
+            runners = runners + 1
+            is_news = ~is_read[runners] | (np.abs(exits - entries[:, runners]).max(axis=(0, 2)) > _SAME_STATE)
+            entries[:, runners] = exits
+            runners = runners[is_news & (runners < count)]
+        return np.stack([entries[0, :count], entries[1, :count][::-1]])
+
     def _votes(self, windows: _Windows) -> np.ndarray:
         """One row per window: each language's probability, summed over its bytes."""
-        votes = np.zeros((len(windows.owners), len(self.languages)))
+        votes, entries = np.zeros((len(windows.owners), len(self.languages))), self._entries(windows)
         for first in range(0, len(votes), _WINDOWS_AT_ONCE):
             chosen = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = windows.matrix(chosen)
-            votes[chosen] = (self.network.probabilities(symbols) * (symbols != PADDING)[:, None]).sum(axis=0).T
+            chances = self.network.probabilities(symbols, entries[:, chosen])
+            votes[chosen] = (chances * (symbols != PADDING)[:, None]).sum(axis=0).T
         return votes
 
 
@@ -97,31 +122,36 @@ def train_language_model(
     docs: DataFrame,
     *,
     documents_per_language: int = 1_000,
-    excerpt_length: int = 1_000,
+    bytes_per_language: int = 2 << 20,
     units: int = 8,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
     """Learn the ``lang`` of documents from their texts.
 
-    The fit sees at most ``documents_per_language`` documents, and of each one excerpt of ``excerpt_length``
-    characters from anywhere in it. Raise ``units`` and ``steps`` for more than a handful of languages.
+    The fit draws its windows from a sample of whole documents: of each language at most ``documents_per_language``,
+    and no further one once they hold ``bytes_per_language``. Raise ``units`` and ``steps`` for many languages.
     """
     labelled = docs.select(document_id(), whole_text(), F.col("lang").cast("string")).dropna(subset="lang")
-    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_length, F.lit(0)) + 1) + 1
-    drawn = bounded_sample(labelled, ["lang"], documents_per_language)
-    excerpts = drawn.withColumn("text", F.substring("text", start, excerpt_length)).where(_has_letter())
-    sample = excerpts.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
+    drawn = bounded_sample(labelled, ["lang"], documents_per_language).where(_has_letter())
+    size = F.octet_length("text")
+    bytes_before = F.sum(size).over(so_far(Window.partitionBy("lang").orderBy("draw"))) - size
+    fitting = drawn.withColumn("bytes_before", bytes_before).where(F.col("bytes_before") < bytes_per_language)
+    sample = fitting.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
 
     chance = np.random.default_rng(seed)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     network = ByteGru.untrained(units, len(languages), chance)
     if sample.num_rows:
         windows = _Windows.of(sample["text"].combine_chunks())
+        states = np.zeros((2, _WINDOWS_PER_STEP, units), np.float32)
 
         def gradients() -> ByteGru:
+            """Most windows are entered with the state that another has left, which teaches changes of language."""
             chosen = chance.integers(len(windows.owners), size=_WINDOWS_PER_STEP)
-            return network.gradients(windows.matrix(chosen), labels[windows.owners[chosen]])
+            symbols, entries = windows.matrix(chosen), states * (chance.random((2, len(chosen), 1)) < 0.75)
+            states[:] = network.exits(symbols, symbols, entries)
+            return network.gradients(symbols, labels[windows.owners[chosen]], entries)
 
         descend(network, gradients, steps, rate=0.04)
     return LanguageModel(tuple(languages), network)

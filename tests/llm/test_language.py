@@ -5,22 +5,38 @@ import pyarrow as pa
 import pytest
 
 from shelfstats.llm.gru import PADDING, ByteGru
-from shelfstats.llm.language import WINDOW_BYTES, identify_languages, language_spans, train_language_model
+from shelfstats.llm.language import WINDOW_BYTES, LanguageModel, identify_languages, language_spans, train_language_model
 from tests.llm.support import DOCUMENTS, ODD_IDS, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import frame, rows_of
 
 ALPHABETS = {"aa": "aeioubcdf", "bb": "aeioustvz", "cc": "äöüßeiklm"}
 
 
+def plain_probabilities(network, text):
+    """The mean class probabilities of one run over a whole text in each direction, byte by byte."""
+    inputs, recurrent, outputs, bias = (weights.astype(float) for weights in network)
+    data = text.encode()
+    logits = np.tile(bias.T, (len(data), 1))
+    for direction, places in enumerate([range(len(data)), reversed(range(len(data)))]):
+        state = np.zeros(inputs.shape[2])
+        for place in places:
+            given, carried = inputs[:, 257 * direction + data[place]], state @ recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-given[:2] - carried[:2]))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * carried[2])
+            logits[place] += outputs[direction] @ state
+    return (np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)).mean(axis=0)
+
+
 def test_backpropagation_matches_finite_differences():
     chance = np.random.default_rng(0)
     network = ByteGru(*(weights.astype(float) for weights in ByteGru.untrained(3, 2, chance)))
     windows, labels = np.array([[1, 2, 1], [2, 2, 3], [3, PADDING, 1], [1, PADDING, 2]]), np.array([0, 1, 1])
+    entries = chance.normal(size=(2, 3, 3))
 
     def loss(model):
-        return -np.log(model.probabilities(windows)[:, labels, range(3)])[windows != PADDING].mean()
+        return -np.log(model.probabilities(windows, entries)[:, labels, range(3)])[windows != PADDING].mean()
 
-    for name, gradient in network.gradients(windows, labels)._asdict().items():
+    for name, gradient in network.gradients(windows, labels, entries)._asdict().items():
         step = 1e-6 * chance.normal(size=gradient.shape)
         up, down = (network._replace(**{name: getattr(network, name) + sign * step}) for sign in (1, -1))
         assert (loss(up) - loss(down)) / 2 == pytest.approx((gradient * step).sum(), rel=1e-4, abs=1e-14)
@@ -55,6 +71,22 @@ def test_every_byte_of_a_text_counts_and_no_byte_of_its_neighbours(model):
     assert model.probabilities(pa.array(["äöü", mixed, ""]))[1] == pytest.approx(alone, abs=1e-6)
 
 
+@pytest.mark.parametrize("shut", [0, 7], ids=["trained", "remembering thousands of bytes"])
+def test_scores_equal_a_plain_run_over_each_whole_text(model, shut):
+    network = model.network._replace(inputs=model.network.inputs - np.float32([shut, 0, 0])[:, None, None])
+    long = " ".join(prose(n, 2_500, letters) for n, letters in enumerate(ALPHABETS.values()))
+    texts = ["ä", "s" * WINDOW_BYTES, long, "b" * (WINDOW_BYTES + 1), prose(9, 100)]
+    found = LanguageModel(model.languages, network).probabilities(pa.array(texts))
+    assert found == pytest.approx(np.array([plain_probabilities(network, text) for text in texts]), abs=1e-4)
+
+
+def test_training_sees_the_far_end_of_a_long_text(spark):
+    rows = [(n, "1 " * 2_000 + prose(n, 600, letters), lang, None, None) for n, (lang, letters) in enumerate(ALPHABETS.items())]
+    learned = train_language_model(frame(spark, DOCUMENTS, rows), bytes_per_language=1, steps=60)
+    texts = pa.array([prose(50, 40, letters) for letters in ALPHABETS.values()])
+    assert learned.probabilities(texts).argmax(axis=1).tolist() == [0, 1, 2]
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
     parts = [prose(n, 80, ALPHABETS[lang]) + " " for n, lang in enumerate(["cc", "aa", "bb"])]
     loanword = f"{parts[1]}äöüß {parts[1]}"
