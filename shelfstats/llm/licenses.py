@@ -1,15 +1,16 @@
 """Finding licence notices, by an exact set-similarity join of sentences with templates.
 
 A *block* is a sentence, which may run over several lines. It matches a template if it contains a given share of
-the template's distinct words, in any order. Words are ordered by their frequency in the corpus, rarest first, and
-three filters that lose no match spare nearly all comparisons (Xiao et al., 2008):
+the template's *tokens*: its distinct words, in any order. Ordinary prose can hold all the words of a short template by
+chance, so that also has its pairs of neighbouring words as tokens. Tokens are ordered by their frequency in the corpus,
+rarest first, and three filters that lose no match spare nearly all comparisons (Xiao et al., 2008):
 
-- prefix: a matching block has one of the few rarest words of the template;
-- length: it has at least as many template words as must be shared;
-- position: enough of them come after the first word that is shared.
+- prefix: a matching block has one of the few rarest tokens of the template;
+- length: it has at least as many template tokens as must be shared;
+- position: enough of them come after the first token that is shared.
 
 Words are runs of ASCII letters and digits and of anything beyond ASCII, with A to Z in lower case. A null or empty
-text has no words, no labels and score 0. A block that matches several templates equally well gets all their labels.
+text has no words, no labels and score 0. A block that names several licences gets all their labels.
 Long texts, repeated rows, empty tables and other columns are treated as the package describes. Everything on the
 documents runs in the JVM.
 """
@@ -17,8 +18,9 @@ documents runs in the JVM.
 import math
 import re
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.frames import literal_table, once
@@ -28,73 +30,99 @@ from shelfstats.schemas import CODES, INT, STRING, columns
 from shelfstats.workspace import materialize
 
 DEFAULT_PERCENT = 90
+# A template with fewer distinct words than this is short.
+SHORT_WORDS = 10
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BLOCK_END = r"[.!?]\s|\n[\x20\t\r]*+\n"
 
 # Names that label a text wherever their words stand in a row.
 PHRASES = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
 
-# Telling sentences of the standard notices of well-known licences, by label.
+# Telling sentences of the standard notices of well-known licences, by label. Other words may stand at ``...``.
 TEMPLATES = {
     "agpl": (
         "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
         "published by the Free Software Foundation",
-        "licensed under the GNU Affero General Public License",
+        "licensed under ... GNU Affero General Public License",
+        "SPDX-License-Identifier: ... AGPL",
     ),
     "apache": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License",
-        "Licensed under the Apache License",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under ... Apache License",
+        "SPDX-License-Identifier: ... Apache-2.0",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
-        "SPDX-License-Identifier: BSD Clause",
+        "SPDX-License-Identifier: ... BSD ... Clause",
     ),
-    "cc-by": ("licensed under CC BY", "licensed under a Creative Commons Attribution License"),
-    "cc-by-nc": ("licensed under CC BY-NC", "licensed under a Creative Commons Attribution-NonCommercial License"),
-    "cc-by-nd": ("licensed under CC BY-ND", "licensed under a Creative Commons Attribution-NoDerivatives License"),
-    "cc-by-sa": ("licensed under CC BY-SA", "licensed under a Creative Commons Attribution-ShareAlike License"),
+    "cc-by": ("licensed under ... CC BY", "licensed under ... Creative Commons Attribution"),
+    "cc-by-nc": ("licensed under ... CC BY-NC", "licensed under ... Creative Commons Attribution-NonCommercial"),
+    "cc-by-nd": ("licensed under ... CC BY ... ND", "licensed under ... Creative Commons Attribution ... NoDerivatives"),
+    "cc-by-sa": ("licensed under ... CC BY ... SA", "licensed under ... Creative Commons Attribution ... ShareAlike"),
     "gpl": (
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation",
-        "licensed under the GNU General Public License",
-        "SPDX-License-Identifier: GPL",
+        "licensed under ... GNU General Public License",
+        "SPDX-License-Identifier: ... GPL",
     ),
     "isc": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
+        "SPDX-License-Identifier: ... ISC",
     ),
     "lgpl": (
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
         "published by the Free Software Foundation",
-        "licensed under the GNU Lesser General Public License",
+        "licensed under ... GNU Lesser General Public License",
+        "SPDX-License-Identifier: ... LGPL",
     ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
-        "under the MIT License",
-        "SPDX-License-Identifier: MIT",
+        "under ... the MIT License",
+        "SPDX-License-Identifier: ... MIT",
+    ),
+    "mpl": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "SPDX-License-Identifier: ... MPL",
     ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
     "proprietary": ("All rights reserved",),
     "public-domain": (
         "This is free and unencumbered software released into the public domain",
-        "CC0 Universal Public Domain Dedication",
+        "CC0 ... Universal ... Public Domain Dedication",
     ),
 }
 
 Templates = Mapping[str, Sequence[str]]
-_PREFIX_INDEX = columns(word=STRING, label=STRING, template=STRING, wanted=CODES, needed=INT, wanted_after=INT)
+_PREFIX_INDEX = columns(token=STRING, label=STRING, template=STRING, wanted=CODES, needed=INT, wanted_after=INT)
 
 
 def _words_of(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
+def template_tokens(template: str) -> set[str]:
+    """The words of a template, and if it is short, each two neighbours joined by a space."""
+    words = set(_words_of(template))
+    runs = template.split("...") if len(words) < SHORT_WORDS else ()
+    return words | {" ".join(pair) for run in runs for pair in pairwise(_words_of(run))}
+
+
 def _vocabulary(templates: Templates) -> list[str]:
-    return sorted({word for texts in templates.values() for text in texts for word in _words_of(text)})
+    return sorted({token for texts in templates.values() for text in texts for token in template_tokens(text)})
+
+
+def _known_tokens(words: Column, vocabulary: Sequence[str]) -> Column:
+    """The distinct words and pairs of a sentence that some template has. Pairs are made only from such words."""
+
+    def with_pair(place: Column) -> Column:
+        pair = F.concat(words[place], F.lit(" "), F.get(words, place + 1))
+        return F.when(pair.isin(vocabulary), F.array(words[place], pair)).otherwise(F.array(words[place]))
+
+    places = F.filter(F.sequence(F.lit(0), F.size(words)), lambda place: F.get(words, place).isin(vocabulary))
+    return F.array_distinct(F.flatten(F.transform(places, with_pair)))
 
 
 def _places(phrase: str) -> Column:
@@ -109,11 +137,11 @@ def _places(phrase: str) -> Column:
 
 
 def _read(docs: DataFrame, templates: Templates) -> DataFrame:
-    """One pass over the texts: each one's phrases, and its ``blocks`` reduced to their distinct template words."""
+    """One pass over the texts: each one's phrases, and its ``blocks`` reduced to their distinct template tokens."""
     vocabulary = _vocabulary(templates)
     sentences = F.split(ascii_lower(whole_text()), _BLOCK_END)
     split = F.transform(sentences, lambda sentence: F.regexp_extract_all(sentence, F.lit(_WORD), 0))
-    known = F.transform("split", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary))))
+    known = F.transform("split", lambda words: _known_tokens(words, vocabulary))
     places = F.flatten("places")
     return (
         docs.select(row_key(), once(split).alias("split"))
@@ -134,36 +162,46 @@ def _read(docs: DataFrame, templates: Templates) -> DataFrame:
 
 
 def _similar_blocks(read: DataFrame, templates: Templates, percent: int) -> DataFrame:
-    """Every pair of a ``block`` and a ``template`` that meets the threshold, once for each shared prefix word."""
+    """Every pair of a ``block`` and a ``template`` that meets the threshold, once for each shared prefix token."""
     if not 0 < percent <= 100:
         raise ValueError("The containment threshold is a percentage above 0")
-    blocks = read.select("key", F.posexplode("blocks").alias("block", "words"))
-    # One count per template word is collected. No other word can be shared.
-    frequency = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    rarest_first = sorted(_vocabulary(templates), key=lambda word: frequency.get(word, 0))
+    blocks = read.select("key", F.posexplode("blocks").alias("block", "tokens"))
+    # One count per template token is collected. No other token can be shared.
+    frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+    rarest_first = sorted(_vocabulary(templates), key=lambda token: frequency.get(token, 0))
 
     index = []
     for label, texts in templates.items():
         for text in texts:
-            wanted = sorted(set(_words_of(text)), key=rarest_first.index)
+            wanted = sorted(template_tokens(text), key=rarest_first.index)
             needed = math.ceil(percent * len(wanted) / 100)
             prefix = enumerate(wanted[: len(wanted) - needed + 1], 1)
-            index += [(word, label, text, wanted, needed, len(wanted) - place) for place, word in prefix]
+            index += [(token, label, text, wanted, needed, len(wanted) - place) for place, token in prefix]
 
-    prefix_words = sorted({word for word, *_ in index})
-    ordered = F.array_intersect(F.lit(rarest_first).cast(CODES), "words")
-    probes = blocks.where(F.exists("words", lambda word: word.isin(prefix_words)))
-    shared = F.size(F.array_intersect("words", "wanted"))
+    prefix_tokens = sorted({token for token, *_ in index})
+    ordered = F.array_intersect(F.lit(rarest_first).cast(CODES), "tokens")
+    probes = blocks.where(F.exists("tokens", lambda token: token.isin(prefix_tokens)))
+    shared = F.array_intersect("tokens", "wanted").alias("shared")
     return (
-        probes.select("*", F.posexplode(ordered).alias("place", "word"))
-        .join(F.broadcast(literal_table(read.sparkSession, index, _PREFIX_INDEX)), "word")
-        .where(F.size("words") >= F.col("needed"))
-        .where(1 + F.least("wanted_after", F.size("words") - F.col("place") - 1) >= F.col("needed"))
-        .where(shared >= F.col("needed"))
-        .select("key", "block", "label", "template", shared.alias("shared"), (shared / F.size("wanted")).alias("score"))
+        probes.select("*", F.posexplode(ordered).alias("place", "token"))
+        .join(F.broadcast(literal_table(read.sparkSession, index, _PREFIX_INDEX)), "token")
+        .where(F.size("tokens") >= F.col("needed"))
+        .where(1 + F.least("wanted_after", F.size("tokens") - F.col("place") - 1) >= F.col("needed"))
+        .where(F.size(shared) >= F.col("needed"))
+        .select("key", "block", "label", "template", shared, (F.size(shared) / F.size("wanted")).alias("score"))
     )
 
 
+def _stands_alone(match: Column) -> Column:
+    """Whether none of its block's ``matches`` has all the words of a match, and more of them or a higher score."""
+
+    def explains(other: Column) -> Column:
+        is_better = (F.size(other["words"]) > F.size(match["words"])) | (other["score"] > match["score"])
+        return is_better & (F.size(F.array_except(match["words"], other["words"])) == 0)
+
+    return ~F.exists("matches", explains)
+
+
 def match_templates(docs: DataFrame, templates: Templates = TEMPLATES, percent: int = DEFAULT_PERCENT) -> DataFrame:
     """The whole join: one row per distinct document, ``block`` number and ``template``, with the share as ``score``."""
     pairs = _similar_blocks(materialize(_read(docs, templates)), templates, percent).distinct()
@@ -173,15 +211,15 @@ def match_templates(docs: DataFrame, templates: Templates = TEMPLATES, percent:
 def scan_licenses(docs: DataFrame, templates: Templates = TEMPLATES, percent: int = DEFAULT_PERCENT) -> DataFrame:
     """Per document, its sorted ``labels`` and the ``score`` of its best match, or 0 without one.
 
-    A block takes the labels of its best templates: those of which it has the greatest share, then the most words.
-    ``phrase_labels`` are among the labels in any case. ``n_phrases`` counts the places of the ``PHRASES``, and
-    ``first_word`` and ``last_word`` say where among the ``n_words`` the first and the last begin.
+    Every match gives its label, unless its words are just part of a better match in the same block, as those of CC BY
+    are of CC BY-NC. ``phrase_labels`` are among the labels in any case. ``n_phrases`` counts the places of the
+    ``PHRASES``, and ``first_word`` and ``last_word`` say where among the ``n_words`` the first and the last begin.
     """
     read = materialize(_read(docs, templates))
-    standing = F.rank().over(Window.partitionBy("key", "block").orderBy(F.desc("score"), F.desc("shared")))
-    best = _similar_blocks(read, templates, percent).repartition("key").withColumn("standing", standing)
-    found = best.where(F.col("standing") == 1).groupBy("key")
-    found = found.agg(F.collect_set("label").alias("labels"), F.max("score").alias("score"))
+    match = F.struct("label", "score", F.filter("shared", lambda token: ~token.contains(" ")).alias("words"))
+    blocks = _similar_blocks(read, templates, percent).repartition("key").groupBy("key", "block")
+    standing = blocks.agg(F.collect_set(match).alias("matches")).select("key", F.inline(F.filter("matches", _stands_alone)))
+    found = standing.groupBy("key").agg(F.collect_set("label").alias("labels"), F.max("score").alias("score"))
     labels = F.sort_array(F.array_union("phrase_labels", or_empty("labels")))
     scanned = read.drop("blocks").join(found, "key", "left").withColumn("labels", labels).fillna(0.0, "score")
     return scanned.select("key.doc_id", "*").drop("key")

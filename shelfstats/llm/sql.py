@@ -1,18 +1,24 @@
 """DuckDB SQL that states what the exact queries return, by brute force: without bands, prefixes or seeds.
 
-It is meant for checking them on small tables in which every ``doc_id`` and ``item_id`` occurs once.
+It is meant for checking them on small tables in which every id occurs once, and every URL is plain ASCII.
 """
 
 import string
+import zlib
 
-from shelfstats.llm.licenses import PHRASES, TEMPLATES
+from shelfstats.llm.licenses import PHRASES, TEMPLATES, template_tokens
+from shelfstats.llm.words import IDEOGRAPHS
 
 _LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _SPACED_WORD = r"'[^\x20\x09-\x0D]+'"
 _LETTERED_WORD = r"'[\p{L}\p{M}\p{N}]+'"
-_LICENSE_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+_PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 _PHRASES = ", ".join(f"('{label}', '{phrase}')" for label, phrase in PHRASES.items())
-_TEMPLATES = ", ".join(f"('{label}', $${text}$$)" for label, texts in TEMPLATES.items() for text in texts)
+_TEMPLATES = ", ".join(repr((label, sorted(template_tokens(text)))) for label in TEMPLATES for text in TEMPLATES[label])
+_IDEOGRAPH = "".join(rf"\x{{{low:X}}}-\x{{{high:X}}}" for low, high in IDEOGRAPHS)
+_SPACED_OUT = rf"regexp_replace(text, '[{_IDEOGRAPH}]', ' \0 ', 'g')"
+# The CRC-32 of each single byte, starting from 0 and without the final inversion.
+_CRC_TABLE = [zlib.crc32(bytes([byte]), 0xFFFFFFFF) ^ 0xFFFFFFFF for byte in range(256)]
 
 
 def _words(table: str, key: str, text: str, pattern: str) -> str:
@@ -81,7 +87,7 @@ FROM measured LEFT JOIN verdicts USING (host)
 """
 
 LICENSE_LABELS_SQL = rf"""
-WITH words AS ({_words("documents", "doc_id", _LOWERED, _LICENSE_WORD)}),
+WITH words AS ({_words("documents", "doc_id", _LOWERED, _PLAIN_WORD)}),
 onward AS (
     SELECT *, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own, '') AS three
     FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY place)),
@@ -93,19 +99,25 @@ blocks AS (
     SELECT doc_id, unnest(parts) AS sentence, generate_subscripts(parts, 1) AS block
     FROM (SELECT doc_id, regexp_split_to_array({_LOWERED}, '[.!?][\x20\x09-\x0D]|\n[\x20\t\r]*\n') AS parts
           FROM documents)),
-templates(label, template) AS (VALUES {_TEMPLATES}),
-wanted AS (
-    SELECT label, template, word, count(*) OVER (PARTITION BY label, template) AS size
-    FROM ({_words("templates", "label, template", "lower(template)", _LICENSE_WORD)})
-    GROUP BY label, template, word),
-best AS (
-    SELECT doc_id, label, count(DISTINCT word) AS shared, shared / size AS score
-    FROM ({_words("blocks", "doc_id, block", "sentence", _LICENSE_WORD)}) JOIN wanted USING (word)
-    GROUP BY doc_id, block, label, template, size
-    HAVING 100 * shared >= 90 * size
-    QUALIFY rank() OVER (PARTITION BY doc_id, block ORDER BY score DESC, shared DESC) = 1),
-matched AS (SELECT doc_id, list(label) AS own, max(score) AS score FROM best GROUP BY doc_id)
-SELECT doc_id, len(regexp_extract_all({_LOWERED}, {_LICENSE_WORD})) AS n_words,
+present AS (
+    SELECT DISTINCT doc_id, block, unnest([word, word || ' ' || following]) AS token
+    FROM (SELECT *, lead(word) OVER (PARTITION BY doc_id, block ORDER BY place) AS following
+          FROM ({_words("blocks", "doc_id, block", "sentence", _PLAIN_WORD)}))),
+templates(label, tokens) AS (VALUES {_TEMPLATES}),
+matches AS (
+    SELECT doc_id, block, label, list(token) FILTER (token NOT LIKE '% %') AS shared, count(*) / len(tokens) AS score
+    FROM present JOIN (SELECT *, unnest(tokens) AS token FROM templates) USING (token)
+    GROUP BY doc_id, block, label, tokens
+    HAVING 100 * count(*) >= 90 * len(tokens)),
+matched AS (
+    SELECT doc_id, list(label) AS own, max(score) AS score
+    FROM matches AS one
+    WHERE NOT EXISTS (
+        FROM matches AS other
+        WHERE other.doc_id = one.doc_id AND other.block = one.block AND list_has_all(other.shared, one.shared)
+              AND (len(other.shared) > len(one.shared) OR other.score > one.score))
+    GROUP BY doc_id)
+SELECT doc_id, len(regexp_extract_all({_LOWERED}, {_PLAIN_WORD})) AS n_words,
        coalesce(n_base, 0) AS n_base, first_word, last_word,
        coalesce(array_to_string(list_sort(base), ','), '') AS base_labels,
        coalesce(array_to_string(list_sort(list_distinct(list_concat(base, own))), ','), '') AS labels,
@@ -114,12 +126,12 @@ FROM documents LEFT JOIN named USING (doc_id) LEFT JOIN matched USING (doc_id)
 """
 
 BENCHMARK_CONTAMINATION_SQL = f"""
-WITH words AS ({_words("documents", "doc_id", "text", _LETTERED_WORD)}),
+WITH words AS ({_words("documents", "doc_id", _SPACED_OUT, _LETTERED_WORD)}),
 items AS (
-    SELECT *, least(greatest(ceil(4 * count(*) OVER (PARTITION BY item_id) / 5), 8), 13) AS needed
-    FROM ({_words("benchmark", "item_id", "text", _LETTERED_WORD)})),
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS size, least(greatest(ceil(4 * size / 5), 8), 13, size) AS needed
+    FROM ({_words("benchmark", "item_id", _SPACED_OUT, _LETTERED_WORD)})),
 equal AS NOT MATERIALIZED (
-    SELECT doc_id, item_id, needed, items.place - words.place AS shift, words.place
+    SELECT doc_id, item_id, size, needed, items.place - words.place AS shift, words.place
     FROM words JOIN items ON lower(words.word) = lower(items.word)),
 alignments AS (SELECT doc_id, item_id, shift FROM equal GROUP BY ALL HAVING count(*) >= min(needed)),
 windows AS (
@@ -129,9 +141,51 @@ windows AS (
 agreeing AS (
     SELECT * FROM windows
     QUALIFY bool_or(ahead >= needed) OVER (PARTITION BY doc_id, item_id, shift ORDER BY place RANGE 17 PRECEDING)),
-found AS (SELECT doc_id, item_id, count(DISTINCT place) AS n_words FROM agreeing GROUP BY ALL)
+found AS (SELECT doc_id, item_id, size, count(DISTINCT place) AS n_words FROM agreeing GROUP BY ALL)
 SELECT doc_id, count(item_id) > 0 AS contaminated, count(item_id) AS n_items,
-       coalesce(max(n_words), 0) AS agreeing_words, first(item_id ORDER BY n_words DESC, item_id) AS item_id
+       coalesce(max(n_words), 0) AS agreeing_words, first(item_id ORDER BY n_words DESC, item_id) AS item_id,
+       first(size ORDER BY n_words DESC, item_id) AS item_words
 FROM documents LEFT JOIN found USING (doc_id)
 GROUP BY doc_id
 """
+
+ARCHIVED_PAGES_SQL = r"""
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+           nullif(min(page_id) FILTER (strlen(html) >= 100) OVER (PARTITION BY html), page_id) AS refers_to,
+           regexp_extract(lower(url), '//(?:www\d*\.)?([^/?#:]+)(?::80|:443)?/?([^?#]*?)/?(?:\?([^#]*))?(?:#|$)',
+                          ['host', 'path', 'query']) AS parts
+    FROM pages),
+keyed AS (
+    SELECT *, array_to_string(list_reverse(string_split(parts.host, '.')), ',') || ')/' || parts.path
+              || if(parts.query = '', '', '?' || array_to_string(list_sort(string_split(parts.query, '&')), '&')) AS key
+    FROM payloads)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       coalesce(key, 'about:blank') AS url_key, row_number() OVER (ORDER BY url_key, page_id) - 1 AS position,
+       row_number() OVER (PARTITION BY url_key ORDER BY page_id) AS capture_no
+FROM keyed
+"""
+
+IMPORTANCE_DRAWS_SQL = f"""
+WITH words AS ({_words("documents", "doc_id", _LOWERED, _PLAIN_WORD)}),
+wanted AS ({_words("benchmark", "item_id", _LOWERED, _PLAIN_WORD)}),
+spellings AS (
+    SELECT word, count(doc_id) AS usual, count(item_id) AS wanted,
+           [('0x' || byte)::BIGINT FOR byte IN regexp_extract_all(hex(word), '..')] AS bytes
+    FROM (FROM words UNION ALL BY NAME FROM wanted) GROUP BY word),
+buckets AS (
+    SELECT *, xor(4294967295, list_reduce(
+        [4294967295] || bytes, lambda crc, byte: xor(crc >> 8, {_CRC_TABLE}[(xor(crc, byte) & 255) + 1]))) % 10000 AS bucket
+    FROM spellings),
+gains AS (
+    SELECT word, floor(1000 * ln((sum(wanted) OVER own + 1)::DOUBLE * (sum(usual) OVER () + 10000)
+                                 / ((sum(usual) OVER own + 1)::DOUBLE * (sum(wanted) OVER () + 10000))))::BIGINT AS gain
+    FROM buckets WINDOW own AS (PARTITION BY bucket)),
+scored AS (
+    SELECT doc_id, count(word) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 2 ** 32)))::BIGINT AS score
+    FROM documents LEFT JOIN (words JOIN gains USING (word)) USING (doc_id) GROUP BY doc_id)
+SELECT *, CASE WHEN n_features >= 20 AND row_number() OVER best <= count(*) OVER alike // 10
+               THEN row_number() OVER best END AS rank
+FROM scored WINDOW alike AS (PARTITION BY n_features >= 20), best AS (alike ORDER BY score DESC, doc_id)
+"""

@@ -2,6 +2,8 @@
 
 import random
 import re
+from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
@@ -21,23 +23,32 @@ def words_of(text):
     return set(re.findall("[a-z0-9]+", text.lower()))
 
 
+def pairs_of(text):
+    return {pair for run in text.split("...") for pair in pairwise(re.findall("[a-z0-9]+", run.lower()))}
+
+
+def containment(block, template):
+    wanted = words_of(template) | (pairs_of(template) if len(words_of(template)) < 10 else set())
+    return Fraction(len(wanted & (words_of(block) | pairs_of(block))), len(wanted))
+
+
 @pytest.mark.parametrize("percent", [60, 90, 100])
 def test_the_filters_lose_no_pair(large_scale, percent):
     chance, templates = random.Random(percent), [text for texts in TEMPLATES.values() for text in texts]
     pool = [*sorted(words_of(" ".join(templates))), *["filler"] * 50]
 
     def sentence():
-        words = [word for word in chance.choice(templates).split() if chance.random() < 0.93]
+        words = [word for word in chance.choice(templates).split() if word != "..." and chance.random() < 0.93]
         words += chance.choices(pool, k=chance.randrange(6))
-        return " ".join(chance.sample(words, len(words)))
+        return " ".join(chance.sample(words, len(words)) if chance.random() < 0.3 else words)
 
-    blocks = [[sentence() for _ in range(3)] for _ in range(150)]
+    blocks = [[sentence() for _ in range(3)] for _ in range(200)]
     expected = [
         (doc_id, number, template)
         for doc_id, sentences in enumerate(blocks)
         for number, block in enumerate(sentences)
         for template in templates
-        if 100 * len(words_of(block) & words_of(template)) >= percent * len(words_of(template))
+        if 100 * containment(block, template) >= percent
     ]
     docs = documents(large_scale, [f"{first}. {second}\n\n{third}" for first, second, third in blocks])
     assert rows_of(match_templates(docs, percent=percent), "doc_id", "block", "template") == sorted(expected)
@@ -58,6 +69,33 @@ def test_phrases_and_notices_give_their_labels(spark):
     assert [row[1:] for row in scanned] == [(*row[:5], sorted(row[4] + row[5]), row[6]) for row in expected.values()]
 
 
+def test_every_licence_of_a_sentence_counts_but_no_part_of_one_and_no_prose(spark):
+    labels = {
+        "SPDX-License-Identifier: GPL-2.0 OR BSD-3-Clause": ["bsd", "gpl"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["apache", "mit"],
+        "This work is licensed under CC BY-NC-SA 4.0": ["cc-by-nc", "cc-by-sa"],
+        "It is licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        LESSER_NOTICE.replace("Lesser ", ""): ["gpl"],
+        "All seats were reserved for the human rights panel.": [],
+        "Licensed drivers under 25 are sent a CC of the letter by post": [],
+    }
+    assert rows_of(scan_licenses(documents(spark, list(labels))), "doc_id", "labels") == [*enumerate(labels.values())]
+
+
+def test_labels_equal_those_of_a_plain_comparison_with_every_template(spark):
+    chance, templates = random.Random(0), [(label, text) for label, texts in TEMPLATES.items() for text in texts]
+    blocks = [" or ".join(text for _, text in chance.sample(templates, n % 3 + 1)).replace("...", "") for n in range(200)]
+
+    def labels(block):
+        found = [(label, words_of(block) & words_of(text), containment(block, text)) for label, text in templates]
+        found = [match for match in found if match[2] >= Fraction(9, 10)]
+        beaten = [one for one in found for _, words, score in found if one[1] < words or one[1] == words and one[2] < score]
+        return {label for label, *_ in (match for match in found if match not in beaten)}
+
+    scanned = rows_of(scan_licenses(documents(spark, blocks)), "doc_id", "labels", "phrase_labels")
+    assert [found for _, found, _ in scanned] == [sorted(labels(blocks[n]) | set(named)) for n, _, named in scanned]
+
+
 def test_odd_rows_are_scanned_to_their_ends(spark):
     noticed = [(doc_id, f"{LONG}. All rights reserved", None, None, None) for doc_id in (None, 6, 6)]
     scanned = rows_of(scan_licenses(odd_documents(spark, ODD_ROWS + noticed)), "score", "doc_id", "n_words", "labels")

@@ -14,6 +14,8 @@ STATED = {
     queries.rule_verdicts: sql.RULE_VERDICTS_SQL,
     queries.license_labels: sql.LICENSE_LABELS_SQL,
     queries.benchmark_contamination: sql.BENCHMARK_CONTAMINATION_SQL,
+    queries.archived_pages: sql.ARCHIVED_PAGES_SQL,
+    queries.importance_draws: sql.IMPORTANCE_DRAWS_SQL,
 }
 
 
@@ -25,16 +27,20 @@ def sample_corpus(data_dir):
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory):
     """Made-up documents: empty and short ones, near copies, reworded test items, notices, and a host of spam."""
-    folder, items = tmp_path_factory.mktemp("corpus"), [prose(50, 40), prose(51, 10), prose(52, 7), None, ""]
+    folder, items = tmp_path_factory.mktemp("corpus"), [prose(50, 40), prose(51, 10), prose(52, 7), "何为语言", None, ""]
     texts = [None, "", " \x0b\n", "a b", "A\tB", "É", "é", "MIT license; mit-License. All rights\n\nreserved"]
     texts += [edited(prose(1, 200), range(n, 200, 90)) for n in range(5)] + ["one line\n" * 60]
     texts += [f"{prose(step, 60)} {edited(items[0], range(0, 40, step))} {items[1]} {items[2]}" for step in range(2, 7)]
+    texts += ["问：何为语言呢", "SPDX-License-Identifier: MIT OR Apache-2.0, or licensed under CC BY-NC"]
     rows = [(text, None) for text in texts]
     rows += [(prose(100 + n, 60 if n % 6 or n == 0 else 5), f"https://Host{n % 6}.example/{n}") for n in range(120)]
     texts, sources = zip(*rows, strict=True)
     docs = pa.table({"doc_id": range(len(rows)), "text": texts, "source": sources})
     pq.write_table(docs, folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": range(len(items)), "text": items}), folder / "benchmark.parquet")
+    urls = ["http://WWW.a.example/x/?b=1&a=2#top", "https://a.example:443/x?a=2&b=1", None, "http://b.example"] * 2
+    htmls = [None, "", "tiny", "tiny", *[prose(1, 30)] * 3, prose(2, 30)]
+    pq.write_table(pa.table({"page_id": range(8, 0, -1), "url": urls, "html": htmls}), folder / "pages.parquet")
     return folder
 
 
@@ -43,7 +49,7 @@ def odd_corpus(tmp_path_factory):
 def test_a_query_returns_what_its_sql_states(spark, request, query, corpus):
     folder = request.getfixturevalue(corpus)
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "pages"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(STATED[query]).to_arrow_table()
     assert_same_rows(query(spark, str(folder)).toArrow(), expected)
