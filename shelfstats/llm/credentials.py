@@ -3,7 +3,8 @@
 A credential has an identifier, a secret and an endpoint. Some parts are unmistakable and always reported. A *weak*
 one, such as a user name, a URL or a short password, is reported only if an interval join finds its complement
 close by in the same paragraph: a secret for an identifier or endpoint, and either of those for a secret. A weak
-match that lies within an unmistakable one of its own side is no part of its own.
+match that lies within an unmistakable one of its own side is no part of its own. Hex digits alone are mostly a commit
+or a checksum, and so are no complement to a URL.
 
 A span covers a value, in code points, with the end excluded. Its ``match_start`` also takes in the name that the
 value is assigned to, which redaction leaves. Spans of different kinds may overlap, and those with the same start are
@@ -49,14 +50,23 @@ _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _ACCOUNT_NAMES = "(?:user|account)(?:_?name|_?id)?|login|(?:client|app|key)_?id"
 _PASSCODE_NAMES = f"{_SECRET_NAMES}|passphrase|pass|pwd|pin|auth|key"
 _UNQUOTED = r"""[^\s"',;]+"""
+# What follows an opening quote, up to the closing one or the end of the line. A quote that seems to close is none.
+_QUOTED = "|".join(rf"(?<={quote})(?![\s,;)\]}}])(?:[^{quote}\\\r\n]++|\\[^\r\n])++" for quote in "\"'")
+# All up to white space, but for the punctuation with which a value can be followed.
+_TO_ITS_END = r"""\S*[^\s"',;)\]}]"""
+# Six characters, one of which would end a basic value; and such a value, a space, or a digit and a letter among them.
+_MORE_THAN_BASIC = "^(?=.{6})(?=.*[^A-Za-z0-9+/_.=-])(?:[A-Za-z0-9+/_.=-]{6}|.* |(?=.*[0-9]).*[A-Za-z])"
 _WORD_START = "(?<![A-Za-z0-9])"
 _SCHEME = "[A-Za-z][A-Za-z0-9+]{1,15}+://"
 _ADDRESS = rf"""{_SCHEME}[^\s"'<>]+|\d{{1,3}}(?:\.\d{{1,3}}){{3}}:\d{{2,5}}"""
 _OPAQUE = "[A-Za-z0-9+/_-]"
 _BOTH_CASES_AND_DIGIT = "^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 _KEY_BEGIN, _KEY_END = (f"-----{edge} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for edge in ("BEGIN", "END"))
+_KEY_HEADERS = r"(?:(?:\s|\\[rn])++[A-Za-z-]++: [^\r\n\\]*+)*+"
 # A key that was cut off ends with its last long line.
-_PRIVATE_KEY = rf"{_KEY_BEGIN}(?:[A-Za-z0-9+/=\s\\]++{_KEY_END}|(?:\s++[A-Za-z0-9+/=]{{24,}}+)++)"
+_PRIVATE_KEY = rf"{_KEY_BEGIN}{_KEY_HEADERS}(?:[A-Za-z0-9+/=\s\\]++{_KEY_END}|(?:\s++[A-Za-z0-9+/=]{{24,}}+)++)"
+_WHOLE_VALUE = f"(?i)(?:{_SECRET_NAMES}){_IS}+({_QUOTED}|(?<![\"'])(?:{_TO_ITS_END}))"
+_PASSCODE = f"(?i){_WORD_START}(?:{_PASSCODE_NAMES}){_IS}({_QUOTED}|{_UNQUOTED})"
 _AUTHORIZATION = f"(?i)authorization{_IS}(?:bearer|basic) ++([A-Za-z0-9+/_.=~-]{{12,}}+)"
 # How the access tokens of well-known services begin.
 _TOKEN_PREFIXES = ("AIza", "gho_", "ghp_", "ghs_", "github_pat_", "glpat-", "rk_live_", "sk_live_", "xoxb-", "xoxp-")
@@ -69,13 +79,14 @@ BASE_KINDS = (
 )
 KINDS = (
     *BASE_KINDS,
+    Kind("whole_value", SECRET, _WHOLE_VALUE, requires=_MORE_THAN_BASIC, marks=":="),
     Kind("url_login", SECRET, rf"""{_WORD_START}({_SCHEME}[^\s:/@]++:[^\s/@]++@[^\s/"'<>]++)""", marks="@"),
     Kind("private_key", SECRET, f"({_PRIVATE_KEY})", marks=("-----BEGIN",)),
     Kind("authorization", SECRET, _AUTHORIZATION, marks=":="),
     Kind("web_token", SECRET, r"(?<![\w-])(eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,}+)", marks=(".eyJ",)),
     Kind("service_token", SECRET, _SERVICE_TOKEN, marks=_TOKEN_PREFIXES),
     Kind("account", IDENTIFIER, f"(?i){_WORD_START}(?:{_ACCOUNT_NAMES}){_IS}({_UNQUOTED})", weak=True, marks=":="),
-    Kind("passcode", SECRET, f"(?i){_WORD_START}(?:{_PASSCODE_NAMES}){_IS}({_UNQUOTED})", weak=True, marks=":="),
+    Kind("passcode", SECRET, _PASSCODE, weak=True, marks=":="),
     Kind("opaque", SECRET, f"(?<!{_OPAQUE})({_OPAQUE}{{24,}}+=*+)", weak=True, requires=_BOTH_CASES_AND_DIGIT),
     Kind("host", ENDPOINT, f"(?i){_WORD_START}(?:host(?:name)?|server){_IS}({_UNQUOTED})", weak=True, marks=":="),
     Kind("address", ENDPOINT, f"{_WORD_START}({_ADDRESS})", weak=True, marks=":"),
@@ -163,7 +174,9 @@ def _reported_parts(docs: DataFrame, reach: int) -> DataFrame:
     gap = F.greatest(F.col("weak.start") - F.col("other.end"), F.col("other.start") - F.col("weak.end"))
     together = [F.col(f"weak.{name}") == F.col(f"other.{name}") for name in ("key", "scope", "cell")]
     complement = [F.col("weak.is_secret") != F.col("other.is_secret"), gap.between(0, reach)]
-    linked = weak.join(others, together + complement, "left_semi").drop("cell")
+    ranks = {kind.name: rank for rank, kind in enumerate(KINDS)}
+    is_link_to_hash = (F.col("weak.rank") == ranks["address"]) & (F.col("other.rank") == ranks["hex"])
+    linked = weak.join(others, [*together, *complement, ~is_link_to_hash], "left_semi").drop("cell")
     return parts.where(~F.col("is_weak")).unionByName(linked)
 
 

@@ -46,7 +46,8 @@ def all_spans(text, reach):
     parts = [part for part in found if not is_absorbed(*part)]
 
     def is_reported(kind, start, end):
-        between = [(min(end, part[2]), max(start, part[1])) for part in parts if part not in alike(kind)]
+        others = [part for part in parts if part not in alike(kind) and (kind.name, part[0].name) != ("address", "hex")]
+        between = [(min(end, part[2]), max(start, part[1])) for part in others]
         return not kind.weak or any(
             0 <= high - low <= reach and not re.search(r"\n[ \t\r]*\n", text[low:high]) for low, high in between
         )

@@ -1,4 +1,6 @@
-"""All stages together. The password is made up for the test."""
+"""All stages together. The passwords and the key are made up for the tests."""
+
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -7,7 +9,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfstats.llm.queries import TOKENIZER
 from shelfstats.llm.tokenizing import tokenizer_file
-from tests.llm.support import ODD_ROWS, edited, no_documents, odd_documents, prose
+from shelfstats.workspace import new_folder
+from tests.llm.support import ODD_ROWS, documents, edited, no_documents, odd_documents, prose
 from tests.support import frame, rows_of
 
 ITEM = prose(50, 30)
@@ -63,3 +66,41 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
         corpus_pipeline.run(spark, folder, f"{tmp_path}/output")
     assert rows_of(corpus_pipeline.run(spark, folder, f"{tmp_path}/output"), "doc_id") == [(4,), (4,)]
     assert calls == ["first", "second", "second"]
+
+
+def test_an_output_that_was_made_from_other_input_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, folder: docs)])
+    first, second = (folder_with(documents(spark, [name]), tmp_path / name) for name in ("first", "second"))
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, first, f"{tmp_path}/output")) == [(0, "first")]
+    documents(spark, ["later"]).write.mode("append").parquet(f"{first}/documents.parquet")
+    for changed in (second, first):
+        with pytest.raises(ValueError, match="other input files"):
+            corpus_pipeline.run(spark, changed, f"{tmp_path}/output")
+
+
+@pytest.mark.parametrize("is_kept", [False, True])
+def test_a_finished_run_leaves_no_intermediate_table(spark, tmp_path, is_kept):
+    folder = folder_with(documents(spark, [prose(1, 60), prose(1, 60), "short"]), tmp_path)
+    workspace = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    before = set(workspace.glob("*"))
+    pieces = corpus_pipeline.run(spark, folder, f"{tmp_path}/output" if is_kept else None)
+    assert rows_of(pieces, "doc_id") == [(0,)]
+    assert [path.name.partition("-")[0] for path in set(workspace.glob("*")) - before] == ([] if is_kept else ["packing"])
+
+
+def test_secrets_are_redacted_whole_and_plain_links_stay(spark):
+    body, headers = "MadeUp0/" * 8, "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF00FF"
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{headers}\n\n{body}\nab==\n-----END RSA PRIVATE KEY-----"
+    cleaned = {
+        "password=hunter22!x#Tail99 next": "password=[REDACTED] next",
+        "f(token=ab!x#Tail99), next": "f(token=[REDACTED]), next",
+        'password: "correct horse battery staple" next': 'password: "[REDACTED]" next',
+        "secret='my \\'own\\' words', next": "secret='[REDACTED]', next",
+        'user=bob pwd="a b" next': 'user=[REDACTED] pwd="[REDACTED]" next',
+        f"See\n{key}\nabove": "See\n[REDACTED]\nabove",
+        key.replace("\n", "\\n"): "[REDACTED]",
+        f"Fixed in {'0123abcd' * 5}, see https://git.example/x": "Fixed in [REDACTED], see https://git.example/x",
+        'ask("Your password: ") or fail("no")': 'ask("Your password: ") or fail("no")',
+    }
+    assert rows_of(corpus_pipeline.redact_secrets(spark, documents(spark, list(cleaned)), "")) == [*enumerate(cleaned.values())]
