@@ -19,8 +19,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstats.frames import literal_table
+from shelfstats.frames import literal_numbers, literal_table
 from shelfstats.llm.corpus import row_lot, with_position
+from shelfstats.operators.ordering import with_place
 from shelfstats.schemas import BIGINT, columns
 from shelfstats.workspace import materialize
 
@@ -108,17 +109,20 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     spark, own = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     rows = materialize(own.select("length", F.struct("*").alias("row")).select("*", row_lot()))
     counts = dict(rows.groupBy("length").count().collect())
-    runs = literal_table(spark, plan_runs(counts, capacity), columns(**dict.fromkeys(Run._fields, BIGINT)))
-    numbered = with_position(rows, "length", "length", counts)
+    runs = sorted(plan_runs(counts, capacity))
+
+    # In the order of length and position, each run is one range, which a piece finds by a binary search.
+    stride = max(counts.values(), default=0)
+    starts = literal_numbers(run.length * stride + run.first for run in runs)
+    standing = F.col("length").cast("bigint") * stride + F.col("position")
+    placed = with_place(with_position(rows, "length", "length", counts), "run_no", standing, starts, len(runs))
+    schema = columns(**dict.fromkeys(("run_no", *Run._fields), BIGINT))
+    plan = literal_table(spark, ((number, *run) for number, run in enumerate(runs, 1)), schema).drop("length")
     turn = F.col("position") - F.col("first")
-    return (
-        numbered.join(F.broadcast(runs), "length")
-        .where((turn >= 0) & (turn < F.col("count")))
-        .select(
-            "row.*",
-            (F.col("sequence") + F.call_function("div", turn, F.col("each"))).alias("sequence_id"),
-            (F.col("offset") + turn % F.col("each") * F.col("length")).alias("offset"),
-        )
+    return placed.join(F.broadcast(plan), "run_no").select(
+        "row.*",
+        (F.col("sequence") + F.call_function("div", turn, F.col("each"))).alias("sequence_id"),
+        (F.col("offset") + turn % F.col("each") * F.col("length")).alias("offset"),
     )
 
 
