@@ -6,10 +6,11 @@ negative prevents overfitting (Kiryo et al., 2017). The share, or class prior, i
 from where trusted and unlabelled documents fall under a first scorer (Garg et al., 2021).
 
 A text that is null or has no words scores 0. A score of exactly 0.5 counts as good, and is what every other text
-gets if next to nothing is trusted. Null and repeated trusted ids are ignored. Long texts, repeated rows, empty
+gets, with a warning, if nothing is trusted. Null and repeated trusted ids are ignored. Long texts, repeated rows, empty
 tables and other columns are treated as the package describes.
 """
 
+import logging
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -33,6 +34,8 @@ _SCORE_BINS = 200
 _CONFIDENCE = 1.36
 _FEATURE_RANGE = 6.0
 
+log = logging.getLogger(__name__)
+
 
 def surface_statistics(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of words of each text, and a row of measures of its characters, word lengths and repetition."""
@@ -161,8 +164,12 @@ def train_quality_model(
     both = labelled_union({False: worded, True: good}, "is_trusted").withColumn("is_seen", seen)
     sample = bounded_sample(both, ["is_trusted"], sample_size).toArrow().sort_by("draw")
     is_trusted, is_seen = sample["is_trusted"].to_numpy(), sample["is_seen"].to_numpy()
-    if not 0 < is_seen.sum() < is_trusted.sum():
+    if not is_trusted.any():
+        log.warning("No trusted document has any words, so every text will score 0.5")
         return QualityModel(np.zeros(0), np.zeros(0), np.zeros(1), 0.5)
+    if not 0 < is_seen.sum() < is_trusted.sum():
+        log.warning("Too few documents are trusted to keep any back, so an estimated prior may be too low")
+        both, is_seen = both.withColumn("is_seen", F.lit(False)), is_trusted
 
     values = np.stack(sample["features"].to_numpy()).astype(float)
     spread = values[is_trusted].std(axis=0) + 0.1 * values.std(axis=0) + 1e-3

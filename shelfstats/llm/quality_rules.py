@@ -3,9 +3,9 @@
 A host most of whose pages break the rules is a poor source even of those that do not. The failure rate of a small
 host says little, so each rate is shrunk towards that of the typical host, by a beta prior fitted to all hosts.
 
-A null or empty text has no words and fails. A document with a null host is judged by its own rules alone. A value
-exactly on a limit passes. Repeated rows each count for their host. Long texts, empty tables and other columns are
-treated as the package describes. Everything runs in the JVM.
+A null or empty text has no words and fails. A document with a null ``source``, or in a table without one, is judged by
+its own rules alone. A value exactly on a limit passes. Repeated rows each count for their host. Long texts, empty
+tables and other columns are treated as the package describes. Everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -68,7 +68,9 @@ def measure_documents(docs: DataFrame, rules: Rules = DEFAULT_RULES, host: Colum
     ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier one, and ``n_repeat_words`` the words
     in a three-word window that occurs again. ``base_failed`` is too short or too repetitive; ``failed`` is any rule.
     """
-    split = docs.select(row_key(), (source_host() if host is None else host).alias("host"), whole_text()).select(
+    if host is None:
+        host = source_host() if "source" in docs.columns else F.lit(None).cast("string")
+    split = docs.select(row_key(), host.alias("host"), whole_text()).select(
         "key",
         "host",
         F.regexp_count("text", F.lit("[#*$%&|<>]")).alias("n_symbols"),

@@ -77,5 +77,11 @@ def test_with_nothing_to_learn_from_every_text_is_on_the_fence(spark, features):
     assert rows_of(score_quality(features, untaught).drop("doc_id").distinct()) == [(0.5, 1)]
 
 
+def test_a_single_trusted_document_still_teaches_something_and_gives_a_warning(spark, features, caplog):
+    trusted = next(doc_id for doc_id in range(100) if is_good(doc_id))
+    scores = rows_of(score_quality(features, train_quality_model(features, features.where(f"doc_id = {trusted}"))))
+    assert max(scores, key=lambda row: row[1])[0] == trusted and "Too few documents" in caplog.text
+
+
 def test_a_saved_model_gives_the_same_scores(spark, features, model, tmp_path):
     assert rows_of(score_quality(features, reloaded(spark, model, tmp_path))) == rows_of(score_quality(features, model))

@@ -37,8 +37,14 @@ def test_a_value_on_a_limit_passes(spark):
         f"{half} {prose(2, 49)} {half}": (True, False),
         prose(3, 100) + "#" * 25: (False, True),
         prose(3, 100) + "#" * 26: (False, False),
+        f"{prose(4, 50)}\n{prose(5, 50)}" + "\nagain" * 8: (False, True),
+        f"{prose(4, 50)}\n{prose(5, 50)}" + "\nagain" * 9: (False, False),
+        " ".join(f"{n:02}" for n in range(50)): (False, True),
+        " ".join(f"{n:02}" for n in range(50))[1:]: (False, False),
+        " ".join(f"{n:015}" for n in range(50)): (False, True),
+        " ".join(f"{n:015}" for n in range(50)) + "0": (False, False),
     }
-    docs = documents(spark, list(verdicts)).selectExpr("*", "string(NULL) AS source")
+    docs = documents(spark, list(verdicts))
     assert [row[1:] for row in rows_of(apply_quality_rules(docs), "doc_id", "base_failed", "kept")] == [
         *verdicts.values()
     ]

@@ -1,6 +1,7 @@
 """The random field and the toxic spans that it learns. The insults are made-up words."""
 
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -75,6 +76,11 @@ def test_without_examples_of_both_kinds_nothing_is_toxic(spark, labels):
     assert scores.max() < 1e-6 and spans.to_pylist() == [[], []]
 
 
+def test_a_score_of_exactly_one_half_counts_as_toxic(spark, tagger):
+    undecided = replace(tagger, curve=np.zeros(2))
+    assert rows_of(score_toxicity(documents(spark, ["dear friend"]), undecided), "score", "predicted") == [(0.5, 1)]
+
+
 def test_a_saved_tagger_gives_the_same_spans(spark, tagger, tmp_path):
     texts = pa.array(["dear wyxq", "dear friend"])
     (scores, spans), (saved_scores, saved_spans) = tagger.tag(texts), reloaded(spark, tagger, tmp_path).tag(texts)
