@@ -9,14 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from shelfstats.functions.rdf import DEFAULT_BASE, DEFAULT_NAMESPACE
 from shelfstats.functions.times import as_utc
 from shelfstats.jobs.backups import export_records, read_lines, restore_records
 from shelfstats.jobs.graph_dumps import load_dump
 from shelfstats.jobs.publishing import deliver, requeue_backlog
-from shelfstats.jobs.refresh import DEFAULT_PAUSE, report_store
+from shelfstats.jobs.refresh import DEFAULT_PAUSE, advance, report_store
 from shelfstats.jobs.service import Service, Subscribers, database_source, folder_source
 from shelfstats.operators.documents import record_document
 from shelfstats.operators.outbound import PublishOptions
@@ -30,6 +28,7 @@ from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError, TableFolder
 from shelfstats.sources.transport import http_transport
 from shelfstats.streaming.refresh import RefreshStream, announcements
+from shelfstats.streaming.serving import RecordService
 
 
 class UsageError(Exception):
@@ -55,8 +54,11 @@ def _outbox(args: Namespace) -> Outbox:
 
 
 def _publish_options(args: Namespace) -> PublishOptions:
+    if args.lanes > 1 and not args.graph_table:
+        raise UsageError("--lanes needs --graph-table, to see which titles share a publication")
+    switches = args.send_updates, args.initial_import
     try:
-        return PublishOptions(args.services, args.graph, args.send_updates, args.initial_import, args.namespace)
+        return PublishOptions(args.services, args.graph, *switches, args.namespace, lanes=args.lanes)
     except ValueError as refusal:
         raise UsageError(refusal) from refusal
 
@@ -100,6 +102,28 @@ def _follow(args: Namespace) -> None:
     job.start(announcements(store.spark, args.announcements), every, args.keep).awaitTermination()
 
 
+def _journal(args: Namespace) -> None:
+    """Show what became of the last announcements, or why some were set aside."""
+    journal = RefreshStream(_store(args), f"{args.store}/stream").journal
+    entries = journal.dead_letters() if args.dead_letters else journal.cycles()
+    entries.orderBy("announcement_no", ascending=False).show(args.last, truncate=False)
+
+
+def _advance(args: Namespace) -> None:
+    """Move the store on without a new extract: apply a log of copy changes, and let loans age."""
+    store = _store(args, must_exist=True)
+    tables = TableFolder(store.spark, args.tables)
+    copy_log = tables["copy_changes"] if args.copy_changes else None
+    advance(store, tables.circulation(), args.until or datetime.now(UTC), copy_log)
+
+
+def _serve(args: Namespace) -> None:
+    """Answer the record requests that arrive in a folder, and save the replies."""
+    store = _store(args, must_exist=True)
+    requests = TableFolder(store.spark, args.tables).stream("lookup_requests")
+    RecordService(store, args.replies).start(requests, None if args.once else "10 seconds").awaitTermination()
+
+
 def _retry(args: Namespace) -> None:
     """Send the titles that wait in the backlog now, with their present values and to the targets given."""
     records, outbox = _store(args, must_exist=True).records(), _outbox(args)
@@ -127,7 +151,7 @@ def _load_graph(args: Namespace) -> None:
 
 def _lookup(args: Namespace) -> int:
     """Print the records of some titles as JSON."""
-    records = _store(args, must_exist=True).records().where(F.col("biblionumber").isin(args.ids))
+    records = _store(args, must_exist=True).find(args.ids)
     documents = dict(records.select("biblionumber", record_document()).collect())
     for title in args.ids:
         if title in documents:
@@ -232,6 +256,7 @@ def _cycle_options(parser: ArgumentParser) -> None:
         add_options(parser)
     parser.add_argument("--send-updates", action="store_true", help="notify the service of changed titles")
     parser.add_argument("--initial-import", action="store_true", help="load all records into the graph, unless done")
+    parser.add_argument("--lanes", type=count, default=1, metavar="N", help="lanes of that load (default: 1)")
     parser.add_argument("--keep", type=count, metavar="N", help="commits to keep readable (default: all)")
     parser.add_argument("--once", action="store_true", help="do what is due now, then stop")
 
@@ -256,6 +281,19 @@ def build_parser() -> ArgumentParser:
     land.add_argument("--announcements", metavar="FOLDER", help="announce the extract here")
     follow = command("follow", _follow, _cycle_options)
     follow.add_argument("--announcements", required=True, metavar="FOLDER", help="where extracts are announced")
+    journal = command("journal", _journal, _store_options)
+    journal.add_argument("--dead-letters", action="store_true", help="only those set aside, with reason and text")
+    journal.add_argument("--last", type=count, default=20, metavar="N", help="how many to show (default: 20)")
+
+    ahead = command("advance", _advance, _store_options)
+    ahead.add_argument("--tables", required=True, metavar="FOLDER", help="what the last whole cycle read")
+    ahead.add_argument("--copy-changes", action="store_true", help="apply that folder's log of copy changes too")
+    ahead.add_argument("--until", type=instant, metavar="TIME", help="how far to go (default: now)")
+
+    serve = command("serve", _serve, _store_options)
+    serve.add_argument("--tables", required=True, metavar="FOLDER", help="where the table lookup_requests grows")
+    serve.add_argument("--replies", required=True, metavar="FOLDER", help="for the replies and the checkpoint")
+    serve.add_argument("--once", action="store_true", help="answer what has arrived, then stop")
 
     command("retry", _retry, _store_options, _target_options, _outbox_options)
     expire = command("expire", _expire, _store_options, _outbox_options, _follower_options)
