@@ -5,16 +5,24 @@ PySpark has no public file API, so these helpers call Hadoop's through the sessi
 
 import json
 import uuid
+from functools import cache
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of ``path``, and the path within it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:

@@ -52,7 +52,7 @@ DEFAULT_PACE = Pace()
 
 
 def queue_import(store: RecordStore, outbox: Outbox, options: PublishOptions, links: DataFrame | None) -> DataFrame:
-    """Queue the full graph load, and return its records. Over several lanes, those have a ``group_id`` and a ``lane``."""
+    """Queue the full graph load, and return its records; over several lanes, with ``group_id`` and ``lane``."""
     newest = store.latest()
     feed, records = store.feed(newest), store.records(newest)
     if options.lanes > 1:

@@ -27,7 +27,7 @@ _OUTSIDE = "outside"
 
 
 class _Bundles(NamedTuple):
-    """The ``jumps`` within trees, each parent ``vertex`` with its ``own`` root's ``bundle``, and where bundles enter."""
+    """The ``jumps`` within trees; each parent with the bundle of its ``own`` root; and the parents of each bundle."""
 
     jumps: list[DataFrame]
     own: DataFrame
@@ -77,7 +77,8 @@ def _bundled(edges: DataFrame, jumps: list[DataFrame], forks: DataFrame) -> _Bun
     for jump in reversed(jumps):
         tops = _moved(tops, jump, "lower", "left")
     entries = lookup_join(edges, forks, "lower").select(F.col("upper").alias("vertex"), "bundle").distinct()
-    return _Bundles(jumps, materialize(lookup_join(tops, forks, "lower").select("vertex", "bundle")), materialize(entries))
+    own = lookup_join(tops, forks, "lower").select("vertex", "bundle")
+    return _Bundles(jumps, materialize(own), materialize(entries))
 
 
 def _feeding(bundles: _Bundles, how: str = "inner") -> DataFrame:
@@ -88,7 +89,8 @@ def _feeding(bundles: _Bundles, how: str = "inner") -> DataFrame:
 def _reached(bundles: _Bundles, feeds: DataFrame) -> DataFrame:
     """Each ``vertex`` with every ``bundle`` that enters its tree below it, or that ``feeds`` one which does."""
     # A title may have a vast number of parents, but nothing lies below it.
-    onward = lookup_join(bundles.entries.toDF("vertex", "upper"), feeds.select("upper").distinct(), "upper", "left_semi")
+    fed = feeds.select("upper").distinct()
+    onward = lookup_join(bundles.entries.toDF("vertex", "upper"), fed, "upper", "left_semi")
     further = lookup_join(feeds, onward, "upper").select("vertex", "lower")
     entered = materialize(bundles.entries.union(further).distinct())
     return _spread_upwards(entered, bundles.jumps, lambda rows: rows.distinct())
@@ -109,7 +111,7 @@ def _bundles_below(bundles: _Bundles) -> tuple[DataFrame, DataFrame, list[DataFr
     jumps, forks = _forest(edges)
     outer = _bundled(edges, jumps, forks.withColumn("bundle", lower))
     feeds = _reached(outer, transitive_closure(_feeding(outer))).toDF("upper", "lower")
-    own = lookup_join(bundles.own, outer.own.toDF("bundle", "root"), "bundle").select("vertex", F.col("root").alias("bundle"))
+    own = lookup_join(bundles.own.toDF("vertex", "inner"), outer.own.toDF("inner", "bundle"), "inner").drop("inner")
     return _reached(bundles, feeds), own, jumps
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.frames import once
-from shelfstats.operators.skew import input_bytes, rereadable
+from shelfstats.operators.skew import input_bytes, is_small, rereadable
 from shelfstats.workspace import materialize
 
 # A block is one of Spark's bitmaps, whose places have so many bits.
@@ -71,8 +71,11 @@ def distinct_rows(rows: DataFrame, is_long: Column) -> DataFrame:
     """Exactly ``rows.distinct()``, but a row that ``is_long`` is shuffled only if another has the same fingerprint.
 
     The fingerprints are counted first, and those that repeat fill the filter. So long rows are read three times
-    instead of being shuffled and held in a hash table once. Equal rows must agree on ``is_long``.
+    instead of being shuffled and held in a hash table once, which does not pay for a table that could be broadcast.
+    Equal rows must agree on ``is_long``.
     """
+    if is_small(rows):
+        return rows.distinct()
     rows, fingerprint = rereadable(rows), F.xxhash64(F.struct("*")).alias("fingerprint")
     repeated = rows.where(is_long).select(fingerprint).groupBy("fingerprint").count().where(F.col("count") > 1)
     block, places = _hashes("fingerprint", input_bytes(rows) // _BYTES_PER_REPEAT)

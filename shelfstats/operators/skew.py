@@ -53,6 +53,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaf.stats().sizeInBytes()) for leaf in _nodes(_plan(rows).collectLeaves()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return input_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def rereadable(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read twice: as they are if they come straight from tables, else written."""
     return rows if _is_scan(_plan(rows)) else materialize(rows)
@@ -78,10 +83,9 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
     spark, keys = facts.sparkSession, [on] if isinstance(on, str) else list(on)
-    small = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if input_bytes(lookup) <= small:
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    if input_bytes(facts) <= small:
+    if is_small(facts):
         return facts.join(lookup.join(F.broadcast(facts.select(keys)), keys, "left_semi"), keys, how)
 
     if keys_like is None or not _is_scan(_plan(keys_like)):

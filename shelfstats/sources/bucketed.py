@@ -44,7 +44,7 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class BucketedTable(VersionedTable):
-    """A keyed table with one bucket per shuffle partition. That number is chosen afresh whenever it is written whole."""
+    """A keyed table with one bucket per shuffle partition, a number that it takes afresh when it is written whole."""
 
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 

@@ -17,7 +17,7 @@ _KEY = ["cycle_no", "biblionumber"]
 
 
 class ExpirySchedule:
-    """The schedule at ``path``. Each file holds a range of cycles, in order, so a short period skips nearly all rows."""
+    """The schedule at ``path``. Each file holds a range of cycles, so a short period skips nearly all rows."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = VersionedTable(spark, path, EXPIRY_SCHEDULE, key=_KEY)

@@ -44,7 +44,8 @@ def test_the_schedule_equals_counting_at_every_cycle(large_scale, start, pause):
     chance, timetable = random.Random(0), Timetable(utc(start), pause)
     month_starts = [months_before(utc("2020-10-01"), months) for months in range(20)]
     hours = [0, 3, 7.5, 24, 24.000001, 30, 48, 60, 72, 300]
-    dates = {n: [chance.choice(month_starts) - timedelta(hours=chance.choice(hours)) for _ in range(9)] for n in range(30)}
+    moments = [first - timedelta(hours=before) for first in month_starts for before in hours]
+    dates = {title: chance.choices(moments, k=9) for title in range(30)}
     found = rows_of(expiry_schedule(*tables(large_scale, dates), timetable), *SHOWN)
     assert found == list(counted_at_every_cycle(dates, timetable, utc("2021-05-01")))
 
@@ -71,7 +72,8 @@ def test_incremental_cycles_give_what_whole_ones_give(spark, tmp_path):
     def copy(number, title):
         return number, title, "west", "west", 0, 0, 0, None, None
 
-    store, source, copies = RecordStore(spark, str(tmp_path)), circulation(spark), {row[0]: row for row in ROWS["copies"]}
+    store, source = RecordStore(spark, str(tmp_path)), circulation(spark)
+    copies = {row[0]: row for row in ROWS["copies"]}
     run_cycle(store, source, NOW)
     for days, number, title in [(1, 104, 2), (25, 402, 8), (120, None, None)]:
         until = NOW + days * DAY

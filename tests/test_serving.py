@@ -51,7 +51,8 @@ def test_a_half_written_cycle_is_never_served_and_a_repeated_request_keeps_its_r
     store = filled_store(spark, tmp_path)
     staged = stage_cycle(store, store.latest(), circulation(spark), NOW)
     arrive(tmp_path, (1, LATER, "/record/5"))
-    assert main(["serve", "--store", store.path, "--tables", str(tmp_path), "--replies", f"{tmp_path}/job", "--once"]) == 0
+    folders = ["--store", store.path, "--tables", str(tmp_path), "--replies", f"{tmp_path}/job"]
+    assert main(["serve", *folders, "--once"]) == 0
     store.commit(staged)
     arrive(tmp_path, (1, LATER, "/record/5"), (2, LATER, "/record/5"))
     assert replies(store, tmp_path) == [(EARLIER, 404, "not found\n"), (NOW, 200, 1)]
