@@ -15,7 +15,6 @@ tables and other columns are treated as the package describes.
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,35 +22,22 @@ from pyspark.sql import functions as F
 from shelfstats.frames import once, union_all
 from shelfstats.llm import seeds as spaced
 from shelfstats.llm.corpus import row_key, whole_text, without_rows
-from shelfstats.llm.item_index import LEVELS, ItemIndex, index_items
+from shelfstats.llm.item_index import LEVELS, ItemIndex, SeedFilters, index_items
 from shelfstats.llm.words import in_slices
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
 
 
-def _suspects(docs: DataFrame, index: ItemIndex) -> DataFrame:
+def _suspects(docs: DataFrame, filters: SeedFilters) -> DataFrame:
     """The passages, with their document's ``key``, in which a seed starts that the index may hold."""
-    masks, wanted = index.masks or spaced.MASKS, index.wanted
-    reaches = spaced.REACHES if len(index.levels) > 1 else ()
-
-    def hits_in(words: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        hits = []
-        for mask in masks:
-            seeds = spaced.seeds_under(mask, words)
-            hits.append((kept := spaced.passing(seeds, wanted.value), seeds[kept]))
-        places, plain = map(np.concatenate, zip(*hits, strict=True))
-        for reach in reaches:
-            seeds = spaced.extended(plain, words.take(places + reach, mode="clip"), reach)
-            kept = spaced.passing(seeds, wanted.value)
-            hits.append((places[kept], seeds[kept]))
-        return hits
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words, offsets = spaced.coded_words(batch["text"])
-            if rows := list(spaced.passages(words, offsets, hits_in(words))):
+            if rows := list(spaced.passages(words, offsets, filters.hits_in(words))):
                 owners, *values = map(pa.array, zip(*rows, strict=True))
-                yield pa.record_batch([batch["key"].take(owners), *values], ["key", "first", "words", "seeds", "places"])
+                names = ["key", "first", "words", "seeds", "places"]
+                yield pa.record_batch([batch["key"].take(owners), *values], names)
 
     schema = f"key struct<doc_id:bigint,text_hash:bigint>, {spaced.PASSAGE_COLUMNS}"
     return materialize(docs.select(row_key(), whole_text()).mapInArrow(search, schema).dropDuplicates(["key", "first"]))
@@ -61,7 +47,8 @@ def _alignments(suspects: DataFrame, tests: DataFrame) -> DataFrame:
     """The pairs of passages to verify: those with a seed in common, and the ``shift`` that lays them side by side."""
 
     def seeds_of(passages: DataFrame, place: str, *also: Column | str) -> DataFrame:
-        return passages.select(*also, F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias(place))))
+        hits = F.arrays_zip(F.col("seeds").alias("seed"), F.col("places").alias(place))
+        return passages.select(*also, F.inline(hits))
 
     offered = seeds_of(tests, "test_place", "node", F.col("first").alias("test_first"))
     hits = lookup_join(seeds_of(suspects, "place", "key", "first"), offered, "seed")
@@ -96,8 +83,8 @@ def _joined(lists: str) -> Column:
 
 
 def _overlapped_nodes(docs: DataFrame, index: ItemIndex) -> DataFrame:
-    """``_agreements`` with one row per document and node. Words that agree with its template may be only in that row."""
-    found = _agreements(_suspects(docs, index), union_all(index.levels))
+    """``_agreements`` with one row per document and node. Agreeing stock words may be in the template's row alone."""
+    found = _agreements(_suspects(docs, index.filters), union_all(index.levels))
     words = found.select("key", "node", F.explode("agreeing").alias("word"))
     return materialize(words.groupBy("key", "node").agg(F.collect_set("word").alias("agreeing")))
 
@@ -135,7 +122,9 @@ def flag_contamination(docs: DataFrame, items: DataFrame, min_words: int = 1) ->
     )
     chains = lookup_join(found.select("key", "node"), classes, "node").withColumn("via", F.explode("lineage"))
     inherited = chains.join(found.withColumnRenamed("node", "via"), ["key", "via"])
-    per_node = inherited.groupBy("key", "node", "n_members", "least").agg(_joined("agreeing"), F.count("*").alias("n_found"))
+    per_node = inherited.groupBy("key", "node", "n_members", "least").agg(
+        _joined("agreeing"), F.count("*").alias("n_found")
+    )
 
     # Whatever overlaps a template overlaps all its members, so only the topmost node of a lineage counts.
     n_agreeing = F.size("agreeing").cast("bigint")
@@ -155,7 +144,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, min_words: int = 1) ->
     The widest classes are tried first, and a document that overlaps one is compared with nothing else.
     """
     index = index_items(items, min_words)
-    suspects, found = _suspects(docs, index), []
+    suspects, found = _suspects(docs, index.filters), []
     for tests in reversed(index.levels):
         found.append(materialize(_agreements(suspects, tests).select("key").distinct()))
         suspects = suspects.join(found[-1], "key", "left_anti")

@@ -4,8 +4,8 @@ A seed that occurs often is *shared*. The words under shared seeds are an item's
 *own*. Every overlap has a seed, and is found in one of three ways:
 
 1. The seed is not shared, and is indexed as it is.
-2. It is shared, and an own word agrees too. At most five words of a window differ, so one of its six longest own words
-   agrees. Each shared seed is indexed once with each of those *anchors*, and so becomes rare again.
+2. It is shared, and an own word agrees too. At most five words of a window differ, so two of its seven longest own
+   words agree, or one if it has fewer. Extended by each such *anchor*, the shared seed becomes rare again.
 3. Only stock words agree. Then the document also overlaps the item's *template*: its stock words, with blanks between.
 
 Items with the same template form a class, which is indexed like a single item at the next level. The *lineage* of an
@@ -13,6 +13,7 @@ item is its wording, its template, that one's template, and so on. At the last l
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfstats.frames import union_all
 from shelfstats.llm import seeds as spaced
 from shelfstats.llm.corpus import row_key, whole_text
+from shelfstats.llm.seeds import Hits
 from shelfstats.llm.words import in_slices
 from shelfstats.operators.skew import lookup_join
 from shelfstats.workspace import materialize
@@ -33,26 +36,64 @@ from shelfstats.workspace import materialize
 MOST_OCCURRENCES = 8
 LEVELS = 4
 _BLANK = 0
+_PASSAGES_AT_ONCE = 1_000
+
+
+class SeedFilters(NamedTuple):
+    """The ``masks`` in use, and Bloom filters of all ``plain`` seeds, and per level of the shared and extended ones."""
+
+    masks: Sequence[str]
+    plain: Broadcast
+    levels: list[tuple[Broadcast, Broadcast]]
+
+    def hits_in(self, words: np.ndarray) -> list[Hits]:
+        """Those seeds of some coded words that the index may hold."""
+        found = []
+        for mask in self.masks:
+            seeds = spaced.seeds_under(mask, words)
+            found.append(Hits(kept := spaced.passing(seeds, self.plain.value), seeds[kept]))
+        places, seeds = spaced.gathered(found)
+        for shared, extensions in self.levels:
+            chosen = spaced.passing(seeds, shared.value)[:, None]
+            for first in spaced.REACHES if len(chosen) else ():
+                seconds = np.arange(first, min(first, 0) + spaced.WINDOW_WORDS)
+                longer = spaced.extended(seeds[chosen], words, places[chosen], first, seconds).ravel()
+                kept = spaced.passing(longer, extensions.value)
+                found.append(Hits(places[chosen[kept // len(seconds), 0]], longer[kept]))
+        return found
 
 
 class ItemIndex(NamedTuple):
     """What the documents are searched for.
 
     ``levels`` hold the passages of each ``node``, a wording or a template, with the agreement ``needed``. ``members``
-    has each ``item`` with its ``n_words`` and its ``lineage`` of nodes. ``wanted`` filters seeds, plain and extended.
+    has each ``item`` with its ``n_words`` and its ``lineage`` of nodes.
     """
 
     levels: list[DataFrame]
     members: DataFrame
-    masks: Sequence[str]
-    wanted: Broadcast
+    filters: SeedFilters
+
 
+def _anchors(words: np.ndarray, is_stock: np.ndarray, needed: int) -> np.ndarray:
+    """The anchors as rows of two places in ascending order. A single word is named twice, and is part of no pair."""
+    own, width = np.where(is_stock, _BLANK, words), min(len(words), spaced.WINDOW_WORDS)
+    starts = np.flatnonzero(sliding_window_view(is_stock, width).any(axis=1))
+    longest = np.argsort(sliding_window_view(own, width)[starts])[:, max(needed - 2, 0) :] + starts[:, None]
+    is_own = own[longest] != _BLANK
+    has_room = is_own.all(axis=1)
+    singles = longest[is_own & ~has_room[:, None]]
+    pairs = np.sort(longest[has_room])[:, np.transpose(np.triu_indices(longest.shape[1], 1))].reshape(-1, 2)
+    return np.unique(np.vstack([pairs[~np.isin(pairs, singles).any(axis=1)], np.c_[singles, singles]]), axis=0)
 
-def _anchors(own: np.ndarray, needed: int) -> np.ndarray:
-    """Which own words are anchors: in each window the longest, and one more of them than words may differ there."""
-    windows, is_anchor = sliding_window_view(own, min(len(own), spaced.WINDOW_WORDS)), np.zeros(len(own), bool)
-    is_anchor[np.argsort(windows, axis=1)[:, needed - 1 :] + np.arange(len(windows))[:, None]] = True
-    return is_anchor & (own != _BLANK)
+
+def _extended(words: np.ndarray, shared: Hits, anchors: np.ndarray) -> Hits:
+    """Every shared seed with every anchor that fits into one window with it."""
+    lows = np.searchsorted(shared.places, anchors[:, 1] - spaced.REACHES[-1])
+    counts = np.maximum(np.searchsorted(shared.places, anchors[:, 0] - spaced.REACHES[0], "right") - lows, 0)
+    chosen = np.arange(counts.sum()) + np.repeat(lows + counts - np.cumsum(counts), counts)
+    places = shared.places[chosen]
+    return Hits(places, spaced.extended(shared.seeds[chosen], words, places, *anchors.repeat(counts, 0).T - places))
 
 
 def _template(words: np.ndarray, is_stock: np.ndarray, needed: int) -> np.ndarray:
@@ -66,8 +107,11 @@ def _template(words: np.ndarray, is_stock: np.ndarray, needed: int) -> np.ndarra
     return template
 
 
-def _indexed(words: np.ndarray, needed: int, shared: np.ndarray | None) -> Iterator[tuple]:
-    """The passages of one node, given the filter of shared seeds; and its template, as one without ``first``."""
+def _indexed(words: np.ndarray, needed: int, shared: np.ndarray | None) -> Iterator[Sequence]:
+    """The passages of one node, given the filter of shared seeds.
+
+    If it has any of those, one more row without ``first`` holds its template, which may be empty, and its extensions.
+    """
     hits, common, is_stock = [], [], np.zeros(len(words), bool)
     for mask in spaced.masks_for(needed):
         seeds = spaced.seeds_under(mask, words)
@@ -76,35 +120,30 @@ def _indexed(words: np.ndarray, needed: int, shared: np.ndarray | None) -> Itera
         frequent = places[:0] if shared is None else places[spaced.passing(seeds[places], shared)]
         rare = np.setdiff1d(places, frequent, assume_unique=True)
         is_stock[covered[frequent]] = True
-        hits.append((rare, seeds[rare]))
-        common.append((frequent, seeds[frequent]))
-
+        hits.append(Hits(rare, seeds[rare]))
+        common.append(Hits(frequent, seeds[frequent]))
     if is_stock.any():
-        places, seeds = map(np.concatenate, zip(*common, strict=True))
-        is_anchor = np.pad(_anchors(np.where(is_stock, _BLANK, words), needed), spaced.WINDOW_WORDS)
-        for reach in spaced.REACHES:
-            fits = is_anchor[places + reach + spaced.WINDOW_WORDS]
-            hits.append((places[fits], spaced.extended(seeds[fits], words[places[fits] + reach], reach)))
-        if len(template := _template(words, is_stock, needed)):
-            yield None, template, seeds[:0], places[:0]
+        hits.append(_extended(words, spaced.gathered(common), _anchors(words, is_stock, needed)))
+        yield None, _template(words, is_stock, needed), hits[-1].seeds, hits[-1].places
     for _, *passage in spaced.passages(words, np.array([0, len(words)]), hits):
         yield passage
 
 
 def _passages(nodes: DataFrame, shared: Broadcast | None = None) -> DataFrame:
+    schema = StructType.fromDDL(f"node bigint, needed bigint, {spaced.PASSAGE_COLUMNS}")
+    result = to_arrow_schema(schema)
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, kinds = ["node", "needed", "first", "words", "seeds", "places"], [pa.int64()] * 3 + [None] * 3
-        for batch in batches:
-            rows = [
-                (node, needed, *passage)
-                for node, needed, words in zip(*batch.select(names[:2]).to_pydict().values(), batch["words"], strict=True)
-                for passage in _indexed(words.values.to_numpy(), needed, shared and shared.value)
-            ]
-            if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True), kinds)), names)
+        rows = (
+            (node.as_py(), needed.as_py(), *passage)
+            for batch in batches
+            for node, needed, words in zip(*batch.columns, strict=True)
+            for passage in _indexed(words.values.to_numpy(), needed.as_py(), shared and shared.value)
+        )
+        for some in batched(rows, _PASSAGES_AT_ONCE):
+            yield pa.record_batch(list(map(pa.array, zip(*some, strict=True), result.types)), schema=result)
 
-    distinct = nodes.select("node", "needed", "words").distinct()
-    return materialize(distinct.mapInArrow(index, f"node bigint, needed bigint, {spaced.PASSAGE_COLUMNS}"))
+    return materialize(nodes.select("node", "needed", "words").distinct().mapInArrow(index, schema))
 
 
 def _worded(items: DataFrame) -> DataFrame:
@@ -135,17 +174,19 @@ def index_items(items: DataFrame, min_words: int) -> ItemIndex:
     members = nodes.select("item", F.size("words").cast("bigint").alias("n_words"), F.array("node").alias("lineage"))
     masks = {mask for (needed,) in nodes.select("needed").distinct().collect() for mask in spaced.masks_for(needed)}
     levels, plain = [], _passages(nodes)
-    every_seed = _seeds(plain)
+    filters = SeedFilters(sorted(masks or spaced.MASKS), spaced.seed_filter(_seeds(plain)), [])
     for level in range(1, LEVELS):
         shared = _seeds(plain).groupBy("seed").count().where(F.col("count") > MOST_OCCURRENCES)
         if shared.isEmpty():
             break
-        split = _passages(nodes, spaced.seed_filter(shared))
+        split = _passages(nodes, shared_filter := spaced.seed_filter(shared))
+        stock = split.where(F.col("first").isNull())
         levels.append(split.where(F.col("first").isNotNull()))
-        nodes = named(split.where(F.col("first").isNull()).withColumnRenamed("node", "child"), level)
+        filters.levels.append((shared_filter, spaced.seed_filter(_seeds(stock))))
+
+        nodes = named(stock.where(F.size("words") > 0).withColumnRenamed("node", "child"), level)
         at_level = members.withColumn("child", F.get("lineage", level - 1))
         joined = lookup_join(at_level, nodes.select("child", "node"), "child", "left")
         members = joined.withColumn("lineage", F.array_compact(F.array_append("lineage", F.col("node"))))
         members, plain = materialize(members.drop("child", "node")), _passages(nodes)
-    wanted = spaced.seed_filter(union_all([every_seed, *map(_seeds, levels)]))
-    return ItemIndex([*levels, plain], members, sorted(masks), wanted)
+    return ItemIndex([*levels, plain], members, filters)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ WINDOW_WORDS, AGREEING_WORDS, FEWEST_WORDS = 18, 13, 8
 # However the words that must agree lie in their window, they fill one of these masks.
 MASKS = ("11111", "111011", "1101011", "10100111")
 # How far from the start of a seed another word of its window can be.
-REACHES = range(1 - WINDOW_WORDS, WINDOW_WORDS)
+REACHES = range(min(map(len, MASKS)) - WINDOW_WORDS, WINDOW_WORDS)
 # Hits are checked in passages of so many words, so a row stays small however long the text is.
 PASSAGE_WORDS = 64
 PASSAGE_COLUMNS = "first bigint, words array<bigint>, seeds array<bigint>, places array<bigint>"
@@ -29,6 +30,13 @@ _WORD_WEIGHTS = odd_multipliers(FEWEST_WORDS, "seed word").view(np.int64)
 _REACH_WEIGHTS = odd_multipliers(len(REACHES), "further word").view(np.int64)
 
 
+class Hits(NamedTuple):
+    """Some seeds, and the numbers of the words at which they start."""
+
+    places: np.ndarray
+    seeds: np.ndarray
+
+
 def needed_agreement(n_words: int) -> int:
     """In how many words a document must agree with an item of this length."""
     return min(max(math.ceil(4 * n_words / 5), FEWEST_WORDS), AGREEING_WORDS, n_words)
@@ -59,9 +67,9 @@ def seeds_under(mask: str, words: np.ndarray) -> np.ndarray:
     return seeds
 
 
-def extended(seeds: np.ndarray, words: np.ndarray, reach: int) -> np.ndarray:
-    """The seeds with one more word each, which lies so far from their start."""
-    return seeds + words * _REACH_WEIGHTS[reach]
+def extended(seeds: np.ndarray, words: np.ndarray, starts: np.ndarray, *reaches: np.ndarray | int) -> np.ndarray:
+    """The seeds with further words taken in, which lie so far from their starts."""
+    return seeds + sum(words.take(starts + reach, mode="clip") * _REACH_WEIGHTS[reach] for reach in reaches)
 
 
 def seed_filter(seeds: DataFrame) -> Broadcast:
@@ -88,17 +96,24 @@ def passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return places
 
 
-def passages(words: np.ndarray, offsets: np.ndarray, hits: Sequence[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple]:
-    """The number of its text and the ``PASSAGE_COLUMNS`` for each passage with one of some places and their seeds.
+def gathered(hits: Sequence[Hits]) -> Hits:
+    """Several sets of hits as one, in order of place."""
+    places, seeds = map(np.concatenate, zip(*hits, strict=True))
+    order = np.argsort(places, kind="stable")
+    return Hits(places[order], seeds[order])
+
+
+def passages(words: np.ndarray, offsets: np.ndarray, hits: Sequence[Hits]) -> Iterator[tuple]:
+    """The number of its text and the ``PASSAGE_COLUMNS`` for each passage in which a hit starts.
 
     The ``words`` of a passage start at number ``first`` of its text, and reach a window beyond it on both sides.
     """
-    places, seeds = map(np.concatenate, zip(*hits, strict=True))
-    order = np.argsort(places, kind="stable")
-    owners = np.searchsorted(offsets, places[order], "right") - 1
-    places, seeds = places[order] - offsets[owners], seeds[order]
+    places, seeds = gathered(hits)
+    owners = np.searchsorted(offsets, places, "right") - 1
+    places = places - offsets[owners]
     starts = np.flatnonzero(np.diff(owners << 32 | places // PASSAGE_WORDS, prepend=-1))
     for low, high in pairwise([*starts, len(owners)]):
-        own, start = words[offsets[owners[low]] : offsets[owners[low] + 1]], places[low] // PASSAGE_WORDS * PASSAGE_WORDS
+        own = words[offsets[owners[low]] : offsets[owners[low] + 1]]
+        start = places[low] - places[low] % PASSAGE_WORDS
         first, end = max(start - WINDOW_WORDS, 0), start + PASSAGE_WORDS + WINDOW_WORDS
         yield owners[low], first, own[first:end], seeds[low:high], places[low:high]
