@@ -84,7 +84,7 @@ def _identity(page: dict, digest: bytes) -> tuple[str, str, str]:
     return f"<{record_id.urn}>", url, time
 
 
-def _record(page: dict, payload: bytes, digest: bytes, original: dict | None) -> bytes:
+def _record(page: dict, payload: bytes, digest: bytes, original: dict | None = None) -> bytes:
     record_id, url, time = _identity(page, digest)
     is_revisit = original not in (None, page)
     fields = {
@@ -127,23 +127,28 @@ def _archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch({"line": [members[:-1]]})
 
 
+def _with_originals(described: DataFrame, revisit_bytes: int) -> DataFrame:
+    """Add the ``original`` page of each shared payload. Only pages that share one can be shuffled."""
+    groups = described.where(F.length("payload") >= revisit_bytes).groupBy("digest")
+    counted = groups.agg(F.min("page").alias("original"), F.count("*").alias("n_pages"))
+    originals = materialize(counted.where(F.col("n_pages") > 1).drop("n_pages"))
+    if originals.isEmpty():
+        return described
+    unique, suspects = sift(described, originals, "digest")
+    decided = lookup_join(suspects, originals, "digest", "left", keys_like=described)
+    return unique.unionByName(decided, allowMissingColumns=True)
+
+
 def write_archives(
     pages: DataFrame, folder: str, captured_at: Column, *, revisit_bytes: int = DEFAULT_REVISIT_BYTES
 ) -> None:
     """Write a record for every page into the new ``folder``, one ``.warc.gz`` file for each task.
 
-    Copies of a payload of at least ``revisit_bytes`` become revisits. Only digests are grouped to find them, and only
-    the pages that share one can be shuffled.
+    Copies of a payload of at least ``revisit_bytes`` become revisits.
     """
-    spark, described = pages.sparkSession, _described(pages, captured_at)
-    groups = described.where(F.length("payload") >= revisit_bytes).groupBy("digest")
-    shared = groups.agg(F.min("page").alias("original"), F.count("*").alias("n_pages")).where(F.col("n_pages") > 1)
+    spark = pages.sparkSession
     with temporary_steps():
-        originals, records = materialize(shared.drop("n_pages")), described
-        if not originals.isEmpty():
-            records, suspects = sift(described, originals, "digest")
-            originals = lookup_join(suspects, originals, "digest", "left", keys_like=described)
-        lines = records.unionByName(originals, allowMissingColumns=True).mapInArrow(_archive_lines, "line binary")
+        lines = _with_originals(_described(pages, captured_at), revisit_bytes).mapInArrow(_archive_lines, "line binary")
         lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
     parts = [f"{folder}/{name}" for name in files.names_in(spark, folder) if name.endswith(".txt")]
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:

@@ -20,7 +20,10 @@ from shelfstats.schemas import BIGINT, INT, STRING, columns
 from shelfstats.workspace import materialize
 
 # Scheme, login, "www", host, port, path and query; the groups are the last four.
-_URL = r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?([^/?#]*?)(?::80|:443|(:[0-9]+))?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+_URL = (
+    r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?"
+    r"([^/?#]*?)(?::80|:443|(:[0-9]+))?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+)
 _CARRIES = columns(**{SLICE: INT}, _rows_before=BIGINT, _open_key=STRING, _open_captures=BIGINT, _open_digest=STRING)
 
 

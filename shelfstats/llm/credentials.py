@@ -52,8 +52,8 @@ _PASSCODE_NAMES = f"{_SECRET_NAMES}|passphrase|pass|pwd|pin|auth|key"
 _UNQUOTED = r"""[^\s"',;]+"""
 # What follows an opening quote, up to the closing one or the end of the line. A quote that seems to close is none.
 _QUOTED = "|".join(rf"(?<={quote})(?![\s,;)\]}}])(?:[^{quote}\\\r\n]++|\\[^\r\n])++" for quote in "\"'")
-# All up to white space, but for the punctuation with which a value can be followed.
-_TO_ITS_END = r"""\S*[^\s"',;)\]}]"""
+# All up to white space or a double quote, but for the punctuation with which a value can be followed.
+_TO_ITS_END = r"""[^\s"]*[^\s"',;)\]}]"""
 # Six characters, one of which would end a basic value; and such a value, a space, or a digit and a letter among them.
 _MORE_THAN_BASIC = "^(?=.{6})(?=.*[^A-Za-z0-9+/_.=-])(?:[A-Za-z0-9+/_.=-]{6}|.* |(?=.*[0-9]).*[A-Za-z])"
 _WORD_START = "(?<![A-Za-z0-9])"

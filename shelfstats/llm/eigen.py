@@ -43,7 +43,7 @@ class Tridiagonal(NamedTuple):
     def solve(self, shift: float, target: np.ndarray) -> np.ndarray:
         """The vector that the matrix, less ``shift`` on its diagonal, maps to ``target``, by partial pivoting.
 
-        A pivot that vanishes is taken to be a rounding error, so that an eigenvalue gives a huge multiple of its vector.
+        A pivot that vanishes counts as a rounding error, so that an eigenvalue gives a huge multiple of its vector.
         """
         diagonal, beside, target = (self.diagonal - shift).tolist(), [*self.beside.tolist(), 0.0], target.tolist()
         # A row holds the entries of three neighbouring columns, and its part of the target.

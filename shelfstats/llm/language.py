@@ -94,7 +94,8 @@ class LanguageModel:
         entries = np.zeros((2, count + 1, self.network.inputs.shape[2]), np.float32)
         runners, is_read = np.arange(0, count, count // _WINDOWS_AT_ONCE + 1), np.zeros(count + 1, bool)
         while len(runners):
-            exits = self.network.exits(windows.matrix(runners), windows.matrix(count - 1 - runners), entries[:, runners])
+            forward, backward = windows.matrix(runners), windows.matrix(count - 1 - runners)
+            exits = self.network.exits(forward, backward, entries[:, runners])
             exits *= goes_on[:, runners, None]
             is_read[runners] = True
             runners = runners + 1

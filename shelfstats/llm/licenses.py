@@ -59,7 +59,10 @@ TEMPLATES = {
     ),
     "cc-by": ("licensed under ... CC BY", "licensed under ... Creative Commons Attribution"),
     "cc-by-nc": ("licensed under ... CC BY-NC", "licensed under ... Creative Commons Attribution-NonCommercial"),
-    "cc-by-nd": ("licensed under ... CC BY ... ND", "licensed under ... Creative Commons Attribution ... NoDerivatives"),
+    "cc-by-nd": (
+        "licensed under ... CC BY ... ND",
+        "licensed under ... Creative Commons Attribution ... NoDerivatives",
+    ),
     "cc-by-sa": ("licensed under ... CC BY ... SA", "licensed under ... Creative Commons Attribution ... ShareAlike"),
     "gpl": (
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
@@ -218,7 +221,8 @@ def scan_licenses(docs: DataFrame, templates: Templates = TEMPLATES, percent: in
     read = materialize(_read(docs, templates))
     match = F.struct("label", "score", F.filter("shared", lambda token: ~token.contains(" ")).alias("words"))
     blocks = _similar_blocks(read, templates, percent).repartition("key").groupBy("key", "block")
-    standing = blocks.agg(F.collect_set(match).alias("matches")).select("key", F.inline(F.filter("matches", _stands_alone)))
+    matches = blocks.agg(F.collect_set(match).alias("matches"))
+    standing = matches.select("key", F.inline(F.filter("matches", _stands_alone)))
     found = standing.groupBy("key").agg(F.collect_set("label").alias("labels"), F.max("score").alias("score"))
     labels = F.sort_array(F.array_union("phrase_labels", or_empty("labels")))
     scanned = read.drop("blocks").join(found, "key", "left").withColumn("labels", labels).fillna(0.0, "score")

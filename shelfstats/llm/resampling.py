@@ -8,7 +8,7 @@ are whole thousandths, so sums do not depend on their order and a draw can be re
 Words are runs of ASCII letters and digits and of anything beyond ASCII, with A to Z in lower case. A null or empty
 text has no features and weight 0. A null ``doc_id`` takes the noise of an empty one. Of equal scores the smaller id
 ranks first, and null before all. Repeated rows each count, in either table, and take consecutive ranks. An empty
-target makes all buckets equally wanted. Long texts, empty tables and other columns are treated as the package describes.
+target wants all buckets alike. Long texts, empty tables and other columns are treated as the package describes.
 """
 
 from collections.abc import Iterator
@@ -165,6 +165,7 @@ def resample(
     docs: DataFrame, importance: Importance, percent: float = 10, *, min_words: int = 20, seed: int = 0
 ) -> DataFrame:
     """The rows that ``draw_documents`` draws, with all their columns. Those with equal id and text stay together."""
-    drawn = materialize(_ranked(docs, importance, percent, min_words, seed).dropna(subset="rank").select("key").distinct())
+    ranked = _ranked(docs, importance, percent, min_words, seed)
+    drawn = materialize(ranked.dropna(subset="rank").select("key").distinct())
     _, suspects = sift(keyed_rows(docs), drawn, "key")
     return lookup_join(suspects, drawn, "key", "left_semi", keys_like=keyed_rows(docs)).select("row.*")

@@ -175,7 +175,8 @@ spellings AS (
     FROM (FROM words UNION ALL BY NAME FROM wanted) GROUP BY word),
 buckets AS (
     SELECT *, xor(4294967295, list_reduce(
-        [4294967295] || bytes, lambda crc, byte: xor(crc >> 8, {_CRC_TABLE}[(xor(crc, byte) & 255) + 1]))) % 10000 AS bucket
+        [4294967295] || bytes, lambda crc, byte: xor(crc >> 8, {_CRC_TABLE}[(xor(crc, byte) & 255) + 1])
+    )) % 10000 AS bucket
     FROM spellings),
 gains AS (
     SELECT word, floor(1000 * ln((sum(wanted) OVER own + 1)::DOUBLE * (sum(usual) OVER () + 10000)
@@ -183,9 +184,11 @@ gains AS (
     FROM buckets WINDOW own AS (PARTITION BY bucket)),
 scored AS (
     SELECT doc_id, count(word) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
-           weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE + 0.5) / 2 ** 32)))::BIGINT AS score
+           ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS lot,
+           weight + floor(-1000 * ln(-ln((lot + 0.5) / 2 ** 32)))::BIGINT AS score
     FROM documents LEFT JOIN (words JOIN gains USING (word)) USING (doc_id) GROUP BY doc_id)
-SELECT *, CASE WHEN n_features >= 20 AND row_number() OVER best <= count(*) OVER alike // 10
-               THEN row_number() OVER best END AS rank
+SELECT * EXCLUDE (lot),
+       CASE WHEN n_features >= 20 AND row_number() OVER best <= count(*) OVER alike // 10
+            THEN row_number() OVER best END AS rank
 FROM scored WINDOW alike AS (PARTITION BY n_features >= 20), best AS (alike ORDER BY score DESC, doc_id)
 """

@@ -148,7 +148,8 @@ def test_spellings_of_a_url_share_a_key(spark):
         "about:blank": "about:blank",
         None: "",
     }
-    assert dict(rows_of(frame(spark, "url string", [(url,) for url in keys]).select("url", url_key("url").alias("key")))) == keys
+    urls = frame(spark, "url string", [(url,) for url in keys])
+    assert dict(rows_of(urls.withColumn("key", url_key("url")))) == keys
 
 
 @settings(deadline=None)
@@ -182,8 +183,10 @@ def test_histories_equal_a_plain_sort_even_across_many_ranges(large_scale, folde
 
 def test_the_files_of_a_cdxj_index_are_sorted_and_point_to_the_records(large_scale, folder, crawl, tmp_path):
     write_cdxj(read_archives(large_scale, folder), f"{tmp_path}/index")
-    lines = [line.split(" ", 2) for part in sorted(tmp_path.glob("index/part-*")) for line in part.read_text().splitlines()]
-    assert [line[:2] for line in lines] == sorted([f"example,{url[7:-9]})/", f"{t:%Y%m%d%H%M%S}"] for _, url, _, t in crawl)
+    parts = sorted(tmp_path.glob("index/part-*"))
+    lines = [line.split(" ", 2) for part in parts for line in part.read_text().splitlines()]
+    expected = sorted([f"example,{url[7:-9]})/", f"{time:%Y%m%d%H%M%S}"] for _, url, _, time in crawl)
+    assert [line[:2] for line in lines] == expected
     for details in (json.loads(line[2]) for line in lines[::50]):
         with open(f"{folder}/{details['filename']}", "rb") as archive:
             archive.seek(int(details["offset"]))

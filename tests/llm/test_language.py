@@ -5,7 +5,13 @@ import pyarrow as pa
 import pytest
 
 from shelfstats.llm.gru import PADDING, ByteGru
-from shelfstats.llm.language import WINDOW_BYTES, LanguageModel, identify_languages, language_spans, train_language_model
+from shelfstats.llm.language import (
+    WINDOW_BYTES,
+    LanguageModel,
+    identify_languages,
+    language_spans,
+    train_language_model,
+)
 from tests.llm.support import DOCUMENTS, ODD_IDS, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import frame, rows_of
 
@@ -81,7 +87,7 @@ def test_scores_equal_a_plain_run_over_each_whole_text(model, shut):
 
 
 def test_training_sees_the_far_end_of_a_long_text(spark):
-    rows = [(n, "1 " * 2_000 + prose(n, 600, letters), lang, None, None) for n, (lang, letters) in enumerate(ALPHABETS.items())]
+    rows = [(0, "1 " * 2_000 + prose(0, 600, letters), lang, None, None) for lang, letters in ALPHABETS.items()]
     learned = train_language_model(frame(spark, DOCUMENTS, rows), bytes_per_language=1, steps=60)
     texts = pa.array([prose(50, 40, letters) for letters in ALPHABETS.values()])
     assert learned.probabilities(texts).argmax(axis=1).tolist() == [0, 1, 2]

@@ -84,13 +84,17 @@ def test_every_licence_of_a_sentence_counts_but_no_part_of_one_and_no_prose(spar
 
 def test_labels_equal_those_of_a_plain_comparison_with_every_template(spark):
     chance, templates = random.Random(0), [(label, text) for label, texts in TEMPLATES.items() for text in texts]
-    blocks = [" or ".join(text for _, text in chance.sample(templates, n % 3 + 1)).replace("...", "") for n in range(200)]
+    notices = [text.replace("...", "") for _, text in templates]
+    blocks = [" or ".join(chance.sample(notices, n % 3 + 1)) for n in range(200)]
 
     def labels(block):
         found = [(label, words_of(block) & words_of(text), containment(block, text)) for label, text in templates]
         found = [match for match in found if match[2] >= Fraction(9, 10)]
-        beaten = [one for one in found for _, words, score in found if one[1] < words or one[1] == words and one[2] < score]
-        return {label for label, *_ in (match for match in found if match not in beaten)}
+        return {
+            label
+            for label, own, own_score in found
+            if not any(own < words or (own == words and own_score < score) for _, words, score in found)
+        }
 
     scanned = rows_of(scan_licenses(documents(spark, blocks)), "doc_id", "labels", "phrase_labels")
     assert [found for _, found, _ in scanned] == [sorted(labels(blocks[n]) | set(named)) for n, _, named in scanned]

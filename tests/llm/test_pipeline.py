@@ -86,7 +86,8 @@ def test_a_finished_run_leaves_no_intermediate_table(spark, tmp_path, is_kept):
     before = set(workspace.glob("*"))
     pieces = corpus_pipeline.run(spark, folder, f"{tmp_path}/output" if is_kept else None)
     assert rows_of(pieces, "doc_id") == [(0,)]
-    assert [path.name.partition("-")[0] for path in set(workspace.glob("*")) - before] == ([] if is_kept else ["packing"])
+    left = [path.name.partition("-")[0] for path in set(workspace.glob("*")) - before]
+    assert left == ([] if is_kept else ["packing"])
 
 
 def test_secrets_are_redacted_whole_and_plain_links_stay(spark):
@@ -103,4 +104,5 @@ def test_secrets_are_redacted_whole_and_plain_links_stay(spark):
         f"Fixed in {'0123abcd' * 5}, see https://git.example/x": "Fixed in [REDACTED], see https://git.example/x",
         'ask("Your password: ") or fail("no")': 'ask("Your password: ") or fail("no")',
     }
-    assert rows_of(corpus_pipeline.redact_secrets(spark, documents(spark, list(cleaned)), "")) == [*enumerate(cleaned.values())]
+    redacted = corpus_pipeline.redact_secrets(spark, documents(spark, list(cleaned)), "")
+    assert rows_of(redacted) == [*enumerate(cleaned.values())]

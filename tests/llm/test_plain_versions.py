@@ -41,7 +41,7 @@ TABLES = {
         "doc_id bigint, quality int, toxic int",
         [(n, int(n % 4 > 0), int(n % 5 == 0)) for n in [*range(10, 310), 10]] + [(None, 1, 1), (4, None, None)],
     ),
-    "benchmark": ("item_id bigint, text string", [(None, made_up_text(11)), (1, None), (2, ""), (3, "a b"), (3, "a b")]),
+    "benchmark": ("item_id bigint, text string", [(None, made_up_text(11)), (1, None), (2, ""), *[(3, "a b")] * 2]),
     "pages": (
         "page_id bigint, url string, html string",
         [(n, None if n % 5 else f"http://{n}.example", prose(n % 7, 9 * (n % 7)) if n else None) for n in range(30)],
@@ -75,7 +75,11 @@ def reports(spark, tmp_path_factory, models):
     def recording(train):
         return lambda *arguments: models.setdefault(train.__name__, train(*arguments))
 
-    trainers = {"train_language_model": queries, "train_quality_model": quality_classifier, "train_from_labels": toxicity}
+    trainers = {
+        "train_language_model": queries,
+        "train_quality_model": quality_classifier,
+        "train_from_labels": toxicity,
+    }
     with pytest.MonkeyPatch.context() as patch:
         for name, module in trainers.items():
             patch.setattr(module, name, recording(getattr(module, name)))
@@ -99,11 +103,13 @@ def test_languages_equal_a_byte_by_byte_run_of_the_network(reports, models):
             assert (row.lang_pred, row.score) == ("und", 0)
         elif len(texts[row.doc_id]) < 1_000:
             expected = plain_probabilities(model.network, texts[row.doc_id])
-            assert row.lang_pred == model.languages[expected.argmax()] and row.score == pytest.approx(max(expected), 1e-4)
+            assert row.lang_pred == model.languages[expected.argmax()]
+            assert row.score == pytest.approx(max(expected), abs=1e-4)
 
 
 def test_pieces_equal_those_of_the_tokenizer_and_sequences_those_of_a_plain_packer(reports):
-    tokenizer, pieces, expected = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER))), reports[queries.packed_pieces], []
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.TOKENIZER)))
+    pieces, expected = reports[queries.packed_pieces], []
     for doc_id, text in TEXTS:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for number, start in enumerate(range(0, len(ids), 2_048)):
@@ -135,7 +141,7 @@ def test_shards_equal_dealing_out_the_slots_from_the_largest(reports):
     found = Counter((row.doc_id, row.size, row.text_crc32, row.shard) for row in rows)
     assert found == Counter((*record, shards[slot]) for *record, slot in records)
     counts = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, place) for n in range(16) for place in range(counts[n])]
+    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(16) for slot in range(counts[n])]
 
 
 def plain_quality(model, text):
@@ -157,16 +163,17 @@ def plain_quality(model, text):
 
 
 def test_quality_scores_equal_plain_counting(reports, models):
-    model, texts = models["train_quality_model"], dict(TEXTS)
-    for row in reports[queries.quality_scores]:
+    model, texts, rows = models["train_quality_model"], dict(TEXTS), reports[queries.quality_scores]
+    for row in rows:
         assert row.score == pytest.approx(plain_quality(model, texts[row.doc_id]), abs=1e-4)
         assert row.predicted == (row.score >= 0.5)
-    assert len({round(row.score, 2) for row in reports[queries.quality_scores]}) > 5
+    assert all(row.predicted == (row.doc_id % 4 > 0) for row in rows if (row.doc_id or 0) > 9)
 
 
 def plain_toxicity(tagger, text):
     """Forward and backward sums, word by word, each kept as the odds of tag 1."""
-    weights, (bias, coupling) = Counter(dict(zip(tagger.features.to_pylist(), tagger.weights, strict=False))), tagger.chain
+    weights = Counter(dict(zip(tagger.features.to_pylist(), tagger.weights, strict=False)))
+    bias, coupling = tagger.chain
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     own = [math.exp(bias + weights[f"={w}"] + sum(weights[w[:n]] for n in (4, 5, 6, 7) if len(w) >= n)) for w in words]
 

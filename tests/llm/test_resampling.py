@@ -27,7 +27,7 @@ def plain_draw(docs, target, max_words, n_buckets, percent=10, min_words=20, see
 
     def buckets(text):
         words = words_of(text)
-        runs = (words[start : start + size] for size in range(1, max_words + 1) for start in range(len(words) - size + 1))
+        runs = (words[n : n + size] for size in range(1, max_words + 1) for n in range(len(words) - size + 1))
         return [zlib.crc32(b" ".join(run)) % n_buckets for run in runs]
 
     usual = Counter(bucket for _, text in docs for bucket in buckets(text))
@@ -96,7 +96,8 @@ def test_odd_rows_are_all_scored_and_the_drawn_ones_keep_their_columns(spark):
 def test_empty_tables_give_defined_results(spark):
     docs, nothing = documents(spark, [PLAIN]), no_documents(spark)
     assert draw_documents(nothing, fit_importance(nothing, docs)).isEmpty()
-    assert Counter(rows_of(draw_documents(docs, fit_importance(docs, nothing)))) == plain_draw([(0, PLAIN)], [], 2, 10_000)
+    aimless = draw_documents(docs, fit_importance(docs, nothing))
+    assert Counter(rows_of(aimless)) == plain_draw([(0, PLAIN)], [], 2, 10_000)
 
 
 def test_a_saved_model_has_the_same_gains(spark, tmp_path):

@@ -100,7 +100,13 @@ def test_odd_rows_are_dropped_or_projected_and_keep_their_columns(spark):
 
 @pytest.mark.parametrize(
     ("vectors", "n_components"),
-    [([], 0), ([[]], 0), ([[1.0, 2.0]] * 3, 0), ([[0.1 * n, 0.3 * n, 1.0] for n in range(9)], 1), (np.eye(4).tolist(), 3)],
+    [
+        ([], 0),
+        ([[]], 0),
+        ([[1.0, 2.0]] * 3, 0),
+        ([[0.1 * n, 0.3 * n, 1.0] for n in range(9)], 1),
+        (np.eye(4).tolist(), 3),
+    ],
     ids=["no rows", "no dimensions", "one vector", "a line", "equal variances"],
 )
 def test_only_directions_with_variance_become_components(spark, tmp_path, vectors, n_components):
