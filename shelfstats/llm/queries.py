@@ -140,7 +140,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
-    """Every one of the ``pages`` as it is read back from the archives written to ``output``, and its place in their index."""
+    """All ``pages`` as they are read back from archives written to ``output``, with their places in the index."""
     archives = output or new_folder(spark, "archives")
     # The table does not say when its pages were fetched.
     write_archives(read_table(spark, folder, "pages"), archives, captured_at=F.lit(None))
@@ -148,17 +148,6 @@ def archived_pages(spark: SparkSession, folder: str, *, output: str | None = Non
     return capture_histories(read_archives(spark, archives)).select(*recorded, "url_key", "position", "capture_no")
 
 
-def _squared_deviation(model: whitening.Whitening) -> Column:
-    """The squared distance of the whole numbers ``x`` from their mean, times the count squared; null beyond 64 bits."""
-
-    def square(entry: Column, total: Column) -> Column:
-        difference = F.try_subtract(F.try_multiply(entry, F.lit(model.count)), total)
-        return F.try_multiply(difference, difference)
-
-    sums = F.lit([int(total) if abs(total) < 2**53 else None for total in model.sums]).cast("array<bigint>")
-    return F.aggregate(F.zip_with("x", sums, square), F.lit(0).cast("bigint"), F.try_add)
-
-
 def whitened_embeddings(spark: SparkSession, folder: str, *, n_components: int = 4) -> DataFrame:
     """All ``embeddings``, rounded down to steps of 1/256, on each leading component of the distinct ones."""
     embeddings = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
@@ -166,7 +155,7 @@ def whitened_embeddings(spark: SparkSession, folder: str, *, n_components: int =
     rows = materialize(embeddings.select("vec_id", steps.alias("x")))
     vectors = whitening.fit_list(rows, "x")
     model = whitening.fit_whitening(vectors, n_components)
-    projected = whitening.whiten(rows, model, "x").select("vec_id", "whitened", _squared_deviation(model).alias("deviation"))
+    projected = whitening.whiten(rows, model, "x").withColumn("deviation", whitening.exact_deviation(model, "x"))
     return projected.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

@@ -7,11 +7,13 @@ A vector that is null, or holds a null or non-finite entry, is not *usable*: it
 dropped. One that is shorter than the longest of the fit ends in zeros, and entries beyond that length are ignored.
 A repeated vector counts once in a fit unless that is turned off, and each of its rows is projected. Equal eigenvalues
 get any orthogonal pair of vectors. Directions without variance give no component, so an empty table or a single
-vector gives none at all. Other columns pass through, whatever their names, except that the result replaces its namesake.
+vector gives none at all. Other columns pass through, whatever their names; only the result's own is replaced.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -63,7 +65,7 @@ def is_usable(vector: Column | str) -> Column:
     """The vector is there, and all its entries are finite numbers."""
     entries = (F.col(vector) if isinstance(vector, str) else vector).cast("array<double>")
     # A search that fails in an array with a null gives null.
-    has_flaw = F.array_contains(entries, np.nan) | F.array_contains(entries, np.inf) | F.array_contains(entries, -np.inf)
+    has_flaw = reduce(or_, (F.array_contains(entries, flaw) for flaw in (np.nan, np.inf, -np.inf)))
     return has_flaw.eqNullSafe(False)
 
 
@@ -113,11 +115,11 @@ def _summed(vectors: DataFrame, term: Callable[[pa.Array], np.ndarray]) -> np.nd
     n_tasks = _TASKS_PER_CORE * vectors.sparkSession.sparkContext.defaultParallelism
     partial = vectors.select("vector").coalesce(n_tasks).mapInArrow(add_batches, schema)
     total = partial.groupBy("row").applyInArrow(add_tasks, schema).toArrow().sort_by("row")
-    return pc.list_flatten(total["entries"]).to_numpy().reshape(len(total), -1)
+    return pc.list_flatten(total["entries"]).to_numpy().reshape(len(total) or 1, -1)
 
 
 def moments(vectors: DataFrame) -> Moments:
-    """The moments of a ``fit_list``. Vectors are centred before they are multiplied, so a large mean costs no digits."""
+    """The moments of a ``fit_list``. Centring comes before multiplying, so a large mean costs no digits."""
     (dimensions,) = vectors.select(F.size("vector")).first() or (0,)
     if not dimensions:
         return Moments(vectors.count(), np.zeros(0), np.zeros((0, 0)))
@@ -143,21 +145,53 @@ def fit_whitening(vectors: DataFrame, n_components: int = MAX_DIMENSIONS) -> Whi
     return Whitening(count, sums, components[is_real], variances[is_real], float(covariance.trace()))
 
 
+def _projector(rows: DataFrame, model: Whitening) -> Callable[[pa.Array], np.ndarray]:
+    mean, projection = model.sums / max(model.count, 1), rows.sparkSession.sparkContext.broadcast(model.projection())
+    return lambda vectors: (_matrix(vectors, len(mean)) - mean) @ projection.value
+
+
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding", result: str = "whitened") -> DataFrame:
     """The rows with a usable vector, and in ``result`` its coordinates on the components. Nothing is shuffled."""
-    mean, projection = model.sums / max(model.count, 1), rows.sparkSession.sparkContext.broadcast(model.projection())
+    project = _projector(rows, model)
 
     @F.arrow_udf("array<double>")
-    def project(vectors: pa.Array) -> pa.Array:
-        return _as_lists((_matrix(vectors, len(mean)) - mean) @ projection.value)
+    def coordinates(vectors: pa.Array) -> pa.Array:
+        return _as_lists(project(vectors))
+
+    return rows.where(is_usable(rows[column])).withColumn(result, coordinates(rows[column]))
+
 
-    return rows.where(is_usable(rows[column])).withColumn(result, project(rows[column]))
+def exact_deviation(model: Whitening, column: str) -> Column:
+    """For vectors of whole numbers: the squared distance from the mean, times the squared count, without rounding.
+
+    It is null if it does not fit 64 bits, or if a sum is too large for a double to hold exactly.
+    """
+    count, sums = model.count, model.sums
+
+    @F.arrow_udf("bigint")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        differences = count * _matrix(vectors, len(sums)) - sums
+        fits = (np.square(differences).sum(axis=1) < 1.5 * 2**63) & (np.abs(sums) < 2**52).all()
+        total = np.square(np.where(fits[:, None], differences, 0).astype(np.int64)).sum(axis=1)
+        return pa.array(total, mask=~fits | (total < 0))
+
+    return deviation(column)
 
 
 def identity_error(vectors: DataFrame, model: Whitening) -> float:
-    """How far the covariance of a whitened ``fit_list`` is from the identity, at most.
+    """How far the covariance of a whitened ``fit_list`` is from the identity, at most; 0 for an empty one.
 
     On the fitted vectors this checks the fit. On later ones it says whether the embeddings have drifted.
     """
-    covariance = moments(whiten(vectors, model, "vector", "vector")).covariance
-    return float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+    project = _projector(vectors, model)
+
+    def products(batch: pa.Array) -> np.ndarray:
+        """Whitening has centred the vectors. A column of ones counts them, and sums what is left of their mean."""
+        whitened = np.c_[np.ones(len(batch)), project(batch)]
+        return whitened.T @ whitened
+
+    if not (totals := _summed(vectors, products)).size:
+        return 0.0
+    mean = totals[0, 1:] / totals[0, 0]
+    covariance = totals[1:, 1:] / totals[0, 0] - np.outer(mean, mean)
+    return float(np.abs(covariance - np.eye(len(mean))).max(initial=0))
