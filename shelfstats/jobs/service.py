@@ -64,7 +64,8 @@ class Subscribers:
 
         An import is tried once for each start, because it mutes the notifications of its cycle.
         """
-        queue_requests(store, self.outbox, self.options, self.graph.links() if self.graph else None)
+        links = self.graph.links() if self.graph and self.options.lanes > 1 else None
+        queue_requests(store, self.outbox, self.options, links)
         self.options = replace(self.options, initial_import=False)
         deliver(self.outbox, self.transport, self.pace)
         if self.graph:

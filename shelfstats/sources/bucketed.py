@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,12 +17,14 @@ from pyspark.sql.types import StructType
 
 from shelfstats import files
 from shelfstats.frames import no_rows, union_all
-from shelfstats.operators.skew import shuffle_partitions
+from shelfstats.operators.skew import is_small, shuffle_partitions
 from shelfstats.schemas import DELETED, NEW, UPDATED
 from shelfstats.sources.retention import claim
 from shelfstats.sources.versioned import Version, VersionedTable
 
 _LAYOUT_FILE = "_layout.json"
+# Folders never change, so the plans of so many are kept for the next read.
+_MOST_OPENED = 50
 # Each row group gets the smallest of these filters, from 2 KB to 4 MB, that holds its keys.
 _FILTER_SIZES = {
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -58,10 +59,16 @@ class BucketedTable(VersionedTable):
         path = f"{self.path}/{folder}/{_LAYOUT_FILE}"
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        """One per shuffle partition, but a table that could be broadcast gets no more than there are cores."""
+        allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        most = self.spark.sparkContext.defaultParallelism if is_small(rows) else allowed
+        return min(shuffle_partitions(self.spark), most)
+
     def _write(self, rows: DataFrame, schema: StructType, onto: Version) -> str:
         folder, are_changes = self._new_folder(onto), "change_type" in schema.names
         earlier = [*onto.row_folders, *onto.change_folders] if are_changes else []
-        n_buckets = (earlier and self._layout(earlier[0]).get("buckets")) or shuffle_partitions(self.spark)
+        n_buckets = (earlier and self._layout(earlier[0]).get("buckets")) or self._buckets_for(rows)
 
         # Counts are exact only in a job's last stage, whose tasks are never counted twice.
         seen, change_type = Observation(), F.col("change_type") if are_changes else F.lit(NEW)
@@ -72,12 +79,11 @@ class BucketedTable(VersionedTable):
         options = {**_FILTER_SIZES, f"parquet.bloom.filter.enabled#{self.key[0]}": "true", "path": path}
         with _catalog_name(self.spark) as name:
             dealt.write.bucketBy(n_buckets, *self.key).sortBy(*self.key).saveAsTable(name, "parquet", **options)
-            self._opened[folder] = self._planned(name)
+            self._plan(folder, name)
         files.publish_json(self.spark, f"{path}/{_LAYOUT_FILE}", {"buckets": n_buckets, "counts": seen.get})
         return folder
 
     def _rewrite(self, rows: DataFrame, onto: Version) -> str:
-        self._opened.clear()
         return self._write(rows, self.schema, onto)
 
     def _scan(self, folders: Sequence[str], schema: StructType, buckets: list[int] | None = None) -> DataFrame:
@@ -92,11 +98,17 @@ class BucketedTable(VersionedTable):
         layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {n_buckets:d} BUCKETS"
         with _catalog_name(self.spark) as name:
             self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION ?", [path])
-            return self._opened.setdefault(folder, self._planned(name))
+            return self._plan(folder, name)
 
-    def _planned(self, name: str) -> DataFrame:
+    def _plan(self, folder: str, name: str) -> DataFrame:
         """A table's rows, with key columns that no longer name it. Only then does a union of tables keep their buckets.
 
         The optimizer would undo a plain renaming, but not one that adds metadata.
         """
-        return reduce(lambda rows, key: rows.withMetadata(key, {"bucketed": True}), self.key, self.spark.table(name))
+        rows = self.spark.table(name)
+        for key in self.key:
+            rows = rows.withMetadata(key, {"bucketed": True})
+        if len(self._opened) >= _MOST_OPENED:
+            self._opened.clear()
+        self._opened[folder] = rows
+        return rows

@@ -45,7 +45,7 @@ class GraphStore:
     def links(self) -> DataFrame:
         """The triples that link publications to titles, which no update changes. Fails before the first load."""
         if not self.is_loaded():
-            raise ValueError("Load the catalogue graph before applying cycles to it")
+            raise ValueError("Load the catalogue graph before asking for its links")
         return self._loaded.read().where(is_link())
 
     def replace(self, triples: DataFrame) -> DataFrame:
