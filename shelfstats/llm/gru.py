@@ -32,17 +32,49 @@ class ByteGru(NamedTuple):
 
     def probabilities(self, windows: np.ndarray, entries: np.ndarray | int = 0) -> np.ndarray:
         """For windows of shape (time, window), each position's class probabilities as (time, class, window)."""
-        return self._read_out(self._states(windows, windows, entries))
+        return self.read_out(self.states(windows, windows, entries))
 
-    def exits(self, forward: np.ndarray, backward: np.ndarray, entries: np.ndarray | int = 0) -> np.ndarray:
-        """The states, as (direction, window, unit), after reading some windows forward and as many backward."""
-        return self._states(forward, backward, entries)[-1]
+    def states(self, forward: np.ndarray, backward: np.ndarray, entries: np.ndarray | int = 0) -> np.ndarray:
+        """The states, as (step, direction, window, unit), while some windows are read forward and as many backward.
+
+        They are those of ``_steps``, computed in place, since scoring a corpus spends most of its time here. Each gate
+        divides by ``1 + exp(-x)``, ``tanh(x)`` is ``2 / (1 + exp(-2x)) - 1``, and the factors are in the weights.
+        """
+        factors = np.float32([-1, -1, -2])[:, None, None]
+        inputs, recurrent = self._gated_inputs() * factors, self.recurrent * factors[:, None]
+        states = np.empty((len(forward) + 1, 2, forward.shape[1], inputs.shape[2]), inputs.dtype)
+        states[0] = entries
+        given, carried = np.empty((2, 3, *states[0].shape), inputs.dtype)
+        gates, (update, reset, change) = given[:2], given
+        with np.errstate(over="ignore"):
+            for symbols, before, state in zip(_both_ways(forward, backward), states[:-1], states[1:], strict=True):
+                inputs.take(symbols, axis=1, out=given, mode="clip")
+                np.matmul(before, recurrent, out=carried)
+                gates += carried[:2]
+                np.exp(gates, out=gates)
+                gates += 1
+                change += np.divide(carried[2], reset, out=reset)
+                np.exp(change, out=change)
+                change += 1
+                np.divide(2, change, out=change)
+                change -= 1
+                change -= before
+                change /= update
+                np.add(before, change, out=state)
+        return states[1:]
+
+    def read_out(self, states: np.ndarray) -> np.ndarray:
+        """The ``probabilities`` that follow from the ``states`` of the same windows in both directions."""
+        votes = self.outputs @ states.swapaxes(2, 3)
+        logits = votes[:, 0] + votes[::-1, 1] + self.bias
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray, entries: np.ndarray | int = 0) -> "ByteGru":
         """The gradient of the mean cross-entropy of all bytes, by backpropagation through time."""
         steps = list(self._steps(windows, entries))
         states = np.stack([state for *_, state in steps])
-        errors, is_byte = self._read_out(states), windows != PADDING
+        errors, is_byte = self.read_out(states), windows != PADDING
         errors[:, labels, np.arange(len(labels))] -= 1
         errors *= (is_byte / is_byte.sum())[:, None]
         by_direction = np.stack([errors, errors[::-1]], axis=1)
@@ -78,38 +110,6 @@ class ByteGru(NamedTuple):
             state = before + gates[0] * (candidate - before)
             yield symbols, before, carried, gates, candidate, state
 
-    def _states(self, forward: np.ndarray, backward: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
-        """The states of ``_steps`` alone, computed in place, since scoring a corpus spends most of its time here.
-
-        A gate is half of ``tanh(x / 2) + 1``, and all halves but one are folded into the weights.
-        """
-        inputs, recurrent = self._gated_inputs(), self.recurrent / 2
-        inputs[:2] /= 2
-        states = np.empty((len(forward) + 1, 2, forward.shape[1], inputs.shape[2]), inputs.dtype)
-        states[0] = entries
-        given, carried = np.empty((2, 3, *states[0].shape), inputs.dtype)
-        gates, (update, reset, change) = given[:2], given
-        for symbols, before, state in zip(_both_ways(forward, backward), states[:-1], states[1:], strict=True):
-            inputs.take(symbols, axis=1, out=given, mode="clip")
-            np.matmul(before, recurrent, out=carried)
-            gates += carried[:2]
-            np.tanh(gates, out=gates)
-            gates += 1
-            reset *= carried[2]
-            change += reset
-            np.tanh(change, out=change)
-            change -= before
-            change *= update
-            change *= 0.5
-            np.add(before, change, out=state)
-        return states[1:]
-
-    def _read_out(self, states: np.ndarray) -> np.ndarray:
-        votes = self.outputs @ states.swapaxes(2, 3)
-        logits = votes[:, 0] + votes[::-1, 1] + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
-
 
 def _both_ways(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     """The rows of ``inputs`` that each step reads, as (time, direction, window)."""

@@ -26,6 +26,8 @@ _WINDOWS_AT_ONCE = 512
 _WINDOWS_PER_STEP = 64
 # States that differ by less than this, a few roundings in single precision, are the same.
 _SAME_STATE = 2e-6
+# States are kept for the read-out up to 160 MB. Those of the rest of a longer text are computed a second time.
+_KEPT_VALUES = 40 << 20
 _SPANS = "array<struct<start:bigint,end:bigint,lang:string,score:double>>"
 
 
@@ -82,35 +84,40 @@ class LanguageModel:
         spans = pa.StructArray.from_arrays([starts, ends, languages, scores], ["start", "end", "lang", "score"])
         return pa.ListArray.from_arrays(np.searchsorted(owners[firsts], range(len(texts) + 1)).astype(np.int32), spans)
 
-    def _entries(self, windows: _Windows) -> np.ndarray:
-        """The state with which a run over each whole text enters each of its windows, from either side.
+    def _run(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """Read each whole text both ways: the state on entering each window, and all states of the first windows.
 
         Hundreds of runners start at evenly spaced windows, so that even a single long text is read side by side. One
         that starts in mid-text has to guess its state. The runner behind it therefore goes on past that start, and
         corrects the states until they agree with its own, which they do once the network has forgotten the guess.
         """
-        count, in_same_text = len(windows.owners), np.diff(windows.owners) == 0
+        count, units, in_same_text = len(windows.owners), self.network.inputs.shape[2], np.diff(windows.owners) == 0
         goes_on = np.pad([in_same_text, in_same_text[::-1]], [(0, 0), (0, 1)])
-        entries = np.zeros((2, count + 1, self.network.inputs.shape[2]), np.float32)
+        entries = np.zeros((2, count + 1, units), np.float32)
+        kept = np.empty((2, min(count, _KEPT_VALUES // (2 * WINDOW_BYTES * units)), WINDOW_BYTES, units), np.float32)
         runners, is_read = np.arange(0, count, count // _WINDOWS_AT_ONCE + 1), np.zeros(count + 1, bool)
         while len(runners):
-            forward, backward = windows.matrix(runners), windows.matrix(count - 1 - runners)
-            exits = self.network.exits(forward, backward, entries[:, runners])
-            exits *= goes_on[:, runners, None]
-            is_read[runners] = True
+            places = runners, count - 1 - runners
+            states = self.network.states(*map(windows.matrix, places), entries[:, runners])
+            for own, numbers, found in zip(kept, places, states.transpose(1, 2, 0, 3), strict=True):
+                own[numbers[numbers < len(own)]] = found[numbers < len(own)]
+            exits, is_read[runners] = states[-1] * goes_on[:, runners, None], True
             runners = runners + 1
             is_news = ~is_read[runners] | (np.abs(exits - entries[:, runners]).max(axis=(0, 2)) > _SAME_STATE)
             entries[:, runners] = exits
             runners = runners[is_news & (runners < count)]
-        return np.stack([entries[0, :count], entries[1, :count][::-1]])
+        return np.stack([entries[0, :count], entries[1, :count][::-1]]), kept
 
     def _votes(self, windows: _Windows) -> np.ndarray:
         """One row per window: each language's probability, summed over its bytes."""
-        votes, entries = np.zeros((len(windows.owners), len(self.languages))), self._entries(windows)
+        votes, (entries, kept) = np.zeros((len(windows.owners), len(self.languages))), self._run(windows)
         for first in range(0, len(votes), _WINDOWS_AT_ONCE):
-            chosen = slice(first, first + _WINDOWS_AT_ONCE)
+            chosen = slice(first, min(first + _WINDOWS_AT_ONCE, len(votes)))
             symbols = windows.matrix(chosen)
-            chances = self.network.probabilities(symbols, entries[:, chosen])
+            if chosen.stop <= kept.shape[1]:
+                chances = self.network.read_out(kept[:, chosen].transpose(2, 0, 1, 3))
+            else:
+                chances = self.network.probabilities(symbols, entries[:, chosen])
             votes[chosen] = (chances * (symbols != PADDING)[:, None]).sum(axis=0).T
         return votes
 
@@ -151,7 +158,7 @@ def train_language_model(
             """Most windows are entered with the state that another has left, which teaches changes of language."""
             chosen = chance.integers(len(windows.owners), size=_WINDOWS_PER_STEP)
             symbols, entries = windows.matrix(chosen), states * (chance.random((2, len(chosen), 1)) < 0.75)
-            states[:] = network.exits(symbols, symbols, entries)
+            states[:] = network.states(symbols, symbols, entries)[-1]
             return network.gradients(symbols, labels[windows.owners[chosen]], entries)
 
         descend(network, gradients, steps, rate=0.04)

@@ -78,7 +78,8 @@ def test_every_byte_of_a_text_counts_and_no_byte_of_its_neighbours(model):
 
 
 @pytest.mark.parametrize("shut", [0, 7], ids=["trained", "remembering thousands of bytes"])
-def test_scores_equal_a_plain_run_over_each_whole_text(model, shut):
+def test_scores_equal_a_plain_run_over_each_whole_text(model, monkeypatch, shut):
+    monkeypatch.setattr("shelfstats.llm.language._KEPT_VALUES", 600_000)
     network = model.network._replace(inputs=model.network.inputs - np.float32([shut, 0, 0])[:, None, None])
     long = " ".join(prose(n, 2_500, letters) for n, letters in enumerate(ALPHABETS.values()))
     texts = ["ä", "s" * WINDOW_BYTES, long, "b" * (WINDOW_BYTES + 1), prose(9, 100)]
