@@ -3,6 +3,7 @@
 import os
 import uuid
 from collections import Counter
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from shelfstats.operators.summary import title_summary
 from shelfstats.schemas import CIRCULATION_TABLES, RESERVES
 from shelfstats.sources.database import Database
 from shelfstats.sources.extracts import Extract, land_extract, open_extract
+from shelfstats.sources.key_ranges import KeyRanges
 from shelfstats.sources.tables import SourceError, TableFolder
 from tests.odd_tables import write_table, write_tables
 from tests.small_library import NOW, ROWS, SUMMARY, circulation
@@ -134,6 +136,46 @@ def test_sparse_ids_are_read_in_even_shares(spark, database, ids, largest):
     assert max(shares.values(), default=0) <= largest and len(shares) <= 8
 
 
+def transfers_table(database, rows):
+    name = f"transfers_{uuid.uuid4().hex}"
+    transfers = frame(database.spark, "ITEMNUMBER bigint, DATEARRIVED timestamp, DATESENT timestamp", rows)
+    transfers.coalesce(1).write.jdbc(database.url, name)
+    return name, rows_of(transfers)
+
+
+TIMES = [NOW + timedelta(microseconds=number**5) for number in range(400)]
+
+
+@pytest.mark.parametrize(
+    "hot",
+    [
+        [(77, None, time) for time in [*TIMES[:390], *[None] * 10]],
+        [(None, None, time) for time in TIMES],
+        [(399, time, sent) for time in TIMES[:200] for sent in (None, NOW)],
+    ],
+    ids=["a hot id", "null ids", "a hot id and time"],
+)
+def test_the_rows_of_one_id_are_shared_between_connections(large_scale, database, hot):
+    name, rows = transfers_table(database, [(number, None, NOW) for number in range(400)] + hot)
+    lopsided = Database(large_scale, database.url, table_names={"branchtransfers": name}, connections_per_table=8)
+    read = lopsided.read("branchtransfers")
+    shares = Counter(rows_of(read.selectExpr("spark_partition_id()")))
+    assert rows_of(read) == rows
+    assert len(shares) == 8 and max(shares.values()) <= 125
+
+
+def test_ranges_select_every_row_once_even_if_the_table_has_changed_since_it_was_counted(spark, database):
+    counted, _ = transfers_table(database, [(copy, None, time) for copy in (None, 5) for time in TIMES[::8]])
+    later = [(copy, None, time) for copy in (None, 4, 5, 6) for time in (None, NOW - timedelta(days=1), *TIMES[::4])]
+    name, rows = transfers_table(database, later)
+
+    def ask(query):
+        return spark.read.load(format="jdbc", url=database.url, query=query).collect()
+
+    ranges = KeyRanges(ask, counted, ["ITEMNUMBER", "DATESENT"]).conditions(4)
+    assert len(ranges) == 4 and rows_of(spark.read.jdbc(database.url, name, predicates=ranges)) == rows
+
+
 def test_a_database_table_without_a_column_is_refused(spark, database):
     with pytest.raises(SourceError, match="has no column returndate"):
         Database(spark, database.url, table_names={"old_issues": "issues"}).read("old_issues")
