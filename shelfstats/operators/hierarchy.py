@@ -3,7 +3,8 @@
 Most vertices have one parent. Their edges form trees, in which totals simply add up, and pointer doubling does
 that in a logarithmic number of steps with one row per vertex. The root of such a tree may be a *fork*: a vertex
 with several parents, or the one at which a loop is cut. Only a fork's total can arrive somewhere twice, so only
-forks are listed under their ancestors, and those with the same parents as one *bundle*.
+forks are listed under their ancestors, and those with the same parents as one *bundle*. Where forks lie deep above
+each other, many are forks only through a *shortcut*, an edge to a parent's parent, and those edges are left out.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,8 @@ AddUp = Callable[[DataFrame, str], DataFrame]
 
 # While every chain of bundles is shorter than this, listing all their pairs is the quicker way.
 _SHORT_CHAIN = 8
+# Shortcuts are sought among vertices with up to so many parents. One that is not found costs only time.
+_FEW_PARENTS = 32
 # Stands for the bundle of every root that has no parent.
 _OUTSIDE = "outside"
 
@@ -49,6 +52,24 @@ def _jumps(parents: DataFrame) -> list[DataFrame]:
     return tables
 
 
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """Edges that can all be left out together, without changing what any vertex reaches.
+
+    Each vertex keeps the parent that has the most of its other parents, and relies on that for them. The reliance ends
+    at a vertex that keeps the edge, unless it runs in a loop. So the vertices of such a loop keep all their edges.
+    """
+    few = edges.groupBy("lower").count().where(F.col("count") <= _FEW_PARENTS).select("lower")
+    lists = lookup_join(edges, few, "lower", "left_semi").groupBy("lower").agg(F.collect_list("upper").alias("parents"))
+    lists = materialize(lists)
+    steps = lists.where(F.size("parents") > 1).withColumn("upper", F.explode("parents"))
+    shared = F.array_intersect("parents", "grandparents").alias("shared")
+    offers = lookup_join(steps, lists.toDF("upper", "grandparents"), "upper").where(F.size(shared) > 0)
+    best = F.max_by(F.struct("upper", shared), F.struct(F.size(shared), "upper")).alias("best")
+    relying = materialize(offers.groupBy("lower").agg(best).select("lower", "best.*"))
+    in_loops = _jumps(relying.select("lower", "upper"))[-1].select(F.col("upper").alias("lower")).distinct()
+    return materialize(relying.join(in_loops, "lower", "left_anti").select("lower", F.explode("shared").alias("upper")))
+
+
 def _forest(edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """The jumps within the trees, and each fork as ``lower`` with its ``bundle``, a 128-bit hash of its parents."""
     bundle = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(half), "upper")) for half in range(2))).alias("bundle")
@@ -96,13 +117,18 @@ def _reached(bundles: _Bundles, feeds: DataFrame) -> DataFrame:
     return _spread_upwards(entered, bundles.jumps, lambda rows: rows.distinct())
 
 
-def _bundles_below(bundles: _Bundles) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+def _with_short_feeds(bundles: _Bundles) -> tuple[_Bundles, DataFrame | None]:
+    """The bundles, and all pairs of which one feeds the other at any distance; None if they form a long chain."""
+    return bundles, transitive_closure(_feeding(bundles), _SHORT_CHAIN)
+
+
+def _bundles_below(bundles: _Bundles, feeds: DataFrame | None) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """The bundles that each vertex is to add up; the one that holds its own tree; and the jumps between bundles.
 
     Where bundles feed each other in long chains, they are treated like vertices. One that feeds a single other hands
     its total on along those jumps, and only the forks among them are listed under all that they reach.
     """
-    if (feeds := transitive_closure(_feeding(bundles), _SHORT_CHAIN)) is not None:
+    if feeds is not None:
         return _reached(bundles, feeds), bundles.own, []
     lower, upper = F.col("lower"), F.coalesce("upper", F.lit(_OUTSIDE))
     # A bundle that feeds itself is a loop, and a second outlet makes it a fork.
@@ -121,17 +147,24 @@ def totals_below(edges: DataFrame, weights: DataFrame, add_up: AddUp) -> DataFra
     ``edges`` lead from ``lower`` to ``upper``, and ``weights`` has one row for each ``vertex``. ``add_up`` takes rows
     of weights and the name of a key, and returns their sums per key in the same columns.
     """
+    edges = materialize(edges.where(F.col("lower") != F.col("upper")).distinct())
+    return _totals(edges, materialize(weights), add_up, seek_shortcuts=True)
+
 
+def _totals(edges: DataFrame, weights: DataFrame, add_up: AddUp, *, seek_shortcuts: bool) -> DataFrame:
     def sums(rows: DataFrame) -> DataFrame:
         return add_up(rows, "vertex")
 
-    edges, weights = materialize(edges.where(F.col("lower") != F.col("upper")).distinct()), materialize(weights)
     jumps, forks = _forest(edges)
-    in_tree, (reached, own, bundle_jumps) = side_by_side(
+    in_tree, (bundles, feeds) = side_by_side(
         edges.sparkSession,
         lambda: _spread_upwards(weights, jumps, sums),
-        lambda: _bundles_below(_bundled(edges, jumps, forks)),
+        lambda: _with_short_feeds(_bundled(edges, jumps, forks)),
     )
+    if feeds is None and seek_shortcuts and not (shortcuts := _shortcuts(edges)).isEmpty():
+        needed = materialize(edges.join(shortcuts, ["lower", "upper"], "left_anti"))
+        return _totals(needed, weights, add_up, seek_shortcuts=False)
+    reached, own, bundle_jumps = _bundles_below(bundles, feeds)
     of_forks = add_up(in_tree.join(forks.withColumnRenamed("lower", "vertex"), "vertex"), "bundle")
     per_bundle = _spread_upwards(of_forks.withColumnRenamed("bundle", "vertex"), bundle_jumps, sums)
     # A vertex that its own root reaches gets its whole tree that way, and so not its own part of it again.

@@ -121,6 +121,33 @@ def test_a_ladder_whose_every_step_has_two_parents_is_rolled_up_without_listing_
     assert max(table.count() for table in written) <= 8 * depth
 
 
+def test_levels_that_also_name_their_grandparents_are_rolled_up_without_listing_their_pairs(spark, monkeypatch):
+    depth, written = 2_000, []
+    for module in (hierarchy, connectivity, skew):
+        monkeypatch.setattr(module, "materialize", lambda rows: written.append(table := materialize(rows)) or table)
+    strands = spark.range(3 * depth, numPartitions=1).selectExpr("id div 3 lower", "id div 3 + 1 + id % 3 upper")
+    braid = strands.where(f"upper <= {depth}").selectExpr("string(lower)", "'belongsTo'", "string(upper)", "'iri'")
+    rollup = catalogue.series_rollup(braid.toDF(*TRIPLES.names), frame(spark, RECORDS, []))
+    assert rows_of(rollup, "node", "n_members") == sorted((str(n), n + 1) for n in range(1, depth + 1))
+    assert max(table.count() for table in written) <= 30 * depth
+
+
+def test_leaving_out_shortcuts_changes_nothing_that_a_vertex_reaches_even_among_loops(spark):
+    def closure(pairs):
+        reached = {lower: {lower} for lower, _ in pairs}
+        for _ in range(6):
+            for lower, upper in pairs:
+                reached[lower] |= reached.get(upper, {upper})
+        return reached
+
+    chance = random.Random(0)
+    # Many small, dense graphs of six vertices each, and one vertex with too many parents to be searched.
+    edges = {(n, n // 6 * 6 + chance.randrange(6)) for n in range(3_000) for _ in range(chance.randrange(5))}
+    edges = {(lower, upper) for lower, upper in edges if lower != upper} | {(-1, n) for n in range(60)}
+    shortcuts = set(rows_of(hierarchy._shortcuts(frame(spark, "lower bigint, upper bigint", sorted(edges)))))
+    assert len(shortcuts) > 300 and closure(edges - shortcuts) == closure(edges)
+
+
 def test_a_subject_with_many_titles_and_many_parents_is_not_multiplied_out(spark):
     size = 50_000
     numbers = spark.range(size)
