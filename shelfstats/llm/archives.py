@@ -37,6 +37,8 @@ from shelfstats.workspace import materialize, temporary_steps
 RESPONSE, REVISIT, DAMAGED = "response", "revisit", "damaged"
 # Below this size a payload is smaller than the fields that would refer to it.
 DEFAULT_REVISIT_BYTES = 100
+# A task reads one whole archive, so this is also what it must be able to hold.
+DEFAULT_ARCHIVE_BYTES = 128 << 20
 
 # Values that the format prescribes.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -59,6 +61,7 @@ _CAPTURES = columns(
     payload=BINARY,
 )
 _RECORDS_AT_ONCE = 200
+_LINES_PER_ARCHIVE = 64
 _RENAMES_AT_ONCE = 16
 
 
@@ -108,23 +111,35 @@ def _opening_record(first_page: dict) -> bytes:
     return pack_record({**fields, "Content-Type": "application/warc-fields"}, _DESCRIPTION)
 
 
-def _archive_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One archive, as the rows for a text writer that ends each with a zero byte.
+def _as_line(members: bytearray) -> pa.RecordBatch:
+    """Some gzip members as one row for a text writer that ends each row with a zero byte.
 
-    A gzip member ends with the high byte of its size, so that zero is left for the writer to put back. Only a member
-    of 16 MB or more has none, and an empty one is added to supply it.
+    A member ends with the high byte of its size, so that zero is left for the writer to put back. Only a member of
+    16 MB or more has none, and an empty one is added to supply it.
     """
+    ended = members + zlib.compress(b"", wbits=31) if members[-1] else members
+    return pa.record_batch({"line": [bytes(ended[:-1])]})
+
+
+def _archive_lines(batches: Iterator[pa.RecordBatch], line_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A task's records in lines of up to ``line_bytes``. The first line of each file opens an archive."""
     rows = (
         row
         for batch in batches
         for start in range(0, batch.num_rows, _RECORDS_AT_ONCE)
         for row in batch.slice(start, _RECORDS_AT_ONCE).to_pylist()
     )
-    for number, some in enumerate(batched(rows, _RECORDS_AT_ONCE)):
-        members = b"".join([b"" if number else _opening_record(some[0]["page"]), *(_record(**row) for row in some)])
-        if members[-1]:
-            members += zlib.compress(b"", wbits=31)
-        yield pa.record_batch({"line": [members[:-1]]})
+    members, n_lines = bytearray(), 0
+    for row in rows:
+        record = _record(**row)
+        if members and len(members) + len(record) > line_bytes:
+            yield _as_line(members)
+            members, n_lines = bytearray(), n_lines + 1
+        if not members and n_lines % _LINES_PER_ARCHIVE == 0:
+            members += _opening_record(row["page"])
+        members += record
+    if members:
+        yield _as_line(members)
 
 
 def _with_originals(described: DataFrame, revisit_bytes: int) -> DataFrame:
@@ -140,16 +155,23 @@ def _with_originals(described: DataFrame, revisit_bytes: int) -> DataFrame:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: Column, *, revisit_bytes: int = DEFAULT_REVISIT_BYTES
+    pages: DataFrame,
+    folder: str,
+    captured_at: Column,
+    *,
+    revisit_bytes: int = DEFAULT_REVISIT_BYTES,
+    archive_bytes: int = DEFAULT_ARCHIVE_BYTES,
 ) -> None:
-    """Write a record for every page into the new ``folder``, one ``.warc.gz`` file for each task.
+    """Write a record for every page into ``.warc.gz`` files in the new ``folder``.
 
-    Copies of a payload of at least ``revisit_bytes`` become revisits.
+    Copies of a payload of at least ``revisit_bytes`` become revisits. Each task begins a new archive rather than let
+    one exceed ``archive_bytes``. Only records that take over a 64th of that on their own can make it larger.
     """
-    spark = pages.sparkSession
+    spark, to_lines = pages.sparkSession, partial(_archive_lines, line_bytes=archive_bytes // _LINES_PER_ARCHIVE)
     with temporary_steps():
-        lines = _with_originals(_described(pages, captured_at), revisit_bytes).mapInArrow(_archive_lines, "line binary")
-        lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
+        lines = _with_originals(_described(pages, captured_at), revisit_bytes).mapInArrow(to_lines, "line binary")
+        writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", _LINES_PER_ARCHIVE)
+        writer.text(folder, compression="none", lineSep="\0")
     parts = [f"{folder}/{name}" for name in files.names_in(spark, folder) if name.endswith(".txt")]
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         list(pool.map(partial(files.rename, spark), parts, (f"{part.removesuffix('.txt')}.warc.gz" for part in parts)))

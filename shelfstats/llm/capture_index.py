@@ -8,22 +8,26 @@ id sorts first, and a capture without a URL has the empty key. An empty table gi
 carried along, unless the index has one of the same name.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.frames import literal_table
+from shelfstats.frames import literal_table, once
+from shelfstats.functions.times import parse_rfc3339
+from shelfstats.llm.archives import DAMAGED, RESPONSE, REVISIT
 from shelfstats.llm.run_merge import merge_runs
 from shelfstats.operators.ordering import SLICE
 from shelfstats.schemas import BIGINT, INT, STRING, columns
-from shelfstats.workspace import materialize
+from shelfstats.workspace import materialize, temporary_steps
 
 # Scheme, login, "www", host, port, path and query; the groups are the last four.
 _URL = (
     r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(?:www[0-9]*\.)?"
     r"([^/?#]*?)(?::80|:443|(:[0-9]+))?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
 )
+_DETAILS = columns(**dict.fromkeys(("url", "digest", "mime", "length", "offset", "filename", "page_id"), STRING))
+_REVISIT_MIME = "warc/revisit"
 _CARRIES = columns(**{SLICE: INT}, _rows_before=BIGINT, _open_key=STRING, _open_captures=BIGINT, _open_digest=STRING)
 
 
@@ -40,14 +44,15 @@ def url_key(url: Column | str) -> Column:
     return F.when(host != "", key).otherwise(text)
 
 
-def _keyed(captures: DataFrame) -> DataFrame:
-    """The captures with their ``url_key``, and a ``_sort_key``: text that tells them all apart, in index order."""
+def _in_order(number: Column) -> Column:
+    """A 64-bit number as text that sorts as it does, with null first."""
+    return F.lpad(F.hex(F.coalesce(number.cast("bigint").bitwiseXOR(-(2**63)), F.lit(0))), 16, "0")
 
-    def in_order(number: Column) -> Column:
-        return F.lpad(F.hex(F.coalesce(number.cast("bigint").bitwiseXOR(-(2**63)), F.lit(0))), 16, "0")
 
+def _keyed(captures: DataFrame) -> DataFrame:
+    """The captures with their ``url_key``, and a ``_sort_key``: text that tells them all apart, in index order."""
     numbers = F.unix_micros("captured_at"), F.col("page_id"), F.xxhash64("archive"), F.col("offset")
-    sort_key = F.concat("url_key", F.lit(" "), *map(in_order, (*numbers, F.monotonically_increasing_id())))
+    sort_key = F.concat("url_key", F.lit(" "), *map(_in_order, (*numbers, F.monotonically_increasing_id())))
     return materialize(captures.withColumn("url_key", url_key("url")).withColumn("_sort_key", sort_key))
 
 
@@ -104,11 +109,56 @@ def write_cdxj(captures: DataFrame, folder: str) -> None:
     details = F.struct(
         "url",
         F.concat(F.lit("sha256:"), "payload_digest").alias("digest"),
-        F.when(F.col("record_type") == "revisit", "warc/revisit").alias("mime"),
+        F.when(F.col("record_type") == REVISIT, _REVISIT_MIME).alias("mime"),
         *(F.col(name).cast("string").alias(name) for name in ("length", "offset")),
         F.substring_index("archive", "/", -1).alias("filename"),
+        F.col("page_id").cast("string").alias("page_id"),
     )
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 SECOND * unix_seconds(captured_at)")
     line = F.concat_ws(" ", "url_key", F.date_format(in_utc, "yyyyMMddHHmmss"), F.to_json(details))
-    lines = _keyed(captures.dropna(subset=["url", "captured_at"])).select("_sort_key", line.alias("line"))
+    with temporary_steps():
+        keyed = _keyed(captures.dropna(subset=["url", "captured_at"]))
+        _write_merged(keyed.select("_sort_key", line.alias("line")), folder)
+
+
+def _write_merged(lines: DataFrame, folder: str) -> None:
     merge_runs(lines, "_sort_key", iter, columns(line=STRING)).write.text(folder)
+
+
+def _index_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Each ``line`` of some CDXJ files, but for blank ones and headers, with its ``key``, ``time`` and ``details``."""
+    lines = spark.read.text(list(folders)).select(F.make_valid_utf8("value").alias("line"))
+    entries = lines.where(F.col("line").rlike(r"^\s*[^\s!]")).withColumn("parts", once(F.split("line", " ", 3)))
+    key, time, details = (F.get("parts", place) for place in range(3))
+    return entries.select("line", key.alias("key"), time.alias("time"), F.from_json(details, _DETAILS).alias("details"))
+
+
+def merge_cdxj(spark: SparkSession, indexes: Sequence[str], folder: str) -> None:
+    """Merge the CDXJ ``indexes`` of several crawls into one in the new ``folder``, without opening an archive.
+
+    Every entry stays as it is written, whichever tool made it, and a repeated one stays repeated.
+    """
+    numbers = F.col("details.page_id").try_cast("bigint"), F.xxhash64("line"), F.monotonically_increasing_id()
+    sort_key = F.concat_ws(" ", "key", "time", F.concat(*map(_in_order, numbers)))
+    with temporary_steps():
+        _write_merged(materialize(_index_lines(spark, indexes).select(sort_key.alias("_sort_key"), "line")), folder)
+
+
+def read_cdxj(spark: SparkSession, *indexes: str) -> DataFrame:
+    """The captures that some CDXJ indexes list, from which ``capture_histories`` follows URLs across crawls.
+
+    An index has times in whole seconds, and only the file name of each ``archive``. An entry without a readable time
+    or URL is a row of type ``damaged``.
+    """
+    pairs = "([0-9]{2})" * 5
+    captured_at = parse_rfc3339(F.regexp_replace("time", f"^([0-9]{{4}}){pairs}[0-9]*$", "$1-$2-$3T$4:$5:$6Z"))
+    entries = _index_lines(spark, indexes).select("details.*", once(captured_at).alias("captured_at"))
+    is_damaged, is_revisit = F.col("url").isNull() | F.col("captured_at").isNull(), F.col("mime") == _REVISIT_MIME
+    return entries.select(
+        F.col("filename").alias("archive"),
+        *(F.col(name).try_cast("bigint").alias(name) for name in ("offset", "length", "page_id")),
+        F.when(is_damaged, DAMAGED).when(is_revisit, REVISIT).otherwise(RESPONSE).alias("record_type"),
+        "url",
+        "captured_at",
+        F.regexp_replace("digest", "^sha256:", "").alias("payload_digest"),
+    )

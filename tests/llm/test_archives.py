@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfstats.llm import run_merge
 from shelfstats.llm.archives import read_archives, read_records, write_archives
-from shelfstats.llm.capture_index import capture_histories, url_key, write_cdxj
+from shelfstats.llm.capture_index import capture_histories, merge_cdxj, read_cdxj, url_key, write_cdxj
 from shelfstats.llm.run_merge import loser_tree_merge, merge_runs
 from shelfstats.llm.warc_records import pack_record
 from shelfstats.schemas import BIGINT, columns
@@ -111,6 +111,18 @@ def test_odd_pages_get_defined_records(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("archive_bytes", [200_000, 1], ids=["several records to a line", "oversized records"])
+def test_one_task_spreads_its_pages_over_archives_of_bounded_size(spark, tmp_path, crawl, archive_bytes):
+    pages, path = frame(spark, PAGES, crawl).coalesce(1), f"{tmp_path}/archives"
+    write_archives(pages, path, F.col("fetched"), revisit_bytes=10**6, archive_bytes=archive_bytes)
+    contents = [file.read_bytes() for file in tmp_path.glob("archives/*.warc.gz")]
+    assert len(contents) > 2 and max(map(len, contents)) <= 200_000
+    for whole in map(gzip.decompress, contents):
+        assert whole.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and whole.count(b"warcinfo") == 1
+    found = rows_of(read_records(spark, path, with_payloads=True), "page_id", "payload")
+    assert found == sorted((page_id, html.encode()) for page_id, _, html, _ in crawl)
+
+
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     assert capture_histories(read_archives(spark, archived(spark, tmp_path, []))).isEmpty()
 
@@ -192,3 +204,40 @@ def test_the_files_of_a_cdxj_index_are_sorted_and_point_to_the_records(large_sca
             archive.seek(int(details["offset"]))
             record = gzip.decompress(archive.read(int(details["length"]))).decode()
         assert f"Target-URI: {details['url']}\r\n" in record and details["digest"] in record
+
+
+def index_lines(folder):
+    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def test_the_merged_indexes_of_crawls_give_the_histories_of_one_crawl_of_all(large_scale, folder, tmp_path):
+    captures, indexes = read_archives(large_scale, folder), [f"{tmp_path}/even", f"{tmp_path}/odd"]
+    for remainder, index in enumerate(indexes):
+        write_cdxj(captures.where(F.pmod("page_id", F.lit(2)) == remainder), index)
+    merge_cdxj(large_scale, indexes, f"{tmp_path}/merged")
+
+    def place(line):
+        key, time, details = line.split(" ", 2)
+        return key, time, int(json.loads(details)["page_id"])
+
+    separate = index_lines(tmp_path / "even") + index_lines(tmp_path / "odd")
+    assert index_lines(tmp_path / "merged") == sorted(separate, key=place)
+    listed = read_cdxj(large_scale, f"{tmp_path}/merged")
+    compared = "position", "capture_no", "is_change", *listed.drop("archive").columns
+    assert rows_of(capture_histories(listed), *compared) == rows_of(capture_histories(captures), *compared)
+
+
+def test_foreign_repeated_and_damaged_entries_survive_a_merge(spark, tmp_path):
+    foreign = 'example,a)/ 20240301120000123 {"url": "http://a.example/", "digest": "sha1:AB", "offset": 7, "x": [1]}'
+    entries = ["cut", 'example,b)/ 20241301120000 {"url": "b"}', foreign, "example,c)/ 20240301120000 {", foreign]
+    (tmp_path / "other.cdxj").write_text("\n".join(["!meta 0 {}", "", *entries, "  "]))
+    (tmp_path / "none.cdxj").write_text("")
+    merge_cdxj(spark, [f"{tmp_path}/none.cdxj"], f"{tmp_path}/empty")
+    merge_cdxj(spark, [f"{tmp_path}/other.cdxj", f"{tmp_path}/empty"], f"{tmp_path}/merged")
+    assert index_lines(tmp_path / "merged") == sorted(entries)
+    listed = read_cdxj(spark, f"{tmp_path}/merged")
+    assert rows_of(listed, "record_type", "captured_at", "offset", "payload_digest") == [
+        *[("damaged", None, None, None)] * 2,
+        ("damaged", START, None, None),
+        *[("response", START, 7, "sha1:AB")] * 2,
+    ]
