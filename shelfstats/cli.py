@@ -109,6 +109,11 @@ def _journal(args: Namespace) -> None:
     entries.orderBy("announcement_no", ascending=False).show(args.last, truncate=False)
 
 
+def _redrive(args: Namespace) -> None:
+    """Announce again the extracts that were abandoned, once they have been repaired."""
+    print(f"Announced {RefreshStream(_store(args), f'{args.store}/stream').redrive(args.announcements)} extracts again")
+
+
 def _advance(args: Namespace) -> None:
     """Move the store on without a new extract: apply a log of copy changes, and let loans age."""
     store = _store(args, must_exist=True)
@@ -284,6 +289,8 @@ def build_parser() -> ArgumentParser:
     journal = command("journal", _journal, _store_options)
     journal.add_argument("--dead-letters", action="store_true", help="only those set aside, with reason and text")
     journal.add_argument("--last", type=count, default=20, metavar="N", help="how many to show (default: 20)")
+    redrive = command("redrive", _redrive, _store_options)
+    redrive.add_argument("--announcements", required=True, metavar="FOLDER", help="where extracts are announced")
 
     ahead = command("advance", _advance, _store_options)
     ahead.add_argument("--tables", required=True, metavar="FOLDER", help="what the last whole cycle read")

@@ -66,6 +66,16 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file of any size."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def publish_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """``publish_text`` for a JSON file."""
     publish_text(spark, path, json.dumps(content))

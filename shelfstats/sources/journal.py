@@ -70,6 +70,14 @@ class Journal:
         set_aside = self._table.read().where(F.col("outcome").isin(MALFORMED, ABANDONED))
         return set_aside.select("announcement_no", "outcome", "name", "reason", "text")
 
+    def awaiting_repair(self, store: RecordStore) -> dict[int, str]:
+        """The text of each abandoned announcement that is newer than the store, by its last number, in time order."""
+        abandoned, reached = self._table.read().where(F.col("outcome") == ABANDONED), store.latest().mark
+        if reached is not None:
+            abandoned = abandoned.where(F.unix_micros("cycle_time") > reached)
+        attempts = abandoned.groupBy(F.unix_micros("cycle_time"), "text").agg(F.max("announcement_no"))
+        return {number: text for _, text, number in sorted(attempts.collect())}
+
     def expire(self, keep: int) -> Freed:
         """Give up all but the last ``keep`` commits. Every entry stays."""
         return self._table.expire(keep)

@@ -6,9 +6,11 @@ import math
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstats import files
+from shelfstats.frames import union_all
 from shelfstats.jobs.refresh import run_cycle
 from shelfstats.jobs.service import Subscribers
-from shelfstats.schemas import STRING, columns
+from shelfstats.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
 from shelfstats.sources.extracts import MANIFEST, Extract
 from shelfstats.sources.journal import ABANDONED, COMMITTED, MALFORMED, SKIPPED, Announcement, Journal
 from shelfstats.sources.retention import Freed
@@ -18,6 +20,7 @@ from shelfstats.streaming.job import StreamJob
 
 # A manifest names six tables. A longer file is something else, and only so much of it is set aside.
 MAX_ANNOUNCEMENT_LENGTH = 100_000
+_FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
 log = logging.getLogger(__name__)
 
@@ -25,22 +28,25 @@ log = logging.getLogger(__name__)
 def announcements(spark: SparkSession, folder: str, per_batch: int | None = None) -> DataFrame:
     """The files that are dropped into ``folder``, as a stream of ``name``, ``text`` and parsed ``manifest``.
 
-    What cannot be parsed lands in the manifest's ``corrupt_record``. Spark takes no notice of a file without content.
+    What cannot be parsed lands in the manifest's ``corrupt_record``. A file that is too long for a manifest is not
+    opened, and has only its ``name`` and ``path``. Spark takes no notice of a file without content.
     """
-    reader = spark.readStream.schema(columns(value=STRING)).option("maxFileAge", "36500d")
+    reader = spark.readStream.format("binaryFile").schema(_FILES).option("maxFileAge", "36500d")
     if per_batch:
         reader = reader.option("maxFilesPerTrigger", per_batch)
-    text = F.substring(F.make_valid_utf8("value"), 1, MAX_ANNOUNCEMENT_LENGTH)
+    arrived = reader.load(folder).withColumn("name", F.col("_metadata.file_name"))
+    text, is_short = F.make_valid_utf8(F.col("content").cast("string")), F.col("length") <= MAX_ANNOUNCEMENT_LENGTH
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_record"}
-    return reader.text(folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("name"),
-        text.alias("text"),
-        F.from_json(text, columns(MANIFEST, corrupt_record=STRING), options).alias("manifest"),
-    )
+    manifest = F.from_json(text, columns(MANIFEST, corrupt_record=STRING), options)
+    parsed = arrived.where(is_short).select("name", "path", text.alias("text"), manifest.alias("manifest"))
+    return union_all([parsed, arrived.where(~is_short).select("name", "path")])
 
 
-def _read(row: Row) -> tuple[Announcement, Extract | SourceError]:
+def _read(spark: SparkSession, row: Row) -> tuple[Announcement, Extract | SourceError]:
     """An announcement with its extract, or with what is wrong with it."""
+    if row.text is None:
+        start = files.read_start(spark, row.path, MAX_ANNOUNCEMENT_LENGTH).decode(errors="replace")
+        return Announcement(row.name, start, None), SourceError("The file is too long to be a manifest")
     try:
         if row.manifest is None or row.manifest.corrupt_record is not None:
             raise SourceError("The text is not a manifest in JSON")
@@ -63,7 +69,7 @@ class RefreshStream(StreamJob):
 
     Announcements that arrive together are handled in time order, unless their sender has numbered them. One that
     the store has passed is skipped. One that is unreadable, or whose extract is broken, is set aside, and the stream
-    goes on; once repaired, it can be announced again. Any other failure stops the stream, which resumes at that cycle.
+    goes on; after a repair, ``redrive`` brings it back. Other failures stop the stream, which resumes at that cycle.
     """
 
     def __init__(self, store: RecordStore, path: str, subscribers: Subscribers | None = None) -> None:
@@ -76,13 +82,25 @@ class RefreshStream(StreamJob):
         """Handle those announcements of a batch, one short row each, that the journal does not have yet."""
         rows = batch.collect()
         handled = self.journal.handled([row.name for row in rows])
-        waiting = [_read(row) for row in rows if row.name not in handled]
+        waiting = [_read(self.spark, row) for row in rows if row.name not in handled]
         for announcement, extract in sorted(waiting, key=lambda pair: _turn(pair[0])):
             if isinstance(extract, SourceError):
                 self._set_aside(announcement, MALFORMED, extract)
             else:
                 self._handle(announcement, extract)
 
+    def redrive(self, folder: str) -> int:
+        """Announce in ``folder`` again every abandoned extract that the store has not passed, and say how many.
+
+        Only the stream writes the store and the journal, so it may be running meanwhile. Each dead letter is
+        announced once, however often this is called; if its extract is still broken, that makes a new one.
+        """
+        again = {f"{folder}/again-{no}.json": text for no, text in self.journal.awaiting_repair(self.store).items()}
+        unsent = [path for path in again if not files.exists(self.spark, path)]
+        for path in unsent:
+            files.publish_text(self.spark, path, again[path])
+        return len(unsent)
+
     def result(self) -> DataFrame:
         """The stored records."""
         return self.store.records()
