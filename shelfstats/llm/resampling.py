@@ -13,6 +13,7 @@ target wants all buckets alike. Long texts, empty tables and other columns are t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
@@ -107,6 +108,18 @@ def fit_importance(docs: DataFrame, target: DataFrame, features: Features = DEFA
     return Importance(features.max_words, np.floor(UNITS_PER_NAT * np.log(odds)).astype(np.int64))
 
 
+def kl_reduction(
+    docs: DataFrame, selection: DataFrame, target: DataFrame, features: Features = DEFAULT_FEATURES
+) -> float:
+    """By how many nats a selection's features diverge less from the target's than those of all documents do.
+
+    It compares shares and feature settings without training a model on each selection. Buckets are smoothed as in a
+    fit, so a table without words counts as having all alike.
+    """
+    usual, drawn, wanted = (count_buckets(texts, features) + 1.0 for texts in (docs, selection, target))
+    return float(wanted @ np.log(drawn * usual.sum() / (usual * drawn.sum())) / wanted.sum())
+
+
 def _gumbel_noise(doc_id: Column, seed: int) -> Column:
     """Noise that follows from the seed and the id alone, so that a repeated task draws the same again."""
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), doc_id.cast("string")), 256)
@@ -140,7 +153,8 @@ def _ranked(docs: DataFrame, importance: Importance, percent: float, min_words:
 
     bands = sorted(scored.where(is_eligible).groupBy(band).count().collect(), reverse=True)
     totals = list(accumulate(count for _, count in bands))
-    n_drawn = int(percent * max(totals, default=0) // 100)
+    # In doubles, 0.57% of 10,000 would fall just short of 57.
+    n_drawn = Fraction(str(percent)) * max(totals, default=0) // 100
     lowest = next((value for (value, _), total in zip(bands, totals, strict=True) if total >= n_drawn), 0)
 
     contends = is_eligible & (band >= lowest)

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfstats.llm.crc_matrix import crc32_of
-from shelfstats.llm.resampling import Features, Importance, draw_documents, fit_importance, resample
+from shelfstats.llm.resampling import Features, Importance, draw_documents, fit_importance, kl_reduction, resample
 from tests.llm.support import ODD_ROWS, PLAIN, documents, no_documents, odd_documents, prose, reloaded
 from tests.support import frame, rows_of
 
@@ -85,6 +85,28 @@ def test_documents_are_drawn_in_proportion_to_their_odds(spark):
     assert drawn.count() == 800 and drawn.where("text = 'wanted'").count() == pytest.approx(600, abs=40)
 
 
+def test_a_fractional_percentage_is_taken_exactly(spark):
+    drawn = draw_documents(documents(spark, ["word"] * 10_000), Importance(1, np.zeros(1, int)), 0.57, min_words=1)
+    assert drawn.dropna(subset="rank").count() == 57
+
+
+def test_a_draw_comes_nearer_to_the_target_by_the_difference_of_two_plain_divergences(spark):
+    def divergence(table):
+        counts = [
+            Counter([*range(50), *(zlib.crc32(w) % 50 for (text,) in rows_of(rows, "text") for w in words_of(text))])
+            for rows in (target, table)
+        ]
+        wanted, found = ([count[bucket] / count.total() for bucket in range(50)] for count in counts)
+        return sum(p * math.log(p / q) for p, q in zip(wanted, found, strict=True))
+
+    docs = documents(spark, [None, "", *["red green red", "one two three", "four five"] * 100])
+    target, features = documents(spark, ["green red"] * 30), Features(1, 50)
+    selection = resample(docs, fit_importance(docs, target, features), 30, min_words=1)
+    reduction = kl_reduction(docs, selection, target, features)
+    assert 0.5 < reduction == pytest.approx(divergence(docs) - divergence(selection))
+    assert kl_reduction(docs, docs, no_documents(spark), features) == 0
+
+
 def test_odd_rows_are_all_scored_and_the_drawn_ones_keep_their_columns(spark):
     docs = odd_documents(spark)
     importance = fit_importance(docs, documents(spark, [PLAIN, PLAIN]))
