@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.operators.documents import newer_than_stored, newest_documents, parse_documents, record_document
+from shelfstats.operators.documents import (
+    document_faults,
+    newer_than_stored,
+    newest_documents,
+    parse_documents,
+    record_document,
+)
 from shelfstats.operators.ordering import numbered
 from shelfstats.schemas import BOOLEAN, NEW, RECORD_LINES, RECORDS, UPDATED, columns
 from shelfstats.sources.store import RecordStore
@@ -46,6 +52,11 @@ def import_records(lines: DataFrame, path: str, *, strict: bool = False) -> Data
     return import_table(lines.sparkSession, path).replace(parsed)
 
 
+def quarantine_faults(imported: DataFrame) -> DataFrame:
+    """What is wrong with each bad line of an ``import_table``. Only the quarantine's own files are read."""
+    return document_faults(imported.where(~F.col("valid")))
+
+
 def restore_records(store: RecordStore, lines: DataFrame) -> DataFrame:
     """Store each title's newest valid document, if it is newer than the record, and return those documents.
 

@@ -2,7 +2,8 @@
 
 import json
 import re
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,12 @@ FIELD_NAMES = {
     "availability": "Availability",
 }
 MAX_TITLE_ID = 2**32 - 1
+# The fault of a line that is not exactly one JSON object.
+NOT_AN_OBJECT = "document"
 VERSION_ORDER = ("updated", "line_id")
 
 _STRING_OR_BRACKET = r'(?s)"(?:[^"\\]|\\.)*+"?|(?P<opening>[\[{])|(?P<closing>[\]}])'
+_LIST_OF_STRINGS = r'^\[(?:"(?:[^"\\]++|\\.)*+",?)*+\]$'
 # Well within the depth to which Python's parser can recurse.
 _LEVELS_AT_ONCE = 200
 
@@ -100,7 +104,7 @@ def _within_parser_limits(lines: DataFrame) -> DataFrame:
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
-    """Parse each line once, into one struct per record column: the JSON ``kind`` and the loosely cast ``value``.
+    """Parse each line once, into a struct per record column: ``is_absent``, and the ``value`` if its type is right.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     element of an array whose second is the text's own hash; anything in between displaces that seal.
@@ -109,14 +113,29 @@ def _typed_fields(lines: DataFrame) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), "document", F.lit(","), seal.cast("string"), F.lit("]")))
 
     def field(name: str) -> Column:
-        path = f"$[0].{FIELD_NAMES[name]}"
-        sql_type = "string" if name == "updated" else RECORDS[name].dataType.simpleString()
-        kind = F.coalesce(F.schema_of_variant(F.try_variant_get("parsed", path, "variant")), F.lit("VOID"))
-        return F.struct(kind.alias("kind"), F.try_variant_get("parsed", path, sql_type).alias("value"))
+        read = partial(F.try_variant_get, "parsed", f"$[0].{FIELD_NAMES[name]}")
+        value = text = read("string")
+        # Only a flat value may be asked for its kind: working out that of a deep one overflows the executor's stack.
+        kind = F.schema_of_variant(read("variant"))
+        if name in RECORD_LISTS:
+            # A number that is too large for a double is shown as the string "Infinity".
+            has_no_number = ~text.contains("Infinity") | (kind == "ARRAY<STRING>")
+            value = F.when(text.rlike(_LIST_OF_STRINGS), F.when(has_no_number, read("array<string>")))
+        elif name != "updated":
+            value = F.when(read("bigint").isNotNull(), F.when(kind == "BIGINT", read("bigint")))
+        return F.struct(text.isNull().alias("is_absent"), value.alias("value"))
 
     whole = (F.try_variant_get("parsed", "$[1]", "bigint") == seal).alias("whole")
     parsed = _within_parser_limits(lines).select("line_id", "json_text", once(sealed).alias("parsed"))
-    return parsed.select("line_id", "json_text", whole, *(field(name).alias(name) for name in FIELD_NAMES))
+    typed = parsed.select("line_id", "json_text", whole, *(field(name).alias(name) for name in FIELD_NAMES))
+    return typed.withColumn("instant", parse_rfc3339(F.col("updated.value")))
+
+
+def _is_sound(name: str) -> Column:
+    """On ``_typed_fields``: whether a field holds what a record allows. Null means that it does not."""
+    if name == "biblionumber":
+        return F.col("biblionumber.value").between(0, MAX_TITLE_ID)
+    return F.col(f"{name}.is_absent") | F.col("instant" if name == "updated" else f"{name}.value").isNotNull()
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
@@ -125,37 +144,31 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     Types are strict: ``"1"``, ``1.0`` and ``1e0`` are not integers. Only the id is required. An absent or null
     count is 0, such a list is empty and such a time is null.
     """
-
-    def kind(name: str) -> Column:
-        return F.col(name)["kind"]
-
-    def value(name: str) -> Column:
-        return F.col(name)["value"]
-
-    updated = parse_rfc3339(value("updated"))
-    valid = F.col("whole") & (kind("biblionumber") == "BIGINT") & value("biblionumber").between(0, MAX_TITLE_ID)
-    valid &= (kind("updated") == "VOID") | ((kind("updated") == "STRING") & F.col("instant").isNotNull())
-    for name in RECORD_COUNTS:
-        valid &= kind(name).isin("VOID", "BIGINT")
-    for name in RECORD_LISTS:
-        valid &= kind(name).isin("VOID", "ARRAY<VOID>", "ARRAY<STRING>")
-        # A null element does not show in the kind, but it would sort first.
-        valid &= (F.size(or_empty(value(name))) == 0) | F.get(F.sort_array(value(name)), 0).isNotNull()
-
+    valid = reduce(and_, map(_is_sound, FIELD_NAMES), F.col("whole"))
     record = F.struct(
-        value("biblionumber").alias("biblionumber"),
+        F.col("biblionumber.value").alias("biblionumber"),
         F.col("instant").alias("updated"),
-        *(F.zeroifnull(value(name)).alias(name) for name in RECORD_COUNTS),
-        *(or_empty(value(name)).alias(name) for name in RECORD_LISTS),
+        *(F.zeroifnull(f"{name}.value").alias(name) for name in RECORD_COUNTS),
+        *(or_empty(F.col(f"{name}.value")).alias(name) for name in RECORD_LISTS),
     )
     return (
         _typed_fields(lines)
-        .withColumn("instant", updated)
         .select("line_id", "json_text", once(F.when(valid, record)).alias("record"))
         .select("line_id", "json_text", F.col("record").isNotNull().alias("valid"), "record.*")
     )
 
 
+def document_faults(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` with its ``faults``: the fields that are wrong, in document order; none for a valid line.
+
+    A line that is not exactly one JSON object has only the fault "document".
+    """
+    is_object = F.col("whole") & F.col("json_text").rlike(r"^\s*\{")
+    wrong = (F.when(~_is_sound(name).eqNullSafe(True), field) for name, field in FIELD_NAMES.items())
+    faults = F.when(is_object, F.array_compact(F.array(*wrong))).otherwise(F.lit([NOT_AN_OBJECT]))
+    return _typed_fields(lines).select("line_id", faults.alias("faults"))
+
+
 def newest_documents(parsed: DataFrame) -> DataFrame:
     """The newest valid version of each title, with its ``line_id``. Of equal times the later line wins."""
     return newest(parsed.where("valid").select(*RECORDS.names, "line_id"), ["biblionumber"], VERSION_ORDER)

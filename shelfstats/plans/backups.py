@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstats.jobs.backups import export_records, import_records, restore_records
+from shelfstats.jobs.backups import export_records, import_records, quarantine_faults, restore_records
 from shelfstats.operators.documents import FIELD_NAMES
 from shelfstats.plans.common import STORED_CYCLE_TIME, opened_store, output_folder
 from shelfstats.sources.tables import TableFolder
@@ -27,6 +27,12 @@ def import_records_json(
     return import_records(lines, output_folder(spark, output, "import"), strict=strict).drop("json_text")
 
 
+def import_faults(spark: SparkSession, folder: str, *, output: str | None = None) -> DataFrame:
+    """Each JSON line that an import sets aside, with the fields that its sender has to mend."""
+    lines = TableFolder(spark, folder)["record_lines"]
+    return quarantine_faults(import_records(lines, output_folder(spark, output, "import")))
+
+
 def restore_store(
     spark: SparkSession, folder: str, *, stored_at: datetime = STORED_CYCLE_TIME, output: str | None = None
 ) -> DataFrame:

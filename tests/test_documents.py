@@ -7,8 +7,8 @@ import random
 import pytest
 
 from shelfstats.functions.lists import filled_record_lists
-from shelfstats.jobs.backups import export_records, import_records, read_lines, restore_records
-from shelfstats.operators.documents import parse_documents
+from shelfstats.jobs.backups import export_records, import_records, quarantine_faults, read_lines, restore_records
+from shelfstats.operators.documents import document_faults, parse_documents
 from shelfstats.schemas import RECORD_LINES, RECORDS
 from shelfstats.sources.tables import SourceError
 from tests.odd_tables import BAD_LINES
@@ -44,6 +44,21 @@ def test_bad_lines_are_quarantined_with_their_text(spark, tmp_path):
     assert rows_of(imported.where("valid"), *RECORDS.names) == [(0, None, 0, 0, 0, [], [])]
 
 
+def test_the_quarantine_names_every_wrong_field(spark, tmp_path):
+    deep = "[" * 1_500 + "]" * 1_500
+    faults = {
+        **dict.fromkeys([None, "", "null", deep, '{"Biblionumber":1', '{"Biblionumber":1} 2'], ["document"]),
+        " {}": ["Biblionumber"],
+        '{"Branches":["a",null],"Updated":"today","Biblionumber":-1}': ["Biblionumber", "Updated", "Branches"],
+        '{"Biblionumber":1,"ItemsTotal":"1","Checkouts1m":1,"Checkouts6m":1.0}': ["ItemsTotal", "Checkouts6m"],
+        f'{{"Biblionumber":1,"Availability":{deep}}}': ["Availability"],
+        f'{{"Biblionumber":1,"Branches":{deep[610:-610]}}}': ["Branches"],
+        '{"Biblionumber":1,"ItemsTotal":' + '{"a":' * 890 + "1" + "}" * 891: ["ItemsTotal"],
+    }
+    imported = import_records(lines(spark, [*faults, '{"Biblionumber":1}']), str(tmp_path))
+    assert rows_of(quarantine_faults(imported)) == list(enumerate(faults.values()))
+
+
 def parsed_by_python(text):
     """The id, copy count and branches of a valid document, else None."""
 
@@ -83,6 +98,8 @@ def test_mangled_documents_are_judged_as_a_strict_parser_judges_them(spark):
     parsed = parse_documents(lines(spark, texts)).where("valid")
     expected = [(number, *record) for number, record in enumerate(map(parsed_by_python, texts)) if record]
     assert rows_of(parsed, "line_id", "biblionumber", "items_total", "branches") == expected
+    faultless = document_faults(lines(spark, texts)).where("size(faults) = 0")
+    assert rows_of(faultless, "line_id") == [row[:1] for row in expected]
 
 
 def test_the_size_of_an_ignored_field_does_not_matter(spark):
@@ -104,6 +121,13 @@ def test_an_ignored_field_is_checked_at_any_depth(spark, depth):
     assert rows_of(parsed.where("valid"), "line_id", "biblionumber") == [(0, 7)]
 
 
+def test_a_long_list_of_awkward_codes_is_valid_but_not_as_text(spark):
+    codes = ["", '"', "\\", '"],[', "\n\u2028", "Infinity", "å" * 20_000, '\\"' * 20_000] + ["a"] * 20_000
+    texts = [json.dumps({"Biblionumber": 1, "Branches": value}) for value in (codes, codes[:6], '["a"]', "[]", "null")]
+    parsed = parse_documents(lines(spark, texts)).where("valid")
+    assert rows_of(parsed, "line_id", "branches") == [(0, codes), (1, codes[:6])]
+
+
 def test_only_extreme_lines_pass_through_python(spark, odd_folder, capsys):
     parse_documents(spark.read.parquet(f"{odd_folder}/record_lines.parquet")).explain()
     steps = capsys.readouterr().out.splitlines()
