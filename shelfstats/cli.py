@@ -138,8 +138,11 @@ def _retry(args: Namespace) -> None:
 
 
 def _stats(args: Namespace) -> None:
-    """Show the store's last cycle time and record count."""
-    _store(args).stats().show()
+    """Show the store's last cycle time and record count, or what its last commits have changed."""
+    if args.last:
+        _store(args).commit_stats(args.last).show(args.last)
+    else:
+        _store(args).stats().show()
 
 
 def _expire(args: Namespace) -> None:
@@ -312,7 +315,8 @@ def build_parser() -> ArgumentParser:
     load.add_argument("--base", default=DEFAULT_BASE, help="prefix of the graph's resources")
     load.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="namespace of the graph's predicates")
 
-    command("stats", _stats, _store_options)
+    stats = command("stats", _stats, _store_options)
+    stats.add_argument("--last", type=count, metavar="N", help="show the counts of so many commits")
     command("lookup", _lookup, _store_options).add_argument("ids", nargs="+", type=title_id, metavar="ID")
     command("export", _export, _store_options).add_argument("folder")
     command("restore", _restore, _store_options).add_argument("folder")

@@ -98,6 +98,19 @@ def refresh_cycle(
     return refreshed_store(TableFolder(spark, folder), as_of, path, stored_at).records()
 
 
+def cycle_stats(
+    spark: SparkSession,
+    folder: str,
+    *,
+    as_of: datetime = CYCLE_TIME,
+    stored_at: datetime = STORED_CYCLE_TIME,
+    output: str | None = None,
+) -> DataFrame:
+    """Run a cycle, and list how many records each commit of the store has added, updated, deleted and left."""
+    path = output_folder(spark, output, "refresh")
+    return refreshed_store(TableFolder(spark, folder), as_of, path, stored_at).commit_stats()
+
+
 def refresh(
     spark: SparkSession,
     folder: str,

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from shelfstats.frames import literal_table
 from shelfstats.functions.lists import filled_record_lists
 from shelfstats.functions.times import from_micros, to_micros
-from shelfstats.schemas import BIGINT, COPY_CHANGES, DELETED, NEW, RECORDS, TIMESTAMP, UPDATED, columns
+from shelfstats.schemas import BIGINT, CHANGE_COUNTS, COPY_CHANGES, DELETED, NEW, RECORDS, TIMESTAMP, UPDATED, columns
 from shelfstats.sources.bucketed import BucketedTable
 from shelfstats.sources.retention import Freed, claim, numbered_below, release
 from shelfstats.sources.schedule import ExpirySchedule
 from shelfstats.sources.versioned import Version, VersionedTable
 
+_COUNTS = (*CHANGE_COUNTS, "n_total")
+_COMMIT_STATS = columns(commit_no=BIGINT, cycle_time=TIMESTAMP, **dict.fromkeys(_COUNTS, BIGINT))
+
 
 class RecordStore:
     """The store at ``path``. A path that has never been written to is an empty store.
@@ -82,6 +85,18 @@ class RecordStore:
         row = None if version.mark is None else from_micros(version.mark).replace(microsecond=0), self.size(version)
         return literal_table(self.spark, [row], columns(last_updated=TIMESTAMP, num_records=BIGINT))
 
+    def commit_stats(self, last: int = 100) -> DataFrame:
+        """The ``last`` commits that are kept, with their times and what their writes counted. No record is read."""
+
+        def row(version: Version) -> tuple:
+            counts, cycle_time = version.notes, None if version.mark is None else from_micros(version.mark)
+            if not version.change_folders:
+                counts = dict.fromkeys(_COUNTS, 0) | dict.fromkeys(("n_new", "n_total"), self.size(version))
+            return version.number, cycle_time, *map(counts.get, _COUNTS)
+
+        kept = range(self._table.oldest(), self.latest().number + 1)
+        return literal_table(self.spark, (row(self.version(number)) for number in kept[-last:]), _COMMIT_STATS)
+
     def write_snapshot(self, records: DataFrame, cycle_time: datetime) -> None:
         """Fill a new store with records that were made elsewhere, keeping their ``updated`` times."""
         if self.latest().number:

@@ -45,6 +45,9 @@ def test_a_store_can_be_built_inspected_exported_and_restored(spark, tmp_path, c
     assert main(["stats", "--store", store]) == 0
     assert "2017-03-31 12:00:00" in capsys.readouterr().out
 
+    assert main(["stats", "--store", store, "--last", "5"]) == 0
+    assert "n_unchanged" in capsys.readouterr().out
+
     assert main(["lookup", "--store", store, "2", "6"]) == 1
     printed = capsys.readouterr()
     assert json.loads(printed.out)["Availability"] == ["east"]

@@ -73,6 +73,19 @@ def test_counts_come_with_the_write_and_take_no_further_job(spark, tmp_path):
     assert reopened.records().count() == 5 and not context.statusTracker().getJobIdsForGroup("counting")
 
 
+def test_the_counts_of_kept_commits_are_listed_without_reading_a_record(spark, tmp_path):
+    assert RecordStore(spark, f"{tmp_path}/none").commit_stats().isEmpty()
+    store = filled_store(spark, tmp_path)
+    for cycle_time in (NOW, LATER):
+        run_cycle(store, circulation(spark), cycle_time)
+    for file in tmp_path.glob("store/data/*/*.parquet"):
+        file.write_bytes(b"spoiled for the test")
+    commits = [(1, EARLIER, 5, 0, 0, 0, 5), (2, NOW, 1, 2, 1, 2, 5), (3, LATER, 0, 1, 0, 4, 5)]
+    assert (rows_of(store.commit_stats()), rows_of(store.commit_stats(1))) == (commits, commits[2:])
+    store.expire(keep=2)
+    assert rows_of(store.commit_stats()) == commits[1:]
+
+
 def test_buckets_follow_the_session_only_when_the_store_is_rewritten(spark, large_scale, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_FOLDERS", 1)
     RecordStore(spark, str(tmp_path)).write_snapshot(even_titles(spark, 0, 400), EARLIER)
