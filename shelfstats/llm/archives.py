@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfstats import files
-from shelfstats.frames import once
+from shelfstats.frames import once, union_all
 from shelfstats.functions.times import parse_rfc3339
 from shelfstats.llm.warc_records import Member, pack_record, read_members
 from shelfstats.operators.key_filter import sift
@@ -53,29 +53,35 @@ _FIELDS = {
     "url": "warc-target-uri",
     "captured_at": "warc-date",
     "refers_to_record": "warc-refers-to",
+    "stated_digest": "warc-payload-digest",
 }
 _CAPTURES = columns(
     columns(archive=STRING, offset=BIGINT, length=BIGINT, **dict.fromkeys(_FIELDS, STRING)),
     payload_bytes=BIGINT,
     payload_digest=STRING,
     payload=BINARY,
+    payload_header=STRING,
 )
 _RECORDS_AT_ONCE = 200
 _LINES_PER_ARCHIVE = 64
 _RENAMES_AT_ONCE = 16
 
 
-def _described(pages: DataFrame, captured_at: Column) -> DataFrame:
-    """Each page's ``payload``, its ``digest``, and the ``page`` itself as a struct that sorts the original first."""
+def _page(captured_at: Column) -> Column:
+    """A page as a struct that sorts the original first."""
     page_id = F.col("page_id").cast("bigint")
-    page = F.struct(
+    return F.struct(
         page_id.isNull().alias("is_nameless"),
         page_id.alias("page_id"),
         F.zeroifnull(F.unix_micros(captured_at.cast("timestamp"))).alias("micros"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
     )
+
+
+def _described(pages: DataFrame, captured_at: Column) -> DataFrame:
+    """Each ``page`` with its ``payload`` and the ``digest`` of that."""
     payload = F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).cast("binary")
-    with_payload = pages.select(page.alias("page"), payload.alias("payload"))
+    with_payload = pages.select(_page(captured_at).alias("page"), payload.alias("payload"))
     return with_payload.withColumn("digest", once(F.unhex(F.sha2("payload", 256))))
 
 
@@ -87,9 +93,11 @@ def _identity(page: dict, digest: bytes) -> tuple[str, str, str]:
     return f"<{record_id.urn}>", url, time
 
 
-def _record(page: dict, payload: bytes, digest: bytes, original: dict | None = None) -> bytes:
+def _record(
+    page: dict, payload: bytes, digest: bytes, original: dict | None = None, archived: dict | None = None
+) -> bytes:
     record_id, url, time = _identity(page, digest)
-    is_revisit = original not in (None, page)
+    is_revisit = archived is not None or original not in (None, page)
     fields = {
         "WARC-Type": REVISIT if is_revisit else RESPONSE,
         "WARC-Record-ID": record_id,
@@ -100,8 +108,14 @@ def _record(page: dict, payload: bytes, digest: bytes, original: dict | None = N
         "Content-Type": _HTTP_RESPONSE,
     }
     if is_revisit:
-        names = "WARC-Profile", "WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date"
-        fields.update(zip(names, (_IDENTICAL_PAYLOAD, *_identity(original, digest)), strict=True))
+        its_id, its_url, its_time = _identity(archived or original, digest)
+        fields |= {
+            "WARC-Profile": _IDENTICAL_PAYLOAD,
+            # The index of an earlier crawl has no record ids.
+            "WARC-Refers-To": None if archived else its_id,
+            "WARC-Refers-To-Target-URI": its_url,
+            "WARC-Refers-To-Date": its_time,
+        }
     return pack_record(fields, _HTTP_HEADER.format(len(payload)).encode() + (b"" if is_revisit else payload))
 
 
@@ -142,11 +156,22 @@ def _archive_lines(batches: Iterator[pa.RecordBatch], line_bytes: int) -> Iterat
         yield _as_line(members)
 
 
-def _with_originals(described: DataFrame, revisit_bytes: int) -> DataFrame:
-    """Add the ``original`` page of each shared payload. Only pages that share one can be shuffled."""
+def _archived(earlier: DataFrame) -> DataFrame:
+    """Each SHA-256 ``digest`` of which some captures have a response, with the page as which it is ``archived``."""
+    stored = earlier.where((F.col("record_type") == RESPONSE) & F.col("payload_digest").rlike("^[0-9a-f]{64}$"))
+    by_digest = stored.groupBy(F.unhex("payload_digest").alias("digest"))
+    return by_digest.agg(F.min(_page(F.col("captured_at"))).alias("archived"))
+
+
+def _with_originals(described: DataFrame, revisit_bytes: int, earlier: DataFrame | None) -> DataFrame:
+    """Add the ``original`` or ``archived`` page of each shared payload. Only pages that share one can be shuffled."""
     groups = described.where(F.length("payload") >= revisit_bytes).groupBy("digest")
     counted = groups.agg(F.min("page").alias("original"), F.count("*").alias("n_pages"))
-    originals = materialize(counted.where(F.col("n_pages") > 1).drop("n_pages"))
+    is_shared = F.col("n_pages") > 1
+    if earlier is not None:
+        counted = counted.join(_archived(earlier), "digest", "left")
+        is_shared |= F.col("archived").isNotNull()
+    originals = materialize(counted.where(is_shared).drop("n_pages"))
     if originals.isEmpty():
         return described
     unique, suspects = sift(described, originals, "digest")
@@ -159,6 +184,7 @@ def write_archives(
     folder: str,
     captured_at: Column,
     *,
+    earlier: DataFrame | None = None,
     revisit_bytes: int = DEFAULT_REVISIT_BYTES,
     archive_bytes: int = DEFAULT_ARCHIVE_BYTES,
 ) -> None:
@@ -166,10 +192,14 @@ def write_archives(
 
     Copies of a payload of at least ``revisit_bytes`` become revisits. Each task begins a new archive rather than let
     one exceed ``archive_bytes``. Only records that take over a 64th of that on their own can make it larger.
+
+    ``earlier`` has the captures of earlier crawls, from their archives or their index. A payload that one of their
+    responses holds is not stored again, so those archives must be kept, and read along with these.
     """
     spark, to_lines = pages.sparkSession, partial(_archive_lines, line_bytes=archive_bytes // _LINES_PER_ARCHIVE)
     with temporary_steps():
-        lines = _with_originals(_described(pages, captured_at), revisit_bytes).mapInArrow(to_lines, "line binary")
+        decided = _with_originals(_described(pages, captured_at), revisit_bytes, earlier)
+        lines = decided.mapInArrow(to_lines, "line binary")
         writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", _LINES_PER_ARCHIVE)
         writer.text(folder, compression="none", lineSep="\0")
     parts = [f"{folder}/{name}" for name in files.names_in(spark, folder) if name.endswith(".txt")]
@@ -186,16 +216,18 @@ def _captures(archive: str, member: Member, with_payloads: bool) -> Iterator[dic
         if capture["record_type"] == REVISIT:
             yield capture
         elif capture["record_type"] == RESPONSE:
-            payload = record.payload()
+            header, payload = record.message()
             measures = {"payload_bytes": len(payload), "payload_digest": hashlib.sha256(payload).hexdigest()}
-            yield {**capture, **measures, "payload": payload if with_payloads else None}
+            content = {"payload": payload, "payload_header": header.decode("latin-1")} if with_payloads else {}
+            yield capture | measures | content
 
 
-def read_records(spark: SparkSession, folder: str, *, with_payloads: bool = False) -> DataFrame:
-    """Every response and revisit in the archives of a folder, whoever wrote them, with the place where it lies.
+def read_records(spark: SparkSession, *folders: str, with_payloads: bool = False) -> DataFrame:
+    """Every response and revisit in the archives of some folders, whoever wrote them, with the place where it lies.
 
     ``payload_bytes`` and the SHA-256 ``payload_digest`` are measured, and so are null for a revisit. A stretch that
     cannot be read is a row of type ``damaged``. A task holds one whole archive, of which Spark allows 2 GB.
+    ``with_payloads`` adds each ``payload``, and as ``payload_header`` the HTTP header that came with it.
     """
     schema = to_arrow_schema(_CAPTURES)
 
@@ -210,22 +242,28 @@ def read_records(spark: SparkSession, folder: str, *, with_payloads: bool = Fals
         for some in batched(captures, _RECORDS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    records = spark.read.format("binaryFile").load(folder).select("path", "content").mapInArrow(read, _CAPTURES)
+    archives = spark.read.format("binaryFile").load(list(folders)).select("path", "content")
     typed = {"page_id": F.col("page_id").try_cast("bigint"), "captured_at": parse_rfc3339(F.col("captured_at"))}
-    return records.withColumns(typed) if with_payloads else records.withColumns(typed).drop("payload")
+    records = archives.mapInArrow(read, _CAPTURES).withColumns(typed)
+    return records if with_payloads else records.drop("payload", "payload_header")
 
 
-def read_archives(spark: SparkSession, folder: str, *, with_payloads: bool = False) -> DataFrame:
+def read_archives(spark: SparkSession, *folders: str, with_payloads: bool = False) -> DataFrame:
     """``read_records``, where each revisit has the payload columns of its response, and its page as ``refers_to``.
 
-    They stay null if the response is not in the folder.
+    A revisit that names no record takes the response with the least id among those that state its digest. The columns
+    stay null if its response is in none of the folders.
     """
-    records = materialize(read_records(spark, folder, with_payloads=with_payloads))
+    records = materialize(read_records(spark, *folders, with_payloads=with_payloads))
     inherited = [name for name in records.columns if name.startswith("payload")]
-    is_revisit, reference = F.col("record_type") == REVISIT, "refers_to_record"
-    wanted = materialize(records.where(is_revisit).select(reference).distinct())
-    responses = records.where(F.col("record_type") == RESPONSE)
-    offered = responses.select(F.col("record_id").alias(reference), F.col("page_id").alias("refers_to"), *inherited)
-    originals = materialize(sift(offered, wanted, reference)[1].dropDuplicates([reference]))
-    revisits = lookup_join(records.where(is_revisit).drop(*inherited), originals, reference, "left")
-    return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
+    is_revisit, reference = F.col("record_type") == REVISIT, F.coalesce("refers_to_record", "stated_digest")
+    revisits = records.where(is_revisit).drop(*inherited).withColumn("reference", reference)
+    offered = records.where(F.col("record_type") == RESPONSE).select(
+        F.explode(F.array_compact(F.array("record_id", "stated_digest"))).alias("reference"),
+        F.struct(F.col("page_id").alias("refers_to"), *inherited).alias("response"),
+        F.struct(F.col("page_id").isNull(), "page_id", "archive", "offset").alias("order"),
+    )
+    _, wanted = sift(offered, materialize(revisits.select("reference").distinct()), "reference")
+    originals = materialize(wanted.groupBy("reference").agg(F.min_by("response", "order").alias("response")))
+    resolved = lookup_join(revisits, originals.select("reference", "response.*"), "reference", "left")
+    return union_all([records.where(~is_revisit), resolved]).drop("reference", "stated_digest")

@@ -3,6 +3,7 @@
 Each record is a gzip member of its own, so a reader can start at any record and go on after a damaged one.
 """
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -11,6 +12,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_FRAMING = 31
 _READ_BYTES = 16 << 10
+_IS_CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:[^\n]*chunked")
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
+_HEADER_END = re.compile(rb"\n\r?\n")
 
 
 class Record(NamedTuple):
@@ -19,10 +23,15 @@ class Record(NamedTuple):
     fields: Mapping[str, str]
     block: bytes
 
-    def payload(self) -> bytes:
-        """The body of the HTTP message in the block, as it was sent; or the whole block if it holds no such message."""
-        is_http = self.fields.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+    def message(self) -> tuple[bytes, bytes]:
+        """The header and the payload of the HTTP message in the block. Any other block is all payload.
+
+        A payload is the body without the chunks that it was sent in, which differ from one fetch to the next.
+        """
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return b"", self.block
+        header, body, *_ = *_HEADER_END.split(self.block, maxsplit=1), b""
+        return header, _unchunked(body) if _IS_CHUNKED.search(header) else body
 
 
 class Member(NamedTuple):
@@ -33,6 +42,19 @@ class Member(NamedTuple):
     records: list[Record] | None
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of a body, joined. Some crawlers have done so but left the header, and then it stays as it is."""
+    chunks, place = [], 0
+    while place < len(body):
+        if not (line := _CHUNK_SIZE.match(body, place)):
+            return body
+        if not (size := int(line[1], 16)):
+            break
+        chunks.append(body[line.end() : line.end() + size])
+        place = line.end() + size + len(b"\r\n")
+    return b"".join(chunks)
+
+
 def pack_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One compressed record. Fields without a value are left out."""
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]

@@ -19,7 +19,7 @@ from shelfstats.llm import run_merge
 from shelfstats.llm.archives import read_archives, read_records, write_archives
 from shelfstats.llm.capture_index import capture_histories, merge_cdxj, read_cdxj, url_key, write_cdxj
 from shelfstats.llm.run_merge import loser_tree_merge, merge_runs
-from shelfstats.llm.warc_records import pack_record
+from shelfstats.llm.warc_records import Record, pack_record
 from shelfstats.schemas import BIGINT, columns
 from tests.llm.support import CLASHING, prose
 from tests.support import frame, rows_of, utc
@@ -151,6 +151,44 @@ def test_foreign_and_damaged_archives_are_read_as_far_as_they_go(spark, tmp_path
     assert (len(first), len(second)) in rows_of(index.where("record_type = 'damaged'"), "offset", "length")
 
 
+@given(st.lists(st.binary(min_size=1)), st.sampled_from([b"", b" ", b";name=value"]))
+def test_a_payload_does_not_depend_on_its_chunks(chunks, extension):
+    def payload(body):
+        block = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n" + body
+        return Record({"content-type": "application/http"}, block).message()[1]
+
+    whole, sent = b"".join(chunks), b"".join(b"%X%b\r\n%b\r\n" % (len(chunk), extension, chunk) for chunk in chunks)
+    assert payload(sent + b"0\r\nTrailer: x\r\n\r\n") == whole
+    assert payload(sent[:-3]) == whole[:-1]
+    assert payload(b"<p>" + whole) == b"<p>" + whole
+
+
+def test_a_revisit_that_names_no_record_is_resolved_by_its_stated_digest(spark, tmp_path):
+    def record(kind, page_id, digest, block=b""):
+        return pack_record({"WARC-Type": kind, "WARC-Page-ID": page_id, "WARC-Payload-Digest": digest}, block)
+
+    responses = [record("response", page_id, "sha1:AB", b"same") for page_id in (None, 2, 1)]
+    revisits = [record("revisit", page_id, digest) for page_id, digest in [(4, "sha1:AB"), (5, "sha1:CD"), (6, None)]]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join([*responses, record("response", 3, None, b"other"), *revisits]))
+    found = read_archives(spark, str(tmp_path), with_payloads=True).where("record_type = 'revisit'")
+    assert rows_of(found, "page_id", "refers_to", "payload") == [(4, 1, b"same"), (5, None, None), (6, None, None)]
+
+
+def test_a_later_crawl_stores_only_the_payloads_that_the_index_lacks(large_scale, folder, crawl, tmp_path):
+    again = [(n + 10_000, url, html if n % 4 else f"{html}!", time + timedelta(days=1)) for n, url, html, time in crawl]
+    write_cdxj(read_archives(large_scale, folder), f"{tmp_path}/index")
+    later, index = f"{tmp_path}/later", read_cdxj(large_scale, f"{tmp_path}/index")
+    write_archives(frame(large_scale, PAGES, again), later, F.col("fetched"), earlier=index)
+
+    both, pages = read_archives(large_scale, folder, later, with_payloads=True), [row[::2] for row in crawl + again]
+    found = rows_of(both, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert found == plain_records(pages)
+    assert rows_of(both, "page_id", "payload") == sorted((page_id, html.encode()) for page_id, html in pages)
+    _, url, _, time = min(row for row in crawl if row[2] == SHARED)
+    reference = f"WARC-Refers-To-Target-URI: {url}\r\nWARC-Refers-To-Date: {time:%Y-%m-%dT%H:%M:%S}Z"
+    assert any(reference.encode() in gzip.decompress(file.read_bytes()) for file in tmp_path.glob("later/*.warc.gz"))
+
+
 def test_spellings_of_a_url_share_a_key(spark):
     keys = {
         "https://www.Example.org:443/a/?y=2&x=1#top": "org,example)/a?x=1&y=2",
