@@ -93,7 +93,7 @@ def _record_fields_only(text: Column) -> Column:
     def trim(lines: pa.Array) -> pa.Array:
         return pa.array(map(trimmed, lines.to_pylist()), pa.string())
 
-    return trim(text)
+    return trim(F.make_valid_utf8(text))
 
 
 def _within_parser_limits(lines: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def parse_documents(lines: DataFrame) -> DataFrame:
     """Each line with ``valid`` and the seven record columns, which are null for a bad line.
 
     Types are strict: ``"1"``, ``1.0`` and ``1e0`` are not integers. Only the id is required. An absent or null
-    count is 0, such a list is empty and such a time is null.
+    count is 0, such a list is empty and such a time is null. Bytes that are not UTF-8 are read as U+FFFD.
     """
     valid = reduce(and_, map(_is_sound, FIELD_NAMES), F.col("whole"))
     record = F.struct(

@@ -144,6 +144,14 @@ def test_of_tied_lines_in_files_the_later_one_wins(large_scale, tmp_path):
     assert rows_of(restored, "biblionumber", "items_total") == [(100 + n, 4 if n < 20 else 3) for n in range(40)]
 
 
+@pytest.mark.parametrize("padding", [0, 50_000], ids=["ordinary", "extreme"])
+def test_bytes_that_are_not_utf8_are_replaced_in_a_line_of_any_size(spark, tmp_path, padding):
+    inside, outside = b'{"Biblionumber":1,"Branches":["a\xff"]}', b'{"Biblionumber":2\xc3}'
+    (tmp_path / "backup.json").write_bytes(b"".join(text + b" " * padding + b"\n" for text in (inside, outside)))
+    parsed = parse_documents(read_lines(spark, str(tmp_path)))
+    assert rows_of(parsed, "line_id", "valid", "branches") == [(1, True, ["a�"]), (2, False, None)]
+
+
 def test_a_strict_import_writes_nothing_if_a_line_is_bad(spark, tmp_path):
     with pytest.raises(SourceError, match="Line 1 "):
         import_records(lines(spark, ['{"Biblionumber":1}', "{"]), str(tmp_path), strict=True)
