@@ -14,7 +14,7 @@ from shelfstats.functions.times import as_utc
 from shelfstats.jobs.backups import export_records, read_lines, restore_records
 from shelfstats.jobs.graph_dumps import load_dump
 from shelfstats.jobs.publishing import deliver, requeue_backlog
-from shelfstats.jobs.refresh import DEFAULT_PAUSE, advance, report_store
+from shelfstats.jobs.refresh import DEFAULT_PAUSE, ChangeLimits, advance, report_store
 from shelfstats.jobs.service import Service, Subscribers, database_source, folder_source
 from shelfstats.operators.documents import record_document
 from shelfstats.operators.outbound import PublishOptions
@@ -75,7 +75,7 @@ def _run(args: Namespace) -> None:
         source = database_source(database, verify=args.verify)
     else:
         source = folder_source(TableFolder(store.spark, args.source))
-    service = Service(source, store, subscribers, args.keep)
+    service = Service(source, store, subscribers, args.keep, ChangeLimits(args.max_deleted, args.max_updated))
     report_store(store)
     if args.once or args.as_of:
         service.run_once(args.as_of or datetime.now(UTC))
@@ -97,7 +97,7 @@ def _follow(args: Namespace) -> None:
     """Run and publish a cycle for each extract that is announced."""
     subscribers, store = _subscribers(args, _publish_options(args)), _store(args)
     report_store(store)
-    job = RefreshStream(store, f"{args.store}/stream", subscribers)
+    job = RefreshStream(store, f"{args.store}/stream", subscribers, ChangeLimits(args.max_deleted, args.max_updated))
     every = None if args.once else "10 seconds"
     job.start(announcements(store.spark, args.announcements), every, args.keep).awaitTermination()
 
@@ -225,6 +225,13 @@ def count(text: str) -> int:
     return int(text)
 
 
+def percentage(text: str) -> float:
+    """A number from 0 to 100."""
+    if not 0 <= float(text) <= 100:
+        raise ValueError(text)
+    return float(text)
+
+
 def title_id(text: str) -> int:
     """An integer that fits 64 bits."""
     if int(text).bit_length() > 63:
@@ -266,6 +273,9 @@ def _cycle_options(parser: ArgumentParser) -> None:
     parser.add_argument("--initial-import", action="store_true", help="load all records into the graph, unless done")
     parser.add_argument("--lanes", type=count, default=1, metavar="N", help="lanes of that load (default: 1)")
     parser.add_argument("--keep", type=count, metavar="N", help="commits to keep readable (default: all)")
+    for kind in ("deleted", "updated"):
+        meaning = f"give up a cycle in which more of the stored records would be {kind} (default: 100)"
+        parser.add_argument(f"--max-{kind}", type=percentage, default=100, metavar="PERCENT", help=meaning)
     parser.add_argument("--once", action="store_true", help="do what is due now, then stop")
 
 

@@ -49,6 +49,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def sizes_in(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size in bytes of each file in a folder, by name."""
+    system, location = locate(spark, path)
+    return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location) if entry.isFile()}
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a new name on the same file system. An existing file is never replaced."""
     (system, old), (_, new) = locate(spark, path), locate(spark, new_path)

@@ -1,7 +1,8 @@
 """Bringing the record store up to date, in full, or from a log of copy changes and a schedule of expiring loans."""
 
 import logging
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from shelfstats.operators.ordering import newest
 from shelfstats.operators.summary import title_summary
 from shelfstats.schemas import UPDATED, Circulation
 from shelfstats.sources.store import RecordStore
+from shelfstats.sources.tables import SourceError
 from shelfstats.sources.versioned import Version
 from shelfstats.workspace import temporary_table
 
@@ -24,6 +26,28 @@ DEFAULT_PAUSE = timedelta(minutes=15)
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class ChangeLimits:
+    """The percentages of the stored records that one cycle may delete and update.
+
+    A table that was read while it was being reloaded is well formed, and shows only in its effect: without copies
+    every title is deleted, and without loans every popular one is updated.
+    """
+
+    deleted: float = 100
+    updated: float = 100
+
+    def check(self, counts: Mapping[str, int]) -> None:
+        """Refuse a cycle with these counts if it goes beyond a limit."""
+        n_stored = counts["n_updated"] + counts["n_deleted"] + counts["n_unchanged"]
+        for verb, limit in (("delete", self.deleted), ("update", self.updated)):
+            if 100 * (n_changed := counts[f"n_{verb}d"]) > limit * n_stored:
+                raise SourceError(f"The cycle would {verb} {n_changed} of {n_stored} records, over {limit:g}%")
+
+
+NO_LIMITS = ChangeLimits()
+
+
 def report_store(store: RecordStore) -> None:
     """Log the size and age of the store, as is done at start-up."""
     log.info("%s holds %d records; last cycle: %s", store.path, store.size(), store.cycle_time())
@@ -35,17 +59,22 @@ def stage_cycle(store: RecordStore, onto: Version, source: Circulation, as_of: d
     return store.stage(onto, change_feed(diff, as_of), as_of, **notes)
 
 
-def run_cycle(store: RecordStore, source: Circulation, as_of: datetime, **notes: object) -> dict[str, int] | None:
+def run_cycle(
+    store: RecordStore, source: Circulation, as_of: datetime, limits: ChangeLimits = NO_LIMITS, **notes: object
+) -> dict[str, int] | None:
     """Run and commit one whole cycle, and return how many records are new, updated, deleted and unchanged.
 
     A cycle that is not newer than the stored one is skipped and gives None, so a replay is harmless. One that
-    fails leaves the store as it was. ``notes`` are saved with the commit.
+    fails or goes beyond the ``limits`` leaves the store as it was. The write counts its own rows, so that check takes
+    no further job. ``notes`` are saved with the commit.
     """
     before = store.latest()
     if before.covers(to_micros(as_of)):
         log.info("Skipping the cycle of %s: the store is already at %s", as_of, store.cycle_time())
         return None
-    counts = store.commit(stage_cycle(store, before, source, as_of, **notes))
+    staged = stage_cycle(store, before, source, as_of, **notes)
+    limits.check(store.staged_counts(staged))
+    counts = store.commit(staged)
     log.info("Stored the cycle of %s: %s", as_of, counts)
     return counts
 

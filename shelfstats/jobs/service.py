@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 
 from shelfstats.jobs.followers import history_table, sync_graph, update_history
 from shelfstats.jobs.publishing import DEFAULT_PACE, Pace, deliver, queue_requests
-from shelfstats.jobs.refresh import DEFAULT_PAUSE, run_cycle
+from shelfstats.jobs.refresh import DEFAULT_PAUSE, NO_LIMITS, ChangeLimits, run_cycle
 from shelfstats.operators.outbound import PublishOptions
 from shelfstats.schemas import Circulation
 from shelfstats.sources.database import Database
@@ -99,11 +99,12 @@ class Service:
     store: RecordStore
     subscribers: Subscribers
     keep: int | None = None
+    limits: ChangeLimits = NO_LIMITS
 
     def run_once(self, as_of: datetime) -> None:
         """Store one cycle, then publish it."""
         with self.source(as_of) as tables:
-            run_cycle(self.store, tables, as_of)
+            run_cycle(self.store, tables, as_of, self.limits)
         self.subscribers.catch_up(self.store)
         if self.keep:
             self.subscribers.expire(self.store, self.keep)

@@ -111,18 +111,21 @@ class RecordStore:
         staged = self._table.stage_merge(onto, feed, to_micros(cycle_time) if cycle_time else None)
         return replace(staged, notes=notes) if cycle_time else staged
 
-    def commit(self, staged: Version) -> dict[str, int]:
-        """Make staged changes visible. Fails if the store has moved on meanwhile.
-
-        Returns how many records they add, update, delete and leave, and how many there then are. Those counts are
-        saved in the commit's notes.
-        """
+    def staged_counts(self, staged: Version) -> dict[str, int]:
+        """How many records staged changes add, update, delete and leave, and how many there then are."""
         written, stored = self._table.written_counts(staged), self.size(self.version(staged.number - 1))
-        counts = {
+        return {
             **{f"n_{kind}": written[kind] for kind in (NEW, UPDATED, DELETED)},
             "n_unchanged": stored - written[UPDATED] - written[DELETED],
             "n_total": stored + written[NEW] - written[DELETED],
         }
+
+    def commit(self, staged: Version) -> dict[str, int]:
+        """Make staged changes visible, and return their counts, which are also saved in the commit's notes.
+
+        Fails if the store has moved on meanwhile.
+        """
+        counts = self.staged_counts(staged)
         self._table.commit(replace(staged, notes={**staged.notes, **counts}))
         return counts
 

@@ -2,13 +2,15 @@
 
 import logging
 import math
+import re
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstats import files
 from shelfstats.frames import union_all
-from shelfstats.jobs.refresh import run_cycle
+from shelfstats.jobs.refresh import NO_LIMITS, ChangeLimits, run_cycle
 from shelfstats.jobs.service import Subscribers
 from shelfstats.schemas import BIGINT, BINARY, STRING, TIMESTAMP, columns
 from shelfstats.sources.extracts import MANIFEST, Extract
@@ -20,6 +22,10 @@ from shelfstats.streaming.job import StreamJob
 
 # A manifest names six tables. A longer file is something else, and only so much of it is set aside.
 MAX_ANNOUNCEMENT_LENGTH = 100_000
+# Clocks and time zones differ by less. A store that went further ahead would skip every true extract until then.
+MAX_LEAD = timedelta(days=1)
+# Spark takes files with such names to be unfinished.
+_HIDDEN_NAME = re.compile(r"^[._]|\._COPYING_$")
 _FILES = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
 
 log = logging.getLogger(__name__)
@@ -29,7 +35,8 @@ def announcements(spark: SparkSession, folder: str, per_batch: int | None = None
     """The files that are dropped into ``folder``, as a stream of ``name``, ``text`` and parsed ``manifest``.
 
     What cannot be parsed lands in the manifest's ``corrupt_record``. A file that is too long for a manifest is not
-    opened, and has only its ``name`` and ``path``. Spark takes no notice of a file without content.
+    opened, and has only its ``name`` and ``path``. Spark gives no row for a file without content, so the metadata of
+    ``name`` says in which folder to look for those.
     """
     reader = spark.readStream.format("binaryFile").schema(_FILES).option("maxFileAge", "36500d")
     if per_batch:
@@ -39,7 +46,8 @@ def announcements(spark: SparkSession, folder: str, per_batch: int | None = None
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt_record"}
     manifest = F.from_json(text, columns(MANIFEST, corrupt_record=STRING), options)
     parsed = arrived.where(is_short).select("name", "path", text.alias("text"), manifest.alias("manifest"))
-    return union_all([parsed, arrived.where(~is_short).select("name", "path")])
+    too_long = arrived.where(~is_short).select("name", "path")
+    return union_all([parsed, too_long]).withMetadata("name", {"folder": folder})
 
 
 def _read(spark: SparkSession, row: Row) -> tuple[Announcement, Extract | SourceError]:
@@ -56,9 +64,14 @@ def _read(spark: SparkSession, row: Row) -> tuple[Announcement, Extract | Source
     return Announcement(row.name, row.text, extract.cycle_time), extract
 
 
+def _number(name: str) -> float:
+    stem = name.partition(".")[0]
+    return int(stem) if stem.isdecimal() else math.inf
+
+
 def _turn(announcement: Announcement) -> tuple:
-    stem, time = announcement.name.partition(".")[0], announcement.cycle_time
-    return int(stem) if stem.isdecimal() else math.inf, time.timestamp() if time else -math.inf, announcement.name
+    name, time = announcement.name, announcement.cycle_time
+    return _number(name), time.timestamp() if time else -math.inf, name
 
 
 class RefreshStream(StreamJob):
@@ -70,12 +83,17 @@ class RefreshStream(StreamJob):
     Announcements that arrive together are handled in time order, unless their sender has numbered them. One that
     the store has passed is skipped. One that is unreadable, or whose extract is broken, is set aside, and the stream
     goes on; after a repair, ``redrive`` brings it back. Other failures stop the stream, which resumes at that cycle.
+
+    An extract also counts as broken if it is dated in the future, or if its cycle would go beyond the ``limits``.
     """
 
-    def __init__(self, store: RecordStore, path: str, subscribers: Subscribers | None = None) -> None:
+    def __init__(
+        self, store: RecordStore, path: str, subscribers: Subscribers | None = None, limits: ChangeLimits = NO_LIMITS
+    ) -> None:
         super().__init__(store.spark, path)
         self.store = store
         self.subscribers = subscribers
+        self.limits = limits
         self.journal = Journal(store.spark, f"{path}/journal")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,6 +101,8 @@ class RefreshStream(StreamJob):
         rows = batch.collect()
         handled = self.journal.handled([row.name for row in rows])
         waiting = [_read(self.spark, row) for row in rows if row.name not in handled]
+        for name in self._empty_files(batch.schema["name"].metadata["folder"], {row.name for row in rows}):
+            waiting.append((Announcement(name, "", None), SourceError("The file is empty")))
         for announcement, extract in sorted(waiting, key=lambda pair: _turn(pair[0])):
             if isinstance(extract, SourceError):
                 self._set_aside(announcement, MALFORMED, extract)
@@ -110,12 +130,24 @@ class RefreshStream(StreamJob):
         freed = self.subscribers.expire(self.store, keep) if self.subscribers else self.store.expire(keep)
         return freed + self.journal.expire(keep)
 
+    def _empty_files(self, folder: str, in_batch: set[str]) -> list[str]:
+        """The empty files that the journal lacks. One waits for any file with a lower number that is yet to come."""
+        sizes = {name: n for name, n in files.sizes_in(self.spark, folder).items() if not _HIDDEN_NAME.search(name)}
+        empty = {name for name, size in sizes.items() if not size}
+        if not empty or not (unrecorded := empty - self.journal.handled(list(empty))):
+            return []
+        others = sizes.keys() - empty - in_batch
+        next_number = min(map(_number, others - self.journal.handled(list(others))), default=math.inf)
+        return [name for name in unrecorded if _number(name) <= next_number]
+
     def _handle(self, announcement: Announcement, extract: Extract) -> None:
         stored_time = self.store.cycle_time()
         if stored_time is None or extract.cycle_time > stored_time:
             try:
+                if extract.cycle_time > datetime.now(UTC) + MAX_LEAD:
+                    raise SourceError("The extract is dated in the future")
                 with extract.reading(self.spark) as source:
-                    run_cycle(self.store, source, extract.cycle_time, announced_by=announcement.name)
+                    run_cycle(self.store, source, extract.cycle_time, self.limits, announced_by=announcement.name)
             except SourceError as failure:
                 self._set_aside(announcement, ABANDONED, failure)
                 return
