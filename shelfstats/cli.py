@@ -26,7 +26,7 @@ from shelfstats.sources.graph_store import GraphStore
 from shelfstats.sources.outbox import Outbox
 from shelfstats.sources.store import RecordStore
 from shelfstats.sources.tables import SourceError, TableFolder
-from shelfstats.sources.transport import http_transport
+from shelfstats.sources.transport import Transport, http_transport, with_breaker, with_retries
 from shelfstats.streaming.refresh import RefreshStream, announcements
 from shelfstats.streaming.serving import RecordService
 
@@ -63,15 +63,20 @@ def _publish_options(args: Namespace) -> PublishOptions:
         raise UsageError(refusal) from refusal
 
 
-def _subscribers(args: Namespace, options: PublishOptions) -> Subscribers:
+def _transport(args: Namespace) -> Transport:
+    transport = with_retries(http_transport(), args.attempts)
+    return with_breaker(transport, args.rest_after) if args.rest_after else transport
+
+
+def _subscribers(args: Namespace, options: PublishOptions, transport: Transport) -> Subscribers:
     graph = GraphStore(build_session(), args.graph_table) if args.graph_table else None
-    return Subscribers(_outbox(args), options, http_transport(), graph=graph, history_path=args.history)
+    return Subscribers(_outbox(args), options, transport, graph=graph, history_path=args.history)
 
 
 def _run(args: Namespace) -> None:
     """Refresh the store from the source and publish the changes, again and again."""
-    subscribers, store, database = _subscribers(args, _publish_options(args)), _store(args), _database(args)
-    if database:
+    subscribers, store = _subscribers(args, _publish_options(args), _transport(args)), _store(args)
+    if database := _database(args):
         source = database_source(database, verify=args.verify)
     else:
         source = folder_source(TableFolder(store.spark, args.source))
@@ -95,7 +100,7 @@ def _land(args: Namespace) -> None:
 
 def _follow(args: Namespace) -> None:
     """Run and publish a cycle for each extract that is announced."""
-    subscribers, store = _subscribers(args, _publish_options(args)), _store(args)
+    subscribers, store = _subscribers(args, _publish_options(args), _transport(args)), _store(args)
     report_store(store)
     job = RefreshStream(store, f"{args.store}/stream", subscribers, ChangeLimits(args.max_deleted, args.max_updated))
     every = None if args.once else "10 seconds"
@@ -134,7 +139,7 @@ def _retry(args: Namespace) -> None:
     records, outbox = _store(args, must_exist=True).records(), _outbox(args)
     options = PublishOptions(args.services, args.graph, send_updates=True, namespace=args.namespace)
     print(f"Retrying {requeue_backlog(records, outbox, options).count()} titles")
-    deliver(outbox, http_transport())
+    deliver(outbox, _transport(args))
 
 
 def _stats(args: Namespace) -> None:
@@ -147,7 +152,8 @@ def _stats(args: Namespace) -> None:
 
 def _expire(args: Namespace) -> None:
     """Give up the old commits of the store and its followers, and list the paths that can now be removed."""
-    for path in _subscribers(args, PublishOptions()).expire(_store(args, must_exist=True), args.keep).left:
+    subscribers = _subscribers(args, PublishOptions(), http_transport())
+    for path in subscribers.expire(_store(args, must_exist=True), args.keep).left:
         print(path)
 
 
@@ -266,8 +272,13 @@ def _outbox_options(parser: ArgumentParser) -> None:
     parser.add_argument("--outbox", metavar="FOLDER", help="requests and replies (default: under the store)")
 
 
+def _sending_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--attempts", type=count, default=1, metavar="N", help="per request in an outage (default: 1)")
+    parser.add_argument("--rest-after", type=count, metavar="N", help="rest an endpoint after N failures in a row")
+
+
 def _cycle_options(parser: ArgumentParser) -> None:
-    for add_options in (_store_options, _target_options, _outbox_options, _follower_options):
+    for add_options in (_store_options, _target_options, _outbox_options, _sending_options, _follower_options):
         add_options(parser)
     parser.add_argument("--send-updates", action="store_true", help="notify the service of changed titles")
     parser.add_argument("--initial-import", action="store_true", help="load all records into the graph, unless done")
@@ -315,7 +326,7 @@ def build_parser() -> ArgumentParser:
     serve.add_argument("--replies", required=True, metavar="FOLDER", help="for the replies and the checkpoint")
     serve.add_argument("--once", action="store_true", help="answer what has arrived, then stop")
 
-    command("retry", _retry, _store_options, _target_options, _outbox_options)
+    command("retry", _retry, _store_options, _target_options, _outbox_options, _sending_options)
     expire = command("expire", _expire, _store_options, _outbox_options, _follower_options)
     expire.add_argument("--keep", type=count, required=True, metavar="N", help="commits to keep readable")
 

@@ -4,10 +4,11 @@ A *transport* is any picklable function that takes a URL and a form body and ret
 raises if there was no reply.
 """
 
+import random
 import time
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from http.client import HTTPConnection, HTTPSConnection
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
 from urllib.parse import urlsplit, urlunsplit
 
 import pyarrow as pa
@@ -20,6 +21,9 @@ from shelfstats.schemas import REPLIES
 Transport = Callable[[str, str], int]
 
 _HEADERS = {"Content-Type": "application/x-www-form-urlencoded"}
+# The statuses by which an endpoint or its gateway says that it cannot take any request just now.
+_UNAVAILABLE = {408, 429, 502, 503, 504}
+_LONGEST_PAUSE_SECONDS = 60
 
 
 def http_transport(timeout_seconds: float = 60) -> Transport:
@@ -50,6 +54,48 @@ def http_transport(timeout_seconds: float = 60) -> Transport:
     return post
 
 
+def with_retries(transport: Transport, attempts: int, first_pause_seconds: float = 1) -> Transport:
+    """Try each request up to so many times, while there is no reply or the endpoint is unavailable.
+
+    A lane of a full load ends at its first failure, so a large load seldom finishes without this. A request is repeated
+    before the next is sent, which keeps their order. The pauses double, and vary so that tasks do not return in step.
+    """
+
+    def post(url: str, body: str) -> int:
+        pause = first_pause_seconds
+        for _ in range(attempts - 1):
+            with suppress(OSError, HTTPException):
+                if (status := transport(url, body)) not in _UNAVAILABLE:
+                    return status
+            time.sleep(random.uniform(pause / 2, pause))
+            pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)
+        return transport(url, body)
+
+    return post
+
+
+def with_breaker(transport: Transport, max_failures: int, rest_seconds: float = 300) -> Transport:
+    """Let a task leave an endpoint alone for a while, once it has been silent or unavailable so often in a row.
+
+    Otherwise an outage costs a timeout for every request of a wave, and holds up the next cycles. Requests fail unsent
+    during the rest, and wait in the backlog like any others. The first one after it finds out whether to go on.
+    """
+    outages: dict[str, tuple[int, float]] = {}
+
+    def post(url: str, body: str) -> int:
+        n_failures, last_failure = outages.get(url, (0, 0.0))
+        if n_failures >= max_failures and time.monotonic() - last_failure < rest_seconds:
+            raise ConnectionError(f"Not sent, since the last {n_failures} requests to this endpoint have failed")
+        is_available = False
+        try:
+            is_available = (status := transport(url, body)) not in _UNAVAILABLE
+            return status
+        finally:
+            outages[url] = 0 if is_available else n_failures + 1, time.monotonic()
+
+    return post
+
+
 def send(requests: DataFrame, transport: Transport, *, stop_on_failure: bool = False) -> DataFrame:
     """The reply to each request. Every partition is one connection, and is sent in row order.
 
