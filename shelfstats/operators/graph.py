@@ -11,6 +11,7 @@ from shelfstats.frames import labelled_union, union_all
 from shelfstats.functions.lists import filled_record_lists, or_empty
 from shelfstats.functions.rdf import LIST_PREDICATES, NUM_ITEMS, RECORD_ID, is_link, is_managed, named_title
 from shelfstats.operators.changes import is_change
+from shelfstats.operators.grouping import distinct_in_parts
 from shelfstats.operators.key_filter import distinct_rows
 from shelfstats.operators.ordering import newest
 from shelfstats.operators.skew import lookup_join
@@ -81,6 +82,11 @@ def _values_of_others(triples: DataFrame, publications: DataFrame) -> DataFrame:
     return lookup_join(triples.where(is_managed()), publications.select("subject"), "subject", "left_anti")
 
 
+def _distinct_values_of_others(triples: DataFrame, publications: DataFrame) -> DataFrame:
+    managed = triples.where(is_managed())
+    return distinct_in_parts(managed, TRIPLES.names, lambda values: _values_of_others(values, publications))
+
+
 def without_values(triples: DataFrame, publications: DataFrame) -> DataFrame:
     """The triples, less the managed ones of some distinct subjects. The long catalogue texts bypass the join."""
     return triples.where(~is_managed()).unionByName(_values_of_others(triples, publications))
@@ -89,13 +95,13 @@ def without_values(triples: DataFrame, publications: DataFrame) -> DataFrame:
 def graph_retract(triples: DataFrame, titles: DataFrame) -> DataFrame:
     """The graph without the managed triples of the subjects that match one of ``titles``."""
     subjects = matched_records(triples, titles.select("biblionumber")).select("subject").distinct()
-    return graph_clear(triples).unionByName(_values_of_others(triples, subjects).distinct())
+    return graph_clear(triples).unionByName(_distinct_values_of_others(triples, subjects))
 
 
 def graph_upsert(triples: DataFrame, records: DataFrame) -> DataFrame:
     """The graph with new managed triples for every subject that matches a record."""
     publications = materialize(publication_records(triples, records.select("biblionumber", *PUBLISHED_VALUES)))
-    kept = _values_of_others(triples, publications).distinct()
+    kept = _distinct_values_of_others(triples, publications)
     return union_all([graph_clear(triples), kept, value_triples(publications)])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.frames import once
+from shelfstats.operators.grouping import distinct_in_parts
 from shelfstats.operators.skew import input_bytes, is_small, rereadable
 from shelfstats.workspace import materialize
 
@@ -79,7 +80,11 @@ def distinct_rows(rows: DataFrame, is_long: Column) -> DataFrame:
     rows, fingerprint = rereadable(rows), F.xxhash64(F.struct("*")).alias("fingerprint")
     repeated = rows.where(is_long).select(fingerprint).groupBy("fingerprint").count().where(F.col("count") > 1)
     block, places = _hashes("fingerprint", input_bytes(rows) // _BYTES_PER_REPEAT)
-    marked = rows.select(F.struct("*").alias("row"), once(F.when(is_long, fingerprint)).alias("fingerprint"))
-    hashed = marked.select("row", block, F.when(F.col("fingerprint").isNotNull(), places).alias("hash"))
-    unique, others = _parted(hashed, _blocks(repeated.select(block, places)))
-    return unique.union(others.distinct())
+
+    def parted(some: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = some.select(F.struct("*").alias("row"), once(F.when(is_long, fingerprint)).alias("fingerprint"))
+        hashed = marked.select("row", block, F.when(F.col("fingerprint").isNotNull(), places).alias("hash"))
+        return _parted(hashed, _blocks(repeated.select(block, places)))
+
+    unique, _ = parted(rows)
+    return unique.union(distinct_in_parts(rows, rows.columns, lambda some: parted(some)[1]))
