@@ -9,6 +9,7 @@ from shelfstats.frames import union_all
 from shelfstats.operators.ordering import newest, numbered
 from shelfstats.schemas import REQUEST_KINDS
 from shelfstats.sources.outbox import Mailing, Outbox, of_single_titles
+from shelfstats.workspace import materialize
 
 
 def _of_all_mailings(outbox: Outbox, rows_of: Callable[[Mailing], DataFrame]) -> DataFrame:
@@ -43,7 +44,8 @@ def request_outcomes(outbox: Outbox) -> DataFrame:
     That is ``delivered``, ``refused``, or ``withheld`` if it was not sent.
     """
     identity = F.struct("mailing", "request_kind", "first_id").alias("identity")
-    replies = _of_all_mailings(outbox, lambda mailing: mailing.log.read()).select(identity, "delivered")
+    # Apart from their bodies the replies are often small enough to broadcast, which spares the requests a shuffle.
+    replies = materialize(_of_all_mailings(outbox, lambda mailing: mailing.log.read()).select(identity, "delivered"))
     requests = _of_all_mailings(outbox, lambda mailing: mailing.requests).drop("request_no")
     order = [F.array_position(F.lit(list(REQUEST_KINDS)), F.col("request_kind")), "first_id"]
     outcome = F.when(F.col("delivered"), "delivered").when(~F.col("delivered"), "refused").otherwise("withheld")

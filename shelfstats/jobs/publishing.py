@@ -21,11 +21,11 @@ from shelfstats import files
 from shelfstats.operators.deliveries import undelivered
 from shelfstats.operators.lanes import with_lane
 from shelfstats.operators.outbound import PublishOptions, delete_requests, notify_requests, route_changes
-from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY, REQUESTS
+from shelfstats.schemas import CLEAR, DELETE, LOAD, NOTIFY
 from shelfstats.session import side_by_side
 from shelfstats.sources.outbox import Mailing, Outbox
 from shelfstats.sources.store import RecordStore
-from shelfstats.sources.transport import Transport, send
+from shelfstats.sources.transport import Transport, encoded, send
 from shelfstats.workspace import materialize, temporary_folder, temporary_steps, temporary_table
 
 # The waves of each kind of request and lane, in sending order. All but loads are in lane 0.
@@ -127,20 +127,27 @@ def _send_import(mailing: Mailing, waves: Waves, transport: Transport, pace: Pac
     lanes = mailing.requests.select("request_kind", "first_id", "lane")
     refused = failed.join(lanes, ["request_kind", "first_id"], "left").select("request_kind", F.zeroifnull("lane"))
     stopped, logging_turn = set(refused.where(F.col("request_kind").isin(CLEAR, LOAD)).distinct().collect()), Lock()
+    load_lanes = [(kind, lane) for kind, lane in waves if kind == LOAD]
+
+    def logged(replies: DataFrame) -> DataFrame:
+        # Writing the replies sends the requests, so only a lane that waits for no other can write straight to the log.
+        if len(load_lanes) <= 1:
+            return mailing.log.append(replies)
+        with temporary_table(replies) as written, logging_turn:
+            return mailing.log.append(written)
 
     def gets_through(lane: tuple[str, int]) -> bool:
         if lane in stopped:
             return False
         for wave in waves.get(lane, ()):
-            in_order = wave.repartition(pace.load_connections, "request_no").sortWithinPartitions("request_no")
-            with temporary_table(send(in_order, transport, stop_on_failure=True)) as replies:
-                with logging_turn:
-                    mailing.log.append(replies)
-                if not replies.where(~F.col("delivered")).isEmpty():
-                    return False
+            n_tasks = pace.load_connections
+            dealt = wave.repartition(n_tasks, "request_no") if n_tasks > 1 else wave.coalesce(n_tasks)
+            replies = logged(send(dealt.sortWithinPartitions("request_no"), transport, stop_on_failure=True))
+            if not replies.where(~F.col("delivered")).isEmpty():
+                return False
         return True
 
-    loads = [partial(gets_through, (kind, lane)) for kind, lane in waves if kind == LOAD]
+    loads = [partial(gets_through, lane) for lane in load_lanes]
     return gets_through((CLEAR, 0)) and all(side_by_side(mailing.log.spark, *loads)) and not stopped
 
 
@@ -148,7 +155,8 @@ def _send_import(mailing: Mailing, waves: Waves, transport: Transport, pace: Pac
 def _waves(unsent: DataFrame, pace: Pace) -> Iterator[Waves]:
     """The requests in waves. Each is written to its own folder, and reads no other.
 
-    Notifications and deletes are dealt out by a hash, and the batches of a lane in runs.
+    Notifications and deletes are dealt out by a hash, and the batches of a lane in runs. All forms are encoded here,
+    in parallel, because a lane sends its waves one after another from a single task.
     """
     spark, counts = unsent.sparkSession, dict(unsent.groupBy("request_kind").count().collect())
     number = F.floor((F.coalesce("batch_no", "request_no") - 1) / pace.loads_per_wave)
@@ -158,12 +166,13 @@ def _waves(unsent: DataFrame, pace: Pace) -> Iterator[Waves]:
             dealt = F.pmod(F.xxhash64("first_id"), F.lit(math.ceil(count / pace.requests_per_wave)))
             number = F.when(F.col("request_kind") == kind, dealt).otherwise(number)
     wave = F.format_string("%s-%d-%012d", "request_kind", F.zeroifnull("lane"), number)
+    posts = encoded(unsent)
 
     with temporary_folder(spark, "waves") as path:
         if counts:
-            unsent.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
+            posts.withColumn("wave", wave).hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
         folders = defaultdict(list)
         for name in sorted(name for name in files.names_in(spark, path) if name.startswith("wave=")):
             kind, lane, _ = name.removeprefix("wave=").split("-")
             folders[kind, int(lane)].append(f"{path}/{name}")
-        yield {lane: (spark.read.schema(REQUESTS).parquet(folder) for folder in own) for lane, own in folders.items()}
+        yield {lane: (spark.read.schema(posts.schema).parquet(one) for one in own) for lane, own in folders.items()}

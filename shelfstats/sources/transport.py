@@ -96,6 +96,13 @@ def with_breaker(transport: Transport, max_failures: int, rest_seconds: float =
     return post
 
 
+def encoded(requests: DataFrame) -> DataFrame:
+    """The requests as they go out, with a ``form_body`` in place of the ``form``, unless they have one already."""
+    if "form" not in requests.columns:
+        return requests
+    return requests.withColumn("form_body", form_body("form")).drop("form")
+
+
 def send(requests: DataFrame, transport: Transport, *, stop_on_failure: bool = False) -> DataFrame:
     """The reply to each request. Every partition is one connection, and is sent in row order.
 
@@ -103,9 +110,10 @@ def send(requests: DataFrame, transport: Transport, *, stop_on_failure: bool = F
     ``stop_on_failure`` a partition ends at its first failure, and the rest of it has no reply.
     """
     reply_schema = to_arrow_schema(REPLIES)
+    outcome_schema = pa.schema(map(reply_schema.field, ("sent_at", "http_status", "delivered", "error")))
 
     def attempt(request: dict) -> dict:
-        reply = {**request, "sent_at": time.time_ns() // 1_000, "http_status": None, "error": None}
+        reply = {"sent_at": time.time_ns() // 1_000, "http_status": None, "error": None}
         try:
             reply["http_status"] = transport(request["url"], request["form_body"])
         except Exception as failure:
@@ -120,7 +128,9 @@ def send(requests: DataFrame, transport: Transport, *, stop_on_failure: bool = F
                 if not stopped:
                     replies.append(attempt(request))
                     stopped = stop_on_failure and not replies[-1]["delivered"]
-            yield pa.RecordBatch.from_pylist(replies, reply_schema)
+            sent = batch.slice(0, len(replies)).select(["request_kind", "first_id", "form_body"])
+            outcomes = pa.RecordBatch.from_pylist(replies, outcome_schema)
+            yield pa.record_batch([*sent.columns, *outcomes.columns], schema=reply_schema)
 
-    forms = requests.select("request_kind", "first_id", "url", "ok_status", form_body("form").alias("form_body"))
+    forms = encoded(requests).select("request_kind", "first_id", "url", "ok_status", "form_body")
     return forms.mapInArrow(send_partition, REPLIES)

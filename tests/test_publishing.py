@@ -179,6 +179,23 @@ def test_each_wave_reads_only_its_own_requests(spark, store, outbox, tmp_path, m
     assert len(sizes) > 2 and all(sent == stored for sent, stored in sizes)
 
 
+def test_a_single_lane_sends_ready_bodies_straight_into_its_log(spark, store, outbox, tmp_path, monkeypatch):
+    stored_columns, sent, logged, send, append = [], [], [], publishing.send, VersionedTable.append
+
+    def note_and_send(wave, *arguments, **settings):
+        stored_columns.append(spark.read.parquet(*wave.inputFiles()).columns)
+        sent.append(send(wave, *arguments, **settings))
+        return sent[-1]
+
+    monkeypatch.setattr(publishing, "send", note_and_send)
+    monkeypatch.setattr(VersionedTable, "append", lambda log, replies: logged.append(replies) or append(log, replies))
+    queue_requests(store, outbox, IMPORT)
+    deliver(outbox, Endpoint(tmp_path).transport(), Pace(connections=1, loads_per_wave=2))
+    assert len(sent) == 4 and all("form_body" in columns for columns in stored_columns)
+    assert all(replies is saved for replies, saved in zip(sent, logged, strict=True))
+    assert rows_of(request_outcomes(outbox), "outcome") == [("delivered",)] * 5
+
+
 @pytest.mark.parametrize(
     ("replies", "sent"),
     [
