@@ -35,16 +35,18 @@ def recent_loans(loans: DataFrame, as_of: datetime, months: int) -> DataFrame:
     return loans.where(issued_within(as_of, months))
 
 
-def loans_with_title(loans: DataFrame, copies: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def loans_with_title(
+    loans: DataFrame, copies: DataFrame, also: Sequence[str] = (), *, task_bytes: int | None = None
+) -> DataFrame:
     """Add the title, and the columns in ``also``, of each row's copy. Rows without a known copy drop out."""
     named = loans.where(F.col("itemnumber").isNotNull())
-    return lookup_join(named, copies.select("itemnumber", "biblionumber", *also), "itemnumber")
+    return lookup_join(named, copies.select("itemnumber", "biblionumber", *also), "itemnumber", task_bytes=task_bytes)
 
 
-def loans_with_branch(loans: DataFrame, copies: DataFrame) -> DataFrame:
+def loans_with_branch(loans: DataFrame, copies: DataFrame, *, task_bytes: int | None = None) -> DataFrame:
     """The dated rows whose copy has a home branch, with their title and that ``branch``."""
     owned = copies.where(F.col("homebranch").isNotNull()).withColumnRenamed("homebranch", "branch")
-    return loans_with_title(loans.where(F.col("issuedate").isNotNull()), owned, also=["branch"])
+    return loans_with_title(loans.where(F.col("issuedate").isNotNull()), owned, also=["branch"], task_bytes=task_bytes)
 
 
 def loans_without_copy(loans: DataFrame, copies: DataFrame) -> DataFrame:

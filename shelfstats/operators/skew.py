@@ -70,6 +70,7 @@ def lookup_join(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    task_bytes: int | None = None,
 ) -> DataFrame:
     """``facts.join(lookup, on, how)``, where ``facts`` may be skewed and ``lookup`` has few rows per key.
 
@@ -79,6 +80,9 @@ def lookup_join(
 
     Finding the hot keys takes a pass over the keys of ``keys_like``, a stored table with about the same ones.
     Failing that the facts serve, and are made ``rereadable`` so that no join or aggregation runs twice.
+
+    With ``task_bytes``, a task joins the facts of only about so many stored bytes. That suits facts which multiply
+    after the join, where Spark would size the tasks by what they read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would keep the repeated lookup rows")
@@ -96,6 +100,9 @@ def lookup_join(
         facts = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *_hashable(facts)), salts))
         lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
+    if task_bytes and task_bytes * spark.sparkContext.defaultParallelism < input_bytes(facts) < _UNKNOWN_BYTES:
+        n_tasks = math.ceil(input_bytes(facts) / task_bytes)
+        facts, lookup = facts.repartition(n_tasks, *keys), lookup.repartition(n_tasks, *keys)
     return facts.join(lookup, keys, how).drop(_SALT)
 
 

@@ -12,6 +12,9 @@ from shelfstats.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, columns
 from shelfstats.streaming.job import StreamJob
 from shelfstats.streaming.state import accumulate, first_sightings, keep_newer
 
+# Under a million loans. A task that joins them to their copies also buffers two facts for each, to be shuffled.
+_LOAN_BYTES_PER_TASK = 12 << 20
+
 
 class CheckoutCounts(StreamJob):
     """Each title's loans in the month and the six months before ``as_of``, from a stream of ``loan_rows``."""
@@ -63,10 +66,8 @@ class BranchDailyLoans(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count the loan ids and titles that their branch and day had not seen."""
-        ids = F.stack(F.lit(2), F.lit(False), "issue_id", F.lit(True), "biblionumber").alias("is_title", "id")
-        facts = loans_with_branch(batch, self._copies).select(utc_date("issuedate").alias("loan_date"), "branch", ids)
         increments = (
-            first_sightings(self._seen, facts, batch_id)
+            first_sightings(self._seen, batch, batch_id, self._facts)
             .groupBy("branch", "loan_date")
             .agg(F.count_if(~F.col("is_title")).alias("n_loans"), F.count_if("is_title").alias("n_titles"))
         )
@@ -76,6 +77,11 @@ class BranchDailyLoans(StreamJob):
         """``n_loans`` and ``n_titles`` per ``branch`` and ``loan_date``."""
         return self._days.read()
 
+    def _facts(self, loans: DataFrame) -> DataFrame:
+        ids = F.stack(F.lit(2), F.lit(False), "issue_id", F.lit(True), "biblionumber").alias("is_title", "id")
+        owned = loans_with_branch(loans, self._copies, task_bytes=_LOAN_BYTES_PER_TASK)
+        return owned.select(utc_date("issuedate").alias("loan_date"), "branch", ids)
+
 
 class LookupTraffic(StreamJob):
     """Requests to the record service by status, in sliding one-hour periods."""

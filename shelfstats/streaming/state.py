@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstats.operators.grouping import Step, distinct_in_parts, unchanged
 from shelfstats.schemas import DATE
 from shelfstats.sources.versioned import VersionedTable
 from shelfstats.workspace import temporary_table
@@ -33,9 +34,9 @@ def beside_stored(table: VersionedTable, rows: DataFrame) -> Iterator[tuple[Data
         yield written, stored
 
 
-def first_sightings(seen: VersionedTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add to ``seen`` those distinct rows whose key it lacks, and return them."""
-    with beside_stored(seen, rows.distinct()) as (arrived, known):
+def first_sightings(seen: VersionedTable, rows: DataFrame, batch_id: int, derive: Step = unchanged) -> DataFrame:
+    """Add to ``seen`` those distinct rows of ``derive(rows)`` whose key it lacks, and return them."""
+    with beside_stored(seen, distinct_in_parts(rows, seen.key, derive)) as (arrived, known):
         return seen.append(arrived.join(known, list(seen.key), "left_anti"), batch_id)
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfstats.operators import graph, grouping
 from shelfstats.operators.grouping import aggregate_in_parts
+from shelfstats.operators.skew import input_bytes, lookup_join
+from shelfstats.streaming.counts import BranchDailyLoans
 from shelfstats.workspace import materialize
 from tests.support import rows_of
 
@@ -38,3 +40,29 @@ def test_a_retraction_removes_repeats_in_small_tasks(large_scale):
     result = graph.graph_retract(triples.union(triples), table(large_scale, 10, "id AS biblionumber"))
     assert rows_of(result) == rows_of(triples.where("predicate != 'hasNumItems' OR int(object) >= 10"))
     assert largest_task(result) < TASK_ROWS
+
+
+def many_loans(spark):
+    """Loans of a hundred copies on one day. The last ten rows repeat the first ten, as current loans."""
+    ids = f"id % {N_ROWS} AS issue_id", "id % 100 AS itemnumber"
+    return table(spark, N_ROWS + 10, *ids, "TIMESTAMP '2017-03-01 12:00:00Z' issuedate", f"id >= {N_ROWS} is_current")
+
+
+def their_copies(spark):
+    return table(spark, 100, "id AS itemnumber", "id div 2 AS biblionumber", "'main' AS homebranch")
+
+
+def test_daily_loans_are_told_apart_in_small_tasks(large_scale, tmp_path):
+    job = BranchDailyLoans(their_copies(large_scale), str(tmp_path))
+    job.apply(job.prepare(many_loans(large_scale)), 0)
+    assert rows_of(job.result(), "n_loans", "n_titles") == [(N_ROWS, 50)]
+    per_task = large_scale.read.parquet(f"{tmp_path}/seen/data/*").groupBy("_metadata.file_path").count()
+    assert max(size for _, size in per_task.collect()) < 1.5 * TASK_ROWS
+
+
+def test_a_join_can_be_held_to_small_tasks_despite_a_hot_key(large_scale):
+    facts = table(large_scale, N_ROWS, "id", "if(id % 3 = 0, 7, id) AS key")
+    lookup = table(large_scale, N_ROWS, "id AS key")
+    joined = lookup_join(facts, lookup, "key", task_bytes=input_bytes(facts) // 100)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key"))
+    assert largest_task(joined) < N_ROWS / 10
