@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstats.functions.times import as_utc, months_before, utc_month
+from shelfstats.operators.grouping import aggregate_in_parts, distinct_in_parts
 from shelfstats.operators.skew import lookup_join
 
 
@@ -74,8 +75,11 @@ def loan_spans(loans: DataFrame) -> DataFrame:
 
 def union_loans(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """The distinct pairs of ``issue_id`` and ``biblionumber``."""
-    titled = loans_with_title(loans.select("issue_id", "itemnumber"), copies)
-    return titled.select("issue_id", "biblionumber").distinct()
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return loans_with_title(rows, copies).select("issue_id", "biblionumber")
+
+    return distinct_in_parts(loans.select("issue_id", "itemnumber"), ["issue_id"], pairs)
 
 
 def checkouts(loans: DataFrame, copies: DataFrame, as_of: datetime, months: int) -> DataFrame:
@@ -95,10 +99,14 @@ def checkout_counts(loans: DataFrame, copies: DataFrame, as_of: datetime) -> Dat
 
 def loan_ledger(loans: DataFrame, copies: DataFrame) -> DataFrame:
     """One row per loan of any date, with its month, whether it is still out, and how many rows state it."""
-    titled = loans_with_title(loans.select("issue_id", "itemnumber", "issuedate", "is_current"), copies)
-    return titled.groupBy("issue_id", "biblionumber").agg(
-        F.max("issuedate").alias("issuedate"),
-        F.coalesce(utc_month(F.max("issuedate")), F.lit("unknown")).alias("issue_month"),
-        F.max("is_current").alias("is_current"),
-        F.count("*").alias("n_rows"),
-    )
+
+    def entries(titled: DataFrame) -> DataFrame:
+        return titled.groupBy("issue_id", "biblionumber").agg(
+            F.max("issuedate").alias("issuedate"),
+            F.coalesce(utc_month(F.max("issuedate")), F.lit("unknown")).alias("issue_month"),
+            F.max("is_current").alias("is_current"),
+            F.count("*").alias("n_rows"),
+        )
+
+    stated = loans.select("issue_id", "itemnumber", "issuedate", "is_current")
+    return aggregate_in_parts(stated, ["issue_id"], entries, lambda rows: loans_with_title(rows, copies))

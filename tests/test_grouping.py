@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstats.operators import graph, grouping
+from shelfstats.operators import graph, grouping, loans
 from shelfstats.operators.grouping import aggregate_in_parts
 from shelfstats.operators.skew import input_bytes, lookup_join
 from shelfstats.streaming.counts import BranchDailyLoans
@@ -66,3 +66,12 @@ def test_a_join_can_be_held_to_small_tasks_despite_a_hot_key(large_scale):
     joined = lookup_join(facts, lookup, "key", task_bytes=input_bytes(facts) // 100)
     assert rows_of(joined) == rows_of(facts.join(lookup, "key"))
     assert largest_task(joined) < N_ROWS / 10
+
+
+def test_distinct_loans_are_found_in_small_tasks(large_scale):
+    rows, copies = many_loans(large_scale), their_copies(large_scale)
+    ledger, pairs = loans.loan_ledger(rows, copies), loans.union_loans(rows, copies)
+    expected = [(n, n % 100 // 2, "2017-03", n < 10, 1 + (n < 10)) for n in range(N_ROWS)]
+    assert rows_of(ledger.drop("issuedate")) == expected
+    assert rows_of(pairs) == [loan[:2] for loan in expected]
+    assert max(largest_task(ledger), largest_task(pairs)) < 1.5 * TASK_ROWS
