@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstats.operators import graph, grouping, loans
+from shelfstats.operators import audits, graph, grouping, loans
 from shelfstats.operators.grouping import aggregate_in_parts
 from shelfstats.operators.skew import input_bytes, lookup_join
 from shelfstats.streaming.counts import BranchDailyLoans
@@ -75,3 +75,10 @@ def test_distinct_loans_are_found_in_small_tasks(large_scale):
     assert rows_of(ledger.drop("issuedate")) == expected
     assert rows_of(pairs) == [loan[:2] for loan in expected]
     assert max(largest_task(ledger), largest_task(pairs)) < 1.5 * TASK_ROWS
+
+
+def test_repeated_loan_ids_are_found_in_small_tasks(large_scale):
+    rows = many_loans(large_scale)
+    conflicts = audits.loan_conflicts(rows.union(rows))
+    assert rows_of(conflicts) == [(n, 2 * (n < 10), 2, 1, "in_both" if n < 10 else "repeated") for n in range(N_ROWS)]
+    assert largest_task(conflicts) < TASK_ROWS
