@@ -6,7 +6,7 @@ Ids are stored as binary, four bytes each, little-endian, which a loader reads w
 import os
 import string
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +19,8 @@ from shelfstats.llm.words import in_slices
 
 ID_BYTES = 4
 _BATCH_BYTES = 16 << 20
+# Words and ids take many times the room of their text, so a batch is worked through in steps of these sizes.
+_STEP_BYTES, _STEP_WORDS = 1 << 20, 10_000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = " end".join(
     [f"The cat's  hat:\n\tÉtÉ 2024... (naïve) x_1 a.b; Wait!? {_LATIN_LETTERS}", *string.punctuation]
@@ -49,23 +51,39 @@ class Encoder:
         self._spelling = {ord(letter): self._prepared(letter) for letter in _LATIN_LETTERS}
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added])
-        self.by_word = self._word_by_word(pa.array([probe]))[0].as_py() == self._whole(probe)
+        self.by_word = next(self._word_by_word(pa.array([probe])))[0].as_py() == self._whole(probe)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, with no special tokens added."""
-        return self._word_by_word(texts) if self.by_word else _once_each(texts, self._whole)
-
-    def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        stems = pc.ascii_rtrim(words.dictionary, string.punctuation)
+        return _joined(self.encode_in_steps(texts))
+
+    def encode_in_steps(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """``encode`` for a few texts at a time, so that the ids of all need not be held at once."""
+        return self._word_by_word(texts) if self.by_word else iter([_once_each(texts, self._whole)])
+
+    def _word_by_word(self, texts: pa.Array) -> Iterator[pa.Array]:
+        offsets, coded = [], []
+        for part in in_slices([pa.record_batch({"text": texts})], _STEP_BYTES):
+            split = pc.ascii_split_whitespace(part["text"])
+            offsets.append(split.offsets)
+            coded.append(split.flatten().dictionary_encode())
+        if not coded:
+            return
+        coded = pa.chunked_array(coded).unify_dictionaries().chunks
+        distinct = coded[0].dictionary
+        steps = range(0, len(distinct), _STEP_WORDS)
+        ids = _joined(self._of_words(distinct.slice(first, _STEP_WORDS)) for first in steps)
+        for bounds, words in zip(offsets, coded, strict=True):
+            yield pc.binary_join(pa.ListArray.from_arrays(bounds, ids.take(words.indices)), pa.scalar(b""))
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, string.punctuation)
         is_latin = pc.match_substring_regex(stems, f"^[{_LATIN_LETTERS}]+$")
         letters = pc.if_else(is_latin, stems, "").to_numpy(zero_copy_only=False)
         prepared = pa.array("\0".join(letters).translate(self._spelling).split("\0"))
-        rests = pc.if_else(is_latin, pc.utf8_ltrim(words.dictionary, _LATIN_LETTERS), words.dictionary)
+        rests = pc.if_else(is_latin, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
         nothing = pa.scalar(b"")
-        ids = pc.binary_join_element_wise(_once_each(prepared, self._direct), _once_each(rests, self._whole), nothing)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), nothing)
+        return pc.binary_join_element_wise(_once_each(prepared, self._direct), _once_each(rests, self._whole), nothing)
 
     def _whole(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -84,6 +102,10 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _joined(parts: Iterable[pa.Array]) -> pa.Array:
+    return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+
+
 def _once_each(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
     distinct = texts.dictionary_encode()
     ids = [encode(text) for text in distinct.dictionary.to_numpy(zero_copy_only=False)]
@@ -102,13 +124,17 @@ def token_pieces(docs: DataFrame, tokenizer: str | Path, capacity: int, separato
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in in_slices(batches, _BATCH_BYTES):
-            encoder, pieces = encoder or Encoder(definition.value), []
-            encoded = (ids + ending for ids in encoder.encode(batch["text"]).to_pylist())
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-                for number, first in enumerate(range(0, len(ids), step)):
-                    piece = ids[first : first + step]
-                    pieces.append((doc_id, number, number * capacity, len(piece) // ID_BYTES, piece))
-            yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
+            encoder, doc_ids = encoder or Encoder(definition.value), iter(batch["doc_id"].to_pylist())
+            for encoded in encoder.encode_in_steps(batch["text"]):
+                pieces = []
+                for text_ids in encoded.to_pylist():
+                    doc_id, ids = next(doc_ids), text_ids + ending
+                    for number, first in enumerate(range(0, len(ids), step)):
+                        piece = ids[first : first + step]
+                        pieces.append((doc_id, number, number * capacity, len(piece) // ID_BYTES, piece))
+                yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECES)
+            # Python workers outlive their tasks, and Arrow would keep for them what it has once allocated.
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return docs.select(document_id(), whole_text()).mapInArrow(cut, schema)

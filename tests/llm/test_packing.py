@@ -36,6 +36,20 @@ def test_words_encoded_once_give_the_ids_of_the_whole_texts(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_large_batch_is_encoded_in_steps_that_take_little_more_room_than_its_text():
+    definition = tokenizer_file(TOKENIZER).read_text()
+    samples = [prose(seed, 300) for seed in range(50)] + ["", "a b c d " * 2_000]
+    encoder, texts, usual = Encoder(definition), pa.array(samples * 100), pa.default_memory_pool()
+    tokenizer, before, most, found = Tokenizer.from_str(definition), usual.bytes_allocated(), 0, []
+    for ids in encoder.encode_in_steps(texts):
+        most = max(most, usual.bytes_allocated() - before)
+        assert len(ids) < len(texts) / 5
+        found += ids.to_pylist()
+    expected = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in samples]
+    assert found == expected * 100
+    assert most < 1.5 * texts.nbytes
+
+
 def packed_one_by_one(lengths, capacity):
     large, bins = sorted(length for length in lengths if 3 * length > capacity), []
     while large:
